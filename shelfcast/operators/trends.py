@@ -102,7 +102,8 @@ def rolling_moments(monthly: DataFrame, first_target: Month, last_target: Month)
     """
     period, target, units = F.col("period"), F.col("target"), F.col("item_cnt_month")
     series = Window.partitionBy(*PAIR).orderBy(period)
-    aggregates = moment_aggregates(first_target, "item_cnt_month")
+    origin = last_target + 1
+    aggregates = moment_aggregates(origin, "item_cnt_month")
     running = monthly.where(period <= last_target.period).withColumns(
         {
             **{name: value.over(series) for name, value in aggregates.items()},
@@ -115,7 +116,7 @@ def rolling_moments(monthly: DataFrame, first_target: Month, last_target: Month)
     targets = running.where(served_from <= served_to).withColumn(
         "target", F.explode(F.sequence(served_from, served_to))
     )
-    shift = target - first_target.period
+    shift = target - origin.period
     m0, m1, m2 = moments()
     shifted = m0, m1 + shift * m0, m2 + 2 * shift * m1 + shift * (shift - 1) * m0
     return targets.select(

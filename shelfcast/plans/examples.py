@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from shelfcast.functions.keys import PAIR
+from shelfcast.functions.keys import PAIR, PAIR_YEAR
+from shelfcast.models.regressor import Design
 from shelfcast.operators.encoding import Indicators
 from shelfcast.operators.matrices import Season
 from shelfcast.operators.requests import attach_features
-from shelfcast.operators.scaling import Scaler
+from shelfcast.operators.splits import hold_out_at_random
 from shelfcast.plans.run import Run
 from shelfcast.sources.scratch import materialize
 
@@ -50,10 +53,40 @@ class AttributeFeatures:
         rows = self.locations.add_columns(self.run.shops.describe(rows, "left"))
         return self.categories.add_columns(rows) if self.categories else rows
 
+    def shop_requests(self) -> DataFrame:
+        """The requests of known shops, with the features and the target's ``month`` of the year."""
+        requests = self.run.shops.keep_known(self.run.requests)
+        return self.add_to(requests.withColumn("month", F.lit(self.run.scope.target_month.month)))
 
-def request_sequences(run: Run) -> tuple[DataFrame, Scaler]:
-    """The requests with their year so far, and the min-max scaling of all past years."""
-    season = Season(run.scope)
-    matrix = materialize(season.matrix(run.history))
-    scaler = Scaler.min_max(season.past_years(matrix), season.columns)
-    return attach_features(run.requests, season.current_year(matrix)), scaler
+
+@dataclass(frozen=True)
+class SeasonalExamples:
+    """Every series' past years as examples, and its year so far as the features of a request."""
+
+    season: Season
+    matrix: DataFrame
+
+    @classmethod
+    def of(cls, history: DataFrame, scope: Scope) -> SeasonalExamples:
+        """Examples of all series. The sales are read once."""
+        return cls(Season(scope), materialize(Season(scope).matrix(history)))
+
+    @classmethod
+    def of_known(cls, run: Run) -> SeasonalExamples:
+        """Examples of the series with a known shop, item and category."""
+        season = Season(run.scope)
+        return cls(season, materialize(run.keep_known(season.matrix(run.history))))
+
+    @property
+    def design(self) -> Design:
+        """The columns of ``split``."""
+        return Design(PAIR_YEAR, self.season.features, self.season.label)
+
+    @cached_property
+    def split(self) -> DataFrame:
+        """All examples, with a random fifth marked ``is_test``."""
+        return hold_out_at_random(self.season.past_years(self.matrix), PAIR_YEAR)
+
+    def features_of(self, requests: DataFrame) -> DataFrame:
+        """The requests with their features; zeros for a pair that never sold."""
+        return attach_features(requests, self.season.current_year(self.matrix))

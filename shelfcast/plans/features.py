@@ -13,7 +13,7 @@ from shelfcast.operators.requests import attach_features
 from shelfcast.operators.rollup import monthly_units
 from shelfcast.operators.scaling import Scaler
 from shelfcast.operators.splits import SPLIT_SEED, TEST_SHARE, hold_out_at_random, hold_out_latest
-from shelfcast.plans.examples import AttributeFeatures, request_sequences
+from shelfcast.plans.examples import AttributeFeatures, SeasonalExamples
 from shelfcast.plans.run import Run
 from shelfcast.scope import BOOSTING_SCOPE, DEFAULT_SCOPE, Scope
 from shelfcast.sources.parquet import read_table, write_table
@@ -73,9 +73,7 @@ def aligned_request_features(
     def write(folder: SharedPath) -> None:
         selling = run.catalog.keep_known(run.history)
         attributes = AttributeFeatures.of_shops(run, selling)
-        locations = attributes.locations
-        requests = run.shops.keep_known(run.requests)
-        encoded = attributes.add_to(requests).withColumn("month", F.lit(scope.target_month.month))
+        encoded, locations = attributes.shop_requests(), attributes.locations
         scoring = align_columns(encoded, ["month", *attributes.columns], keep=["id"])
         write_table(scoring, folder / "scoring")
         summary = encoded.select(
@@ -161,7 +159,9 @@ def minmax_sequences(
     run, season = Run(spark, data, scope), Season(scope)
 
     def write(folder: SharedPath) -> None:
-        requests, scaler = request_sequences(run)
+        examples = SeasonalExamples.of(run.history, scope)
+        scaler = Scaler.min_max(examples.split, season.columns)
+        requests = examples.features_of(run.requests)
         sequences = requests.select("id", scaler.vector(season.features).alias("sequence"))
         write_table(sequences, folder / "sequences")
         (folder / "scaler.json").write_json(scaler.to_json())
