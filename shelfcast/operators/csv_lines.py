@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.csv_fields import field_value, plain_number, split_fields
@@ -18,6 +18,24 @@ from shelfcast.sources.scratch import materialize
 OK = "ok"
 
 
+def number_lines(text: DataFrame) -> DataFrame:
+    """Turn the result of ``read_lines`` into a table of delivered lines.
+
+    Only the line count of each file split is sorted; the lines themselves are not shuffled.
+    """
+    lines = materialize(text)
+    split = ["file_name", "split_start"]
+    earlier = Window.partitionBy("file_name").orderBy("split_start")
+    last_line_no = F.sum(F.count("*")).over(earlier)
+    shifts = lines.groupBy(split).agg((last_line_no - F.max("scan_order")).alias("shift"))
+    return lines.join(broadcast_if_small(materialize(shifts)), split).select(
+        F.col("scan_order").alias("line_id"),
+        "file_name",
+        (F.col("scan_order") + F.col("shift")).alias("line_no"),
+        "raw_line",
+    )
+
+
 def type_lines(lines: DataFrame, types: Mapping[str, str], required: Mapping[str, str]) -> DataFrame:
     """Read each non-empty line after the header, binding fields by their file's header.
 

@@ -76,3 +76,17 @@ def fill_months(monthly: DataFrame, last: Month, keys: Sequence[str] = PAIR) ->
             "is_filled": step > 0,
         }
     ).drop("span", "step")
+
+
+def series_arrays(monthly: DataFrame, last: Month, keys: Sequence[str] = PAIR) -> DataFrame:
+    """Each series' units from its first month through ``last`` as one array of ``n_months``."""
+    period = F.col("period")
+    by_period = F.map_from_entries(F.collect_list(F.struct(period, "item_cnt_month")))
+    periods = F.sequence("first_period", F.lit(last.period))
+    series = F.transform(periods, lambda month: F.coalesce(F.col("units")[month], F.lit(0.0)))
+    return (
+        monthly.where(period <= last.period)
+        .groupBy(*keys)
+        .agg(F.min(period).alias("first_period"), by_period.alias("units"))
+        .select(*keys, F.size(periods).alias("n_months"), series.alias("series"))
+    )

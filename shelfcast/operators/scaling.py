@@ -31,27 +31,31 @@ class Scaler:
     def standard(cls, training: DataFrame, columns: Sequence[str]) -> Scaler:
         """Scale by the mean and the population standard deviation."""
         # Rounding can leave a constant column a tiny deviation, so its extremes decide.
-        return cls._fit(training, columns, "avg({0})", "if(min({0}) < max({0}), stddev_pop({0}), 0)")
+        deviation = F.when(F.min("value") < F.max("value"), F.stddev_pop("value"))
+        return cls._fit(training, columns, F.avg("value"), deviation)
 
     @classmethod
     def min_max(cls, training: DataFrame, columns: Sequence[str]) -> Scaler:
         """Scale by the minimum and the range."""
-        return cls._fit(training, columns, "min({0})", "max({0}) - min({0})")
+        return cls._fit(training, columns, F.min("value"), F.max("value") - F.min("value"))
 
     @classmethod
-    def _fit(cls, training: DataFrame, columns: Sequence[str], offset: str, spread: str) -> Scaler:
-        values = [f"double({quoted(name)})" for name in columns]
-        offsets, spreads = training.selectExpr(
-            *(f"array({', '.join(map(template.format, values))})" for template in (offset, spread))
-        ).first()
-        return cls(
-            {name: value or 0.0 for name, value in zip(columns, offsets)},
-            {name: value or 1.0 for name, value in zip(columns, spreads)},
+    def _fit(
+        cls, training: DataFrame, columns: Sequence[str], offset: Column, spread: Column
+    ) -> Scaler:
+        """Aggregate with one group per column, which keeps the plan small for wide tables."""
+        values = training.selectExpr(
+            f"posexplode(cast(array({', '.join(map(quoted, columns))}) AS array<double>)) AS (no, value)"
         )
+        scaler = cls.identity(columns)
+        for no, fitted_offset, fitted_spread in values.groupBy("no").agg(offset, spread).collect():
+            scaler.offsets[columns[no]] = fitted_offset or 0.0
+            scaler.spreads[columns[no]] = fitted_spread or 1.0
+        return scaler
 
     def scaled(self, name: str) -> Column:
         """The named column on the training scale."""
-        return F.expr(f"({quoted(name)} - {self.offsets[name]!r}D) / {self.spreads[name]!r}D")
+        return F.expr(self._formula(name))
 
     def restored(self, scaled: Column, name: str) -> Column:
         """A scaled value, such as a prediction, back in the units of the named column."""
@@ -59,8 +63,11 @@ class Scaler:
 
     def vector(self, names: Sequence[str]) -> Column:
         """The named columns, scaled, as one array: a feature vector or a sequence of steps."""
-        return F.array(*map(self.scaled, names))
+        return F.expr(f"array({', '.join(map(self._formula, names))})")
 
     def to_json(self) -> dict:
         """The statistics as plain values; ``Scaler(**value)`` restores them."""
         return asdict(self)
+
+    def _formula(self, name: str) -> str:
+        return f"({quoted(name)} - {self.offsets[name]!r}D) / {self.spreads[name]!r}D"

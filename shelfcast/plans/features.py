@@ -7,12 +7,20 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import month_text, year_month
 from shelfcast.functions.keys import PAIR, PAIR_YEAR, series_key
+from shelfcast.functions.numbers import powers
 from shelfcast.operators.encoding import Indicators, align_columns
-from shelfcast.operators.matrices import Season
+from shelfcast.operators.gaps import fill_months
+from shelfcast.operators.matrices import Season, month_column, pivot_periods
 from shelfcast.operators.requests import attach_features
 from shelfcast.operators.rollup import monthly_units
 from shelfcast.operators.scaling import Scaler
-from shelfcast.operators.splits import SPLIT_SEED, TEST_SHARE, hold_out_at_random, hold_out_latest
+from shelfcast.operators.splits import (
+    SPLIT_SEED,
+    TEST_SHARE,
+    hold_out_at_random,
+    hold_out_latest,
+    training_rows,
+)
 from shelfcast.plans.examples import AttributeFeatures, SeasonalExamples
 from shelfcast.plans.run import Run
 from shelfcast.scope import BOOSTING_SCOPE, DEFAULT_SCOPE, Scope
@@ -31,6 +39,23 @@ def request_features(
     return features.select("id", series_key(), "is_seen", *season.features)
 
 
+def lag_matrix(spark: SparkSession, data: DataPaths, *, scope: Scope = BOOSTING_SCOPE) -> DataFrame:
+    """Each series' last known month as ``label``, and the months before it as ``lag_01`` onward."""
+    matrix = pivot_periods(Run(spark, data, scope).history, scope.history)
+    latest, *earlier = (F.col(month_column(month)) for month in reversed(scope.history))
+    lags = [units.alias(f"lag_{no:02d}") for no, units in enumerate(earlier, start=1)]
+    return matrix.select(series_key(), latest.alias("label"), *lags)
+
+
+def polynomial_features(
+    spark: SparkSession, data: DataPaths, *, scope: Scope = DEFAULT_SCOPE, degree: int = 2
+) -> DataFrame:
+    """Every month of every series with the powers of its time index, for regressions on time."""
+    filled = fill_months(monthly_units(Run(spark, data, scope).sales), scope.last_month)
+    terms = [x.alias(f"x{power}") for power, x in enumerate(powers(F.col("time_index"), degree))]
+    return filled.select(*PAIR, "time_index", *terms, "item_cnt_month")
+
+
 def one_hot_pairs(
     spark: SparkSession, data: DataPaths, output: str | None = None, *, scope: Scope = DEFAULT_SCOPE
 ) -> DataFrame:
@@ -148,6 +173,15 @@ def standard_scale(
     )
 
 
+def minmax_scale(spark: SparkSession, data: DataPaths, *, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """The seasonal examples scaled by the ranges of the training 80%; test rows may exceed 0..1."""
+    examples = SeasonalExamples.of(Run(spark, data, scope).history, scope)
+    columns = examples.season.columns
+    scaler = Scaler.min_max(training_rows(examples.split), columns)
+    scaled = [scaler.scaled(name).alias(f"s{no:02d}") for no, name in enumerate(columns, start=1)]
+    return examples.split.select(*PAIR_YEAR, "is_test", *scaled)
+
+
 def minmax_sequences(
     spark: SparkSession, data: DataPaths, output: str | None = None, *, scope: Scope = DEFAULT_SCOPE
 ) -> DataFrame:

@@ -7,10 +7,12 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.operators.csv_lines import OK, type_lines
+from shelfcast.operators.csv_lines import OK, number_lines, type_lines
 from shelfcast.plans.run import Run
+from shelfcast.sources.csv_files import read_lines, write_csv
 from shelfcast.sources.parquet import read_table, write_table
 from shelfcast.sources.paths import SharedPath
+from shelfcast.sources.schemas import CORE_INPUTS
 from shelfcast.sources.tables import DataPaths
 
 _SALES_TYPES = {
@@ -24,45 +26,65 @@ _SALES_TYPES = {
 _PRODUCT_TYPES = {"item_id": "bigint", "item_name": "string", "item_category_id": "bigint"}
 
 
-def sales_csv_ingest(spark: SparkSession, data: DataPaths, output: str | None = None) -> DataFrame:
+def sales_csv_ingest(
+    spark: SparkSession, data: DataPaths, output: str | None = None, *, files: str = ""
+) -> DataFrame:
     """Every data line of the delivered sales files with its status and, if ``ok``, its values.
 
-    Stores ``lines`` in two partitions: ``outcome=accepted`` is the typed table, and
+    The lines come from the folder ``files``, or else from the table ``sales_csv_lines``. Stores
+    ``lines`` in two partitions: ``outcome=accepted`` is the typed table, and
     ``outcome=quarantined`` keeps each other line with its file, line number, text and reason.
     """
-    run = Run(spark, data)
+    return _ingest(Run(spark, data), output, files, "sales", _SALES_TYPES, {"sale_date": "bad_date"})
 
-    def write(folder: SharedPath) -> None:
-        _store(type_lines(run["sales_csv_lines"], _SALES_TYPES, {"sale_date": "bad_date"}), folder)
 
-    return _verdicts(run.publish(output, "sales_csv_ingest", write), _SALES_TYPES)
+def product_csv_ingest(
+    spark: SparkSession, data: DataPaths, output: str | None = None, *, files: str = ""
+) -> DataFrame:
+    """Every data line of the delivered item files with its status and, if ``ok``, its values.
+
+    Names keep their quotes, commas and white space. The lines come from the folder ``files``, or
+    else from the table ``product_csv_lines``, and are stored as by ``sales_csv_ingest``.
+    """
+    required = {"item_id": "missing_id"}
+    return _ingest(Run(spark, data), output, files, "product", _PRODUCT_TYPES, required)
 
 
-def product_csv_ingest(spark: SparkSession, data: DataPaths, output: str | None = None) -> DataFrame:
-    """Every data line of the delivered item files with its status and, if ``ok``, its values.
+def csv_export(spark: SparkSession, data: DataPaths, output: str | None = None) -> DataFrame:
+    """Hand the core inputs over as CSV with headers, and return the sales as read back from it.
 
-    Names keep their quotes, commas and white space. The output is that of ``sales_csv_ingest``.
+    The job's folder can serve as the input of the other jobs.
     """
     run = Run(spark, data)
 
     def write(folder: SharedPath) -> None:
-        lines = run["product_csv_lines"]
-        _store(type_lines(lines, _PRODUCT_TYPES, {"item_id": "missing_id"}), folder)
+        for name in CORE_INPUTS:
+            write_csv(run[name], folder / f"{name}.csv")
 
-    return _verdicts(run.publish(output, "product_csv_ingest", write), _PRODUCT_TYPES)
+    return Run(spark, str(run.publish(output, "csv_export", write)))["daily_sales"]
 
 
-def _store(typed: DataFrame, folder: SharedPath) -> None:
-    """Write both outcomes in one pass, so that each line is parsed once."""
-    is_rejected = F.col("status") != OK
-    routed = typed.withColumns(
-        {
-            "raw_line": F.when(is_rejected, F.col("raw_line")),
-            "outcome": F.when(is_rejected, "quarantined").otherwise("accepted"),
-        }
-    )
-    write_table(routed, folder / "lines", partition_by=["outcome"])
+def _ingest(
+    run: Run,
+    output: str | None,
+    files: str,
+    kind: str,
+    types: Mapping[str, str],
+    required: Mapping[str, str],
+) -> DataFrame:
+    """Parse each line once, and write both outcomes in the same pass."""
+    source = SharedPath(run.spark, files) if files else None
 
-
-def _verdicts(folder: SharedPath, types: Mapping[str, str]) -> DataFrame:
+    def write(folder: SharedPath) -> None:
+        lines = number_lines(read_lines(source)) if source else run[f"{kind}_csv_lines"]
+        is_rejected = F.col("status") != OK
+        routed = type_lines(lines, types, required).withColumns(
+            {
+                "raw_line": F.when(is_rejected, F.col("raw_line")),
+                "outcome": F.when(is_rejected, "quarantined").otherwise("accepted"),
+            }
+        )
+        write_table(routed, folder / "lines", partition_by=["outcome"])
+
+    folder = run.publish(output, f"{kind}_csv_ingest", write, files=source and source.fingerprint())
     return read_table(folder / "lines").select("line_id", "file_name", "status", *types)

@@ -82,3 +82,8 @@ def item_name_cleaning(spark: SparkSession, data: DataPaths) -> DataFrame:
 def item_term_frequency(spark: SparkSession, data: DataPaths) -> DataFrame:
     """How often each term occurs in item names, to find words that could serve as categories."""
     return term_frequency(Tables(spark, data)["products"], "item_name")
+
+
+def item_top_terms(spark: SparkSession, data: DataPaths, *, n_terms: int = TOP_TERMS) -> DataFrame:
+    """The most frequent terms of the item names, most frequent first."""
+    return top_terms(Tables(spark, data)["products"], "item_name", n_terms)

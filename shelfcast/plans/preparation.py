@@ -30,6 +30,13 @@ _DAILY_COLUMNS = [
 ]
 
 
+def clean_daily_sales(
+    spark: SparkSession, data: DataPaths, *, scope: Scope = DEFAULT_SCOPE
+) -> DataFrame:
+    """Typed daily sales without outliers, with periods and revenue. No dimension is needed."""
+    return with_labels(with_daily_revenue(Run(spark, data, scope).sales)).select(_DAILY_COLUMNS)
+
+
 def enriched_daily_sales(
     spark: SparkSession, data: DataPaths, output: str | None = None, *, scope: Scope = DEFAULT_SCOPE
 ) -> DataFrame:

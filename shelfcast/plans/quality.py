@@ -15,10 +15,9 @@ from shelfcast.operators.cleaning import has_ids, with_parsed_date
 from shelfcast.operators.dimensions import flag_known
 from shelfcast.plans.run import Run
 from shelfcast.scope import DEFAULT_SCOPE, Scope
+from shelfcast.sources.schemas import CORE_INPUTS
 from shelfcast.sources.tables import DataPaths, Tables
 
-_CORE_TABLES = ["daily_sales", "shops", "products", "item_categories", "forecast_requests"]
-
 
 def table_profile(spark: SparkSession, data: DataPaths) -> DataFrame:
     """The number of rows and columns of each core input, as delivered."""
@@ -32,7 +31,7 @@ def table_profile(spark: SparkSession, data: DataPaths) -> DataFrame:
             F.lit(len(rows.columns)).alias("n_columns"),
         )
 
-    return reduce(DataFrame.unionByName, map(profile, _CORE_TABLES))
+    return reduce(DataFrame.unionByName, map(profile, CORE_INPUTS))
 
 
 def sales_quality_report(

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.functions.keys import PAIR
 from shelfcast.functions.numbers import clip_forecast
 from shelfcast.operators.cleaning import sales_before_target
 from shelfcast.operators.cold_start import flag_history
@@ -13,7 +14,13 @@ from shelfcast.operators.requests import list_requests
 from shelfcast.operators.trends import forecast_by_trend
 from shelfcast.plans.run import Run
 from shelfcast.scope import DEFAULT_SCOPE, Scope
-from shelfcast.sources.csv_files import read_csv, with_file_position, write_csv, write_single_csv
+from shelfcast.sources.csv_files import (
+    FILE_POSITION,
+    read_csv,
+    with_file_position,
+    write_csv,
+    write_single_csv,
+)
 from shelfcast.sources.parquet import read_table, write_table
 from shelfcast.sources.paths import SharedPath
 from shelfcast.sources.schemas import FORECAST, FORECAST_REQUESTS
@@ -36,6 +43,12 @@ def request_grid(
     return read_csv(run.publish(output, "request_grid", write) / "requests.csv", FORECAST_REQUESTS)
 
 
+def renumber_requests(spark: SparkSession, data: DataPaths) -> DataFrame:
+    """The request list without repeated pairs, with new ids from 0 in order of shop and item."""
+    pairs = Run(spark, data).requests.select(PAIR).distinct()
+    return number_rows(pairs, PAIR, "id").select("id", *PAIR)
+
+
 def route_cold_start(
     spark: SparkSession, data: DataPaths, output: str | None = None, *, scope: Scope = DEFAULT_SCOPE
 ) -> DataFrame:
@@ -67,5 +80,5 @@ def forecast_file_export(
         write_single_csv(clipped, folder / "forecast.csv", order_by="id")
 
     lines = read_csv(run.publish(output, "forecast_file_export", write) / "forecast.csv", FORECAST)
-    numbered = number_rows(with_file_position(lines), ["file_position"], "line_no", start=2)
+    numbered = number_rows(with_file_position(lines), FILE_POSITION, "line_no", start=2)
     return numbered.select("id", "line_no", "item_cnt_month")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import month_start, year_month
 from shelfcast.functions.keys import PAIR, series_key
-from shelfcast.operators.gaps import fill_days, fill_months
+from shelfcast.operators.gaps import daily_prices, fill_days, fill_months
 from shelfcast.operators.matrices import Season, month_column, pivot_months_of_year, pivot_periods
 from shelfcast.operators.rollup import monthly_sums, monthly_units
 from shelfcast.plans.run import Run
@@ -37,6 +37,19 @@ def series_bounds(spark: SparkSession, data: DataPaths, *, scope: Scope = DEFAUL
     )
 
 
+def sales_periods(spark: SparkSession, data: DataPaths, *, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """The months in which anything sold, in order, to check that no month is missing or stray."""
+    periods = Run(spark, data, scope).sales.select("period").distinct().orderBy("period")
+    return periods.select(year_month(F.col("period")).alias("year_month"))
+
+
+def prices_in_force(
+    spark: SparkSession, data: DataPaths, *, scope: Scope = DEFAULT_SCOPE
+) -> DataFrame:
+    """Each series' price on each day with sales: the day's highest, or else the last known one."""
+    return daily_prices(Run(spark, data, scope).sales)
+
+
 def fill_missing_days(
     spark: SparkSession, data: DataPaths, *, scope: Scope = DEFAULT_SCOPE
 ) -> DataFrame:
@@ -76,3 +89,12 @@ def stack_years(spark: SparkSession, data: DataPaths, *, scope: Scope = DEFAULT_
     season = Season(scope)
     examples = season.past_years(season.matrix(Run(spark, data, scope).history))
     return examples.select(series_key(), "year", *season.columns)
+
+
+def current_year_frame(
+    spark: SparkSession, data: DataPaths, *, scope: Scope = DEFAULT_SCOPE
+) -> DataFrame:
+    """Seasonal scoring rows: the target's year so far for every series, requested or not."""
+    season = Season(scope)
+    frame = season.current_year(season.matrix(Run(spark, data, scope).history))
+    return frame.select(series_key(), *season.features)

@@ -81,15 +81,15 @@ def trend_forecast_backfill(
     output: str | None = None,
     *,
     scope: Scope = DEFAULT_SCOPE,
-    n_targets: int = 3,
+    first_target: Month = Month(2015, 9),
 ) -> DataFrame:
-    """Run the trend forecast for ``n_targets`` months up to the target, each from its own past.
+    """Run the trend forecast for each month from ``first_target`` to the target, on its own past.
 
     Every month is published as a folder of its own, so a rerun keeps the finished months and
     does the others. The sales are read once for all of them.
     """
-    if n_targets < 1:
-        raise ValueError(f"at least one target month is needed, got {n_targets}")
+    if first_target > scope.target_month:
+        raise ValueError(f"the first target {first_target} lies after the last, {scope.target_month}")
     run, folder = Run(spark, data, scope), job_folder(spark, output, "trend_forecast_backfill")
     monthly = cache(lambda: materialize(monthly_units(run.sales)))
 
@@ -100,7 +100,7 @@ def trend_forecast_backfill(
 
     months = [
         publish(folder / str(target), partial(write, target), run, threshold=scope.threshold)
-        for target in (scope.target_month - (n_targets - 1)).through(scope.target_month)
+        for target in first_target.through(scope.target_month)
     ]
     return reduce(DataFrame.unionByName, map(read_forecast, months))
 

@@ -12,6 +12,9 @@ from shelfcast.sources.schemas import SchemaError, csv_name
 # Quotes inside a field are doubled, backslashes are ordinary and white space is kept.
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+# Sorting by these columns puts a file's rows in the order in which they lie in it.
+FILE_POSITION = ["split_start", "scan_order"]
+
 
 def read_csv(path: SharedPath, schema: StructType) -> DataFrame:
     """Read a CSV file, or a folder of files with one header, binding columns by name.
@@ -33,9 +36,15 @@ def read_csv(path: SharedPath, schema: StructType) -> DataFrame:
 
 
 def with_file_position(rows: DataFrame) -> DataFrame:
-    """Add ``file_position`` to a fresh file scan. It sorts each file's rows as they lie in it."""
-    split_start = F.col("_metadata.file_block_start")
-    return rows.withColumn("file_position", F.struct(split_start, F.monotonically_increasing_id()))
+    """Add the columns ``FILE_POSITION`` to a fresh file scan."""
+    values = F.col("_metadata.file_block_start"), F.monotonically_increasing_id()
+    return rows.withColumns(dict(zip(FILE_POSITION, values)))
+
+
+def read_lines(path: SharedPath) -> DataFrame:
+    """The unparsed ``raw_line`` of every line in a folder's files, with its file and position."""
+    lines = with_file_position(path.spark.read.text(str(path)))
+    return lines.selectExpr("_metadata.file_path AS file_name", "value AS raw_line", *FILE_POSITION)
 
 
 def write_csv(rows: DataFrame, path: SharedPath) -> None:

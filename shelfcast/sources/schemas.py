@@ -51,6 +51,7 @@ INPUTS = {
     "product_csv_lines": CSV_LINES,
     "lstm_weights": LSTM_WEIGHTS,
 }
+CORE_INPUTS = ["daily_sales", "shops", "products", "item_categories", "forecast_requests"]
 
 # Columns that have another name in the header of a CSV file.
 _CSV_NAMES = {"sale_date": "date", "id": "ID"}
