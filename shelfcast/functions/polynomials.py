@@ -12,6 +12,7 @@ below 2 ** 53. Beyond that they lose a little under one decimal digit per degree
 from __future__ import annotations
 
 from collections.abc import Sequence
+from fractions import Fraction
 from math import comb, factorial
 
 import numpy as np
@@ -79,11 +80,18 @@ def _short_series_weights(length: int, degree: int) -> list[float]:
     """The weight of each moment in the forecast for a series of ``length <= degree`` months.
 
     The polynomial's constant is the first month's value. Its other coefficients are the
-    minimum-norm solution for the later months, which is linear in their values.
+    minimum-norm solution for the later months, which is linear in their values and is solved
+    here in exact fractions.
     """
-    exponents = np.arange(1.0, degree + 1)
-    design = np.arange(1.0, length)[:, None] ** exponents
-    orthogonal, triangular = np.linalg.qr(design.T)
-    later_months = np.linalg.solve(triangular, orthogonal.T @ float(length) ** exponents)
-    by_age = np.append(later_months[::-1], 1 - later_months.sum())
-    return [float(np.diff(by_age, order)[0]) / factorial(order) for order in range(length)]
+
+    def product(first: int, second: int) -> Fraction:
+        return Fraction(sum((first * second) ** power for power in range(1, degree + 1)))
+
+    system = np.array([[product(x, z) for z in range(1, length + 1)] for x in range(1, length)])
+    for pivot in range(length - 1):
+        unit_row = system[pivot] / system[pivot, pivot]
+        system -= np.outer(system[:, pivot], unit_row)
+        system[pivot] = unit_row
+    later_months = [row[-1] for row in system]
+    by_age = [*reversed(later_months), 1 - sum(later_months)]
+    return [float(np.diff(by_age, order)[0] / factorial(order)) for order in range(length)]

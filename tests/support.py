@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pandas as pd
@@ -14,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from shelfcast.definitions import sql_definition
+from shelfcast.sources.paths import SharedPath
 from shelfcast.sources.schemas import INPUTS
 
 
@@ -38,6 +41,22 @@ def write_inputs(folder: Path, **tables: Sequence[tuple]) -> str:
     return str(folder)
 
 
+class Stopped(Exception):
+    """Stands for a run that is killed."""
+
+
+def stop_before_writing(path_part: str) -> AbstractContextManager:
+    """Stop the run when it is about to write a small file whose path contains ``path_part``."""
+    write_bytes = SharedPath.write_bytes
+
+    def write_or_stop(path: SharedPath, content: bytes) -> None:
+        if path_part in str(path):
+            raise Stopped(str(path))
+        write_bytes(path, content)
+
+    return patch.object(SharedPath, "write_bytes", write_or_stop)
+
+
 def run_sql(data: str, query: str) -> pa.Table:
     """Run a DuckDB query over the input tables in a folder."""
     with duckdb.connect() as database:
