@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from typing import Protocol, TypeVar
+from typing import ClassVar, Protocol, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,9 @@ MAX_CONCURRENT_FITS = 16
 
 
 class Model(Protocol):
-    """A fitted model of bounded size."""
+    """A fitted model of bounded size. ``input_type`` is the SQL type in which it reads features."""
+
+    input_type: ClassVar[str]
 
     def predict(self, features: np.ndarray) -> np.ndarray:
         """One value for each column of a matrix that has one row per feature."""
@@ -41,9 +43,9 @@ class Design:
         """The features, followed by the label."""
         return [*self.features, self.label]
 
-    def inputs(self, scaler: Scaler) -> Column:
+    def inputs(self, scaler: Scaler, input_type: str = "float") -> Column:
         """A row's scaled features as a model reads them, in training and in scoring alike."""
-        return scaler.vector(self.features).cast("array<float>")
+        return scaler.vector(self.features).cast(f"array<{input_type}>")
 
 
 @dataclass(frozen=True)
@@ -62,7 +64,8 @@ class Regressor:
         def predict(vectors: pa.Array) -> pa.Array:
             return pa.array(model.predict(as_matrix(vectors)), pa.float64())
 
-        return self.scaler.restored(predict(self.design.inputs(self.scaler)), self.design.label)
+        inputs = self.design.inputs(self.scaler, model.input_type)
+        return self.scaler.restored(predict(inputs), self.design.label)
 
 
 def fit_concurrently(spark: SparkSession, fits: Iterable[Callable[[], T]]) -> list[T]:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from typing import ClassVar
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -65,6 +66,7 @@ class Ensemble:
     constant: float
     trees: np.ndarray
     leaf_values: np.ndarray
+    input_type: ClassVar[str] = "float"
 
     def predict(self, features: np.ndarray) -> np.ndarray:
         """One value for each column of a matrix that has one row per feature."""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.numbers import is_finite
 from shelfcast.operators.cleaning import has_ids, with_parsed_date
 from shelfcast.operators.dimensions import Catalog, Shops, flag_known
+from shelfcast.operators.joins import broadcast_if_small
 
 KEPT = "kept"
 
@@ -19,8 +20,8 @@ def inspect_sales(raw: DataFrame, shops: Shops, catalog: Catalog) -> DataFrame:
         with_parsed_date(raw, "parsed_date")
         .join(products, "item_id", "left")
         .withColumn("item_known", F.col("product").isNotNull())
-        .transform(flag_known, catalog.categories, "item_category_id", "category_known")
-        .transform(flag_known, shops.rows, "shop_id", "shop_known")
+        .transform(flag_known, broadcast_if_small(catalog.categories), "item_category_id", "category_known")
+        .transform(flag_known, broadcast_if_small(shops.rows), "shop_id", "shop_known")
     )
 
 

@@ -1,8 +1,8 @@
 """Shop and item attributes, and their joins to sales.
 
-Names are parsed once per shop or category, never per sale. Each dimension is joined on its own
-and without a hint: Spark then knows its size, broadcasts it while it is small, and otherwise
-shuffles and splits hot keys.
+Names are parsed once per shop or category, never per sale. Each dimension is joined on its own,
+so that its size is known: it is broadcast while it is small, and otherwise shuffled, with hot
+keys split by adaptive execution.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.text import location_name, major_category
+from shelfcast.operators.joins import broadcast_if_small
 from shelfcast.operators.terms import TOP_TERMS, Vocabulary, drop_location_terms, top_terms
 
 ITEM_ATTRIBUTES = ["item_name", "item_category_id", "item_category_name", "major_category"]
@@ -54,15 +55,15 @@ class Shops:
 
     def describe(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Add all shop attributes. By default, rows of unknown shops go."""
-        return rows.join(self.attributes, "shop_id", how)
+        return rows.join(broadcast_if_small(self.attributes), "shop_id", how)
 
     def locate(self, rows: DataFrame) -> DataFrame:
         """Add ``loc_name``. Rows of unknown shops go."""
-        return rows.join(self.locations, "shop_id")
+        return rows.join(broadcast_if_small(self.locations), "shop_id")
 
     def keep_known(self, rows: DataFrame) -> DataFrame:
         """Drop the rows of unknown shops."""
-        return rows.join(self.rows, "shop_id", "left_semi")
+        return rows.join(broadcast_if_small(self.rows), "shop_id", "left_semi")
 
 
 @dataclass(frozen=True)
@@ -83,12 +84,13 @@ class Catalog:
 
     def keep_known(self, rows: DataFrame) -> DataFrame:
         """Drop the rows of unknown items."""
-        known = self.products.join(self.categories, "item_category_id", "left_semi")
+        known = self.products.join(broadcast_if_small(self.categories), "item_category_id", "left_semi")
         return rows.join(known, "item_id", "left_semi")
 
     def _categorize(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         major = major_category(F.col("item_category_name"))
-        return rows.join(self.categories.withColumn("major_category", major), "item_category_id", how)
+        categories = broadcast_if_small(self.categories.withColumn("major_category", major))
+        return rows.join(categories, "item_category_id", how)
 
 
 def flag_known(rows: DataFrame, dimension: DataFrame, key: str, flag: str) -> DataFrame:

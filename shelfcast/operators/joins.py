@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_BYTES = 64 << 20
+MAX_BROADCAST_BYTES = 16 << 20
 
 
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -34,6 +34,6 @@ def fetch(wanted: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFram
 
 
 def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Measure a side whose size Spark cannot estimate, and mark it for broadcast if it fits."""
-    size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    """Mark a stored table for broadcast if its files are small; leave a larger one to a shuffle."""
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return F.broadcast(rows) if size <= max_bytes else rows

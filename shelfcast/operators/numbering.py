@@ -8,6 +8,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.operators.joins import broadcast_if_small
 from shelfcast.sources.literals import small_table
 from shelfcast.sources.scratch import materialize
 
@@ -32,5 +33,5 @@ def number_rows(
         [(range_no, first - lowest) for (range_no, lowest, _), first in zip(extents, firsts)],
         "range_no int, shift bigint",
     )
-    shifted = ranges.join(shifts, "range_no").withColumn(name, F.col(name) + F.col("shift"))
-    return shifted.drop("range_no", "shift")
+    shifted = ranges.join(broadcast_if_small(shifts), "range_no")
+    return shifted.withColumn(name, F.col(name) + F.col("shift")).drop("range_no", "shift")

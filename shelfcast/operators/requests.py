@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.keys import PAIR
-from shelfcast.operators.joins import look_up
+from shelfcast.operators.joins import broadcast_if_small, look_up
 from shelfcast.operators.numbering import number_rows
 from shelfcast.sources.scratch import materialize
 
+REQUESTS_PER_TASK = 10_000_000
+
 
 def attach_features(requests: DataFrame, features: DataFrame) -> DataFrame:
     """Give each request its pair's features. An unseen pair gets zeros and ``is_seen`` false."""
@@ -28,8 +30,10 @@ def list_requests(sales: DataFrame) -> DataFrame:
     pairs = materialize(sales.select(PAIR).distinct())
     shops = number_rows(pairs.select("shop_id").distinct(), ["shop_id"], "shop_rank")
     items = number_rows(pairs.select("item_id").distinct(), ["item_id"], "item_rank")
-    n_items = items.count()
-    ranks = sales.sparkSession.range(shops.count() * n_items).selectExpr(
+    spark, n_items = sales.sparkSession, items.count()
+    n_requests = shops.count() * n_items
+    n_tasks = max(n_requests // REQUESTS_PER_TASK, spark.sparkContext.defaultParallelism)
+    ranks = spark.range(n_requests, numPartitions=n_tasks).selectExpr(
         "id", f"id div {n_items} AS shop_rank", f"id % {n_items} AS item_rank"
     )
-    return ranks.join(items, "item_rank").join(shops, "shop_rank").select("id", *PAIR)
+    return ranks.join(items, "item_rank").join(broadcast_if_small(shops), "shop_rank").select("id", *PAIR)

@@ -16,6 +16,9 @@ from shelfcast.plans.run import Run
 from shelfcast.scope import DEFAULT_SCOPE, Scope
 from shelfcast.sources.tables import DataPaths, Tables
 
+# Each task leaves one sketch per group, so this bounds what a group's final merge has to read.
+_MAX_SKETCHES = 10_000
+
 # A quantile's rank is off by at most one part in this many.
 _QUANTILE_ACCURACY = 4000
 
@@ -44,6 +47,7 @@ def approx_sales_quantiles(
         Tables(spark, data)["daily_sales"]
         .where(F.col("shop_id").isNotNull())
         .withColumns({name: finite_or_null(F.col(name)) for name in ("item_cnt_day", "item_price")})
+        .coalesce(_MAX_SKETCHES)
         .rollup("shop_id")
         .agg(F.array(*summaries).alias("summaries"))
         .select("shop_id", F.inline("summaries"))
@@ -62,7 +66,8 @@ def approx_active_series(
     of its set, so repeated or reordered rows leave the estimates unchanged.
     """
     counted = {"n_items": F.col("item_id"), "n_series": F.xxhash64(*PAIR)}
-    months = Run(spark, data, scope).sales.groupBy("period").agg(
+    sales = Run(spark, data, scope).sales.coalesce(_MAX_SKETCHES)
+    months = sales.groupBy("period").agg(
         F.count("*").alias("n_rows"),
         *(F.theta_sketch_agg(value, _THETA_BITS).alias(name) for name, value in counted.items()),
     )
@@ -88,6 +93,7 @@ def approx_frequent_terms(spark: SparkSession, data: DataPaths, *, share: float
     total = F.col("total_occurrences")
     return (
         term_occurrences(Tables(spark, data)["products"], "item_name")
+        .coalesce(_MAX_SKETCHES)
         .agg(
             F.expr(f"approx_top_k(term, {n_reported}, {n_tracked})").alias("frequent"),
             F.count("*").alias("total_occurrences"),

@@ -13,6 +13,7 @@ from shelfcast.functions.numbers import finite_or_null, is_finite, sum_where
 from shelfcast.operators.audit import KEPT, fate, inspect_sales, loss_reasons
 from shelfcast.operators.cleaning import has_ids, with_parsed_date
 from shelfcast.operators.dimensions import flag_known
+from shelfcast.operators.joins import broadcast_if_small
 from shelfcast.plans.run import Run
 from shelfcast.scope import DEFAULT_SCOPE, Scope
 from shelfcast.sources.schemas import CORE_INPUTS
@@ -44,7 +45,7 @@ def sales_quality_report(
         raw.groupBy(raw.columns)
         .agg(F.count("*").alias("copies"))
         .transform(with_parsed_date)
-        .transform(flag_known, tables["shops"], "shop_id", "shop_known")
+        .transform(flag_known, broadcast_if_small(tables["shops"]), "shop_id", "shop_known")
         .transform(flag_known, tables["products"], "item_id", "item_known")
     )
     copies = F.col("copies")

@@ -19,7 +19,7 @@ def scratch_folder(spark: SparkSession) -> SharedPath:
     """
     root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        if spark.sparkContext.master.partition("[")[0] != "local":
+        if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         root = f"file://{tempfile.gettempdir()}"
     return SharedPath(spark, root).session_folder()
