@@ -1,32 +1,19 @@
-"""What is wrong with raw sales rows, and why cleaning loses them."""
+"""Why cleaning and the dimension joins lose raw sales rows."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.numbers import is_finite
 from shelfcast.operators.cleaning import has_ids, with_parsed_date
-from shelfcast.operators.dimensions import Catalog, Shops, flag_known
-from shelfcast.operators.joins import broadcast_if_small
-
-KEPT = "kept"
-
-
-def inspect_sales(raw: DataFrame, shops: Shops, catalog: Catalog) -> DataFrame:
-    """Add to every raw row the facts that ``loss_reasons`` needs. Works on streams too."""
-    products = catalog.products.select("item_id", "item_category_id", F.lit(1).alias("product"))
-    return (
-        with_parsed_date(raw, "parsed_date")
-        .join(products, "item_id", "left")
-        .withColumn("item_known", F.col("product").isNotNull())
-        .transform(flag_known, broadcast_if_small(catalog.categories), "item_category_id", "category_known")
-        .transform(flag_known, broadcast_if_small(shops.rows), "shop_id", "shop_known")
-    )
+from shelfcast.operators.dimensions import Catalog, Shops
 
 
-def loss_reasons(threshold: float) -> dict[str, Column]:
-    """Why an inspected row may be lost, in the order in which preparation checks."""
+def row_faults(threshold: float) -> dict[str, Column]:
+    """Why a row of ``inspect_rows`` may be lost, in the order in which preparation checks."""
     units = F.col("item_cnt_day")
     return {
         "missing_units": ~is_finite(units),
@@ -34,18 +21,25 @@ def loss_reasons(threshold: float) -> dict[str, Column]:
         "bad_date": F.col("parsed_date").isNull(),
         "missing_id": ~has_ids(),
         "unknown_shop": ~F.col("shop_known"),
-        "unknown_item": ~F.col("item_known"),
-        "unknown_category": ~F.col("category_known"),
     }
 
 
-def fate(threshold: float) -> Column:
-    """The first reason that applies to an inspected row, or ``kept``."""
-    reasons = [F.when(applies, name) for name, applies in loss_reasons(threshold).items()]
-    return F.coalesce(*reasons, F.lit(KEPT))
+def item_faults() -> dict[str, Column]:
+    """Why an otherwise sound row may be lost, by the columns of ``Catalog.flag``."""
+    return {"unknown_item": ~F.col("item_known"), "unknown_category": ~F.col("category_known")}
+
+
+def first_fault(faults: Mapping[str, Column]) -> Column:
+    """The name of the first fault that applies; null if none does."""
+    return F.coalesce(*(F.when(applies, name) for name, applies in faults.items()))
+
+
+def inspect_rows(raw: DataFrame, shops: Shops) -> DataFrame:
+    """Add ``parsed_date`` and ``shop_known`` to every raw row."""
+    return shops.flag(with_parsed_date(raw, "parsed_date"))
 
 
 def rejected_sales(raw: DataFrame, shops: Shops, catalog: Catalog, threshold: float) -> DataFrame:
-    """The raw rows that cleaning and the dimension joins lose, each with its ``reason``."""
-    rows = inspect_sales(raw, shops, catalog).select(*raw.columns, fate(threshold).alias("reason"))
-    return rows.where(F.col("reason") != KEPT)
+    """The raw rows that preparation loses, each with its ``reason``. Works on streams too."""
+    reason = first_fault(row_faults(threshold) | item_faults()).alias("reason")
+    return catalog.flag(inspect_rows(raw, shops)).select(*raw.columns, reason).dropna(subset="reason")

@@ -65,6 +65,10 @@ class Shops:
         """Drop the rows of unknown shops."""
         return rows.join(broadcast_if_small(self.rows), "shop_id", "left_semi")
 
+    def flag(self, rows: DataFrame) -> DataFrame:
+        """Add ``shop_known``."""
+        return _flag(rows, broadcast_if_small(self.rows.select("shop_id")), "shop_id", "shop_known")
+
 
 @dataclass(frozen=True)
 class Catalog:
@@ -87,13 +91,18 @@ class Catalog:
         known = self.products.join(broadcast_if_small(self.categories), "item_category_id", "left_semi")
         return rows.join(known, "item_id", "left_semi")
 
+    def flag(self, rows: DataFrame) -> DataFrame:
+        """Add ``item_known`` and ``category_known``: whether each is in its own table."""
+        listed = _flag(rows, self.products.drop("item_name"), "item_id", "item_known")
+        categories = broadcast_if_small(self.categories.select("item_category_id"))
+        return _flag(listed, categories, "item_category_id", "category_known")
+
     def _categorize(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         major = major_category(F.col("item_category_name"))
         categories = broadcast_if_small(self.categories.withColumn("major_category", major))
         return rows.join(categories, "item_category_id", how)
 
 
-def flag_known(rows: DataFrame, dimension: DataFrame, key: str, flag: str) -> DataFrame:
-    """Add ``flag``, which tells whether the row's key is in a dimension with distinct keys."""
-    marked = rows.join(dimension.select(key, F.lit(True).alias(flag)), key, "left")
+def _flag(rows: DataFrame, dimension: DataFrame, key: str, flag: str) -> DataFrame:
+    marked = rows.join(dimension.withColumn(flag, F.lit(True)), key, "left")
     return marked.withColumn(flag, F.col(flag).isNotNull())

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from shelfcast.functions.keys import PAIR
 from shelfcast.operators.joins import broadcast_if_small, look_up
 from shelfcast.operators.numbering import number_rows
-from shelfcast.sources.scratch import materialize
 
 REQUESTS_PER_TASK = 10_000_000
 
@@ -27,13 +26,19 @@ def list_requests(sales: DataFrame) -> DataFrame:
     The ids are generated as an evenly partitioned range, and each id names its shop and item by
     their ranks. The list itself is therefore never sorted or counted.
     """
-    pairs = materialize(sales.select(PAIR).distinct())
-    shops = number_rows(pairs.select("shop_id").distinct(), ["shop_id"], "shop_rank")
-    items = number_rows(pairs.select("item_id").distinct(), ["item_id"], "item_rank")
-    spark, n_items = sales.sparkSession, items.count()
-    n_requests = shops.count() * n_items
+    members = sales.unpivot([], PAIR, "kind", "key").distinct()
+    ranked = number_rows(members, ["kind", "key"], "rank")
+    sizes = dict(ranked.groupBy("kind").count().collect())
+    n_shops, n_items = (sizes.get(kind, 0) for kind in PAIR)
+    shops, items = (
+        ranked.where(F.col("kind") == kind).selectExpr(f"key AS {kind}", f"rank AS {kind}_rank")
+        for kind in PAIR
+    )
+    spark, n_requests = sales.sparkSession, n_shops * n_items
     n_tasks = max(n_requests // REQUESTS_PER_TASK, spark.sparkContext.defaultParallelism)
+    # Items sort first, so the ranks of the shops start where theirs end.
     ranks = spark.range(n_requests, numPartitions=n_tasks).selectExpr(
-        "id", f"id div {n_items} AS shop_rank", f"id % {n_items} AS item_rank"
+        "id", f"id % {n_items} AS item_id_rank", f"{n_items} + id div {n_items} AS shop_id_rank"
     )
-    return ranks.join(items, "item_rank").join(broadcast_if_small(shops), "shop_rank").select("id", *PAIR)
+    named = ranks.join(items, "item_id_rank").join(broadcast_if_small(shops), "shop_id_rank")
+    return named.select("id", *PAIR)

@@ -96,7 +96,7 @@ def aligned_request_features(
     run = Run(spark, data, scope)
 
     def write(folder: SharedPath) -> None:
-        selling = run.catalog.keep_known(run.history)
+        selling = run.catalog.keep_known(run.history.select(PAIR).distinct())
         attributes = AttributeFeatures.of_shops(run, selling)
         encoded, locations = attributes.shop_requests(), attributes.locations
         scoring = align_columns(encoded, ["month", *attributes.columns], keep=["id"])

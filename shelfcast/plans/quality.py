@@ -4,18 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import period_of
-from shelfcast.functions.numbers import finite_or_null, is_finite, sum_where
-from shelfcast.operators.audit import KEPT, fate, inspect_sales, loss_reasons
-from shelfcast.operators.cleaning import has_ids, with_parsed_date
-from shelfcast.operators.dimensions import flag_known
-from shelfcast.operators.joins import broadcast_if_small
+from shelfcast.functions.numbers import finite_or_null, is_finite
+from shelfcast.operators.audit import first_fault, inspect_rows, item_faults, row_faults
+from shelfcast.operators.cleaning import has_ids
 from shelfcast.plans.run import Run
 from shelfcast.scope import DEFAULT_SCOPE, Scope
+from shelfcast.sources.literals import small_table
 from shelfcast.sources.schemas import CORE_INPUTS
 from shelfcast.sources.tables import DataPaths, Tables
 
@@ -39,19 +39,13 @@ def sales_quality_report(
     spark: SparkSession, data: DataPaths, *, scope: Scope = DEFAULT_SCOPE
 ) -> DataFrame:
     """How many raw sales rows show each kind of defect. A row can show several."""
-    tables = Tables(spark, data)
-    raw = tables["daily_sales"]
-    distinct = (
-        raw.groupBy(raw.columns)
-        .agg(F.count("*").alias("copies"))
-        .transform(with_parsed_date)
-        .transform(flag_known, broadcast_if_small(tables["shops"]), "shop_id", "shop_known")
-        .transform(flag_known, tables["products"], "item_id", "item_known")
-    )
+    run = Run(spark, data)
+    raw = run["daily_sales"]
+    distinct = raw.groupBy(raw.columns).agg(F.count("*").alias("copies"))
     copies = F.col("copies")
     affected = {name: F.when(applies, copies) for name, applies in _defects(scope).items()}
     affected["repeated_row"] = copies - 1
-    counts = distinct.agg(
+    counts = run.catalog.flag(inspect_rows(distinct, run.shops)).agg(
         F.sum(copies).alias("all_rows"),
         *(F.coalesce(F.sum(rows), F.lit(0)).alias(name) for name, rows in affected.items()),
     )
@@ -61,7 +55,7 @@ def sales_quality_report(
 
 
 def _defects(scope: Scope) -> dict[str, Column]:
-    period = period_of(F.col("sale_date"))
+    period = period_of(F.col("parsed_date"))
     units, price = F.col("item_cnt_day"), F.col("item_price")
     return {
         "bad_date": period.isNull(),
@@ -85,25 +79,20 @@ def cleaning_loss_audit(
 
     Every raw row has exactly one fate per threshold, and a fate that no row has shows zeros.
     """
-    run = Run(spark, data)
-    totals = (
-        inspect_sales(run["daily_sales"], run.shops, run.catalog)
-        .groupBy(*(fate(threshold).alias(f"fate_{no}") for no, threshold in enumerate(thresholds)))
-        .agg(F.count("*").alias("n"), F.sum(finite_or_null(F.col("item_cnt_day"))).alias("units"))
+    run, units = Run(spark, data), finite_or_null(F.col("item_cnt_day"))
+    faults = {f"fault_{no}": row_faults(threshold) for no, threshold in enumerate(thresholds)}
+    by_item = (
+        inspect_rows(run["daily_sales"], run.shops)
+        .groupBy("item_id", *(first_fault(checks).alias(name) for name, checks in faults.items()))
+        .agg(F.count("*").alias("n_rows"), F.sum(units).alias("units"))
     )
-
-    def line(no: int, name: str) -> Column:
-        applies = F.col(f"fate_{no}") == name
-        return F.struct(
-            F.lit(thresholds[no]).alias("threshold"),
-            F.lit(name).alias("fate"),
-            sum_where(applies, F.col("n")).cast("bigint").alias("n_rows"),
-            sum_where(applies, F.col("units")).alias("units"),
-        )
-
-    lines = [
-        line(no, name)
-        for no, threshold in enumerate(thresholds)
-        for name in [*loss_reasons(threshold), KEPT]
+    otherwise = F.coalesce(first_fault(item_faults()), F.lit("kept"))
+    fates = [
+        F.struct(F.lit(threshold).alias("threshold"), F.coalesce(name, otherwise).alias("fate"))
+        for threshold, name in zip(thresholds, faults)
     ]
-    return totals.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
+    found = run.catalog.flag(by_item).select(F.inline(F.array(*fates)), "n_rows", "units")
+    every_fate = [*faults["fault_0"], *item_faults(), "kept"]
+    zeros = small_table(spark, product(thresholds, every_fate, [0], [0.0]), found.schema)
+    totals = [F.sum(name).alias(name) for name in ("n_rows", "units")]
+    return found.union(zeros).groupBy("threshold", "fate").agg(*totals)

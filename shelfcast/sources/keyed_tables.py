@@ -66,20 +66,30 @@ class KeyedTables:
         base, *changes = layers
         if len(changes) <= MAX_CHANGE_FOLDERS:
             return layers
-        if sum(layer["bytes"] for layer in changes) < base["bytes"]:
+        if _size(changes) < _size([base]):
             return [base, self._write(table, self._resolve(table, changes))]
         return [self._write(table, self._resolve(table, layers))]
 
     def _resolve(self, table: str, layers: list[_Layer]) -> DataFrame:
-        """Each key's newest row. The base is only filtered, so few changes never shuffle it."""
-        base, *changes = (read_table(self._folder / layer["folder"]) for layer in layers)
-        if not changes:
-            return base
-        keys = self._keys[table]
-        numbered = [rows.withColumn("layer_no", F.lit(no)) for no, rows in enumerate(changes)]
-        changed = reduce(DataFrame.unionByName, numbered)
-        newest = changed.groupBy(*keys).agg(
-            F.max_by(F.struct(*base.columns), "layer_no").alias("newest")
-        )
+        """Each key's newest row. A base that dwarfs its changes is filtered, and not shuffled."""
+        tables = [read_table(self._folder / layer["folder"]) for layer in layers]
+        (base, *changes), keys = tables, self._keys[table]
+        if not changes or _size(layers[1:]) > _size(layers[:1]) / 2:
+            return _newest(tables, keys)
+        changed = reduce(DataFrame.unionByName, changes)
         same_key = [base[key].eqNullSafe(changed[key]) for key in keys]
-        return base.join(changed, same_key, "left_anti").unionByName(newest.select("newest.*"))
+        return base.join(changed, same_key, "left_anti").unionByName(_newest(changes, keys))
+
+
+def _size(layers: Sequence[_Layer]) -> int:
+    return sum(layer["bytes"] for layer in layers)
+
+
+def _newest(tables: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """Each key's row from the last table that has it."""
+    if len(tables) == 1:
+        return tables[0]
+    columns = tables[0].columns
+    numbered = [rows.withColumn("table_no", F.lit(no)) for no, rows in enumerate(tables)]
+    values = [F.max_by(name, "table_no").alias(name) for name in columns if name not in keys]
+    return reduce(DataFrame.unionByName, numbered).groupBy(*keys).agg(*values).select(columns)

@@ -12,6 +12,7 @@ from shelfcast.operators.cleaning import clean_sales
 from shelfcast.operators.cold_start import TrendModel
 from shelfcast.operators.feed import RECORD_KEY, Corrections
 from shelfcast.operators.rollup import (
+    MONTHLY_KEYS,
     monthly_layout,
     monthly_rollup,
     with_daily_revenue,
@@ -69,8 +70,7 @@ def stream_monthly_sales(
     run = Run(spark, data, scope)
     folder = run.publish(output, "stream_monthly_sales")
     sales = clean_sales(read_stream(run, "daily_sales", folder, n_batches), scope.threshold)
-    monthly = monthly_layout(monthly_rollup(sales))
-    return upsert_to_table(folder, "monthly", monthly, ["date_block_num", "year_month", *PAIR])
+    return monthly_layout(upsert_to_table(folder, "monthly", monthly_rollup(sales), MONTHLY_KEYS))
 
 
 def stream_location_week_totals(
