@@ -6,6 +6,8 @@ since January of year 0. Their text forms are derived at the end, on the smaller
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,10 +20,7 @@ def parse_date(text: Column) -> Column:
     This runs once per sales row. Nearly all dates are zero-padded, and those are rearranged by
     byte position, which is several times faster than a pattern or a date formatter.
     """
-
-    def part(start: int, length: int) -> Column:
-        return F.substring(text.cast("binary"), start, length)
-
+    part = partial(F.substring, text.cast("binary"))
     dot, dash = F.lit(b"."), F.lit(b"-")
     is_padded = (
         (F.octet_length(text) == 10)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import ClassVar, Protocol, TypeVar
 
 import numpy as np
@@ -32,20 +32,33 @@ class Model(Protocol):
 
 @dataclass(frozen=True)
 class Design:
-    """The columns of a table of examples: what identifies one, predicts and is predicted."""
+    """The columns of a table of examples: what identifies one, predicts and is predicted.
+
+    ``indicators`` maps a column of level numbers, from 1, to its number of levels. It stands for
+    one 0/1 feature per level, which is spelled out only inside tasks, so that shuffled rows stay
+    narrow. Those features are left unscaled, as scaling cannot change a split on two values.
+    """
 
     keys: list[str]
     features: list[str]
     label: str
+    indicators: dict[str, int] = field(default_factory=dict)
 
     @property
     def columns(self) -> list[str]:
-        """The features, followed by the label."""
+        """The columns to scale: the numeric features, followed by the label."""
         return [*self.features, self.label]
 
     def inputs(self, scaler: Scaler, input_type: str = "float") -> Column:
-        """A row's scaled features as a model reads them, in training and in scoring alike."""
-        return scaler.vector(self.features).cast(f"array<{input_type}>")
+        """A row's scaled features and level numbers, the same in training and in scoring."""
+        parts = [scaler.vector(self.features), *(F.array(name) for name in self.indicators)]
+        return F.concat(*parts).cast(f"array<{input_type}>")
+
+    def expand(self, inputs: np.ndarray) -> np.ndarray:
+        """Turn a matrix of ``inputs`` into one with a row per feature."""
+        numeric, levels = np.split(inputs, [len(self.features)])
+        flags = [row == np.arange(1, n + 1)[:, None] for row, n in zip(levels, self.indicators.values())]
+        return np.vstack([numeric, *flags])
 
 
 @dataclass(frozen=True)
@@ -58,14 +71,13 @@ class Regressor:
 
     def prediction(self) -> Column:
         """The predicted label of a row, in the label's own units."""
-        model = self.model
+        design, model = self.design, self.model
 
         @F.arrow_udf("double")
         def predict(vectors: pa.Array) -> pa.Array:
-            return pa.array(model.predict(as_matrix(vectors)), pa.float64())
+            return pa.array(model.predict(design.expand(as_matrix(vectors))), pa.float64())
 
-        inputs = self.design.inputs(self.scaler, model.input_type)
-        return self.scaler.restored(predict(inputs), self.design.label)
+        return self.scaler.restored(predict(design.inputs(self.scaler, model.input_type)), design.label)
 
 
 def fit_concurrently(spark: SparkSession, fits: Iterable[Callable[[], T]]) -> list[T]:

@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from shelfcast.functions.numbers import random_group, uniform_draw
-from shelfcast.models.blocks import Block, Blocks, block_count
+from shelfcast.models.blocks import Blocks, block_count
 from shelfcast.models.regressor import Design, Regressor
 from shelfcast.operators.scaling import Scaler
 
@@ -118,6 +118,8 @@ def binned(
     training: DataFrame, design: Design, scaler: Scaler, seed: int = 0
 ) -> Iterator[BinnedExamples]:
     """Scale and bin all training examples, and keep them on the executors at a byte per value."""
+    # A last digit can tip the choice between two equal splits, and with it every later tree.
+    scaler = scaler.in_single_precision()
     with Blocks.pack(
         training,
         design.keys,
@@ -127,20 +129,20 @@ def binned(
         fold=(random_group(design.keys, N_FOLDS, "fold", seed) + 1).cast("tinyint"),
         is_validation=uniform_draw(design.keys, "validation", seed) < VALIDATION_SHARE,
     ) as raw:
-        summaries = raw.reduce(_summarize, _merge) or [(np.zeros(1), None)] * len(design.features)
-        bins = Bins([(values[:-1] + values[1:]) / 2 for values, _ in summaries])
-        encoded = raw.map(lambda block: replace(block, features=bins.encode(block.features)))
+        summaries = raw.reduce(lambda block: _summarize(design.expand(block.features)), _merge)
+        bins = Bins([(values[:-1] + values[1:]) / 2 for values, _ in summaries] if summaries else [[]])
+        encoded = raw.map(lambda block: replace(block, features=bins.encode(design.expand(block.features))))
     with encoded:
         yield BinnedExamples(design, scaler, bins, encoded)
 
 
-def _summarize(block: Block) -> list[_Summary]:
+def _summarize(features: np.ndarray) -> list[_Summary]:
     """Each feature's distinct values with weights.
 
     Units are mostly 0 with a long tail that decides the squared error. Weighing values by the
     logarithm of their count leaves bins for that tail, where plain quantiles would leave none.
     """
-    counted = (np.unique(row, return_counts=True) for row in block.features)
+    counted = (np.unique(row, return_counts=True) for row in features)
     return [_thin(values.astype(float), np.log1p(counts)) for values, counts in counted]
 
 

@@ -52,3 +52,8 @@ def sales_before_target(raw: DataFrame, scope: Scope) -> DataFrame:
 def sales_history(raw: DataFrame, scope: Scope) -> DataFrame:
     """Clean sales from the scope's first month up to the month before its target."""
     return sales_before_target(raw, scope).where(F.col("period") >= scope.first_month.period)
+
+
+def one_series(sales: DataFrame, shop_id: int, item_id: int) -> DataFrame:
+    """The daily or monthly rows of one pair. The filter reaches the scan, also through a rollup."""
+    return sales.where((F.col("shop_id") == shop_id) & (F.col("item_id") == item_id))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.csv_fields import field_value, plain_number, split_fields
 from shelfcast.functions.dates import parse_date
-from shelfcast.operators.joins import broadcast_if_small
+from shelfcast.operators.sizing import broadcast_if_small, spread_if_small
 from shelfcast.sources.schemas import csv_name
 from shelfcast.sources.scratch import materialize
 
@@ -45,7 +45,7 @@ def type_lines(lines: DataFrame, types: Mapping[str, str], required: Mapping[str
     ``ok`` have values.
     """
     headers = broadcast_if_small(materialize(_field_places(lines, list(types))))
-    body = lines.where((F.col("line_no") > 1) & (F.col("raw_line") != ""))
+    body = spread_if_small(lines).where((F.col("line_no") > 1) & (F.col("raw_line") != ""))
     split = body.join(headers, "file_name", "left").withColumn(
         "fields", split_fields(F.col("raw_line"))
     )

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.text import location_name, major_category
-from shelfcast.operators.joins import broadcast_if_small
+from shelfcast.operators.sizing import broadcast_if_small
 from shelfcast.operators.terms import TOP_TERMS, Vocabulary, drop_location_terms, top_terms
 
 ITEM_ATTRIBUTES = ["item_name", "item_category_id", "item_category_name", "major_category"]

@@ -40,20 +40,24 @@ class Indicators:
         """The names of the indicator columns."""
         return column_names(self.prefix, self.levels)
 
+    def level_number(self) -> Column:
+        """The number, from 1, of the indicator that is 1; 0 if all are 0."""
+        levels = F.lit(self.levels).cast("array<string>")
+        return F.zeroifnull(F.array_position(levels, F.col(self.attribute))).cast("int")
+
     def position(self) -> Column:
         """The place, from 0, of the indicator that is 1; null if all are 0."""
-        levels = F.lit(self.levels).cast("array<string>")
-        return (F.nullifzero(F.array_position(levels, F.col(self.attribute))) - 1).cast("int")
+        return F.nullifzero(self.level_number()) - 1
 
     def active(self) -> Column:
         """The prefixed level whose indicator is 1; null if all are 0."""
         level = F.col(self.attribute)
         return F.when(level.isin(self.levels), F.concat(F.lit(self.prefix), level))
 
-    def add_columns(self, rows: DataFrame) -> DataFrame:
-        """Append the indicator columns."""
-        flags = [f"int(level_no <=> {no}) AS {quoted(name)}" for no, name in enumerate(self.columns)]
-        return rows.withColumn("level_no", self.position()).selectExpr("*", *flags).drop("level_no")
+    def encode(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """The columns ``keep``, followed by the indicator columns."""
+        flags = [f"int(level_no = {no}) AS {quoted(name)}" for no, name in enumerate(self.columns, 1)]
+        return rows.withColumn("level_no", self.level_number()).selectExpr(*map(quoted, keep), *flags)
 
     def to_json(self) -> dict:
         """The fitted levels as plain values; ``Indicators(**value)`` restores them."""

@@ -44,7 +44,8 @@ def fill_days(sales: DataFrame, keys: Sequence[str] = PAIR) -> DataFrame:
         .withColumn("sale_date", F.explode(F.sequence(date + 1, F.col("next_date") - 1)))
         .withColumn("item_cnt_day", F.lit(0.0))
     )
-    repriced = look_up(sales.where(price.isNull()).drop("item_price"), days, [*keys, "sale_date"])
+    unpriced = sales.where(price.isNull()).drop("item_price")
+    repriced = look_up(unpriced, days, [*keys, "sale_date"], "inner")
 
     def layout(rows: DataFrame, is_filled: bool) -> DataFrame:
         return rows.select(*keys, date, "item_cnt_day", price, F.lit(is_filled).alias("is_filled"))

@@ -7,8 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_BYTES = 16 << 20
-
 
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, in which one key may be very frequent, to an aggregate on those keys.
@@ -31,9 +29,3 @@ def fetch(wanted: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFram
     """
     keys = list(keys)
     return wanted.join(stored.join(wanted.select(keys), keys, "left_semi"), keys, "left")
-
-
-def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Mark a stored table for broadcast if its files are small; leave a larger one to a shuffle."""
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return F.broadcast(rows) if size <= max_bytes else rows

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import month_of, year_of
 from shelfcast.functions.keys import PAIR
-from shelfcast.functions.numbers import sum_where
 from shelfcast.months import Month
 from shelfcast.scope import Scope
 
@@ -27,16 +26,20 @@ def pivot_periods(
 
     The columns follow the calendar and not the data, so a month without sales shifts no lag.
     """
-    period, units = F.col("period"), F.col("item_cnt_day")
-    cells = [sum_where(period == m.period, units).alias(month_column(m)) for m in months]
+    cells = [_units_where(f"period = {month.period}", month_column(month)) for month in months]
     return sales.groupBy(*keys).agg(*cells)
 
 
-def pivot_months_of_year(monthly: DataFrame, index: Sequence[str]) -> DataFrame:
-    """Mean monthly units per ``index`` in the columns ``m01`` to ``m12``; null if absent."""
-    month, units = month_of(F.col("period")), F.col("item_cnt_month")
-    cells = [F.avg(F.when(month == no, units)).alias(f"m{no:02d}") for no in range(1, 13)]
-    return monthly.groupBy(*index).agg(*cells)
+def _units_where(condition: str, name: str) -> Column:
+    """A filtered sum, which a row of another month skips; in a wide pivot, that is most of the work."""
+    return F.expr(f"coalesce(sum(item_cnt_day) FILTER (WHERE {condition}), 0) AS {name}")
+
+
+def pivot_months_of_year(monthly: DataFrame, keys: Sequence[str] = PAIR) -> DataFrame:
+    """Mean units per key and period, in that month's column of ``m01`` to ``m12``; others are null."""
+    means = monthly.groupBy("period", *keys).agg(F.avg("item_cnt_month").alias("units"))
+    cells = [f"if(month_no = {no}, units, NULL) AS m{no:02d}" for no in range(1, 13)]
+    return means.withColumn("month_no", month_of(F.col("period"))).selectExpr("period", *keys, *cells)
 
 
 @dataclass(frozen=True)
@@ -77,19 +80,16 @@ class Season:
 
     def past_years(self, matrix: DataFrame) -> DataFrame:
         """One example per series and past year, even where the series sold nothing that year."""
-        years = [
-            F.struct(F.lit(year).alias("year"), *self._cells(year)) for year in self.scope.past_years
-        ]
-        return matrix.select(*PAIR, F.inline(F.array(*years)))
+        years = [f"struct({year} AS year, {', '.join(self._cells(year))})" for year in self.scope.past_years]
+        return matrix.selectExpr(*PAIR, f"inline(array({', '.join(years)}))")
 
     def current_year(self, matrix: DataFrame) -> DataFrame:
         """Each series' features in the target's year."""
-        return matrix.select(*PAIR, *self._cells(self.scope.target_month.year))
+        return matrix.selectExpr(*PAIR, *self._cells(self.scope.target_month.year))
 
     def active_years(self, sales: DataFrame) -> DataFrame:
         """One row per series and year in which it has sales, in any month of that year."""
-        month, units = F.col("month_no"), F.col("item_cnt_day")
-        cells = [sum_where(month == no, units).alias(name) for no, name in enumerate(self.columns, 1)]
+        cells = [_units_where(f"month_no = {no}", name) for no, name in enumerate(self.columns, 1)]
         calendar = {"year": year_of(F.col("period")), "month_no": month_of(F.col("period"))}
         return sales.withColumns(calendar).groupBy(*PAIR, "year").agg(*cells)
 
@@ -97,6 +97,6 @@ class Season:
         last = min(Month(year, self.scope.target_month.month), self.scope.last_month)
         return Month(year, 1).through(last)
 
-    def _cells(self, year: int) -> list[Column]:
+    def _cells(self, year: int) -> list[str]:
         months = zip(self._months(year), self.columns)
-        return [F.col(month_column(month)).alias(name) for month, name in months]
+        return [f"{month_column(month)} AS {name}" for month, name in months]

@@ -8,7 +8,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.operators.joins import broadcast_if_small
+from shelfcast.operators.sizing import broadcast_if_small
 from shelfcast.sources.literals import small_table
 from shelfcast.sources.scratch import materialize
 

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.keys import PAIR
-from shelfcast.operators.joins import broadcast_if_small, look_up
+from shelfcast.operators.joins import look_up
 from shelfcast.operators.numbering import number_rows
+from shelfcast.operators.sizing import broadcast_if_small
 
 REQUESTS_PER_TASK = 10_000_000
 

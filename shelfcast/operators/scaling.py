@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -53,6 +54,14 @@ class Scaler:
             scaler.spreads[columns[no]] = fitted_spread or 1.0
         return scaler
 
+    def in_single_precision(self) -> Scaler:
+        """The statistics without their last digits, which vary with the order of summation."""
+
+        def shorten(values: dict[str, float]) -> dict[str, float]:
+            return {name: float(np.float32(value)) for name, value in values.items()}
+
+        return Scaler(shorten(self.offsets), shorten(self.spreads))
+
     def scaled(self, name: str) -> Column:
         """The named column on the training scale."""
         return F.expr(self._formula(name))

@@ -42,16 +42,24 @@ class AttributeFeatures:
 
     @property
     def columns(self) -> list[str]:
-        """The feature columns, in training order."""
-        categories = self.categories.columns if self.categories else []
-        return [*PAIR, *self.run.shops.term_columns, *self.locations.columns, *categories]
+        """The numeric feature columns, in training order."""
+        return [*PAIR, *self.run.shops.term_columns]
+
+    @property
+    def indicators(self) -> dict[str, int]:
+        """The columns of level numbers, each with its number of indicators."""
+        return {name: len(fitted.levels) for name, fitted in self._encoded.items()}
+
+    @property
+    def _encoded(self) -> dict[str, Indicators]:
+        return {"loc_level": self.locations} | ({"cat_level": self.categories} if self.categories else {})
 
     def add_to(self, rows: DataFrame) -> DataFrame:
         """Add the features to rows that name a pair. No row is lost."""
         if self.categories:
             rows = self.run.catalog.describe(rows, "left")
-        rows = self.locations.add_columns(self.run.shops.describe(rows, "left"))
-        return self.categories.add_columns(rows) if self.categories else rows
+        levels = {name: fitted.level_number() for name, fitted in self._encoded.items()}
+        return self.run.shops.describe(rows, "left").withColumns(levels)
 
     def shop_requests(self) -> DataFrame:
         """The requests of known shops, with the features and the target's ``month`` of the year."""

@@ -70,7 +70,8 @@ def one_hot_pairs(
         pairs = materialize(described.select(*PAIR, "loc_name", "item_category_name"))
         locations = Indicators.fit(pairs, "loc_name", "loc_name_")
         categories = Indicators.fit(pairs, "item_category_name", "cat_")
-        write_table(categories.add_columns(locations.add_columns(pairs)), folder / "pairs")
+        located = locations.encode(pairs, pairs.columns)
+        write_table(categories.encode(located, located.columns), folder / "pairs")
         (folder / "levels.json").write_json([locations.to_json(), categories.to_json()])
 
     folder = run.publish(output, "one_hot_pairs", write)
@@ -99,8 +100,9 @@ def aligned_request_features(
         selling = run.catalog.keep_known(run.history.select(PAIR).distinct())
         attributes = AttributeFeatures.of_shops(run, selling)
         encoded, locations = attributes.shop_requests(), attributes.locations
-        scoring = align_columns(encoded, ["month", *attributes.columns], keep=["id"])
-        write_table(scoring, folder / "scoring")
+        numeric = ["month", *attributes.columns]
+        scoring = locations.encode(encoded, ["id", *numeric])
+        write_table(align_columns(scoring, [*numeric, *locations.columns], keep=["id"]), folder / "scoring")
         summary = encoded.select(
             "id",
             month_text(F.col("month")).alias("month"),

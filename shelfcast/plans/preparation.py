@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.dates import period_columns, year_month
 from shelfcast.functions.keys import PAIR
 from shelfcast.operators.audit import rejected_sales
+from shelfcast.operators.cleaning import clean_sales
 from shelfcast.operators.dimensions import ITEM_ATTRIBUTES
 from shelfcast.operators.rollup import (
     monthly_layout,
@@ -16,6 +17,7 @@ from shelfcast.operators.rollup import (
     with_daily_revenue,
     with_labels,
 )
+from shelfcast.operators.sizing import spread_if_small
 from shelfcast.operators.tiers import SHOP_TIERS, Tiers, tier_of_shop
 from shelfcast.plans.run import Run
 from shelfcast.scope import DEFAULT_SCOPE, Scope
@@ -48,7 +50,8 @@ def enriched_daily_sales(
     run = Run(spark, data, scope)
 
     def write(folder: SharedPath) -> None:
-        enriched = with_labels(run.describe(with_daily_revenue(run.sales)))
+        sales = clean_sales(spread_if_small(run["daily_sales"]), scope.threshold)
+        enriched = with_labels(run.describe(with_daily_revenue(sales)))
         columns = [*_DAILY_COLUMNS, *_ATTRIBUTES, *run.shops.term_columns]
         write_table(enriched.select(columns), folder / "sales")
         rejected = rejected_sales(run["daily_sales"], run.shops, run.catalog, scope.threshold)

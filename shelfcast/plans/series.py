@@ -75,12 +75,11 @@ def period_matrix(spark: SparkSession, data: DataPaths, *, scope: Scope = DEFAUL
 def month_pivot(spark: SparkSession, data: DataPaths, *, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Each known pair's monthly units under their month of the year, beside its attributes."""
     run = Run(spark, data, scope)
-    index = ["period", *PAIR]
-    pivot = pivot_months_of_year(monthly_sums(run.sales), index)
+    pivot = pivot_months_of_year(monthly_sums(run.sales))
     return run.describe(pivot).select(
         year_month(F.col("period")).alias("year_month"),
         *[*PAIR, "loc_name", "shop_terms", "item_category_name"],
-        *pivot.drop(*index).columns,
+        *pivot.drop("period", *PAIR).columns,
     )
 
 

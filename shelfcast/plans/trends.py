@@ -36,9 +36,14 @@ _SEGMENT = ["loc_name", "major_category"]
 
 
 def trend_forecast(
-    spark: SparkSession, data: DataPaths, output: str | None = None, *, scope: Scope = DEFAULT_SCOPE
+    spark: SparkSession,
+    data: DataPaths,
+    output: str | None = None,
+    *,
+    scope: Scope = DEFAULT_SCOPE,
+    degree: int = 2,
 ) -> DataFrame:
-    """Forecast each request as the mean of its pair's linear and quadratic trend.
+    """Forecast each request as the mean of its pair's linear and polynomial trend.
 
     A negative forecast is raised to 0, and a pair that never sold gets 0. Stores ``forecast``
     and ``forecast.csv``.
@@ -46,10 +51,10 @@ def trend_forecast(
     run = Run(spark, data, scope)
 
     def write(folder: SharedPath) -> None:
-        forecast = forecast_by_trend(run.requests, run.sales, scope.target_month)
+        forecast = forecast_by_trend(run.requests, run.sales, scope.target_month, degree)
         write_forecast(forecast.drop("n_months"), folder)
 
-    return read_forecast(run.publish(output, "trend_forecast", write))
+    return read_forecast(run.publish(output, "trend_forecast", write, degree=degree))
 
 
 def trend_forecast_with_fallback(

@@ -9,6 +9,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from shelfcast.operators.sizing import count_files
 from shelfcast.sources.deliveries import write_deliveries
 from shelfcast.sources.keyed_tables import KeyedTables
 from shelfcast.sources.outputs import publish
@@ -39,11 +40,13 @@ def read_stream(tables: Tables, name: str, folder: SharedPath, n_batches: int) -
         raise ValueError(f"at least one batch is needed, got {n_batches}")
     source, rows, schema = tables.path(name), tables[name], INPUTS[name]
     if is_csv(source) or not source.is_folder():
-        source = publish(
-            folder / "deliveries", lambda draft: write_deliveries(rows, draft / name, n_batches), tables
-        ) / name
+
+        def cut(draft: SharedPath) -> None:
+            write_deliveries(tables[name], draft / name, n_batches)
+
+        source = publish(folder / "deliveries", cut, tables) / name
         rows = read_table(source)
-    files_per_batch = min(math.ceil(len(rows.inputFiles()) / n_batches), MAX_FILES_PER_BATCH)
+    files_per_batch = min(math.ceil(count_files(rows) / n_batches), MAX_FILES_PER_BATCH)
     reader = tables.spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch or 1)
     return reader.parquet(str(source)).select(schema.names)
 

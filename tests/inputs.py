@@ -68,7 +68,7 @@ def odd_tables() -> dict[str, list[tuple]]:
         ("01.10.2015", 33, 60, 13, 7.0, 0.0),
         ("01.05.2015", 28, 61, 14, 7.0, -2.0),
         ("01.05.2015", 28, 62, 17, 7.0, 1.0),
-        ("01.05.2014", 16, 63, 12, 7.0, 1.0),
+        *[("01.05.2014", 16, shop, 12, 7.0, 1.0) for shop in (63, 64, 65)],
         *[("01.05.2015", 28, 2, item, 7.0, 1.0) for item in (None, 15, 16, 2**40)],
         ("01.05.2015", 28, None, 10, 7.0, 1.0),
     ]
@@ -76,7 +76,11 @@ def odd_tables() -> dict[str, list[tuple]]:
     pairs += [(5, 13), (2, 14), (2, 77), (99, 77), (404, 77), (62, 10), (63, 10)]
     return {
         "daily_sales": sales,
-        "shops": [*SHOPS, (60, None), (61, '"..."'), (62, "weiß\xa0month\tmonth"), (63, "x`y мега")],
+        "shops": [
+            *SHOPS,
+            *[(60, None), (61, '"..."'), (62, "weiß\xa0month\tmonth")],
+            *[(63, "x`y мега"), (64, "Name count count"), (65, "A")],
+        ],
         "products": [
             (10, 'Maßstab 1:72, "Kit" (new)!', 1),
             (11, "MASSSTAB kit kit a\\b", 2),

@@ -97,7 +97,7 @@ def test_season_follows_the_target_month(sales):
 def test_indicators_are_fixed_by_training(spark):
     training = small_table(spark, [("b",), ("a",), ("c",), (None,)], "town string")
     scoring = small_table(spark, [("c",), ("d",), (None,)], "town string")
-    encoded = Indicators.fit(training, "town", "loc_").add_columns(scoring)
+    encoded = Indicators.fit(training, "town", "loc_").encode(scoring, ["town"])
     assert encoded.columns == ["town", "loc_b", "loc_c"]
     assert tuples(encoded) == [(None, 0, 0), ("c", 0, 1), ("d", 0, 0)]
 

@@ -5,7 +5,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.operators.joins import broadcast_if_small, look_up
+from shelfcast.operators.cleaning import one_series
+from shelfcast.operators.joins import look_up
+from shelfcast.operators.sizing import broadcast_if_small
 from shelfcast.plans import preparation, quality, reports, series, trends
 
 
@@ -45,6 +47,13 @@ def test_filters_and_columns_reach_the_scan_and_dates_are_parsed_once(spark, sam
     assert plan.count("$3-$2-$1") == 1
 
 
+def test_one_series_is_selected_in_the_scan(spark, odd, configure):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    months = one_series(trends.fitted_trends(spark, odd), shop_id=31, item_id=11)
+    assert "EqualTo(shop_id,31), EqualTo(item_id,11)" in plan_of(months)
+    assert sorted(row.actual for row in months.collect()) == [2, 5]
+
+
 def test_a_hot_key_is_split_when_looked_up(spark, configure):
     configure(
         {
