@@ -97,6 +97,8 @@ def _settings(job: Job, options: argparse.Namespace) -> dict[str, Any]:
 
 def _reader(default: Any) -> dict[str, Any]:
     """How ``argparse`` reads a value like ``default``."""
+    if isinstance(default, bool):
+        return {"action": argparse.BooleanOptionalAction}
     if isinstance(default, Month):
         return {"type": Month.parse}
     if isinstance(default, Mapping):

@@ -19,7 +19,7 @@ from operator import add
 
 import numpy as np
 
-from shelfcast.models.blocks import Block
+from shelfcast.models.blocks import Block, Blocks
 from shelfcast.models.trees import NO_CUT, BinnedExamples, Bins, Ensemble, best_cuts
 
 TREES_PER_STAGE = 50
@@ -56,6 +56,9 @@ class Boosting:
 
     With a ``patience``, the validation examples are set aside, and training stops once their
     error is not at least ``tolerance`` below any of that many errors before it.
+
+    ``exact`` does without proposals and grows each tree from all examples, level by level. That
+    takes about a hundred times as many passes.
     """
 
     n_trees: int
@@ -64,16 +67,15 @@ class Boosting:
     seed: int = 0
     patience: int | None = None
     tolerance: float = 0.0001
+    exact: bool = False
 
     def fit(self, examples: BinnedExamples, held_out_fold: int | None = None) -> BoostedTrees:
         """Boost on all examples outside ``held_out_fold``."""
         blocks, fit = examples.blocks, BoostedTrees(examples.bins, 2**self.max_depth)
         random = np.random.default_rng(self.seed)
-        n_proposers = min(PROPOSING_BLOCKS, blocks.count)
         while not self._is_finished(fit):
             stage = _Stage(self, fit.ensemble(), held_out_fold)
-            proposers = random.choice(blocks.count, n_proposers, replace=False).tolist()
-            proposals = blocks.reduce(partial(stage.propose, n_proposers), add, sorted(proposers))
+            proposals = stage.greedy_tree(blocks) if self.exact else stage.proposals(blocks, random)
             trees = np.unique(proposals or [np.full(fit.n_leaves - 1, NO_CUT)], axis=0)
             sums = blocks.reduce(partial(stage.measure, trees), np.add)
             if sums is None or not sums[0, 0, 0]:
@@ -90,7 +92,7 @@ class Boosting:
             fit.n_validation = validation.n_rows if validation else 0
             for sums in (training, *others):
                 sums.predict(0, np.full(fit.n_leaves, fit.mean))
-        for _ in range(TREES_PER_STAGE):
+        for _ in range(1 if self.exact else TREES_PER_STAGE):
             best, mean_residuals = training.best_tree()
             fit.trees.append(trees[best])
             fit.leaf_values.append(self.rate * mean_residuals)
@@ -145,15 +147,34 @@ class _LeafSums:
 
 @dataclass(frozen=True)
 class _Stage:
-    """The work of one stage on one block."""
+    """The passes of one stage, which all see the residuals of the same ``ensemble``."""
 
     settings: Boosting
     ensemble: Ensemble
     held_out_fold: int | None
 
-    def propose(self, n_proposers: int, block: Block) -> list[np.ndarray]:
+    def proposals(self, blocks: Blocks, random: np.random.Generator) -> list[np.ndarray] | None:
+        """The trees that a few randomly drawn blocks grow."""
+        chosen = random.choice(blocks.count, min(PROPOSING_BLOCKS, blocks.count), replace=False)
+        return blocks.reduce(partial(self._propose, len(chosen)), add, only=sorted(chosen.tolist()))
+
+    def greedy_tree(self, blocks: Blocks) -> list[np.ndarray] | None:
+        """As the only proposal, the tree whose every split is the best one for all examples."""
+        tree = np.empty(0, int)
+        for _ in range(self.settings.max_depth):
+            sums = blocks.reduce(partial(self._leaf_cut_sums, tree), np.add)
+            if sums is None:
+                return None
+            tree = np.append(tree, best_cuts(*sums))
+        return [tree]
+
+    def _leaf_cut_sums(self, tree: np.ndarray, block: Block) -> np.ndarray:
+        bins, (codes, residuals) = self.ensemble.bins, self._parts(block)[0]
+        return _TreeGrower(bins, codes).cut_sums(bins.leaves(codes, tree), len(tree) + 1, residuals)
+
+    def _propose(self, n_proposers: int, block: Block) -> list[np.ndarray]:
         """Boost on this block alone, covering the stage's distance in fewer, longer steps."""
-        (codes, residuals), *_ = self._parts(block)
+        codes, residuals = self._parts(block)[0]
         if not len(residuals):
             return []
         depth = self.settings.max_depth
@@ -199,7 +220,7 @@ class _TreeGrower:
         self._bins, self._codes = bins, codes
         ends = np.cumsum([len(values) + 1 for values in bins.thresholds])
         self._starts, self._n_slots = np.append(0, ends[:-1]), ends[-1]
-        commonest = np.array([np.bincount(row).argmax() for row in codes], np.uint8)
+        commonest = np.array([np.bincount(row, minlength=1).argmax() for row in codes], np.uint8)
         features, self._rows = np.nonzero(codes != commonest[:, None])
         self._slots = self._starts[features] + codes[features, self._rows]
         self._skipped_slots = self._starts + commonest
@@ -209,15 +230,18 @@ class _TreeGrower:
     def grow(self, residuals: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
         """A tree, and the leaf of each example."""
         nodes, levels = np.zeros(len(residuals), int), []
-        visited = residuals[self._rows]
         for level in range(depth):
-            cells = (nodes * self._n_slots)[self._rows] + self._slots
-            weights = self._right_sums(cells, None, np.bincount(nodes, None, 2**level))
-            sums = self._right_sums(cells, visited, np.bincount(nodes, residuals, 2**level))
-            levels.append(best_cuts(weights, sums))
+            levels.append(best_cuts(*self.cut_sums(nodes, 2**level, residuals)))
             nodes = self._bins.descend(self._codes, nodes, levels[-1])
         return np.concatenate(levels), nodes
 
+    def cut_sums(self, nodes: np.ndarray, n_nodes: int, residuals: np.ndarray) -> np.ndarray:
+        """The counts and residual sums that ``best_cuts`` reads, for examples in the given nodes."""
+        cells = (nodes * self._n_slots)[self._rows] + self._slots
+        counts = self._right_sums(cells, None, np.bincount(nodes, None, n_nodes))
+        sums = self._right_sums(cells, residuals[self._rows], np.bincount(nodes, residuals, n_nodes))
+        return np.array([counts, sums])
+
     def _right_sums(
         self, cells: np.ndarray, values: np.ndarray | None, totals: np.ndarray
     ) -> np.ndarray:

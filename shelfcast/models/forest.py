@@ -64,8 +64,8 @@ class Forest:
 
         def measure(trees: np.ndarray) -> np.ndarray:
             per_block = partial(_node_sums, examples.bins, trees, (self.seed, first), held_out_fold)
-            sums = examples.blocks.reduce(per_block, np.add)
-            return _no_sums(examples.bins, trees) if sums is None else sums
+            sums = examples.blocks.reduce(per_block, partial(np.add, dtype=float))
+            return _no_sums(examples.bins, trees) if sums is None else sums.astype(float)
 
         trees = np.empty((n_trees, 0), int)
         sums = measure(trees)
@@ -115,7 +115,7 @@ def _node_sums(
             node_weights = weights * inside
             sums[0, :, node] += node_weights @ counted.T
             sums[1, :, node] += (node_weights * labels[rows]) @ counted.T
-    return sums
+    return sums.astype(np.float32)
 
 
 def _measured_nodes(trees: np.ndarray, goes_right: np.ndarray) -> list[np.ndarray]:

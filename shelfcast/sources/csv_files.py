@@ -19,9 +19,9 @@ FILE_POSITION = ["split_start", "scan_order"]
 def read_csv(path: SharedPath, schema: StructType) -> DataFrame:
     """Read a CSV file, or a folder of files with one header, binding columns by name.
 
-    Declared columns get their declared type and any others are text. A missing column, a file
-    with another header and an unreadable value each stop the job. Files that may be damaged
-    belong in the ingest jobs, which set such lines aside.
+    Declared columns get their declared type and any others are text. A record is one line, so
+    that files can be split. A missing column, a file with another header and an unreadable value
+    each stop the job. Files that may be damaged belong in the ingest jobs.
     """
     header = path.spark.read.csv(str(path), header=True, **_DIALECT).columns
     declared = {csv_name(field.name): field for field in schema}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import threading
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
@@ -28,6 +29,7 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_SETTINGS_LOCK = threading.Lock()
 
 
 def read_stream(tables: Tables, name: str, folder: SharedPath, n_batches: int) -> DataFrame:
@@ -95,11 +97,12 @@ def upsert_to_table(
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Apply the state settings that the session leaves open. A stream copies them as it starts."""
-    open_settings = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in open_settings:
-        spark.conf.set(name, _STATE_SETTINGS[name])
-    try:
-        yield
-    finally:
+    with _SETTINGS_LOCK:
+        open_settings = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
         for name in open_settings:
-            spark.conf.unset(name)
+            spark.conf.set(name, _STATE_SETTINGS[name])
+        try:
+            yield
+        finally:
+            for name in open_settings:
+                spark.conf.unset(name)

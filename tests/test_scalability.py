@@ -5,10 +5,15 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from shelfcast.models import lstm, trees
+from shelfcast.models.blocks import Blocks
+from shelfcast.models.boosting import Boosting
+from shelfcast.models.lstm import Lstm
 from shelfcast.operators.cleaning import one_series
 from shelfcast.operators.joins import look_up
 from shelfcast.operators.sizing import broadcast_if_small
-from shelfcast.plans import preparation, quality, reports, series, trends
+from shelfcast.plans import boosted, preparation, quality, recurrent, reports, series, trends
+from tests.support import tuples
 
 
 def plan_of(rows):
@@ -75,3 +80,33 @@ def test_only_a_side_that_fits_is_broadcast(spark, configure):
     rows, side = spark.range(1000), spark.range(100)
     assert "Broadcast" in plan_of(rows.join(broadcast_if_small(side), "id"))
     assert "Broadcast" not in plan_of(rows.join(broadcast_if_small(side, max_bytes=100), "id"))
+
+
+def lose_executor(spark):
+    """Drop all that a lost executor takes with it: its cached blocks and its shuffle files."""
+    context = spark.sparkContext._jsc
+    environment = context.sc().env()
+    for cached in context.getPersistentRDDs():
+        environment.blockManager().master().removeRdd(cached, True)
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+
+@pytest.mark.parametrize(
+    "job, settings",
+    [
+        (recurrent.lstm_backtest, {"lstm": Lstm(epochs=3)}),
+        (boosted.seasonal_boosted_backtest, {"boosting": Boosting(60, 2, 0.1)}),
+    ],
+)
+def test_training_is_unchanged_by_losing_executors(spark, steady, monkeypatch, job, settings):
+    for module in (lstm, trees):
+        monkeypatch.setattr(module, "BLOCK_ROWS", (50, 1000))
+    undisturbed, run_pass = tuples(job(spark, steady, **settings)), Blocks.reduce
+
+    def run_pass_after_loss(*arguments, **options):
+        lose_executor(spark)
+        return run_pass(*arguments, **options)
+
+    monkeypatch.setattr(Blocks, "reduce", run_pass_after_loss)
+    assert tuples(job(spark, steady, **settings)) == undisturbed
+    assert not spark.sparkContext._jsc.getPersistentRDDs()

@@ -112,6 +112,23 @@ def test_boosting_predicts_as_well_as_growing_every_tree_greedily(examples, gath
     assert staged_error < 1.02 * greedy_error
 
 
+def test_exact_boosting_is_the_greedy_one(examples, gathered):
+    codes, labels, *_ = gathered
+    greedy = np.full(len(labels), labels.mean())
+    for _ in range(5):
+        greedy += 0.5 * greedy_tree(codes, labels - greedy, np.ones(len(labels), bool), depth=3)
+    fit = Boosting(5, 3, 0.5, exact=True).fit(examples)
+    assert np.allclose(fit.ensemble().predict_binned(codes), greedy)
+
+
+def test_level_numbers_act_as_indicator_columns(spark):
+    rows = spark.range(400).selectExpr("id", "0 AS x", "id % 4 AS level", "if(id % 4 = 2, 9, 1) AS y")
+    design = Design(["id"], ["x"], "y", indicators={"level": 3})
+    with binned(rows, design, Scaler.standard(rows, design.columns)) as prepared:
+        stump = prepared.regressor(Boosting(1, 1, rate=1).fit(prepared).ensemble())
+    assert rows.agg(F.max(F.abs(stump.prediction() - rows.y))).first()[0] < 1e-9
+
+
 def test_boosting_stops_at_the_first_stall(examples):
     errors = Boosting(400, 2, 0.3, patience=10).fit(examples).validation_mse
     stalls = [no for no in range(10, len(errors)) if errors[no] + 0.0001 >= max(errors[no - 10 : no])]
