@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import month_of
@@ -51,23 +51,25 @@ class TrendModel(NamedTuple):
         The item comes before the shop, and the target's month of the year before all months.
         If neither ever sold, the source is ``none`` and the estimate null.
         """
-        by_item = look_up(requests, self.item_averages, ["item_id"])
-        return look_up(by_item, self.shop_averages, ["shop_id"]).select(
+        return look_up(requests, self.item_averages, self.shop_averages).select(
             *requests.columns,
-            F.coalesce("item_source", "shop_source", F.lit("none")).alias("source"),
+            _average_source().alias("source"),
             F.coalesce("item_estimate", "shop_estimate").alias("estimate"),
         )
 
     def forecast(self, requests: DataFrame) -> DataFrame:
         """Answer requests by their pair's trend, or else by an average. Works on streams too."""
-        answers = self.add_averages(requests.join(self.trends, PAIR, "left"))
-        return answers.select(
+        return look_up(requests, self.trends, self.item_averages, self.shop_averages).select(
             *requests.columns,
-            F.coalesce("trend", "estimate").alias("item_cnt_month"),
-            F.when(F.col("trend").isNull(), F.col("source")).otherwise("trend").alias("source"),
+            F.coalesce("trend", "item_estimate", "shop_estimate").alias("item_cnt_month"),
+            F.when(F.col("trend").isNull(), _average_source()).otherwise("trend").alias("source"),
         )
 
 
+def _average_source() -> Column:
+    return F.coalesce("item_source", "shop_source", F.lit("none"))
+
+
 def _averages(pairs: DataFrame, level: str, target: Month) -> DataFrame:
     """Mean units of an item's or shop's monthly rows. Months without sales are not counted."""
     seasonal = F.try_divide(F.sum("seasonal_units"), F.sum("n_seasonal_rows"))
@@ -86,7 +88,5 @@ def flag_history(requests: DataFrame, sales: DataFrame) -> DataFrame:
         "shop_seen": pairs.select("shop_id").distinct(),
         "item_seen": pairs.select("item_id").distinct(),
     }
-    flagged = requests
-    for flag, keys in seen.items():
-        flagged = look_up(flagged, keys.withColumn(flag, F.lit(True)), keys.columns)
+    flagged = look_up(requests, *(keys.withColumn(flag, F.lit(True)) for flag, keys in seen.items()))
     return flagged.select(*requests.columns, *(F.col(flag).isNotNull().alias(flag) for flag in seen))

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.keys import PAIR
 from shelfcast.months import Month
-from shelfcast.operators.joins import look_up
 
 
 def forward_fill(
@@ -44,8 +43,7 @@ def fill_days(sales: DataFrame, keys: Sequence[str] = PAIR) -> DataFrame:
         .withColumn("sale_date", F.explode(F.sequence(date + 1, F.col("next_date") - 1)))
         .withColumn("item_cnt_day", F.lit(0.0))
     )
-    unpriced = sales.where(price.isNull()).drop("item_price")
-    repriced = look_up(unpriced, days, [*keys, "sale_date"], "inner")
+    repriced = sales.where(price.isNull()).drop("item_price").join(days, [*keys, "sale_date"])
 
     def layout(rows: DataFrame, is_filled: bool) -> DataFrame:
         return rows.select(*keys, date, "item_cnt_day", price, F.lit(is_filled).alias("is_filled"))

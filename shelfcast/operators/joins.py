@@ -4,21 +4,55 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.functions.keys import PAIR
+from shelfcast.functions.numbers import uniform_draw
+from shelfcast.operators.sizing import stored_bytes
 
-def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``rows``, in which one key may be very frequent, to an aggregate on those keys.
+# The most requested keys are spread over up to this many tasks each. Any other key holds under
+# 1% of the requests, and is left to adaptive execution.
+MAX_HOT_KEYS, MAX_SALTS = 100, 4096
 
-    Adaptive execution splits a hot partition only if both sides come straight from a shuffle,
-    and it would otherwise reuse the aggregate's partitioning. One more join key, derived from
-    the others, gives the aggregate a shuffle of its own without changing the result.
+# A list of requests below this size is little work even for a single task.
+MIN_SALTED_BYTES = 1 << 20
+
+_PROBED_SHARE = 0.002
+
+
+def look_up(requests: DataFrame, *tables: DataFrame, how: str = "left") -> DataFrame:
+    """Join requests to each table on the pair's columns that it has, however hot a key is.
+
+    The requests of a hot key are salted by their ``id``, and the table's rows for that key are
+    repeated once per salt. Salting changes where rows meet, and never the result.
     """
-    types = dict(rows.dtypes)
-    key_hash = F.hash(*(F.col(key).cast(types[key]) for key in keys))
-    hashed_rows, hashed_table = (side.withColumn("key_hash", key_hash) for side in (rows, table))
-    return hashed_rows.join(hashed_table, [*keys, "key_hash"], how).drop("key_hash")
+    is_salted = not requests.isStreaming and stored_bytes(requests) >= MIN_SALTED_BYTES
+    joined = requests
+    for table in tables:
+        keys = [key for key in PAIR if key in table.columns]
+        if is_salted:
+            joined = _salted_join(joined, table, keys, _hot_keys(requests, keys), how)
+        else:
+            joined = joined.join(table, keys, how)
+    return joined
+
+
+def _hot_keys(requests: DataFrame, keys: list[str]) -> DataFrame:
+    """The keys that a repeatable probe meets most often, each with ``n_salts`` in proportion."""
+    probed = requests.where(uniform_draw(["id"], "probe") < _PROBED_SHARE).groupBy(keys).count()
+    hottest = probed.where(F.col("count") > 1).orderBy(F.desc("count"), *keys).limit(MAX_HOT_KEYS)
+    return F.broadcast(hottest.select(*keys, F.least("count", F.lit(MAX_SALTS)).alias("n_salts")))
+
+
+def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], hot: DataFrame, how: str) -> DataFrame:
+    n_salts = F.coalesce("n_salts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(hot, keys, "left").withColumn("salt", salt).drop("n_salts")
+
+    one_salt, every_salt = F.pmod(F.xxhash64("id"), n_salts) + 1, F.explode(F.sequence(F.lit(1), n_salts))
+    return salted(rows, one_salt).join(salted(table, every_salt), [*keys, "salt"], how).drop("salt")
 
 
 def fetch(wanted: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -16,7 +16,7 @@ REQUESTS_PER_TASK = 10_000_000
 def attach_features(requests: DataFrame, features: DataFrame) -> DataFrame:
     """Give each request its pair's features. An unseen pair gets zeros and ``is_seen`` false."""
     names = [name for name in features.columns if name not in PAIR]
-    joined = look_up(requests, features.withColumn("is_seen", F.lit(True)), PAIR)
+    joined = look_up(requests, features.withColumn("is_seen", F.lit(True)))
     filled = joined.fillna({"is_seen": False, **dict.fromkeys(names, 0)})
     return filled.select(*requests.columns, "is_seen", *names)
 

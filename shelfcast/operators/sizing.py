@@ -13,12 +13,12 @@ _SMALLEST_SPLIT_BYTES, _SMALLEST_TASK_BYTES = 4 << 20, 128 << 10
 
 def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Mark a table for broadcast if its files are small; leave a larger one to a shuffle."""
-    return F.broadcast(rows) if _stored_bytes(rows) <= max_bytes else rows
+    return F.broadcast(rows) if stored_bytes(rows) <= max_bytes else rows
 
 
 def spread_if_small(rows: DataFrame) -> DataFrame:
     """Before costly work per row, spread a table whose few file splits would leave cores idle."""
-    size, cores = _stored_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+    size, cores = stored_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
     n_tasks = min(cores, size // _SMALLEST_TASK_BYTES)
     return rows.repartition(n_tasks) if n_tasks > 2 * (size // _SMALLEST_SPLIT_BYTES + 1) else rows
 
@@ -28,5 +28,6 @@ def count_files(rows: DataFrame) -> int:
     return len(rows._jdf.inputFiles())
 
 
-def _stored_bytes(rows: DataFrame) -> int:
+def stored_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of a table's size, which for a stored one comes from its files."""
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

@@ -77,7 +77,7 @@ def forecast_by_trend(
     """Add each request's ``n_months`` of history and its ``item_cnt_month``; 0 for a new pair."""
     series = series_moments(sales, target, max(degree, 1), units)
     forecasts = series.select(*PAIR, "n_months", trend_units(degree).alias("item_cnt_month"))
-    answers = look_up(requests, forecasts, PAIR).fillna(0, ["n_months", "item_cnt_month"])
+    answers = look_up(requests, forecasts).fillna(0, ["n_months", "item_cnt_month"])
     return answers.select(*requests.columns, "n_months", "item_cnt_month")
 
 

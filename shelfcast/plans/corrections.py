@@ -103,7 +103,7 @@ def trend_forecast_refresh(
     run = Run(spark, data, scope)
 
     def write(folder: SharedPath) -> None:
-        series = look_up(run.requests, series_moments(run.sales, scope.target_month), PAIR)
+        series = look_up(run.requests, series_moments(run.sales, scope.target_month))
         forecasts = series.select(
             *run.requests.columns,
             trend_units().alias("old_forecast"),
@@ -125,7 +125,7 @@ def refresh_forecasts(store: KeyedTables, delivery: DataFrame, scope: Scope) ->
         touched = corrections.restate(clean, partial(series_moments, target=scope.target_month), PAIR)
         stored = store["forecasts"]
         changed = (
-            stored.join(touched, PAIR)
+            look_up(stored, touched, how="inner")
             .withColumns(_both_sources(moment_names()))
             .withColumn("n_months", F.greatest("daily.n_months", "feed.n_months"))
             .withColumns({"item_cnt_month": trend_units(), "is_touched": F.col("feed").isNotNull()})

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.dates import month_start, year_month
 from shelfcast.functions.keys import PAIR, series_key
 from shelfcast.operators.gaps import daily_prices, fill_days, fill_months
+from shelfcast.operators.joins import look_up
 from shelfcast.operators.matrices import Season, month_column, pivot_months_of_year, pivot_periods
 from shelfcast.operators.rollup import monthly_sums, monthly_units
 from shelfcast.plans.run import Run
@@ -18,7 +19,7 @@ from shelfcast.sources.tables import DataPaths
 def series_lookup(spark: SparkSession, data: DataPaths, *, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """The months with sales behind each forecast request. One without history gives no row."""
     run = Run(spark, data, scope)
-    return run.requests.join(monthly_units(run.sales), PAIR).select(
+    return look_up(run.requests, monthly_units(run.sales), how="inner").select(
         "id", *PAIR, month_start(F.col("period")).alias("month_start"), "item_cnt_month"
     )
 

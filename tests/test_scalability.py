@@ -9,11 +9,23 @@ from shelfcast.models import lstm, trees
 from shelfcast.models.blocks import Blocks
 from shelfcast.models.boosting import Boosting
 from shelfcast.models.lstm import Lstm
+from shelfcast.operators import joins
 from shelfcast.operators.cleaning import one_series
-from shelfcast.operators.joins import look_up
 from shelfcast.operators.sizing import broadcast_if_small
-from shelfcast.plans import boosted, preparation, quality, recurrent, reports, series, trends
-from tests.support import tuples
+from shelfcast.plans import (
+    boosted,
+    corrections,
+    features,
+    preparation,
+    quality,
+    recurrent,
+    reports,
+    requests,
+    series,
+    trends,
+)
+from tests.inputs import odd_tables
+from tests.support import assert_matches_definition, tuples, write_inputs
 
 
 def plan_of(rows):
@@ -59,20 +71,36 @@ def test_one_series_is_selected_in_the_scan(spark, odd, configure):
     assert sorted(row.actual for row in months.collect()) == [2, 5]
 
 
-def test_a_hot_key_is_split_when_looked_up(spark, configure):
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
-            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-        }
-    )
-    rows = spark.range(0, 100_000, 1, 8).selectExpr("id", "if(id % 3 > 0, 1, id) AS key")
-    totals = spark.range(100_000).groupBy(F.col("id").alias("key")).count()
-    joined = look_up(rows, totals, ["key"]).agg(F.sum("count"), F.max("id"))
-    assert joined.collect()[0][0] == 100_000
-    assert "skew=true" in plan_of(joined)
+@pytest.fixture
+def as_if_large(configure, monkeypatch):
+    """Plan joins as for tables that are too large to broadcast."""
+    monkeypatch.setattr(joins, "MIN_SALTED_BYTES", 0)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+
+def test_a_hot_key_is_spread_evenly_without_adaptive_execution(spark, as_if_large, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    wanted = spark.range(300_000).selectExpr("id", "if(id % 3 = 0, 7, id) AS item_id")
+    joined = joins.look_up(wanted, spark.range(200_000).selectExpr("id AS item_id", "-id AS value"))
+    per_task = [count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 300_000 and max(per_task) < 1.3 * 300_000 / 8
+    assert joined.where("NOT (value <=> if(item_id < 200000, -item_id, NULL))").isEmpty()
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        corrections.trend_forecast_refresh,
+        features.request_features,
+        requests.route_cold_start,
+        series.series_lookup,
+        trends.trend_forecast_with_fallback,
+    ],
+)
+def test_salting_changes_no_result(spark, as_if_large, tmp_path, job):
+    tables = odd_tables()
+    tables["forecast_requests"] += [(no, 2, (10, 77)[no % 2]) for no in range(1000, 9000)]
+    assert_matches_definition(spark, job, write_inputs(tmp_path, **tables))
 
 
 def test_only_a_side_that_fits_is_broadcast(spark, configure):
