@@ -53,6 +53,14 @@ def as_matrix(vectors: pa.ListArray) -> np.ndarray:
     return vectors.flatten().to_numpy().reshape(len(vectors), -1).T
 
 
+def distinct_columns(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct columns of a matrix, and which of them each column is."""
+    rows = np.ascontiguousarray(matrix.T)
+    as_bytes = rows.view(f"V{len(matrix) * matrix.itemsize}").ravel()
+    _, firsts, index = np.unique(as_bytes, return_index=True, return_inverse=True)
+    return matrix.take(firsts, axis=1), index
+
+
 class Blocks:
     """Blocks cached on the executors; leaving the ``with`` statement frees them.
 

@@ -1,6 +1,6 @@
 """Gradient-boosted regression trees for squared error, with few passes over the examples.
 
-Growing each tree level by level would cost a pass per level, over a thousand for one model.
+Growing each tree level by level would cost a pass per level, some 800 for one model.
 Instead, a stage of many trees takes two passes:
 
 1. A few blocks, other ones each stage, boost on their own rows and propose the trees they grew.
@@ -19,7 +19,7 @@ from operator import add
 
 import numpy as np
 
-from shelfcast.models.blocks import Block, Blocks
+from shelfcast.models.blocks import Block, Blocks, distinct_columns
 from shelfcast.models.trees import NO_CUT, BinnedExamples, Bins, Ensemble, best_cuts
 
 TREES_PER_STAGE = 50
@@ -77,27 +77,29 @@ class Boosting:
             stage = _Stage(self, fit.ensemble(), held_out_fold)
             proposals = stage.greedy_tree(blocks) if self.exact else stage.proposals(blocks, random)
             trees = np.unique(proposals or [np.full(fit.n_leaves - 1, NO_CUT)], axis=0)
-            sums = blocks.reduce(partial(stage.measure, trees), np.add)
-            if sums is None or not sums[0, 0, 0]:
+            products = blocks.reduce(partial(stage.measure, trees), np.add)
+            parts = [] if products is None else [_LeafSums(part, fit.n_leaves) for part in products]
+            if not parts or not parts[0].n_rows:
                 break
-            self._add_trees(fit, trees, *(_LeafSums(part, fit.n_leaves) for part in sums))
+            self._add_trees(fit, trees, *(part for part in parts if part.n_rows))
         return fit
 
     def _add_trees(
-        self, fit: BoostedTrees, trees: np.ndarray, training: _LeafSums, *others: _LeafSums
+        self, fit: BoostedTrees, trees: np.ndarray, training: _LeafSums, validation: _LeafSums | None = None
     ) -> None:
-        validation = others[0] if others and others[0].n_rows else None
+        """Add a stage's trees, chosen from the proposed ``trees``, by their sums alone."""
+        parts = [training, validation] if validation else [training]
         if not fit.trees:
             fit.mean, fit.n_training = training.mean_residual, training.n_rows
             fit.n_validation = validation.n_rows if validation else 0
-            for sums in (training, *others):
-                sums.predict(0, np.full(fit.n_leaves, fit.mean))
+            for part in parts:
+                part.subtract(0, np.full(fit.n_leaves, fit.mean))
         for _ in range(1 if self.exact else TREES_PER_STAGE):
             best, mean_residuals = training.best_tree()
             fit.trees.append(trees[best])
             fit.leaf_values.append(self.rate * mean_residuals)
-            for sums in (training, *others):
-                sums.predict(best, fit.leaf_values[-1])
+            for part in parts:
+                part.subtract(best, fit.leaf_values[-1])
             # The error cannot rise; this keeps rounding from saying otherwise.
             fit.training_mse.append(min([training.mse, *fit.training_mse[-1:]]))
             fit.validation_mse.append(validation.mse if validation else None)
@@ -138,7 +140,7 @@ class _LeafSums:
         best = int((means * sums).sum(axis=1).argmax())
         return best, means[best]
 
-    def predict(self, tree: int, values: np.ndarray) -> None:
+    def subtract(self, tree: int, values: np.ndarray) -> None:
         """Take ``values`` off the residuals in the leaves of a proposal."""
         leaves = slice(1 + tree * self._n_leaves, 1 + (tree + 1) * self._n_leaves)
         self._squares += values @ (values * self._overlaps[0, leaves] - 2 * self._residuals[leaves])
@@ -199,16 +201,18 @@ class _Stage:
         return [(block.features.compress(rows, axis=1), residuals[rows]) for rows in parts]
 
     def _products(self, trees: np.ndarray, codes: np.ndarray, residuals: np.ndarray) -> np.ndarray:
+        """Most examples share all their leaves with many others, and are counted together."""
+        leaves, index = distinct_columns(np.array([self.ensemble.bins.leaves(codes, tree) for tree in trees]))
+        counts, sums = np.bincount(index).astype(np.float32), np.bincount(index, residuals)
         n_leaves = trees.shape[1] + 1
-        leaves = np.array([self.ensemble.bins.leaves(codes, tree) for tree in trees])
         numbers = np.arange(n_leaves, dtype=leaves.dtype)[:, None]
         products = np.zeros((len(trees) * n_leaves + 2,) * 2)
-        for start in range(0, len(residuals), _CHUNK_ROWS):
-            inside = leaves[:, None, start : start + _CHUNK_ROWS] == numbers
-            indicators = np.ones((len(products) - 1, inside.shape[-1]), np.float32)
-            indicators[1:] = inside.reshape(-1, inside.shape[-1])
-            products[:-1, :-1] += indicators @ indicators.T
-        by_leaf = [np.bincount(row, residuals, n_leaves) for row in leaves]
+        for start in range(0, len(counts), _CHUNK_ROWS):
+            chunk = slice(start, start + _CHUNK_ROWS)
+            indicators = np.ones((len(products) - 1, len(counts[chunk])), np.float32)
+            indicators[1:] = (leaves[:, None, chunk] == numbers).reshape(-1, indicators.shape[1])
+            products[:-1, :-1] += (indicators * counts[chunk]) @ indicators.T
+        by_leaf = [np.bincount(row, sums, n_leaves) for row in leaves]
         products[-1] = np.concatenate([[residuals.sum()], *by_leaf, [residuals @ residuals]])
         return products
 

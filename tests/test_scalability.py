@@ -1,14 +1,20 @@
 """Properties of the physical plans that decide how the jobs behave on large, skewed data."""
 
 import re
+import subprocess
+import sys
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from shelfcast.models import lstm, trees
+from shelfcast.models.arima import arima_fit
 from shelfcast.models.blocks import Blocks
 from shelfcast.models.boosting import Boosting
+from shelfcast.models.forest import Forest
 from shelfcast.models.lstm import Lstm
+from shelfcast.models.regressor import Design
 from shelfcast.operators import joins
 from shelfcast.operators.cleaning import one_series
 from shelfcast.operators.sizing import broadcast_if_small
@@ -138,3 +144,9 @@ def test_training_is_unchanged_by_losing_executors(spark, steady, monkeypatch, j
     monkeypatch.setattr(Blocks, "reduce", run_pass_after_loss)
     assert tuples(job(spark, steady, **settings)) == undisturbed
     assert not spark.sparkContext._jsc.getPersistentRDDs()
+
+
+def test_task_code_loads_where_the_package_is_not_installed():
+    shipped = [Boosting(1, 1, 0.1), Forest(), Lstm(1), Design([], [], "y"), Blocks, arima_fit]
+    load = "import pickle, sys; sys.modules['shelfcast'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(shipped), check=True)
