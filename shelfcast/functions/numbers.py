@@ -39,8 +39,8 @@ def floor_forecast(value: Column, low: float = 0.0) -> Column:
 
 
 def sum_where(condition: Column, value: Column) -> Column:
-    """Aggregate: the sum of ``value`` over the rows that meet ``condition``, 0 if none does."""
-    return F.coalesce(F.sum(F.when(condition, value)), F.lit(0.0))
+    """Aggregate: the sum of ``value`` over a group's rows that meet ``condition``; 0 if none does."""
+    return F.sum(F.when(condition, value).otherwise(0.0))
 
 
 def rmse(actual: Column, predicted: Column) -> Column:

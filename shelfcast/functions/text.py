@@ -45,7 +45,7 @@ def terms_of(name: Column) -> Column:
 
 def occurrences(terms: Column, term: str) -> Column:
     """How often ``term`` occurs in an array of terms."""
-    return (F.size(terms) - F.size(F.array_remove(terms, term))).cast("bigint")
+    return F.size(terms) - F.size(F.array_remove(terms, term))
 
 
 def major_category(category_name: Column) -> Column:

@@ -60,16 +60,13 @@ class Vocabulary:
 
     def summary(self) -> Column:
         """The count columns above 0 as one text, such as ``mall=1,mega=2``."""
-        entries = [
-            F.when(F.col(name) > 0, F.concat(F.lit(f"{term}="), F.col(name).cast("string")))
-            for term, name in sorted(self.columns.items())
-        ]
-        return F.concat_ws(",", *entries)
+        in_order = sorted(self.columns.items())
+        return F.concat_ws(",", *(F.concat(F.lit(f"{term}="), F.nullifzero(name)) for term, name in in_order))
 
     def entries(self) -> Column:
         """The count columns as an array with one struct per term, to ``inline`` into rows."""
         structs = [
-            F.struct(F.lit(term), F.lit(rank), F.lit(self.totals[term]), F.col(name).alias("n"))
+            F.struct(F.lit(term), F.lit(rank), F.lit(self.totals[term]), name)
             for rank, (term, name) in enumerate(self.columns.items(), start=1)
         ]
         fields = "term: string, term_rank: int, occurrences: bigint, term_count: bigint"

@@ -5,20 +5,20 @@ import subprocess
 import sys
 
 import pytest
-from pyspark import cloudpickle
+from pyspark.serializers import CloudPickleSerializer
 from pyspark.sql import functions as F
 
 from shelfcast.models import lstm, trees
-from shelfcast.models.arima import arima_fit
 from shelfcast.models.blocks import Blocks
 from shelfcast.models.boosting import Boosting
 from shelfcast.models.forest import Forest
 from shelfcast.models.lstm import Lstm
-from shelfcast.models.regressor import Design
 from shelfcast.operators import joins
 from shelfcast.operators.cleaning import one_series
 from shelfcast.operators.sizing import broadcast_if_small
 from shelfcast.plans import (
+    arima,
+    baselines,
     boosted,
     corrections,
     features,
@@ -146,7 +146,18 @@ def test_training_is_unchanged_by_losing_executors(spark, steady, monkeypatch, j
     assert not spark.sparkContext._jsc.getPersistentRDDs()
 
 
-def test_task_code_loads_where_the_package_is_not_installed():
-    shipped = [Boosting(1, 1, 0.1), Forest(), Lstm(1), Design([], [], "y"), Blocks, arima_fit]
-    load = "import pickle, sys; sys.modules['shelfcast'] = None; pickle.load(sys.stdin.buffer)"
-    subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(shipped), check=True)
+def test_task_code_loads_where_the_package_is_not_installed(spark, odd, monkeypatch):
+    shipped, dumps = [], CloudPickleSerializer.dumps
+
+    def dumps_and_record(serializer, command):
+        shipped.append(payload := dumps(serializer, command))
+        return payload
+
+    monkeypatch.setattr(CloudPickleSerializer, "dumps", dumps_and_record)
+    baselines.shop_baseline_backtest(spark, odd, forest=Forest(2), boosting=Boosting(2, 2, 0.1))
+    recurrent.lstm_backtest(spark, odd, lstm=Lstm(epochs=1))
+    arima.arima_forecast(spark, odd)
+    program = ["import pickle, sys", "sys.modules['shelfcast'] = None"]
+    program += ["pickle.load(sys.stdin.buffer)"] * len(shipped)
+    assert len(shipped) > 10
+    subprocess.run([sys.executable, "-c", "\n".join(program)], input=b"".join(shipped), check=True)
