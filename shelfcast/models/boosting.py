@@ -69,6 +69,12 @@ class Boosting:
     tolerance: float = 0.0001
     exact: bool = False
 
+    def __post_init__(self) -> None:
+        if min(self.n_trees, self.max_depth) < 1 or not 0 < self.rate <= 1:
+            raise ValueError(f"boosting needs a tree with a split and a rate in (0, 1], got {self}")
+        if self.patience is not None and self.patience < 1:
+            raise ValueError(f"patience must be at least 1, got {self.patience}")
+
     def fit(self, examples: BinnedExamples, held_out_fold: int | None = None) -> BoostedTrees:
         """Boost on all examples outside ``held_out_fold``."""
         blocks, fit = examples.blocks, BoostedTrees(examples.bins, 2**self.max_depth)

@@ -46,6 +46,10 @@ class Forest:
     max_depth: int = 2
     seed: int = 123
 
+    def __post_init__(self) -> None:
+        if min(self.n_trees, self.max_depth) < 1:
+            raise ValueError(f"a forest needs at least one tree with one split, got {self}")
+
     def fit(self, examples: BinnedExamples, held_out_fold: int | None = None) -> GrownForest:
         """Grow the trees on all examples outside ``held_out_fold``."""
         bytes_per_tree = 16 * len(examples.bins.bin) * 2 ** max(self.max_depth - 2, 0)

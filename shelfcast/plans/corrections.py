@@ -74,6 +74,11 @@ def monthly_sales_merge(
 
     store = KeyedTables(run.publish(output, "monthly_sales_merge", write), TABLE_KEYS)
     merge_into_monthly(store, run["sales_feed"], scope.threshold)
+    return read_merged_monthly(store)
+
+
+def read_merged_monthly(store: KeyedTables) -> DataFrame:
+    """The monthly table from its stored form, which keeps the sums of the two sources apart."""
     action = (
         F.when(F.col("daily").isNull() & F.col("feed").isNotNull(), "inserted")
         .when(F.col("feed").isNotNull(), "updated")

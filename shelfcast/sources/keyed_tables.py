@@ -30,14 +30,18 @@ class _Layer(TypedDict):
 
 
 class KeyedTables:
-    """Tables with one row per key that change together. ``keys`` names each table's key."""
+    """Tables with one row per key that change together.
 
-    def __init__(self, folder: SharedPath, keys: Mapping[str, Sequence[str]]) -> None:
-        self._folder = folder
-        self._keys = keys
+    A writer names each table's key in ``keys``. A reader finds them in the last commit.
+    """
+
+    def __init__(self, folder: SharedPath, keys: Mapping[str, Sequence[str]] | None = None) -> None:
         commits = (folder / "commits").children()
+        last = commits[-1].read_json() if commits else {"keys": {}, "layers": {}}
         self.version = int(commits[-1].name) if commits else 0
-        self._layers: dict[str, list[_Layer]] = commits[-1].read_json() if commits else {}
+        self._folder = folder
+        self._keys = {**(keys or {}), **last["keys"]}
+        self._layers: dict[str, list[_Layer]] = last["layers"]
 
     def __getitem__(self, table: str) -> DataFrame:
         """The current rows of a table. Later upserts do not affect the returned DataFrame."""
@@ -53,7 +57,7 @@ class KeyedTables:
         for table, rows in changes.items():
             layers[table] = self._compact(table, [*layers.get(table, []), self._write(table, rows)])
         with (self._folder / "commits" / f"{self.version + 1:012d}").staged() as draft:
-            draft.write_json(layers)
+            draft.write_json({"keys": {table: self._keys[table] for table in layers}, "layers": layers})
         self.version, self._layers = self.version + 1, layers
 
     def _write(self, table: str, rows: DataFrame) -> _Layer:

@@ -133,7 +133,7 @@ def test_keyed_table_behaves_like_a_dict_through_compaction(spark, tmp_path, mon
         rows = small_table(spark, changes.items(), "key int, value int")
         KeyedTables(folder, {"values": ["key"]}).upsert(values=rows)
         expected |= changes
-    found = KeyedTables(folder, {"values": ["key"]})["values"].collect()
+    found = KeyedTables(folder)["values"].collect()
     assert len(found) == len(expected) and dict(found) == expected
 
 
