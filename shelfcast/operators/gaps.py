@@ -38,10 +38,10 @@ def fill_days(sales: DataFrame, keys: Sequence[str] = PAIR) -> DataFrame:
     days = daily_prices(sales, keys)
     next_date = F.lead(date).over(Window.partitionBy(*keys).orderBy(date))
     added = (
-        days.withColumn("next_date", next_date)
-        .where(F.datediff("next_date", date) > 1)
-        .withColumn("sale_date", F.explode(F.sequence(date + 1, F.col("next_date") - 1)))
-        .withColumn("item_cnt_day", F.lit(0.0))
+        days.withColumn("gap", F.datediff(next_date, date) - 1)
+        .where(F.col("gap") > 0)
+        .withColumn("step", F.explode(F.sequence(F.lit(1), "gap")))
+        .withColumns({"sale_date": F.date_add(date, "step"), "item_cnt_day": F.lit(0.0)})
     )
     repriced = sales.where(price.isNull()).drop("item_price").join(days, [*keys, "sale_date"])
 
