@@ -7,15 +7,17 @@ relations in ``plans/sql/shared`` by their file names.
 
 from __future__ import annotations
 
+import inspect
 import re
 from collections.abc import Callable
 from functools import cache
 from importlib.resources import files
+from pathlib import Path
 
 
 def sql_definition(job: Callable) -> str | None:
     """One self-contained query that returns the job's rows; ``None`` if SQL cannot state them."""
-    source = files(job.__module__.rpartition(".")[0]) / "sql" / f"{job.__name__}.sql"
+    source = Path(inspect.getfile(job)).parent / "sql" / f"{job.__name__}.sql"
     if not source.is_file():
         return None
     query = source.read_text(encoding="utf-8")

@@ -3,63 +3,102 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.keys import PAIR
-from shelfcast.functions.numbers import uniform_draw
-from shelfcast.operators.sizing import stored_bytes
+from shelfcast.functions.keys import PAIR, quoted
+from shelfcast.operators.sizing import is_small, stored_bytes
+from shelfcast.sources.literals import small_table
 
-# The most requested keys are spread over up to this many tasks each. Any other key holds under
-# 1% of the requests, and is left to adaptive execution.
-MAX_HOT_KEYS, MAX_SALTS = 100, 4096
+# This many of the most frequent keys are spread, over up to this many tasks each. Any other key
+# holds under 0.1% of the rows, and is left to adaptive execution.
+MAX_HOT_KEYS, MAX_SALTS = 1000, 4096
 
-# A list of requests below this size is little work even for a single task.
+# Rows below this size are little work even for a single task.
 MIN_SALTED_BYTES = 1 << 20
 
-_PROBED_SHARE = 0.002
+_PROBED_SHARE, _MIN_PROBE_HITS = 0.002, 3
 
 
-def look_up(requests: DataFrame, *tables: DataFrame, how: str = "left") -> DataFrame:
-    """Join requests to each table on the pair's columns that it has, however hot a key is.
+@dataclass(frozen=True)
+class HotKeys:
+    """The most frequent keys of some rows, found once and then used by any number of joins."""
 
-    The requests of a hot key are salted by their ``id``, and the table's rows for that key are
-    repeated once per salt. Salting changes where rows meet, and never the result.
-    """
-    is_salted = not requests.isStreaming and stored_bytes(requests) >= MIN_SALTED_BYTES
+    keys: list[str]
+    salts: DataFrame | None
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
+        """Probe ``rows``. A key gets salts in proportion to how often the probe meets it."""
+        keys = list(keys)
+        if rows.isStreaming or stored_bytes(rows) < MIN_SALTED_BYTES:
+            return cls(keys, None)
+        hits = rows.select(keys).sample(_PROBED_SHARE, seed=0).groupBy(keys).count()
+        return cls.counted(hits.where(F.col("count") >= _MIN_PROBE_HITS), keys, F.col("count"))
+
+    @classmethod
+    def counted(cls, counts: DataFrame, keys: Sequence[str], n_salts: Column) -> HotKeys:
+        """Take the keys from a table of one row per key that tells how many salts each needs."""
+        wanted = counts.select(*keys, F.least(n_salts, F.lit(MAX_SALTS)).cast("int").alias("_n_salts"))
+        hottest = wanted.where("_n_salts > 1").orderBy(F.desc("_n_salts")).limit(MAX_HOT_KEYS).collect()
+        salts = small_table(counts.sparkSession, hottest, wanted.schema) if hottest else None
+        return cls(list(keys), salts)
+
+    def join(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
+        """Join ``rows`` to ``table`` on the keys, in any way that keeps no unmatched row of ``table``.
+
+        The rows of a hot key, null included, are dealt over its salts, and the table's rows for
+        that key are repeated once per salt. That changes where rows meet, and never the result.
+        """
+        if self.salts is None:
+            return rows.join(table, self.keys, how)
+        hot = F.broadcast(self.salts.withColumnsRenamed({key: f"_hot_{key}" for key in self.keys}))
+        is_hot = [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in self.keys]
+        n_salts = F.coalesce("_n_salts", F.lit(1))
+
+        def salted(side: DataFrame, salt: Column) -> DataFrame:
+            return side.join(hot, is_hot, "left").select(*map(quoted, side.columns), salt.alias("_salt"))
+
+        # The partition tells exact copies apart, and unlike a random number it survives a retry.
+        one_salt = F.pmod(F.xxhash64(F.spark_partition_id(), *map(quoted, rows.columns)), n_salts)
+        every_salt = F.explode(F.sequence(F.lit(0).cast("long"), n_salts - 1))
+        joined = salted(rows, one_salt).join(salted(table, every_salt), [*self.keys, "_salt"], how)
+        return joined.drop("_salt")
+
+
+def balanced_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows to a table however hot a key is: broadcast if the table is small, else salted."""
+    if is_small(table):
+        return rows.join(F.broadcast(table), list(keys), how)
+    return HotKeys.of(rows, keys).join(rows, table, how)
+
+
+def look_up(requests: DataFrame, *tables: DataFrame, how: str = "left") -> DataFrame:
+    """Join requests to each table on the pair's columns that it has, however hot a key is."""
     joined = requests
     for table in tables:
         keys = [key for key in PAIR if key in table.columns]
-        if is_salted:
-            joined = _salted_join(joined, table, keys, _hot_keys(requests, keys), how)
+        if is_small(table):
+            joined = joined.join(F.broadcast(table), keys, how)
         else:
-            joined = joined.join(table, keys, how)
+            joined = HotKeys.of(requests, keys).join(joined, table, how)
     return joined
 
 
-def _hot_keys(requests: DataFrame, keys: list[str]) -> DataFrame:
-    """The keys that a repeatable probe meets most often, each with ``n_salts`` in proportion."""
-    probed = requests.where(uniform_draw(["id"], "probe") < _PROBED_SHARE).groupBy(keys).count()
-    hottest = probed.where(F.col("count") > 1).orderBy(F.desc("count"), *keys).limit(MAX_HOT_KEYS)
-    return F.broadcast(hottest.select(*keys, F.least("count", F.lit(MAX_SALTS)).alias("n_salts")))
+def narrow(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a large stored table whose keys are wanted.
 
-
-def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], hot: DataFrame, how: str) -> DataFrame:
-    n_salts = F.coalesce("n_salts", F.lit(1))
-
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        return side.join(hot, keys, "left").withColumn("salt", salt).drop("n_salts")
-
-    one_salt, every_salt = F.pmod(F.xxhash64("id"), n_salts) + 1, F.explode(F.sequence(F.lit(1), n_salts))
-    return salted(rows, one_salt).join(salted(table, every_salt), [*keys, "salt"], how).drop("salt")
+    A small set of keys is broadcast, so it costs a scan of that table and no shuffle of it.
+    """
+    wanted_keys = wanted.select(*keys).distinct()
+    return stored.join(F.broadcast(wanted_keys) if is_small(wanted) else wanted_keys, list(keys), "left_semi")
 
 
 def fetch(wanted: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left-join rows with distinct keys to a much larger stored table.
 
-    A left join cannot broadcast its left side. Narrowing the stored table first can, so a
-    small set of keys costs a scan of that table and no shuffle of it.
+    A left join cannot broadcast its left side, so the stored table is narrowed first.
     """
-    keys = list(keys)
-    return wanted.join(stored.join(wanted.select(keys), keys, "left_semi"), keys, "left")
+    return wanted.join(narrow(stored, wanted, keys), list(keys), "left")

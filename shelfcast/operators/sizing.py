@@ -11,9 +11,14 @@ MAX_BROADCAST_BYTES = 16 << 20
 _SMALLEST_SPLIT_BYTES, _SMALLEST_TASK_BYTES = 4 << 20, 128 << 10
 
 
-def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+def is_small(rows: DataFrame, max_bytes: int | None = None) -> bool:
+    """Whether a table is known to fit in a broadcast, by default of ``MAX_BROADCAST_BYTES``."""
+    return stored_bytes(rows) <= (MAX_BROADCAST_BYTES if max_bytes is None else max_bytes)
+
+
+def broadcast_if_small(rows: DataFrame, max_bytes: int | None = None) -> DataFrame:
     """Mark a table for broadcast if its files are small; leave a larger one to a shuffle."""
-    return F.broadcast(rows) if stored_bytes(rows) <= max_bytes else rows
+    return F.broadcast(rows) if is_small(rows, max_bytes) else rows
 
 
 def spread_if_small(rows: DataFrame) -> DataFrame:

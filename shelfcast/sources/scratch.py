@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,18 +15,36 @@ from shelfcast.sources.paths import SharedPath
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_short_lived_root: ContextVar[str | None] = ContextVar("short_lived_root", default=None)
+
 
 def scratch_folder(spark: SparkSession) -> SharedPath:
     """A new folder under ``spark.checkpoint.dir`` that lasts until the application ends.
 
     Only a local session may leave the setting out; it then uses the machine's temporary folder.
     """
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    return _scratch_root(spark).session_folder()
+
+
+def _scratch_root(spark: SparkSession) -> SharedPath:
+    context = spark.sparkContext
+    root = _short_lived_root.get() or spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         root = f"file://{tempfile.gettempdir()}"
-    return SharedPath(spark, root).session_folder()
+    return SharedPath(spark, root)
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Release the scratch folders made inside the block when it ends, not with the application."""
+    with (_scratch_root(spark) / "shelfcast").workspace() as root:
+        token = _short_lived_root.set(str(root))
+        try:
+            yield
+        finally:
+            _short_lived_root.reset(token)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

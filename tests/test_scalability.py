@@ -13,7 +13,7 @@ from shelfcast.models.blocks import Blocks
 from shelfcast.models.boosting import Boosting
 from shelfcast.models.forest import Forest
 from shelfcast.models.lstm import Lstm
-from shelfcast.operators import joins
+from shelfcast.operators import joins, sizing
 from shelfcast.operators.cleaning import one_series
 from shelfcast.operators.sizing import broadcast_if_small
 from shelfcast.plans import (
@@ -81,6 +81,7 @@ def test_one_series_is_selected_in_the_scan(spark, odd, configure):
 def as_if_large(configure, monkeypatch):
     """Plan joins as for tables that are too large to broadcast."""
     monkeypatch.setattr(joins, "MIN_SALTED_BYTES", 0)
+    monkeypatch.setattr(sizing, "MAX_BROADCAST_BYTES", -1)
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
 
 
