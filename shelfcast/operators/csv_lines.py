@@ -19,7 +19,7 @@ OK = "ok"
 
 
 def number_lines(text: DataFrame) -> DataFrame:
-    """Turn the result of ``read_lines`` into a table of delivered lines.
+    """Give rows that have their file position a ``line_id``, and a ``line_no`` from 1 in each file.
 
     Only the line count of each file split is sorted; the lines themselves are not shuffled.
     """
@@ -32,7 +32,7 @@ def number_lines(text: DataFrame) -> DataFrame:
         F.col("scan_order").alias("line_id"),
         "file_name",
         (F.col("scan_order") + F.col("shift")).alias("line_no"),
-        "raw_line",
+        *lines.drop(*split, "scan_order").columns,
     )
 
 

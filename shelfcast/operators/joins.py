@@ -19,7 +19,10 @@ MAX_HOT_KEYS, MAX_SALTS = 1000, 4096
 # Rows below this size are little work even for a single task.
 MIN_SALTED_BYTES = 1 << 20
 
-_PROBED_SHARE, _MIN_PROBE_HITS = 0.002, 3
+# A hot key gets one salt for about this many of its rows.
+ROWS_PER_SALT = 500
+
+_MIN_PROBE_HITS = 3
 
 
 @dataclass(frozen=True)
@@ -35,7 +38,7 @@ class HotKeys:
         keys = list(keys)
         if rows.isStreaming or stored_bytes(rows) < MIN_SALTED_BYTES:
             return cls(keys, None)
-        hits = rows.select(keys).sample(_PROBED_SHARE, seed=0).groupBy(keys).count()
+        hits = rows.select(keys).sample(1 / ROWS_PER_SALT, seed=0).groupBy(keys).count()
         return cls.counted(hits.where(F.col("count") >= _MIN_PROBE_HITS), keys, F.col("count"))
 
     @classmethod

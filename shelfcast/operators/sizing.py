@@ -28,6 +28,11 @@ def spread_if_small(rows: DataFrame) -> DataFrame:
     return rows.repartition(n_tasks) if n_tasks > 2 * (size // _SMALLEST_SPLIT_BYTES + 1) else rows
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """How many partitions the session gives a shuffle before small ones are merged."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def count_files(rows: DataFrame) -> int:
     """How many files a table has, without fetching their names one by one."""
     return len(rows._jdf.inputFiles())

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfcast.operators.csv_lines import OK, number_lines, type_lines
 from shelfcast.plans.run import Run
 from shelfcast.sources.csv_files import read_lines, write_csv
-from shelfcast.sources.parquet import read_table, write_table
+from shelfcast.sources.parquet import read_table, write_routed
 from shelfcast.sources.paths import SharedPath
 from shelfcast.sources.schemas import CORE_INPUTS
 from shelfcast.sources.tables import DataPaths
@@ -84,7 +84,7 @@ def _ingest(
                 "outcome": F.when(is_rejected, "quarantined").otherwise("accepted"),
             }
         )
-        write_table(routed, folder / "lines", partition_by=["outcome"])
+        write_routed(routed, folder / "lines")
 
     folder = run.publish(output, f"{kind}_csv_ingest", write, files=source and source.fingerprint())
     return read_table(folder / "lines").select("line_id", "file_name", "status", *types)

@@ -9,18 +9,13 @@ from shelfcast.functions.keys import PAIR
 from shelfcast.functions.numbers import clip_forecast
 from shelfcast.operators.cleaning import sales_before_target
 from shelfcast.operators.cold_start import flag_history
+from shelfcast.operators.csv_lines import number_lines
 from shelfcast.operators.numbering import number_rows
 from shelfcast.operators.requests import list_requests
 from shelfcast.operators.trends import forecast_by_trend
 from shelfcast.plans.run import Run
 from shelfcast.scope import DEFAULT_SCOPE, Scope
-from shelfcast.sources.csv_files import (
-    FILE_POSITION,
-    read_csv,
-    with_file_position,
-    write_csv,
-    write_single_csv,
-)
+from shelfcast.sources.csv_files import read_csv, with_file_position, write_csv, write_single_csv
 from shelfcast.sources.parquet import read_table, write_table
 from shelfcast.sources.paths import SharedPath
 from shelfcast.sources.schemas import FORECAST, FORECAST_REQUESTS
@@ -80,5 +75,4 @@ def forecast_file_export(
         write_single_csv(clipped, folder / "forecast.csv", order_by="id")
 
     lines = read_csv(run.publish(output, "forecast_file_export", write) / "forecast.csv", FORECAST)
-    numbered = number_rows(with_file_position(lines), FILE_POSITION, "line_no", start=2)
-    return numbered.select("id", "line_no", "item_cnt_month")
+    return number_lines(with_file_position(lines)).selectExpr("id", "line_no + 1 AS line_no", "item_cnt_month")

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from shelfcast.sources.paths import SharedPath
 from shelfcast.sources.schemas import SchemaError, csv_name
@@ -15,36 +16,46 @@ _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhit
 # Sorting by these columns puts a file's rows in the order in which they lie in it.
 FILE_POSITION = ["split_start", "scan_order"]
 
+# Names may span lines. With a null marker that no file holds, a field without quotes or content
+# is still null, but ``""`` stays the empty name.
+_FREE_TEXT = {"multiLine": True, "nullValue": "\0null"}
 
-def read_csv(path: SharedPath, schema: StructType) -> DataFrame:
+
+def read_csv(path: SharedPath, schema: StructType, stream: DataStreamReader | None = None) -> DataFrame:
     """Read a CSV file, or a folder of files with one header, binding columns by name.
 
-    Declared columns get their declared type and any others are text. A record is one line, so
-    that files can be split. A missing column, a file with another header and an unreadable value
-    each stop the job. Files that may be damaged belong in the ingest jobs.
+    Declared columns get their declared type and any others are text. In tables without names a
+    record is one line, so that their files can be split. A missing column, a file with another
+    header and an unreadable value each stop the job. Files that may be damaged belong in the
+    ingest jobs. Given a ``stream`` reader, the folder is followed as files arrive.
     """
     header = path.spark.read.csv(str(path), header=True, **_DIALECT).columns
     declared = {csv_name(field.name): field for field in schema}
     if missing := [name for name in declared if name not in header]:
         raise SchemaError(f"the header of {path} lacks {', '.join(missing)}")
     fields = [declared.get(name, StructField(name, StringType())) for name in header]
-    layout = StructType([StructField(name, field.dataType) for name, field in zip(header, fields)])
-    rows = path.spark.read.csv(
-        str(path), layout, header=True, enforceSchema=False, mode="FAILFAST", **_DIALECT
-    )
-    return rows.toDF(*(field.name for field in fields))
+
+    def read(types: list[DataType], **options: object) -> DataFrame:
+        layout, strict = StructType(list(map(StructField, header, types))), {"enforceSchema": False, "mode": "FAILFAST"}
+        rows = (stream or path.spark.read).csv(str(path), layout, header=True, **strict, **_DIALECT, **options)
+        return rows.toDF(*(field.name for field in fields))
+
+    if not any(name.endswith("_name") for name in schema.names):
+        return read([field.dataType for field in fields])
+    numbers = [field for field in fields if field.dataType != StringType()]
+    casts = {field.name: F.nullif(field.name, F.lit("")).cast(field.dataType) for field in numbers}
+    return read([StringType()] * len(fields), **_FREE_TEXT).withColumns(casts)
 
 
 def with_file_position(rows: DataFrame) -> DataFrame:
-    """Add the columns ``FILE_POSITION`` to a fresh file scan."""
-    values = F.col("_metadata.file_block_start"), F.monotonically_increasing_id()
-    return rows.withColumns(dict(zip(FILE_POSITION, values)))
+    """Add ``file_name`` and the columns ``FILE_POSITION`` to a fresh file scan."""
+    values = F.col("_metadata.file_path"), F.col("_metadata.file_block_start"), F.monotonically_increasing_id()
+    return rows.withColumns(dict(zip(["file_name", *FILE_POSITION], values)))
 
 
 def read_lines(path: SharedPath) -> DataFrame:
     """The unparsed ``raw_line`` of every line in a folder's files, with its file and position."""
-    lines = with_file_position(path.spark.read.text(str(path)))
-    return lines.selectExpr("_metadata.file_path AS file_name", "value AS raw_line", *FILE_POSITION)
+    return with_file_position(path.spark.read.text(str(path))).withColumnRenamed("value", "raw_line")
 
 
 def write_csv(rows: DataFrame, path: SharedPath) -> None:
@@ -55,13 +66,12 @@ def write_csv(rows: DataFrame, path: SharedPath) -> None:
 def write_single_csv(rows: DataFrame, path: SharedPath, order_by: str) -> None:
     """Write one new CSV file with one header, in ascending order of ``order_by``.
 
-    The cluster sorts and formats the rows as consecutive ranges. Only joining the finished
-    bytes is sequential.
+    The cluster sorts and formats the rows as consecutive ranges, whose finished bytes are then joined.
     """
     with path.workspace() as parts, path.staged() as draft:
-        rows.orderBy(order_by).write.csv(str(parts / "ranges"), **_DIALECT)
+        rows.orderBy(order_by).write.csv(str(parts), **_DIALECT)
+        ranges = sorted(parts.children(), key=_task_number)
         (parts / "header").write_bytes(",".join(map(csv_name, rows.columns)).encode() + b"\n")
-        ranges = sorted((parts / "ranges").children(), key=_task_number)
         draft.write_joined([parts / "header", *ranges])
 
 

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import json
+import shutil
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
 from functools import cached_property
 from typing import Any
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 _COPY_BUFFER_BYTES = 1 << 20
@@ -43,6 +46,11 @@ class SharedPath:
         """The last part of the path."""
         return self._location.rpartition("/")[2]
 
+    @property
+    def uri(self) -> str:
+        """The path in the form in which a task opens it with ``pyarrow.fs``."""
+        return self._fs.makeQualified(self._path).toUri().toASCIIString().replace("s3a://", "s3://", 1)
+
     def exists(self) -> bool:
         """Whether a file or folder lies at the path."""
         return self._fs.exists(self._path)
@@ -86,13 +94,28 @@ class SharedPath:
         """Create a small JSON file."""
         self.write_bytes(json.dumps(value, ensure_ascii=False, indent=1).encode())
 
-    def write_joined(self, parts: Iterable[SharedPath]) -> None:
-        """Create a file from the bytes of ``parts``, streamed through a fixed buffer."""
-        copy = self._hadoop_class("io.IOUtils").copyBytes
-        with closing(self._fs.create(self._path, False)) as target:
-            for part in parts:
-                with closing(part._fs.open(part._path)) as source:
-                    copy(source, target, _COPY_BUFFER_BYTES)
+    def write_joined(self, parts: Sequence[SharedPath]) -> None:
+        """Create a file from the bytes of ``parts``, scratch files in one folder that may be used up.
+
+        A file system that can splice files, as HDFS can, moves no bytes at all. On any other, one
+        executor task streams them through a fixed buffer.
+        """
+        sizes = [part.fingerprint()["bytes"] for part in parts]
+        if self._can_splice():
+            # Some file systems append to the target and others replace it, so it starts out empty.
+            (joined := SharedPath(self.spark, f"{parts[0]}-joined")).write_bytes(b"")
+            filled = [part._path for part, size in zip(parts, sizes) if size]
+            sources = self.spark.sparkContext._gateway.new_array(self._hadoop_class("fs.Path"), len(filled))
+            sources[:] = filled
+            self._fs.concat(joined._path, sources)
+        else:
+            ending = _join_on_executor(self.spark, [part.uri for part in parts])
+            joined = SharedPath(self.spark, f"{parts[0]}{ending}")
+        if joined.fingerprint()["bytes"] != sum(sizes) or not self._fs.rename(joined._path, self._path):
+            raise OSError(f"could not join the parts of {self}")
+
+    def _can_splice(self) -> bool:
+        return self._fs.hasPathCapability(self._path, "fs.capability.paths.concat")
 
     def session_folder(self) -> SharedPath:
         """Make a new folder inside this one that lasts until the Spark application ends."""
@@ -102,14 +125,14 @@ class SharedPath:
         return folder
 
     @contextmanager
-    def workspace(self) -> Iterator[SharedPath]:
-        """Lend a new hidden path beside this one, and remove what is left there afterwards."""
+    def workspace(self, hidden: bool = True) -> Iterator[SharedPath]:
+        """Lend a new path beside this one, and remove what is left there afterwards."""
         parent = SharedPath(self.spark, self._fs.makeQualified(self._path).getParent().toString())
-        hidden = parent / f".{self.name}-{uuid.uuid4().hex}"
+        lent = parent / f"{'.' * hidden}{self.name}-{uuid.uuid4().hex}"
         try:
-            yield hidden
+            yield lent
         finally:
-            hidden._fs.delete(hidden._path, True)
+            lent._fs.delete(lent._path, True)
 
     @contextmanager
     def staged(self) -> Iterator[SharedPath]:
@@ -123,3 +146,21 @@ class SharedPath:
                 raise FileExistsError(f"{self} exists already and is not replaced")
             if not self._fs.rename(draft._path, self._path):
                 raise OSError(f"could not move {draft} to {self}")
+
+
+def _join_on_executor(spark: SparkSession, uris: list[str]) -> str:
+    """Join files into a new one named like the first, and return the ending that its name has gained.
+
+    Every attempt writes its own file, so a retried task does no harm.
+    """
+
+    def join(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ending = f"-{uuid.uuid4().hex}"
+        files, target = FileSystem.from_uri(uris[0] + ending)
+        with files.open_output_stream(target) as joined:
+            for uri in uris:
+                with files.open_input_stream(FileSystem.from_uri(uri)[1]) as part:
+                    shutil.copyfileobj(part, joined, _COPY_BUFFER_BYTES)
+        yield pa.record_batch({"ending": [ending]})
+
+    return spark.range(1, numPartitions=1).mapInArrow(join, "ending string").collect()[0].ending

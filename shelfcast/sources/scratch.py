@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,10 +36,15 @@ def _scratch_root(spark: SparkSession) -> SharedPath:
     return SharedPath(spark, root)
 
 
+def scratch_path(spark: SparkSession) -> AbstractContextManager[SharedPath]:
+    """Lend a new path under ``spark.checkpoint.dir``, and remove what is left there afterwards."""
+    return (_scratch_root(spark) / "shelfcast").workspace(hidden=False)
+
+
 @contextmanager
 def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
     """Release the scratch folders made inside the block when it ends, not with the application."""
-    with (_scratch_root(spark) / "shelfcast").workspace() as root:
+    with scratch_path(spark) as root:
         token = _short_lived_root.set(str(root))
         try:
             yield
