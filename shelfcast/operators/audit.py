@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.numbers import is_finite
+from shelfcast.functions.dates import period_of
+from shelfcast.functions.keys import quoted
+from shelfcast.functions.numbers import finite_or_null, is_finite
 from shelfcast.operators.cleaning import has_ids, with_parsed_date
 from shelfcast.operators.dimensions import Catalog, Shops
+from shelfcast.operators.rollup import with_daily_revenue, with_labels
 
 
 def row_faults(threshold: float) -> dict[str, Column]:
@@ -39,7 +42,36 @@ def inspect_rows(raw: DataFrame, shops: Shops) -> DataFrame:
     return shops.flag(with_parsed_date(raw, "parsed_date"))
 
 
-def rejected_sales(raw: DataFrame, shops: Shops, catalog: Catalog, threshold: float) -> DataFrame:
-    """The raw rows that preparation loses, each with its ``reason``. Works on streams too."""
-    reason = first_fault(row_faults(threshold) | item_faults()).alias("reason")
-    return catalog.flag(inspect_rows(raw, shops)).select(*raw.columns, reason).dropna(subset="reason")
+def route_sales(
+    raw: DataFrame, shops: Shops, catalog: Catalog, threshold: float, columns: Sequence[str]
+) -> DataFrame:
+    """Clean and enrich every raw row in one pass, and give it an ``outcome``.
+
+    An ``accepted`` row has the named ``columns`` of the daily table. A ``rejected`` one has its
+    ``reason`` instead, and the ``raw`` row as it came.
+    """
+    dated = with_parsed_date(catalog.flag(raw, describe=True), "parsed_date")
+    verdict = {"reason": first_fault(row_faults(threshold) | item_faults()), "raw": F.struct(*raw.columns)}
+    typed = {
+        "sale_date": F.col("parsed_date"),
+        "period": period_of(F.col("parsed_date")),
+        "item_price": finite_or_null(F.col("item_price")),
+    }
+    enriched = with_labels(with_daily_revenue(shops.flag(dated, describe=True).withColumns(verdict).withColumns(typed)))
+    is_accepted = F.col("reason").isNull()
+    return enriched.select(
+        *(F.when(is_accepted, F.col(quoted(name))).alias(name) for name in columns),
+        "reason",
+        F.when(~is_accepted, F.col("raw")).alias("raw"),
+        F.when(is_accepted, "accepted").otherwise("rejected").alias("outcome"),
+    )
+
+
+def accepted_sales(routed: DataFrame) -> DataFrame:
+    """The daily table among the rows of ``route_sales``."""
+    return routed.where(F.col("outcome") == "accepted").drop("reason", "raw", "outcome")
+
+
+def rejected_sales(routed: DataFrame) -> DataFrame:
+    """The raw rows that ``route_sales`` set aside, each with its ``reason``."""
+    return routed.where(F.col("outcome") == "rejected").select("raw.*", "reason")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.dates import month_of
 from shelfcast.functions.keys import PAIR
 from shelfcast.months import Month
-from shelfcast.operators.joins import look_up
+from shelfcast.operators.joins import look_up, narrow
 from shelfcast.operators.rollup import monthly_sums
 from shelfcast.operators.trends import moment_aggregates, trend_units
 from shelfcast.sources.scratch import materialize
@@ -45,6 +45,10 @@ class TrendModel(NamedTuple):
             _averages(pairs, "shop", target),
         )
 
+    def narrowed(self, requests: DataFrame) -> TrendModel:
+        """The part of the model that some requests need, so that a few never shuffle all of it."""
+        return TrendModel(*(narrow(table, requests, [key for key in PAIR if key in table.columns]) for table in self))
+
     def add_averages(self, requests: DataFrame) -> DataFrame:
         """Add the best average that exists as ``estimate``, and its name as ``source``.
 
@@ -58,7 +62,7 @@ class TrendModel(NamedTuple):
         )
 
     def forecast(self, requests: DataFrame) -> DataFrame:
-        """Answer requests by their pair's trend, or else by an average. Works on streams too."""
+        """Answer requests by their pair's trend, or else by an average."""
         return look_up(requests, self.trends, self.item_averages, self.shop_averages).select(
             *requests.columns,
             F.coalesce("trend", "item_estimate", "shop_estimate").alias("item_cnt_month"),

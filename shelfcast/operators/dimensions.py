@@ -2,7 +2,7 @@
 
 Names are parsed once per shop or category, never per sale. Each dimension is joined on its own,
 so that its size is known: it is broadcast while it is small, and otherwise shuffled, with hot
-keys split by adaptive execution.
+items salted.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.text import location_name, major_category
+from shelfcast.operators.joins import balanced_join
 from shelfcast.operators.sizing import broadcast_if_small
 from shelfcast.operators.terms import TOP_TERMS, Vocabulary, drop_location_terms, top_terms
 
@@ -65,9 +66,9 @@ class Shops:
         """Drop the rows of unknown shops."""
         return rows.join(broadcast_if_small(self.rows), "shop_id", "left_semi")
 
-    def flag(self, rows: DataFrame) -> DataFrame:
-        """Add ``shop_known``."""
-        return _flag(rows, broadcast_if_small(self.rows.select("shop_id")), "shop_id", "shop_known")
+    def flag(self, rows: DataFrame, describe: bool = False) -> DataFrame:
+        """Add ``shop_known`` and, if asked to ``describe``, all shop attributes. No row is lost."""
+        return _flag(rows, self.attributes if describe else self.rows.select("shop_id"), "shop_id", "shop_known")
 
 
 @dataclass(frozen=True)
@@ -83,7 +84,7 @@ class Catalog:
         return self._categorize(self.products).select("item_id", *ITEM_ATTRIBUTES)
 
     def describe(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """Add all item attributes. By default, rows of unknown items go."""
+        """Add all item attributes to rolled-up rows. By default, rows of unknown items go."""
         return self._categorize(rows.join(self.products, "item_id", how), how)
 
     def keep_known(self, rows: DataFrame) -> DataFrame:
@@ -91,18 +92,24 @@ class Catalog:
         known = self.products.join(broadcast_if_small(self.categories), "item_category_id", "left_semi")
         return rows.join(known, "item_id", "left_semi")
 
-    def flag(self, rows: DataFrame) -> DataFrame:
-        """Add ``item_known`` and ``category_known``: whether each is in its own table."""
-        listed = _flag(rows, self.products.drop("item_name"), "item_id", "item_known")
-        categories = broadcast_if_small(self.categories.select("item_category_id"))
+    def flag(self, rows: DataFrame, describe: bool = False) -> DataFrame:
+        """Add ``item_known``, ``category_known`` and, if asked to ``describe``, all item attributes.
+
+        No row is lost, and the rows may be raw ones, however many of them an item has.
+        """
+        products = self.products if describe else self.products.drop("item_name")
+        categories = self._named_categories if describe else self.categories.select("item_category_id")
+        listed = _flag(rows, products, "item_id", "item_known")
         return _flag(listed, categories, "item_category_id", "category_known")
 
+    @property
+    def _named_categories(self) -> DataFrame:
+        return self.categories.withColumn("major_category", major_category(F.col("item_category_name")))
+
     def _categorize(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        major = major_category(F.col("item_category_name"))
-        categories = broadcast_if_small(self.categories.withColumn("major_category", major))
-        return rows.join(categories, "item_category_id", how)
+        return rows.join(broadcast_if_small(self._named_categories), "item_category_id", how)
 
 
 def _flag(rows: DataFrame, dimension: DataFrame, key: str, flag: str) -> DataFrame:
-    marked = rows.join(dimension.withColumn(flag, F.lit(True)), key, "left")
+    marked = balanced_join(rows, dimension.withColumn(flag, F.lit(True)), [key], "left")
     return marked.withColumn(flag, F.col(flag).isNotNull())

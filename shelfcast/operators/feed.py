@@ -43,11 +43,6 @@ class Corrections:
         superseded = changes.where(F.col("earlier").isNotNull()).select("earlier.*")
         return cls(stored, changes.drop("earlier"), superseded)
 
-    def signed(self) -> DataFrame:
-        """Accepted versions with ``sign`` 1 and superseded ones with -1, to adjust running sums."""
-        taken_back = self.superseded.withColumn("sign", F.lit(-1))
-        return self.accepted.withColumn("sign", F.lit(1)).unionByName(taken_back)
-
     def restate(self, clean: Step, summarize: Step, keys: Sequence[str]) -> DataFrame:
         """Summarize the corrected feed anew for each key that gains or loses a record.
 
@@ -55,7 +50,7 @@ class Corrections:
         without records. Nothing is subtracted, so the result equals that of a full rebuild.
         """
         keys = list(keys)
-        touched = clean(self.signed()).select(keys).distinct()
+        touched = clean(self.accepted.unionByName(self.superseded)).select(keys).distinct()
         records = self.stored.join(self.accepted, RECORD_KEY, "left_anti").unionByName(self.accepted)
         summary = summarize(clean(records).join(touched, keys, "left_semi"))
         values = F.struct(*(name for name in summary.columns if name not in keys))

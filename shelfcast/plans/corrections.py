@@ -31,7 +31,7 @@ from shelfcast.sources.keyed_tables import KeyedTables
 from shelfcast.sources.outputs import job_folder
 from shelfcast.sources.paths import SharedPath
 from shelfcast.sources.schemas import SALES_FEED
-from shelfcast.sources.scratch import scratch_folder
+from shelfcast.sources.scratch import scratch_folder, short_lived_scratch
 from shelfcast.sources.tables import DataPaths, Tables
 
 TABLE_KEYS = {"records": RECORD_KEY, "monthly": MONTHLY_KEYS, "forecasts": ["id"]}
@@ -47,7 +47,8 @@ def sales_feed_upsert(
     store = KeyedTables(job_folder(spark, output, "sales_feed_upsert"), TABLE_KEYS)
     feed = Tables(spark, data)["sales_feed"]
     for delivery in write_deliveries(feed, scratch_folder(spark) / "feed", n_deliveries):
-        upsert_records(store, delivery)
+        with short_lived_scratch(spark):
+            upsert_records(store, delivery)
     return store.get("records", SALES_FEED)
 
 

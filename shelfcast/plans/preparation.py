@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import period_columns, year_month
 from shelfcast.functions.keys import PAIR
-from shelfcast.operators.audit import rejected_sales
-from shelfcast.operators.cleaning import clean_sales
+from shelfcast.operators.audit import accepted_sales, route_sales
 from shelfcast.operators.dimensions import ITEM_ATTRIBUTES
 from shelfcast.operators.rollup import (
     monthly_layout,
@@ -21,7 +20,7 @@ from shelfcast.operators.sizing import spread_if_small
 from shelfcast.operators.tiers import SHOP_TIERS, Tiers, tier_of_shop
 from shelfcast.plans.run import Run
 from shelfcast.scope import DEFAULT_SCOPE, Scope
-from shelfcast.sources.parquet import read_table, write_table
+from shelfcast.sources.parquet import read_table, write_routed, write_table
 from shelfcast.sources.paths import SharedPath
 from shelfcast.sources.tables import DataPaths
 
@@ -44,20 +43,19 @@ def enriched_daily_sales(
 ) -> DataFrame:
     """Clean daily sales with their periods, revenue, shop attributes and item attributes.
 
-    Stores ``sales``, which also has one count column per shop term, and ``rejected``, the raw
-    rows that were left out, each with the reason.
+    Stores ``sales`` in two partitions, from one pass. ``outcome=accepted`` is the daily table, which
+    also has one count column per shop term, and ``outcome=rejected`` keeps each other row as
+    ``raw``, with the ``reason``.
     """
     run = Run(spark, data, scope)
 
     def write(folder: SharedPath) -> None:
-        sales = clean_sales(spread_if_small(run["daily_sales"]), scope.threshold)
-        enriched = with_labels(run.describe(with_daily_revenue(sales)))
-        columns = [*_DAILY_COLUMNS, *_ATTRIBUTES, *run.shops.term_columns]
-        write_table(enriched.select(columns), folder / "sales")
-        rejected = rejected_sales(run["daily_sales"], run.shops, run.catalog, scope.threshold)
-        write_table(rejected, folder / "rejected")
+        raw, columns = spread_if_small(run["daily_sales"]), [*_DAILY_COLUMNS, *_ATTRIBUTES, *run.shops.term_columns]
+        routed = route_sales(raw, run.shops, run.catalog, scope.threshold, columns)
+        write_routed(routed, folder / "sales")
 
-    return _without_term_columns(run.publish(output, "enriched_daily_sales", write) / "sales")
+    stored = read_table(run.publish(output, "enriched_daily_sales", write) / "sales")
+    return _without_term_columns(accepted_sales(stored))
 
 
 def enriched_monthly_sales(
@@ -73,12 +71,11 @@ def enriched_monthly_sales(
         enriched = run.describe(monthly_rollup(run.sales))
         write_table(monthly_layout(enriched, *_ATTRIBUTES, *run.shops.term_columns), folder / "sales")
 
-    return _without_term_columns(run.publish(output, "enriched_monthly_sales", write) / "sales")
+    return _without_term_columns(read_table(run.publish(output, "enriched_monthly_sales", write) / "sales"))
 
 
-def _without_term_columns(table: SharedPath) -> DataFrame:
+def _without_term_columns(rows: DataFrame) -> DataFrame:
     """The columns of a stored table that do not depend on the shop names."""
-    rows = read_table(table)
     return rows.drop(*(name for name in rows.columns if name.startswith("term_")))
 
 

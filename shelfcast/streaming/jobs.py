@@ -7,29 +7,33 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import year_month
 from shelfcast.functions.keys import PAIR
-from shelfcast.operators.audit import rejected_sales
+from shelfcast.operators.audit import accepted_sales, route_sales
 from shelfcast.operators.cleaning import clean_sales
 from shelfcast.operators.cold_start import TrendModel
 from shelfcast.operators.feed import RECORD_KEY, Corrections
-from shelfcast.operators.rollup import (
-    MONTHLY_KEYS,
-    monthly_layout,
-    monthly_rollup,
-    with_daily_revenue,
-    with_labels,
-)
+from shelfcast.operators.rollup import MONTHLY_KEYS, monthly_layout, monthly_rollup
 from shelfcast.operators.trends import series_moments, trend_units
 from shelfcast.plans.run import Run
 from shelfcast.scope import DEFAULT_SCOPE, Scope
 from shelfcast.sources.keyed_tables import KeyedTables
-from shelfcast.sources.parquet import read_table, write_table
+from shelfcast.sources.parquet import read_table, write_routed, write_table
 from shelfcast.sources.paths import SharedPath
 from shelfcast.sources.schemas import SALES_FEED
 from shelfcast.sources.tables import DataPaths
-from shelfcast.streaming.runtime import append_to_tables, catch_up, read_stream, upsert_to_table
+from shelfcast.streaming.runtime import (
+    append_to_table,
+    catch_up,
+    for_each_batch,
+    read_stream,
+    upsert_to_table,
+)
 
 N_BATCHES = 3
 
+_ENRICHED = [
+    *["sale_date", "year_month", *PAIR, "item_price", "item_cnt_day", "sales_day"],
+    *["loc_name", "item_category_name", "major_category"],
+]
 _SHOP_MONTH = ["shop_id", "year_month"]
 _SHOP_TOTALS = "shop_id bigint, year_month string, n_records bigint, units double"
 
@@ -44,18 +48,17 @@ def stream_enriched_sales(
 ) -> DataFrame:
     """Clean and enrich sales as they arrive.
 
-    Each row is appended exactly once: to ``sales``, or with the reason to ``rejected``.
+    Each row is appended exactly once to ``sales``: with the ``outcome`` accepted, or rejected with
+    the ``reason`` and its ``raw`` values.
     """
     run = Run(spark, data, scope)
     folder = run.publish(output, "stream_enriched_sales")
+
+    def route(batch: DataFrame) -> DataFrame:
+        return route_sales(batch, run.shops, run.catalog, scope.threshold, _ENRICHED)
+
     raw = read_stream(run, "daily_sales", folder, n_batches)
-    enriched = with_labels(run.segment(with_daily_revenue(clean_sales(raw, scope.threshold))))
-    sales = enriched.select(
-        *["sale_date", "year_month", *PAIR, "item_price", "item_cnt_day", "sales_day"],
-        *["loc_name", "item_category_name", "major_category"],
-    )
-    rejected = rejected_sales(raw, run.shops, run.catalog, scope.threshold)
-    return append_to_tables(folder, sales=sales, rejected=rejected)["sales"]
+    return accepted_sales(append_to_table(folder, "sales", raw, route, write_routed))
 
 
 def stream_monthly_sales(
@@ -122,39 +125,28 @@ def stream_corrected_shop_totals(
 ) -> DataFrame:
     """Keep monthly shop totals right while the feed repeats, corrects and moves earlier sales.
 
-    A correction takes back what its record's earlier version added. Records and totals change
-    in one commit, so a batch that is repeated after a stop finds nothing new.
+    Each month that a batch touches is summed anew from its records, so a wrong value, however
+    large, leaves no trace once corrected. Records and totals change in one commit, so a batch that
+    is repeated after a stop finds nothing new.
     """
     run = Run(spark, data, scope)
     folder = run.publish(output, "stream_corrected_shop_totals")
     store = KeyedTables(folder, {"records": RECORD_KEY, "totals": _SHOP_MONTH})
-    feed = read_stream(run, "sales_feed", folder, n_batches).writeStream
-    catch_up(folder, totals=feed.foreachBatch(lambda rows, _: _correct(store, rows, scope.threshold)))
+    feed = read_stream(run, "sales_feed", folder, n_batches)
+    catch_up(folder, totals=for_each_batch(feed, lambda rows, _: _correct(store, rows, scope.threshold)))
     return store.get("totals", _SHOP_TOTALS).where(F.col("n_records") > 0)
 
 
 def _correct(store: KeyedTables, delivery: DataFrame, threshold: float) -> None:
-    corrections = Corrections.find(store.get("records", SALES_FEED), delivery)
-    if corrections is None:
-        return
-    adjustments = clean_sales(corrections.signed(), threshold).select(
-        "shop_id",
-        year_month(F.col("period")).alias("year_month"),
-        F.col("sign").alias("n_records"),
-        (F.col("sign") * F.col("item_cnt_day")).alias("units"),
-        F.lit(True).alias("is_changed"),
-    )
-    changed = (
-        adjustments.unionByName(store.get("totals", _SHOP_TOTALS), allowMissingColumns=True)
-        .groupBy(_SHOP_MONTH)
-        .agg(
-            F.sum("n_records").alias("n_records"),
-            F.sum("units").alias("units"),
-            F.bool_or("is_changed").alias("is_changed"),
-        )
-        .where("is_changed")
-    )
-    store.upsert(records=corrections.accepted, totals=changed.drop("is_changed"))
+    def clean(records: DataFrame) -> DataFrame:
+        return clean_sales(records, threshold).withColumn("year_month", year_month(F.col("period")))
+
+    def summarize(sales: DataFrame) -> DataFrame:
+        return sales.groupBy(_SHOP_MONTH).agg(F.count("*").alias("n_records"), F.sum("item_cnt_day").alias("units"))
+
+    if corrections := Corrections.find(store.get("records", SALES_FEED), delivery):
+        totals = corrections.restate(clean, summarize, _SHOP_MONTH).select(*_SHOP_MONTH, "feed.*")
+        store.upsert(records=corrections.accepted, totals=totals.fillna(0))
 
 
 def stream_request_scoring(
@@ -178,4 +170,4 @@ def stream_request_scoring(
     folder = run.publish(output, "stream_request_scoring", write)
     model = TrendModel(*(read_table(folder / name) for name in TrendModel._fields))
     requests = read_stream(run, "forecast_requests", folder, n_batches)
-    return append_to_tables(folder, answers=model.forecast(requests))["answers"]
+    return append_to_table(folder, "answers", requests, lambda batch: model.narrowed(batch).forecast(batch))

@@ -4,19 +4,22 @@ from __future__ import annotations
 
 import math
 import threading
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from shelfcast.operators.sizing import count_files
+from shelfcast.sources.csv_files import read_csv
 from shelfcast.sources.deliveries import write_deliveries
 from shelfcast.sources.keyed_tables import KeyedTables
+from shelfcast.sources.literals import small_table
 from shelfcast.sources.outputs import publish
-from shelfcast.sources.parquet import read_table
+from shelfcast.sources.parquet import read_table, write_table
 from shelfcast.sources.paths import SharedPath
 from shelfcast.sources.schemas import INPUTS
+from shelfcast.sources.scratch import short_lived_scratch
 from shelfcast.sources.tables import Tables, is_csv
 
 MAX_FILES_PER_BATCH = 2000
@@ -35,13 +38,13 @@ _SETTINGS_LOCK = threading.Lock()
 def read_stream(tables: Tables, name: str, folder: SharedPath, n_batches: int) -> DataFrame:
     """An input table as a stream of about ``n_batches`` batches, with its declared schema.
 
-    A folder of Parquet files is read in place, and files that land in it later are picked up by
-    the next run. Any other table is first cut into deliveries under the job's ``folder``.
+    A folder of Parquet or CSV files is read in place, and files that land in it later are picked up
+    by the next run. A table that is one file is first cut into deliveries under the job's ``folder``.
     """
     if n_batches < 1:
         raise ValueError(f"at least one batch is needed, got {n_batches}")
     source, rows, schema = tables.path(name), tables[name], INPUTS[name]
-    if is_csv(source) or not source.is_folder():
+    if not source.is_folder():
 
         def cut(draft: SharedPath) -> None:
             write_deliveries(tables[name], draft / name, n_batches)
@@ -49,8 +52,19 @@ def read_stream(tables: Tables, name: str, folder: SharedPath, n_batches: int) -
         source = publish(folder / "deliveries", cut, tables) / name
         rows = read_table(source)
     files_per_batch = min(math.ceil(count_files(rows) / n_batches), MAX_FILES_PER_BATCH)
-    reader = tables.spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch or 1)
-    return reader.parquet(str(source)).select(schema.names)
+    reader = tables.spark.readStream.option("maxFilesPerTrigger", files_per_batch or 1)
+    stream = read_csv(source, schema, reader) if is_csv(source) else reader.schema(schema).parquet(str(source))
+    return stream.select(schema.names)
+
+
+def for_each_batch(stream: DataFrame, process: Callable[[DataFrame, int], object]) -> DataStreamWriter:
+    """A writer that calls ``process`` with each batch and its number, and then frees its scratch tables."""
+
+    def process_and_release(batch: DataFrame, number: int) -> None:
+        with short_lived_scratch(batch.sparkSession):
+            process(batch, number)
+
+    return stream.writeStream.foreachBatch(process_and_release)
 
 
 def catch_up(folder: SharedPath, **writers: DataStreamWriter) -> None:
@@ -68,17 +82,28 @@ def catch_up(folder: SharedPath, **writers: DataStreamWriter) -> None:
             query.stop()
 
 
-def append_to_tables(folder: SharedPath, **streams: DataFrame) -> dict[str, DataFrame]:
-    """Append each stream to the Parquet table of its name, exactly once, and return the tables."""
-    writers = {
-        name: rows.writeStream.format("parquet").option("path", str(folder / name))
-        for name, rows in streams.items()
-    }
-    catch_up(folder, **writers)
-    return {
-        name: folder.spark.read.schema(rows.schema).parquet(str(folder / name))
-        for name, rows in streams.items()
-    }
+def append_to_table(
+    folder: SharedPath,
+    name: str,
+    stream: DataFrame,
+    transform: Callable[[DataFrame], DataFrame],
+    write: Callable[[DataFrame, SharedPath], object] = write_table,
+) -> DataFrame:
+    """Append each batch, transformed, to a Parquet table exactly once, and return the table.
+
+    A batch is an ordinary table, so its joins can be planned for its own size and hot keys. It is
+    committed as the folder ``batch=<number>``, which a batch that is repeated after a stop finds there.
+    """
+    table = folder / name
+
+    def append(batch: DataFrame, number: int) -> None:
+        if not (part := table / f"batch={number}").exists():
+            with part.staged() as draft:
+                write(transform(batch), draft)
+
+    catch_up(folder, **{name: for_each_batch(stream, append)})
+    nothing = transform(small_table(folder.spark, [], stream.schema))
+    return folder.spark.read.schema(nothing.schema).parquet(str(table)).drop("batch") if table.children() else nothing
 
 
 def upsert_to_table(

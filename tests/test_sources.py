@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from shelfcast import Month, Scope
+from shelfcast.operators.audit import accepted_sales, rejected_sales
 from shelfcast.plans.ingest import csv_export, sales_csv_ingest
 from shelfcast.plans.preparation import enriched_daily_sales
 from shelfcast.plans.requests import forecast_file_export
@@ -19,7 +20,14 @@ from shelfcast.sources.schemas import SchemaError
 from shelfcast.sources.scratch import materialize, scratch_folder
 from shelfcast.sources.tables import Tables
 from tests.inputs import SALES, SALES_FILES, odd_tables
-from tests.support import Stopped, assert_same_rows, stop_before_writing, tuples, write_inputs
+from tests.support import (
+    Stopped,
+    assert_matches_definition,
+    assert_same_rows,
+    stop_before_writing,
+    tuples,
+    write_inputs,
+)
 
 
 def files_in(folder: Path) -> dict[Path, int]:
@@ -48,10 +56,17 @@ def test_jobs_give_the_same_from_csv_as_from_parquet(spark, odd, tmp_path):
     assert_same_rows(from_csv, enriched_daily_sales(spark, odd))
 
 
+def test_names_make_an_exact_round_trip_through_csv(spark, tmp_path):
+    names = [None, "", " ", "two\nlines", "two\r\nlines\r", '"', '""', "a,b\\", "null", "#1"]
+    products = [(item, name, item or None) for item, name in enumerate(names)]
+    csv_export(spark, write_inputs(tmp_path / "in", products=products), str(tmp_path))
+    assert tuples(Tables(spark, f"{tmp_path}/csv_export")["products"]) == products
+
+
 def test_every_raw_row_is_either_stored_or_rejected(spark, odd, tmp_path):
     enriched_daily_sales(spark, odd, str(tmp_path))
-    stored = spark.read.parquet(f"{tmp_path}/enriched_daily_sales/sales")
-    rejected = spark.read.parquet(f"{tmp_path}/enriched_daily_sales/rejected")
+    routed = spark.read.parquet(f"{tmp_path}/enriched_daily_sales/sales")
+    stored, rejected = accepted_sales(routed), rejected_sales(routed)
     assert "term_мега" in stored.columns
     assert stored.count() + rejected.count() == len(odd_tables()["daily_sales"])
     assert ("31.04.2014", "bad_date") in tuples(rejected, "sale_date", "reason")
@@ -83,6 +98,22 @@ def test_single_csv_joins_many_ranges_in_order(spark, tmp_path, configure):
     assert [tuple(map(float, line.split(","))) for line in lines] == [(n, n / 7) for n in range(500)]
 
 
+def test_a_file_system_that_can_splice_joins_the_parts_itself(spark, tmp_path):
+    parts = [SharedPath(spark, f"{tmp_path}/{name}") for name in "abcd"]
+    for part, content in zip(parts, [b"one ", b"", b"two ", b"three"]):
+        part.write_bytes(content)
+    joined = SharedPath(spark, f"{tmp_path}/joined")
+    joined._fs = joined._fs.getRawFileSystem()
+    assert joined._can_splice()
+    joined.write_joined(parts)
+    assert (tmp_path / "joined").read_bytes() == b"one two three"
+
+
+def test_exported_lines_are_numbered_across_file_splits(spark, odd, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "40"})
+    assert_matches_definition(spark, forecast_file_export, odd)
+
+
 def test_export_without_requests_is_a_header(spark, tmp_path):
     assert forecast_file_export(spark, write_inputs(tmp_path / "in"), str(tmp_path)).isEmpty()
     assert (tmp_path / "forecast_file_export/forecast.csv").read_text() == "ID,item_cnt_month\n"
