@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.keys import PAIR
 from shelfcast.months import Month
+from shelfcast.operators.joins import ROWS_PER_SALT, HotKeys
+from shelfcast.operators.sizing import is_small, spread_if_small
+from shelfcast.sources.scratch import materialize
 
 
 def forward_fill(
@@ -33,23 +36,33 @@ def fill_days(sales: DataFrame, keys: Sequence[str] = PAIR) -> DataFrame:
     """Add a row of 0 units for each day without sales between a series' first and last day.
 
     ``is_filled`` marks the added rows. They, and sales without a price, take the price in force.
+    The table of days and their prices is built once, and serves both.
     """
-    date, price = F.col("sale_date"), F.col("item_price")
-    days = daily_prices(sales, keys)
-    next_date = F.lead(date).over(Window.partitionBy(*keys).orderBy(date))
+    date, price, day = F.col("sale_date"), F.col("item_price"), [*keys, "sale_date"]
+    days = sales.groupBy(day).agg(F.max(price).alias("in_force"), F.count_if(price.isNull()).alias("n_unpriced"))
+    gap = F.datediff(F.lead(date).over(Window.partitionBy(*keys).orderBy(date)), date) - 1
+    days = materialize(forward_fill(days.withColumn("gap", gap), ["in_force"], "sale_date", keys))
     added = (
-        days.withColumn("gap", F.datediff(next_date, date) - 1)
-        .where(F.col("gap") > 0)
+        spread_if_small(days.where(F.col("gap") > 0))
         .withColumn("step", F.explode(F.sequence(F.lit(1), "gap")))
-        .withColumns({"sale_date": F.date_add(date, "step"), "item_cnt_day": F.lit(0.0)})
+        .withColumns({"sale_date": F.date_add(date, "step"), "item_cnt_day": F.lit(0.0), "item_price": F.col("in_force")})
     )
-    repriced = sales.where(price.isNull()).drop("item_price").join(days, [*keys, "sale_date"])
 
     def layout(rows: DataFrame, is_filled: bool) -> DataFrame:
         return rows.select(*keys, date, "item_cnt_day", price, F.lit(is_filled).alias("is_filled"))
 
-    sold = layout(sales.where(price.isNotNull()), False).union(layout(repriced, False))
-    return sold.union(layout(added, True))
+    sold = _reprice(sales.select(*day, "item_cnt_day", price), materialize(days.where("n_unpriced > 0")), day)
+    return layout(sold, False).union(layout(added, True))
+
+
+def _reprice(sales: DataFrame, days: DataFrame, day: list[str]) -> DataFrame:
+    """Give unpriced sales their day's price ``in_force``. Priced ones are never shuffled."""
+    prices, price = days.select(*day, "in_force"), F.coalesce("item_price", "in_force")
+    if is_small(prices):
+        return sales.join(F.broadcast(prices), day, "left").withColumn("item_price", price)
+    crowded = HotKeys.counted(days, day, F.ceil(F.col("n_unpriced") / ROWS_PER_SALT))
+    repriced = crowded.join(sales.where(F.isnull("item_price")), prices).withColumn("item_price", price)
+    return sales.where(F.isnotnull("item_price")).unionByName(repriced.drop("in_force"))
 
 
 def fill_months(monthly: DataFrame, last: Month, keys: Sequence[str] = PAIR) -> DataFrame:
