@@ -1,4 +1,8 @@
-"""Training examples as cached blocks, and passes over them."""
+"""Training examples as cached blocks, and passes over them.
+
+Blocks are packed by a DataFrame shuffle and then held as an RDD. Training makes hundreds of short
+passes, and planning each as a query of its own would take longer than running it.
+"""
 
 from __future__ import annotations
 
@@ -10,7 +14,7 @@ from typing import Any, TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
+from pyspark import RDD, StorageLevel, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,8 +29,6 @@ _MANY_TASKS, _MAX_BLOCKS_PER_TASK = 8192, 32
 # No task, and no collection, combines more partial results than this.
 _FAN_IN = 16
 
-_PICKLED = "number int, payload binary"
-
 
 @dataclass(frozen=True)
 class Block:
@@ -61,6 +63,11 @@ def distinct_columns(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return matrix.take(firsts, axis=1), index
 
 
+def add_each(first: list, second: list) -> list:
+    """Combine the results of two blocks that each measured several sums."""
+    return [own + other for own, other in zip(first, second, strict=True)]
+
+
 class Blocks:
     """Blocks cached on the executors; leaving the ``with`` statement frees them.
 
@@ -69,8 +76,8 @@ class Blocks:
     change a block, so the lineage does not grow during training.
     """
 
-    def __init__(self, pickled: DataFrame, count: int) -> None:
-        self._pickled = pickled.persist()
+    def __init__(self, pickled: RDD[bytes], count: int) -> None:
+        self._pickled = pickled.persist(StorageLevel.MEMORY_AND_DISK)
         self.count = count
 
     @classmethod
@@ -85,7 +92,8 @@ class Blocks:
         ).withColumn("number", (F.col("draw") * count).cast("int"))
         tasks = placed.withColumn("task", (F.col("number") / per_task).cast("int"))
         spread = tasks.repartitionById(math.ceil(count / per_task), "task")
-        return cls(spread.groupBy("task", "number").applyInArrow(_pack, _PICKLED), count)
+        packed = spread.groupBy("task", "number").applyInArrow(_pack, "payload binary")
+        return cls(packed.rdd.map(lambda row: bytes(row.payload)), count)
 
     def __enter__(self) -> Blocks:
         return self
@@ -93,44 +101,51 @@ class Blocks:
     def __exit__(self, *exception: object) -> None:
         self._pickled.unpersist()
 
-    def map(self, convert: Callable[[Block], Block]) -> Blocks:
-        """Convert every block now, and cache the results as new blocks."""
-
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (_pickle(block.number, convert(block)) for block in _unpickle(batches))
+    def map(self, convert: Callable[[Block], Block], save_to: str | None = None) -> Blocks:
+        """Convert every block now, and cache the results as new blocks.
 
-        converted = Blocks(self._pickled.mapInArrow(run, _PICKLED), self.count)
-        converted._pickled.count()
+        With ``save_to`` they are also written to that new folder, and lost ones are read back from
+        there, so that repeated conversions leave no chain of lineage behind.
+        """
+        pickled = self._pickled.map(lambda payload: cloudpickle.dumps(convert(cloudpickle.loads(payload))))
+        if save_to:
+            pickled.saveAsPickleFile(save_to, batchSize=1)
+            return Blocks(pickled.context.pickleFile(save_to, minPartitions=1), self.count)
+        converted = Blocks(pickled, self.count)
+        pickled.count()
         return converted
 
-    def reduce(
-        self,
-        measure: Callable[[Block], T],
-        combine: Callable[[T, T], T],
-        only: Sequence[int] | None = None,
-    ) -> T | None:
-        """Measure all blocks, or ``only`` some, and combine the results; ``None`` without rows.
+    def reduce(self, measure: Callable[[Block], T], combine: Callable[[T, T], T]) -> T | None:
+        """Measure all blocks and combine the results; ``None`` without rows.
 
         Results are combined on the executors as a tree, always in block order.
         """
 
-        def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            blocks = _unpickle(batches)
+        def per_task(payloads: Iterable[bytes]) -> Iterator[tuple[int, bytes]]:
+            blocks = map(cloudpickle.loads, payloads)
             if first := next(blocks, None):
-                yield _pickle(first.number, reduce(combine, map(measure, blocks), measure(first)))
+                yield first.number, _compress(reduce(combine, map(measure, blocks), measure(first)))
 
-        def per_group(partials: pa.Table) -> pa.Table:
-            return pa.table(_pickle(min(partials["number"].to_pylist()), _fold(partials, combine)))
+        def per_group(partials: Iterable[tuple[int, bytes]]) -> tuple[int, bytes]:
+            return min(partials)[0], _compress(_fold(partials, combine))
 
-        chosen = self._pickled if only is None else self._pickled.where(F.col("number").isin(*only))
-        partials = chosen.mapInArrow(per_task, _PICKLED)
-        span = _blocks_per_task(self.count)
-        while self.count > span * _FAN_IN and (only is None or len(only) > _FAN_IN):
+        partials, span = self._pickled.mapPartitions(per_task), _blocks_per_task(self.count)
+        while self.count > span * _FAN_IN:
             span *= _FAN_IN
-            groups = partials.groupBy(F.floor(F.col("number") / span))
-            partials = groups.applyInArrow(per_group, _PICKLED)
-        results = partials.toArrow()
-        return _fold(results, combine) if results.num_rows else None
+            groups = partials.groupBy(lambda part, span=span: part[0] // span, math.ceil(self.count / span))
+            partials = groups.values().map(per_group)
+        results = partials.collect()
+        return _fold(results, combine) if results else None
+
+    def run(self, passes: Callable[[Callable], T]) -> T | None:
+        """Call a function that makes many passes, giving it the ``reduce`` to make them with.
+
+        A lone block has no partial results to exchange, so its task makes the same passes back to
+        back instead of being scheduled for each.
+        """
+        if self.count > 1:
+            return passes(self.reduce)
+        return self.reduce(lambda block: passes(lambda measure, _: measure(block)), lambda only, _: only)
 
 
 def _blocks_per_task(count: int) -> int:
@@ -143,17 +158,18 @@ def _pack(rows: pa.Table) -> pa.Table:
     number = columns.pop("number")[0].as_py()
     features = np.ascontiguousarray(as_matrix(columns.pop("features")))
     extras = {name: values.to_numpy(zero_copy_only=False) for name, values in columns.items()}
-    return pa.table(_pickle(number, Block(number, features, extras.pop("labels"), extras)))
+    return pa.table({"payload": [cloudpickle.dumps(Block(number, features, extras.pop("labels"), extras))]})
 
 
-def _pickle(number: int, value: object) -> pa.RecordBatch:
-    payload = pa.array([cloudpickle.dumps(value)], pa.binary())
-    return pa.record_batch({"number": pa.array([number], pa.int32()), "payload": payload})
+def _compress(value: object) -> bytes:
+    """Histograms are mostly zeros, so partial results travel compressed."""
+    pickled = cloudpickle.dumps(value)
+    return len(pickled).to_bytes(8) + pa.compress(pickled, "lz4_raw", asbytes=True)
 
 
-def _unpickle(batches: Iterable[pa.RecordBatch]) -> Iterator[Any]:
-    return (cloudpickle.loads(value.as_buffer()) for batch in batches for value in batch["payload"])
+def _decompress(payload: bytes) -> Any:
+    return cloudpickle.loads(pa.decompress(payload[8:], int.from_bytes(payload[:8]), "lz4_raw"))
 
 
-def _fold(partials: pa.Table, combine: Callable[[T, T], T]) -> T:
-    return reduce(combine, _unpickle(partials.sort_by("number").to_batches()))
+def _fold(partials: Iterable[tuple[int, bytes]], combine: Callable[[T, T], T]) -> T:
+    return reduce(combine, (_decompress(payload) for _, payload in sorted(partials)))

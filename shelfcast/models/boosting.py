@@ -1,64 +1,48 @@
-"""Gradient-boosted regression trees for squared error, with few passes over the examples.
+"""Gradient-boosted regression trees for squared error.
 
-Growing each tree level by level would cost a pass per level, some 800 for one model.
-Instead, a stage of many trees takes two passes:
-
-1. A few blocks, other ones each stage, boost on their own rows and propose the trees they grew.
-2. Every block sums the residuals in each proposed leaf, and counts the overlap of any two leaves.
-
-For squared error these sums tell exactly how any proposed tree changes the residuals of all the
-others. So each step takes the proposal that lowers the error of *all* training examples most,
-gives its leaves the mean residual of all of them, and knows both losses exactly.
+Every tree is grown from the current residuals of all training examples, one pass per level, so
+the model is the same however the examples are divided into blocks. Fits on the same examples
+share their passes. The blocks store each fit's residuals, refreshed every few trees, so a pass
+only has to apply the trees added since.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+import logging
+import math
+from collections.abc import Callable, Sequence
+from contextlib import ExitStack
+from dataclasses import dataclass, field, replace
 from functools import partial
-from operator import add
 
 import numpy as np
+from pyspark.sql import SparkSession
 
-from shelfcast.models.blocks import Block, Blocks, distinct_columns
-from shelfcast.models.trees import NO_CUT, BinnedExamples, Bins, Ensemble, best_cuts
-
-TREES_PER_STAGE = 50
-PROPOSING_BLOCKS = 4
-PROPOSED_LEAVES = 512
-
-_CHUNK_ROWS = 4096
-
-
-@dataclass
-class BoostedTrees:
-    """The trees added so far, and the mean squared errors of the scaled label after each."""
+from shelfcast.models.blocks import Block, add_each
+from shelfcast.models.trees import (
+    TEST_FOLD,
+    BinnedExamples,
+    Bins,
+    Ensemble,
+    Frontier,
+    Sapling,
+    in_steps,
+    leaves_of,
+)
+from shelfcast.sources.scratch import scratch_path
 
-    bins: Bins
-    n_leaves: int
-    mean: float = 0.0
-    n_training: int = 0
-    n_validation: int = 0
-    trees: list[np.ndarray] = field(default_factory=list)
-    leaf_values: list[np.ndarray] = field(default_factory=list)
-    training_mse: list[float] = field(default_factory=list)
-    validation_mse: list[float | None] = field(default_factory=list)
+# How many trees a lone fit adds before its residuals are stored anew. It never changes the model.
+TREES_PER_REFRESH = 64
 
-    def ensemble(self, n_trees: int | None = None) -> Ensemble:
-        """The model as it stood after ``n_trees`` trees; by default, after the last."""
-        trees = np.array(self.trees[:n_trees], int).reshape(-1, self.n_leaves - 1)
-        leaf_values = np.array(self.leaf_values[:n_trees]).reshape(-1, self.n_leaves)
-        return Ensemble(self.bins, self.mean, trees, leaf_values)
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Boosting:
     """Up to ``n_trees`` trees that start from the mean label, each shrunk by ``rate``.
 
-    With a ``patience``, the validation examples are set aside, and training stops once their
-    error is not at least ``tolerance`` below any of that many errors before it.
-
-    ``exact`` does without proposals and grows each tree from all examples, level by level. That
-    takes about a hundred times as many passes.
+    With a ``patience``, the validation examples that ``seed`` draws are set aside, and training
+    stops once their error is not at least ``tolerance`` below any of that many errors before it.
     """
 
     n_trees: int
@@ -67,7 +51,6 @@ class Boosting:
     seed: int = 0
     patience: int | None = None
     tolerance: float = 0.0001
-    exact: bool = False
 
     def __post_init__(self) -> None:
         if min(self.n_trees, self.max_depth) < 1 or not 0 < self.rate <= 1:
@@ -75,189 +58,193 @@ class Boosting:
         if self.patience is not None and self.patience < 1:
             raise ValueError(f"patience must be at least 1, got {self.patience}")
 
-    def fit(self, examples: BinnedExamples, held_out_fold: int | None = None) -> BoostedTrees:
-        """Boost on all examples outside ``held_out_fold``."""
-        blocks, fit = examples.blocks, BoostedTrees(examples.bins, 2**self.max_depth)
-        random = np.random.default_rng(self.seed)
-        while not self._is_finished(fit):
-            stage = _Stage(self, fit.ensemble(), held_out_fold)
-            proposals = stage.greedy_tree(blocks) if self.exact else stage.proposals(blocks, random)
-            trees = np.unique(proposals or [np.full(fit.n_leaves - 1, NO_CUT)], axis=0)
-            products = blocks.reduce(partial(stage.measure, trees), np.add)
-            parts = [] if products is None else [_LeafSums(part, fit.n_leaves) for part in products]
-            if not parts or not parts[0].n_rows:
-                break
-            self._add_trees(fit, trees, *(part for part in parts if part.n_rows))
-        return fit
-
-    def _add_trees(
-        self, fit: BoostedTrees, trees: np.ndarray, training: _LeafSums, validation: _LeafSums | None = None
-    ) -> None:
-        """Add a stage's trees, chosen from the proposed ``trees``, by their sums alone."""
-        parts = [training, validation] if validation else [training]
-        if not fit.trees:
-            fit.mean, fit.n_training = training.mean_residual, training.n_rows
-            fit.n_validation = validation.n_rows if validation else 0
-            for part in parts:
-                part.subtract(0, np.full(fit.n_leaves, fit.mean))
-        for _ in range(1 if self.exact else TREES_PER_STAGE):
-            best, mean_residuals = training.best_tree()
-            fit.trees.append(trees[best])
-            fit.leaf_values.append(self.rate * mean_residuals)
-            for part in parts:
-                part.subtract(best, fit.leaf_values[-1])
-            # The error cannot rise; this keeps rounding from saying otherwise.
-            fit.training_mse.append(min([training.mse, *fit.training_mse[-1:]]))
-            fit.validation_mse.append(validation.mse if validation else None)
-            if self._is_finished(fit):
-                return
-
-    def _is_finished(self, fit: BoostedTrees) -> bool:
-        if fit.n_validation and len(fit.trees) > self.patience:
-            *earlier, latest = fit.validation_mse[-self.patience - 1 :]
-            if latest + self.tolerance >= max(earlier):
-                return True
-        return len(fit.trees) >= self.n_trees
+    def fit(self, examples: BinnedExamples, held_out_fold: int = TEST_FOLD) -> BoostedTrees:
+        """Boost on all training examples outside ``held_out_fold``."""
+        return fit_together(examples, [(self, held_out_fold)])[0]
 
 
-class _LeafSums:
-    """The inner products of a constant 1, each proposed leaf's indicator, and the residual."""
+@dataclass
+class BoostedTrees:
+    """The trees added so far, and the mean squared errors of the scaled label after each.
 
-    def __init__(self, products: np.ndarray, n_leaves: int) -> None:
-        self._n_leaves = n_leaves
-        self._overlaps = products[:-1, :-1]
-        self._residuals = products[-1, :-1].copy()
-        self._squares = products[-1, -1]
-        self.n_rows = int(products[0, 0])
+    An error is ``None`` where there are no such examples.
+    """
 
-    @property
-    def mean_residual(self) -> float:
-        return float(self._residuals[0] / self.n_rows)
+    bins: Bins
+    n_leaves: int
+    mean: float = 0.0
+    n_training: int = 0
+    n_validation: int = 0
+    n_held_out: int = 0
+    trees: list[list[int]] = field(default_factory=list)
+    leaf_values: list[np.ndarray] = field(default_factory=list)
+    training_mse: list[float] = field(default_factory=list)
+    validation_mse: list[float | None] = field(default_factory=list)
+    held_out_mse: list[float | None] = field(default_factory=list)
 
-    @property
-    def mse(self) -> float:
-        return float(max(self._squares, 0) / self.n_rows)
+    def ensemble(self, n_trees: int | None = None) -> Ensemble:
+        """The model as it stood after ``n_trees`` trees; by default, after the last."""
+        trees = np.array(self.trees[:n_trees], int).reshape(-1, self.n_leaves - 1)
+        leaf_values = np.array(self.leaf_values[:n_trees]).reshape(-1, self.n_leaves)
+        return Ensemble(self.bins, self.mean, trees, leaf_values)
 
-    def best_tree(self) -> tuple[int, np.ndarray]:
-        """The proposal that explains most of the residuals, and its leaves' mean residuals."""
-        sums = self._residuals[1:].reshape(-1, self._n_leaves)
-        sizes = self._overlaps[0, 1:].reshape(sums.shape)
-        means = sums / np.maximum(sizes, 1)
-        best = int((means * sums).sum(axis=1).argmax())
-        return best, means[best]
 
-    def subtract(self, tree: int, values: np.ndarray) -> None:
-        """Take ``values`` off the residuals in the leaves of a proposal."""
-        leaves = slice(1 + tree * self._n_leaves, 1 + (tree + 1) * self._n_leaves)
-        self._squares += values @ (values * self._overlaps[0, leaves] - 2 * self._residuals[leaves])
-        self._residuals -= values @ self._overlaps[leaves]
+def fit_together(examples: BinnedExamples, wanted: Sequence[tuple[Boosting, int]]) -> list[BoostedTrees]:
+    """Fit each of several settings without its fold, all in the same passes."""
+    fits = _start(examples, wanted)
+    stored, spark = examples.blocks, SparkSession.active()
+    with ExitStack() as in_use:
+        while active := [fit for fit in fits.values() if not fit.is_finished]:
+            if any(fit.residuals.pending for fit in active):
+                with in_use.pop_all():
+                    folder = in_use.enter_context(scratch_path(spark))
+                    refresh = partial(_store_residuals, [fit.residuals for fit in active])
+                    stored = in_use.enter_context(stored.map(refresh, save_to=str(folder)))
+                for fit in active:
+                    fit.residuals = replace(fit.residuals, pending=())
+            n_trees = math.ceil(TREES_PER_REFRESH / math.sqrt(len(active)))
+            for fit in stored.run(partial(_add_trees, active, n_trees)):
+                fits[fit.residuals.name] = fit
+                losses = list(enumerate(fit.model.training_mse, start=1))
+                for number, loss in losses[-len(fit.residuals.pending) :]:
+                    log.info("%s, tree %d: training MSE %.6g", fit.residuals.name, number, loss)
+    return [fit.model for fit in fits.values()]
 
 
 @dataclass(frozen=True)
-class _Stage:
-    """The passes of one stage, which all see the residuals of the same ``ensemble``."""
-
-    settings: Boosting
-    ensemble: Ensemble
-    held_out_fold: int | None
-
-    def proposals(self, blocks: Blocks, random: np.random.Generator) -> list[np.ndarray] | None:
-        """The trees that a few randomly drawn blocks grow."""
-        chosen = random.choice(blocks.count, min(PROPOSING_BLOCKS, blocks.count), replace=False)
-        return blocks.reduce(partial(self._propose, len(chosen)), add, only=sorted(chosen.tolist()))
-
-    def greedy_tree(self, blocks: Blocks) -> list[np.ndarray] | None:
-        """As the only proposal, the tree whose every split is the best one for all examples."""
-        tree = np.empty(0, int)
-        for _ in range(self.settings.max_depth):
-            sums = blocks.reduce(partial(self._leaf_cut_sums, tree), np.add)
-            if sums is None:
-                return None
-            tree = np.append(tree, best_cuts(*sums))
-        return [tree]
-
-    def _leaf_cut_sums(self, tree: np.ndarray, block: Block) -> np.ndarray:
-        bins, (codes, residuals) = self.ensemble.bins, self._parts(block)[0]
-        return _TreeGrower(bins, codes).cut_sums(bins.leaves(codes, tree), len(tree) + 1, residuals)
-
-    def _propose(self, n_proposers: int, block: Block) -> list[np.ndarray]:
-        """Boost on this block alone, covering the stage's distance in fewer, longer steps."""
-        codes, residuals = self._parts(block)[0]
-        if not len(residuals):
-            return []
-        depth = self.settings.max_depth
-        n_trees = int(np.clip(PROPOSED_LEAVES // (n_proposers * 2**depth), 2, TREES_PER_STAGE))
-        rate = min(self.settings.rate * TREES_PER_STAGE / n_trees, 1.0)
-        grower, trees = _TreeGrower(self.ensemble.bins, codes), []
-        for _ in range(n_trees):
-            tree, leaves = grower.grow(residuals, depth)
-            means = np.bincount(leaves, residuals) / np.maximum(np.bincount(leaves), 1)
-            residuals = residuals - rate * means[leaves]
-            trees.append(tree)
-        return trees
-
-    def measure(self, trees: np.ndarray, block: Block) -> np.ndarray:
-        """The products that ``_LeafSums`` reads, for training and any validation examples."""
-        return np.array([self._products(trees, *part) for part in self._parts(block)])
-
-    def _parts(self, block: Block) -> list[tuple[np.ndarray, np.ndarray]]:
-        residuals = block.labels - self.ensemble.predict_binned(block.features)
-        used, aside = block.extras["fold"] != self.held_out_fold, block.extras["is_validation"]
-        parts = [used] if self.settings.patience is None else [used & ~aside, used & aside]
-        return [(block.features.compress(rows, axis=1), residuals[rows]) for rows in parts]
-
-    def _products(self, trees: np.ndarray, codes: np.ndarray, residuals: np.ndarray) -> np.ndarray:
-        """Most examples share all their leaves with many others, and are counted together."""
-        leaves, index = distinct_columns(np.array([self.ensemble.bins.leaves(codes, tree) for tree in trees]))
-        counts, sums = np.bincount(index).astype(np.float32), np.bincount(index, residuals)
-        n_leaves = trees.shape[1] + 1
-        numbers = np.arange(n_leaves, dtype=leaves.dtype)[:, None]
-        products = np.zeros((len(trees) * n_leaves + 2,) * 2)
-        for start in range(0, len(counts), _CHUNK_ROWS):
-            chunk = slice(start, start + _CHUNK_ROWS)
-            indicators = np.ones((len(products) - 1, len(counts[chunk])), np.float32)
-            indicators[1:] = (leaves[:, None, chunk] == numbers).reshape(-1, indicators.shape[1])
-            products[:-1, :-1] += (indicators * counts[chunk]) @ indicators.T
-        by_leaf = [np.bincount(row, sums, n_leaves) for row in leaves]
-        products[-1] = np.concatenate([[residuals.sum()], *by_leaf, [residuals @ residuals]])
-        return products
-
-
-class _TreeGrower:
-    """Grows greedy trees on one block. It visits only values outside a feature's commonest bin."""
-
-    def __init__(self, bins: Bins, codes: np.ndarray) -> None:
-        self._bins, self._codes = bins, codes
-        ends = np.cumsum([len(values) + 1 for values in bins.thresholds])
-        self._starts, self._n_slots = np.append(0, ends[:-1]), ends[-1]
-        commonest = np.array([np.bincount(row, minlength=1).argmax() for row in codes], np.uint8)
-        features, self._rows = np.nonzero(codes != commonest[:, None])
-        self._slots = self._starts[features] + codes[features, self._rows]
-        self._skipped_slots = self._starts + commonest
-        self._cut_slots = (self._starts[bins.feature] + bins.bin)[:-1]
-        self._last_slots = ends[bins.feature[:-1]] - 1
-
-    def grow(self, residuals: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-        """A tree, and the leaf of each example."""
-        nodes, levels = np.zeros(len(residuals), int), []
-        for level in range(depth):
-            levels.append(best_cuts(*self.cut_sums(nodes, 2**level, residuals)))
-            nodes = self._bins.descend(self._codes, nodes, levels[-1])
-        return np.concatenate(levels), nodes
-
-    def cut_sums(self, nodes: np.ndarray, n_nodes: int, residuals: np.ndarray) -> np.ndarray:
-        """The counts and residual sums that ``best_cuts`` reads, for examples in the given nodes."""
-        cells = (nodes * self._n_slots)[self._rows] + self._slots
-        counts = self._right_sums(cells, None, np.bincount(nodes, None, n_nodes))
-        sums = self._right_sums(cells, residuals[self._rows], np.bincount(nodes, residuals, n_nodes))
-        return np.array([counts, sums])
-
-    def _right_sums(
-        self, cells: np.ndarray, values: np.ndarray | None, totals: np.ndarray
-    ) -> np.ndarray:
-        totals = totals[:, None]
-        slots = np.bincount(cells, values, len(totals) * self._n_slots).astype(float)
-        slots = slots.reshape(len(totals), -1)
-        slots[:, self._skipped_slots] = totals - np.add.reduceat(slots, self._starts, axis=1)
-        running = slots.cumsum(axis=1)
-        return np.hstack([running[:, self._last_slots] - running[:, self._cut_slots], totals])
+class _Residuals:
+    """All that a task needs of one fit: which examples it uses, and how to get their residuals."""
+
+    name: str
+    held_out_fold: int
+    validates: bool
+    mean: float = 0.0
+    pending: tuple[tuple[np.ndarray, np.ndarray], ...] = ()
+
+    def parts(self, block: Block) -> list[np.ndarray]:
+        """Masks of the training, validation and held-out examples."""
+        folds, aside = block.extras["fold"], block.extras["is_validation"] & self.validates
+        used = (folds != self.held_out_fold) & (folds != TEST_FOLD)
+        return [used & ~aside, used & aside, folds == self.held_out_fold]
+
+    def of(self, block: Block, rows: np.ndarray | slice, codes: np.ndarray) -> np.ndarray:
+        """The current residuals of some rows, whose features are ``codes``."""
+        residuals = block.extras[self.name][rows] if self.name in block.extras else block.labels[rows] - self.mean
+        for splits, leaf_values in self.pending:
+            residuals = residuals - leaf_values.take(leaves_of(codes, splits))
+        return residuals
+
+
+@dataclass
+class _Fit:
+    """A fit under way. ``root`` is the histogram of its current residuals, once measured."""
+
+    n_trees: int
+    rate: float
+    patience: int | None
+    tolerance: float
+    label_step: float
+    model: BoostedTrees
+    residuals: _Residuals
+    root: np.ndarray | None = None
+
+    @property
+    def is_finished(self) -> bool:
+        model = self.model
+        if model.n_validation and len(model.trees) > self.patience:
+            *earlier, latest = model.validation_mse[-self.patience - 1 :]
+            if latest + self.tolerance >= max(earlier):
+                return True
+        return len(model.trees) >= self.n_trees or not model.n_training
+
+    def add(self, tree: Sapling) -> None:
+        counts, sums = tree.totals[-1].T
+        leaf_values = in_steps(self.rate * sums / np.maximum(counts, 1), self.label_step)
+        self.model.trees.append(tree.cuts)
+        self.model.leaf_values.append(leaf_values)
+        added = self.model.bins.splits[tree.cuts], leaf_values
+        self.residuals = replace(self.residuals, pending=(*self.residuals.pending, added))
+
+    def record(self, squared_errors: np.ndarray) -> None:
+        model = self.model
+        sizes = model.n_training, model.n_validation, model.n_held_out
+        training, validation, held_out = (
+            error / size if size else None for error, size in zip(squared_errors.tolist(), sizes)
+        )
+        # The error cannot rise; this keeps rounding from saying otherwise.
+        model.training_mse.append(min([training, *model.training_mse[-1:]]))
+        model.validation_mse.append(validation)
+        model.held_out_mse.append(held_out)
+
+
+def _start(examples: BinnedExamples, wanted: Sequence[tuple[Boosting, int]]) -> dict[str, _Fit]:
+    """Count each fit's examples and find its mean label."""
+    views = [
+        _Residuals(f"fit {number}", fold, settings.patience is not None)
+        for number, (settings, fold) in enumerate(wanted, start=1)
+    ]
+
+    def count(block: Block) -> np.ndarray:
+        masks = np.array([view.parts(block) for view in views])
+        return np.column_stack([masks.sum(axis=2), masks[:, 0] @ block.labels])
+
+    counted, fits = examples.blocks.reduce(count, np.add), {}
+    for number, ((settings, _), view) in enumerate(zip(wanted, views)):
+        *sizes, total = np.zeros(4) if counted is None else counted[number]
+        mean = float(in_steps(total / max(sizes[0], 1), examples.label_step))
+        model = BoostedTrees(examples.bins, 2**settings.max_depth, mean, *map(int, sizes))
+        limits = settings.n_trees, settings.rate, settings.patience, settings.tolerance
+        fits[view.name] = _Fit(*limits, examples.label_step, model, replace(view, mean=mean))
+    return fits
+
+
+def _add_trees(fits: list[_Fit], n_trees: int, run_pass: Callable) -> list[_Fit]:
+    """Add up to ``n_trees`` trees to each fit, growing one tree of every fit at a time."""
+
+    def measure(growing: list[tuple[_Fit, Sapling]]) -> zip:
+        questions = [(fit.residuals, tree.frontier()) for fit, tree in growing]
+        answers = run_pass(partial(_measure, questions), add_each)
+        return zip(growing, answers[::2], answers[1::2])
+
+    def measure_roots(chosen: list[_Fit]) -> None:
+        for (fit, _), histogram, squared_errors in measure([(fit, Sapling(fit.model.bins)) for fit in chosen]):
+            fit.root = histogram
+            if fit.model.trees:
+                fit.record(squared_errors)
+
+    if new := [fit for fit in fits if fit.root is None]:
+        measure_roots(new)
+    for _ in range(n_trees):
+        if not (growing := [(fit, Sapling(fit.model.bins)) for fit in fits if not fit.is_finished]):
+            break
+        for fit, tree in growing:
+            tree.grow(fit.root)
+        while shallow := [(fit, tree) for fit, tree in growing if 2**tree.depth < fit.model.n_leaves]:
+            for (_, tree), histograms, _ in measure(shallow):
+                tree.grow(histograms)
+        for fit, tree in growing:
+            fit.add(tree)
+        measure_roots([fit for fit, _ in growing])
+    return fits
+
+
+def _measure(questions: list[tuple[_Residuals, Frontier]], block: Block) -> list[np.ndarray]:
+    """For each fit, the histograms of its frontier and then, at a root, its three squared errors."""
+    answers = []
+    for residuals, frontier in questions:
+        parts, squared_errors = residuals.parts(block), np.zeros(3)
+        rows, pairs = frontier.select(block.features, parts[0])
+        codes = block.features.take(rows, axis=1)
+        if len(frontier.splits):
+            values = residuals.of(block, rows, codes)
+        else:
+            of_all = residuals.of(block, slice(None), block.features)
+            values, squared_errors = of_all[rows], np.array(parts) @ of_all**2
+        answers += [frontier.histograms(codes, pairs, None, values), squared_errors]
+    return answers
+
+
+def _store_residuals(fits: list[_Residuals], block: Block) -> Block:
+    marks = {name: block.extras[name] for name in ("fold", "is_validation")}
+    current = {residuals.name: residuals.of(block, slice(None), block.features) for residuals in fits}
+    return replace(block, extras=marks | current)

@@ -1,8 +1,4 @@
-"""Regression forests, grown level by level with one pass over the examples per level.
-
-A pass sums, for every tree at once, the bootstrap weight and the labels on the right of every
-cut. That is a matrix product, which makes hundreds of shallow trees cheap.
-"""
+"""Regression forests, grown level by level. One pass over the examples serves many trees."""
 
 from __future__ import annotations
 
@@ -12,12 +8,11 @@ from functools import partial
 
 import numpy as np
 
-from shelfcast.models.blocks import Block
-from shelfcast.models.trees import NO_CUT, BinnedExamples, Bins, Ensemble, best_cuts
+from shelfcast.models.blocks import Block, add_each
+from shelfcast.models.trees import TEST_FOLD, BinnedExamples, Bins, Ensemble, Frontier, Sapling
 
-# Trees are grown in groups whose sums stay below this size.
+# Trees are grown in groups whose histograms stay below this size.
 _MAX_SUMS_BYTES = 32 << 20
-_CHUNK_ROWS = 1024
 
 # Drawing how often each example is used from Poisson(1) bootstraps without seeing other blocks.
 _POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(12)])
@@ -50,82 +45,49 @@ class Forest:
         if min(self.n_trees, self.max_depth) < 1:
             raise ValueError(f"a forest needs at least one tree with one split, got {self}")
 
-    def fit(self, examples: BinnedExamples, held_out_fold: int | None = None) -> GrownForest:
-        """Grow the trees on all examples outside ``held_out_fold``."""
-        bytes_per_tree = 16 * len(examples.bins.bin) * 2 ** max(self.max_depth - 2, 0)
-        per_group = max(_MAX_SUMS_BYTES // bytes_per_tree, 1)
-        groups = [
-            self._grow(examples, held_out_fold, first, min(per_group, self.n_trees - first))
-            for first in range(0, self.n_trees, per_group)
+    def fit(self, examples: BinnedExamples, held_out_fold: int = TEST_FOLD) -> GrownForest:
+        """Grow the trees on all training examples outside ``held_out_fold``."""
+        bytes_per_tree = 16 * len(examples.bins.splits) * 2 ** max(self.max_depth - 2, 0)
+        per_group, numbers = max(_MAX_SUMS_BYTES // bytes_per_tree, 1), range(self.n_trees)
+        grown = [
+            (tree.cuts, *_node_means(tree))
+            for first in numbers[::per_group]
+            for tree in self._grow(examples, held_out_fold, numbers[first : first + per_group])
         ]
-        trees, *means = map(np.concatenate, zip(*groups))
-        return GrownForest(examples.bins, trees, means)
-
-    def _grow(
-        self, examples: BinnedExamples, held_out_fold: int | None, first: int, n_trees: int
-    ) -> list[np.ndarray]:
-        """One group of trees, followed by their node means on each level."""
-
-        def measure(trees: np.ndarray) -> np.ndarray:
-            per_block = partial(_node_sums, examples.bins, trees, (self.seed, first), held_out_fold)
-            sums = examples.blocks.reduce(per_block, partial(np.add, dtype=float))
-            return _no_sums(examples.bins, trees) if sums is None else sums.astype(float)
-
-        trees = np.empty((n_trees, 0), int)
-        sums = measure(trees)
-        weight, total = sums[..., -1]
-        means = [_means(weight, total, total.sum() / max(weight.sum(), 1))]
+        trees, *means = map(np.array, zip(*grown))
+        # A tree whose resample is empty knows nothing, and follows the others.
+        fallback = 0.0 if np.isnan(means[0]).all() else np.nanmean(means[0])
+        return GrownForest(examples.bins, trees, [np.nan_to_num(level, nan=fallback) for level in means])
+
+    def _grow(self, examples: BinnedExamples, held_out_fold: int, numbers: range) -> list[Sapling]:
+        trees = {number: Sapling(examples.bins) for number in numbers}
         for level in range(self.max_depth):
-            if level:
-                sums = _children(sums, measure(trees))
-            cuts = best_cuts(*sums)
-            trees = np.hstack([trees, cuts])
-            right = np.take_along_axis(sums, cuts[None, ..., None], -1)[..., 0] * (cuts != NO_CUT)
-            means.append(_means(*_children(sums[..., -1], right), means[-1].repeat(2, axis=1)))
-        return [trees, *means]
-
-
-def _means(weights: np.ndarray, totals: np.ndarray, if_empty: np.ndarray) -> np.ndarray:
-    return np.where(weights > 0, totals / np.maximum(weights, 1), if_empty)
-
-
-def _children(parents: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The sums of the next level's nodes: a left child has what its right sibling has not."""
-    children = right.repeat(2, axis=2)
-    children[:, :, ::2] = parents - right
-    return children
-
-
-def _no_sums(bins: Bins, trees: np.ndarray) -> np.ndarray:
-    return np.zeros((2, len(trees), max((trees.shape[1] + 1) // 2, 1), len(bins.bin)))
-
-
-def _node_sums(
-    bins: Bins, trees: np.ndarray, seed: tuple[int, int], held_out_fold: int | None, block: Block
-) -> np.ndarray:
-    """Weights and label sums by tree, node and cut, for the roots or the newest right children."""
-    used = block.extras["fold"] != held_out_fold
-    codes, labels = block.features[:, used], block.labels[used].astype(np.float32)
-    random = np.random.default_rng([*seed, block.number])
-    poisson = np.searchsorted(_POISSON_CDF, np.arange(0.5, 2**16) / 2**16).astype(np.float32)
-    sums = _no_sums(bins, trees)
-    for start in range(0, len(labels), _CHUNK_ROWS):
-        rows = slice(start, start + _CHUNK_ROWS)
-        goes_right = codes[bins.feature, rows] > bins.bin[:, None]
-        counted = goes_right.astype(np.float32)
-        counted[-1] = 1
-        weights = poisson.take(random.integers(2**16, size=(len(trees), counted.shape[1]), dtype="u2"))
-        for node, inside in enumerate(_measured_nodes(trees, goes_right)):
-            node_weights = weights * inside
-            sums[0, :, node] += node_weights @ counted.T
-            sums[1, :, node] += (node_weights * labels[rows]) @ counted.T
-    return sums.astype(np.float32)
-
-
-def _measured_nodes(trees: np.ndarray, goes_right: np.ndarray) -> list[np.ndarray]:
-    """Which examples lie in each tree's root or, once it has cuts, its deepest right children."""
-    inside = [np.True_]
-    for node, cuts in enumerate(trees.T):
-        right = goes_right[cuts]
-        inside += [inside[node] & ~right, inside[node] & right]
-    return inside[trees.shape[1] + 1 :: 2] or inside
+            frontiers = {number: tree.frontier() for number, tree in trees.items()}
+            measured = examples.blocks.reduce(partial(_measure, frontiers, self.seed, held_out_fold), add_each)
+            nothing = np.zeros((2 ** max(level - 1, 0), 2, len(examples.bins.splits)))
+            for tree, histograms in zip(trees.values(), measured or [nothing] * len(trees)):
+                tree.grow(histograms)
+        return list(trees.values())
+
+
+def _node_means(tree: Sapling) -> list[np.ndarray]:
+    """The mean label of every node, level by level. An empty node takes its parent's."""
+    means = []
+    for weights, sums in (level.T for level in tree.totals):
+        inherited = means[-1].repeat(2) if means else np.nan
+        means.append(np.where(weights > 0, sums / np.maximum(weights, 1), inherited))
+    return means
+
+
+def _measure(frontiers: dict[int, Frontier], seed: int, held_out_fold: int, block: Block) -> list[np.ndarray]:
+    """The histograms of each tree's frontier, over this block's part of that tree's resample."""
+    is_used = ~np.isin(block.extras["fold"], [held_out_fold, TEST_FOLD])
+    poisson = np.searchsorted(_POISSON_CDF, np.arange(0.5, 2**16) / 2**16).astype(np.uint8)
+    histograms = []
+    for number, frontier in frontiers.items():
+        random = np.random.default_rng([seed, number, block.number])
+        uses = poisson.take(random.integers(2**16, size=len(is_used), dtype=np.uint16))
+        rows, pairs = frontier.select(block.features, is_used & (uses > 0))
+        codes, weights = block.features.take(rows, axis=1), uses[rows].astype(float)
+        histograms.append(frontier.histograms(codes, pairs, weights, weights * block.labels[rows]))
+    return histograms

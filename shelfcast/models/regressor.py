@@ -35,8 +35,8 @@ class Design:
     """The columns of a table of examples: what identifies one, predicts and is predicted.
 
     ``indicators`` maps a column of level numbers, from 1, to its number of levels. It stands for
-    one 0/1 feature per level, which is spelled out only inside tasks, so that shuffled rows stay
-    narrow. Those features are left unscaled, as scaling cannot change a split on two values.
+    one 0/1 feature per level. Trees split on a level directly, so those features are never spelled
+    out, nor scaled, as scaling cannot change a split on two values.
     """
 
     keys: list[str]
@@ -54,12 +54,6 @@ class Design:
         parts = [scaler.vector(self.features), *(F.array(name) for name in self.indicators)]
         return F.concat(*parts).cast(f"array<{input_type}>")
 
-    def expand(self, inputs: np.ndarray) -> np.ndarray:
-        """Turn a matrix of ``inputs`` into one with a row per feature."""
-        numeric, levels = np.split(inputs, [len(self.features)])
-        flags = [row == np.arange(1, n + 1)[:, None] for row, n in zip(levels, self.indicators.values())]
-        return np.vstack([numeric, *flags])
-
 
 @dataclass(frozen=True)
 class Regressor:
@@ -75,7 +69,7 @@ class Regressor:
 
         @F.arrow_udf("double")
         def predict(vectors: pa.Array) -> pa.Array:
-            return pa.array(model.predict(design.expand(as_matrix(vectors))), pa.float64())
+            return pa.array(model.predict(as_matrix(vectors)), pa.float64())
 
         return self.scaler.restored(predict(design.inputs(self.scaler, model.input_type)), design.label)
 

@@ -1,61 +1,171 @@
-"""What forests and boosting share: binned examples, the choice of a split, and scoring."""
+"""What forests and boosting share: binned examples, growing trees from histograms, and scoring.
+
+A tree grows one level per pass. Every block sums its examples by node and bin, the sums of all
+blocks are added up, and each node takes the split that is best for all of its examples.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import ClassVar
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfcast.functions.numbers import random_group, uniform_draw
-from shelfcast.models.blocks import Blocks, block_count
+from shelfcast.models.blocks import Block, Blocks, block_count
 from shelfcast.models.regressor import Design, Regressor
+from shelfcast.operators.encoding import MAX_LEVELS
 from shelfcast.operators.scaling import Scaler
 
-MAX_BINS = 64
 N_FOLDS = 5
 VALIDATION_SHARE = 0.1
-BLOCK_ROWS = (4_000, 100_000)
+
+# The fold of the examples that are only scored, and that no fit may learn from.
+TEST_FOLD = 0
 
 # The cut of a node that is not split. It sends every example to the left.
-NO_CUT = -1
+NO_CUT = 0
+
+_LABEL_BITS = 35
 
 _Summary = tuple[np.ndarray, np.ndarray]
 
 
+@dataclass(frozen=True)
+class Binning:
+    """How finely trees may split, and how many examples a task holds.
+
+    A feature with up to ``max_bins`` distinct values can be split between any two of them, so by
+    default units and some 65,000 ids are resolved exactly. A pass returns 16 bytes per bin and
+    node. A location or category may have ``max_levels`` levels. ``block_rows`` gives the usual
+    least and most examples in a block.
+    """
+
+    max_bins: int = 65_536
+    max_levels: int = MAX_LEVELS
+    block_rows: Sequence[int] = (20_000, 100_000)
+
+    def __post_init__(self) -> None:
+        if self.max_bins < 2:
+            raise ValueError(f"a split needs two bins, got {self.max_bins}")
+
+
 class Bins:
-    """The candidate splits. Cut ``k`` sends bins of ``feature[k]`` above ``bin[k]`` to the right.
+    """The candidate splits, one *cut* per bin. A tree is the cut of each inner node, level by level.
 
-    A tree is an array with the cut of each inner node, level by level.
+    The cut of a number's bin sends that bin and all higher ones to the right. The cut of a level
+    sends that level alone, as a split on its indicator would. A feature's first bin sends nothing.
     """
 
-    def __init__(self, thresholds: list[np.ndarray]) -> None:
-        self.thresholds = thresholds
-        cuts = [(no, k) for no, values in enumerate(thresholds) for k in range(len(values))]
-        features, bins = zip(*cuts, (0, MAX_BINS))
-        self.feature, self.bin = np.array(features), np.array(bins, np.uint8)
+    def __init__(self, thresholds: list[np.ndarray], n_levels: Sequence[int] = ()) -> None:
+        self.thresholds = [*thresholds, *(np.arange(count) + 0.5 for count in n_levels)]
+        self.sizes = np.array([len(values) + 1 for values in self.thresholds])
+        feature = np.repeat(np.arange(len(self.sizes)), self.sizes)
+        first = np.concatenate([np.arange(size) for size in self.sizes])
+        n_sent = np.where(feature < len(thresholds), self.sizes[feature] - first, 1) * (first > 0)
+        # Per cut: its feature, the first bin that goes right and how many do.
+        self.splits = np.column_stack([feature, first, n_sent])
+        self._ends = np.arange(len(feature)) + n_sent
 
     def encode(self, features: np.ndarray) -> np.ndarray:
         """Replace each value by the number of its bin."""
-        rows = zip(self.thresholds, features)
-        return np.array([np.searchsorted(*row).astype(np.uint8) for row in rows])
-
-    def descend(self, codes: np.ndarray, nodes: np.ndarray, cuts: np.ndarray) -> np.ndarray:
-        """Move examples from their nodes on one level, which has ``cuts``, to the next level."""
-        goes_right = np.zeros(len(nodes), bool)
-        for node, cut in enumerate(cuts):
-            goes_right |= (nodes == node) & (codes[self.feature[cut]] > self.bin[cut])
-        return 2 * nodes + goes_right
+        code = np.min_scalar_type(self.sizes.max() - 1)
+        return np.array([np.searchsorted(*row).astype(code) for row in zip(self.thresholds, features)])
 
     def leaves(self, codes: np.ndarray, tree: np.ndarray) -> np.ndarray:
         """The leaf that each example reaches, numbered from the left."""
-        nodes = np.zeros(codes.shape[1], np.min_scalar_type(len(tree)))
-        for level in range(len(tree).bit_length()):
-            nodes = self.descend(codes, nodes, tree[2**level - 1 : 2 ** (level + 1) - 1])
-        return nodes
+        return leaves_of(codes, self.splits[tree])
+
+    def best_cut(self, histogram: np.ndarray) -> tuple[int, np.ndarray]:
+        """The cut that lowers a node's squared error most, and its children's weights and sums.
+
+        The rows of ``histogram`` are the node's weight and label sum in each bin.
+        """
+        running = np.cumulative_sum(histogram, axis=1, include_initial=True)
+        weight, total = whole = running[:, self.sizes[0]]
+        weights, sums = right = running.take(self._ends, axis=1) - running[:, :-1]
+        balance = weights * (weight - weights)
+        cut = int(((sums * weight - total * weights) ** 2 / np.where(balance > 0, balance, np.inf)).argmax())
+        return cut, np.array([whole - right[:, cut], right[:, cut]])
+
+
+def leaves_of(codes: np.ndarray, splits: np.ndarray) -> np.ndarray:
+    """The leaf that each example reaches in the tree with these rows of ``Bins.splits``."""
+    nodes = np.zeros(codes.shape[1], np.min_scalar_type(len(splits)))
+    for level in range(len(splits).bit_length()):
+        goes_right = np.zeros(len(nodes), bool)
+        for node, (feature, first, n_sent) in enumerate(splits[2**level - 1 : 2 ** (level + 1) - 1].tolist()):
+            if n_sent:
+                # Codes are unsigned, so those below the first wrap around to large numbers.
+                goes_right |= (nodes == node) & (codes[feature] - first < n_sent)
+        nodes = 2 * nodes + goes_right
+    return nodes
+
+
+@dataclass(frozen=True)
+class Frontier:
+    """What a pass measures for one tree: of each two sibling leaves, the one that ``is_asked``."""
+
+    sizes: np.ndarray
+    splits: np.ndarray
+    is_asked: np.ndarray
+
+    def select(self, codes: np.ndarray, is_used: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The used examples in the asked leaves, and the number of each one's pair of leaves."""
+        leaves = leaves_of(codes, self.splits)
+        rows = np.flatnonzero(self.is_asked.take(leaves) & is_used)
+        return rows, leaves[rows].astype(int) >> 1
+
+    def histograms(
+        self, codes: np.ndarray, pairs: np.ndarray, weights: np.ndarray | None, values: np.ndarray
+    ) -> np.ndarray:
+        """For each asked leaf, the sums of the selected examples' weights and values by bin."""
+        n_pairs, parts = (len(self.is_asked) + 1) // 2, []
+        for row, size in zip(codes, self.sizes.tolist()):
+            cells = pairs * size + row if n_pairs > 1 else row.astype(int)
+            sums = [np.bincount(cells, added, n_pairs * size) for added in (weights, values)]
+            parts.append(np.array(sums, float).reshape(2, n_pairs, size))
+        return np.concatenate(parts, axis=2).swapaxes(0, 1)
+
+
+class Sapling:
+    """A tree as it grows. ``totals[level]`` holds the weight and the label sum of each node."""
+
+    def __init__(self, bins: Bins) -> None:
+        self.cuts: list[int] = []
+        self.totals: list[np.ndarray] = []
+        self._bins, self._parents, self._is_asked = bins, None, np.array([True])
+
+    @property
+    def depth(self) -> int:
+        """How many levels of cuts the tree has."""
+        return len(self.cuts).bit_length()
+
+    def frontier(self) -> Frontier:
+        """What the next level needs. Only the lighter of two siblings is measured."""
+        return Frontier(self._bins.sizes, self._bins.splits[self.cuts], self._is_asked)
+
+    def grow(self, measured: np.ndarray) -> None:
+        """Add a level, given the histograms of the frontier over all examples."""
+        if self._parents is None:
+            histograms = list(measured)
+            self.totals.append(measured[:, :, : self._bins.sizes[0]].sum(axis=2))
+        else:
+            histograms = [
+                measured[leaf // 2] if is_asked else self._parents[leaf // 2] - measured[leaf // 2]
+                for leaf, is_asked in enumerate(self._is_asked)
+            ]
+        cuts, children = zip(*map(self._bins.best_cut, histograms))
+        self.cuts += cuts
+        self.totals.append(np.concatenate(children))
+        self._parents = histograms
+        self._is_asked = np.ravel([(left < right, left >= right) for (left, _), (right, _) in children])
 
 
 @dataclass(frozen=True)
@@ -82,17 +192,10 @@ class Ensemble:
             total += leaf_values.take(self.bins.leaves(codes, tree))
         return total
 
-
-def best_cuts(weights: np.ndarray, sums: np.ndarray) -> np.ndarray:
-    """For each node, the cut that lowers the squared error most; ``NO_CUT`` if none does.
-
-    Along their last axis the arrays hold the weight and the label sum to the right of each
-    cut, followed by the node's total.
-    """
-    weight, total = weights[..., -1:], sums[..., -1:]
-    balance = weights * (weight - weights)
-    gains = np.where(balance > 0, (sums * weight - total * weights) ** 2 / np.maximum(balance, 1), 0)
-    return np.where(gains.max(axis=-1) > 0, gains.argmax(axis=-1), NO_CUT)
+    def split_counts(self) -> np.ndarray:
+        """How many splits of all the trees are on each feature."""
+        features = self.bins.splits[self.trees[self.trees != NO_CUT], 0]
+        return np.bincount(features, minlength=len(self.bins.sizes))
 
 
 @dataclass(frozen=True)
@@ -100,13 +203,15 @@ class BinnedExamples:
     """Examples ready for any number of tree fits.
 
     Each has a ``fold`` from 1, for cross-validation, and may be marked ``is_validation``, for
-    early stopping.
+    early stopping. Labels are whole multiples of ``label_step``, so their sums are exact and do not
+    depend on how the examples are divided into blocks.
     """
 
     design: Design
     scaler: Scaler
     bins: Bins
     blocks: Blocks
+    label_step: float
 
     def regressor(self, ensemble: Ensemble) -> Regressor:
         """Make trees that were fitted to these examples applicable to tables."""
@@ -115,46 +220,73 @@ class BinnedExamples:
 
 @contextmanager
 def binned(
-    training: DataFrame, design: Design, scaler: Scaler, seed: int = 0
+    training: DataFrame,
+    design: Design,
+    scaler: Scaler,
+    binning: Binning = Binning(),
+    seed: int = 0,
+    test: DataFrame | None = None,
 ) -> Iterator[BinnedExamples]:
-    """Scale and bin all training examples, and keep them on the executors at a byte per value."""
+    """Scale and bin all training examples, and keep them on the executors.
+
+    ``seed`` draws the folds and the validation examples. ``test`` examples are kept with them, in
+    ``TEST_FOLD``, and affect nothing but the errors reported for them.
+    """
     # A last digit can tip the choice between two equal splits, and with it every later tree.
     scaler = scaler.in_single_precision()
+    rows = training.withColumn("fold", random_group(design.keys, N_FOLDS, "fold", seed) + 1)
+    if test is not None:
+        rows = rows.unionByName(test.withColumn("fold", F.lit(TEST_FOLD)))
     with Blocks.pack(
-        training,
+        rows,
         design.keys,
-        block_count(training.count(), *BLOCK_ROWS),
+        block_count(rows.count(), *binning.block_rows),
         features=design.inputs(scaler),
         labels=scaler.scaled(design.label),
-        fold=(random_group(design.keys, N_FOLDS, "fold", seed) + 1).cast("tinyint"),
+        fold=F.col("fold").cast("tinyint"),
         is_validation=uniform_draw(design.keys, "validation", seed) < VALIDATION_SHARE,
     ) as raw:
-        summaries = raw.reduce(lambda block: _summarize(design.expand(block.features)), _merge)
-        bins = Bins([(values[:-1] + values[1:]) / 2 for values, _ in summaries] if summaries else [[]])
-        encoded = raw.map(lambda block: replace(block, features=bins.encode(design.expand(block.features))))
+        n_numbers = len(design.features)
+        found = raw.reduce(partial(_summarize, n_numbers, binning.max_bins), partial(_merge, binning.max_bins))
+        *summaries, (labels, _) = found or [(np.zeros(1), None)] * (n_numbers + 1)
+        bins = Bins([(values[:-1] + values[1:]) / 2 for values, _ in summaries], list(design.indicators.values()))
+        step = math.ldexp(1, math.frexp(np.abs(labels).max())[1] - _LABEL_BITS)
+
+        def encode(block: Block) -> Block:
+            return replace(block, features=bins.encode(block.features), labels=in_steps(block.labels, step))
+
+        encoded = raw.map(encode)
     with encoded:
-        yield BinnedExamples(design, scaler, bins, encoded)
+        yield BinnedExamples(design, scaler, bins, encoded, step)
+
+
+def in_steps(values: np.ndarray, step: float) -> np.ndarray:
+    """The nearest whole multiples of ``step``."""
+    return np.round(values / step) * step
 
 
-def _summarize(features: np.ndarray) -> list[_Summary]:
-    """Each feature's distinct values with weights.
+def _summarize(n_numbers: int, max_bins: int, block: Block) -> list[_Summary]:
+    """The distinct training values, with weights, of each numeric feature and of the label.
 
     Units are mostly 0 with a long tail that decides the squared error. Weighing values by the
     logarithm of their count leaves bins for that tail, where plain quantiles would leave none.
     """
-    counted = (np.unique(row, return_counts=True) for row in features)
-    return [_thin(values.astype(float), np.log1p(counts)) for values, counts in counted]
+    is_training = block.extras["fold"] != TEST_FOLD
+    columns = [*block.features[:n_numbers], block.labels] if is_training.any() else []
+    counted = (np.unique(values[is_training], return_counts=True) for values in columns)
+    return [_thin(values.astype(float), np.log1p(counts), max_bins) for values, counts in counted]
 
 
-def _merge(first: list[_Summary], second: list[_Summary]) -> list[_Summary]:
-    return [_thin(*np.concatenate(pair, axis=1)) for pair in zip(first, second)]
+def _merge(max_bins: int, first: list[_Summary], second: list[_Summary]) -> list[_Summary]:
+    merged = [_thin(*np.concatenate(pair, axis=1), max_bins) for pair in zip(first, second)]
+    return merged or first or second
 
 
-def _thin(values: np.ndarray, weights: np.ndarray) -> _Summary:
-    """At most ``MAX_BINS`` values at even steps of weight, each with the weight up to it."""
+def _thin(values: np.ndarray, weights: np.ndarray, max_bins: int) -> _Summary:
+    """At most ``max_bins`` values at even steps of weight, each with the weight up to it."""
     values, index = np.unique(values, return_inverse=True)
     reached = np.cumsum(np.bincount(index, weights))
-    if len(values) > MAX_BINS:
-        kept = np.unique(np.searchsorted(reached, np.linspace(0, reached[-1], MAX_BINS)))
+    if len(values) > max_bins:
+        kept = np.unique(np.searchsorted(reached, np.linspace(0, reached[-1], max_bins)))
         values, reached = values[kept], reached[kept]
     return values, np.diff(reached, prepend=0)

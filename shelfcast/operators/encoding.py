@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.keys import column_names, quoted
 
-# An attribute with more levels is an id or free text, and is refused.
+# By default, an attribute with more levels is taken for an id or free text, and is refused.
 MAX_LEVELS = 10_000
 
 
@@ -27,12 +27,12 @@ class Indicators:
     levels: list[str]
 
     @classmethod
-    def fit(cls, training: DataFrame, attribute: str, prefix: str) -> Indicators:
+    def fit(cls, training: DataFrame, attribute: str, prefix: str, max_levels: int = MAX_LEVELS) -> Indicators:
         """Take the levels from the training rows, in code-point order."""
         distinct = training.select(attribute).dropna().distinct()
-        levels = [row[0] for row in distinct.orderBy(attribute).take(MAX_LEVELS + 1)]
-        if len(levels) > MAX_LEVELS:
-            raise ValueError(f"{attribute} has more than {MAX_LEVELS} levels")
+        levels = [row[0] for row in distinct.orderBy(attribute).take(max_levels + 1)]
+        if len(levels) > max_levels:
+            raise ValueError(f"{attribute} has more than {max_levels} levels")
         return cls(attribute, prefix, levels[1:])
 
     @property

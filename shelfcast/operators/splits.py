@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,24 @@ def hold_out_at_random(
     return rows.withColumn("is_test", uniform_draw(keys, "holdout", seed) < share)
 
 
+@dataclass(frozen=True)
+class Holdout:
+    """The ``share`` of a job's examples that is held out at random, and the ``seed`` that draws it."""
+
+    share: float = TEST_SHARE
+    seed: int = SPLIT_SEED
+
+    @classmethod
+    def parse(cls, text: str) -> Holdout:
+        """Read a percentage and a seed, as in ``20/123``."""
+        percent, seed = text.split("/")
+        return cls(float(percent) / 100, int(seed))
+
+    def mark(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Add ``is_test``."""
+        return hold_out_at_random(rows, keys, self.share, self.seed)
+
+
 def hold_out_latest(rows: DataFrame, n_periods: int = 1) -> DataFrame:
     """Add ``period_no``, counting the months that occur from 1, and ``is_test`` for the last ones.
 

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.keys import PAIR, PAIR_YEAR
 from shelfcast.models.regressor import Design
-from shelfcast.operators.encoding import Indicators
+from shelfcast.operators.encoding import MAX_LEVELS, Indicators
 from shelfcast.operators.matrices import Season
 from shelfcast.operators.requests import attach_features
-from shelfcast.operators.splits import hold_out_at_random
+from shelfcast.operators.splits import Holdout
 from shelfcast.plans.run import Run
+from shelfcast.scope import Scope
 from shelfcast.sources.scratch import materialize
 
 
@@ -27,18 +28,18 @@ class AttributeFeatures:
     categories: Indicators | None = None
 
     @classmethod
-    def of_shops(cls, run: Run, training: DataFrame) -> AttributeFeatures:
+    def of_shops(cls, run: Run, training: DataFrame, max_levels: int = MAX_LEVELS) -> AttributeFeatures:
         """Features without categories, for the locations that occur in ``training``."""
         shops = run.shops.locate(training.select("shop_id").distinct())
-        return cls(run, Indicators.fit(shops, "loc_name", "loc_"))
+        return cls(run, Indicators.fit(shops, "loc_name", "loc_", max_levels))
 
     @classmethod
-    def of_pairs(cls, run: Run, training: DataFrame) -> AttributeFeatures:
+    def of_pairs(cls, run: Run, training: DataFrame, max_levels: int = MAX_LEVELS) -> AttributeFeatures:
         """Features for the locations and the categories that occur in ``training``."""
         shops = run.shops.locate(training.select("shop_id").distinct())
         items = run.catalog.describe(training.select("item_id").distinct())
-        locations = Indicators.fit(shops, "loc_name", "loc_name_")
-        return cls(run, locations, Indicators.fit(items, "item_category_name", "cat_"))
+        locations = Indicators.fit(shops, "loc_name", "loc_name_", max_levels)
+        return cls(run, locations, Indicators.fit(items, "item_category_name", "cat_", max_levels))
 
     @property
     def columns(self) -> list[str]:
@@ -57,7 +58,7 @@ class AttributeFeatures:
     def add_to(self, rows: DataFrame) -> DataFrame:
         """Add the features to rows that name a pair. No row is lost."""
         if self.categories:
-            rows = self.run.catalog.describe(rows, "left")
+            rows = self.run.catalog.flag(rows, describe=True)
         levels = {name: fitted.level_number() for name, fitted in self._encoded.items()}
         return self.run.shops.describe(rows, "left").withColumns(levels)
 
@@ -73,17 +74,18 @@ class SeasonalExamples:
 
     season: Season
     matrix: DataFrame
+    holdout: Holdout = Holdout()
 
     @classmethod
-    def of(cls, history: DataFrame, scope: Scope) -> SeasonalExamples:
+    def of(cls, history: DataFrame, scope: Scope, holdout: Holdout = Holdout()) -> SeasonalExamples:
         """Examples of all series. The sales are read once."""
-        return cls(Season(scope), materialize(Season(scope).matrix(history)))
+        return cls(Season(scope), materialize(Season(scope).matrix(history)), holdout)
 
     @classmethod
-    def of_known(cls, run: Run) -> SeasonalExamples:
+    def of_known(cls, run: Run, holdout: Holdout = Holdout()) -> SeasonalExamples:
         """Examples of the series with a known shop, item and category."""
         season = Season(run.scope)
-        return cls(season, materialize(run.keep_known(season.matrix(run.history))))
+        return cls(season, materialize(run.keep_known(season.matrix(run.history))), holdout)
 
     @property
     def design(self) -> Design:
@@ -92,8 +94,8 @@ class SeasonalExamples:
 
     @cached_property
     def split(self) -> DataFrame:
-        """All examples, with a random fifth marked ``is_test``."""
-        return hold_out_at_random(self.season.past_years(self.matrix), PAIR_YEAR)
+        """All examples, with those held out marked ``is_test``."""
+        return self.holdout.mark(self.season.past_years(self.matrix), PAIR_YEAR)
 
     def features_of(self, requests: DataFrame) -> DataFrame:
         """The requests with their features; zeros for a pair that never sold."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,10 @@ class Run(Tables):
         super().__init__(spark, data)
         self.scope = scope
 
+    def with_threshold(self, threshold: float) -> Run:
+        """The same inputs under another outlier threshold."""
+        return Run(self.spark, self._data, replace(self.scope, threshold=threshold))
+
     @cached_property
     def sales(self) -> DataFrame:
         """Clean daily sales of any date."""

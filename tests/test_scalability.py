@@ -8,13 +8,19 @@ import pytest
 from pyspark.serializers import CloudPickleSerializer
 from pyspark.sql import functions as F
 
-from shelfcast.models import lstm, trees
+from shelfcast import Month
+from shelfcast.models import boosting
 from shelfcast.models.blocks import Blocks
 from shelfcast.models.boosting import Boosting
 from shelfcast.models.forest import Forest
 from shelfcast.models.lstm import Lstm
+from shelfcast.models.trees import Binning
 from shelfcast.operators import joins, sizing
+from shelfcast.operators.audit import route_sales
 from shelfcast.operators.cleaning import one_series
+from shelfcast.operators.cold_start import TrendModel
+from shelfcast.operators.dimensions import Catalog
+from shelfcast.operators.gaps import fill_days
 from shelfcast.operators.sizing import broadcast_if_small
 from shelfcast.plans import (
     arima,
@@ -30,6 +36,9 @@ from shelfcast.plans import (
     series,
     trends,
 )
+from shelfcast.plans.run import Run
+from shelfcast.sources.scratch import materialize
+from shelfcast.streaming import jobs as streams
 from tests.inputs import odd_tables
 from tests.support import assert_matches_definition, tuples, write_inputs
 
@@ -94,6 +103,47 @@ def test_a_hot_key_is_spread_evenly_without_adaptive_execution(spark, as_if_larg
     assert joined.where("NOT (value <=> if(item_id < 200000, -item_id, NULL))").isEmpty()
 
 
+def rows_per_task(rows):
+    return [count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+
+def test_daily_sales_are_enriched_in_one_pass_with_a_hot_item_spread(spark, odd, as_if_large, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    sale = "'1.2.2014' AS sale_date", "2 AS shop_id", "double(id) AS item_price", "1.0D AS item_cnt_day"
+    raw, run = materialize(spark.range(300_000).selectExpr("if(id % 3 = 0, 7, id) AS item_id", *sale)), Run(spark, odd)
+    products = spark.range(300_000).selectExpr("id AS item_id", "string(id) AS item_name", "1 AS item_category_id")
+    catalog = Catalog(products, run["item_categories"])
+    plan = plan_of(route_sales(raw, run.shops, catalog, 500, ["item_name"]))
+    assert len(re.findall(r"FileScan parquet \S*sale_date", plan)) == len(re.findall(r"MergeJoin \[item_id", plan)) == 1
+    for joined in (joins.balanced_join(raw, products, ["item_id"]), route_sales(raw, run.shops, catalog, 500, [])):
+        assert sum(sizes := rows_per_task(joined)) == 300_000 and max(sizes) < 1.3 * 300_000 / 8
+
+
+def test_days_are_tabulated_once_and_sales_are_not_shuffled_again(spark, sample):
+    plan = plan_of(series.fill_missing_days(spark, sample))
+    assert plan.count("item_cnt_day:double") == 1 and "hashpartitioning" not in plan
+
+
+def test_a_hot_unpriced_day_is_spread(spark, as_if_large, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    day = "1 AS shop_id", "if(id % 3 = 0, 0, id) AS item_id", "date'2014-02-01' AS sale_date"
+    filled = fill_days(spark.range(300_000).selectExpr(*day, "id AS item_cnt_day", "if(id = 0, 9D, NULL) AS item_price"))
+    assert sum(sizes := rows_per_task(filled)) == 300_000 and max(sizes) < 1.3 * 300_000 / 8
+    assert filled.where("item_price = 9").count() == 100_000
+
+
+def test_a_small_batch_shuffles_only_its_own_part_of_the_trends(spark, sample, configure, monkeypatch):
+    run = Run(spark, sample)
+    model = TrendModel(*map(materialize, TrendModel.fit(run.sales, Month(2015, 11))))
+    batch = materialize(model.trends.limit(2).selectExpr("1 AS id", "shop_id", "item_id"))
+    monkeypatch.setattr(sizing, "MAX_BROADCAST_BYTES", sizing.stored_bytes(batch))
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    narrowed = model.narrowed(batch)
+    assert not sizing.is_small(model.trends) and narrowed.trends.count() == 2
+    assert re.search(r"BroadcastHashJoin .*LeftSemi.*\n(.*Filter.*\n)?.*FileScan parquet \S*trend", plan_of(narrowed.trends))
+    assert tuples(narrowed.forecast(batch)) == tuples(model.forecast(batch))
+
+
 @pytest.mark.parametrize(
     "job",
     [
@@ -101,6 +151,11 @@ def test_a_hot_key_is_spread_evenly_without_adaptive_execution(spark, as_if_larg
         features.request_features,
         requests.route_cold_start,
         series.series_lookup,
+        series.fill_missing_days,
+        preparation.enriched_daily_sales,
+        quality.sales_quality_report,
+        streams.stream_enriched_sales,
+        streams.stream_request_scoring,
         trends.trend_forecast_with_fallback,
     ],
 )
@@ -129,13 +184,12 @@ def lose_executor(spark):
 @pytest.mark.parametrize(
     "job, settings",
     [
-        (recurrent.lstm_backtest, {"lstm": Lstm(epochs=3)}),
-        (boosted.seasonal_boosted_backtest, {"boosting": Boosting(60, 2, 0.1)}),
+        (recurrent.lstm_backtest, {"lstm": Lstm(epochs=3, block_rows=(50, 1000))}),
+        (boosted.seasonal_boosted_backtest, {"boosting": Boosting(5, 2, 0.1), "binning": Binning(block_rows=(50, 1000))}),
     ],
 )
 def test_training_is_unchanged_by_losing_executors(spark, steady, monkeypatch, job, settings):
-    for module in (lstm, trees):
-        monkeypatch.setattr(module, "BLOCK_ROWS", (50, 1000))
+    monkeypatch.setattr(boosting, "TREES_PER_REFRESH", 2)
     undisturbed, run_pass = tuples(job(spark, steady, **settings)), Blocks.reduce
 
     def run_pass_after_loss(*arguments, **options):

@@ -1,19 +1,20 @@
 """Blocks, forests, boosting and cross-validation, against brute force on one machine."""
 
 from operator import add
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.models import blocks, forest, trees
+from shelfcast.models import blocks, boosting, forest
 from shelfcast.models.blocks import Blocks
-from shelfcast.models.boosting import Boosting, _TreeGrower
+from shelfcast.models.boosting import Boosting, fit_together
 from shelfcast.models.forest import Forest
 from shelfcast.models.regressor import Design
 from shelfcast.models.search import search_boosting, search_forests
-from shelfcast.models.trees import binned
+from shelfcast.models.trees import Binning, binned
 from shelfcast.operators.scaling import Scaler
 
 DESIGN = Design(["id"], ["a", "b", "c", "constant"], "y")
@@ -30,11 +31,9 @@ def table():
 
 @pytest.fixture(scope="module")
 def examples(spark, table):
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(trees, "BLOCK_ROWS", (300, 1000))
-        with binned(spark.createDataFrame(table), DESIGN, UNSCALED) as prepared:
-            assert prepared.blocks.count == 8
-            yield prepared
+    with binned(spark.createDataFrame(table), DESIGN, UNSCALED, Binning(block_rows=(300, 1000))) as prepared:
+        assert prepared.blocks.count == 8
+        yield prepared
 
 
 @pytest.fixture(scope="module")
@@ -74,18 +73,31 @@ def test_many_blocks_are_combined_in_order_and_rebuilt_alike(spark, monkeypatch)
 def test_bins_resolve_both_the_common_values_and_the_tail(spark):
     rows = spark.range(20_000).selectExpr("id", "if(id < 300, id, id % 3) AS x", "0 AS y")
     design = Design(["id"], ["x"], "y")
-    with binned(rows, design, Scaler.identity(design.columns)) as prepared:
+    with binned(rows, design, Scaler.identity(design.columns), Binning(max_bins=64)) as prepared:
         (thresholds,) = prepared.bins.thresholds
-    assert len(thresholds) < trees.MAX_BINS
+    assert len(thresholds) < 64
     assert thresholds[:2].tolist() == [0.5, 1.5] and (thresholds > 100).sum() > 20
 
 
-def test_a_block_proposes_the_greedy_tree_of_its_rows(examples, gathered):
-    codes, labels, *_ = gathered
-    tree, leaves = _TreeGrower(examples.bins, codes).grow(labels, depth=3)
-    assert np.array_equal(examples.bins.leaves(codes, tree), leaves)
-    greedy = greedy_tree(codes, labels, np.ones(len(labels), bool), depth=3)
-    assert np.allclose(pd.Series(labels).groupby(leaves).transform("mean"), greedy)
+@pytest.mark.parametrize("learner", [Boosting(1, 2, rate=1), Forest(5, 2)])
+def test_a_signal_on_one_item_among_five_thousand_is_found(spark, learner):
+    rows = spark.range(60_000).selectExpr("id", "id % 5000 AS item", "if(id % 5000 = 3217, 50, 0) AS y")
+    design = Design(["id"], ["item"], "y")
+    with binned(rows, design, Scaler.standard(rows, design.columns)) as prepared:
+        model = prepared.regressor(learner.fit(prepared).ensemble())
+    assert rows.agg(F.max(F.abs(model.prediction() - rows.y))).first()[0] < 1e-6
+
+
+def test_rare_strong_features_give_the_same_model_in_one_block_and_in_sixty_four(spark, monkeypatch):
+    monkeypatch.setattr(boosting, "TREES_PER_REFRESH", 3)
+    rare = [f"int(id % 8000 = {number}) AS x{number}" for number in range(10)]
+    rows = spark.range(64_000).selectExpr("id", *rare, "if(id % 8000 < 10, 300 + id % 8000, 0) + sin(id) / 10 AS y")
+    design, fits = Design(["id"], rows.columns[1:-1], "y"), {}
+    for size in (64_000, 1000):
+        with binned(rows, design, Scaler.identity(design.columns), Binning(block_rows=(size, size))) as prepared:
+            fits[prepared.blocks.count] = Boosting(6, 3, rate=1).fit(prepared)
+    assert fits[1].trees == fits[64].trees and np.array_equal(fits[1].leaf_values, fits[64].leaf_values)
+    assert fits[64].ensemble().split_counts().all() and fits[64].training_mse[-1] < 0.01
 
 
 def test_leaves_and_losses_come_from_all_examples(examples, gathered):
@@ -102,23 +114,24 @@ def test_leaves_and_losses_come_from_all_examples(examples, gathered):
     assert np.allclose(fit.ensemble().predict_binned(codes), labels - residuals)
 
 
-def test_boosting_predicts_as_well_as_growing_every_tree_greedily(examples, gathered):
+def test_every_tree_is_the_greedy_one_also_when_fits_share_their_passes(examples, gathered):
     codes, labels, folds, _ = gathered
-    greedy = np.full(len(labels), labels[folds != 1].mean())
-    for _ in range(100):
-        greedy += 0.1 * greedy_tree(codes, labels - greedy, folds != 1, depth=2)
-    staged = Boosting(100, 2, 0.1).fit(examples, held_out_fold=1).ensemble().predict_binned(codes)
-    staged_error, greedy_error = (np.mean((labels - p)[folds == 1] ** 2) for p in (staged, greedy))
-    assert staged_error < 1.02 * greedy_error
-
-
-def test_exact_boosting_is_the_greedy_one(examples, gathered):
-    codes, labels, *_ = gathered
-    greedy = np.full(len(labels), labels.mean())
-    for _ in range(5):
-        greedy += 0.5 * greedy_tree(codes, labels - greedy, np.ones(len(labels), bool), depth=3)
-    fit = Boosting(5, 3, 0.5, exact=True).fit(examples)
-    assert np.allclose(fit.ensemble().predict_binned(codes), greedy)
+    wanted = [(Boosting(100, 2, 0.1), 1), (Boosting(5, 3, 0.5), 0)]
+    for (settings, fold), fit in zip(wanted, fit_together(examples, wanted)):
+        greedy = np.full(len(labels), labels[folds != fold].mean())
+        for _ in range(settings.n_trees):
+            greedy += settings.rate * greedy_tree(codes, labels - greedy, folds != fold, settings.max_depth)
+        assert np.allclose(fit.ensemble().predict_binned(codes), greedy)
+
+
+def test_training_logs_each_loss_and_leaves_no_stored_residuals(spark, examples, caplog, monkeypatch):
+    monkeypatch.setattr(boosting, "TREES_PER_REFRESH", 2)
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    with caplog.at_level("INFO", "shelfcast"):
+        fit = Boosting(5, 1, 0.5).fit(examples)
+    assert [record.args[1:] for record in caplog.records] == list(enumerate(fit.training_mse, start=1))
+    assert set(shared.iterdir()) == before
 
 
 def test_level_numbers_act_as_indicator_columns(spark):
