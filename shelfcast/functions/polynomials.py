@@ -6,7 +6,8 @@ months are evenly spaced, a fit of degree ``d`` depends on the units ``y`` only
 sales add nothing to them, so no gap is filled, and the moments of separate batches add up.
 
 With whole units the forecasts are exact up to their one final division while the sums stay
-below 2 ** 53. Beyond that they lose a little under one decimal digit per degree.
+below 2 ** 53. Beyond that they lose a little under one decimal digit per degree, so degrees above
+``MAX_MOMENT_DEGREE`` are left to ``shelfcast.models.polynomials``.
 """
 
 from __future__ import annotations
@@ -19,6 +20,10 @@ import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shelfcast.models.polynomials import minimum_norm_weights
+
+MAX_MOMENT_DEGREE = 6
+
 
 def moment_terms(age: Column, units: Column, degree: int) -> list[Column]:
     """What one row adds to each moment up to ``degree``."""
@@ -34,8 +39,8 @@ def next_value(moments: Sequence[Column], n: Column, degree: int) -> Column:
     Many polynomials pass through a series of at most ``degree`` months. The one whose
     non-constant coefficients have the least sum of squares is taken.
     """
-    if degree < 0:
-        raise ValueError(f"degree must not be negative, got {degree}")
+    if not 0 <= degree <= MAX_MOMENT_DEGREE:
+        raise ValueError(f"degree must lie in 0..{MAX_MOMENT_DEGREE}, got {degree}")
     numerator, denominator = F.lit(0.0), F.lit(1.0)
     for order in range(degree + 1):
         weight = (degree + 1) * comb(degree, order) * comb(degree + 1 + order, order + 1)
@@ -77,21 +82,6 @@ def _weighted_sum(moments: Sequence[Column], weights: Sequence[float]) -> Column
 
 
 def _short_series_weights(length: int, degree: int) -> list[float]:
-    """The weight of each moment in the forecast for a series of ``length <= degree`` months.
-
-    The polynomial's constant is the first month's value. Its other coefficients are the
-    minimum-norm solution for the later months, which is linear in their values and is solved
-    here in exact fractions.
-    """
-
-    def product(first: int, second: int) -> Fraction:
-        return Fraction(sum((first * second) ** power for power in range(1, degree + 1)))
-
-    system = np.array([[product(x, z) for z in range(1, length + 1)] for x in range(1, length)])
-    for pivot in range(length - 1):
-        unit_row = system[pivot] / system[pivot, pivot]
-        system -= np.outer(system[:, pivot], unit_row)
-        system[pivot] = unit_row
-    later_months = [row[-1] for row in system]
-    by_age = [*reversed(later_months), 1 - sum(later_months)]
+    """The weight of each moment in the forecast for a series of ``length <= degree`` months."""
+    by_age = minimum_norm_weights(length, degree)[::-1]
     return [float(np.diff(by_age, order)[0] / factorial(order)) for order in range(length)]

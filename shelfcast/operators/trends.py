@@ -2,21 +2,23 @@
 
 A series runs from its own first month with sales to the month before the target, and absent
 months count as 0. One aggregation reduces it to its length and a few moments, from which
-``shelfcast.functions.polynomials`` derives every fit.
+``shelfcast.functions.polynomials`` derives every fit of a low degree. High degrees are fitted to
+whole series instead.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.keys import PAIR
 from shelfcast.functions.numbers import floor_forecast, sum_where
-from shelfcast.functions.polynomials import line_at, moment_terms, next_value, parabola_at
+from shelfcast.functions.polynomials import MAX_MOMENT_DEGREE, line_at, moment_terms, next_value, parabola_at
+from shelfcast.models.polynomials import polynomial_curve, polynomial_forecasts
 from shelfcast.months import Month
-from shelfcast.operators.gaps import fill_months
+from shelfcast.operators.gaps import fill_months, series_arrays
 from shelfcast.operators.joins import look_up
 
 
@@ -66,17 +68,31 @@ def with_trend_forecasts(series: DataFrame) -> DataFrame:
     return series.withColumns(forecasts).withColumn("blend", F.expr("(linear + quadratic) / 2"))
 
 
-def trend_units(degree: int = 2) -> Column:
-    """The mean of the linear and the polynomial forecast; 0 if negative or without a series."""
-    return floor_forecast((polynomial_forecast(1) + polynomial_forecast(degree)) / 2)
+def trend_units() -> Column:
+    """The mean of the linear and the quadratic forecast; 0 if negative or without a series."""
+    return floor_forecast((polynomial_forecast(1) + polynomial_forecast(2)) / 2)
+
+
+def series_forecasts(
+    sales: DataFrame, target: Month, degrees: Sequence[int], units: str = "item_cnt_day"
+) -> DataFrame:
+    """Each series' ``n_months``, and the array of its unbounded ``forecasts`` at the given degrees."""
+    if max(degrees) <= MAX_MOMENT_DEGREE:
+        series = series_moments(sales, target, max(degrees), units)
+        forecasts = F.array(*map(polynomial_forecast, degrees))
+    else:
+        monthly = sales.groupBy(*PAIR, "period").agg(F.sum(units).alias("item_cnt_month"))
+        series, forecasts = series_arrays(monthly, target - 1), polynomial_forecasts(F.col("series"), degrees)
+    return series.select(*PAIR, "n_months", forecasts.alias("forecasts"))
 
 
 def forecast_by_trend(
     requests: DataFrame, sales: DataFrame, target: Month, degree: int = 2, units: str = "item_cnt_day"
 ) -> DataFrame:
     """Add each request's ``n_months`` of history and its ``item_cnt_month``; 0 for a new pair."""
-    series = series_moments(sales, target, max(degree, 1), units)
-    forecasts = series.select(*PAIR, "n_months", trend_units(degree).alias("item_cnt_month"))
+    blend = floor_forecast(F.expr("(forecasts[0] + forecasts[1]) / 2"))
+    series = series_forecasts(sales, target, [1, degree], units)
+    forecasts = series.select(*PAIR, "n_months", blend.alias("item_cnt_month"))
     answers = look_up(requests, forecasts).fillna(0, ["n_months", "item_cnt_month"])
     return answers.select(*requests.columns, "n_months", "item_cnt_month")
 
@@ -93,6 +109,15 @@ def fitted_curves(monthly: DataFrame, target: Month) -> DataFrame:
     return fill_months(summarized, target - 1).withColumns(fits)
 
 
+def polynomial_curves(monthly: DataFrame, target: Month, degree: int) -> DataFrame:
+    """As ``fitted_curves`` with a ``polynomial_fit`` of any degree, and with the target month too."""
+    fits = {"linear_fit": polynomial_curve(F.col("series"), 1), "polynomial_fit": polynomial_curve(F.col("series"), degree)}
+    series = series_arrays(monthly, target - 1).withColumns(fits).withColumnRenamed("series", "item_cnt_month")
+    months = F.posexplode_outer(F.arrays_zip("item_cnt_month", *fits)).alias("time_index", "month")
+    period = target.period - F.col("n_months") + F.col("time_index")
+    return series.select(*PAIR, "n_months", months).select(*PAIR, period.alias("period"), "time_index", "month.*")
+
+
 def rolling_moments(monthly: DataFrame, first_target: Month, last_target: Month) -> DataFrame:
     """The moments of every series as they stood before each ``target`` period of a range.
 

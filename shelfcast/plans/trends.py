@@ -5,22 +5,28 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import cache, partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import month_start, year_month
 from shelfcast.functions.keys import PAIR
 from shelfcast.functions.numbers import floor_forecast, rmse, sum_where
 from shelfcast.functions.polynomials import line_at, slope
+from shelfcast.models.polynomials import best_degree
 from shelfcast.months import Month
+from shelfcast.operators.cleaning import one_series
 from shelfcast.operators.cold_start import TrendModel
+from shelfcast.operators.gaps import series_arrays
+from shelfcast.operators.joins import look_up
 from shelfcast.operators.rollup import monthly_units
 from shelfcast.operators.trends import (
     fitted_curves,
     forecast_by_trend,
     moments,
+    polynomial_curves,
     polynomial_forecast,
     rolling_moments,
+    series_forecasts,
     series_moments,
     trend_units,
     with_trend_forecasts,
@@ -130,37 +136,101 @@ def polynomial_trend(
     degrees: Sequence[int] = (2, 3, 4),
 ) -> DataFrame:
     """Every series' unbounded forecast by a least-squares polynomial of each given degree."""
-    series = series_moments(Run(spark, data, scope).sales, scope.target_month, max(degrees))
-    forecasts = F.create_map(*(part for d in degrees for part in (F.lit(d), polynomial_forecast(d))))
-    by_degree = series.select("*", F.explode(forecasts).alias("degree", "forecast"))
-    return by_degree.select(*PAIR, "degree", "n_months", "forecast")
+    degrees = list(dict.fromkeys(degrees))
+    series = series_forecasts(Run(spark, data, scope).sales, scope.target_month, degrees)
+    by_degree = F.explode_outer(F.map_from_arrays(F.lit(degrees), "forecasts")).alias("degree", "forecast")
+    return series.select("*", by_degree).select(*PAIR, "degree", "n_months", "forecast")
 
 
 def blended_trend(
-    spark: SparkSession, data: DataPaths, *, scope: Scope = DEFAULT_SCOPE
+    spark: SparkSession, data: DataPaths, *, scope: Scope = DEFAULT_SCOPE, degree: int = 2
 ) -> DataFrame:
-    """Every series' linear and quadratic forecast, their mean, and that mean raised to 0."""
-    series = series_moments(Run(spark, data, scope).sales, scope.target_month)
-    return with_trend_forecasts(series).select(
+    """Every series' linear and polynomial forecast, their mean, and that mean raised to 0.
+
+    The polynomial's column is ``quadratic_forecast`` at degree 2, and otherwise ``polynomial_forecast``.
+    """
+    linear, polynomial = F.col("forecasts")[0], F.col("forecasts")[1]
+    return series_forecasts(Run(spark, data, scope).sales, scope.target_month, [1, degree]).select(
         *PAIR,
         "n_months",
-        F.col("linear").alias("linear_forecast"),
-        F.col("quadratic").alias("quadratic_forecast"),
-        "blend",
-        floor_forecast(F.col("blend")).alias("item_cnt_month"),
+        linear.alias("linear_forecast"),
+        polynomial.alias("quadratic_forecast" if degree == 2 else "polynomial_forecast"),
+        ((linear + polynomial) / 2).alias("blend"),
+        floor_forecast((linear + polynomial) / 2).alias("item_cnt_month"),
     )
 
 
-def fitted_trends(spark: SparkSession, data: DataPaths, *, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
-    """Every month of every series with its fitted line and parabola, ready to be plotted."""
-    return fitted_curves(monthly_units(Run(spark, data, scope).sales), scope.target_month).select(
-        *PAIR,
-        month_start(F.col("period")).alias("month_start"),
-        "time_index",
-        F.col("item_cnt_month").alias("actual"),
-        "linear_fit",
-        "quadratic_fit",
-    )
+def fitted_trends(
+    spark: SparkSession, data: DataPaths, *, scope: Scope = DEFAULT_SCOPE, degree: int = 2
+) -> DataFrame:
+    """Every month of every series with its fitted line and polynomial, ready to be plotted.
+
+    The polynomial's column is ``quadratic_fit`` at degree 2, and otherwise ``polynomial_fit``.
+    """
+    monthly, target = monthly_units(Run(spark, data, scope).sales), scope.target_month
+    if degree == 2:
+        curves, name = fitted_curves(monthly, target), "quadratic_fit"
+    else:
+        curves, name = polynomial_curves(monthly, target, degree).dropna(subset="item_cnt_month"), "polynomial_fit"
+    return curves.select(*_curve_columns(), "linear_fit", name)
+
+
+def pair_drilldown(
+    spark: SparkSession,
+    data: DataPaths,
+    *,
+    scope: Scope = DEFAULT_SCOPE,
+    shop_id: int | None = None,
+    item_id: int | None = None,
+    degree: int = 5,
+) -> DataFrame:
+    """One shop and item, month by month up to the target: units, mean price, fitted curves and blend.
+
+    Without a shop and an item, the pair that sold most is shown. No value is floored or capped.
+    """
+    if (shop_id is None) != (item_id is None):
+        raise ValueError("name both a shop and an item, or neither")
+    sales = Run(spark, data, scope).sales.where(F.col("period") < scope.target_month.period)
+    if shop_id is None:
+        best = sales.groupBy(PAIR).agg(F.sum("item_cnt_day").alias("units")).orderBy(F.desc("units"), *PAIR)
+        shop_id, item_id = best.select(PAIR).first() or (None, None)
+    measures = F.sum("item_cnt_day").alias("item_cnt_month"), F.avg("item_price").alias("avg_price")
+    monthly = materialize(one_series(sales, shop_id, item_id).groupBy(*PAIR, "period").agg(*measures))
+    curves = polynomial_curves(monthly, scope.target_month, degree)
+    blend = F.expr("(linear_fit + polynomial_fit) / 2 AS blend")
+    priced = curves.join(monthly.select("period", "avg_price"), "period", "left").orderBy("period")
+    return priced.select(*_curve_columns(), "avg_price", "linear_fit", "polynomial_fit", blend)
+
+
+def _curve_columns() -> list[Column | str]:
+    month = month_start(F.col("period")).alias("month_start")
+    return [*PAIR, month, "time_index", F.col("item_cnt_month").alias("actual")]
+
+
+def trend_degree_search(
+    spark: SparkSession,
+    data: DataPaths,
+    output: str | None = None,
+    *,
+    scope: Scope = DEFAULT_SCOPE,
+    degrees: Sequence[int] = tuple(range(1, 9)),
+    n_trials: int = 6,
+) -> DataFrame:
+    """Forecast each request with the degree whose blend best predicted its pair's latest months.
+
+    Ties go to the lower degree. A series too short for a trial gets degree 2, and a pair that never
+    sold no degree and 0 units. Stores ``forecast`` and ``forecast.csv``.
+    """
+    run = Run(spark, data, scope)
+
+    def write(folder: SharedPath) -> None:
+        series = series_arrays(monthly_units(run.sales), scope.last_month)
+        requested = series.join(run.requests.select(PAIR).distinct(), PAIR)
+        chosen = requested.select(*PAIR, best_degree(F.col("series"), degrees, n_trials).alias("best"))
+        answers = look_up(run.requests, chosen).select("id", *PAIR, "best.*")
+        write_forecast(answers.fillna(0, ["n_trials", "item_cnt_month"]), folder)
+
+    return read_forecast(run.publish(output, "trend_degree_search", write, degrees=tuple(degrees), n_trials=n_trials))
 
 
 def trend_rolling_backtest(

@@ -5,10 +5,12 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager
+from fractions import Fraction
 from pathlib import Path
 from unittest.mock import patch
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -87,6 +89,21 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted(values, key=lambda row: [(value is not None, value) for value in row])
 
 
+def exact_curve(series: Sequence[int], degree: int) -> list[float]:
+    """A series' fitted polynomial in its own months and the next.
+
+    Least squares in fractions, with a vanishing penalty on the non-constant coefficients.
+    """
+    design = np.array([[Fraction(x) ** k for k in range(degree + 1)] for x in range(len(series) + 1)])
+    penalty, known = np.diag([Fraction(0)] + [Fraction(1, 10**40)] * degree), design[:-1]
+    rows = np.column_stack([known.T @ known + penalty, known.T @ np.array(series, object)])
+    for pivot in range(len(rows)):
+        unit = rows[pivot] / rows[pivot, pivot]
+        rows = rows - np.outer(rows[:, pivot], unit)
+        rows[pivot] = unit
+    return [float(value) for value in design @ rows[:, -1]]
+
+
 def _in_order(table: pa.Table) -> pd.DataFrame:
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
     ordered = table.sort_by([(field.name, "ascending") for field in exact_first])

@@ -3,7 +3,6 @@
 import csv
 import re
 from datetime import date
-from fractions import Fraction
 from itertools import product
 from math import nan, perm
 
@@ -19,6 +18,7 @@ from shelfcast.functions.keys import column_names
 from shelfcast.functions.numbers import clip_forecast, floor_forecast, rmse
 from shelfcast.functions.polynomials import next_value
 from shelfcast.sources.literals import small_table
+from tests.support import exact_curve
 
 
 def evaluate(spark, function, values, type_name="string"):
@@ -107,23 +107,6 @@ def test_rmse(spark):
     assert rows.agg(rmse(rows.actual, rows.predicted)).first()[0] == pytest.approx(1.154701)
 
 
-def solve(matrix, values):
-    rows = np.column_stack([matrix, values])
-    for pivot in range(len(rows)):
-        unit = rows[pivot] / rows[pivot, pivot]
-        rows = rows - np.outer(rows[:, pivot], unit)
-        rows[pivot] = unit
-    return rows[:, -1]
-
-
-def exact_forecast(series, degree):
-    """Least squares in fractions, with a vanishing penalty on the non-constant coefficients."""
-    design = np.array([[Fraction(x) ** k for k in range(degree + 1)] for x in range(len(series) + 1)])
-    penalty = np.diag([Fraction(0)] + [Fraction(1, 10**40)] * degree)
-    known = design[:-1]
-    return float(design[-1] @ solve(known.T @ known + penalty, known.T @ np.array(series, object)))
-
-
 @pytest.mark.parametrize("degree", range(7))
 def test_polynomial_forecast_equals_exact_least_squares(spark, degree):
     random = np.random.default_rng(degree)
@@ -137,7 +120,7 @@ def test_polynomial_forecast_equals_exact_least_squares(spark, degree):
     def forecast(summary):
         return next_value([summary[k + 1] for k in range(degree + 1)], summary[0], degree)
 
-    expected = [exact_forecast(series, degree) for series in all_series]
+    expected = [exact_curve(series, degree)[-1] for series in all_series]
     assert evaluate(spark, forecast, summaries, "array<double>") == pytest.approx(expected, 1e-9, 1e-7)
 
 
