@@ -140,6 +140,35 @@ def seasonal_index(spark: SparkSession, data: DataPaths, *, scope: Scope = DEFAU
     )
 
 
+def seasonal_decomposition(
+    spark: SparkSession, data: DataPaths, *, scope: Scope = DEFAULT_SCOPE
+) -> DataFrame:
+    """Split the monthly units of each location and major category into trend, season and remainder.
+
+    ``trend`` is the centred twelve-month average, null in the first and last six months. ``seasonal``
+    is a calendar month's mean distance from it, centred on 0; it needs two years of history.
+    """
+    run, segment = Run(spark, data, scope), ["loc_name", "major_category"]
+    monthly = run.segment(monthly_units(run.history)).withColumnRenamed("item_cnt_month", "item_cnt_day")
+    every_month = F.posexplode(F.array(*map(month_column, scope.history))).alias("step", "units")
+    dense = pivot_periods(monthly, scope.history, segment).select(*segment, every_month)
+
+    step, units, trend = F.col("step"), F.col("units"), F.col("trend")
+    whole = Window.partitionBy(segment)
+    in_order = whole.orderBy(step)
+    ends = (F.lag(units, 6).over(in_order) + F.lead(units, 6).over(in_order)) / 2
+    deviation = F.avg(units - trend).over(Window.partitionBy(*segment, step % 12))
+    seasonal = F.col("deviation") - F.avg(F.when(step < 12, F.col("deviation"))).over(whole)
+    return (
+        dense.withColumn("trend", (F.sum(units).over(in_order.rowsBetween(-5, 5)) + ends) / 12)
+        .withColumn("deviation", deviation)
+        .withColumn("year_month", year_month(scope.first_month.period + step))
+        .select(*segment, "year_month", units, trend, seasonal.alias("seasonal"))
+        .withColumn("adjusted", units - F.col("seasonal"))
+        .withColumn("residual", F.col("adjusted") - trend)
+    )
+
+
 def seasonal_autocorrelation(
     spark: SparkSession, data: DataPaths, *, scope: Scope = DEFAULT_SCOPE, max_lag: int = 12
 ) -> DataFrame:
