@@ -7,7 +7,8 @@ over all labelled rows. Scoring is one scan without a shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import math
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
 import numpy as np
@@ -22,6 +23,7 @@ from shelfcast.llm.clause_grammar import Grammar, Transducer
 from shelfcast.llm.texts import or_empty
 from shelfcast.operators.joins import balanced_join
 from shelfcast.operators.sizing import broadcast_if_small
+from shelfcast.sources.literals import small_table
 from shelfcast.sources.scratch import materialize
 
 # The grammar's function words and punctuation, in English, German, French and Spanish.
@@ -46,20 +48,20 @@ _SLICE_TOKENS = 1 << 18
 
 # A seed starts with these toxic documents to its name, and every word with these clean ones.
 _SEED_SUPPORT, _PRIOR_CLEAN = 8, 1
-_EVIDENCE_STEPS = 50
+_MIN_DOCUMENTS, _EVIDENCE_STEPS = 3, 50
 
 
 @dataclass(frozen=True)
 class LexiconLearning:
-    """What makes a word an insult.
+    """How insults are found, by covering the toxic documents step by step.
 
-    It must occur in ``min_support`` toxic documents and in fewer clean ones. A toxic document
-    vouches only for its ``votes_per_document`` most telling words, so that copies of one document
-    cannot turn all its vocabulary into insults. The ``max_words`` strongest form the model.
+    In each step a toxic document gives that step's number of ``votes`` to its most telling words,
+    until it holds ``explained_by`` accepted ones. So a word that merely stands beside insults is
+    not accepted, and a much-copied document adds at most that many. The model has up to ``max_words``.
     """
 
-    min_support: int = 3
-    votes_per_document: int = 6
+    votes: Sequence[int] = (1, 2, 6, 6)
+    explained_by: int = 3
     max_words: int = 100_000
 
 
@@ -83,7 +85,7 @@ class ToxicityModel:
         """Learn from the texts of ``docs`` whose ``doc_id`` has a ``toxic`` of 0 or 1 in ``labels``.
 
         Null ids and labels are ignored, a null text is empty, and of conflicting labels toxic wins.
-        Equal texts with equal labels count once. Without any label the result is the seed model.
+        Exact copies of a text vouch for its words once. Without any label the result is the seed model.
         """
         known = labels.where(F.isnotnull("toxic")).groupBy("doc_id")
         known = materialize(known.agg(F.max(F.col("toxic").cast("boolean")).alias("toxic")))
@@ -151,31 +153,52 @@ def _match_clauses(transducer: Transducer, symbols: np.ndarray, strengths: np.nd
 
 
 def _learn_insults(examples: DataFrame, learning: LexiconLearning) -> dict[str, float]:
-    """Words with the share of toxic documents among those that speak for or against them."""
-    uses = examples.select("digest", "toxic", F.explode(F.array_distinct(_extract(F.col("text"), _WORD))).alias("word"))
-    head_start = F.col("word").isin(SEED_INSULTS).cast("int") * _SEED_SUPPORT
-    is_clean = ~F.col("toxic")
-
-    def strength(n_toxic: Column, n_clean: Column) -> Column:
-        return (n_toxic + head_start) / (n_toxic + head_start + n_clean + _PRIOR_CLEAN)
-
-    def is_telling(n_toxic: Column) -> Column:
-        return (n_toxic + head_start >= learning.min_support) & (F.col("strength") > 0.5)
-
+    """Insults with their strength, the smoothed share of toxic documents among those that use them."""
+    words = F.array_distinct(_extract(F.col("text"), _WORD)).alias("words")
+    examples = materialize(examples.select("digest", "toxic", words))
+    uses = examples.select("digest", "toxic", F.explode("words").alias("word"))
+    is_seed = F.col("word").isin(SEED_INSULTS)
+    n_toxic, n_clean = F.count_if("toxic") + is_seed.cast("int") * _SEED_SUPPORT, F.count_if(~F.col("toxic"))
     counted = uses.groupBy("word").agg(
-        F.count_if("toxic").alias("n_toxic"), strength(F.count_if("toxic"), F.count_if(is_clean)).alias("strength")
-    )
-    candidates = materialize(counted.where(is_telling(F.col("n_toxic")) | (head_start > 0)).drop("n_toxic"))
-    by_strength = F.sort_array(F.collect_set(F.struct("strength", "word")), asc=False)["word"]
-    ranked = balanced_join(uses, candidates, ["word"]).groupBy("digest", "toxic").agg(by_strength.alias("words"))
-    votes = F.count_if(F.col("toxic") & (F.col("place") < learning.votes_per_document))
-    # Where a word is the best sign that a document has, that document should be toxic more often than not.
-    lead = F.sum(F.when(F.col("place") == 0, F.when(is_clean, -1).otherwise(1)).otherwise(0))
-    judged = ranked.select("toxic", F.posexplode("words").alias("place", "word")).groupBy("word").agg(
-        votes.alias("votes"), lead.alias("lead"), strength(votes, F.count_if(is_clean)).alias("strength")
+        n_toxic.alias("n_toxic"),
+        n_clean.alias("n_clean"),
+        (n_toxic / (n_toxic + n_clean + _PRIOR_CLEAN)).alias("strength"),
     )
-    judged = judged.withColumn("is_insult", is_telling(F.col("votes")) & (F.col("lead") + head_start >= 0))
-    reported = judged.where(F.col("is_insult") | (head_start > 0))
-    strongest = reported.orderBy(head_start.desc(), F.desc("strength"), "word").limit(learning.max_words).collect()
-    unseen_seeds = set(SEED_INSULTS).difference(row.word for row in strongest)
-    return dict.fromkeys(sorted(unseen_seeds), 1.0) | {row.word: row.strength for row in strongest if row.is_insult}
+    counted = materialize(counted.where(F.col("n_toxic") + F.col("n_clean") >= _MIN_DOCUMENTS))
+    seeds = dict.fromkeys(SEED_INSULTS, 1.0) | dict(counted.where(is_seed).select("word", "strength").collect())
+    insults = {word: strength for word, strength in seeds.items() if strength > 0.5}
+
+    signs = balanced_join(uses.where("toxic"), materialize(counted.where("strength > 0.5")), ["word"])
+    by_strength = F.sort_array(F.collect_set(F.struct("strength", "word", "n_clean")), asc=False)
+    signs = signs.groupBy("digest").agg(F.posexplode(by_strength).alias("place", "sign"))
+    signs = materialize(signs.select("digest", "place", "sign.*"))
+    sizes = materialize(examples.select("digest", "toxic", F.size("words").alias("size")).distinct())
+    n_tested = counted.count()
+    for n_votes in learning.votes:
+        ballots = signs.withColumn("is_vote", F.col("place") < n_votes)
+        insults |= _next_insults(ballots, sizes, insults, n_tested, learning)
+    return insults
+
+
+def _next_insults(
+    signs: DataFrame, sizes: DataFrame, insults: Mapping[str, float], n_tested: int, learning: LexiconLearning
+) -> dict[str, float]:
+    """The words that unexplained toxic documents prefer by more than chance allows among ``n_tested``."""
+    # At most ``max_words`` rows.
+    known = F.broadcast(small_table(signs.sparkSession, zip(insults), "word string"))
+    explained = signs.join(known, "word").groupBy("digest").count().where(F.col("count") >= learning.explained_by)
+    exposure = dict(sizes.join(explained, "digest", "left_anti").groupBy("toxic").sum("size").collect())
+    if not exposure.get(True) or not exposure.get(False):
+        return {}
+    ballots = signs.where("is_vote").join(explained, "digest", "left_anti")
+    tallied = ballots.join(known, "word", "left_anti").groupBy("word", "strength", "n_clean").count()
+    votes, n_clean = F.col("count"), F.col("n_clean")
+
+    def surprise(observed: Column, toxic: bool) -> Column:
+        expected = (votes + n_clean) * (exposure[toxic] / sum(exposure.values()))
+        return F.zeroifnull(observed * F.log(observed / expected))
+
+    likelihood_ratio = surprise(votes, True) + surprise(n_clean, False)
+    significant = tallied.where((votes > F.greatest(n_clean, F.lit(1))) & (likelihood_ratio >= math.log1p(n_tested)))
+    best = significant.orderBy(likelihood_ratio.desc(), "word").limit(max(learning.max_words - len(insults), 0))
+    return dict(best.select("word", "strength").collect())
