@@ -21,12 +21,11 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.bk_tree import BkTree
 from shelfcast.llm.components import EDGES_PER_TASK, connected_components, lowest_reachable
-from shelfcast.operators.joins import HotKeys, balanced_join
-from shelfcast.operators.sizing import broadcast_if_small
+from shelfcast.operators.joins import ROWS_PER_SALT, HotKeys, balanced_join
+from shelfcast.operators.sizing import broadcast_if_small, shuffle_partitions
 from shelfcast.sources.scratch import materialize
 
 _SHINGLES_AT_ONCE = 2**16 - 1
-_COPIES_PER_SALT = 200
 
 
 @dataclass(frozen=True)
@@ -111,18 +110,17 @@ def _with_leaders(prints: DataFrame, identity: Column, settings: SimHash) -> Dat
     leaders = distinct.join(led, "fingerprint", "left").select(
         "fingerprint", F.coalesce("lowest", "leader").alias("leader")
     )
-    copied = HotKeys.counted(distinct, ["fingerprint"], F.ceil(F.col("n_copies") / _COPIES_PER_SALT))
+    copied = HotKeys.counted(distinct, ["fingerprint"], F.ceil(F.col("n_copies") / ROWS_PER_SALT))
     return copied.join(prints, leaders)
 
 
 def _links(fingerprints: DataFrame, settings: SimHash) -> DataFrame:
     """Edges ``a``-``b`` that connect the same distinct fingerprints as all links together do."""
     trees = materialize(_shard_trees(fingerprints, settings))
-    n_tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # A shard probes its own tree and the earlier ones of its bucket. If those are too many to
     # broadcast, joining on the shard as well spreads a crowded bucket over as many keys.
     probed_shard = F.explode(F.sequence(F.lit(0), "shard")).alias("shard")
-    probes = trees.repartition(n_tasks).select("bucket", probed_shard, F.col("tree").alias("host"))
+    probes = trees.repartition(shuffle_partitions(trees)).select("bucket", probed_shard, F.col("tree").alias("host"))
     travelling = broadcast_if_small(materialize(trees.where("shard < n_shards - 1")))
     searches = probes.join(travelling, ["bucket", "shard"], "left")
     searches = searches.select("host", F.coalesce("tree", "host").alias("tree"))

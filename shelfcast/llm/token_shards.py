@@ -176,7 +176,7 @@ def _pieces(stream: DataFrame, manifest: Manifest) -> DataFrame:
 
 def _write_wave(pieces: DataFrame, shards: range, manifest: Manifest, folder: SharedPath) -> None:
     """Write some consecutive shards, one task each, and add their rows to the index."""
-    location = folder.fingerprint()["path"]
+    location = folder.uri
     index = pa.schema(
         dict.fromkeys(["slot", "shard", "byte_offset", "sequence", "n_tokens", "crc32"], pa.int64())
         | {"doc_ids": pa.list_(pa.int64()), "doc_starts": pa.list_(pa.int32())}
