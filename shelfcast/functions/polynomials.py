@@ -13,7 +13,6 @@ below 2 ** 53. Beyond that they lose a little under one decimal digit per degree
 from __future__ import annotations
 
 from collections.abc import Sequence
-from fractions import Fraction
 from math import comb, factorial
 
 import numpy as np

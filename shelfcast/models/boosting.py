@@ -129,7 +129,9 @@ class _Residuals:
 
     def of(self, block: Block, rows: np.ndarray | slice, codes: np.ndarray) -> np.ndarray:
         """The current residuals of some rows, whose features are ``codes``."""
-        residuals = block.extras[self.name][rows] if self.name in block.extras else block.labels[rows] - self.mean
+        residuals = (
+            block.extras[self.name][rows] if self.name in block.extras else block.labels[rows] - self.mean
+        )
         for splits, leaf_values in self.pending:
             residuals = residuals - leaf_values.take(leaves_of(codes, splits))
         return residuals
@@ -207,7 +209,8 @@ def _add_trees(fits: list[_Fit], n_trees: int, run_pass: Callable) -> list[_Fit]
         return zip(growing, answers[::2], answers[1::2])
 
     def measure_roots(chosen: list[_Fit]) -> None:
-        for (fit, _), histogram, squared_errors in measure([(fit, Sapling(fit.model.bins)) for fit in chosen]):
+        roots = [(fit, Sapling(fit.model.bins)) for fit in chosen]
+        for (fit, _), histogram, squared_errors in measure(roots):
             fit.root = histogram
             if fit.model.trees:
                 fit.record(squared_errors)

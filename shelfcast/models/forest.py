@@ -63,7 +63,9 @@ class Forest:
         trees = {number: Sapling(examples.bins) for number in numbers}
         for level in range(self.max_depth):
             frontiers = {number: tree.frontier() for number, tree in trees.items()}
-            measured = examples.blocks.reduce(partial(_measure, frontiers, self.seed, held_out_fold), add_each)
+            measured = examples.blocks.reduce(
+                partial(_measure, frontiers, self.seed, held_out_fold), add_each
+            )
             nothing = np.zeros((2 ** max(level - 1, 0), 2, len(examples.bins.splits)))
             for tree, histograms in zip(trees.values(), measured or [nothing] * len(trees)):
                 tree.grow(histograms)

@@ -31,7 +31,11 @@ def polynomial_forecasts(series: Column, degrees: Sequence[int]) -> Column:
 
 def polynomial_curve(series: Column, degree: int) -> Column:
     """The fitted polynomial in every month of the series and in the month after it."""
-    return _per_series(lambda fits, units: _as_lists(fits.curve(units, degree)), "array<double>", [degree])(series)
+
+    def curve(fits: _Fits, units: np.ndarray) -> pa.Array:
+        return _as_lists(fits.curve(units, degree))
+
+    return _per_series(curve, "array<double>", [degree])(series)
 
 
 def best_degree(series: Column, degrees: Sequence[int], n_trials: int) -> Column:
@@ -62,7 +66,8 @@ def best_degree(series: Column, degrees: Sequence[int], n_trials: int) -> Column
         }
         return pa.record_batch(fields).to_struct_array()
 
-    return _per_series(search, "n_trials int, degree int, trial_rmse double, item_cnt_month double", degrees)(series)
+    result_type = "n_trials int, degree int, trial_rmse double, item_cnt_month double"
+    return _per_series(search, result_type, degrees)(series)
 
 
 class _Fits:
@@ -95,7 +100,8 @@ def _orthogonal_fit(length: int, degree: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _minimum_norm_fit(length: int, degree: int) -> tuple[np.ndarray, np.ndarray]:
     """A series of at most ``degree`` months is fitted exactly."""
-    return np.eye(length), np.column_stack([np.eye(length), np.array(minimum_norm_weights(length, degree), float)])
+    forecast = np.array(minimum_norm_weights(length, degree), float)
+    return np.eye(length), np.column_stack([np.eye(length), forecast])
 
 
 def minimum_norm_weights(length: int, degree: int) -> list[Fraction]:

@@ -247,9 +247,13 @@ def binned(
         is_validation=uniform_draw(design.keys, "validation", seed) < VALIDATION_SHARE,
     ) as raw:
         n_numbers = len(design.features)
-        found = raw.reduce(partial(_summarize, n_numbers, binning.max_bins), partial(_merge, binning.max_bins))
+        found = raw.reduce(
+            partial(_summarize, n_numbers, binning.max_bins), partial(_merge, binning.max_bins)
+        )
         *summaries, (labels, _) = found or [(np.zeros(1), None)] * (n_numbers + 1)
-        bins = Bins([(values[:-1] + values[1:]) / 2 for values, _ in summaries], list(design.indicators.values()))
+        bins = Bins(
+            [(values[:-1] + values[1:]) / 2 for values, _ in summaries], list(design.indicators.values())
+        )
         step = math.ldexp(1, math.frexp(np.abs(labels).max())[1] - _LABEL_BITS)
 
         def encode(block: Block) -> Block:

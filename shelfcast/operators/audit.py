@@ -57,7 +57,9 @@ def route_sales(
         "period": period_of(F.col("parsed_date")),
         "item_price": finite_or_null(F.col("item_price")),
     }
-    enriched = with_labels(with_daily_revenue(shops.flag(dated, describe=True).withColumns(verdict).withColumns(typed)))
+    enriched = with_labels(
+        with_daily_revenue(shops.flag(dated, describe=True).withColumns(verdict).withColumns(typed))
+    )
     is_accepted = F.col("reason").isNull()
     return enriched.select(
         *(F.when(is_accepted, F.col(quoted(name))).alias(name) for name in columns),

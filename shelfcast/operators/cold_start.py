@@ -47,7 +47,9 @@ class TrendModel(NamedTuple):
 
     def narrowed(self, requests: DataFrame) -> TrendModel:
         """The part of the model that some requests need, so that a few never shuffle all of it."""
-        return TrendModel(*(narrow(table, requests, [key for key in PAIR if key in table.columns]) for table in self))
+        return TrendModel(
+            *(narrow(table, requests, [key for key in PAIR if key in table.columns]) for table in self)
+        )
 
     def add_averages(self, requests: DataFrame) -> DataFrame:
         """Add the best average that exists as ``estimate``, and its name as ``source``.

@@ -68,7 +68,9 @@ class Shops:
 
     def flag(self, rows: DataFrame, describe: bool = False) -> DataFrame:
         """Add ``shop_known`` and, if asked to ``describe``, all shop attributes. No row is lost."""
-        return _flag(rows, self.attributes if describe else self.rows.select("shop_id"), "shop_id", "shop_known")
+        return _flag(
+            rows, self.attributes if describe else self.rows.select("shop_id"), "shop_id", "shop_known"
+        )
 
 
 @dataclass(frozen=True)

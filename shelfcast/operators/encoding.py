@@ -27,7 +27,9 @@ class Indicators:
     levels: list[str]
 
     @classmethod
-    def fit(cls, training: DataFrame, attribute: str, prefix: str, max_levels: int = MAX_LEVELS) -> Indicators:
+    def fit(
+        cls, training: DataFrame, attribute: str, prefix: str, max_levels: int = MAX_LEVELS
+    ) -> Indicators:
         """Take the levels from the training rows, in code-point order."""
         distinct = training.select(attribute).dropna().distinct()
         levels = [row[0] for row in distinct.orderBy(attribute).take(max_levels + 1)]

@@ -39,13 +39,21 @@ def fill_days(sales: DataFrame, keys: Sequence[str] = PAIR) -> DataFrame:
     The table of days and their prices is built once, and serves both.
     """
     date, price, day = F.col("sale_date"), F.col("item_price"), [*keys, "sale_date"]
-    days = sales.groupBy(day).agg(F.max(price).alias("in_force"), F.count_if(price.isNull()).alias("n_unpriced"))
+    days = sales.groupBy(day).agg(
+        F.max(price).alias("in_force"), F.count_if(price.isNull()).alias("n_unpriced")
+    )
     gap = F.datediff(F.lead(date).over(Window.partitionBy(*keys).orderBy(date)), date) - 1
     days = materialize(forward_fill(days.withColumn("gap", gap), ["in_force"], "sale_date", keys))
     added = (
         spread_if_small(days.where(F.col("gap") > 0))
         .withColumn("step", F.explode(F.sequence(F.lit(1), "gap")))
-        .withColumns({"sale_date": F.date_add(date, "step"), "item_cnt_day": F.lit(0.0), "item_price": F.col("in_force")})
+        .withColumns(
+            {
+                "sale_date": F.date_add(date, "step"),
+                "item_cnt_day": F.lit(0.0),
+                "item_price": F.col("in_force"),
+            }
+        )
     )
 
     def layout(rows: DataFrame, is_filled: bool) -> DataFrame:

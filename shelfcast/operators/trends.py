@@ -111,11 +111,17 @@ def fitted_curves(monthly: DataFrame, target: Month) -> DataFrame:
 
 def polynomial_curves(monthly: DataFrame, target: Month, degree: int) -> DataFrame:
     """As ``fitted_curves`` with a ``polynomial_fit`` of any degree, and with the target month too."""
-    fits = {"linear_fit": polynomial_curve(F.col("series"), 1), "polynomial_fit": polynomial_curve(F.col("series"), degree)}
-    series = series_arrays(monthly, target - 1).withColumns(fits).withColumnRenamed("series", "item_cnt_month")
+    fits = {
+        "linear_fit": polynomial_curve(F.col("series"), 1),
+        "polynomial_fit": polynomial_curve(F.col("series"), degree),
+    }
+    series = (
+        series_arrays(monthly, target - 1).withColumns(fits).withColumnRenamed("series", "item_cnt_month")
+    )
     months = F.posexplode_outer(F.arrays_zip("item_cnt_month", *fits)).alias("time_index", "month")
     period = target.period - F.col("n_months") + F.col("time_index")
-    return series.select(*PAIR, "n_months", months).select(*PAIR, period.alias("period"), "time_index", "month.*")
+    by_month = series.select(*PAIR, "n_months", months)
+    return by_month.select(*PAIR, period.alias("period"), "time_index", "month.*")
 
 
 def rolling_moments(monthly: DataFrame, first_target: Month, last_target: Month) -> DataFrame:

@@ -50,7 +50,8 @@ def enriched_daily_sales(
     run = Run(spark, data, scope)
 
     def write(folder: SharedPath) -> None:
-        raw, columns = spread_if_small(run["daily_sales"]), [*_DAILY_COLUMNS, *_ATTRIBUTES, *run.shops.term_columns]
+        raw = spread_if_small(run["daily_sales"])
+        columns = [*_DAILY_COLUMNS, *_ATTRIBUTES, *run.shops.term_columns]
         routed = route_sales(raw, run.shops, run.catalog, scope.threshold, columns)
         write_routed(routed, folder / "sales")
 

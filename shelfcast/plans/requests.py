@@ -75,4 +75,5 @@ def forecast_file_export(
         write_single_csv(clipped, folder / "forecast.csv", order_by="id")
 
     lines = read_csv(run.publish(output, "forecast_file_export", write) / "forecast.csv", FORECAST)
-    return number_lines(with_file_position(lines)).selectExpr("id", "line_no + 1 AS line_no", "item_cnt_month")
+    numbered = number_lines(with_file_position(lines))
+    return numbered.selectExpr("id", "line_no + 1 AS line_no", "item_cnt_month")

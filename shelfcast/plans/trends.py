@@ -169,10 +169,9 @@ def fitted_trends(
     """
     monthly, target = monthly_units(Run(spark, data, scope).sales), scope.target_month
     if degree == 2:
-        curves, name = fitted_curves(monthly, target), "quadratic_fit"
-    else:
-        curves, name = polynomial_curves(monthly, target, degree).dropna(subset="item_cnt_month"), "polynomial_fit"
-    return curves.select(*_curve_columns(), "linear_fit", name)
+        return fitted_curves(monthly, target).select(*_curve_columns(), "linear_fit", "quadratic_fit")
+    curves = polynomial_curves(monthly, target, degree).dropna(subset="item_cnt_month")
+    return curves.select(*_curve_columns(), "linear_fit", "polynomial_fit")
 
 
 def pair_drilldown(
@@ -230,7 +229,9 @@ def trend_degree_search(
         answers = look_up(run.requests, chosen).select("id", *PAIR, "best.*")
         write_forecast(answers.fillna(0, ["n_trials", "item_cnt_month"]), folder)
 
-    return read_forecast(run.publish(output, "trend_degree_search", write, degrees=tuple(degrees), n_trials=n_trials))
+    return read_forecast(
+        run.publish(output, "trend_degree_search", write, degrees=tuple(degrees), n_trials=n_trials)
+    )
 
 
 def trend_rolling_backtest(

@@ -36,8 +36,9 @@ def read_csv(path: SharedPath, schema: StructType, stream: DataStreamReader | No
     fields = [declared.get(name, StructField(name, StringType())) for name in header]
 
     def read(types: list[DataType], **options: object) -> DataFrame:
-        layout, strict = StructType(list(map(StructField, header, types))), {"enforceSchema": False, "mode": "FAILFAST"}
-        rows = (stream or path.spark.read).csv(str(path), layout, header=True, **strict, **_DIALECT, **options)
+        layout, reader = StructType(list(map(StructField, header, types))), stream or path.spark.read
+        options |= {"enforceSchema": False, "mode": "FAILFAST", **_DIALECT}
+        rows = reader.csv(str(path), layout, header=True, **options)
         return rows.toDF(*(field.name for field in fields))
 
     if not any(name.endswith("_name") for name in schema.names):
@@ -49,7 +50,9 @@ def read_csv(path: SharedPath, schema: StructType, stream: DataStreamReader | No
 
 def with_file_position(rows: DataFrame) -> DataFrame:
     """Add ``file_name`` and the columns ``FILE_POSITION`` to a fresh file scan."""
-    values = F.col("_metadata.file_path"), F.col("_metadata.file_block_start"), F.monotonically_increasing_id()
+    values = (
+        F.col("_metadata.file_path"), F.col("_metadata.file_block_start"), F.monotonically_increasing_id()
+    )
     return rows.withColumns(dict(zip(["file_name", *FILE_POSITION], values)))
 
 

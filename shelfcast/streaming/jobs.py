@@ -142,7 +142,9 @@ def _correct(store: KeyedTables, delivery: DataFrame, threshold: float) -> None:
         return clean_sales(records, threshold).withColumn("year_month", year_month(F.col("period")))
 
     def summarize(sales: DataFrame) -> DataFrame:
-        return sales.groupBy(_SHOP_MONTH).agg(F.count("*").alias("n_records"), F.sum("item_cnt_day").alias("units"))
+        return sales.groupBy(_SHOP_MONTH).agg(
+            F.count("*").alias("n_records"), F.sum("item_cnt_day").alias("units")
+        )
 
     if corrections := Corrections.find(store.get("records", SALES_FEED), delivery):
         totals = corrections.restate(clean, summarize, _SHOP_MONTH).select(*_SHOP_MONTH, "feed.*")

@@ -53,8 +53,9 @@ def read_stream(tables: Tables, name: str, folder: SharedPath, n_batches: int) -
         rows = read_table(source)
     files_per_batch = min(math.ceil(count_files(rows) / n_batches), MAX_FILES_PER_BATCH)
     reader = tables.spark.readStream.option("maxFilesPerTrigger", files_per_batch or 1)
-    stream = read_csv(source, schema, reader) if is_csv(source) else reader.schema(schema).parquet(str(source))
-    return stream.select(schema.names)
+    if is_csv(source):
+        return read_csv(source, schema, reader).select(schema.names)
+    return reader.schema(schema).parquet(str(source)).select(schema.names)
 
 
 def for_each_batch(stream: DataFrame, process: Callable[[DataFrame, int], object]) -> DataStreamWriter:
@@ -103,7 +104,9 @@ def append_to_table(
 
     catch_up(folder, **{name: for_each_batch(stream, append)})
     nothing = transform(small_table(folder.spark, [], stream.schema))
-    return folder.spark.read.schema(nothing.schema).parquet(str(table)).drop("batch") if table.children() else nothing
+    if not table.children():
+        return nothing
+    return folder.spark.read.schema(nothing.schema).parquet(str(table)).drop("batch")
 
 
 def upsert_to_table(

@@ -12,7 +12,9 @@ from shelfcast.cli import main
 from shelfcast.plans import trends
 from tests.support import exact_curve, tuples, write_inputs
 
-SERIES = {length: np.random.default_rng(length).integers(1, 60, length).tolist() for length in (1, 2, 5, 12, 21, 34)}
+SERIES = {
+    length: np.random.default_rng(length).integers(1, 60, length).tolist() for length in (1, 2, 5, 12, 21, 34)
+}
 SERIES |= {100: [3] * 15, 101: [4, 0, 0, 9, 0, 0, 0, 0, 2, 0], 102: [month**2 + 1 for month in range(11)]}
 
 
@@ -39,16 +41,22 @@ def blend(series, degree):
 def test_forecasts_are_exact_up_to_degree_twenty(spark, data):
     rows = trends.polynomial_trend(spark, data, degrees=(0, 3, 7, 12, 16, 20)).collect()
     assert len(rows) == 6 * len(SERIES)
-    assert [row.forecast for row in rows] == close_to([exact_curve(SERIES[row.item_id], row.degree)[-1] for row in rows])
+    assert [row.forecast for row in rows] == close_to(
+        [exact_curve(SERIES[row.item_id], row.degree)[-1] for row in rows]
+    )
 
 
 @pytest.mark.parametrize("degree", [3, 9])
 def test_blends_and_curves_take_a_degree(spark, data, degree):
     expected = [blend(series, degree) for series in SERIES.values()]
     assert [row[-1] for row in tuples(trends.blended_trend(spark, data, degree=degree))] == close_to(expected)
-    assert [row[-1] for row in tuples(trends.trend_forecast(spark, data, degree=degree))] == close_to([*expected, 0])
+    assert [
+        row[-1] for row in tuples(trends.trend_forecast(spark, data, degree=degree))
+    ] == close_to([*expected, 0])
     fitted = [row[-1] for row in tuples(trends.fitted_trends(spark, data, degree=degree))]
-    assert fitted == close_to([value for series in SERIES.values() for value in exact_curve(series, degree)[:-1]])
+    assert fitted == close_to(
+        [value for series in SERIES.values() for value in exact_curve(series, degree)[:-1]]
+    )
 
 
 def test_the_degree_with_the_least_recent_error_is_chosen(spark, data):
@@ -58,7 +66,9 @@ def test_the_degree_with_the_least_recent_error_is_chosen(spark, data):
     for _, _, item, *answer in found[1:]:
         series = SERIES[item]
         trials = range(1, len(series))[-6:]
-        errors = {d: sqrt(fmean((blend(series[:at], d) - series[at]) ** 2 for at in trials)) for d in range(1, 9)}
+        errors = {
+            d: sqrt(fmean((blend(series[:at], d) - series[at]) ** 2 for at in trials)) for d in range(1, 9)
+        }
         best = min(degree for degree, error in errors.items() if error <= min(errors.values()) + 1e-6)
         assert answer == close_to([len(trials), best, errors[best], blend(series, best)])
 
@@ -71,5 +81,8 @@ def test_the_best_selling_pair_is_shown_unless_another_is_named(spark, data, no_
     _, _, months, indexes, actual, prices, line, polynomial, blends = map(list, zip(*rows))
     assert (months[0], months[-1], indexes) == (date(2015, 1, 1), date(2015, 11, 1), list(range(11)))
     assert actual == [*SERIES[101], None] and prices == [10 if units else None for units in actual]
-    assert (line, polynomial) == (close_to(exact_curve(SERIES[101], 1)), close_to(exact_curve(SERIES[101], 5)))
+    assert (line, polynomial) == (
+        close_to(exact_curve(SERIES[101], 1)),
+        close_to(exact_curve(SERIES[101], 5)),
+    )
     assert blends == close_to(np.add(line, polynomial) / 2)

@@ -19,29 +19,43 @@ def with_sales(tmp_path):
     """Write the inputs for sales given as (m.yyyy, shop, item, price, units)."""
 
     def write(*sales, blocks=None):
-        rows = [(f"1.{month}", block, *rest) for (month, *rest), block in zip(sales, blocks or [0] * len(sales))]
+        rows = [
+            (f"1.{month}", block, *rest) for (month, *rest), block in zip(sales, blocks or [0] * len(sales))
+        ]
         return write_inputs(tmp_path, daily_sales=rows, **DIMENSIONS)
 
     return write
 
 
 def test_price_change(spark, with_sales):
-    january = ("1.2013", 1, 10, 10, 1), ("1.2013", 2, 10, 20, 3), ("1.2013", 1, 11, 5, 2), ("1.2013", 1, 12, 9, 9)
-    later = ("2.2013", 1, 10, 21, 1), ("2.2013", 1, 11, 8, 2), ("2.2013", 1, 12, 9, -1), ("3.2013", 1, 12, 9, 1)
+    january = (
+        ("1.2013", 1, 10, 10, 1), ("1.2013", 2, 10, 20, 3), ("1.2013", 1, 11, 5, 2), ("1.2013", 1, 12, 9, 9)
+    )
+    later = (
+        ("2.2013", 1, 10, 21, 1), ("2.2013", 1, 11, 8, 2), ("2.2013", 1, 12, 9, -1), ("3.2013", 1, 12, 9, 1)
+    )
     changes = tuples(reports.price_change(spark, with_sales(*january, *later)))
     assert changes == [("201302", 2, (21 * 4 + 8 * 2) / (70 + 10), 3 / 6)]
 
 
 def test_seasonal_index(spark, with_sales):
-    games = ("12.2013", 1, 10, 1, 4), ("12.2014", 99, 11, 1, 5), ("3.2014", 1, 10, 1, 3), ("3.2015", 1, 10, 1, 50)
+    games = (
+        ("12.2013", 1, 10, 1, 4), ("12.2014", 99, 11, 1, 5), ("3.2014", 1, 10, 1, 3), ("3.2015", 1, 10, 1, 50)
+    )
     index = reports.seasonal_index(spark, with_sales(*games, ("5.2013", 1, 12, 1, -2)))
     assert index.count() == 24
-    assert tuples(index.where("units != 0")) == [("Books", "05", -2, None), ("Games", "03", 3, 3), ("Games", "12", 9, 9)]
+    assert tuples(index.where("units != 0")) == [
+        ("Books", "05", -2, None),
+        ("Games", "03", 3, 3),
+        ("Games", "12", 9, 9),
+    ]
 
 
 def test_seasonal_autocorrelation(spark, with_sales):
     months = [f"{block % 12 + 1}.{2013 + block // 12}" for block in range(34)]
-    alternating, constant = [(month, 1, 10, 1, 2) for month in months[::2]], [(month, 1, 11, 1, 7) for month in months]
+    alternating, constant = [(month, 1, 10, 1, 2) for month in months[::2]], [
+        (month, 1, 11, 1, 7) for month in months
+    ]
     found = tuples(reports.seasonal_autocorrelation(spark, with_sales(*alternating, *constant)))
     assert found[:12] == [(10, lag, pytest.approx((-1) ** lag * (34 - lag) / 34)) for lag in range(1, 13)]
     assert found[12:] == [(11, lag, None) for lag in range(1, 13)]
@@ -58,7 +72,9 @@ def test_seasonal_decomposition_recovers_a_line_and_a_december_peak(spark, with_
 
 def test_sales_level_totals(spark, with_sales):
     north = ("1.2013", 1, 10, 10, 1), ("1.2013", 1, 10, 20, 3), ("1.2013", 1, 12, None, 5)
-    totals = reports.sales_level_totals(spark, with_sales(*north, ("1.2013", 2, 11, 4, 2), ("1.2013", 99, 11, 4, 9)))
+    totals = reports.sales_level_totals(
+        spark, with_sales(*north, ("1.2013", 2, 11, 4, 2), ("1.2013", 99, 11, 4, 9))
+    )
     assert tuples(totals.drop("year_month")) == [
         ("category", None, "Books", 3, 5, None),
         ("category", None, "Games", 1, 4, 60),
@@ -75,13 +91,17 @@ def test_sales_level_totals(spark, with_sales):
 def test_trend_rolling_backtest(spark, with_sales):
     rising = ("8.2015", 1, 10, 1, 2), ("9.2015", 1, 10, 1, 5), ("10.2015", 1, 10, 1, 7)
     errors = tuples(trends.trend_rolling_backtest(spark, with_sales(*rising, ("8.2015", 2, 10, 1, 4))))
-    # In October the rising pair gets 8, 11, their mean or 5. The other one falls below 0, is floored and is right.
+    # In October the rising pair gets 8, 11, their mean or 5. The other is floored to 0, which is right.
     october = {"blend": 2.5, "last_month": 2, "linear": 1, "quadratic": 4}
     assert errors[:4] == [("201509", method, 2, pytest.approx(sqrt((3**2 + 4**2) / 2))) for method in october]
-    assert errors[4:] == [("201510", method, 2, pytest.approx(miss / sqrt(2))) for method, miss in october.items()]
+    assert errors[4:] == [
+        ("201510", method, 2, pytest.approx(miss / sqrt(2))) for method, miss in october.items()
+    ]
 
 
 def test_month_pivot(spark, with_sales):
-    data = with_sales(("2.2013", 1, 10, 1, 1), ("2.2013", 1, 10, 1, 2), ("2.2013", 1, 10, 1, 7), blocks=[1, 1, 2])
+    data = with_sales(
+        ("2.2013", 1, 10, 1, 1), ("2.2013", 1, 10, 1, 2), ("2.2013", 1, 10, 1, 7), blocks=[1, 1, 2]
+    )
     attributes = "201302", 1, 10, "NORTH", "mall=1", "Games - Board"
     assert tuples(series.month_pivot(spark, data)) == [(*attributes, None, (3 + 7) / 2, *[None] * 10)]

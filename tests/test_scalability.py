@@ -110,12 +110,21 @@ def rows_per_task(rows):
 def test_daily_sales_are_enriched_in_one_pass_with_a_hot_item_spread(spark, odd, as_if_large, configure):
     configure({"spark.sql.adaptive.enabled": "false"})
     sale = "'1.2.2014' AS sale_date", "2 AS shop_id", "double(id) AS item_price", "1.0D AS item_cnt_day"
-    raw, run = materialize(spark.range(300_000).selectExpr("if(id % 3 = 0, 7, id) AS item_id", *sale)), Run(spark, odd)
-    products = spark.range(300_000).selectExpr("id AS item_id", "string(id) AS item_name", "1 AS item_category_id")
+    raw, run = materialize(
+        spark.range(300_000).selectExpr("if(id % 3 = 0, 7, id) AS item_id", *sale)
+    ), Run(spark, odd)
+    products = spark.range(300_000).selectExpr(
+        "id AS item_id", "string(id) AS item_name", "1 AS item_category_id"
+    )
     catalog = Catalog(products, run["item_categories"])
     plan = plan_of(route_sales(raw, run.shops, catalog, 500, ["item_name"]))
-    assert len(re.findall(r"FileScan parquet \S*sale_date", plan)) == len(re.findall(r"MergeJoin \[item_id", plan)) == 1
-    for joined in (joins.balanced_join(raw, products, ["item_id"]), route_sales(raw, run.shops, catalog, 500, [])):
+    assert len(
+        re.findall(r"FileScan parquet \S*sale_date", plan)
+    ) == len(re.findall(r"MergeJoin \[item_id", plan)) == 1
+    for joined in (
+        joins.balanced_join(raw, products, ["item_id"]),
+        route_sales(raw, run.shops, catalog, 500, []),
+    ):
         assert sum(sizes := rows_per_task(joined)) == 300_000 and max(sizes) < 1.3 * 300_000 / 8
 
 
@@ -127,7 +136,9 @@ def test_days_are_tabulated_once_and_sales_are_not_shuffled_again(spark, sample)
 def test_a_hot_unpriced_day_is_spread(spark, as_if_large, configure):
     configure({"spark.sql.adaptive.enabled": "false"})
     day = "1 AS shop_id", "if(id % 3 = 0, 0, id) AS item_id", "date'2014-02-01' AS sale_date"
-    filled = fill_days(spark.range(300_000).selectExpr(*day, "id AS item_cnt_day", "if(id = 0, 9D, NULL) AS item_price"))
+    filled = fill_days(
+        spark.range(300_000).selectExpr(*day, "id AS item_cnt_day", "if(id = 0, 9D, NULL) AS item_price")
+    )
     assert sum(sizes := rows_per_task(filled)) == 300_000 and max(sizes) < 1.3 * 300_000 / 8
     assert filled.where("item_price = 9").count() == 100_000
 
@@ -140,7 +151,10 @@ def test_a_small_batch_shuffles_only_its_own_part_of_the_trends(spark, sample, c
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     narrowed = model.narrowed(batch)
     assert not sizing.is_small(model.trends) and narrowed.trends.count() == 2
-    assert re.search(r"BroadcastHashJoin .*LeftSemi.*\n(.*Filter.*\n)?.*FileScan parquet \S*trend", plan_of(narrowed.trends))
+    assert re.search(
+        r"BroadcastHashJoin .*LeftSemi.*\n(.*Filter.*\n)?.*FileScan parquet \S*trend",
+        plan_of(narrowed.trends),
+    )
     assert tuples(narrowed.forecast(batch)) == tuples(model.forecast(batch))
 
 
@@ -185,7 +199,10 @@ def lose_executor(spark):
     "job, settings",
     [
         (recurrent.lstm_backtest, {"lstm": Lstm(epochs=3, block_rows=(50, 1000))}),
-        (boosted.seasonal_boosted_backtest, {"boosting": Boosting(5, 2, 0.1), "binning": Binning(block_rows=(50, 1000))}),
+        (
+            boosted.seasonal_boosted_backtest,
+            {"boosting": Boosting(5, 2, 0.1), "binning": Binning(block_rows=(50, 1000))},
+        ),
     ],
 )
 def test_training_is_unchanged_by_losing_executors(spark, steady, monkeypatch, job, settings):

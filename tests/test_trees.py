@@ -91,10 +91,14 @@ def test_a_signal_on_one_item_among_five_thousand_is_found(spark, learner):
 def test_rare_strong_features_give_the_same_model_in_one_block_and_in_sixty_four(spark, monkeypatch):
     monkeypatch.setattr(boosting, "TREES_PER_REFRESH", 3)
     rare = [f"int(id % 8000 = {number}) AS x{number}" for number in range(10)]
-    rows = spark.range(64_000).selectExpr("id", *rare, "if(id % 8000 < 10, 300 + id % 8000, 0) + sin(id) / 10 AS y")
+    rows = spark.range(64_000).selectExpr(
+        "id", *rare, "if(id % 8000 < 10, 300 + id % 8000, 0) + sin(id) / 10 AS y"
+    )
     design, fits = Design(["id"], rows.columns[1:-1], "y"), {}
     for size in (64_000, 1000):
-        with binned(rows, design, Scaler.identity(design.columns), Binning(block_rows=(size, size))) as prepared:
+        with binned(
+            rows, design, Scaler.identity(design.columns), Binning(block_rows=(size, size))
+        ) as prepared:
             fits[prepared.blocks.count] = Boosting(6, 3, rate=1).fit(prepared)
     assert fits[1].trees == fits[64].trees and np.array_equal(fits[1].leaf_values, fits[64].leaf_values)
     assert fits[64].ensemble().split_counts().all() and fits[64].training_mse[-1] < 0.01
