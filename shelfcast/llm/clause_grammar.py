@@ -12,7 +12,10 @@ from dataclasses import dataclass
 from functools import reduce
 
 N_SYMBOLS = 13
-WORD, INSULT, INTENSIFIER, INTENT, HARM, TARGET, NEGATION, REPORT, QUOTE, PAUSE, END, THREAT, MATCH = range(N_SYMBOLS)
+
+# The classes of words, and then the two symbols that only transducers emit.
+WORD, INSULT, INTENSIFIER, INTENT, HARM, TARGET, NEGATION, REPORT, QUOTE, PAUSE, END = range(11)
+THREAT, MATCH = range(11, N_SYMBOLS)
 
 # The next state, the output symbol and the weight.
 Arc = tuple[Hashable, int, float]

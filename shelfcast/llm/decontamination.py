@@ -96,7 +96,8 @@ def _search(docs: DataFrame, benchmark: DataFrame, settings: Decontamination) ->
         findings = _findings(docs.sparkSession, block, settings).alias("findings")
         found = docs.select(F.struct("*").alias("row"), findings).select("row", "findings.*")
         if not is_last:
-            earlier.append(materialize(found.where(F.size("spans") > 0).select(identity, "item_ids", "spans")))
+            hits = found.where(F.size("spans") > 0)
+            earlier.append(materialize(hits.select(identity, "item_ids", "spans")))
     if not earlier:
         return found
 
@@ -210,7 +211,8 @@ def _sightings(documents: np.ndarray, counts: np.ndarray, kinds: np.ndarray, ite
 
     ``documents`` has ``counts[k]`` entries for each kind ``k``; ``kinds`` and ``items`` one per window.
     """
-    seen_kinds, documents = _unpaired(np.unique(_paired(np.repeat(np.arange(len(counts)), counts), documents)))
+    seen_kinds = np.repeat(np.arange(len(counts)), counts)
+    seen_kinds, documents = _unpaired(np.unique(_paired(seen_kinds, documents)))
     kinds, items = _unpaired(np.unique(_paired(kinds, items)))
     low, high = np.searchsorted(seen_kinds, [kinds, kinds + 1])
     return _paired(documents[ranges(low, high - low)], np.repeat(items, high - low))

@@ -45,7 +45,7 @@ class Hypervectors:
             raise ValueError("dimensions come in multiples of 64, at least one per letter of an n-gram")
 
     def bundle(self, texts: list[str], groups: np.ndarray, n_groups: int) -> np.ndarray:
-        """For each group, the sum of the n-gram vectors of its texts. A text without a letter adds nothing."""
+        """For each group, the sum of the n-gram vectors of its texts that have a letter."""
         alphabet, letters, owners = _spell(texts)
         vectors, reach = self.letter_vectors(alphabet), self.ngram_length - 1
         sums = np.zeros((n_groups, self.dimensions), np.int64)
@@ -53,14 +53,7 @@ class Hypervectors:
             starts = np.arange(first, min(first + _LETTERS_AT_ONCE, len(letters) - reach))
             starts = starts[owners[starts] == owners[starts + reach]]
             ngrams, kinds = _distinct_ngrams(letters, starts, self.ngram_length, len(alphabet))
-            cells = kinds * n_groups + groups[owners[starts]]
-            cells.sort()
-            for low in range(0, len(ngrams), _NGRAMS_AT_ONCE):
-                bits = _bind(vectors, ngrams[low : low + _NGRAMS_AT_ONCE])
-                own = cells[slice(*np.searchsorted(cells, [low * n_groups, (low + len(bits)) * n_groups]))]
-                counts = np.bincount(own - low * n_groups, minlength=len(bits) * n_groups).reshape(-1, n_groups)
-                n_negative = counts.T.astype(np.float32) @ bits.astype(np.float32)
-                sums += counts.sum(axis=0)[:, None] - 2 * n_negative.astype(np.int64)
+            sums += _add_up(vectors, ngrams, kinds * n_groups + groups[owners[starts]], n_groups)
         return sums
 
     def letter_vectors(self, code_points: np.ndarray) -> np.ndarray:
@@ -79,7 +72,9 @@ class LanguageModel:
     prototypes: np.ndarray
 
     @classmethod
-    def fit(cls, docs: DataFrame, space: Hypervectors = Hypervectors(), max_languages: int = 1000) -> LanguageModel:
+    def fit(
+        cls, docs: DataFrame, space: Hypervectors = Hypervectors(), max_languages: int = 1000
+    ) -> LanguageModel:
         """Learn from the whole ``text`` of every row whose ``lang`` is not null, repeats included.
 
         Tasks return one sum per language. More than ``max_languages`` labels are refused, since the
@@ -92,17 +87,19 @@ class LanguageModel:
                 for rows in bounded_slices(batch["text"], _LETTERS_AT_ONCE):
                     labels = batch["lang"][rows].dictionary_encode()
                     names = labels.dictionary.to_pylist()
-                    sums = space.bundle(batch["text"][rows].to_pylist(), labels.indices.to_numpy(), len(names))
+                    texts = batch["text"][rows].to_pylist()
+                    sums = space.bundle(texts, labels.indices.to_numpy(), len(names))
                     for name, vector in zip(names, sums):
                         totals[name] += vector
             if totals:
                 yield pa.record_batch({"lang": list(totals), "vector": list(totals.values())})
 
-        labelled = docs.where(F.isnotnull("lang")).select(F.col("lang").cast("string"), _readable("text").alias("text"))
+        labelled = docs.select(F.col("lang").cast("string"), _readable("text").alias("text")).dropna()
         if labelled.select("lang").distinct().count() > max_languages:
             raise ValueError(f"the rows have more than {max_languages} languages")
         partial = labelled.mapInArrow(bundle_languages, "lang string, vector array<long>")
-        sums = partial.select("lang", F.posexplode("vector")).groupBy("lang", "pos").agg(F.sum("col").alias("sum"))
+        cells = partial.select("lang", F.posexplode("vector"))
+        sums = cells.groupBy("lang", "pos").agg(F.sum("col").alias("sum"))
         sums = sums.toArrow().sort_by([("lang", "ascending"), ("pos", "ascending")])
         prototypes = sums["sum"].to_numpy().reshape(-1, space.dimensions)
         learned = np.flatnonzero(prototypes.any(axis=1))
@@ -125,7 +122,8 @@ class LanguageModel:
 
     def predict(self, docs: DataFrame) -> DataFrame:
         """``doc_id``, ``lang_pred`` and ``score`` for every row, from its ``text`` alone."""
-        return docs.select("doc_id", self.language_of("text").alias("language")).select("doc_id", "language.*")
+        language = self.language_of("text").alias("language")
+        return docs.select("doc_id", language).select("doc_id", "language.*")
 
     def _nearest(self, texts: pa.Array) -> pa.Array:
         profiles = self.space.bundle(texts.to_pylist(), np.arange(len(texts)), len(texts)).astype(float)
@@ -168,7 +166,9 @@ def _renumber(values: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
     return np.flatnonzero(is_present), (np.cumsum(is_present) - 1)[values]
 
 
-def _distinct_ngrams(letters: np.ndarray, starts: np.ndarray, length: int, n_letters: int) -> tuple[np.ndarray, np.ndarray]:
+def _distinct_ngrams(
+    letters: np.ndarray, starts: np.ndarray, length: int, n_letters: int
+) -> tuple[np.ndarray, np.ndarray]:
     """The distinct n-grams as rows of letters, and which of them begins at each start."""
     ngrams, kinds = np.arange(n_letters)[:, None], letters[starts].astype(np.int64)
     for step in range(1, length):
@@ -177,6 +177,19 @@ def _distinct_ngrams(letters: np.ndarray, starts: np.ndarray, length: int, n_let
     return ngrams, kinds
 
 
+def _add_up(letter_vectors: np.ndarray, ngrams: np.ndarray, cells: np.ndarray, n_groups: int) -> np.ndarray:
+    """Bundle occurrences, each given as ``n-gram * n_groups + group``, as counts times vectors."""
+    cells, sums = np.sort(cells), 0
+    for first in range(0, len(ngrams), _NGRAMS_AT_ONCE):
+        bits = _bind(letter_vectors, ngrams[first : first + _NGRAMS_AT_ONCE])
+        low, size = first * n_groups, len(bits) * n_groups
+        own = cells[slice(*np.searchsorted(cells, [low, low + size]))] - low
+        counts = np.bincount(own, minlength=size).reshape(-1, n_groups).T.astype(np.float32)
+        # Single precision is exact here, since fewer than 2 ** 24 letters are added at once.
+        sums += counts.sum(axis=1, keepdims=True) - 2 * (counts @ bits.astype(np.float32))
+    return np.asarray(sums, np.int64)
+
+
 def _bind(letter_vectors: np.ndarray, ngrams: np.ndarray) -> np.ndarray:
     """The n-grams' vectors, one bit per dimension. On bits, multiplying +1 and -1 is exclusive or."""
     bound = letter_vectors[ngrams[:, 0]]

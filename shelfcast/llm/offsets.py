@@ -37,7 +37,8 @@ def with_offsets(rows: DataFrame, key: Column, within: Sequence[str] = ()) -> Da
     """Add ``offset``, where each row's ``size`` begins in its group. The hash ``key`` sets the order."""
     laned, lane = rows.withColumn("lane", lane_of(key, rows.count())), [*within, "lane"]
     offset = F.col("lane_start") + total_before(F.col("size"), lane, [key])
-    return laned.join(lane_starts(laned, within), lane).withColumn("offset", offset).drop("lane", "lane_start")
+    placed = laned.join(lane_starts(laned, within), lane).withColumn("offset", offset)
+    return placed.drop("lane", "lane_start")
 
 
 def bounded_blocks(rows: DataFrame, max_bytes: int) -> Iterator[tuple[pa.Table, bool]]:

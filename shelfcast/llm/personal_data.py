@@ -58,7 +58,8 @@ def _is_card(value: Column) -> Column:
         return F.when(product > 9, product - 9).otherwise(product)
 
     terms = F.transform(F.regexp_extract_all(F.reverse(value), F.lit("[0-9]"), 0), luhn_term)
-    return F.length(_digits(value)).between(16, 19) & (F.aggregate(terms, F.lit(0), lambda a, b: a + b) % 10 == 0)
+    passes_luhn = F.aggregate(terms, F.lit(0), lambda total, term: total + term) % 10 == 0
+    return F.length(_digits(value)).between(16, 19) & passes_luhn
 
 
 def _is_phone(value: Column) -> Column:
@@ -113,7 +114,9 @@ class PersonalData:
         """
         text = or_empty("text")
         found = F.concat(*(_mentions(text, kind) for kind in range(len(KINDS))))
-        documents = materialize(docs.select("doc_id", F.monotonically_increasing_id().alias("row"), found.alias("found")))
+        documents = materialize(
+            docs.select("doc_id", F.monotonically_increasing_id().alias("row"), found.alias("found"))
+        )
         mentions = materialize(_without_overlaps(documents.select("row", F.inline("found"))))
         known = mentions.where(F.col("kind") < KINDS.index(DISCOVERED)).select("value")
         known = known if seeds is None else known.union(seeds.select(F.lower("value")))
@@ -121,10 +124,10 @@ class PersonalData:
         return cls(documents, mentions, *_bootstrap(edges, known, settings))
 
     def spans(self) -> DataFrame:
-        """Per input row, ``doc_id`` and ``spans``: ``kind``, ``start`` and ``end`` in code points, end exclusive.
+        """Per input row, ``doc_id`` and ``spans``: ``kind``, ``start`` and ``end`` in code points.
 
-        They are ordered by kind (email, ip, card, phone, identifier) and then by start. Spans of the
-        first four kinds may overlap each other; a discovered identifier overlaps none of them.
+        Ends are exclusive. Spans are ordered by kind (email, ip, card, phone, identifier) and then by
+        start. The first four kinds may overlap each other; an identifier overlaps none of them.
         """
         mentions = self.mentions.drop("patterns")
         personal = HotKeys.of(mentions, ["value"]).join(mentions, self.values, "left_semi")
@@ -140,7 +143,9 @@ def _mentions(text: Column, kind: int) -> Column:
 
     def with_ends(parts: Column) -> Column:
         steps = F.transform(parts.matches, lambda match, place: F.length(parts.gaps[place]) + F.length(match))
-        return F.struct(parts.matches.alias("matches"), parts.gaps.alias("gaps"), running_sums(steps).alias("ends"))
+        return F.struct(
+            parts.matches.alias("matches"), parts.gaps.alias("gaps"), running_sums(steps).alias("ends")
+        )
 
     def describe(parts: Column) -> Column:
         def mention(match: Column, place: Column) -> Column:
@@ -174,7 +179,8 @@ def _patterns(before: Column, after: Column) -> Column:
     left = F.reverse(words(F.right(before, F.lit(_CONTEXT_CHARS)), -1))
     right = words(F.left(after, F.lit(_CONTEXT_CHARS)), 1)
     near_left, near_right = F.concat(F.get(left, 0), F.lit(" _")), F.concat(F.lit("_ "), F.get(right, 0))
-    far_left, far_right = F.concat(F.get(left, 1), F.lit(" "), near_left), F.concat(near_right, F.lit(" "), F.get(right, 1))
+    far_left = F.concat(F.get(left, 1), F.lit(" "), near_left)
+    far_right = F.concat(near_right, F.lit(" "), F.get(right, 1))
     return F.array_compact(F.array(near_left, far_left, near_right, far_right))
 
 
@@ -200,9 +206,13 @@ def _bootstrap(edges: DataFrame, seeds: DataFrame, settings: Bootstrapping) -> t
         scored = hot_values.join(edges, values, "left").groupBy("pattern")
         scored = scored.agg(confidence.alias("confidence"), F.count("confidence").alias("support"))
         is_trusted = F.col("confidence") >= round(settings.min_confidence * _CERTAIN)
-        patterns = materialize(scored.where(is_trusted & (F.col("support") >= settings.min_support)).drop("support"))
+        patterns = materialize(
+            scored.where(is_trusted & (F.col("support") >= settings.min_support)).drop("support")
+        )
         reached = hot_patterns.join(edges, patterns).select("value", "confidence")
-        values = materialize(values.union(reached).groupBy("value").agg(F.max("confidence").alias("confidence")))
+        values = materialize(
+            values.union(reached).groupBy("value").agg(F.max("confidence").alias("confidence"))
+        )
         n_before, n_values = n_values, values.count()
         if n_values == n_before:
             break

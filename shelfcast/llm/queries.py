@@ -11,6 +11,7 @@ from shelfcast.llm.mixing import Mix, cycling_weights
 from shelfcast.llm.personal_data import DISCOVERED, KINDS, PersonalData
 from shelfcast.llm.quality import measure_quality
 from shelfcast.llm.simhash import find_near_copies
+from shelfcast.llm.texts import list_spans
 from shelfcast.llm.token_shards import write_token_shards
 from shelfcast.llm.tokenizer import Tokenizer
 from shelfcast.llm.toxicity import ToxicityModel
@@ -39,7 +40,9 @@ def toxicity_scores(spark: SparkSession, data: str) -> DataFrame:
     docs, held_out = _documents(spark, data), _is_in_fold(2, n_folds=4)
     model = ToxicityModel.fit(docs, read_corpus_table(spark, data, "labels").where(~held_out))
     predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
-    return model.score(docs).select("doc_id", held_out.alias("held_out"), "score", predicted, "evidence", "n_clauses")
+    return model.score(docs).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted, "evidence", "n_clauses"
+    )
 
 
 def url_verdicts(spark: SparkSession, data: str) -> DataFrame:
@@ -78,9 +81,6 @@ def near_copy_groups(spark: SparkSession, data: str) -> DataFrame:
 def personal_data_report(spark: SparkSession, data: str) -> DataFrame:
     """Per document: the checked matches by kind, a digest of their spans, and all spans as text."""
 
-    def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
-
     def count_of(kind: str) -> Column:
         return F.size(F.filter("spans", lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
 
@@ -88,8 +88,8 @@ def personal_data_report(spark: SparkSession, data: str) -> DataFrame:
     return PersonalData.find(_documents(spark, data)).spans().select(
         "doc_id",
         *(count_of(kind) for kind in KINDS if kind != DISCOVERED),
-        F.sha2(listed(checked), 256).alias("base_sha256"),
-        listed(F.col("spans")).alias("spans"),
+        F.sha2(list_spans(checked, "kind", "start", "end"), 256).alias("base_sha256"),
+        list_spans("spans", "kind", "start", "end").alias("spans"),
     )
 
 
@@ -103,7 +103,7 @@ def contamination_report(spark: SparkSession, data: str) -> DataFrame:
         F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
-        F.array_join(F.transform("spans", lambda span: F.concat_ws(":", span.start, span.end)), ",").alias("spans"),
+        list_spans("spans", "start", "end").alias("spans"),
     )
 
 

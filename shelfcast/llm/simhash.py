@@ -78,7 +78,9 @@ def drop_near_copies(docs: DataFrame, settings: SimHash = SimHash()) -> DataFram
     """
     doc_id = F.col("doc_id")
     identity = F.struct(doc_id.isNull().alias("has_no_id"), doc_id, F.xxhash64("text").alias("digest"))
-    prints = materialize(docs.select(identity.alias("own"), fingerprint_of("text", settings).alias("fingerprint")))
+    prints = materialize(
+        docs.select(identity.alias("own"), fingerprint_of("text", settings).alias("fingerprint"))
+    )
     leaders = _with_leaders(prints, F.col("own"), settings).where("own = leader")
     leaders = materialize(leaders.groupBy("own").count())
     rows = docs.select(identity.alias("own"), F.struct("*").alias("row"))
@@ -120,7 +122,8 @@ def _links(fingerprints: DataFrame, settings: SimHash) -> DataFrame:
     # A shard probes its own tree and the earlier ones of its bucket. If those are too many to
     # broadcast, joining on the shard as well spreads a crowded bucket over as many keys.
     probed_shard = F.explode(F.sequence(F.lit(0), "shard")).alias("shard")
-    probes = trees.repartition(shuffle_partitions(trees)).select("bucket", probed_shard, F.col("tree").alias("host"))
+    hosts = trees.repartition(shuffle_partitions(trees))
+    probes = hosts.select("bucket", probed_shard, F.col("tree").alias("host"))
     travelling = broadcast_if_small(materialize(trees.where("shard < n_shards - 1")))
     searches = probes.join(travelling, ["bucket", "shard"], "left")
     searches = searches.select("host", F.coalesce("tree", "host").alias("tree"))

@@ -1,4 +1,4 @@
-"""Column expressions on texts that several operators share."""
+"""Column expressions on texts and their spans that several operators share."""
 
 from __future__ import annotations
 
@@ -25,6 +25,12 @@ def lower_ascii(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def list_spans(spans: Column | str, *fields: str) -> Column:
+    """An array of spans as text: the fields of each joined by colons, and the spans by commas."""
+    listed = F.transform(spans, lambda span: F.concat_ws(":", *(span[name] for name in fields)))
+    return F.array_join(listed, ",")
+
+
 def running_sums(sizes: Column) -> Column:
     """For an array of ints, the array of the sums up to and including each.
 

@@ -129,7 +129,8 @@ def read_sequences(folder: str, first_slot: int = 0) -> Iterator[np.ndarray]:
     files, root = _file_system(folder)
     with files.open_input_stream(f"{root}/{_MANIFEST}") as file:
         manifest = Manifest(**json.loads(file.read()))
-    for shard, slots in groupby(range(first_slot, manifest.n_sequences), lambda slot: slot // manifest.shard_sequences):
+    remaining = range(first_slot, manifest.n_sequences)
+    for shard, slots in groupby(remaining, lambda slot: slot // manifest.shard_sequences):
         with files.open_input_file(_shard_file(root, shard)) as file:
             for slot in slots:
                 record = file.read_at(manifest.stride, slot % manifest.shard_sequences * manifest.stride)
@@ -165,13 +166,9 @@ def _pieces(stream: DataFrame, manifest: Manifest) -> DataFrame:
     sequence = first + F.col("part")
     low = F.greatest(sequence * length - F.col("start"), F.lit(0))
     high = F.least((sequence + 1) * length - F.col("start"), "size")
-    return cut.select(
-        "slot",
-        sequence.alias("sequence"),
-        ((F.col("start") + low) % length).cast("int").alias("place"),
-        "doc_id",
-        F.col("tokens").substr((low * width + 1).cast("int"), ((high - low) * width).cast("int")).alias("tokens"),
-    )
+    tokens = F.col("tokens").substr((low * width + 1).cast("int"), ((high - low) * width).cast("int"))
+    place = ((F.col("start") + low) % length).cast("int").alias("place")
+    return cut.select("slot", sequence.alias("sequence"), place, "doc_id", tokens.alias("tokens"))
 
 
 def _write_wave(pieces: DataFrame, shards: range, manifest: Manifest, folder: SharedPath) -> None:
@@ -188,8 +185,8 @@ def _write_wave(pieces: DataFrame, shards: range, manifest: Manifest, folder: Sh
             entries = _write_records(own, location, shard, manifest)
             yield pa.record_batch(list(map(list, zip(*entries))), index)
 
-    partition = F.expr(f"slot DIV {manifest.shard_sequences}") - shards.start
-    wave = pieces.where(partition.between(0, len(shards) - 1)).repartitionById(len(shards), partition.cast("int"))
+    partition = (F.expr(f"slot DIV {manifest.shard_sequences}") - shards.start).cast("int")
+    wave = pieces.where(partition.between(0, len(shards) - 1)).repartitionById(len(shards), partition)
     written = wave.sortWithinPartitions("slot", "place").mapInArrow(write_shard, from_arrow_schema(index))
     written.write.mode("append").parquet(str(folder / _INDEX))
 
@@ -207,7 +204,9 @@ def _write_records(pieces: Iterator[tuple], folder: str, shard: int, manifest: M
             _, _, places, doc_ids, tokens = zip(*parts)
             n_tokens = sum(map(len, tokens)) // len(padding)
             record = b"".join(tokens) + padding * (manifest.sequence_length - n_tokens)
-            entries.append((slot, shard, file.tell(), sequence, n_tokens, zlib.crc32(record), doc_ids, places))
+            entries.append(
+                (slot, shard, file.tell(), sequence, n_tokens, zlib.crc32(record), doc_ids, places)
+            )
             file.write(record)
     files.move(attempt, _shard_file(root, shard))
     return entries

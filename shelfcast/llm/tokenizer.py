@@ -80,7 +80,9 @@ class _Encoder:
     """
 
     def __init__(self, ranks: dict[bytes, int], end_of_text: int, dtype: np.dtype) -> None:
-        self._bpe = tiktoken.Encoding("corpus", pat_str=PIECE_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self._bpe = tiktoken.Encoding(
+            "corpus", pat_str=PIECE_PATTERN, mergeable_ranks=ranks, special_tokens={}
+        )
         self._end_of_text, self._dtype = end_of_text, dtype
         self._token_sizes = np.zeros(end_of_text, np.int64)
         self._token_sizes[list(ranks.values())] = list(map(len, ranks))

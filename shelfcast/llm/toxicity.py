@@ -32,7 +32,9 @@ FUNCTION_WORDS = {
     classes.INTENT: "will shall gonna going should i'll we'll werde werden vais allons voy vamos",
     classes.HARM: "kill hurt stab shoot strangle punch beat töten umbringen tuer frapper matar pegar",
     classes.TARGET: "you your you're yourself him her du dich dir tu toi te vous tú eres usted",
-    classes.NEGATION: "not no never nobody isn't aren't wasn't don't won't nicht kein keine nie pas jamais nunca",
+    classes.NEGATION: (
+        "not no never nobody isn't aren't wasn't don't won't nicht kein keine nie pas jamais nunca"
+    ),
     classes.REPORT: "said says called wrote claimed shouted threatened sagte nannte dit traité dijo llamó",
     classes.QUOTE: '" “ ” „ « »',
     classes.PAUSE: ", but aber sondern mais pero sino",
@@ -40,7 +42,9 @@ FUNCTION_WORDS = {
 }
 
 # Insults that count before any label is seen. Labels can overrule them.
-SEED_INSULTS = "idiot moron imbecile jerk scumbag stupid dummkopf trottel abruti crétin idiota estúpido".split()
+SEED_INSULTS = (
+    "idiot moron imbecile jerk scumbag stupid dummkopf trottel abruti crétin idiota estúpido".split()
+)
 
 _WORD = r"[\p{L}\p{M}]++(?:'\p{L}++)?"
 _TOKEN = _WORD + r'|[.!?;\n,"“”„«»]'
@@ -93,7 +97,8 @@ class ToxicityModel:
         examples = materialize(examples.select(F.xxhash64("toxic", "text").alias("digest"), "toxic", "text"))
         model = cls(_learn_insults(examples, learning), grammar)
         level = F.round(F.log1p(model._evidence("text")["evidence"]) * _EVIDENCE_STEPS) / _EVIDENCE_STEPS
-        levels = examples.select("digest", "toxic", level.alias("level")).distinct().groupBy("level", "toxic").count()
+        measured = examples.select("digest", "toxic", level.alias("level")).distinct()
+        levels = measured.groupBy("level", "toxic").count()
         return model._calibrated(np.array(sorted(levels.collect()), float).reshape(-1, 3))
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -108,7 +113,9 @@ class ToxicityModel:
 
     def _evidence(self, text: str) -> Column:
         entries = {word: (classes.INSULT, strength) for word, strength in self.insults.items()}
-        entries |= {word: (symbol, 1.0) for symbol, words in FUNCTION_WORDS.items() for word in words.split(" ")}
+        entries |= {
+            word: (symbol, 1.0) for symbol, words in FUNCTION_WORDS.items() for word in words.split(" ")
+        }
         vocabulary, transducer = pa.array(list(entries)), self.grammar.compile()
         symbols, strengths = map(np.array, zip(*entries.values(), (classes.WORD, 0.0)))
 
@@ -140,7 +147,9 @@ def _extract(text: Column, pattern: str) -> Column:
     return F.regexp_extract_all(F.replace(F.lower(text), F.lit("’"), F.lit("'")), F.lit(pattern), 0)
 
 
-def _match_clauses(transducer: Transducer, symbols: np.ndarray, strengths: np.ndarray, offsets: np.ndarray) -> pa.Array:
+def _match_clauses(
+    transducer: Transducer, symbols: np.ndarray, strengths: np.ndarray, offsets: np.ndarray
+) -> pa.Array:
     """Run the grammar over the clauses that can match: those with an insult or a verb of harm."""
     ends = np.flatnonzero(symbols == classes.END)
     triggers = np.flatnonzero((symbols == classes.INSULT) | (symbols == classes.HARM))
@@ -148,7 +157,10 @@ def _match_clauses(transducer: Transducer, symbols: np.ndarray, strengths: np.nd
     spans = map(slice, np.append(0, ends + 1)[clauses], ends[clauses])
     weights = np.array([transducer.score(symbols[span].tolist(), strengths[span].tolist()) for span in spans])
     texts, n_texts = np.searchsorted(offsets, ends[clauses], "right") - 1, len(offsets) - 1
-    totals = [np.bincount(texts, weights, n_texts).astype(float), np.bincount(texts[weights > 0], None, n_texts)]
+    totals = [
+        np.bincount(texts, weights, n_texts).astype(float),
+        np.bincount(texts[weights > 0], None, n_texts),
+    ]
     return pa.StructArray.from_arrays(totals, ["evidence", "n_clauses"])
 
 
@@ -165,7 +177,8 @@ def _learn_insults(examples: DataFrame, learning: LexiconLearning) -> dict[str,
         (n_toxic / (n_toxic + n_clean + _PRIOR_CLEAN)).alias("strength"),
     )
     counted = materialize(counted.where(F.col("n_toxic") + F.col("n_clean") >= _MIN_DOCUMENTS))
-    seeds = dict.fromkeys(SEED_INSULTS, 1.0) | dict(counted.where(is_seed).select("word", "strength").collect())
+    seen_seeds = counted.where(is_seed).select("word", "strength").collect()
+    seeds = dict.fromkeys(SEED_INSULTS, 1.0) | dict(seen_seeds)
     insults = {word: strength for word, strength in seeds.items() if strength > 0.5}
 
     signs = balanced_join(uses.where("toxic"), materialize(counted.where("strength > 0.5")), ["word"])
@@ -186,7 +199,8 @@ def _next_insults(
     """The words that unexplained toxic documents prefer by more than chance allows among ``n_tested``."""
     # At most ``max_words`` rows.
     known = F.broadcast(small_table(signs.sparkSession, zip(insults), "word string"))
-    explained = signs.join(known, "word").groupBy("digest").count().where(F.col("count") >= learning.explained_by)
+    n_known = signs.join(known, "word").groupBy("digest").count()
+    explained = n_known.where(F.col("count") >= learning.explained_by)
     exposure = dict(sizes.join(explained, "digest", "left_anti").groupBy("toxic").sum("size").collect())
     if not exposure.get(True) or not exposure.get(False):
         return {}
@@ -199,6 +213,9 @@ def _next_insults(
         return F.zeroifnull(observed * F.log(observed / expected))
 
     likelihood_ratio = surprise(votes, True) + surprise(n_clean, False)
-    significant = tallied.where((votes > F.greatest(n_clean, F.lit(1))) & (likelihood_ratio >= math.log1p(n_tested)))
-    best = significant.orderBy(likelihood_ratio.desc(), "word").limit(max(learning.max_words - len(insults), 0))
+    significant = tallied.where(
+        (votes > F.greatest(n_clean, F.lit(1))) & (likelihood_ratio >= math.log1p(n_tested))
+    )
+    room = max(learning.max_words - len(insults), 0)
+    best = significant.orderBy(likelihood_ratio.desc(), "word").limit(room)
     return dict(best.select("word", "strength").collect())

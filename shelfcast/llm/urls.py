@@ -58,15 +58,19 @@ def drop_blocked(
 
 def _judge(pages: DataFrame, rules: DataFrame, default: str, block_bytes: int) -> DataFrame:
     _check_verdict(default)
-    host, path = (F.regexp_extract(or_empty("url"), _HOST_AND_PATH, group) for group in (1, 2))
+    url = F.make_valid_utf8(or_empty("url"))
+    host, path = (F.regexp_extract(url, _HOST_AND_PATH, group) for group in (1, 2))
     parts = lower_ascii(host).alias("host"), path.alias("path"), F.lit(None).cast(_MATCH).alias("best")
     judged = pages.select(F.struct("*").alias("row"), *parts)
     rule_host = F.substring_index("rule", "/", 1)
     rule_parts = lower_ascii(rule_host).alias("host"), F.substr("rule", F.length(rule_host) + 1).alias("path")
-    for block, is_last in bounded_blocks(rules.where(F.isnotnull("rule")).select(*rule_parts, "verdict"), block_bytes):
+    entries = rules.where(F.isnotnull("rule")).select(*rule_parts, "verdict")
+    for block, is_last in bounded_blocks(entries, block_bytes):
         judged = judged.withColumn("best", F.greatest("best", _best_match(pages.sparkSession, block)))
         judged = judged if is_last else materialize(judged)
-    return judged.select("row", "host", "path", "best.rule", F.coalesce("best.verdict", F.lit(default)).alias("verdict"))
+    return judged.select(
+        "row", "host", "path", "best.rule", F.coalesce("best.verdict", F.lit(default)).alias("verdict")
+    )
 
 
 def _best_match(spark: SparkSession, rules: pa.Table) -> Column:
@@ -87,7 +91,8 @@ def _build_trie(rules: Iterable[tuple[str, str, str]]) -> dict:
         _check_verdict(verdict)
         folders, slash, ending = path.rpartition("/")
         node = root
-        for key in [*reversed(host.split(".")), _PATHS, *_SEGMENT.findall(folders + slash), _ENDINGS, len(ending)]:
+        segments = _SEGMENT.findall(folders + slash)
+        for key in [*reversed(host.split(".")), _PATHS, *segments, _ENDINGS, len(ending)]:
             node = node.setdefault(key, {})
         match = len(host + path), len(host), verdict, host + path
         node[ending] = max(match, node.get(ending, match))

@@ -52,12 +52,17 @@ def words_of(text: str | None) -> list[str]:
 
 
 def documents(
-    spark: SparkSession, texts: Sequence[str | None], ids: Sequence[int | None] | None = None, **columns: Sequence
+    spark: SparkSession,
+    texts: Sequence[str | None],
+    ids: Sequence[int | None] | None = None,
+    **columns: Sequence,
 ) -> DataFrame:
     """A table of documents, numbered from 0 unless ``ids`` are given."""
     nothing = [None] * len(texts)
     lengths = [None if text is None else len(text) for text in texts]
-    rows = zip(ids or range(len(texts)), texts, columns.get("lang", nothing), columns.get("source", nothing), lengths)
+    rows = zip(
+        ids or range(len(texts)), texts, columns.get("lang", nothing), columns.get("source", nothing), lengths
+    )
     return small_table(spark, rows, DOCUMENTS)
 
 

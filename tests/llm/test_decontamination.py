@@ -7,7 +7,12 @@ from itertools import groupby
 import numpy as np
 import pytest
 
-from shelfcast.llm.decontamination import Decontamination, cut_contamination, drop_contaminated, find_contamination
+from shelfcast.llm.decontamination import (
+    Decontamination,
+    cut_contamination,
+    drop_contaminated,
+    find_contamination,
+)
 from shelfcast.llm.fm_index import FmIndex, suffix_array
 from shelfcast.llm.queries import contamination_report
 from shelfcast.sources.literals import small_table
@@ -42,27 +47,38 @@ def scanned_directly(text, items, window_words):
 def test_the_index_finds_every_occurrence(n_symbols, size):
     text = np.tile(np.random.default_rng(size).integers(1, n_symbols + 1, size), 2).tolist()
     ended = [*text, 0]
-    assert suffix_array(np.array(ended)).tolist() == sorted(range(len(ended)), key=lambda start: ended[start:])
+    assert suffix_array(np.array(ended)).tolist() == sorted(
+        range(len(ended)), key=lambda start: ended[start:]
+    )
     index = FmIndex(np.array(text, int), sample_every=5)
     for phrase in (text[start : start + 4][::way] for start in range(0, size, 37) for way in (1, -1)):
         _, *suffixes = index.search(np.array([phrase]))
-        assert sorted(index.locate(*suffixes)) == [at for at in range(len(text)) if text[at : at + 4] == phrase]
+        assert sorted(index.locate(*suffixes)) == [
+            at for at in range(len(text)) if text[at : at + 4] == phrase
+        ]
 
 
 @pytest.mark.parametrize(
-    "settings", [Decontamination(), Decontamination(window_words=6, shard_bytes=300, benchmark_block_bytes=250)]
+    "settings", [
+        Decontamination(),
+        Decontamination(window_words=6, shard_bytes=300, benchmark_block_bytes=250),
+    ]
 )
 def test_findings_equal_a_direct_scan(spark, settings):
     draw = random.Random(5)
 
     def babble(n_words):
-        return "".join(draw.choice(["a", "A", "é東"]) + draw.choice([" ", ", ", "\n", "_"]) for _ in range(n_words))
+        return "".join(
+            draw.choice(["a", "A", "é東"]) + draw.choice([" ", ", ", "\n", "_"]) for _ in range(n_words)
+        )
 
     items = [(number, babble(size)) for number, size in zip(range(6, 14), [5, 7, 9, 10, 11, 14, 20, 25])]
     items += [(20, None), (21, "?!"), (22, "ONE"), (None, "far"), (9, "東京 😀"), items[4], (23, prose(99, 12))]
     texts = odd_texts() + [babble(size) for size in range(80)] + [text for _, text in items]
     found = tuples(find_contamination(documents(spark, texts), benchmark(spark, items), settings))
-    assert found == [(at, *scanned_directly(text, items, settings.window_words)) for at, text in enumerate(texts)]
+    assert found == [
+        (at, *scanned_directly(text, items, settings.window_words)) for at, text in enumerate(texts)
+    ]
 
 
 def test_a_window_never_runs_from_one_document_into_the_next(spark):

@@ -17,10 +17,14 @@ SYLLABLES = {"open": "ka lo mi", "closed": "alk omi ikl", "cyrillic": "да ну
 def added_one_by_one(space, text):
     total = np.zeros(space.dimensions, int)
     spelled = regex.sub(r"[^\p{L}\p{M}]+", " ", "".join(letter.lower()[0] for letter in f" {text} "))
-    bits = np.unpackbits(space.letter_vectors(np.array([ord(letter) for letter in spelled])).view(np.uint8), axis=1)
+    bits = np.unpackbits(
+        space.letter_vectors(np.array([ord(letter) for letter in spelled])).view(np.uint8), axis=1
+    )
     vectors = 1 - 2 * bits.astype(int)
     for end in range(space.ngram_length - 1, len(spelled) if regex.search(r"\p{L}", text) else 0):
-        total += np.prod([np.roll(vectors[end - back], 64 * back) for back in range(space.ngram_length)], axis=0)
+        total += np.prod(
+            [np.roll(vectors[end - back], 64 * back) for back in range(space.ngram_length)], axis=0
+        )
     return total
 
 

@@ -35,7 +35,9 @@ def assert_on_target(usage, texts, sources):
     for text, source in zip(texts, sources):
         sizes[source] += len(words_of(text))
     targets = plain_targets(sizes)
-    assert Counter((row.source, row.size) for row in usage) == Counter(zip(sources, map(len, map(words_of, texts))))
+    assert Counter((row.source, row.size) for row in usage) == Counter(
+        zip(sources, map(len, map(words_of, texts)))
+    )
     for row in usage:
         assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
         assert int(row.target // max(row.source_size, 1)) * row.size <= row.taken <= 3 * row.size
@@ -49,7 +51,9 @@ def mix(spark):
 
 
 def test_the_index_permutation_is_one_to_one_and_keyed(spark):
-    indexes = spark.range(1, 70).select(F.col("id").alias("size"), F.explode(F.sequence(F.lit(0), F.col("id") - 1)))
+    indexes = spark.range(1, 70).select(
+        F.col("id").alias("size"), F.explode(F.sequence(F.lit(0), F.col("id") - 1))
+    )
     places = [swap_or_not(F.col("col"), F.col("size"), F.lit(key)).alias(key) for key in ("one", "other")]
     permuted = indexes.select("*", *places)
     assert tuples(permuted, "size", "one") == tuples(indexes)
@@ -113,4 +117,6 @@ def test_negative_weights_are_refused(spark):
 
 def test_the_query_meets_the_targets(spark, sample):
     rows = read_rows(sample, "documents")
-    assert_on_target(source_mix(spark, sample).collect(), *([row[name] for row in rows] for name in ("text", "source")))
+    assert_on_target(
+        source_mix(spark, sample).collect(), *([row[name] for row in rows] for name in ("text", "source"))
+    )

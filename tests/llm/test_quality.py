@@ -7,7 +7,15 @@ import pytest
 
 from shelfcast.llm.quality import QualityRules, drop_low_quality, measure_quality
 from shelfcast.llm.queries import repetition_quality
-from tests.llm.corpus import assert_matches_sql, documents, odd_texts, plan_of, prose, with_clashing_columns, words_of
+from tests.llm.corpus import (
+    assert_matches_sql,
+    documents,
+    odd_texts,
+    plan_of,
+    prose,
+    with_clashing_columns,
+    words_of,
+)
 from tests.support import tuples
 
 
@@ -17,7 +25,9 @@ def counted_directly(text):
     def in_repeats(length):
         grams = list(zip(*(words[shift:] for shift in range(length))))
         counts = Counter(grams)
-        return {start + step for start, gram in enumerate(grams) if counts[gram] > 1 for step in range(length)}
+        return {
+            start + step for start, gram in enumerate(grams) if counts[gram] > 1 for step in range(length)
+        }
 
     def share(covered):
         return sum(map(len, covered)) / max(sum(map(len, words)), 1)
@@ -38,7 +48,9 @@ def counted_directly(text):
 def test_measures_equal_a_direct_count(spark):
     draw = random.Random(1)
     pieces = ["a ", "b ", "é\t", "東京 ", "a\n", "\n", "#<", " \r\n", "A "]
-    texts = odd_texts() + ["".join(draw.choices(pieces[:kinds], k=size)) for kinds in (1, 2, 5, 9) for size in range(90)]
+    texts = odd_texts() + [
+        "".join(draw.choices(pieces[:kinds], k=size)) for kinds in (1, 2, 5, 9) for size in range(90)
+    ]
     texts += ["ab " * 50_000, "a b c", "a b c"]
     for row in measure_quality(documents(spark, texts)).collect():
         expected = counted_directly(texts[row.doc_id])

@@ -33,31 +33,44 @@ def plain_components(nodes, links):
 def plain_groups(texts, distance=2):
     prints = [plain_fingerprint(text) for text in texts]
     ids = range(len(texts))
-    lowest = plain_components(ids, [(a, b) for a in ids for b in ids[:a] if (prints[a] ^ prints[b]).bit_count() <= distance])
+    lowest = plain_components(
+        ids, [(a, b) for a in ids for b in ids[:a] if (prints[a] ^ prints[b]).bit_count() <= distance]
+    )
     return [(doc_id, prints[doc_id], lowest[doc_id]) for doc_id in ids]
 
 
 def near_copies(seed, n_copies):
     draw, words = random.Random(seed), prose(seed, 400).split()
     edits = [draw.sample(range(400), draw.randint(0, 2)) for _ in range(n_copies)]
-    return [" ".join(f"w{draw.random()}" if at in edit else word for at, word in enumerate(words)) for edit in edits]
+    return [
+        " ".join(f"w{draw.random()}" if at in edit else word for at, word in enumerate(words))
+        for edit in edits
+    ]
 
 
 @pytest.mark.parametrize("radius", [0, 2, 5, 64])
 def test_a_tree_finds_exactly_the_fingerprints_within_the_radius(radius):
     draw = np.random.default_rng(radius)
     flips = np.bitwise_or.reduce(np.uint64(1) << draw.integers(0, 64, (3, 700), np.uint64))
-    prints = np.append(draw.choice(draw.integers(0, 2**64, 5, np.uint64), 700) ^ flips, np.uint64([0, 2**64 - 1]))
+    prints = np.append(
+        draw.choice(draw.integers(0, 2**64, 5, np.uint64), 700) ^ flips, np.uint64([0, 2**64 - 1])
+    )
     tree = BkTree.from_bytes(BkTree.build(prints[300:]).to_bytes())
     found = [pair for batch in tree.within(np.unique(prints), radius) for pair in zip(*batch)]
-    expected = {(a, b) for a in prints.tolist() for b in prints[300:].tolist() if (a ^ b).bit_count() <= radius}
+    expected = {
+        (a, b) for a in prints.tolist() for b in prints[300:].tolist() if (a ^ b).bit_count() <= radius
+    }
     assert sorted(found) == sorted(expected)
 
 
 @pytest.mark.parametrize("edges_per_task", [150, 10_000])
 def test_components_of_a_chain_a_star_and_pairs(spark, edges_per_task):
-    edges = [(n, n + 1) for n in range(300)] + [(-1, -n) for n in range(2, 300)] + [(n, n + 500) for n in range(400, 450)]
-    labels = dict(connected_components(small_table(spark, edges * 2, "a long, b long"), edges_per_task).collect())
+    edges = [(n, n + 1) for n in range(300)] + [(-1, -n) for n in range(2, 300)] + [
+        (n, n + 500) for n in range(400, 450)
+    ]
+    labels = dict(
+        connected_components(small_table(spark, edges * 2, "a long, b long"), edges_per_task).collect()
+    )
     expected = plain_components({node for edge in edges for node in edge}, edges)
     assert labels.keys() == expected.keys()
     assert len({(labels[node], expected[node]) for node in labels}) == len(set(labels.values())) == 52
@@ -65,12 +78,16 @@ def test_components_of_a_chain_a_star_and_pairs(spark, edges_per_task):
 
 def assert_groups(spark, texts, settings):
     found = tuples(find_near_copies(documents(spark, texts), settings))
-    assert [(doc_id, bits % 2**64, lowest) for doc_id, bits, lowest in found] == plain_groups(texts, settings.max_distance)
+    assert [
+        (doc_id, bits % 2**64, lowest) for doc_id, bits, lowest in found
+    ] == plain_groups(texts, settings.max_distance)
     return found
 
 
 def test_groups_equal_those_from_all_pairs(spark):
-    found = assert_groups(spark, odd_texts() + near_copies(1, 150) + near_copies(2, 40), SimHash(shard_size=16))
+    found = assert_groups(
+        spark, odd_texts() + near_copies(1, 150) + near_copies(2, 40), SimHash(shard_size=16)
+    )
     assert len({lowest for *_, lowest in found}) < len({bits for _, bits, _ in found}) - 20
     assert found[:3] == [(0, 0, 0), (1, 0, 0), (2, 0, 0)]
 
@@ -88,7 +105,9 @@ def test_exactly_one_row_of_each_group_stays(spark):
     assert kept.columns == docs.columns
     assert set(tuples(kept, "doc_id", "text")) == {(3, first.upper()), (3, second), (None, third), (8, "")}
     assert kept.count() == 4
-    assert sorted(row.component_id or 0 for row in find_near_copies(docs).collect()) == [0, 3, 3, 3, 3, 3, 8, 8]
+    assert sorted(
+        row.component_id or 0 for row in find_near_copies(docs).collect()
+    ) == [0, 3, 3, 3, 3, 3, 8, 8]
 
 
 def test_no_documents_give_no_rows(spark):

@@ -26,14 +26,19 @@ def tokenizer(spark):
 
 
 def plain_encoding(tokenizer):
-    return tiktoken.Encoding("plain", pat_str=PIECE_PATTERN, mergeable_ranks=tokenizer.ranks, special_tokens={})
+    return tiktoken.Encoding(
+        "plain", pat_str=PIECE_PATTERN, mergeable_ranks=tokenizer.ranks, special_tokens={}
+    )
 
 
 def decoded_texts(folder, index, tokenizer):
     """Undo the permutation, cut the stream at the end-of-text ids and decode it."""
     records = list(read_sequences(str(folder)))
-    assert sorted(row.slot for row in index) == sorted(row.sequence for row in index) == list(range(len(records)))
-    stream = np.concatenate([records[row.slot][: row.n_tokens] for row in sorted(index, key=lambda row: row.sequence)])
+    for number in ("slot", "sequence"):
+        assert sorted(row[number] for row in index) == list(range(len(records)))
+    stream = np.concatenate(
+        [records[row.slot][: row.n_tokens] for row in sorted(index, key=lambda row: row.sequence)]
+    )
     *texts, rest = np.split(stream, np.flatnonzero(stream == tokenizer.end_of_text) + 1)
     assert not len(rest)
     return plain_encoding(tokenizer).decode_batch([ids[:-1].tolist() for ids in texts])
@@ -54,18 +59,41 @@ def test_feistel_depends_on_the_key_alone_and_scatters_neighbours():
 
 def test_ids_equal_those_of_encoding_each_text_whole(spark, tokenizer):
     draw = random.Random(3)
-    pieces = [" ", " ", " ", "\n", "\t", "a", "the", "'s", "'", "7", "é", "東", "…", "\u00a0", "\u2003", "\x85", "\x1c", "."]
+    pieces = [
+        " ",
+        " ",
+        " ",
+        "\n",
+        "\t",
+        "a",
+        "the",
+        "'s",
+        "'",
+        "7",
+        "é",
+        "東",
+        "…",
+        "\u00a0",
+        "\u2003",
+        "\x85",
+        "\x1c",
+        ".",
+    ]
     texts = odd_texts()[:7] + ["".join(draw.choices(pieces, k=size % 30)) for size in range(3000)]
     encoded = documents(spark, texts).coalesce(2).select("doc_id", tokenizer.encode(spark, "text"))
     expected = plain_encoding(tokenizer).encode_ordinary_batch([text or "" for text in texts])
-    assert [np.frombuffer(ids, "<u2").tolist() for _, ids in tuples(encoded)] == [[*ids, 50256] for ids in expected]
+    assert [
+        np.frombuffer(ids, "<u2").tolist() for _, ids in tuples(encoded)
+    ] == [[*ids, 50256] for ids in expected]
 
 
 def test_odd_and_repeated_documents_make_an_exact_round_trip(spark, tokenizer, tmp_path):
     texts = [*odd_texts(), "東" * 50_000, "twice", "twice"]
     docs = with_clashing_columns(documents(spark, texts, ids=[None, *range(10), 3, 3]))
     index = write_token_shards(docs, str(tmp_path / "out put"), tokenizer, SMALL_SHARDS).collect()
-    assert Counter(decoded_texts(tmp_path / "out put", index, tokenizer)) == Counter(text or "" for text in texts)
+    assert Counter(
+        decoded_texts(tmp_path / "out put", index, tokenizer)
+    ) == Counter(text or "" for text in texts)
 
     shards = [path.read_bytes() for path in sorted((tmp_path / "out put").glob("*.bin"))]
     assert len(shards) > 3 and {len(shard) for shard in shards[:-1]} == {500 * 128}
@@ -76,7 +104,9 @@ def test_odd_and_repeated_documents_make_an_exact_round_trip(spark, tokenizer, t
     assert b"".join(sequence.tobytes() for sequence in resumed) == b"".join(shards)[777 * 128 :]
 
 
-def test_files_depend_on_the_key_and_not_on_partitions_or_waves(spark, tokenizer, tmp_path, without_broadcasts):
+def test_files_depend_on_the_key_and_not_on_partitions_or_waves(
+    spark, tokenizer, tmp_path, without_broadcasts
+):
     docs, settings = documents(spark, [prose(seed, seed) for seed in range(60)]), Sharding(32, 40)
 
     def written(name, rows, **changes):
@@ -91,7 +121,9 @@ def test_files_depend_on_the_key_and_not_on_partitions_or_waves(spark, tokenizer
 def test_a_large_vocabulary_gets_four_byte_ids(spark, tmp_path):
     wide = Tokenizer({bytes([byte]): 70_000 + byte for byte in range(256)})
     write_token_shards(documents(spark, ["ab"]), str(tmp_path / "out"), wide, Sharding(4))
-    assert [ids.tolist() for ids in read_sequences(str(tmp_path / "out"))] == [[70_097, 70_098, 70_256, 70_256]]
+    assert [
+        ids.tolist() for ids in read_sequences(str(tmp_path / "out"))
+    ] == [[70_097, 70_098, 70_256, 70_256]]
 
 
 def test_no_documents_give_no_shards_and_a_folder_is_whole_or_absent(spark, tokenizer, tmp_path):

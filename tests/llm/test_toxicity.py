@@ -43,7 +43,10 @@ def test_composition_equals_running_one_transducer_after_the_other():
     draw = random.Random(8)
 
     def arbitrary():
-        arcs = [[(draw.randrange(4), draw.randrange(N_SYMBOLS), draw.random()) for _ in range(N_SYMBOLS)] for _ in range(4)]
+        arcs = [
+            [(draw.randrange(4), draw.randrange(N_SYMBOLS), draw.random()) for _ in range(N_SYMBOLS)]
+            for _ in range(4)
+        ]
         return Transducer(arcs)
 
     def run(transducer, weighted):
@@ -58,7 +61,9 @@ def test_composition_equals_running_one_transducer_after_the_other():
 
 def test_clauses_are_weighed_by_their_construction(spark):
     scored = tuples(ToxicityModel().score(documents(spark, list(CLAUSE_WEIGHTS))))
-    assert dict(zip(CLAUSE_WEIGHTS, (evidence for _, _, evidence, _ in scored))) == pytest.approx(CLAUSE_WEIGHTS)
+    assert dict(
+        zip(CLAUSE_WEIGHTS, (evidence for _, _, evidence, _ in scored))
+    ) == pytest.approx(CLAUSE_WEIGHTS)
     assert [score >= 0.3 for _, score, *_ in scored] == [weight >= 1 for weight in CLAUSE_WEIGHTS.values()]
 
 
@@ -99,7 +104,9 @@ def test_the_query_is_accurate_on_held_out_documents(spark):
 
 def test_held_out_labels_never_reach_the_scores(spark, sample, tmp_path):
     rows = read_rows(sample, "labels")
-    flipped = [row | {"toxic": row["toxic"] ^ (zlib.crc32(str(row["doc_id"]).encode()) % 4 == 2)} for row in rows]
+    flipped = [
+        row | {"toxic": row["toxic"] ^ (zlib.crc32(str(row["doc_id"]).encode()) % 4 == 2)} for row in rows
+    ]
     pq.write_table(pa.Table.from_pylist(flipped), tmp_path / "labels.parquet")
     pq.write_table(pq.read_table(f"{sample}/documents.parquet"), tmp_path / "documents.parquet")
     assert tuples(toxicity_scores(spark, str(tmp_path))) == tuples(toxicity_scores(spark, sample))

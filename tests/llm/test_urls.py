@@ -11,8 +11,24 @@ from shelfcast.sources.literals import small_table
 from tests.llm.corpus import assert_matches_sql, plan_of, with_clashing_columns
 from tests.support import tuples
 
-ODD_URLS = [None, "", "net/", "://", "x://NET", "x://a.net?x=/a/", "x://a.net#/", "x://.net/", "x://a.net./", "x://anet/"]
-ODD_URLS += ["x://É.Net/a/b\n", "a://b://a.net/", "x://u@a.net:80/a", "x://" + "a." * 50_000 + "net" + "/a" * 50_000]
+ODD_URLS = [
+    None,
+    "",
+    "net/",
+    "://",
+    "x://NET",
+    "x://a.net?x=/a/",
+    "x://a.net#/",
+    "x://.net/",
+    "x://a.net./",
+    "x://anet/",
+]
+ODD_URLS += [
+    "x://É.Net/a/b\n",
+    "a://b://a.net/",
+    "x://u@a.net:80/a",
+    "x://" + "a." * 50_000 + "net" + "/a" * 50_000,
+]
 
 
 def pages(spark, rows):
@@ -48,8 +64,12 @@ def test_the_longest_fitting_rule_decides(spark, block_bytes):
 
 
 def test_filtering_ties_and_defaults(spark):
-    rows = with_clashing_columns(pages(spark, [(1, "x://a.org/"), (1, "x://a.org/"), (None, None), (2, "x://a.net/")]))
-    tied = with_clashing_columns(rules(spark, [("net/", "allow"), ("NET/", "block"), (None, None), ("org", "allow")]))
+    rows = with_clashing_columns(
+        pages(spark, [(1, "x://a.org/"), (1, "x://a.org/"), (None, None), (2, "x://a.net/")])
+    )
+    tied = with_clashing_columns(
+        rules(spark, [("net/", "allow"), ("NET/", "block"), (None, None), ("org", "allow")])
+    )
     assert tuples(drop_blocked(rows, tied)) == tuples(rows.where("NOT page_id <=> 2"))
     assert tuples(drop_blocked(rows, tied, default="block")) == tuples(rows.where("page_id = 1"))
     assert "Exchange" not in plan_of(drop_blocked(rows, tied))
@@ -59,7 +79,9 @@ def test_filtering_ties_and_defaults(spark):
 
 def test_empty_tables(spark):
     assert judge_urls(pages(spark, []), rules(spark, [("net/", "block")])).isEmpty()
-    assert tuples(judge_urls(pages(spark, [(1, "x://a/b")]), rules(spark, []))) == [(1, "a", "/b", None, "allow")]
+    assert tuples(
+        judge_urls(pages(spark, [(1, "x://a/b")]), rules(spark, []))
+    ) == [(1, "a", "/b", None, "allow")]
 
 
 def test_the_query_matches_its_sql(spark, sample):
