@@ -23,7 +23,7 @@ from shelfcast.llm.permutations import swap_or_not
 from shelfcast.llm.texts import BLANK, NOT_BLANK, count_words
 from shelfcast.operators.joins import balanced_join
 from shelfcast.operators.numbering import number_rows
-from shelfcast.operators.sizing import broadcast_if_small, spread_if_small
+from shelfcast.operators.sizing import broadcast_if_small, shuffle_partitions, spread_if_small
 from shelfcast.sources.literals import small_table
 from shelfcast.sources.scratch import materialize
 
@@ -224,7 +224,7 @@ def _draw_counts(sources: DataFrame, settings: Mixing) -> DataFrame:
         "stream", last.alias("last"), F.explode(F.sequence("first_ticket", last, F.lit(_TICKETS_PER_ROW))).alias("first")
     )
     ticket = F.explode(F.sequence("first", F.least("last", F.col("first") + _TICKETS_PER_ROW - 1)))
-    tickets = rolls.repartition(sources.sparkSession.sparkContext.defaultParallelism).withColumn("ticket", ticket)
+    tickets = rolls.repartition(shuffle_partitions(rolls)).withColumn("ticket", ticket)
     drawn_at = swap_or_not(F.col("ticket"), F.lit(n_tickets), F.lit(settings.seed))
     return tickets.groupBy("stream", _divide(drawn_at, settings.shard_blocks).alias("shard")).count()
 
@@ -236,6 +236,8 @@ def _fill_slots(sources: DataFrame, settings: Mixing) -> DataFrame:
     """
     counts = materialize(_draw_counts(sources, settings).withColumnRenamed("count", "size"))
     counts = with_offsets(counts, F.col("shard"), ["stream"]).join(broadcast_if_small(sources), "stream")
+    # The counts are far fewer than their slots, and by size alone would be left to very few tasks.
+    counts = counts.repartition(shuffle_partitions(counts), "shard")
     draws = counts.withColumn("draw", F.explode(F.sequence("offset", F.col("offset") + F.col("size") - 1)))
 
     length, source_size = settings.block_words, F.col("source_size")
