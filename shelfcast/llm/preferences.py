@@ -47,13 +47,17 @@ class ChatTemplate:
         return F.concat(F.lit(self.opening), turn.role, F.lit(self.after_role), turn.text, ending)
 
 
+def as_sides(chosen: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Two tables of turns as the one table that ``format_preferences`` takes."""
+    columns = ["conv_id", "turn", "role", "text"]
+    sides = (rows.select(*columns, F.lit(side).alias("side")) for side, rows in zip(SIDES, (chosen, rejected)))
+    return DataFrame.union(*sides)
+
+
 def format_preferences(
-    chosen: DataFrame,
-    rejected: DataFrame,
-    template: ChatTemplate = ChatTemplate(),
-    turns_per_part: int = TURNS_PER_PART,
+    turns: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = TURNS_PER_PART
 ) -> DataFrame:
-    """Pair two tables of ``conv_id``, ``turn``, ``role`` and ``text`` by conversation.
+    """Pair the two sides of each ``conv_id``, from rows of ``side``, ``turn``, ``role`` and ``text``.
 
     The longest run of opening turns that agree in number, role and text is rendered once, as
     ``prompt``, and is never trained on. The rest of each side is ``chosen`` or ``rejected``, with
@@ -67,21 +71,28 @@ def format_preferences(
 
     A null text is empty, a null role is the template's ``unknown_role``, and a null turn number
     opens part 0. Turns that share a number are ordered by role and text, and exact repeats count
-    once. Rows without a ``conv_id`` belong to no conversation. Other columns are ignored.
+    once. Rows without a ``conv_id``, or whose side is neither chosen nor rejected, belong to no
+    pair. Other columns are ignored.
     """
-    turns = _turns(chosen, "chosen", template, turns_per_part)
-    parts = turns.union(_turns(rejected, "rejected", template, turns_per_part)).groupBy("conv_id", "part")
-
-    def of_side(side: str, value: Column) -> Column:
-        return F.sort_array(F.collect_set(F.when(F.col("side") == side, value))).alias(f"{side}_turns")
-
-    # What spans a whole conversation is settled on digests, so texts are shuffled once, by part.
-    digests = parts.agg(*(of_side(side, F.xxhash64("turn")) for side in SIDES))
+    role, text = F.coalesce("role", F.lit(template.unknown_role)).alias("role"), or_empty("text").alias("text")
+    parts = turns.where(F.isnotnull("conv_id") & F.col("side").isin(SIDES)).select(
+        "conv_id",
+        F.expr(f"coalesce(turn, 0) DIV {turns_per_part}").alias("part"),
+        "side",
+        F.struct(F.col("turn").cast("long").alias("number"), role, text).alias("turn"),
+    ).groupBy("conv_id", "part")
+    # Sides hold digests of their turns, so a turn that they share is shuffled once, and what spans
+    # a whole conversation is settled without any text.
+    own_digests = [
+        F.sort_array(F.collect_set(F.when(F.col("side") == side, F.xxhash64("turn")))).alias(f"{side}_digests")
+        for side in SIDES
+    ]
+    digests = parts.agg(*own_digests)
     summaries = digests.select(
         "conv_id",
         "part",
-        (F.col("chosen_turns") != F.col("rejected_turns")).alias("differs"),
-        *(F.size(f"{side}_turns").alias(f"n_{side}") for side in SIDES),
+        (F.col("chosen_digests") != F.col("rejected_digests")).alias("differs"),
+        *(F.size(f"{side}_digests").alias(f"n_{side}") for side in SIDES),
     )
     conversation = Window.partitionBy("conv_id")
     fork_part = F.min(F.when(F.col("differs"), F.col("part"))).over(conversation)
@@ -92,7 +103,8 @@ def format_preferences(
     agreements = F.zip_with("chosen_turns", "rejected_turns", lambda left, right: left.eqNullSafe(right))
     n_agreeing = F.array_position(F.array_append(agreements, False), False) - 1
     n_shared = F.when(F.col("part") > F.col("fork_part"), 0).otherwise(n_agreeing).cast("int")
-    pairs = parts.agg(*(of_side(side, F.col("turn")) for side in SIDES)).join(forks, ["conv_id", "part"])
+    pairs = parts.agg(F.sort_array(F.collect_set("turn")).alias("turns"), *own_digests)
+    pairs = pairs.join(forks, ["conv_id", "part"]).withColumns({f"{side}_turns": _turns_of(side) for side in SIDES})
     completions = {
         side: F.slice(f"{side}_turns", F.col("n_prompt_turns") + 1, F.size(f"{side}_turns")) for side in SIDES
     }
@@ -107,11 +119,5 @@ def format_preferences(
     )
 
 
-def _turns(conversations: DataFrame, side: str, template: ChatTemplate, turns_per_part: int) -> DataFrame:
-    role = F.coalesce("role", F.lit(template.unknown_role)).alias("role")
-    return conversations.where(F.isnotnull("conv_id")).select(
-        "conv_id",
-        F.expr(f"coalesce(turn, 0) DIV {turns_per_part}").alias("part"),
-        F.lit(side).alias("side"),
-        F.struct(F.col("turn").cast("long").alias("number"), role, or_empty("text").alias("text")).alias("turn"),
-    )
+def _turns_of(side: str) -> Column:
+    return F.filter("turns", lambda turn: F.array_contains(f"{side}_digests", F.xxhash64(turn)))

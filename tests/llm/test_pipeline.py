@@ -9,7 +9,7 @@ from pyspark.serializers import CloudPickleSerializer
 
 import corpus_pipeline
 from shelfcast.llm import queries
-from shelfcast.llm.preferences import format_preferences
+from shelfcast.llm.preferences import as_sides, format_preferences
 from shelfcast.llm.tokenizer import Tokenizer
 from shelfcast.sources.literals import small_table
 from shelfcast.sources.scratch import materialize
@@ -67,7 +67,7 @@ def test_an_empty_corpus_gives_an_empty_index(spark, tmp_path):
 
 def test_formatting_mixing_and_personal_data_send_no_python_to_executors(spark, sample, shipped):
     conversations = queries.read_corpus_table(spark, sample, "conversations")
-    format_preferences(conversations, conversations).collect()
+    format_preferences(as_sides(conversations, conversations)).collect()
     corpus_pipeline.mix_sources(spark, queries.read_corpus_table(spark, sample, "documents"), sample).collect()
     queries.personal_data_report(spark, sample).collect()
     assert not shipped

@@ -5,7 +5,7 @@ from os.path import commonprefix
 
 import pytest
 
-from shelfcast.llm.preferences import ChatTemplate, format_preferences
+from shelfcast.llm.preferences import ChatTemplate, as_sides, format_preferences
 from shelfcast.sources.literals import small_table
 from tests.llm.corpus import with_clashing_columns
 from tests.support import tuples
@@ -28,7 +28,7 @@ def test_a_worked_pair(spark):
     opening = [(1, 0, "user", "Hi"), (1, 1, "bot", "Yes?"), (1, 2, "user", "2+2")]
     chosen = turns(spark, [*opening, (1, 3, "bot", "4"), (1, 4, "user", "Ta"), (1, 5, "bot", "😀]")])
     rejected = turns(spark, [*opening, (1, 3, "bot", "5"), (1, 4, "user", "Ta")])
-    pair = format_preferences(chosen, rejected, ChatTemplate("[", ":", "]", "", trained_role="bot")).first()
+    pair = format_preferences(as_sides(chosen, rejected), ChatTemplate("[", ":", "]", "", trained_role="bot")).first()
     assert pair[:5] == (1, 0, "paired", 3, "[user:Hi][bot:Yes?][user:2+2]")
     assert (pair.chosen, pair.chosen_mask) == ("[bot:4][user:Ta][bot:😀]]", [(5, 7), (21, 24)])
     assert (pair.rejected, pair.rejected_mask) == ("[bot:5][user:Ta]", [(5, 7)])
@@ -43,7 +43,9 @@ def test_parts_join_up_to_the_longest_common_prefix_and_the_rest(spark, turns_pe
     rejected = [(*row[:3], "other") if draw.random() < 0.1 else row for row in chosen if draw.random() < 0.95]
     chosen += [(80, 0, "assistant", "x" * 300_000), *chosen[:30]]
     sides = (with_clashing_columns(turns(spark, rows)) for rows in (chosen, rejected))
-    result = format_preferences(*sides, turns_per_part=turns_per_part).orderBy("conv_id", "part").collect()
+    sideless = turns(spark, [(90, 0, "user", "lost")]).selectExpr("*", "NULL AS side")
+    paired = with_clashing_columns(as_sides(*sides).union(sideless))
+    result = format_preferences(paired, turns_per_part=turns_per_part).orderBy("conv_id", "part").collect()
     assert {row.conv_id for row in result} == {row[0] for row in chosen} - {None}
 
     for conv_id in {row.conv_id for row in result}:
@@ -61,4 +63,4 @@ def test_parts_join_up_to_the_longest_common_prefix_and_the_rest(spark, turns_pe
 
 
 def test_no_turns_give_no_pairs(spark):
-    assert tuples(format_preferences(turns(spark, []), turns(spark, []))) == []
+    assert tuples(format_preferences(as_sides(turns(spark, []), turns(spark, [])))) == []
