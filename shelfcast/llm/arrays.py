@@ -50,7 +50,7 @@ def map_slices(function: Callable[[pa.Array], pa.Array], values: pa.Array, max_s
     return pa.concat_arrays([function(values[rows]) for rows in bounded_slices(values, max_size)])
 
 
-def utf8_bytes(texts: pa.Array, terminator: bytes = b"") -> tuple[np.ndarray, np.ndarray]:
+def flat_bytes(texts: pa.Array, terminator: bytes = b"") -> tuple[np.ndarray, np.ndarray]:
     """The bytes of the texts, each followed by ``terminator``, and their offsets. Null is empty."""
     end, nothing = (pa.scalar(value, pa.large_binary()) for value in (terminator, b""))
     joined = pc.binary_join_element_wise(texts.cast(pa.large_binary()), end, nothing, null_handling="replace")
@@ -85,7 +85,7 @@ class Words:
     @classmethod
     def split(cls, texts: pa.Array, is_word_byte: np.ndarray) -> Words:
         """Find the longest runs of word bytes, among which a line feed must not be."""
-        data, text_offsets = utf8_bytes(texts, b"\n")
+        data, text_offsets = flat_bytes(texts, b"\n")
         in_word = np.frombuffer(data.tobytes().translate(is_word_byte.tobytes()), bool)
         edges = np.flatnonzero(np.diff(in_word, prepend=False))
         return cls(data, text_offsets, in_word, edges[::2], edges[1::2])

@@ -98,13 +98,13 @@ class Mix:
         return cls(docs, packed, sources, _fill_slots(sources, settings), settings)
 
     def pieces(self) -> DataFrame:
-        """The mix in order: by ``shard``, ``slot`` and ``place`` in the block, which words of which document."""
+        """Which words of which document lie at each ``shard``, ``slot`` and ``place`` in the block."""
         return self._pieces().select(
             "shard", "slot", "place", "stream.source", "epoch", "identity.doc_id", "first_word", "n_words"
         )
 
     def usage(self) -> DataFrame:
-        """Per input row: ``doc_id``, ``size``, ``source_size``, ``target``, words ``taken`` and ``source``."""
+        """Each input row's ``size`` and words ``taken``, with its source's size and ``target``."""
         document = ["stream", "offset", "size"]
         taken = self._pieces().groupBy(document).agg(F.sum("n_words").alias("taken"))
         rows = balanced_join(self.packed, self.sources.select("stream", "source_size", "target"), ["stream"])
@@ -127,14 +127,14 @@ class Mix:
         skipped = F.col("first_word") - total_before(F.col("n_words"), taking, ["first_word"])
         runs = self._pieces().withColumn("skipped", skipped).groupBy(*taking, "skipped")
         runs = runs.agg(F.min("first_word").alias("first_word"), F.sum("n_words").alias("n_words"))
-        cut = F.col("row").withField("text", F.col("excerpt"))
-        return self._with_excerpts(runs).select(cut.alias("row")).select("row.*")
+        return self._with_excerpts(runs).select("row.*")
 
     def blocks(self) -> DataFrame:
-        """One row per ``shard`` and ``slot``: its ``source``, and the ``doc_ids`` and ``texts`` that fill it."""
-        parts = F.sort_array(F.collect_list(F.struct("place", "row.doc_id", "excerpt")))
-        filled = self._with_excerpts(self._pieces(), "shard", "slot", "place").groupBy("shard", "slot", "row.source")
-        return filled.agg(parts["doc_id"].alias("doc_ids"), parts["excerpt"].alias("texts"))
+        """One row per ``shard`` and ``slot``: its ``source``, ``doc_ids`` and ``texts``."""
+        parts = F.sort_array(F.collect_list(F.struct("place", "row.doc_id", "row.text")))
+        excerpts = self._with_excerpts(self._pieces(), "shard", "slot", "place")
+        filled = excerpts.groupBy("shard", "slot", "row.source")
+        return filled.agg(parts["doc_id"].alias("doc_ids"), parts["text"].alias("texts"))
 
     def _pieces(self) -> DataFrame:
         length, start, end = self.settings.block_words, F.col("offset"), F.col("offset") + F.col("size")
@@ -146,7 +146,7 @@ class Mix:
         return cut.join(self.slots, ["stream", "block"]).withColumns(bounds).where("n_words > 0")
 
     def _with_excerpts(self, stretches: DataFrame, *kept: str) -> DataFrame:
-        """The ``kept`` columns of word ranges, with each one's document ``row`` and its ``excerpt``."""
+        """The ``kept`` columns of word ranges, each with its document's ``row``, cut to the range."""
         wanted = stretches.groupBy("identity", "size").agg(
             F.collect_list(F.struct("first_word", "n_words", *kept)).alias("stretches")
         )
@@ -160,12 +160,13 @@ class Mix:
         def with_excerpt(stretch: Column) -> Column:
             words = F.slice("words", (stretch.first_word + 1).cast("int"), stretch.n_words.cast("int"))
             excerpt = F.when(is_partial(stretch), F.array_join(words, "")).otherwise(F.col("row.text"))
-            return stretch.withField("excerpt", excerpt)
+            return stretch.withField("row", F.col("row").withField("text", excerpt))
 
         words = F.regexp_extract_all("row.text", F.lit(f"{NOT_BLANK}+{BLANK}*"), 0)
+        # A one-row generator has a text split once, however many stretches it gives.
         words = F.explode(F.array(F.when(F.exists("stretches", is_partial), words)))
         split = rows.join(wanted, "identity").withColumn("words", words)
-        return split.select("row", F.inline(F.transform("stretches", with_excerpt)))
+        return split.select(F.inline(F.transform("stretches", with_excerpt)))
 
 
 def _stream() -> Column:
@@ -192,7 +193,8 @@ def _with_targets(sources: DataFrame, settings: Mixing) -> DataFrame:
     level = 0.0
     while True:
         is_full = weight * level > most
-        given, open_weight = sources.agg(F.sum(F.when(is_full, most)), F.sum(F.when(~is_full, weight))).first()
+        totals = F.sum(F.when(is_full, most)), F.sum(F.when(~is_full, weight))
+        given, open_weight = sources.agg(*totals).first()
         higher = (settings.share * n_words - (given or 0)) / float(open_weight) if open_weight else level
         if higher <= level:
             return sources.withColumn("target", F.least(weight * level, most.cast("double")))
@@ -200,7 +202,7 @@ def _with_targets(sources: DataFrame, settings: Mixing) -> DataFrame:
 
 
 def _with_quotas(sources: DataFrame, settings: Mixing) -> DataFrame:
-    """Add each source's ``quota`` of words, the ``n_draws`` of blocks that give it, and its ``first_ticket``."""
+    """Add each source's ``quota`` of words, its ``n_draws`` of blocks and its ``first_ticket``."""
 
     def blocks_for(n_words: Column) -> Column:
         return _divide(n_words + settings.block_words - 1, settings.block_words)
@@ -220,9 +222,8 @@ def _draw_counts(sources: DataFrame, settings: Mixing) -> DataFrame:
     """
     n_tickets = sources.agg(F.sum("n_draws")).first()[0] or 0
     last = F.col("first_ticket") + F.col("n_draws") - 1
-    rolls = sources.where("n_draws > 0").select(
-        "stream", last.alias("last"), F.explode(F.sequence("first_ticket", last, F.lit(_TICKETS_PER_ROW))).alias("first")
-    )
+    first = F.explode(F.sequence("first_ticket", last, F.lit(_TICKETS_PER_ROW)))
+    rolls = sources.where("n_draws > 0").select("stream", last.alias("last"), first.alias("first"))
     ticket = F.explode(F.sequence("first", F.least("last", F.col("first") + _TICKETS_PER_ROW - 1)))
     tickets = rolls.repartition(shuffle_partitions(rolls)).withColumn("ticket", ticket)
     drawn_at = swap_or_not(F.col("ticket"), F.lit(n_tickets), F.lit(settings.seed))

@@ -23,8 +23,9 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_type
 
+from shelfcast.llm.arrays import binary_array, flat_bytes, offsets_of, ranges
 from shelfcast.llm.offsets import lane_of, lane_starts, total_before
 from shelfcast.llm.permutations import feistel
 from shelfcast.llm.tokenizer import Tokenizer
@@ -106,10 +107,11 @@ def write_token_shards(
         layout = settings.sequence_length, settings.shard_sequences
         manifest = Manifest(n_tokens, *layout, tokenizer.dtype.str, tokenizer.end_of_text, settings.key)
         (draft / _MANIFEST).write_json(asdict(manifest))
-        pieces = _pieces(stream.join(broadcast_if_small(materialize(lane_starts(stream))), "lane"), manifest)
+        placed = stream.join(broadcast_if_small(materialize(lane_starts(stream))), "lane")
+        placed = placed.selectExpr("doc_id", "lane_start + offset AS start", "tokens")
         wave_shards = math.ceil(manifest.n_shards / settings.waves) or 1
         for first in range(0, manifest.n_shards or 1, wave_shards):
-            _write_wave(pieces, range(first, first + wave_shards), manifest, draft)
+            _write_wave(placed, range(first, first + wave_shards), manifest, draft)
     return read_index(spark, folder)
 
 
@@ -150,63 +152,72 @@ def _token_lanes(docs: DataFrame, tokenizer: Tokenizer, key: str) -> DataFrame:
     return copied.select("lane", "doc_id", size.alias("size"), offset.alias("offset"), "tokens")
 
 
-def _pieces(stream: DataFrame, manifest: Manifest) -> DataFrame:
-    """Cut documents at the sequence boundaries. A piece has a ``slot`` and a ``place`` in it."""
-    length, width = manifest.sequence_length, np.dtype(manifest.dtype).itemsize
-
-    @F.arrow_udf("array<long>")
-    def slots_of(sequences: pa.Array) -> pa.Array:
-        slots = feistel(sequences.values.to_numpy(), manifest.n_sequences, manifest.key)
-        return pa.ListArray.from_arrays(sequences.offsets, slots)
-
-    placed = stream.withColumn("start", F.col("lane_start") + F.col("offset"))
-    first, last = F.expr(f"start DIV {length}"), F.expr(f"(start + size - 1) DIV {length}")
-    slotted = placed.withColumn("slots", slots_of(F.sequence(first, last)))
-    cut = slotted.select("*", F.posexplode_outer("slots").alias("part", "slot"))
-    sequence = first + F.col("part")
-    low = F.greatest(sequence * length - F.col("start"), F.lit(0))
-    high = F.least((sequence + 1) * length - F.col("start"), "size")
-    tokens = F.col("tokens").substr((low * width + 1).cast("int"), ((high - low) * width).cast("int"))
-    place = ((F.col("start") + low) % length).cast("int").alias("place")
-    return cut.select("slot", sequence.alias("sequence"), place, "doc_id", tokens.alias("tokens"))
-
-
-def _write_wave(pieces: DataFrame, shards: range, manifest: Manifest, folder: SharedPath) -> None:
+def _write_wave(stream: DataFrame, shards: range, manifest: Manifest, folder: SharedPath) -> None:
     """Write some consecutive shards, one task each, and add their rows to the index."""
-    location = folder.uri
-    index = pa.schema(
-        dict.fromkeys(["slot", "shard", "byte_offset", "sequence", "n_tokens", "crc32"], pa.int64())
-        | {"doc_ids": pa.list_(pa.int64()), "doc_starts": pa.list_(pa.int32())}
-    )
+    id_type = to_arrow_type(stream.schema["doc_id"].dataType)
+    numbers = dict.fromkeys(["slot", "shard", "byte_offset", "sequence", "n_tokens", "crc32"], pa.int64())
+    index = pa.schema(numbers | {"doc_ids": pa.list_(id_type), "doc_starts": pa.list_(pa.int32())})
+    position = dict.fromkeys(["shard", "slot", "sequence", "place"], pa.int64())
+    piece = pa.schema(position | {"doc_id": id_type, "tokens": pa.binary()})
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_pieces(batch, shards, manifest).cast(piece) for batch in batches)
 
-    def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        for shard, own in groupby(rows, lambda row: row[0] // manifest.shard_sequences):
-            entries = _write_records(own, location, shard, manifest)
+        for shard, own in groupby(rows, itemgetter(0)):
+            entries = _write_shard(own, shard, manifest, *locations)
             yield pa.record_batch(list(map(list, zip(*entries))), index)
 
-    partition = (F.expr(f"slot DIV {manifest.shard_sequences}") - shards.start).cast("int")
-    wave = pieces.where(partition.between(0, len(shards) - 1)).repartitionById(len(shards), partition)
-    written = wave.sortWithinPartitions("slot", "place").mapInArrow(write_shard, from_arrow_schema(index))
-    written.write.mode("append").parquet(str(folder / _INDEX))
+    pieces = stream.mapInArrow(cut, from_arrow_schema(piece))
+    in_ranges = pieces.repartitionById(len(shards), (F.col("shard") - shards.start).cast("int"))
+    with (folder / "attempts").workspace() as attempts:
+        locations = attempts.uri, folder.uri
+        written = in_ranges.sortWithinPartitions("slot", "place").mapInArrow(write, from_arrow_schema(index))
+        written.write.mode("append").parquet(str(folder / _INDEX))
 
 
-def _write_records(pieces: Iterator[tuple], folder: str, shard: int, manifest: Manifest) -> list[tuple]:
+def _pieces(docs: pa.RecordBatch, shards: range, manifest: Manifest) -> pa.RecordBatch:
+    """Cut documents at the sequence boundaries, and keep the pieces whose slots lie in ``shards``."""
+    length, width = manifest.sequence_length, np.dtype(manifest.dtype).itemsize
+    data, offsets = flat_bytes(docs["tokens"])
+    starts = docs["start"].to_numpy()
+    ends = starts + np.diff(offsets) // width
+    n_pieces = (ends - 1) // length - starts // length + 1
+    owners, sequences = np.repeat(np.arange(len(docs)), n_pieces), ranges(starts // length, n_pieces)
+    firsts = np.maximum(sequences * length, starts[owners])
+    sizes = np.minimum((sequences + 1) * length, ends[owners]) - firsts
+    slots = feistel(sequences, manifest.n_sequences, manifest.key)
+    shard = slots // manifest.shard_sequences
+    pieces = {
+        "shard": shard,
+        "slot": slots,
+        "sequence": sequences,
+        "place": firsts % length,
+        "doc_id": docs["doc_id"].take(owners),
+        "tokens": binary_array(data, offsets_of(sizes * width)),
+    }
+    return pa.record_batch(pieces).filter((shards.start <= shard) & (shard < shards.stop))
+
+
+def _write_shard(
+    pieces: Iterator[tuple], shard: int, manifest: Manifest, attempts: str, folder: str
+) -> list[tuple]:
     """Stream sorted pieces into one file, and return its index entries.
 
     The file appears by a rename, and every attempt writes the same bytes, so a task may run twice.
     """
-    files, root = _file_system(folder)
-    attempt, entries = f"{root}/.attempt-{uuid.uuid4().hex}", []
+    (files, root), (_, drafts) = _file_system(folder), _file_system(attempts)
+    files.create_dir(drafts)
+    attempt, entries = f"{drafts}/{uuid.uuid4().hex}", []
     padding = np.array(manifest.end_of_text, manifest.dtype).tobytes()
     with files.open_output_stream(attempt, buffer_size=1 << 20) as file:
-        for (slot, sequence), parts in groupby(pieces, itemgetter(0, 1)):
-            _, _, places, doc_ids, tokens = zip(*parts)
+        for (slot, sequence), parts in groupby(pieces, itemgetter(1, 2)):
+            *_, places, doc_ids, tokens = zip(*parts)
             n_tokens = sum(map(len, tokens)) // len(padding)
             record = b"".join(tokens) + padding * (manifest.sequence_length - n_tokens)
-            entries.append(
-                (slot, shard, file.tell(), sequence, n_tokens, zlib.crc32(record), doc_ids, places)
-            )
+            contents = sequence, n_tokens, zlib.crc32(record), doc_ids, places
+            entries.append((slot, shard, file.tell(), *contents))
             file.write(record)
     files.move(attempt, _shard_file(root, shard))
     return entries

@@ -14,7 +14,7 @@ import tiktoken
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm.arrays import binary_array, byte_class, map_slices, offsets_of, utf8_bytes
+from shelfcast.llm.arrays import binary_array, byte_class, flat_bytes, map_slices, offsets_of
 from shelfcast.sources.paths import SharedPath
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
@@ -88,7 +88,7 @@ class _Encoder:
         self._token_sizes[list(ranks.values())] = list(map(len, ranks))
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        data, text_offsets = utf8_bytes(texts)
+        data, text_offsets = flat_bytes(texts)
         cuts = _word_cuts(data, text_offsets)
         words = binary_array(data, cuts).dictionary_encode()
         ids = self._encode_words(words.dictionary).take(words.indices)
@@ -99,7 +99,7 @@ class _Encoder:
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """The ids of each word. Words that open at a word break are encoded with those before them."""
-        data, offsets = utf8_bytes(words)
+        data, offsets = flat_bytes(words)
         follows_on = np.isin(offsets[:-1], _word_breaks(data)) & (np.diff(offsets) > 1)
         runs = binary_array(data, offsets[np.append(~follows_on | (offsets[:-1] == 0), True)])
         encoded = map(self._bpe.encode_ordinary, runs.cast(pa.large_string()).to_pylist())

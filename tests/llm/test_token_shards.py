@@ -3,6 +3,7 @@
 import random
 import zlib
 from collections import Counter
+from contextlib import suppress
 from dataclasses import replace
 
 import numpy as np
@@ -10,6 +11,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+from shelfcast.llm import token_shards
 from shelfcast.llm.permutations import feistel
 from shelfcast.llm.queries import training_shards
 from shelfcast.llm.token_shards import Sharding, read_sequences, write_token_shards
@@ -118,6 +120,25 @@ def test_files_depend_on_the_key_and_not_on_partitions_or_waves(
     assert written("rekeyed", docs, key="epoch-1", waves=1) != first
 
 
+def test_lost_and_repeated_attempts_leave_the_same_files(spark, tokenizer, tmp_path, monkeypatch):
+    write_shard = token_shards._write_shard
+
+    def write_after_a_loss_and_twice(pieces, *target):
+        pieces = list(pieces)
+        with suppress(TypeError):
+            write_shard([*pieces[:9], None], *target)
+        write_shard(pieces, *target)
+        return write_shard(pieces, *target)
+
+    monkeypatch.setattr(token_shards, "_write_shard", write_after_a_loss_and_twice)
+    texts, folder = [prose(1, 500)], tmp_path / "out"
+    docs = documents(spark, texts).withColumn("doc_id", F.lit("a name"))
+    index = write_token_shards(docs, str(folder), tokenizer, SMALL_SHARDS).collect()
+    assert decoded_texts(folder, index, tokenizer) == texts and index[0].doc_ids == ["a name"]
+    names = {path.name for path in folder.iterdir() if path.suffix != ".crc"}
+    assert names == {"index", "manifest.json", "shard-0000000.bin"}
+
+
 def test_a_large_vocabulary_gets_four_byte_ids(spark, tmp_path):
     wide = Tokenizer({bytes([byte]): 70_000 + byte for byte in range(256)})
     write_token_shards(documents(spark, ["ab"]), str(tmp_path / "out"), wide, Sharding(4))
