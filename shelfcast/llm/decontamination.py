@@ -61,7 +61,8 @@ def find_contamination(
 
     Null and empty texts have no words, on either side. Repeated documents each get their row,
     items that share an id are listed once, and an item without an id hits but is not listed.
-    Without items nothing is hit. Other columns are ignored.
+    Without items nothing is hit, and no documents give no rows. A document larger than a shard is a
+    shard of its own, and is read whole. Other columns are ignored.
     """
     n_hit = F.aggregate("spans", F.lit(0), lambda total, span: total + span.end_word - span.first_word)
     found = _search(docs.select("doc_id", "text"), benchmark, settings)

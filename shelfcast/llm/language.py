@@ -121,7 +121,10 @@ class LanguageModel:
         return language(_readable(text))
 
     def predict(self, docs: DataFrame) -> DataFrame:
-        """``doc_id``, ``lang_pred`` and ``score`` for every row, from its ``text`` alone."""
+        """``doc_id``, ``lang_pred`` and ``score`` for every row, from its whole ``text`` alone.
+
+        Repeated rows and null ids each get their result, other columns are ignored, and no rows give none.
+        """
         language = self.language_of("text").alias("language")
         return docs.select("doc_id", language).select("doc_id", "language.*")
 

@@ -95,7 +95,7 @@ class PersonalData:
     Null texts are empty, and texts of any length are read whole. Repeated rows each get their
     result, but a value counts once per pattern however often it is copied. Other columns are
     ignored. A trusted value is reported wherever it stands alone, whatever its context. Without
-    seeds nothing is discovered.
+    seeds nothing is discovered, and no rows give no rows.
     """
 
     documents: DataFrame

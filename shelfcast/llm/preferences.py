@@ -50,7 +50,9 @@ class ChatTemplate:
 def as_sides(chosen: DataFrame, rejected: DataFrame) -> DataFrame:
     """Two tables of turns as the one table that ``format_preferences`` takes."""
     columns = ["conv_id", "turn", "role", "text"]
-    sides = (rows.select(*columns, F.lit(side).alias("side")) for side, rows in zip(SIDES, (chosen, rejected)))
+    sides = (
+        rows.select(*columns, F.lit(side).alias("side")) for side, rows in zip(SIDES, (chosen, rejected))
+    )
     return DataFrame.union(*sides)
 
 
@@ -72,21 +74,16 @@ def format_preferences(
     A null text is empty, a null role is the template's ``unknown_role``, and a null turn number
     opens part 0. Turns that share a number are ordered by role and text, and exact repeats count
     once. Rows without a ``conv_id``, or whose side is neither chosen nor rejected, belong to no
-    pair. Other columns are ignored.
+    pair. Texts are never shortened, other columns are ignored, and no rows give no pairs.
     """
-    role, text = F.coalesce("role", F.lit(template.unknown_role)).alias("role"), or_empty("text").alias("text")
-    parts = turns.where(F.isnotnull("conv_id") & F.col("side").isin(SIDES)).select(
-        "conv_id",
-        F.expr(f"coalesce(turn, 0) DIV {turns_per_part}").alias("part"),
-        "side",
-        F.struct(F.col("turn").cast("long").alias("number"), role, text).alias("turn"),
-    ).groupBy("conv_id", "part")
+    role = F.coalesce("role", F.lit(template.unknown_role)).alias("role")
+    turn = F.struct(F.col("turn").cast("long").alias("number"), role, or_empty("text").alias("text"))
+    part = F.expr(f"coalesce(turn, 0) DIV {turns_per_part} AS part")
+    paired = turns.where(F.isnotnull("conv_id") & F.col("side").isin(SIDES))
+    parts = paired.select("conv_id", part, "side", turn.alias("turn")).groupBy("conv_id", "part")
     # Sides hold digests of their turns, so a turn that they share is shuffled once, and what spans
     # a whole conversation is settled without any text.
-    own_digests = [
-        F.sort_array(F.collect_set(F.when(F.col("side") == side, F.xxhash64("turn")))).alias(f"{side}_digests")
-        for side in SIDES
-    ]
+    own_digests = [_digests_of(side).alias(f"{side}_digests") for side in SIDES]
     digests = parts.agg(*own_digests)
     summaries = digests.select(
         "conv_id",
@@ -104,7 +101,9 @@ def format_preferences(
     n_agreeing = F.array_position(F.array_append(agreements, False), False) - 1
     n_shared = F.when(F.col("part") > F.col("fork_part"), 0).otherwise(n_agreeing).cast("int")
     pairs = parts.agg(F.sort_array(F.collect_set("turn")).alias("turns"), *own_digests)
-    pairs = pairs.join(forks, ["conv_id", "part"]).withColumns({f"{side}_turns": _turns_of(side) for side in SIDES})
+    pairs = pairs.join(forks, ["conv_id", "part"]).withColumns(
+        {f"{side}_turns": _turns_of(side) for side in SIDES}
+    )
     completions = {
         side: F.slice(f"{side}_turns", F.col("n_prompt_turns") + 1, F.size(f"{side}_turns")) for side in SIDES
     }
@@ -119,5 +118,9 @@ def format_preferences(
     )
 
 
+def _digests_of(side: str) -> Column:
+    return F.sort_array(F.collect_set(F.when(F.col("side") == side, F.xxhash64("turn"))))
+
+
 def _turns_of(side: str) -> Column:
     return F.filter("turns", lambda turn: F.array_contains(f"{side}_digests", F.xxhash64(turn)))

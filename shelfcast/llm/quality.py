@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import Words, binary_array, byte_class, map_slices, scramble
+from shelfcast.llm.texts import or_empty
 
 _IS_WORD_BYTE = ~byte_class(b" \t\n\v\f\r")
 _IS_SYMBOL = byte_class(b"#*$%&|<>")
@@ -68,11 +69,14 @@ def quality_of(text: Column | str, rules: QualityRules = QualityRules()) -> Colu
     def quality(texts: pa.Array) -> pa.Array:
         return map_slices(judge, texts, _SLICE_BYTES)
 
-    return quality(text)
+    return quality(or_empty(text))
 
 
 def measure_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """``doc_id`` and the fields of ``quality_of`` for every row, repeated or not."""
+    """``doc_id`` and the fields of ``quality_of`` for every row, repeated or not.
+
+    A measure exactly at its limit passes. Other columns are ignored, and no rows give no rows.
+    """
     return docs.select("doc_id", quality_of("text", rules).alias("quality")).select("doc_id", "quality.*")
 
 

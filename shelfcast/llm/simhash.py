@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.bk_tree import BkTree
 from shelfcast.llm.components import EDGES_PER_TASK, connected_components, lowest_reachable
+from shelfcast.llm.texts import or_empty
 from shelfcast.operators.joins import ROWS_PER_SALT, HotKeys, balanced_join
 from shelfcast.operators.sizing import broadcast_if_small, shuffle_partitions
 from shelfcast.sources.scratch import materialize
@@ -52,10 +53,10 @@ def fingerprint_of(text: Column | str, settings: SimHash = SimHash()) -> Column:
 
     @F.arrow_udf("long")
     def fingerprint(texts: pa.Array) -> pa.Array:
-        words = ((text.as_py() or b"").lower().split() for text in texts.cast(pa.large_binary()))
+        words = (text.as_py().lower().split() for text in texts.cast(pa.large_binary()))
         return pa.array(np.frombuffer(b"".join(_majority_bits(each, settings) for each in words), "<i8"))
 
-    return fingerprint(text)
+    return fingerprint(or_empty(text))
 
 
 def find_near_copies(docs: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
@@ -63,6 +64,7 @@ def find_near_copies(docs: DataFrame, settings: SimHash = SimHash()) -> DataFram
 
     Every row gets one result row, repeated or not, and other columns are ignored. Null and blank
     texts link like any others. A null id is never the lowest, unless its component has no other.
+    Texts of any length are read whole, and no rows give no rows.
     """
     prints = materialize(docs.select("doc_id", fingerprint_of("text", settings).alias("fingerprint")))
     return _with_leaders(prints, F.col("doc_id"), settings).select(

@@ -105,7 +105,7 @@ class ToxicityModel:
         """``doc_id``, a ``score`` from 0 to 1, the summed clause ``evidence`` and ``n_clauses`` that matched.
 
         Every row is scored, repeated or not, from its whole ``text`` alone. Null and empty texts
-        have no evidence and get the lowest score.
+        have no evidence and get the lowest score. Other columns are ignored, and no rows give none.
         """
         matched = docs.select("doc_id", self._evidence("text").alias("matched"))
         odds_against = F.exp(-self.bias - self.slope * F.log1p("matched.evidence"))

@@ -43,7 +43,7 @@ def judge_urls(
     Both are empty if the URL is null or has no ``://``. Where no rule fits, ``rule`` is null and
     ``default`` decides. Between equally long rules the longer host wins, and then block. Null rules
     are ignored, and one without a path covers its whole host. Every page gets its row, repeated or
-    not, and other columns are ignored.
+    not and however long its URL, and other columns are ignored. Either table may be empty.
     """
     judged = _judge(pages.select("page_id", "url"), rules, default, block_bytes)
     return judged.select("row.page_id", "host", "path", "rule", "verdict")

@@ -9,12 +9,14 @@ from pyspark.serializers import CloudPickleSerializer
 
 import corpus_pipeline
 from shelfcast.llm import queries
+from shelfcast.llm.__main__ import main
 from shelfcast.llm.preferences import as_sides, format_preferences
 from shelfcast.llm.tokenizer import Tokenizer
 from shelfcast.sources.literals import small_table
 from shelfcast.sources.scratch import materialize
 from tests.llm.corpus import documents, odd_texts, prose, with_clashing_columns, words_of
 from tests.llm.test_token_shards import decoded_texts
+from tests.support import assert_same_rows
 
 
 @pytest.fixture
@@ -32,7 +34,9 @@ def shipped(monkeypatch):
 
 def write_corpus(spark, folder, docs, items):
     docs.write.parquet(f"{folder}/documents.parquet")
-    small_table(spark, enumerate(items), "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    small_table(spark, enumerate(items), "item_id long, text string").write.parquet(
+        f"{folder}/benchmark.parquet"
+    )
     return str(folder)
 
 
@@ -65,10 +69,19 @@ def test_an_empty_corpus_gives_an_empty_index(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, documents(spark, []), [])).isEmpty()
 
 
+def test_the_command_line_stores_a_result(spark, sample, tmp_path):
+    main(["url_verdicts", "--data", sample, "--output", str(tmp_path)])
+    assert_same_rows(
+        spark.read.parquet(f"{tmp_path}/url_verdicts/result"), queries.url_verdicts(spark, sample)
+    )
+
+
 def test_formatting_mixing_and_personal_data_send_no_python_to_executors(spark, sample, shipped):
     conversations = queries.read_corpus_table(spark, sample, "conversations")
     format_preferences(as_sides(conversations, conversations)).collect()
-    corpus_pipeline.mix_sources(spark, queries.read_corpus_table(spark, sample, "documents"), sample).collect()
+    corpus_pipeline.mix_sources(
+        spark, queries.read_corpus_table(spark, sample, "documents"), sample
+    ).collect()
     queries.personal_data_report(spark, sample).collect()
     assert not shipped
 

@@ -16,7 +16,11 @@ def turns(spark, rows):
 
 
 def in_order(rows, conv_id):
-    own = {(-1 if turn is None else turn, role or "unknown", text or "") for key, turn, role, text in rows if key == conv_id}
+    own = {
+        (-1 if turn is None else turn, role or "unknown", text or "")
+        for key, turn, role, text in rows
+        if key == conv_id
+    }
     return sorted(own)
 
 
@@ -28,7 +32,9 @@ def test_a_worked_pair(spark):
     opening = [(1, 0, "user", "Hi"), (1, 1, "bot", "Yes?"), (1, 2, "user", "2+2")]
     chosen = turns(spark, [*opening, (1, 3, "bot", "4"), (1, 4, "user", "Ta"), (1, 5, "bot", "😀]")])
     rejected = turns(spark, [*opening, (1, 3, "bot", "5"), (1, 4, "user", "Ta")])
-    pair = format_preferences(as_sides(chosen, rejected), ChatTemplate("[", ":", "]", "", trained_role="bot")).first()
+    pair = format_preferences(
+        as_sides(chosen, rejected), ChatTemplate("[", ":", "]", "", trained_role="bot")
+    ).first()
     assert pair[:5] == (1, 0, "paired", 3, "[user:Hi][bot:Yes?][user:2+2]")
     assert (pair.chosen, pair.chosen_mask) == ("[bot:4][user:Ta][bot:😀]]", [(5, 7), (21, 24)])
     assert (pair.rejected, pair.rejected_mask) == ("[bot:5][user:Ta]", [(5, 7)])
@@ -38,7 +44,10 @@ def test_a_worked_pair(spark):
 def test_parts_join_up_to_the_longest_common_prefix_and_the_rest(spark, turns_per_part):
     draw = random.Random(6)
     roles, texts = ["user", "assistant", "assistant", None], ["a", "b é", "", None, "<|im_end|>\n"]
-    chosen = [(draw.randrange(60), draw.choice([None, *range(10)]), draw.choice(roles), draw.choice(texts)) for _ in range(400)]
+    chosen = [
+        (draw.randrange(60), draw.choice([None, *range(10)]), draw.choice(roles), draw.choice(texts))
+        for _ in range(400)
+    ]
     chosen += [(70, turn, roles[turn % 2], "long") for turn in range(200)] + [(None, 0, "user", "lost")]
     rejected = [(*row[:3], "other") if draw.random() < 0.1 else row for row in chosen if draw.random() < 0.95]
     chosen += [(80, 0, "assistant", "x" * 300_000), *chosen[:30]]
@@ -52,8 +61,11 @@ def test_parts_join_up_to_the_longest_common_prefix_and_the_rest(spark, turns_pe
         parts = [row for row in result if row.conv_id == conv_id]
         both = {"chosen": in_order(chosen, conv_id), "rejected": in_order(rejected, conv_id)}
         shared = commonprefix(list(both.values()))
-        status = "identical" if both["chosen"] == both["rejected"] else "paired" if all(both.values()) else "one_sided"
-        assert {row.status for row in parts} == {status} and sum(row.n_prompt_turns for row in parts) == len(shared)
+        if_different = "paired" if all(both.values()) else "one_sided"
+        status = "identical" if both["chosen"] == both["rejected"] else if_different
+        assert {row.status for row in parts} == {status} and sum(
+            row.n_prompt_turns for row in parts
+        ) == len(shared)
         assert "".join(row.prompt for row in parts) == rendered(shared)
         for side, own in both.items():
             rest = own[len(shared) :]
