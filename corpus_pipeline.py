@@ -2,6 +2,9 @@
 
 Each stage works on all that the stage before it kept. Its result is written as Parquet and read
 back, so a lost executor never repeats an earlier stage.
+
+Every stage reads whole texts and turns an empty table into an empty one. All but the last return the
+columns that they were given, extra ones included, whatever their names.
 """
 
 from __future__ import annotations
@@ -22,17 +25,27 @@ from shelfcast.sources.scratch import materialize
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject: short, repetitive or full of symbols."""
+    """Drop the documents that the quality rules reject: short, repetitive or full of symbols.
+
+    Null and empty texts are too short. Repeated rows are judged alike, and other nulls do not matter.
+    """
     return drop_low_quality(spread_if_small(docs))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the lowest id of each group of exact and near copies."""
+    """Keep the document with the lowest id of each group of exact and near copies.
+
+    Null and empty texts are copies of each other, a null id counts as the highest, and of repeated
+    rows one stays.
+    """
     return drop_near_copies(docs, SimHash(shingle_words=3, max_distance=2))
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the folder's ``benchmark`` table."""
+    """Drop the documents that hold a passage of the folder's ``benchmark`` table.
+
+    Null and empty texts hold none. Repeated rows are judged alike, and other nulls do not matter.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
@@ -40,12 +53,16 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat, shorten and leave out documents until every source has its weight in words.
 
     A document keeps its id each time it is taken, and ``n_chars`` is the length of what is taken.
+    A null source is a source of its own, repeated rows count separately, and wordless texts go.
     """
     return Mix.plan(docs, SOURCE_WEIGHTS).documents().withColumn("n_chars", F.length("text").cast("long"))
 
 
 def write_shards(spark: SparkSession, docs: DataFrame, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Write the token shards to ``<output>/training_shards`` and return their index."""
+    """Write the token shards to ``<output>/training_shards`` and return their index.
+
+    Every row is written, repeated or not; a null or empty text as just the end-of-text id.
+    """
     return write_token_shards(docs, str(job_folder(spark, output, "training_shards")), Tokenizer.load(spark))
 
 
