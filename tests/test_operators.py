@@ -26,8 +26,7 @@ from shelfcast.plans.trends import polynomial_trend
 from shelfcast.sources import schemas
 from shelfcast.sources.literals import small_table
 from tests.inputs import SALES, SHOPS
-from tests.support import tuples
-from tests.test_functions import exact_forecast
+from tests.support import exact_curve, tuples
 
 NOVEMBER = Month(2015, 11)
 
@@ -156,7 +155,7 @@ def test_split_and_scaled_examples_are_the_stacked_years(spark, odd, tmp_path):
 def test_polynomial_trends_fit_the_gap_filled_series(spark, odd):
     dense = fill_missing_months(spark, odd).orderBy("time_index").toPandas()
     expected = {
-        (*pair, degree, len(units)): exact_forecast([int(2 * value) for value in units], degree) / 2
+        (*pair, degree, len(units)): exact_curve([int(2 * value) for value in units], degree)[-1] / 2
         for pair, units in dense.groupby(["shop_id", "item_id"]).item_cnt_month
         for degree in (2, 3, 4)
     }
