@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from shelfcast.llm.offsets import total_before, with_offsets
 from shelfcast.llm.permutations import swap_or_not
 from shelfcast.llm.texts import BLANK, NOT_BLANK, count_words
-from shelfcast.operators.joins import balanced_join
+from shelfcast.operators.joins import ROWS_PER_SALT, HotKeys, balanced_join
 from shelfcast.operators.numbering import number_rows
 from shelfcast.operators.sizing import broadcast_if_small, shuffle_partitions, spread_if_small
 from shelfcast.sources.literals import small_table
@@ -147,12 +147,16 @@ class Mix:
 
     def _with_excerpts(self, stretches: DataFrame, *kept: str) -> DataFrame:
         """The ``kept`` columns of word ranges, each with its document's ``row``, cut to the range."""
-        wanted = stretches.groupBy("identity", "size").agg(
+        wanted = stretches.groupBy("identity", "offset", "size").agg(
             F.collect_list(F.struct("first_word", "n_words", *kept)).alias("stretches")
         )
         rows = self.docs.select(_identity().alias("identity"), F.struct("*").alias("row"))
-        if not self.packed.groupBy("identity").count().where("count > 1").isEmpty():
-            rows = rows.dropDuplicates(["identity"])
+        repeated = self.packed.groupBy("identity").count().where("count > 1")
+        if repeated.isEmpty():
+            joined = wanted.join(rows, "identity")
+        else:
+            hot = HotKeys.counted(repeated, ["identity"], F.ceil(F.col("count") / ROWS_PER_SALT))
+            joined = hot.join(wanted, rows.dropDuplicates(["identity"]))
 
         def is_partial(stretch: Column) -> Column:
             return stretch.n_words < F.col("size")
@@ -165,8 +169,7 @@ class Mix:
         words = F.regexp_extract_all("row.text", F.lit(f"{NOT_BLANK}+{BLANK}*"), 0)
         # A one-row generator has a text split once, however many stretches it gives.
         words = F.explode(F.array(F.when(F.exists("stretches", is_partial), words)))
-        split = rows.join(wanted, "identity").withColumn("words", words)
-        return split.select(F.inline(F.transform("stretches", with_excerpt)))
+        return joined.withColumn("words", words).select(F.inline(F.transform("stretches", with_excerpt)))
 
 
 def _stream() -> Column:

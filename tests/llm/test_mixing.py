@@ -94,13 +94,13 @@ def test_the_mix_does_not_depend_on_order_partitioning_or_broadcasts(spark, mix,
 
 
 def test_odd_and_repeated_rows_come_out_whole_once_per_epoch(spark):
-    texts = [*odd_texts(), "twice the same", "twice the same", "unweighted"]
-    ids, sources = [*range(9), None, 1, 1, 2], [None] * 12 + ["other"]
+    texts = [*odd_texts(), *["always the same"] * 600, "unweighted"]
+    ids, sources = [*range(9), None, *[1] * 600, 2], [None] * 610 + ["other"]
     docs = with_clashing_columns(documents(spark, texts, ids, source=sources))
     mix = Mix.plan(docs, fixed_weights({None: 0.5}), Mixing(share=5.0, max_epochs=2))
     worded = docs.where(F.isnull("source") & F.col("text").rlike(r"\S"))
     assert tuples(mix.documents()) == tuples(worded.union(worded))
-    assert [row.taken - 2 * row.size for row in mix.usage().orderBy("source").collect()] == [0] * 12 + [-2]
+    assert [row.taken - 2 * row.size for row in mix.usage().orderBy("source").collect()] == [0] * 610 + [-2]
 
 
 @pytest.mark.parametrize("texts", [[], [None, " "]])
