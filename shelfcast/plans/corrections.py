@@ -90,11 +90,13 @@ def read_merged_monthly(store: KeyedTables) -> DataFrame:
 
 
 def merge_into_monthly(store: KeyedTables, delivery: DataFrame, threshold: float) -> None:
-    """Rewrite the feed's part of the monthly rows that a delivery touches."""
+    """Rewrite the feed's part of the monthly rows that a delivery touches, reading only their months."""
     if corrections := Corrections.find(store.get("records", SALES_FEED), delivery):
         clean = partial(clean_sales, threshold=threshold)
         touched = corrections.restate(clean, monthly_sums, MONTHLY_KEYS)
-        changed = fetch(touched, store["monthly"].drop("feed"), MONTHLY_KEYS)
+        periods = [row.period for row in touched.select("period").distinct().collect()]
+        stored = store["monthly"].where(F.col("period").isin(periods))
+        changed = fetch(touched, stored.drop("feed"), MONTHLY_KEYS)
         store.upsert(records=corrections.accepted, monthly=changed)
 
 
