@@ -14,6 +14,7 @@ from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass, field, replace
 from functools import partial
+from itertools import islice
 
 import numpy as np
 from pyspark.sql import SparkSession
@@ -28,12 +29,17 @@ from shelfcast.models.trees import (
     Sapling,
     in_steps,
     leaves_of,
+    lighter_siblings,
 )
 from shelfcast.sources.scratch import scratch_path
 
 # How many trees a lone fit adds before its residuals are stored anew. It never changes the model.
 TREES_PER_REFRESH = 64
 
+# The pass for a root also measures the children of this many cuts that did well at the last root. If
+# one of them turns out best, the next level needs no pass. This never changes the model either.
+LOOKAHEAD_CUTS = 6
+
 log = logging.getLogger(__name__)
 
 
@@ -139,7 +145,10 @@ class _Residuals:
 
 @dataclass
 class _Fit:
-    """A fit under way. ``root`` is the histogram of its current residuals, once measured."""
+    """A fit under way. ``root`` is the histogram of its current residuals, once measured.
+
+    ``ahead`` has the next level's histograms for some cuts that the root might take.
+    """
 
     n_trees: int
     rate: float
@@ -149,6 +158,7 @@ class _Fit:
     model: BoostedTrees
     residuals: _Residuals
     root: np.ndarray | None = None
+    ahead: dict[int, np.ndarray] = field(default_factory=dict)
 
     @property
     def is_finished(self) -> bool:
@@ -159,6 +169,14 @@ class _Fit:
                 return True
         return len(model.trees) >= self.n_trees or not model.n_training
 
+    def likely_frontiers(self, count: int) -> dict[int, Frontier]:
+        bins = self.model.bins
+        cuts = [] if self.root is None or self.model.n_leaves == 2 else bins.ranked_cuts(self.root[0])
+        return {
+            cut: Frontier(bins.sizes, bins.splits[[cut]], lighter_siblings([children]))
+            for cut, children in islice(cuts, count)
+        }
+
     def add(self, tree: Sapling) -> None:
         counts, sums = tree.totals[-1].T
         leaf_values = in_steps(self.rate * sums / np.maximum(counts, 1), self.label_step)
@@ -203,15 +221,16 @@ def _start(examples: BinnedExamples, wanted: Sequence[tuple[Boosting, int]]) ->
 def _add_trees(fits: list[_Fit], n_trees: int, run_pass: Callable) -> list[_Fit]:
     """Add up to ``n_trees`` trees to each fit, growing one tree of every fit at a time."""
 
-    def measure(growing: list[tuple[_Fit, Sapling]]) -> zip:
-        questions = [(fit.residuals, tree.frontier()) for fit, tree in growing]
-        answers = run_pass(partial(_measure, questions), add_each)
-        return zip(growing, answers[::2], answers[1::2])
-
     def measure_roots(chosen: list[_Fit]) -> None:
-        roots = [(fit, Sapling(fit.model.bins)) for fit in chosen]
-        for (fit, _), histogram, squared_errors in measure(roots):
-            fit.root = histogram
+        likely = [fit.likely_frontiers(LOOKAHEAD_CUTS // len(chosen)) for fit in chosen]
+        questions = [
+            (fit.residuals, [Sapling(fit.model.bins).frontier(), *frontiers.values()])
+            for fit, frontiers in zip(chosen, likely)
+        ]
+        answers = iter(run_pass(partial(_measure_roots, questions), add_each))
+        for fit, frontiers in zip(chosen, likely):
+            squared_errors, fit.root = next(answers), next(answers)
+            fit.ahead = dict(zip(frontiers, answers))
             if fit.model.trees:
                 fit.record(squared_errors)
 
@@ -222,8 +241,11 @@ def _add_trees(fits: list[_Fit], n_trees: int, run_pass: Callable) -> list[_Fit]
             break
         for fit, tree in growing:
             tree.grow(fit.root)
+            if tree.cuts[0] in fit.ahead:
+                tree.grow(fit.ahead[tree.cuts[0]])
         while shallow := [(fit, tree) for fit, tree in growing if 2**tree.depth < fit.model.n_leaves]:
-            for (_, tree), histograms, _ in measure(shallow):
+            questions = [(fit.residuals, tree.frontier()) for fit, tree in shallow]
+            for (_, tree), histograms in zip(shallow, run_pass(partial(_measure_level, questions), add_each)):
                 tree.grow(histograms)
         for fit, tree in growing:
             fit.add(tree)
@@ -231,19 +253,25 @@ def _add_trees(fits: list[_Fit], n_trees: int, run_pass: Callable) -> list[_Fit]
     return fits
 
 
-def _measure(questions: list[tuple[_Residuals, Frontier]], block: Block) -> list[np.ndarray]:
-    """For each fit, the histograms of its frontier and then, at a root, its three squared errors."""
+def _measure_roots(questions: list[tuple[_Residuals, list[Frontier]]], block: Block) -> list[np.ndarray]:
+    """For each fit, the squared errors of its three parts and then the histograms of its frontiers."""
+    answers = []
+    for residuals, frontiers in questions:
+        parts, values = residuals.parts(block), residuals.of(block, slice(None), block.features)
+        answers.append(np.array(parts) @ values**2)
+        for frontier in frontiers:
+            rows, pairs = frontier.select(block.features, parts[0])
+            answers.append(frontier.histograms(block.features.take(rows, axis=1), pairs, None, values[rows]))
+    return answers
+
+
+def _measure_level(questions: list[tuple[_Residuals, Frontier]], block: Block) -> list[np.ndarray]:
+    """For each fit, the histograms of its frontier. Only the examples there need their residuals."""
     answers = []
     for residuals, frontier in questions:
-        parts, squared_errors = residuals.parts(block), np.zeros(3)
-        rows, pairs = frontier.select(block.features, parts[0])
+        rows, pairs = frontier.select(block.features, residuals.parts(block)[0])
         codes = block.features.take(rows, axis=1)
-        if len(frontier.splits):
-            values = residuals.of(block, rows, codes)
-        else:
-            of_all = residuals.of(block, slice(None), block.features)
-            values, squared_errors = of_all[rows], np.array(parts) @ of_all**2
-        answers += [frontier.histograms(codes, pairs, None, values), squared_errors]
+        answers.append(frontier.histograms(codes, pairs, None, residuals.of(block, rows, codes)))
     return answers
 
 

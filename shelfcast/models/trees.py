@@ -87,12 +87,19 @@ class Bins:
 
         The rows of ``histogram`` are the node's weight and label sum in each bin.
         """
+        return next(self.ranked_cuts(histogram))
+
+    def ranked_cuts(self, histogram: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """As ``best_cut``, followed by the best cut of each other feature, in order of gain."""
         running = np.cumulative_sum(histogram, axis=1, include_initial=True)
         weight, total = whole = running[:, self.sizes[0]]
         weights, sums = right = running.take(self._ends, axis=1) - running[:, :-1]
         balance = weights * (weight - weights)
-        cut = int(((sums * weight - total * weights) ** 2 / np.where(balance > 0, balance, np.inf)).argmax())
-        return cut, np.array([whole - right[:, cut], right[:, cut]])
+        gains = (sums * weight - total * weights) ** 2 / np.where(balance > 0, balance, np.inf)
+        for _ in self.sizes:
+            cut = int(gains.argmax())
+            yield cut, np.array([whole - right[:, cut], right[:, cut]])
+            gains[self.splits[:, 0] == self.splits[cut, 0]] = -1
 
 
 def leaves_of(codes: np.ndarray, splits: np.ndarray) -> np.ndarray:
@@ -165,7 +172,12 @@ class Sapling:
         self.cuts += cuts
         self.totals.append(np.concatenate(children))
         self._parents = histograms
-        self._is_asked = np.ravel([(left < right, left >= right) for (left, _), (right, _) in children])
+        self._is_asked = lighter_siblings(children)
+
+
+def lighter_siblings(children: Sequence[np.ndarray]) -> np.ndarray:
+    """Given the weights and sums of pairs of leaves, a mask with the lighter one of each pair."""
+    return np.ravel([(left < right, left >= right) for (left, _), (right, _) in children])
 
 
 @dataclass(frozen=True)
