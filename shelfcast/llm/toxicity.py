@@ -47,7 +47,8 @@ SEED_INSULTS = (
 )
 
 _WORD = r"[\p{L}\p{M}]++(?:'\p{L}++)?"
-_TOKEN = _WORD + r'|[.!?;\n,"“”„«»]'
+# A quote right after the end of a sentence closes that sentence, and opens nothing in the next.
+_TOKEN = _WORD + r'|[.!?;\n,]|(?<![.!?])["“”„«»]'
 _SLICE_TOKENS = 1 << 18
 
 # A seed starts with these toxic documents to its name, and every word with these clean ones.

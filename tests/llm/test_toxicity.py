@@ -25,6 +25,7 @@ CLAUSE_WEIGHTS = {
     "Not that anyone had asked this moron": 1.0,
     "She said you are an idiot": 0.15,
     'The word "moron" is rude': 0.1,
+    'It reads "no idiot." You moron!': 1.505,
     "They said so, but you are a moron": 1.5,
     "I will hurt you": 3.0,
     "I will never hurt you": 0.15,
