@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join partition even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A task that writes a few partitions keeps a file open for each, instead of sorting its rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Recording the Python line of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -29,7 +31,10 @@ def build_session(
 
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the actions inside the block."""
+    """Change session settings for the actions inside the block.
+
+    Other threads see the change too, so it suits only settings that may switch while a query runs.
+    """
     before = {name: spark.conf.get(name, None) for name in settings}
     for name, value in settings.items():
         spark.conf.set(name, value)

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from shelfcast.functions.keys import quoted
-from shelfcast.session import configured
 from shelfcast.sources.paths import SharedPath
 
 _SCHEMA_FILE = "_schema.json"
@@ -25,15 +24,6 @@ def write_table(rows: DataFrame, path: SharedPath, partition_by: Sequence[str] =
     return _scan(path, rows.schema)
 
 
-def write_routed(rows: DataFrame, path: SharedPath) -> DataFrame:
-    """Write a table with a partition per ``outcome``.
-
-    There are only a few outcomes, so a task keeps a file open for each instead of sorting its rows.
-    """
-    with configured(rows.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": "8"}):
-        return write_table(rows, path, partition_by=["outcome"])
-
-
 def read_table(path: SharedPath) -> DataFrame:
     """Read a table that ``write_table`` made."""
     return _scan(path, StructType.fromJson((path / _SCHEMA_FILE).read_json()))

@@ -16,7 +16,7 @@ from shelfcast.operators.trends import series_moments, trend_units
 from shelfcast.plans.run import Run
 from shelfcast.scope import DEFAULT_SCOPE, Scope
 from shelfcast.sources.keyed_tables import KeyedTables
-from shelfcast.sources.parquet import read_table, write_routed, write_table
+from shelfcast.sources.parquet import read_table, write_table
 from shelfcast.sources.paths import SharedPath
 from shelfcast.sources.schemas import SALES_FEED
 from shelfcast.sources.tables import DataPaths
@@ -58,7 +58,7 @@ def stream_enriched_sales(
         return route_sales(batch, run.shops, run.catalog, scope.threshold, _ENRICHED)
 
     raw = read_stream(run, "daily_sales", folder, n_batches)
-    return accepted_sales(append_to_table(folder, "sales", raw, route, write_routed))
+    return accepted_sales(append_to_table(folder, "sales", raw, route, partition_by=["outcome"]))
 
 
 def stream_monthly_sales(

@@ -88,7 +88,7 @@ def append_to_table(
     name: str,
     stream: DataFrame,
     transform: Callable[[DataFrame], DataFrame],
-    write: Callable[[DataFrame, SharedPath], object] = write_table,
+    partition_by: Sequence[str] = (),
 ) -> DataFrame:
     """Append each batch, transformed, to a Parquet table exactly once, and return the table.
 
@@ -100,7 +100,7 @@ def append_to_table(
     def append(batch: DataFrame, number: int) -> None:
         if not (part := table / f"batch={number}").exists():
             with part.staged() as draft:
-                write(transform(batch), draft)
+                write_table(transform(batch), draft, partition_by)
 
     catch_up(folder, **{name: for_each_batch(stream, append)})
     nothing = transform(small_table(folder.spark, [], stream.schema))
