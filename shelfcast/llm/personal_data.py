@@ -1,38 +1,66 @@
 """Personal data by bootstrapped contextual extraction, with DataFrame operations only.
 
-Emails, IP addresses, card numbers and phone numbers that pass their format checks are the seeds.
+The seeds are emails, IP addresses, card numbers and phone numbers that pass their format checks,
+access keys in a published format, and values that a text itself labels, as in ``password=...``.
 The words around each mention form lexical patterns, and patterns and values form a graph. A
 pattern is as confident as the distinct values that it stands beside, and a value as confident as
 its best pattern. Repeating both steps spreads confidence from the seeds to identifiers that no
-format describes. The corpus is scanned once; all later steps work on the mentions alone.
+format describes. Words such as "and" stand beside everything, so a pattern takes part only if it
+meets more values than the frequency of its words explains.
+
+The corpus is scanned twice, for mentions and for word frequencies. No text is shuffled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm.texts import or_empty, running_sums
-from shelfcast.operators.joins import HotKeys
+from shelfcast.operators.joins import HotKeys, balanced_join
+from shelfcast.operators.sizing import is_small
 from shelfcast.sources.scratch import materialize
 
 DISCOVERED = "identifier"
 
+# Words that label a secret or a personal number, in English, German, French and Spanish.
+SEED_LABELS = tuple(
+    "password passwd pwd passphrase secret token apikey passport ssn iban "
+    "passwort kennwort reisepass passe passeport contraseña pasaporte".split()
+)
+
+# Published formats of access keys, in lower case: AWS, GitHub, Slack and Stripe.
+KEY_FORMATS = (
+    "a[ks]ia[a-z0-9]{16}",
+    "gh[opsu]_[a-z0-9]{36}",
+    "xox[abp]-[a-z0-9-]{20,}",
+    "[rs]k_live_[a-z0-9]{24,}",
+)
+
 # Confidences are whole thousandths, so their sums do not depend on the order of the rows.
 _CERTAIN = 1000
 _CONTEXT_CHARS = 60
+_WORD, _WORD_OR_STOP = r"\p{L}+", r"\p{L}+|[.!?]"
+_ASSIGNMENT = r"""(?<!\p{L})(\p{L}++)["']?\h*+[=:]\h*+["']?\z"""
 
 
 @dataclass(frozen=True)
 class Bootstrapping:
-    """When a pattern is trusted: with this confidence, from this many distinct known values."""
+    """When a pattern is trusted: with this confidence, from this many distinct known values.
+
+    A value is a seed if ``=`` or ``:`` assigns it to one of ``seed_labels``, or if all of it, in
+    lower case, matches one of ``key_formats``.
+    """
 
     min_confidence: float = 0.7
     min_support: int = 3
     iterations: int = 3
+    seed_labels: Sequence[str] = SEED_LABELS
+    key_formats: Sequence[str] = KEY_FORMATS
 
 
 @dataclass(frozen=True)
@@ -40,7 +68,7 @@ class _Format:
     """Leftmost matches of ``pattern`` that pass ``check``. Every match contains one of ``marks``."""
 
     pattern: str
-    marks: str
+    marks: Sequence[str]
     check: Callable[[Column], Column]
 
 
@@ -67,7 +95,8 @@ def _is_phone(value: Column) -> Column:
 
 
 def _may_identify(value: Column) -> Column:
-    return (F.length(value) >= 6) & (value.contains("@") | (F.length(_digits(value)) >= 3))
+    is_code = value.contains("@") | (F.length(_digits(value)) >= 3)
+    return F.length(value) >= F.when(is_code, 6).otherwise(12)
 
 
 # The formats, written with look-behinds and possessive repeats. They match what the plain forms
@@ -79,9 +108,11 @@ _FORMATS = {
     "card": _Format(r"[0-9](?:[\x20-]?[0-9])++", _DIGIT, _is_card),
     "phone": _Format(r"\+[0-9][\x20().0-9-]+[0-9]", "+", _is_phone),
     # Any token with a digit or an @ may be an identifier, and groups of digits after it belong to it.
+    # So may an AWS key, which can be all letters.
     DISCOVERED: _Format(
-        r"(?<![\w@./+-])(?=[A-Za-z_./+-]*+[0-9@])\+?[\w@]++(?:[./+-][\w@]++|\x20[0-9]++(?![\w@]))*+",
-        _DIGIT + "@",
+        r"(?<![\w@./+-])(?=[A-Za-z_./+-]*+[0-9@]|A[KS]IA)\+?[\w@]++"
+        r"(?:[./+-][\w@]++|(?<!\w{12})\x20[0-9]++(?![\w@]))*+",
+        [*_DIGIT, "@", "AKIA", "ASIA"],
         _may_identify,
     ),
 }
@@ -118,9 +149,11 @@ class PersonalData:
             docs.select("doc_id", F.monotonically_increasing_id().alias("row"), found.alias("found"))
         )
         mentions = materialize(_without_overlaps(documents.select("row", F.inline("found"))))
-        known = mentions.where(F.col("kind") < KINDS.index(DISCOVERED)).select("value")
+        known = mentions.where(_is_seed(settings)).select("value")
         known = known if seeds is None else known.union(seeds.select(F.lower("value")))
         edges = materialize(mentions.select("value", F.explode("patterns").alias("pattern")).distinct())
+        telling = materialize(_telling_patterns(edges, docs, settings.min_support))
+        edges = materialize(balanced_join(edges, telling, ["pattern"], "left_semi"))
         return cls(documents, mentions, *_bootstrap(edges, known, settings))
 
     def spans(self) -> DataFrame:
@@ -171,17 +204,31 @@ def _mentions(text: Column, kind: int) -> Column:
 
 
 def _patterns(before: Column, after: Column) -> Column:
-    """The one and two words before a mention and after it, on the same line, with ``_`` for the mention."""
-
-    def words(context: Column, line: int) -> Column:
-        return F.regexp_extract_all(F.lower(F.substring_index(context, "\n", line)), F.lit(r"\p{L}+"), 0)
+    """The one and two words before a mention and after it, on the same line, with ``_`` for the mention.
 
-    left = F.reverse(words(F.right(before, F.lit(_CONTEXT_CHARS)), -1))
-    right = words(F.left(after, F.lit(_CONTEXT_CHARS)), 1)
+    The end of a sentence counts as a word, so ``tel . _`` is a pattern of its own. A mention that is
+    assigned to a word has one more pattern, such as ``password = _``.
+    """
+    before = F.substring_index(F.right(before, F.lit(_CONTEXT_CHARS)), "\n", -1)
+    after = F.substring_index(F.left(after, F.lit(_CONTEXT_CHARS)), "\n", 1)
+    left, right = F.reverse(_words(before, _WORD_OR_STOP)), _words(after, _WORD_OR_STOP)
+    label = F.nullif(F.regexp_extract(F.lower(before), _ASSIGNMENT, 1), F.lit(""))
     near_left, near_right = F.concat(F.get(left, 0), F.lit(" _")), F.concat(F.lit("_ "), F.get(right, 0))
     far_left = F.concat(F.get(left, 1), F.lit(" "), near_left)
     far_right = F.concat(near_right, F.lit(" "), F.get(right, 1))
-    return F.array_compact(F.array(near_left, far_left, near_right, far_right))
+    assigned = F.concat(label, F.lit(" = _"))
+    return F.array_compact(F.array(near_left, far_left, near_right, far_right, assigned))
+
+
+def _words(text: Column | str, word: str = _WORD) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit(word), 0)
+
+
+def _is_seed(settings: Bootstrapping) -> Column:
+    is_checked = F.col("kind") < KINDS.index(DISCOVERED)
+    is_key = F.col("value").rlike(f"^(?:{'|'.join(settings.key_formats)})$")
+    assignments = [f"{label.lower()} = _" for label in settings.seed_labels]
+    return is_checked | is_key | F.exists("patterns", lambda pattern: pattern.isin(assignments))
 
 
 def _without_overlaps(mentions: DataFrame) -> DataFrame:
@@ -195,6 +242,34 @@ def _without_overlaps(mentions: DataFrame) -> DataFrame:
     return marked.where(is_checked | ~F.col("overlaps")).drop("overlaps")
 
 
+def _telling_patterns(edges: DataFrame, docs: DataFrame, min_support: int) -> DataFrame:
+    """Each ``pattern`` that meets more values than if they were strewn over the corpus at random.
+
+    A pattern occurs at most as often as its rarest word, which bounds what chance can give it. The
+    Poisson likelihood ratio against that bound must exceed the number of patterns tried.
+    """
+    counted = materialize(edges.groupBy("pattern").agg(F.count("*").alias("n_values")))
+    supported = counted.where(F.col("n_values") >= min_support)
+    spelled = materialize(supported.withColumn("word", F.explode(_words("pattern"))))
+    frequencies = materialize(_word_frequencies(docs, spelled))
+    n_words = frequencies.agg(F.sum("count")).first()[0] or 1
+    by_chance = F.min("count") * (edges.select("value").distinct().count() / n_words)
+    bounded = balanced_join(spelled, frequencies, ["word"]).groupBy("pattern", "n_values")
+    observed, expected = F.col("n_values"), F.col("expected")
+    surprise = observed * F.log(observed / expected) - (observed - expected)
+    is_telling = (observed > expected) & (surprise >= math.log1p(counted.count()))
+    return bounded.agg(by_chance.alias("expected")).where(is_telling).select("pattern")
+
+
+def _word_frequencies(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The ``count`` of each ``word`` in all texts. Words that are not wanted may be counted under null."""
+    words = docs.select(F.explode(_words("text")).alias("used"))
+    if not is_small(wanted):
+        return words.groupBy(F.col("used").alias("word")).count()
+    known = F.broadcast(wanted.select("word").distinct())
+    return words.join(known, F.col("used") == F.col("word"), "left").groupBy("word").count()
+
+
 def _bootstrap(edges: DataFrame, seeds: DataFrame, settings: Bootstrapping) -> tuple[DataFrame, DataFrame]:
     """The trusted patterns and values, after the iterations or as soon as one adds no value."""
     hot_values, hot_patterns = HotKeys.of(edges, ["value"]), HotKeys.of(edges, ["pattern"])
