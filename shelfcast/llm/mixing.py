@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.llm.offsets import total_before, with_offsets
+from shelfcast.llm.offsets import count_out, total_before, with_offsets, with_repeat_numbers
 from shelfcast.llm.permutations import swap_or_not
 from shelfcast.llm.texts import BLANK, NOT_BLANK, count_words
 from shelfcast.operators.joins import ROWS_PER_SALT, HotKeys, balanced_join
@@ -30,8 +30,6 @@ from shelfcast.sources.scratch import materialize
 # Adds the column ``weight`` to a table of one row per ``source``, which also has ``source_size``.
 Weights = Callable[[DataFrame], DataFrame]
 
-_TICKETS_PER_ROW = 4096
-
 
 def fixed_weights(weights: Mapping[str | None, float]) -> Weights:
     """Weights by the name of the source. A source that is not named is left out of the mix."""
@@ -90,8 +88,9 @@ class Mix:
         """Measure and pack the documents, set the targets and fill the slots of every shard."""
         measured = _identity().alias("identity"), _stream().alias("stream"), count_words("text").alias("size")
         sized = materialize(spread_if_small(docs).select(*measured))
-        order = F.xxhash64(F.lit(settings.seed), "identity")
-        packed = materialize(with_offsets(sized, order, ["stream"]))
+        numbered = with_repeat_numbers(sized, "identity")
+        order = F.xxhash64(F.lit(settings.seed), "identity", "repeat")
+        packed = materialize(with_offsets(numbered, order, ["stream"]).drop("repeat"))
         totals = sized.groupBy("stream").agg(F.sum("size").alias("source_size"))
         weighed = materialize(weights(totals.withColumn("source", F.col("stream.source"))))
         sources = materialize(_with_quotas(_with_targets(weighed, settings), settings))
@@ -224,11 +223,8 @@ def _draw_counts(sources: DataFrame, settings: Mixing) -> DataFrame:
     That is a multinomial draw per shard, conditioned on every source meeting its target in all.
     """
     n_tickets = sources.agg(F.sum("n_draws")).first()[0] or 0
-    last = F.col("first_ticket") + F.col("n_draws") - 1
-    first = F.explode(F.sequence("first_ticket", last, F.lit(_TICKETS_PER_ROW)))
-    rolls = sources.where("n_draws > 0").select("stream", last.alias("last"), first.alias("first"))
-    ticket = F.explode(F.sequence("first", F.least("last", F.col("first") + _TICKETS_PER_ROW - 1)))
-    tickets = rolls.repartition(shuffle_partitions(rolls)).withColumn("ticket", ticket)
+    draws = count_out(sources.select("stream", "first_ticket", "n_draws"), "n_draws", "draw")
+    tickets = draws.withColumn("ticket", F.col("first_ticket") + F.col("draw"))
     drawn_at = swap_or_not(F.col("ticket"), F.lit(n_tickets), F.lit(settings.seed))
     return tickets.groupBy("stream", _divide(drawn_at, settings.shard_blocks).alias("shard")).count()
 

@@ -13,14 +13,42 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcast.operators.joins import ROWS_PER_SALT, balanced_join
+from shelfcast.operators.sizing import shuffle_partitions
 from shelfcast.sources.scratch import materialize
 
+_NUMBERS_PER_ROW = 256
+
 
 def lane_of(key: Column, n_rows: int) -> Column:
     """The lane of a row with this hash, in a table of ``n_rows``."""
     return F.pmod(key, F.lit(math.isqrt(n_rows) + 1))
 
 
+def count_out(rows: DataFrame, size: str, name: str) -> DataFrame:
+    """Each row ``size`` times, numbered from 0 as ``name``. Many tasks share a large size."""
+    starts = F.sequence(F.lit(0), F.col(size) - 1, F.lit(_NUMBERS_PER_ROW))
+    runs = rows.where(F.col(size) > 0).withColumn(name, F.explode(starts))
+    numbers = F.sequence(name, F.least(size, F.col(name) + _NUMBERS_PER_ROW) - 1)
+    return runs.repartition(shuffle_partitions(rows)).withColumn(name, F.explode(numbers))
+
+
+def with_repeat_numbers(rows: DataFrame, row_id: Column | str) -> DataFrame:
+    """Add ``repeat``, which tells equal rows apart, so that a hash does not put them all in one lane.
+
+    It is null unless hundreds of rows share the ``row_id``, and only those rows are shuffled. They
+    are counted where they lie and then counted out again, so no task meets them all.
+    """
+    keyed = rows.withColumn("_id", F.struct(row_id))
+    crowded = materialize(keyed.groupBy("_id").count().where(F.col("count") > ROWS_PER_SALT).select("_id"))
+    unnumbered = F.lit(None).cast("long")
+    if crowded.isEmpty():
+        return rows.withColumn("repeat", unnumbered)
+    few, many = (balanced_join(keyed, crowded, ["_id"], how) for how in ("left_anti", "left_semi"))
+    numbered = count_out(many.groupBy(rows.columns).agg(F.count("*").alias("_n_rows")), "_n_rows", "repeat")
+    return few.drop("_id").withColumn("repeat", unnumbered).unionByName(numbered.drop("_n_rows"))
+
+
 def total_before(size: Column, within: Sequence[str], order: Sequence[Column | str]) -> Column:
     """The sum of ``size`` over the earlier rows of the same group."""
     up_to_here = Window.partitionBy(*within).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_type
 
 from shelfcast.llm.arrays import binary_array, flat_bytes, offsets_of, ranges
-from shelfcast.llm.offsets import lane_of, lane_starts, total_before
+from shelfcast.llm.offsets import lane_of, lane_starts, total_before, with_repeat_numbers
 from shelfcast.llm.permutations import feistel
 from shelfcast.llm.tokenizer import Tokenizer
 from shelfcast.operators.sizing import broadcast_if_small, spread_if_small
@@ -142,10 +142,11 @@ def read_sequences(folder: str, first_slot: int = 0) -> Iterator[np.ndarray]:
 def _token_lanes(docs: DataFrame, tokenizer: Tokenizer, key: str) -> DataFrame:
     """Each document's ``tokens``, their number ``size``, its ``lane`` and its ``offset`` in the lane."""
     tokens = tokenizer.encode(docs.sparkSession, "text").alias("tokens")
-    digest = F.xxhash64(F.lit(key), "doc_id", "text").alias("digest")
-    encoded = spread_if_small(docs).select("doc_id", tokens, digest)
+    digest = F.xxhash64(F.lit(key), "doc_id", "text", "repeat").alias("digest")
+    numbered = with_repeat_numbers(docs.select("doc_id", "text"), "doc_id")
+    encoded = spread_if_small(numbered).select("doc_id", tokens, digest)
     laned = encoded.withColumn("lane", lane_of(F.col("digest"), docs.count())).repartition("lane")
-    # Numbering a document's repeats scatters them over the lane, and so over different sequences.
+    # A few repeats still share a digest. Numbering them scatters them over the lane's sequences.
     copied = laned.withColumn("copy", total_before(F.lit(1), ["lane", "digest"], ["digest"]))
     size = (F.octet_length("tokens") / tokenizer.dtype.itemsize).cast("long")
     offset = total_before(size, ["lane"], [F.xxhash64("digest", "copy")])

@@ -103,6 +103,14 @@ def test_odd_and_repeated_rows_come_out_whole_once_per_epoch(spark):
     assert [row.taken - 2 * row.size for row in mix.usage().orderBy("source").collect()] == [0] * 610 + [-2]
 
 
+def test_a_row_that_is_a_third_of_the_table_is_packed_all_over_its_source(spark):
+    docs = documents(spark, ["one word"] * 3000, ids=[*range(2000), *[None] * 1000])
+    packed = tuples(Mix.plan(docs, cycling_weights([1])).packed, "offset", "identity.doc_id")
+    assert [offset for offset, _ in packed] == list(range(0, 6000, 2))
+    per_tenth = Counter(offset // 600 for offset, doc_id in packed if doc_id is None)
+    assert per_tenth.total() == 1000 and max(per_tenth.values()) < 150
+
+
 @pytest.mark.parametrize("texts", [[], [None, " "]])
 def test_without_words_the_mix_is_empty(spark, texts):
     mix = Mix.plan(documents(spark, texts), cycling_weights([1]))

@@ -120,6 +120,17 @@ def test_files_depend_on_the_key_and_not_on_partitions_or_waves(
     assert written("rekeyed", docs, key="epoch-1", waves=1) != first
 
 
+def test_a_row_that_is_a_third_of_the_table_fills_no_lane_alone(
+    spark, tokenizer, tmp_path, without_broadcasts
+):
+    texts = [prose(seed, 2) for seed in range(2000)] + ["always the same"] * 1000 + [None, "once"]
+    docs = with_clashing_columns(documents(spark, texts, ids=[*range(2000), *[None] * 1002]))
+    lanes = Counter(tuples(token_shards._token_lanes(docs, tokenizer, "key"), "lane"))
+    assert max(lanes.values()) < 2 * len(texts) / len(lanes)
+    index = write_token_shards(docs, str(tmp_path / "out"), tokenizer, SMALL_SHARDS).collect()
+    assert Counter(decoded_texts(tmp_path / "out", index, tokenizer)) == Counter(text or "" for text in texts)
+
+
 def test_lost_and_repeated_attempts_leave_the_same_files(spark, tokenizer, tmp_path, monkeypatch):
     write_shard = token_shards._write_shard
 
