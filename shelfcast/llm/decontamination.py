@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from shelfcast.llm.arrays import Words, byte_class, map_slices, offsets_of, ranges
 from shelfcast.llm.fm_index import FmIndex
 from shelfcast.llm.offsets import bounded_blocks
+from shelfcast.llm.texts import computed_once, replace_spans, running_maxima
 from shelfcast.sources.scratch import materialize
 
 _IS_WORD_BYTE = byte_class((string.ascii_lowercase + string.digits).encode() + bytes(range(128, 256)))
@@ -80,11 +81,8 @@ def cut_contamination(
     docs: DataFrame, benchmark: DataFrame, settings: Decontamination = Decontamination()
 ) -> DataFrame:
     """All rows, with the removal spans cut out of ``text``. Every other column is unchanged."""
-    text = F.col("row.text")
-    starts = F.concat(F.array(F.lit(0)), F.col("spans.end"))
-    ends = F.concat(F.col("spans.start"), F.array(F.length(text)))
-    rest = F.array_join(F.zip_with(starts, ends, lambda start, end: text.substr(start + 1, end - start)), "")
-    cut = F.col("row").withField("text", F.when(F.size("spans") > 0, rest).otherwise(text))
+    rest = replace_spans(F.col("row.text"), F.col("spans"), lambda _: F.lit(""))
+    cut = F.col("row").withField("text", rest)
     return _search(docs, benchmark, settings).select(cut.alias("row")).select("row.*")
 
 
@@ -114,14 +112,21 @@ def _search(docs: DataFrame, benchmark: DataFrame, settings: Decontamination) ->
 
 
 def _merge_sorted(spans: Column) -> Column:
-    def add(merged: Column, span: Column) -> Column:
-        last = F.try_element_at(merged, F.lit(-1))
-        longer = last.withField("end_word", F.greatest(last.end_word, span.end_word))
-        longer = longer.withField("end", F.greatest(last.end, span.end))
-        extended = F.array_append(F.slice(merged, 1, F.size(merged) - 1), longer)
-        return F.when(span.first_word <= last.end_word, extended).otherwise(F.array_append(merged, span))
-
-    return F.aggregate(spans, F.array().cast(_SPANS), add)
+    """Merge the spans that overlap or touch, in an array that is ordered by their first words."""
+
+    def merge(spans: Column, end_words: Column, ends: Column) -> Column:
+        def if_opening(span: Column, place: Column) -> Column:
+            return F.when((place == 0) | (span.first_word > F.get(end_words, place - 1)), place)
+
+        firsts = F.array_compact(F.transform(spans, if_opening))
+        stops = F.slice(F.array_append(firsts, F.size(spans)), 2, F.size(spans))
+
+        def merged(first: Column, stop: Column) -> Column:
+            return spans[first].withField("end_word", end_words[stop - 1]).withField("end", ends[stop - 1])
+
+        return F.zip_with(firsts, stops, merged)
+
+    return computed_once(merge, spans, running_maxima(spans["end_word"]), running_maxima(spans["end"]))
 
 
 def _findings(spark: SparkSession, items: pa.Table, settings: Decontamination) -> Column:

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import operator
 import string
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 BLANK, NOT_BLANK = r"[\x20\x09-\x0D]", r"[^\x20\x09-\x0D]"
 
+_CHUNK_CHARS = 512
+
 
 def or_empty(text: Column | str) -> Column:
     """The text, with null as the empty text."""
@@ -31,15 +35,57 @@ def list_spans(spans: Column | str, *fields: str) -> Column:
     return F.array_join(listed, ",")
 
 
+def replace_spans(text: Column, spans: Column, replacement: Callable[[Column], Column]) -> Column:
+    """The text with ``replacement(span)`` in place of each span, ``start`` to ``end`` in code points.
+
+    Spans must be ordered by start, and those that overlap are replaced together, as the first.
+    Finding a code point means reading up to it, so a long text is first cut into chunks.
+    """
+
+    def rewrite(chunks: Column, reached: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:
+            first, last = (F.floor(place / _CHUNK_CHARS).cast("int") for place in (start, end))
+            around = F.array_join(F.slice(chunks, first + 1, last - first + 1), "")
+            return around.substr(start % _CHUNK_CHARS + 1, end - start)
+
+        def up_to_end(span: Column, place: Column) -> Column:
+            rewritten = F.concat(between(reached[place], span.start), replacement(span))
+            return F.when(span.start >= reached[place], rewritten)
+
+        rest = between(F.element_at(reached, -1), F.length(text))
+        return F.concat(F.array_join(F.transform(spans, up_to_end), ""), rest)
+
+    chunks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_CHUNK_CHARS}}}"), 0)
+    reached = F.array_prepend(running_maxima(spans["end"]), 0)
+    return F.when(F.size(spans) > 0, computed_once(rewrite, chunks, reached)).otherwise(text)
+
+
+def computed_once(use: Callable[..., Column], *values: Column) -> Column:
+    """``use(*values)``, without computing a value anew for each array element that refers to it."""
+    names = [f"value_{number}" for number in range(len(values))]
+    carrier = F.array(F.struct(*(value.alias(name) for value, name in zip(values, names))))
+    return F.transform(carrier, lambda held: use(*(held[name] for name in names)))[0]
+
+
 def running_sums(sizes: Column) -> Column:
-    """For an array of ints, the array of the sums up to and including each.
+    """For an array of ints, the array of the sums up to and including each."""
+    return _running(sizes, operator.add)
+
+
+def running_maxima(places: Column) -> Column:
+    """For an array of ints that are not negative, the array of the largest up to and including each."""
+    return _running(places, F.greatest)
+
+
+def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Combine each element with all before it.
 
-    Each step adds the element twice as far back as the step before, so n elements take
+    Each step takes in the element twice as far back as the step before, so n elements take
     n log n work where appending them one by one would take n squared.
     """
-    strides = F.filter(F.lit([1 << power for power in range(31)]), lambda stride: stride < F.size(sizes))
+    strides = F.filter(F.lit([1 << power for power in range(31)]), lambda stride: stride < F.size(values))
 
-    def add_earlier(sums: Column, stride: Column) -> Column:
-        return F.transform(sums, lambda own, place: own + F.coalesce(F.get(sums, place - stride), F.lit(0)))
+    def with_earlier(done: Column, stride: Column) -> Column:
+        return F.transform(done, lambda own, at: combine(own, F.coalesce(F.get(done, at - stride), F.lit(0))))
 
-    return F.aggregate(strides, sizes.cast("array<int>"), add_earlier)
+    return F.aggregate(strides, values.cast("array<int>"), with_earlier)
