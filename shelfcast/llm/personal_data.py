@@ -8,7 +8,7 @@ its best pattern. Repeating both steps spreads confidence from the seeds to iden
 format describes. Words such as "and" stand beside everything, so a pattern takes part only if it
 meets more values than the frequency of its words explains.
 
-The corpus is scanned twice, for mentions and for word frequencies. No text is shuffled.
+The corpus is scanned twice, for mentions and for word frequencies. Finding shuffles no text.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.llm.texts import or_empty, running_sums
+from shelfcast.llm.texts import computed_once, or_empty, replace_spans, running_sums
 from shelfcast.operators.joins import HotKeys, balanced_join
 from shelfcast.operators.sizing import is_small
 from shelfcast.sources.scratch import materialize
@@ -129,6 +129,7 @@ class PersonalData:
     seeds nothing is discovered, and no rows give no rows.
     """
 
+    docs: DataFrame
     documents: DataFrame
     mentions: DataFrame
     patterns: DataFrame
@@ -146,7 +147,7 @@ class PersonalData:
         text = or_empty("text")
         found = F.concat(*(_mentions(text, kind) for kind in range(len(KINDS))))
         documents = materialize(
-            docs.select("doc_id", F.monotonically_increasing_id().alias("row"), found.alias("found"))
+            docs.select(_identity(), F.monotonically_increasing_id().alias("row"), found.alias("found"))
         )
         mentions = materialize(_without_overlaps(documents.select("row", F.inline("found"))))
         known = mentions.where(_is_seed(settings)).select("value")
@@ -154,7 +155,7 @@ class PersonalData:
         edges = materialize(mentions.select("value", F.explode("patterns").alias("pattern")).distinct())
         telling = materialize(_telling_patterns(edges, docs, settings.min_support))
         edges = materialize(balanced_join(edges, telling, ["pattern"], "left_semi"))
-        return cls(documents, mentions, *_bootstrap(edges, known, settings))
+        return cls(docs, documents, mentions, *_bootstrap(edges, known, settings))
 
     def spans(self) -> DataFrame:
         """Per input row, ``doc_id`` and ``spans``: ``kind``, ``start`` and ``end`` in code points.
@@ -162,45 +163,59 @@ class PersonalData:
         Ends are exclusive. Spans are ordered by kind (email, ip, card, phone, identifier) and then by
         start. The first four kinds may overlap each other; an identifier overlaps none of them.
         """
+        spans = self.documents.join(self._spans_by_row(), "row", "left")
+        return spans.select("identity.doc_id", F.coalesce("spans", F.array()).alias("spans"))
+
+    def redacted(self) -> DataFrame:
+        """All rows of ``docs``, with a mark such as ``<email>`` in ``text`` in place of each span.
+
+        Spans that overlap become one mark, that of the first. Null texts stay null, and every other
+        column is unchanged.
+        """
+        by_start = F.array_sort("spans", lambda one, other: one.start - other.start).alias("spans")
+        found = self.documents.join(self._spans_by_row(), "row").select("identity", by_start)
+        rows = self.docs.select(_identity(), F.struct("*").alias("row"))
+        marked = balanced_join(rows, materialize(found.distinct()), ["identity"], "left")
+        text = replace_spans(marked.row.text, marked.spans, lambda span: F.format_string("<%s>", span.kind))
+        return marked.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+
+    def _spans_by_row(self) -> DataFrame:
         mentions = self.mentions.drop("patterns")
         personal = HotKeys.of(mentions, ["value"]).join(mentions, self.values, "left_semi")
         ordered = F.sort_array(F.collect_list(F.struct("kind", "start", "end")))
         named = F.transform(ordered, lambda span: span.withField("kind", F.get(F.lit(KINDS), span.kind)))
-        spans = self.documents.join(personal.groupBy("row").agg(named.alias("spans")), "row", "left")
-        return spans.select("doc_id", F.coalesce("spans", F.array()).alias("spans"))
+        return personal.groupBy("row").agg(named.alias("spans"))
+
+
+def _identity() -> Column:
+    return F.struct("doc_id", F.xxhash64("text").alias("digest")).alias("identity")
 
 
 def _mentions(text: Column, kind: int) -> Column:
     """The matches of one format: ``kind``, ``start``, ``end``, lower-cased ``value`` and ``patterns``."""
     form = _FORMATS[KINDS[kind]]
 
-    def with_ends(parts: Column) -> Column:
-        steps = F.transform(parts.matches, lambda match, place: F.length(parts.gaps[place]) + F.length(match))
-        return F.struct(
-            parts.matches.alias("matches"), parts.gaps.alias("gaps"), running_sums(steps).alias("ends")
-        )
-
-    def describe(parts: Column) -> Column:
-        def mention(match: Column, place: Column) -> Column:
+    def locate(matches: Column, gaps: Column) -> Column:
+        def describe(end: Column, place: Column) -> Column:
+            match = matches[place]
             fields = F.struct(
                 F.lit(kind).alias("kind"),
-                (parts.ends[place] - F.length(match)).alias("start"),
-                parts.ends[place].alias("end"),
+                (end - F.length(match)).alias("start"),
+                end.alias("end"),
                 F.lower(match).alias("value"),
-                _patterns(parts.gaps[place], parts.gaps[place + 1]).alias("patterns"),
+                _patterns(gaps[place], gaps[place + 1]).alias("patterns"),
             )
             return F.when(form.check(match), fields)
 
-        return F.array_compact(F.transform(parts.matches, mention))
+        steps = F.transform(matches, lambda match, place: F.length(gaps[place]) + F.length(match))
+        return F.array_compact(F.transform(running_sums(steps), describe))
 
-    def with_gaps(matches: Column) -> Column:
-        return F.struct(matches.alias("matches"), F.split(text, form.pattern).alias("gaps"))
+    def locate_if_any(matches: Column) -> Column:
+        located = computed_once(locate, matches, F.split(text, form.pattern))
+        return F.when(F.size(matches) > 0, located).otherwise(F.array())
 
-    # An array of at most one element carries each intermediate value, so that it is computed once.
     is_marked = F.exists(F.lit(list(form.marks)), lambda mark: text.contains(mark))
-    matches = F.array(F.when(is_marked, F.regexp_extract_all(text, F.lit(form.pattern), 0)))
-    parts = F.transform(F.filter(matches, lambda found: F.size(found) > 0), with_gaps)
-    return F.flatten(F.transform(F.transform(parts, with_ends), describe))
+    return computed_once(locate_if_any, F.when(is_marked, F.regexp_extract_all(text, F.lit(form.pattern), 0)))
 
 
 def _patterns(before: Column, after: Column) -> Column:
