@@ -13,9 +13,12 @@ from shelfcast.sources.parquet import write_table
 
 QUERIES = [
     queries.contamination_report,
+    queries.dataset_manifest,
+    queries.exact_copy_groups,
     queries.language_predictions,
     queries.near_copy_groups,
     queries.personal_data_report,
+    queries.phrase_collocations,
     queries.repetition_quality,
     queries.source_mix,
     queries.toxicity_scores,

@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.llm.collocations import find_collocations
 from shelfcast.llm.decontamination import find_contamination
+from shelfcast.llm.exact_copies import find_exact_copies
 from shelfcast.llm.language import LanguageModel
+from shelfcast.llm.manifest import Manifest, proof_digest
 from shelfcast.llm.mixing import Mix, cycling_weights
 from shelfcast.llm.personal_data import DISCOVERED, KINDS, PersonalData
 from shelfcast.llm.quality import measure_quality
@@ -107,6 +110,30 @@ def contamination_report(spark: SparkSession, data: str) -> DataFrame:
     )
 
 
+def phrase_collocations(spark: SparkSession, data: str) -> DataFrame:
+    """Each language's best collocations.
+
+    ``a`` counts the phrase, ``l`` and ``r`` the two parts of its weakest cut, and ``n`` all words.
+    """
+    short_names = {"count": "a", "left_count": "l", "right_count": "r", "corpus_words": "n"}
+    return find_collocations(_documents(spark, data)).withColumnsRenamed(short_names)
+
+
+def dataset_manifest(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
+    """Store the documents' Merkle manifest, and return each one's digests and a digest of its proof.
+
+    The manifest lies in ``<output>/dataset_manifest``; without an output, in the session's shared folder.
+    """
+    manifest = Manifest.build(read_corpus_table(spark, data, "documents"))
+    proofs = manifest.save(job_folder(spark, output, "dataset_manifest")).proofs()
+    return proofs.select("doc_id", "leaf", "subroot", "root", proof_digest("proof").alias("proof_sha256"))
+
+
+def exact_copy_groups(spark: SparkSession, data: str) -> DataFrame:
+    """Every document with the size of its group of identical texts, and the one of them that stays."""
+    return find_exact_copies(read_corpus_table(spark, data, "documents"))
+
+
 def _documents(spark: SparkSession, data: str) -> DataFrame:
     return spread_if_small(read_corpus_table(spark, data, "documents"))
 
