@@ -32,10 +32,10 @@ _FAN_IN = 16
 
 @dataclass(frozen=True)
 class Block:
-    """Some examples: a matrix with one row per feature, their labels and other named columns."""
+    """Some examples: one row of values per feature, their labels and other named columns."""
 
     number: int
-    features: np.ndarray
+    features: np.ndarray | list[np.ndarray]
     labels: np.ndarray
     extras: dict[str, np.ndarray]
 

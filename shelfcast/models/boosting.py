@@ -1,6 +1,6 @@
 """Gradient-boosted regression trees for squared error.
 
-Every tree is grown from the current residuals of all training examples, one pass per level, so
+Every tree is grown from the current residuals of all training examples, with exact splits, so
 the model is the same however the examples are divided into blocks. Fits on the same examples
 share their passes. The blocks store each fit's residuals, refreshed every few trees, so a pass
 only has to apply the trees added since.
@@ -14,31 +14,22 @@ from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass, field, replace
 from functools import partial
-from itertools import islice
 
 import numpy as np
 from pyspark.sql import SparkSession
 
-from shelfcast.models.blocks import Block, add_each
-from shelfcast.models.trees import (
-    TEST_FOLD,
-    BinnedExamples,
-    Bins,
-    Ensemble,
-    Frontier,
-    Sapling,
-    in_steps,
-    leaves_of,
-    lighter_siblings,
-)
+from shelfcast.models.blocks import Block, Blocks
+from shelfcast.models.growth import Frontier, Sapling, add_answers, grow
+from shelfcast.models.splits import Bins, Features, Split, Tree, leaves_of, promising_splits
+from shelfcast.models.trees import TEST_FOLD, BinnedExamples, Ensemble, in_steps
 from shelfcast.sources.scratch import scratch_path
 
 # How many trees a lone fit adds before its residuals are stored anew. It never changes the model.
 TREES_PER_REFRESH = 64
 
-# The pass for a root also measures the children of this many cuts that did well at the last root. If
+# The pass for a root also measures the children of this many splits that did well at the last root. If
 # one of them turns out best, the next level needs no pass. This never changes the model either.
-LOOKAHEAD_CUTS = 6
+LOOKAHEAD_SPLITS = 6
 
 log = logging.getLogger(__name__)
 
@@ -77,28 +68,33 @@ class BoostedTrees:
     """
 
     bins: Bins
-    n_leaves: int
     mean: float = 0.0
     n_training: int = 0
     n_validation: int = 0
     n_held_out: int = 0
-    trees: list[list[int]] = field(default_factory=list)
-    leaf_values: list[np.ndarray] = field(default_factory=list)
+    trees: list[Tree] = field(default_factory=list)
+    sizes: list[np.ndarray] = field(default_factory=list)
+    values: list[np.ndarray] = field(default_factory=list)
     training_mse: list[float] = field(default_factory=list)
     validation_mse: list[float | None] = field(default_factory=list)
     held_out_mse: list[float | None] = field(default_factory=list)
 
     def ensemble(self, n_trees: int | None = None) -> Ensemble:
         """The model as it stood after ``n_trees`` trees; by default, after the last."""
-        trees = np.array(self.trees[:n_trees], int).reshape(-1, self.n_leaves - 1)
-        leaf_values = np.array(self.leaf_values[:n_trees]).reshape(-1, self.n_leaves)
-        return Ensemble(self.bins, self.mean, trees, leaf_values)
+        first = slice(n_trees)
+        return Ensemble(self.bins, self.mean, self.trees[first], self.sizes[first], self.values[first])
 
 
 def fit_together(examples: BinnedExamples, wanted: Sequence[tuple[Boosting, int]]) -> list[BoostedTrees]:
-    """Fit each of several settings without its fold, all in the same passes."""
+    """Fit each of several settings without its fold. As many as a pass has room for share theirs."""
     fits = _start(examples, wanted)
-    stored, spark = examples.blocks, SparkSession.active()
+    size = examples.bins.trees_per_pass(max(fit.max_depth for fit in fits))
+    groups = (fits[first : first + size] for first in range(0, len(fits), size))
+    return [model for group in groups for model in _finish(examples.blocks, group)]
+
+
+def _finish(stored: Blocks, group: list[_Fit]) -> list[BoostedTrees]:
+    fits, spark = {fit.residuals.name: fit for fit in group}, SparkSession.active()
     with ExitStack() as in_use:
         while active := [fit for fit in fits.values() if not fit.is_finished]:
             if any(fit.residuals.pending for fit in active):
@@ -125,7 +121,7 @@ class _Residuals:
     held_out_fold: int
     validates: bool
     mean: float = 0.0
-    pending: tuple[tuple[np.ndarray, np.ndarray], ...] = ()
+    pending: tuple[tuple[Tree, np.ndarray], ...] = ()
 
     def parts(self, block: Block) -> list[np.ndarray]:
         """Masks of the training, validation and held-out examples."""
@@ -133,13 +129,19 @@ class _Residuals:
         used = (folds != self.held_out_fold) & (folds != TEST_FOLD)
         return [used & ~aside, used & aside, folds == self.held_out_fold]
 
-    def of(self, block: Block, rows: np.ndarray | slice, codes: np.ndarray) -> np.ndarray:
+    def used(self, block: Block) -> np.ndarray:
+        return self.parts(block)[0]
+
+    def targets(self, block: Block, rows: np.ndarray, codes: Features) -> tuple[None, np.ndarray]:
+        return None, self.of(block, rows, codes)
+
+    def of(self, block: Block, rows: np.ndarray | slice, codes: Features) -> np.ndarray:
         """The current residuals of some rows, whose features are ``codes``."""
         residuals = (
             block.extras[self.name][rows] if self.name in block.extras else block.labels[rows] - self.mean
         )
-        for splits, leaf_values in self.pending:
-            residuals = residuals - leaf_values.take(leaves_of(codes, splits))
+        for tree, leaf_values in self.pending:
+            residuals = residuals - leaf_values.take(leaves_of(codes, tree))
         return residuals
 
 
@@ -147,10 +149,11 @@ class _Residuals:
 class _Fit:
     """A fit under way. ``root`` is the histogram of its current residuals, once measured.
 
-    ``ahead`` has the next level's histograms for some cuts that the root might take.
+    ``ahead`` has the next level's histograms for some splits that the root might take.
     """
 
     n_trees: int
+    max_depth: int
     rate: float
     patience: int | None
     tolerance: float
@@ -158,7 +161,7 @@ class _Fit:
     model: BoostedTrees
     residuals: _Residuals
     root: np.ndarray | None = None
-    ahead: dict[int, np.ndarray] = field(default_factory=dict)
+    ahead: dict[Split, list[np.ndarray]] = field(default_factory=dict)
 
     @property
     def is_finished(self) -> bool:
@@ -169,20 +172,19 @@ class _Fit:
                 return True
         return len(model.trees) >= self.n_trees or not model.n_training
 
-    def likely_frontiers(self, count: int) -> dict[int, Frontier]:
-        bins = self.model.bins
-        cuts = [] if self.root is None or self.model.n_leaves == 2 else bins.ranked_cuts(self.root[0])
-        return {
-            cut: Frontier(bins.sizes, bins.splits[[cut]], lighter_siblings([children]))
-            for cut, children in islice(cuts, count)
-        }
+    def likely_frontiers(self, count: int) -> dict[Split, Frontier]:
+        if self.root is None or self.max_depth == 1 or not count:
+            return {}
+        likely = promising_splits(self.model.bins, self.root, count)
+        return {split: Frontier.of(self.model.bins, [split], [leaves]) for split, leaves in likely.items()}
 
     def add(self, tree: Sapling) -> None:
-        counts, sums = tree.totals[-1].T
-        leaf_values = in_steps(self.rate * sums / np.maximum(counts, 1), self.label_step)
-        self.model.trees.append(tree.cuts)
-        self.model.leaf_values.append(leaf_values)
-        added = self.model.bins.splits[tree.cuts], leaf_values
+        sizes, sums = np.concatenate(tree.totals).T
+        values = in_steps(self.rate * sums / np.maximum(sizes, 1), self.label_step)
+        self.model.trees.append(tree.splits)
+        self.model.sizes.append(sizes)
+        self.model.values.append(values)
+        added = self.model.bins.encode_tree(tree.splits), values[len(tree.splits) :]
         self.residuals = replace(self.residuals, pending=(*self.residuals.pending, added))
 
     def record(self, squared_errors: np.ndarray) -> None:
@@ -197,7 +199,7 @@ class _Fit:
         model.held_out_mse.append(held_out)
 
 
-def _start(examples: BinnedExamples, wanted: Sequence[tuple[Boosting, int]]) -> dict[str, _Fit]:
+def _start(examples: BinnedExamples, wanted: Sequence[tuple[Boosting, int]]) -> list[_Fit]:
     """Count each fit's examples and find its mean label."""
     views = [
         _Residuals(f"fit {number}", fold, settings.patience is not None)
@@ -208,13 +210,13 @@ def _start(examples: BinnedExamples, wanted: Sequence[tuple[Boosting, int]]) ->
         masks = np.array([view.parts(block) for view in views])
         return np.column_stack([masks.sum(axis=2), masks[:, 0] @ block.labels])
 
-    counted, fits = examples.blocks.reduce(count, np.add), {}
+    counted, fits = examples.blocks.reduce(count, np.add), []
     for number, ((settings, _), view) in enumerate(zip(wanted, views)):
         *sizes, total = np.zeros(4) if counted is None else counted[number]
         mean = float(in_steps(total / max(sizes[0], 1), examples.label_step))
-        model = BoostedTrees(examples.bins, 2**settings.max_depth, mean, *map(int, sizes))
-        limits = settings.n_trees, settings.rate, settings.patience, settings.tolerance
-        fits[view.name] = _Fit(*limits, examples.label_step, model, replace(view, mean=mean))
+        model = BoostedTrees(examples.bins, mean, *map(int, sizes))
+        limits = settings.n_trees, settings.max_depth, settings.rate, settings.patience, settings.tolerance
+        fits.append(_Fit(*limits, examples.label_step, model, replace(view, mean=mean)))
     return fits
 
 
@@ -222,14 +224,14 @@ def _add_trees(fits: list[_Fit], n_trees: int, run_pass: Callable) -> list[_Fit]
     """Add up to ``n_trees`` trees to each fit, growing one tree of every fit at a time."""
 
     def measure_roots(chosen: list[_Fit]) -> None:
-        likely = [fit.likely_frontiers(LOOKAHEAD_CUTS // len(chosen)) for fit in chosen]
+        likely = [fit.likely_frontiers(LOOKAHEAD_SPLITS // len(chosen)) for fit in chosen]
         questions = [
-            (fit.residuals, [Sapling(fit.model.bins).frontier(), *frontiers.values()])
+            (fit.residuals, [Frontier.of(fit.model.bins), *frontiers.values()])
             for fit, frontiers in zip(chosen, likely)
         ]
-        answers = iter(run_pass(partial(_measure_roots, questions), add_each))
+        answers = iter(run_pass(partial(_measure_roots, questions), add_answers))
         for fit, frontiers in zip(chosen, likely):
-            squared_errors, fit.root = next(answers), next(answers)
+            (squared_errors,), (fit.root,) = next(answers), next(answers)
             fit.ahead = dict(zip(frontiers, answers))
             if fit.model.trees:
                 fit.record(squared_errors)
@@ -237,41 +239,27 @@ def _add_trees(fits: list[_Fit], n_trees: int, run_pass: Callable) -> list[_Fit]
     if new := [fit for fit in fits if fit.root is None]:
         measure_roots(new)
     for _ in range(n_trees):
-        if not (growing := [(fit, Sapling(fit.model.bins)) for fit in fits if not fit.is_finished]):
+        growing = [(fit, Sapling(fit.model.bins, fit.max_depth)) for fit in fits if not fit.is_finished]
+        if not growing:
             break
         for fit, tree in growing:
-            tree.grow(fit.root)
-            if tree.cuts[0] in fit.ahead:
-                tree.grow(fit.ahead[tree.cuts[0]])
-        while shallow := [(fit, tree) for fit, tree in growing if 2**tree.depth < fit.model.n_leaves]:
-            questions = [(fit.residuals, tree.frontier()) for fit, tree in shallow]
-            for (_, tree), histograms in zip(shallow, run_pass(partial(_measure_level, questions), add_each)):
-                tree.grow(histograms)
+            tree.take([fit.root])
+            if tree.splits and tree.splits[0] in fit.ahead:
+                tree.take(fit.ahead[tree.splits[0]])
+        grow([(tree, fit.residuals) for fit, tree in growing], run_pass)
         for fit, tree in growing:
             fit.add(tree)
         measure_roots([fit for fit, _ in growing])
     return fits
 
 
-def _measure_roots(questions: list[tuple[_Residuals, list[Frontier]]], block: Block) -> list[np.ndarray]:
+def _measure_roots(questions: list[tuple[_Residuals, list[Frontier]]], block: Block) -> list[list]:
     """For each fit, the squared errors of its three parts and then the histograms of its frontiers."""
     answers = []
     for residuals, frontiers in questions:
-        parts, values = residuals.parts(block), residuals.of(block, slice(None), block.features)
-        answers.append(np.array(parts) @ values**2)
-        for frontier in frontiers:
-            rows, pairs = frontier.select(block.features, parts[0])
-            answers.append(frontier.histograms(block.features.take(rows, axis=1), pairs, None, values[rows]))
-    return answers
-
-
-def _measure_level(questions: list[tuple[_Residuals, Frontier]], block: Block) -> list[np.ndarray]:
-    """For each fit, the histograms of its frontier. Only the examples there need their residuals."""
-    answers = []
-    for residuals, frontier in questions:
-        rows, pairs = frontier.select(block.features, residuals.parts(block)[0])
-        codes = block.features.take(rows, axis=1)
-        answers.append(frontier.histograms(codes, pairs, None, residuals.of(block, rows, codes)))
+        current, settled = _store_residuals([residuals], block), replace(residuals, pending=())
+        answers.append([np.array(residuals.parts(block)) @ current.extras[residuals.name] ** 2])
+        answers += [frontier.answer(current, settled) for frontier in frontiers]
     return answers
 
 

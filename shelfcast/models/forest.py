@@ -4,15 +4,13 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 
-from shelfcast.models.blocks import Block, add_each
-from shelfcast.models.trees import TEST_FOLD, BinnedExamples, Bins, Ensemble, Frontier, Sapling
-
-# Trees are grown in groups whose histograms stay below this size.
-_MAX_SUMS_BYTES = 32 << 20
+from shelfcast.models.blocks import Block
+from shelfcast.models.growth import Sapling, grow
+from shelfcast.models.splits import Bins, Features, Tree
+from shelfcast.models.trees import TEST_FOLD, BinnedExamples, Ensemble
 
 # Drawing how often each example is used from Poisson(1) bootstraps without seeing other blocks.
 _POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(12)])
@@ -20,26 +18,31 @@ _POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(count) for count in rang
 
 @dataclass(frozen=True)
 class GrownForest:
-    """Trees with the mean label of every node, by level, so that they can be cut back."""
+    """Trees with the size and the mean label of every node, level by level, so that they can be cut back."""
 
     bins: Bins
-    trees: np.ndarray
-    means: list[np.ndarray]
+    trees: list[Tree]
+    sizes: np.ndarray
+    means: np.ndarray
 
-    def ensemble(self, n_trees: int | None = None, max_depth: int = -1) -> Ensemble:
+    def ensemble(self, n_trees: int | None = None, max_depth: int | None = None) -> Ensemble:
         """The average of the first trees down to a depth; by default, of the whole forest."""
-        leaf_means = self.means[max_depth][:n_trees]
-        trees = self.trees[:n_trees, : leaf_means.shape[1] - 1]
-        return Ensemble(self.bins, 0.0, trees, leaf_means / len(trees))
+        n_splits = len(self.trees[0]) if max_depth is None else 2**max_depth - 1
+        trees, nodes = [tree[:n_splits] for tree in self.trees[:n_trees]], np.s_[:n_trees, : 2 * n_splits + 1]
+        return Ensemble(self.bins, 0.0, trees, self.sizes[nodes], self.means[nodes] / len(trees))
 
 
 @dataclass(frozen=True)
 class Forest:
-    """Bootstrapped regression trees that consider every feature at every split."""
+    """Regression trees that consider every feature at every split.
+
+    Each learns from a resample of its own or, without ``bootstrap``, from every example once.
+    """
 
     n_trees: int = 500
     max_depth: int = 2
     seed: int = 123
+    bootstrap: bool = True
 
     def __post_init__(self) -> None:
         if min(self.n_trees, self.max_depth) < 1:
@@ -47,49 +50,36 @@ class Forest:
 
     def fit(self, examples: BinnedExamples, held_out_fold: int = TEST_FOLD) -> GrownForest:
         """Grow the trees on all training examples outside ``held_out_fold``."""
-        bytes_per_tree = 16 * len(examples.bins.splits) * 2 ** max(self.max_depth - 2, 0)
-        per_group, numbers = max(_MAX_SUMS_BYTES // bytes_per_tree, 1), range(self.n_trees)
-        grown = [
-            (tree.cuts, *_node_means(tree))
-            for first in numbers[::per_group]
-            for tree in self._grow(examples, held_out_fold, numbers[first : first + per_group])
-        ]
-        trees, *means = map(np.array, zip(*grown))
+        quantiles = np.arange(0.5, 2**16) / 2**16
+        uses = np.searchsorted(_POISSON_CDF if self.bootstrap else [0, 1], quantiles).astype(np.uint8)
+        factors = np.random.default_rng(self.seed).integers(2**64, size=self.n_trees, dtype=np.uint64) | 1
+        per_group, trees, totals = examples.bins.trees_per_pass(self.max_depth), [], []
+        for first in range(0, self.n_trees, per_group):
+            samples = [_Resample(held_out_fold, factor, uses) for factor in factors[first:][:per_group]]
+            group = [Sapling(examples.bins, self.max_depth) for _ in samples]
+            grow(list(zip(group, samples)), examples.blocks.reduce)
+            trees += [tree.splits for tree in group]
+            totals += [np.concatenate(tree.totals) for tree in group]
+        sizes, sums = np.moveaxis(totals, 2, 0)
         # A tree whose resample is empty knows nothing, and follows the others.
-        fallback = 0.0 if np.isnan(means[0]).all() else np.nanmean(means[0])
-        return GrownForest(examples.bins, trees, [np.nan_to_num(level, nan=fallback) for level in means])
-
-    def _grow(self, examples: BinnedExamples, held_out_fold: int, numbers: range) -> list[Sapling]:
-        trees = {number: Sapling(examples.bins) for number in numbers}
-        for level in range(self.max_depth):
-            frontiers = {number: tree.frontier() for number, tree in trees.items()}
-            measured = examples.blocks.reduce(
-                partial(_measure, frontiers, self.seed, held_out_fold), add_each
-            )
-            nothing = np.zeros((2 ** max(level - 1, 0), 2, len(examples.bins.splits)))
-            for tree, histograms in zip(trees.values(), measured or [nothing] * len(trees)):
-                tree.grow(histograms)
-        return list(trees.values())
-
-
-def _node_means(tree: Sapling) -> list[np.ndarray]:
-    """The mean label of every node, level by level. An empty node takes its parent's."""
-    means = []
-    for weights, sums in (level.T for level in tree.totals):
-        inherited = means[-1].repeat(2) if means else np.nan
-        means.append(np.where(weights > 0, sums / np.maximum(weights, 1), inherited))
-    return means
-
-
-def _measure(frontiers: dict[int, Frontier], seed: int, held_out_fold: int, block: Block) -> list[np.ndarray]:
-    """The histograms of each tree's frontier, over this block's part of that tree's resample."""
-    is_used = ~np.isin(block.extras["fold"], [held_out_fold, TEST_FOLD])
-    poisson = np.searchsorted(_POISSON_CDF, np.arange(0.5, 2**16) / 2**16).astype(np.uint8)
-    histograms = []
-    for number, frontier in frontiers.items():
-        random = np.random.default_rng([seed, number, block.number])
-        uses = poisson.take(random.integers(2**16, size=len(is_used), dtype=np.uint16))
-        rows, pairs = frontier.select(block.features, is_used & (uses > 0))
-        codes, weights = block.features.take(rows, axis=1), uses[rows].astype(float)
-        histograms.append(frontier.histograms(codes, pairs, weights, weights * block.labels[rows]))
-    return histograms
+        overall = sums[:, 0].sum() / max(sizes[:, 0].sum(), 1)
+        return GrownForest(examples.bins, trees, sizes, np.where(sizes, sums / np.maximum(sizes, 1), overall))
+
+
+@dataclass(frozen=True)
+class _Resample:
+    """One tree's draws. They follow from each example's own seed, whichever block it lies in."""
+
+    held_out_fold: int
+    factor: np.uint64
+    uses_by_draw: np.ndarray
+
+    def used(self, block: Block) -> np.ndarray:
+        folds = block.extras["fold"]
+        return (self._uses(block.extras["seed"]) > 0) & (folds != self.held_out_fold) & (folds != TEST_FOLD)
+
+    def targets(self, block: Block, rows: np.ndarray, codes: Features) -> tuple[np.ndarray, np.ndarray]:
+        return self._uses(block.extras["seed"][rows]).astype(float), block.labels[rows]
+
+    def _uses(self, seeds: np.ndarray) -> np.ndarray:
+        return self.uses_by_draw.take((seeds.view(np.uint64) * self.factor >> 48).view(np.int64))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
-from typing import ClassVar, Protocol, TypeVar
+from typing import Protocol, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -22,9 +22,7 @@ MAX_CONCURRENT_FITS = 16
 
 
 class Model(Protocol):
-    """A fitted model of bounded size. ``input_type`` is the SQL type in which it reads features."""
-
-    input_type: ClassVar[str]
+    """A fitted model of bounded size."""
 
     def predict(self, features: np.ndarray) -> np.ndarray:
         """One value for each column of a matrix that has one row per feature."""
@@ -49,7 +47,7 @@ class Design:
         """The columns to scale: the numeric features, followed by the label."""
         return [*self.features, self.label]
 
-    def inputs(self, scaler: Scaler, input_type: str = "float") -> Column:
+    def inputs(self, scaler: Scaler, input_type: str = "double") -> Column:
         """A row's scaled features and level numbers, the same in training and in scoring."""
         parts = [scaler.vector(self.features), *(F.array(name) for name in self.indicators)]
         return F.concat(*parts).cast(f"array<{input_type}>")
@@ -71,7 +69,7 @@ class Regressor:
         def predict(vectors: pa.Array) -> pa.Array:
             return pa.array(model.predict(as_matrix(vectors)), pa.float64())
 
-        return self.scaler.restored(predict(design.inputs(self.scaler, model.input_type)), design.label)
+        return self.scaler.restored(predict(design.inputs(self.scaler)), design.label)
 
 
 def fit_concurrently(spark: SparkSession, fits: Iterable[Callable[[], T]]) -> list[T]:

@@ -1,25 +1,23 @@
-"""What forests and boosting share: binned examples, growing trees from histograms, and scoring.
-
-A tree grows one level per pass. Every block sums its examples by node and bin, the sums of all
-blocks are added up, and each node takes the split that is best for all of its examples.
-"""
+"""What forests and boosting share: binned examples on the executors, and the fitted trees."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import partial
-from typing import ClassVar
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.numbers import random_group, uniform_draw
 from shelfcast.models.blocks import Block, Blocks, block_count
 from shelfcast.models.regressor import Design, Regressor
+from shelfcast.models.splits import NO_SPLIT, Bins, Features, Tree, leaves_of
 from shelfcast.operators.encoding import MAX_LEVELS
 from shelfcast.operators.scaling import Scaler
 
@@ -29,25 +27,19 @@ VALIDATION_SHARE = 0.1
 # The fold of the examples that are only scored, and that no fit may learn from.
 TEST_FOLD = 0
 
-# The cut of a node that is not split. It sends every example to the left.
-NO_CUT = 0
-
 _LABEL_BITS = 35
 
-_Summary = tuple[np.ndarray, np.ndarray]
-
 
 @dataclass(frozen=True)
 class Binning:
-    """How finely trees may split, and how many examples a task holds.
+    """How much a task holds and returns. Neither ``max_bins`` nor ``block_rows`` changes a tree.
 
-    A feature with up to ``max_bins`` distinct values can be split between any two of them, so by
-    default units and some 65,000 ids are resolved exactly. A pass returns 16 bytes per bin and
-    node. A location or category may have ``max_levels`` levels. ``block_rows`` gives the usual
-    least and most examples in a block.
+    A feature with over ``max_bins`` distinct values gets coarse bins, which makes a pass smaller and can
+    call for more passes. A location or category may have ``max_levels`` levels. ``block_rows`` gives the
+    usual least and most examples in a block.
     """
 
-    max_bins: int = 65_536
+    max_bins: int = 8192
     max_levels: int = MAX_LEVELS
     block_rows: Sequence[int] = (20_000, 100_000)
 
@@ -56,167 +48,50 @@ class Binning:
             raise ValueError(f"a split needs two bins, got {self.max_bins}")
 
 
-class Bins:
-    """The candidate splits, one *cut* per bin. A tree is the cut of each inner node, level by level.
-
-    The cut of a number's bin sends that bin and all higher ones to the right. The cut of a level
-    sends that level alone, as a split on its indicator would. A feature's first bin sends nothing.
-    """
-
-    def __init__(self, thresholds: list[np.ndarray], n_levels: Sequence[int] = ()) -> None:
-        self.thresholds = [*thresholds, *(np.arange(count) + 0.5 for count in n_levels)]
-        self.sizes = np.array([len(values) + 1 for values in self.thresholds])
-        feature = np.repeat(np.arange(len(self.sizes)), self.sizes)
-        first = np.concatenate([np.arange(size) for size in self.sizes])
-        n_sent = np.where(feature < len(thresholds), self.sizes[feature] - first, 1) * (first > 0)
-        # Per cut: its feature, the first bin that goes right and how many do.
-        self.splits = np.column_stack([feature, first, n_sent])
-        self._ends = np.arange(len(feature)) + n_sent
-
-    def encode(self, features: np.ndarray) -> np.ndarray:
-        """Replace each value by the number of its bin."""
-        code = np.min_scalar_type(self.sizes.max() - 1)
-        return np.array([np.searchsorted(*row).astype(code) for row in zip(self.thresholds, features)])
-
-    def leaves(self, codes: np.ndarray, tree: np.ndarray) -> np.ndarray:
-        """The leaf that each example reaches, numbered from the left."""
-        return leaves_of(codes, self.splits[tree])
-
-    def best_cut(self, histogram: np.ndarray) -> tuple[int, np.ndarray]:
-        """The cut that lowers a node's squared error most, and its children's weights and sums.
-
-        The rows of ``histogram`` are the node's weight and label sum in each bin.
-        """
-        return next(self.ranked_cuts(histogram))
-
-    def ranked_cuts(self, histogram: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """As ``best_cut``, followed by the best cut of each other feature, in order of gain."""
-        running = np.cumulative_sum(histogram, axis=1, include_initial=True)
-        weight, total = whole = running[:, self.sizes[0]]
-        weights, sums = right = running.take(self._ends, axis=1) - running[:, :-1]
-        balance = weights * (weight - weights)
-        gains = (sums * weight - total * weights) ** 2 / np.where(balance > 0, balance, np.inf)
-        for _ in self.sizes:
-            cut = int(gains.argmax())
-            yield cut, np.array([whole - right[:, cut], right[:, cut]])
-            gains[self.splits[:, 0] == self.splits[cut, 0]] = -1
-
-
-def leaves_of(codes: np.ndarray, splits: np.ndarray) -> np.ndarray:
-    """The leaf that each example reaches in the tree with these rows of ``Bins.splits``."""
-    nodes = np.zeros(codes.shape[1], np.min_scalar_type(len(splits)))
-    for level in range(len(splits).bit_length()):
-        goes_right = np.zeros(len(nodes), bool)
-        for node, (feature, first, n_sent) in enumerate(splits[2**level - 1 : 2 ** (level + 1) - 1].tolist()):
-            if n_sent:
-                # Codes are unsigned, so those below the first wrap around to large numbers.
-                goes_right |= (nodes == node) & (codes[feature] - first < n_sent)
-        nodes = 2 * nodes + goes_right
-    return nodes
-
-
-@dataclass(frozen=True)
-class Frontier:
-    """What a pass measures for one tree: of each two sibling leaves, the one that ``is_asked``."""
-
-    sizes: np.ndarray
-    splits: np.ndarray
-    is_asked: np.ndarray
-
-    def select(self, codes: np.ndarray, is_used: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The used examples in the asked leaves, and the number of each one's pair of leaves."""
-        leaves = leaves_of(codes, self.splits)
-        rows = np.flatnonzero(self.is_asked.take(leaves) & is_used)
-        return rows, leaves[rows].astype(int) >> 1
-
-    def histograms(
-        self, codes: np.ndarray, pairs: np.ndarray, weights: np.ndarray | None, values: np.ndarray
-    ) -> np.ndarray:
-        """For each asked leaf, the sums of the selected examples' weights and values by bin."""
-        n_pairs, parts = (len(self.is_asked) + 1) // 2, []
-        for row, size in zip(codes, self.sizes.tolist()):
-            cells = pairs * size + row if n_pairs > 1 else row.astype(int)
-            sums = [np.bincount(cells, added, n_pairs * size) for added in (weights, values)]
-            parts.append(np.array(sums, float).reshape(2, n_pairs, size))
-        return np.concatenate(parts, axis=2).swapaxes(0, 1)
-
-
-class Sapling:
-    """A tree as it grows. ``totals[level]`` holds the weight and the label sum of each node."""
-
-    def __init__(self, bins: Bins) -> None:
-        self.cuts: list[int] = []
-        self.totals: list[np.ndarray] = []
-        self._bins, self._parents, self._is_asked = bins, None, np.array([True])
-
-    @property
-    def depth(self) -> int:
-        """How many levels of cuts the tree has."""
-        return len(self.cuts).bit_length()
-
-    def frontier(self) -> Frontier:
-        """What the next level needs. Only the lighter of two siblings is measured."""
-        return Frontier(self._bins.sizes, self._bins.splits[self.cuts], self._is_asked)
-
-    def grow(self, measured: np.ndarray) -> None:
-        """Add a level, given the histograms of the frontier over all examples."""
-        if self._parents is None:
-            histograms = list(measured)
-            self.totals.append(measured[:, :, : self._bins.sizes[0]].sum(axis=2))
-        else:
-            histograms = [
-                measured[leaf // 2] if is_asked else self._parents[leaf // 2] - measured[leaf // 2]
-                for leaf, is_asked in enumerate(self._is_asked)
-            ]
-        cuts, children = zip(*map(self._bins.best_cut, histograms))
-        self.cuts += cuts
-        self.totals.append(np.concatenate(children))
-        self._parents = histograms
-        self._is_asked = lighter_siblings(children)
-
-
-def lighter_siblings(children: Sequence[np.ndarray]) -> np.ndarray:
-    """Given the weights and sums of pairs of leaves, a mask with the lighter one of each pair."""
-    return np.ravel([(left < right, left >= right) for (left, _), (right, _) in children])
-
-
 @dataclass(frozen=True)
 class Ensemble:
-    """A constant plus, for each tree, the value of the leaf that an example reaches."""
+    """A constant plus, for each tree, the value of the leaf that an example reaches.
+
+    ``sizes`` and ``values`` have a row per tree, with its nodes level by level down to the leaves.
+    """
 
     bins: Bins
     constant: float
-    trees: np.ndarray
-    leaf_values: np.ndarray
-    input_type: ClassVar[str] = "float"
+    trees: Sequence[Tree]
+    sizes: Sequence[np.ndarray]
+    values: Sequence[np.ndarray]
 
-    def predict(self, features: np.ndarray) -> np.ndarray:
+    def predict(self, features: Features) -> np.ndarray:
         """One value for each column of a matrix that has one row per feature."""
-        return self.predict_binned(self.bins.encode(features))
-
-    def predict_binned(self, codes: np.ndarray) -> np.ndarray:
-        """As ``predict``, for encoded features. Trees with equal cuts are walked only once."""
-        distinct, index = np.unique(self.trees, axis=0, return_inverse=True)
-        values = np.zeros((len(distinct), self.leaf_values.shape[1]))
-        np.add.at(values, index, self.leaf_values)
-        total = np.full(codes.shape[1], self.constant)
-        for tree, leaf_values in zip(distinct, values):
-            total += leaf_values.take(self.bins.leaves(codes, tree))
-        return total
+        return self._add_up(features, leaves_of)
+
+    def predict_binned(self, codes: Features) -> np.ndarray:
+        """As ``predict``, for the encoded examples that the bins were made for."""
+        return self._add_up(codes, self.bins.leaves)
 
     def split_counts(self) -> np.ndarray:
         """How many splits of all the trees are on each feature."""
-        features = self.bins.splits[self.trees[self.trees != NO_CUT], 0]
-        return np.bincount(features, minlength=len(self.bins.sizes))
+        features = [split.feature for tree in self.trees for split in tree if split != NO_SPLIT]
+        return np.bincount(np.array(features, int), minlength=len(self.bins.sizes))
+
+    def _add_up(self, features: Features, leaves: Callable[[Features, Tree], np.ndarray]) -> np.ndarray:
+        """Trees with equal splits are walked only once."""
+        leaf_values = defaultdict(float)
+        for tree, values in zip(self.trees, self.values):
+            leaf_values[tuple(tree)] += values[len(tree) :]
+        total = np.full(len(features[0]), self.constant)
+        for tree, values in leaf_values.items():
+            total += values.take(leaves(features, tree))
+        return total
 
 
 @dataclass(frozen=True)
 class BinnedExamples:
     """Examples ready for any number of tree fits.
 
-    Each has a ``fold`` from 1, for cross-validation, and may be marked ``is_validation``, for
-    early stopping. Labels are whole multiples of ``label_step``, so their sums are exact and do not
-    depend on how the examples are divided into blocks.
+    Each has a ``fold`` from 1 to ``n_folds``, for cross-validation, may be marked ``is_validation``, for
+    early stopping, and has a hash of its key as its ``seed`` in resamples. Labels are whole multiples of
+    ``label_step``, so their sums are exact and do not depend on how the examples are divided into blocks.
     """
 
     design: Design
@@ -224,12 +99,18 @@ class BinnedExamples:
     bins: Bins
     blocks: Blocks
     label_step: float
+    n_folds: int
 
     def regressor(self, ensemble: Ensemble) -> Regressor:
         """Make trees that were fitted to these examples applicable to tables."""
         return Regressor(self.design, self.scaler, ensemble)
 
 
+def random_fold(keys: Sequence[str], n_folds: int = N_FOLDS, seed: int = 0) -> Column:
+    """The fold, from 0, that its key draws for an example."""
+    return random_group(keys, n_folds, "fold", seed)
+
+
 @contextmanager
 def binned(
     training: DataFrame,
@@ -238,15 +119,21 @@ def binned(
     binning: Binning = Binning(),
     seed: int = 0,
     test: DataFrame | None = None,
+    n_folds: int = N_FOLDS,
+    fold: Column | None = None,
 ) -> Iterator[BinnedExamples]:
-    """Scale and bin all training examples, and keep them on the executors.
+    """Bin all training examples, whose values must be finite, and keep them on the executors.
 
-    ``seed`` draws the folds and the validation examples. ``test`` examples are kept with them, in
-    ``TEST_FOLD``, and affect nothing but the errors reported for them.
+    ``scaler`` scales the label. Scaling a feature would move its thresholds with its values and change
+    no split, so thresholds stay in the features' own units, where ids up to 2 ** 53 are told apart.
+
+    ``seed`` draws the validation examples and, unless ``fold`` numbers them from 0, the folds. ``test``
+    examples are kept with them, in ``TEST_FOLD``, and affect nothing but the errors reported for them.
     """
     # A last digit can tip the choice between two equal splits, and with it every later tree.
-    scaler = scaler.in_single_precision()
-    rows = training.withColumn("fold", random_group(design.keys, N_FOLDS, "fold", seed) + 1)
+    scaler = scaler.in_single_precision().without(design.features)
+    fold = random_fold(design.keys, n_folds, seed) if fold is None else fold
+    rows = training.withColumn("fold", fold + 1)
     if test is not None:
         rows = rows.unionByName(test.withColumn("fold", F.lit(TEST_FOLD)))
     with Blocks.pack(
@@ -255,25 +142,25 @@ def binned(
         block_count(rows.count(), *binning.block_rows),
         features=design.inputs(scaler),
         labels=scaler.scaled(design.label),
-        fold=F.col("fold").cast("tinyint"),
+        fold=F.col("fold").cast("smallint"),
         is_validation=uniform_draw(design.keys, "validation", seed) < VALIDATION_SHARE,
+        seed=F.xxhash64(*design.keys),
     ) as raw:
         n_numbers = len(design.features)
         found = raw.reduce(
             partial(_summarize, n_numbers, binning.max_bins), partial(_merge, binning.max_bins)
         )
-        *summaries, (labels, _) = found or [(np.zeros(1), None)] * (n_numbers + 1)
-        bins = Bins(
-            [(values[:-1] + values[1:]) / 2 for values, _ in summaries], list(design.indicators.values())
-        )
-        step = math.ldexp(1, math.frexp(np.abs(labels).max())[1] - _LABEL_BITS)
+        *numbers, labels = found or [_Summary(np.zeros(1), np.ones(1))] * (n_numbers + 1)
+        coarse = [feature for feature, summary in enumerate(numbers) if summary.is_thinned]
+        bins = Bins([summary.values for summary in numbers], coarse, list(design.indicators.values()))
+        step = math.ldexp(1, math.frexp(np.abs(labels.values).max())[1] - _LABEL_BITS)
 
         def encode(block: Block) -> Block:
             return replace(block, features=bins.encode(block.features), labels=in_steps(block.labels, step))
 
         encoded = raw.map(encode)
     with encoded:
-        yield BinnedExamples(design, scaler, bins, encoded, step)
+        yield BinnedExamples(design, scaler, bins, encoded, step, n_folds)
 
 
 def in_steps(values: np.ndarray, step: float) -> np.ndarray:
@@ -281,28 +168,37 @@ def in_steps(values: np.ndarray, step: float) -> np.ndarray:
     return np.round(values / step) * step
 
 
+class _Summary(NamedTuple):
+    """Ascending values, each with the weight since the one before, and whether any were left out."""
+
+    values: np.ndarray
+    weights: np.ndarray
+    is_thinned: bool = False
+
+
 def _summarize(n_numbers: int, max_bins: int, block: Block) -> list[_Summary]:
-    """The distinct training values, with weights, of each numeric feature and of the label.
+    """The distinct values of each numeric feature and of the label.
 
     Units are mostly 0 with a long tail that decides the squared error. Weighing values by the
     logarithm of their count leaves bins for that tail, where plain quantiles would leave none.
     """
-    is_training = block.extras["fold"] != TEST_FOLD
-    columns = [*block.features[:n_numbers], block.labels] if is_training.any() else []
-    counted = (np.unique(values[is_training], return_counts=True) for values in columns)
-    return [_thin(values.astype(float), np.log1p(counts), max_bins) for values, counts in counted]
+    columns = [*block.features[:n_numbers], block.labels]
+    if not np.isfinite(columns).all():
+        raise ValueError("features and labels must be finite")
+    counted = (np.unique(values, return_counts=True) for values in columns)
+    return [_thin(max_bins, _Summary(values, np.log1p(counts))) for values, counts in counted]
 
 
 def _merge(max_bins: int, first: list[_Summary], second: list[_Summary]) -> list[_Summary]:
-    merged = [_thin(*np.concatenate(pair, axis=1), max_bins) for pair in zip(first, second)]
-    return merged or first or second
+    return list(map(partial(_thin, max_bins), first, second))
 
 
-def _thin(values: np.ndarray, weights: np.ndarray, max_bins: int) -> _Summary:
-    """At most ``max_bins`` values at even steps of weight, each with the weight up to it."""
-    values, index = np.unique(values, return_inverse=True)
-    reached = np.cumsum(np.bincount(index, weights))
-    if len(values) > max_bins:
+def _thin(max_bins: int, *summaries: _Summary) -> _Summary:
+    """At most ``max_bins`` values at even steps of weight, the lowest and the highest among them."""
+    all_values, weights, were_thinned = zip(*summaries)
+    values, index = np.unique(np.concatenate(all_values), return_inverse=True)
+    reached = np.cumsum(np.bincount(index, np.concatenate(weights)))
+    if is_too_many := len(values) > max_bins:
         kept = np.unique(np.searchsorted(reached, np.linspace(0, reached[-1], max_bins)))
         values, reached = values[kept], reached[kept]
-    return values, np.diff(reached, prepend=0)
+    return _Summary(values, np.diff(reached, prepend=0), is_too_many or any(were_thinned))

@@ -62,6 +62,11 @@ class Scaler:
 
         return Scaler(shorten(self.offsets), shorten(self.spreads))
 
+    def without(self, columns: Sequence[str]) -> Scaler:
+        """The same scaling, except that ``columns`` are left as they are."""
+        unscaled = Scaler.identity(columns)
+        return Scaler(self.offsets | unscaled.offsets, self.spreads | unscaled.spreads)
+
     def scaled(self, name: str) -> Column:
         """The named column on the training scale."""
         return F.expr(self._formula(name))

@@ -1,6 +1,7 @@
 """Blocks, forests, boosting and cross-validation, against brute force on one machine."""
 
-from operator import add
+from itertools import pairwise
+from operator import add, itemgetter
 from pathlib import Path
 
 import numpy as np
@@ -8,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.models import blocks, boosting, forest
+from shelfcast.models import blocks, boosting, splits
 from shelfcast.models.blocks import Blocks
 from shelfcast.models.boosting import Boosting, fit_together
 from shelfcast.models.forest import Forest
@@ -39,7 +40,8 @@ def examples(spark, table):
 @pytest.fixture(scope="module")
 def gathered(examples):
     """Codes, labels, folds and validation marks of all blocks."""
-    parts = examples.blocks.reduce(lambda b: [(b.features, b.labels, *b.extras.values())], add)
+    marks = itemgetter("fold", "is_validation")
+    parts = examples.blocks.reduce(lambda b: [(b.features, b.labels, *marks(b.extras))], add)
     return [np.concatenate(values, axis=-1) for values in zip(*parts)]
 
 
@@ -49,10 +51,10 @@ def greedy_tree(features, labels, used, depth):
     def error(rows):
         return labels[rows].var() * rows.sum()
 
-    splits = [row > value for row in features for value in np.unique(row[used])[:-1]]
-    if depth == 0 or not splits:
+    sides = [row > (low + high) / 2 for row in features for low, high in pairwise(np.unique(row[used]))]
+    if depth == 0 or not sides:
         return np.full(len(labels), labels[used].mean())
-    right = min(splits, key=lambda side: error(used & side) + error(used & ~side))
+    right = min(sides, key=lambda side: error(used & side) + error(used & ~side))
     return np.where(right, *(greedy_tree(features, labels, used & s, depth - 1) for s in (right, ~right)))
 
 
@@ -74,9 +76,9 @@ def test_bins_resolve_both_the_common_values_and_the_tail(spark):
     rows = spark.range(20_000).selectExpr("id", "if(id < 300, id, id % 3) AS x", "0 AS y")
     design = Design(["id"], ["x"], "y")
     with binned(rows, design, Scaler.identity(design.columns), Binning(max_bins=64)) as prepared:
-        (thresholds,) = prepared.bins.thresholds
-    assert len(thresholds) < 64
-    assert thresholds[:2].tolist() == [0.5, 1.5] and (thresholds > 100).sum() > 20
+        (highs,) = prepared.bins.highs
+    assert len(highs) <= 64 and prepared.bins.coarse == [0]
+    assert highs[:3].tolist() == [0, 1, 2] and (highs > 100).sum() > 20
 
 
 @pytest.mark.parametrize("learner", [Boosting(1, 2, rate=1), Forest(5, 2)])
@@ -100,7 +102,7 @@ def test_rare_strong_features_give_the_same_model_in_one_block_and_in_sixty_four
             rows, design, Scaler.identity(design.columns), Binning(block_rows=(size, size))
         ) as prepared:
             fits[prepared.blocks.count] = Boosting(6, 3, rate=1).fit(prepared)
-    assert fits[1].trees == fits[64].trees and np.array_equal(fits[1].leaf_values, fits[64].leaf_values)
+    assert fits[1].trees == fits[64].trees and np.array_equal(fits[1].values, fits[64].values)
     assert fits[64].ensemble().split_counts().all() and fits[64].training_mse[-1] < 0.01
 
 
@@ -153,17 +155,16 @@ def test_boosting_stops_at_the_first_stall(examples):
 
 
 def test_forest_without_resampling_is_the_greedy_tree(examples, gathered, monkeypatch):
-    monkeypatch.setattr(forest, "_POISSON_CDF", np.array([0.0, 1.0]))
-    monkeypatch.setattr(forest, "_MAX_SUMS_BYTES", 1)
+    monkeypatch.setattr(splits.Bins, "trees_per_pass", lambda *_: 1)
     codes, labels, folds, _ = gathered
-    grown = Forest(n_trees=2, max_depth=3).fit(examples, held_out_fold=2)
+    grown = Forest(n_trees=2, max_depth=3, bootstrap=False).fit(examples, held_out_fold=2)
     for depth in (1, 2, 3):
         expected = greedy_tree(codes, labels, folds != 2, depth)
         assert np.allclose(grown.ensemble(max_depth=depth).predict_binned(codes), expected, atol=1e-3)
 
 
 def test_bootstrapped_trees_vary_like_resamples(examples, table):
-    root_means = Forest(400, 1).fit(examples).means[0]
+    root_means = Forest(400, 1).fit(examples).means[:, 0]
     assert root_means.mean() == pytest.approx(table.y.mean(), abs=0.02)
     assert root_means.std() == pytest.approx(table.y.sem(), rel=0.15)
 
