@@ -104,7 +104,7 @@ def _reader(default: Any) -> dict[str, Any]:
     if isinstance(default, Mapping):
         return {"type": lambda text: {int(key): ids for key, ids in json.loads(text).items()}}
     if isinstance(default, tuple):
-        return {"type": type(default[0]), "nargs": "+"}
+        return {"type": type(default[0]) if default else str, "nargs": "+"}
     return {"type": int if default is None else type(default)}
 
 

@@ -24,8 +24,10 @@ class Run(Tables):
         self.scope = scope
 
     def with_threshold(self, threshold: float) -> Run:
-        """The same inputs under another outlier threshold."""
-        return Run(self.spark, self._data, replace(self.scope, threshold=threshold))
+        """The same inputs under another outlier threshold. What it opens counts as read by this run."""
+        other = Run(self.spark, self._data, replace(self.scope, threshold=threshold))
+        other._opened = self._opened
+        return other
 
     @cached_property
     def sales(self) -> DataFrame:

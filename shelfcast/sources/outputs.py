@@ -37,13 +37,40 @@ def publish(
             write(draft)
             (draft / _RUN_FILE).write_json(_describe_run(tables, tables.opened, settings))
         return folder
-    earlier = (folder / _RUN_FILE).read_json() if (folder / _RUN_FILE).exists() else None
-    if earlier is None or earlier != _describe_run(tables, earlier["inputs"], settings):
+    if not _is_same_run(folder, tables, settings):
         raise FileExistsError(f"{folder} comes from other inputs or settings; use a new output")
     log.info("%s is complete already", folder)
     return folder
 
 
+def publish_version(
+    folder: SharedPath, write: Callable[[SharedPath], object], tables: Tables, **settings: object
+) -> SharedPath:
+    """As ``publish``, but a run with other inputs or settings adds a numbered version inside ``folder``.
+
+    Readers of ``latest_version`` keep getting the previous one until the new one is complete.
+    """
+    versions = folder.children()
+    if versions and _is_same_run(versions[-1], tables, settings):
+        return versions[-1]
+    number = int(versions[-1].name) + 1 if versions else 1
+    return publish(folder / f"{number:06d}", write, tables, **settings)
+
+
+def latest_version(folder: SharedPath) -> SharedPath:
+    """The newest complete version in a folder, or the folder itself if it is one of the versions."""
+    if (folder / _RUN_FILE).exists():
+        return folder
+    if not (versions := folder.children()):
+        raise FileNotFoundError(f"nothing is stored in {folder}")
+    return versions[-1]
+
+
+def _is_same_run(folder: SharedPath, tables: Tables, settings: Mapping[str, object]) -> bool:
+    earlier = (folder / _RUN_FILE).read_json() if (folder / _RUN_FILE).exists() else None
+    return earlier is not None and earlier == _describe_run(tables, earlier["inputs"], settings)
+
+
 def _describe_run(tables: Tables, inputs: Iterable[str], settings: Mapping[str, object]) -> dict:
     return {
         "inputs": {name: tables.path(name).fingerprint() for name in inputs},
