@@ -71,11 +71,16 @@ class HotKeys:
         return joined.drop("_salt")
 
 
-def balanced_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows to a table however hot a key is: broadcast if the table is small, else salted."""
+def balanced_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", probe: DataFrame | None = None
+) -> DataFrame:
+    """Join rows to a table however hot a key is: broadcast if the table is small, else salted.
+
+    Hot keys are looked for in ``probe``, if the same keys can be had more cheaply than from ``rows``.
+    """
     if is_small(table):
         return rows.join(F.broadcast(table), list(keys), how)
-    return HotKeys.of(rows, keys).join(rows, table, how)
+    return HotKeys.of(rows if probe is None else probe, keys).join(rows, table, how)
 
 
 def look_up(requests: DataFrame, *tables: DataFrame, how: str = "left") -> DataFrame:

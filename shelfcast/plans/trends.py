@@ -14,7 +14,7 @@ from shelfcast.functions.numbers import floor_forecast, rmse, sum_where
 from shelfcast.functions.polynomials import line_at, slope
 from shelfcast.models.polynomials import best_degree
 from shelfcast.months import Month
-from shelfcast.operators.cleaning import one_series
+from shelfcast.operators.cleaning import drop_outliers, one_series
 from shelfcast.operators.cold_start import TrendModel
 from shelfcast.operators.gaps import series_arrays
 from shelfcast.operators.joins import look_up
@@ -31,6 +31,7 @@ from shelfcast.operators.trends import (
     trend_units,
     with_trend_forecasts,
 )
+from shelfcast.plans.lookups import open_series_store
 from shelfcast.plans.run import Run
 from shelfcast.scope import DEFAULT_SCOPE, Scope
 from shelfcast.sources.outputs import job_folder, publish, read_forecast, write_forecast
@@ -182,19 +183,28 @@ def pair_drilldown(
     shop_id: int | None = None,
     item_id: int | None = None,
     degree: int = 5,
+    store: str = "",
 ) -> DataFrame:
     """One shop and item, month by month up to the target: units, mean price, fitted curves and blend.
 
     Without a shop and an item, the pair that sold most is shown. No value is floored or capped.
+    Given the folder of a ``series_store`` as ``store``, only the pair's bucket there is read.
     """
     if (shop_id is None) != (item_id is None):
         raise ValueError("name both a shop and an item, or neither")
-    sales = Run(spark, data, scope).sales.where(F.col("period") < scope.target_month.period)
+    stored = open_series_store(SharedPath(spark, store)) if store else None
+
+    def counted(sales: DataFrame) -> DataFrame:
+        return drop_outliers(sales, scope.threshold).where(F.col("period") < scope.target_month.period)
+
+    run = Run(spark, data, scope)
     if shop_id is None:
+        sales = counted(stored.scan() if stored else run.sales)
         best = sales.groupBy(PAIR).agg(F.sum("item_cnt_day").alias("units")).orderBy(F.desc("units"), *PAIR)
         shop_id, item_id = best.select(PAIR).first() or (None, None)
     measures = F.sum("item_cnt_day").alias("item_cnt_month"), F.avg("item_price").alias("avg_price")
-    monthly = materialize(one_series(sales, shop_id, item_id).groupBy(*PAIR, "period").agg(*measures))
+    own = stored.one(shop_id, item_id) if stored else one_series(run.sales, shop_id, item_id)
+    monthly = materialize(counted(own).groupBy(*PAIR, "period").agg(*measures))
     curves = polynomial_curves(monthly, scope.target_month, degree)
     blend = F.expr("(linear_fit + polynomial_fit) / 2 AS blend")
     priced = curves.join(monthly.select("period", "avg_price"), "period", "left").orderBy("period")

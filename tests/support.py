@@ -15,6 +15,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from shelfcast.definitions import sql_definition
@@ -89,6 +90,16 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted(values, key=lambda row: [(value is not None, value) for value in row])
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def rows_per_task(rows: DataFrame) -> list[int]:
+    """How many rows each task that has any produces."""
+    return [count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+
 def exact_curve(series: Sequence[int], degree: int) -> list[float]:
     """A series' fitted polynomial in its own months and the next.
 

@@ -24,7 +24,7 @@ from shelfcast.plans.stored_trees import StoredModel, boosted_model_export, tree
 from shelfcast.scope import BOOSTING_SCOPE
 from shelfcast.sources.paths import SharedPath
 from tests.inputs import steady_tables
-from tests.support import Stopped, assert_same_rows, stop_before_writing, tuples, write_inputs
+from tests.support import Stopped, assert_same_rows, plan_of, stop_before_writing, tuples, write_inputs
 
 EXPORTS = ("boosted_model_export", "shop_forest_export")
 
@@ -97,8 +97,7 @@ def test_another_process_scores_other_requests_from_the_files_alone(spark, store
 @pytest.mark.parametrize("export", EXPORTS)
 def test_scoring_runs_no_python(spark, steady, stored, export):
     forecast = StoredModel.load(SharedPath(spark, str(stored[0] / export))).forecast(Run(spark, steady))
-    plan = forecast._jdf.queryExecution().executedPlan().toString()
-    assert "Python" not in plan and "Arrow" not in plan
+    assert "Python" not in plan_of(forecast) and "Arrow" not in plan_of(forecast)
 
 
 def test_a_stop_while_storing_leaves_the_previous_version(spark, steady, stored, tmp_path):
