@@ -21,7 +21,10 @@ from shelfcast.sources.scratch import materialize
 def forward_fill(
     rows: DataFrame, columns: Sequence[str], order: str, keys: Sequence[str] = PAIR
 ) -> DataFrame:
-    """Replace nulls by the series' last earlier value. Expects one row per key and ``order``."""
+    """Replace nulls by the series' last earlier value, given one row per key and ``order``.
+
+    Raw rows, which can tie and make a series of any length, are filled by ``carry.carry_forward``.
+    """
     so_far = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     return rows.withColumns({name: F.last(name, ignorenulls=True).over(so_far) for name in columns})
 
