@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators.csv_lines import OK, number_lines, type_lines
 from shelfcast.plans.run import Run
-from shelfcast.sources.csv_files import read_lines, write_csv
+from shelfcast.sources.csv_files import read_csv, read_lines, write_csv, write_single_csv
 from shelfcast.sources.parquet import read_table, write_table
 from shelfcast.sources.paths import SharedPath
-from shelfcast.sources.schemas import CORE_INPUTS
+from shelfcast.sources.schemas import CORE_INPUTS, PRODUCTS
 from shelfcast.sources.tables import DataPaths
 
 _SALES_TYPES = {
@@ -64,6 +64,21 @@ def csv_export(spark: SparkSession, data: DataPaths, output: str | None = None)
     return Run(spark, str(run.publish(output, "csv_export", write)))["daily_sales"]
 
 
+def catalog_file_export(spark: SparkSession, data: DataPaths, output: str | None = None) -> DataFrame:
+    """Hand the items over as the one file ``products.csv``, and return them as read back from it.
+
+    Names keep their quotes, commas and line breaks. However large the file is, it is both formatted and
+    read by many tasks.
+    """
+    run = Run(spark, data)
+
+    def write(folder: SharedPath) -> None:
+        write_single_csv(run["products"], folder / "products.csv", order_by="item_id")
+
+    folder = run.publish(output, "catalog_file_export", write)
+    return read_csv(folder / "products.csv", PRODUCTS)
+
+
 def _ingest(
     run: Run,
     output: str | None,

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import DataType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
+from shelfcast.sources.csv_records import join_records, record_fields
 from shelfcast.sources.paths import SharedPath
 from shelfcast.sources.schemas import SchemaError, csv_name
+from shelfcast.sources.scratch import materialize
 
 # Quotes inside a field are doubled, backslashes are ordinary and white space is kept.
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -16,36 +18,40 @@ _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhit
 # Sorting by these columns puts a file's rows in the order in which they lie in it.
 FILE_POSITION = ["split_start", "scan_order"]
 
-# Names may span lines. With a null marker that no file holds, a field without quotes or content
-# is still null, but ``""`` stays the empty name.
-_FREE_TEXT = {"multiLine": True, "nullValue": "\0null"}
-
 
 def read_csv(path: SharedPath, schema: StructType, stream: DataStreamReader | None = None) -> DataFrame:
     """Read a CSV file, or a folder of files with one header, binding columns by name.
 
-    Declared columns get their declared type and any others are text. In tables without names a
-    record is one line, so that their files can be split. A missing column, a file with another
-    header and an unreadable value each stop the job. Files that may be damaged belong in the
-    ingest jobs. Given a ``stream`` reader, the folder is followed as files arrive.
+    Declared columns get their declared type and any others are text. Names may span lines, and large
+    files are split among tasks all the same. A missing column, a file with another header and an
+    unreadable value each stop the job. Files that may be damaged belong in the ingest jobs. Given a
+    ``stream`` reader, the folder is followed as files arrive, and each record must be one line.
     """
     header = path.spark.read.csv(str(path), header=True, **_DIALECT).columns
     declared = {csv_name(field.name): field for field in schema}
     if missing := [name for name in declared if name not in header]:
         raise SchemaError(f"the header of {path} lacks {', '.join(missing)}")
     fields = [declared.get(name, StructField(name, StringType())) for name in header]
-
-    def read(types: list[DataType], **options: object) -> DataFrame:
-        layout, reader = StructType(list(map(StructField, header, types))), stream or path.spark.read
-        options |= {"enforceSchema": False, "mode": "FAILFAST", **_DIALECT}
-        rows = reader.csv(str(path), layout, header=True, **options)
-        return rows.toDF(*(field.name for field in fields))
-
-    if not any(name.endswith("_name") for name in schema.names):
-        return read([field.dataType for field in fields])
-    numbers = [field for field in fields if field.dataType != StringType()]
-    casts = {field.name: F.nullif(field.name, F.lit("")).cast(field.dataType) for field in numbers}
-    return read([StringType()] * len(fields), **_FREE_TEXT).withColumns(casts)
+    names = [field.name for field in fields]
+    if not stream and any(name.endswith("_name") for name in schema.names):
+        numbers = [field for field in fields if field.dataType != StringType()]
+        casts = {field.name: F.nullif(field.name, F.lit("")).cast(field.dataType) for field in numbers}
+        return materialize(_read_by_splits(path, header).toDF(*names).withColumns(casts))
+    layout = StructType([StructField(name, field.dataType) for name, field in zip(header, fields)])
+    options = {"header": True, "enforceSchema": False, "mode": "FAILFAST", **_DIALECT}
+    return (stream or path.spark.read).csv(str(path), layout, **options).toDF(*names)
+
+
+def _read_by_splits(path: SharedPath, header: list[str]) -> DataFrame:
+    """The fields of every record after its file's header, as text. Blank lines are skipped."""
+    lines = with_file_position(path.spark.read.text(str(path), lineSep="\n"))
+    records = join_records(lines.withColumnRenamed("value", "raw_line")).where(F.col("record") != "")
+    fields, is_header = F.col("fields"), F.col("record_no") == 0
+    parsed = records.withColumn("fields", F.explode(F.array(record_fields(F.col("record")))))
+    fits = F.when(is_header, fields == F.lit(header)).otherwise(F.size(fields) == len(header))
+    complaint = F.format_string("record %d of %s does not fit the header", "record_no", "file_name")
+    checked = parsed.where(F.when(fits, ~is_header).otherwise(F.raise_error(complaint)))
+    return checked.select(*(fields[no] for no in range(len(header))))
 
 
 def with_file_position(rows: DataFrame) -> DataFrame:
