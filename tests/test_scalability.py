@@ -28,6 +28,8 @@ from shelfcast.plans import (
     boosted,
     corrections,
     features,
+    hierarchy,
+    lookups,
     preparation,
     quality,
     recurrent,
@@ -35,16 +37,13 @@ from shelfcast.plans import (
     requests,
     series,
     trends,
+    vectors,
 )
 from shelfcast.plans.run import Run
 from shelfcast.sources.scratch import materialize
 from shelfcast.streaming import jobs as streams
 from tests.inputs import odd_tables
-from tests.support import assert_matches_definition, tuples, write_inputs
-
-
-def plan_of(rows):
-    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+from tests.support import assert_matches_definition, plan_of, rows_per_task, tuples, write_inputs
 
 
 @pytest.mark.parametrize(
@@ -86,14 +85,6 @@ def test_one_series_is_selected_in_the_scan(spark, odd, configure):
     assert sorted(row.actual for row in months.collect()) == [2, 5]
 
 
-@pytest.fixture
-def as_if_large(configure, monkeypatch):
-    """Plan joins as for tables that are too large to broadcast."""
-    monkeypatch.setattr(joins, "MIN_SALTED_BYTES", 0)
-    monkeypatch.setattr(sizing, "MAX_BROADCAST_BYTES", -1)
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-
-
 def test_a_hot_key_is_spread_evenly_without_adaptive_execution(spark, as_if_large, configure):
     configure({"spark.sql.adaptive.enabled": "false"})
     wanted = spark.range(300_000).selectExpr("id", "if(id % 3 = 0, 7, id) AS item_id")
@@ -103,10 +94,6 @@ def test_a_hot_key_is_spread_evenly_without_adaptive_execution(spark, as_if_larg
     assert joined.where("NOT (value <=> if(item_id < 200000, -item_id, NULL))").isEmpty()
 
 
-def rows_per_task(rows):
-    return [count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]
-
-
 def test_daily_sales_are_enriched_in_one_pass_with_a_hot_item_spread(spark, odd, as_if_large, configure):
     configure({"spark.sql.adaptive.enabled": "false"})
     sale = "'1.2.2014' AS sale_date", "2 AS shop_id", "double(id) AS item_price", "1.0D AS item_cnt_day"
@@ -163,6 +150,9 @@ def test_a_small_batch_shuffles_only_its_own_part_of_the_trends(spark, sample, c
     [
         corrections.trend_forecast_refresh,
         features.request_features,
+        hierarchy.top_down_forecast,
+        lookups.series_store,
+        vectors.sparse_feature_vectors,
         requests.route_cold_start,
         series.series_lookup,
         series.fill_missing_days,
