@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm.phrase_counts import Memory, count_phrases
-from shelfcast.operators.joins import balanced_join
+from shelfcast.operators.joins import HotKeys
 from shelfcast.operators.sizing import shuffle_partitions
 from shelfcast.sources.scratch import materialize
 
@@ -64,9 +64,11 @@ def score_phrases(counts: DataFrame, settings: Collocations = Collocations()) ->
     candidates = counts.where("n_words > 1")
     cuts = candidates.withColumn("cut", F.explode(F.sequence(F.lit(1), F.col("n_words") - 1)))
     parts = {"left": _words(1, F.col("cut")), "right": _words(F.col("cut") + 1, settings.max_words)}
+    shorter, unjoined = counts.where(F.col("n_words") < settings.max_words), cuts
     for side, part in parts.items():
-        known = counts.selectExpr("lang", "phrase AS part", f"count AS {side}_count")
-        cuts = balanced_join(cuts.withColumn("part", part), known, ["lang", "part"]).drop("part")
+        known = shorter.selectExpr("lang", "phrase AS part", f"count AS {side}_count")
+        common = HotKeys.of(unjoined.withColumn("part", part), ["lang", "part"])
+        cuts = common.join(cuts.withColumn("part", part), known).drop("part")
     count, left, right = (f"CAST({name} AS DECIMAL(19))" for name in ("count", "left_count", "right_count"))
     score = F.expr(f"{count} * {count} * {SCORE_UNIT} DIV ({left} * {right}) AS score")
     cut = F.struct(score, "cut", "left_count", "right_count").alias("cut")

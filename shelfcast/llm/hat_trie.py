@@ -6,7 +6,7 @@ nodes route keys by word id to hash containers, each small enough to stay in a p
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -36,9 +36,9 @@ class KeyLayout:
         """The id of each key's word at ``place``."""
         return (keys >> self.shift(place)) & (self.n_ids - 1)
 
-    def unpack(self, keys: np.ndarray) -> list[np.ndarray]:
-        """The word ids at each place."""
-        return [self.word(keys, place) for place in range(self.n_words)]
+    def unpack(self, keys: np.ndarray) -> Iterator[np.ndarray]:
+        """The word ids, one place after the other."""
+        return (self.word(keys, place) for place in range(self.n_words))
 
     def pack(self, ids: Iterable[np.ndarray]) -> np.ndarray:
         """The keys of the phrases with these word ids at their first places."""

@@ -38,7 +38,9 @@ _PARTITIONS_PER_TASK = 4
 _IS_WORD_BYTE, _IS_PHRASE_BREAK = ~byte_class(PHRASE_BREAKS + WORD_BREAKS), byte_class(PHRASE_BREAKS)
 _REST_OF_WORD = re.compile(b"[^" + re.escape(PHRASE_BREAKS + WORD_BREAKS) + b"]*")
 
-_RUNS = "lang string, partition long, words binary, keys binary, counts binary"
+# A run numbers its words in two bytes. Runs are encoded this many phrases at a time.
+_RUN_WORDS, _PHRASES_AT_ONCE = 1 << 16, 1 << 16
+
 _MERGED = "lang string, phrase binary, n_words int, count long"
 
 
@@ -51,9 +53,9 @@ class Memory:
     each ``partition_bytes`` of text.
     """
 
-    chunk_bytes: int = 1 << 20
+    chunk_bytes: int = 1 << 19
     burst_size: int = 1 << 15
-    max_phrases: int = 1_500_000
+    max_phrases: int = 1_000_000
     partition_bytes: int = 8 << 20
 
 
@@ -84,12 +86,11 @@ class PrefixPartitions:
         n_bytes = found.pop(None, None) or 1
         return cls(math.ceil(n_bytes / memory.partition_bytes), np.array(list(found), np.int64))
 
-    def of(self, ids: list[np.ndarray], word_hashes: np.ndarray) -> np.ndarray:
+    def of(self, ids: Iterator[np.ndarray], word_hashes: np.ndarray) -> np.ndarray:
         """The partition of each phrase, given its word ids by place."""
-        prefixes, rows = word_hashes[ids[0]], np.arange(len(ids[0]))
-        for column in ids[1:]:
-            is_crowded = pc.is_in(prefixes[rows], pa.array(self.crowded)).to_numpy(zero_copy_only=False)
-            rows = rows[is_crowded]
+        prefixes = word_hashes[next(ids)]
+        for column in ids:
+            rows = pc.is_in(prefixes, pa.array(self.crowded)).to_numpy(zero_copy_only=False)
             prefixes[rows] = _extend(prefixes[rows], word_hashes[column[rows]])
         return prefixes % self.count
 
@@ -110,7 +111,9 @@ def count_phrases(
     language = F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN_LANGUAGE))
     texts, layout = docs.select(language.alias("lang"), F.col("text").cast("binary")), KeyLayout(max_words)
     partitions = PrefixPartitions.plan(texts, max_words, memory)
-    runs = texts.mapInArrow(partial(_count_texts, layout, partitions, memory), _RUNS)
+    contents = ", ".join(f"{name} binary" for name in ["words", "counts", *_id_columns(layout)])
+    count = partial(_count_texts, layout, partitions, memory)
+    runs = texts.mapInArrow(count, f"lang string, partition long, {contents}")
     n_tasks = max(shuffle_partitions(docs), partitions.count // _PARTITIONS_PER_TASK)
     grouped = runs.repartition(n_tasks, "lang", "partition").groupBy("lang", "partition")
     merged = grouped.applyInArrow(lambda own: _merge_runs(own, layout, min_count), _MERGED)
@@ -180,7 +183,10 @@ def _count_texts(
 
     def spill(lang: str, keep: int = 0) -> Iterator[pa.RecordBatch]:
         if tries[lang].size:
-            yield _sorted_runs(lang, tries[lang].spill(keep), list(vocabularies[lang]), layout, partitions)
+            words = pa.array(vocabularies[lang], pa.binary())
+            spilled = _in_run_order(tries[lang].spill(keep), words, layout, partitions)
+            for first in range(0, len(spilled[0]), _PHRASES_AT_ONCE):
+                yield _encode_runs(lang, words, layout, *(own[first:][:_PHRASES_AT_ONCE] for own in spilled))
         if not tries[lang].size:
             del tries[lang], vocabularies[lang]
 
@@ -203,37 +209,38 @@ def _count_texts(
         yield from spill(lang)
 
 
-def _sorted_runs(
-    lang: str, entries: Entries, vocabulary: list[bytes], layout: KeyLayout, partitions: PrefixPartitions
-) -> pa.RecordBatch:
-    """One run per partition: phrases in the byte order of their words, which each run numbers anew."""
-    (keys, counts), words = entries, pa.array(vocabulary, pa.binary())
-    ids, ranks = layout.unpack(keys), _byte_ranks(words)
-    targets = partitions.of(ids, _hash_words(vocabulary)).astype(np.min_scalar_type(partitions.count))
-    order = np.argsort(layout.pack(ranks[column] for column in ids))
+def _in_run_order(
+    entries: Entries, words: pa.Array, layout: KeyLayout, partitions: PrefixPartitions
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Partitions, keys and counts: by partition, and within one in the byte order of the words."""
+    (keys, counts), ranks = entries, _byte_ranks(words)
+    targets = partitions.of(layout.unpack(keys), _hash_words(words.to_pylist()))
+    targets = targets.astype(np.min_scalar_type(partitions.count))
+    order = np.argsort(layout.pack(ranks[column] for column in layout.unpack(keys)))
     order = order[np.argsort(targets[order], kind="stable")]
-    numbers, sizes = np.unique(targets, return_counts=True)
-    runs = np.repeat(np.arange(len(numbers)), sizes)[:, None]
-    uses = runs * layout.n_ids + np.column_stack(layout.unpack(keys[order]))
+    return targets[order], keys[order], counts[order]
+
+
+def _encode_runs(
+    lang: str, words: pa.Array, layout: KeyLayout, targets: np.ndarray, keys: np.ndarray, counts: np.ndarray
+) -> pa.RecordBatch:
+    """One row per run: its words, its counts and, for each place in a phrase, numbers into the words."""
+    places_in_run = np.arange(len(keys)) - np.searchsorted(targets, targets)
+    opens_run = places_in_run % (_RUN_WORDS // layout.n_words) == 0
+    runs, offsets = np.cumsum(opens_run)[:, None] - 1, np.flatnonzero(np.append(opens_run, True))
+    uses = runs * len(words) + np.column_stack(list(layout.unpack(keys)))
     encoded = pa.array(uses.ravel()).dictionary_encode()
-    used_runs, used_ids = np.divmod(encoded.dictionary.to_numpy(), layout.n_ids)
-    first_words = np.searchsorted(used_runs, np.arange(len(numbers) + 1))
-    renumbered = encoded.indices.to_numpy().reshape(uses.shape) - first_words[runs]
-    offsets = 8 * np.cumulative_sum(sizes, include_initial=True)
+    used_runs, used_ids = np.divmod(encoded.dictionary.to_numpy(), len(words))
+    first_words = np.searchsorted(used_runs, np.arange(len(offsets))).astype(np.int32)
+    numbers = (encoded.indices.to_numpy().reshape(uses.shape) - first_words[runs]).T.astype(np.uint16, "C")
+    own_words = pc.binary_join(pa.ListArray.from_arrays(first_words, words.take(used_ids)), b" ")
+    cut = [binary_array(values, offsets * values.itemsize).cast(pa.binary()) for values in (counts, *numbers)]
+    columns = [pa.repeat(lang, len(own_words)), targets[opens_run].astype(np.int64), own_words, *cut]
+    return pa.record_batch(columns, ["lang", "partition", "words", "counts", *_id_columns(layout)])
 
-    def cut(values: np.ndarray) -> pa.Array:
-        return binary_array(values, offsets).cast(pa.binary())
 
-    own_words = pa.ListArray.from_arrays(first_words.astype(np.int32), words.take(used_ids))
-    return pa.record_batch(
-        {
-            "lang": pa.repeat(lang, len(numbers)),
-            "partition": numbers.astype(np.int64),
-            "words": pc.binary_join(own_words, b" "),
-            "keys": cut(layout.pack(renumbered.T)),
-            "counts": cut(counts[order]),
-        }
-    )
+def _id_columns(layout: KeyLayout) -> list[str]:
+    return [f"ids_{place}" for place in range(layout.n_words)]
 
 
 def _byte_ranks(words: pa.Array) -> np.ndarray:
@@ -243,23 +250,28 @@ def _byte_ranks(words: pa.Array) -> np.ndarray:
 
 def _merge_runs(runs: pa.Table, layout: KeyLayout, min_count: int) -> pa.Table:
     """Add up the runs of one language and partition. The first row counts their single words."""
+
+    def values_of(name: str, dtype: type) -> np.ndarray:
+        return np.frombuffer(b"".join(runs[name].to_pylist()), dtype)
+
     listed = pc.split_pattern(runs["words"].combine_chunks(), b" ")
     encoded = listed.flatten().dictionary_encode()
-    words, ranks = encoded.dictionary.sort(), _byte_ranks(encoded.dictionary)[encoded.indices.to_numpy()]
-    (keys, offsets), (counts, _) = (flat_bytes(runs[name].combine_chunks()) for name in ("keys", "counts"))
-    first_words = np.repeat(listed.offsets.to_numpy()[:-1], np.diff(offsets) // 8)
-    columns = [ranks[ids + first_words] for ids in layout.unpack(keys.view(np.int64))]
-    merged = columns[0]
+    words = encoded.dictionary.sort()
+    ranks = _byte_ranks(encoded.dictionary).astype(np.int32)[encoded.indices]
+    first_words = np.repeat(listed.offsets.to_numpy()[:-1], pc.binary_length(runs["counts"]).to_numpy() // 8)
+    columns = [ranks[values_of(name, np.uint16) + first_words] for name in _id_columns(layout)]
+    keys = columns[0].astype(np.int64)
     for column in columns[1:]:
-        if (int(merged.max()) + 1) * len(words) >= 2**63:
-            merged = np.unique(merged, return_inverse=True)[1]
-        merged = merged * len(words) + column
+        if (int(keys.max()) + 1) * len(words) >= 2**63:
+            keys = np.unique(keys, return_inverse=True)[1]
+        keys = keys * len(words) + column
     # Every run is still ascending in the shared numbering, and the stable sort merges such runs.
-    order = np.argsort(merged, kind="stable")
-    firsts = np.flatnonzero(np.diff(merged[order], prepend=-1))
-    rows, sums = order[firsts], np.add.reduceat(counts.view(np.int64)[order], firsts)
-    is_word = pc.binary_length(words).to_numpy() > 0
-    n_words, is_frequent = sum(is_word[column[rows]] for column in columns), sums >= min_count
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    firsts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    sums, rows = np.add.reduceat(values_of("counts", np.int64)[order], firsts), order[firsts]
+    is_word = (pc.binary_length(words).to_numpy() > 0).view(np.int8)
+    n_words, is_frequent = sum(is_word[column] for column in columns)[rows], sums >= min_count
     padded = pc.binary_join_element_wise(*(words.take(column[rows[is_frequent]]) for column in columns), b" ")
     phrases = pc.replace_substring_regex(padded, " +$", "")
     return pa.table(

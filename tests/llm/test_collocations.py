@@ -125,7 +125,7 @@ def test_the_subtree_of_a_very_common_word_pair_is_dealt_over_all_partitions(spa
     partitions = PrefixPartitions.plan(binary, 3, CRAMPED)
     words = [b"", b"of", b"the", *(word.encode() for word in set(prose(0, 9000).split()))]
     thirds = np.arange(3, len(words))
-    targets = partitions.of([0 * thirds + 1, 0 * thirds + 2, thirds], phrase_counts._hash_words(words))
+    targets = partitions.of(iter([0 * thirds + 1, 0 * thirds + 2, thirds]), phrase_counts._hash_words(words))
     assert partitions.count > 10 and np.bincount(targets).max() < 1.5 * len(thirds) / partitions.count
 
 
