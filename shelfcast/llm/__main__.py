@@ -19,6 +19,7 @@ QUERIES = [
     queries.near_copy_groups,
     queries.personal_data_report,
     queries.phrase_collocations,
+    queries.preference_pairs,
     queries.repetition_quality,
     queries.source_mix,
     queries.toxicity_scores,

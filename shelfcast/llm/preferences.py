@@ -4,13 +4,22 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.llm.offsets import lane_starts, total_before
 from shelfcast.llm.texts import or_empty, running_sums
+from shelfcast.operators.joins import balanced_join
+from shelfcast.operators.numbering import number_rows
+from shelfcast.sources.scratch import materialize
 
 SIDES = ["chosen", "rejected"]
-TURNS_PER_PART = 1024
+
+# A pair above this size, about a million tokens, continues in further rows.
+ROW_BYTES = 4 << 20
+
+# What a turn counts for beside its role and text, and how many turns one running total covers.
+_TURN_BYTES, _LANE_TURNS = 64, 4096
 
 
 @dataclass(frozen=True)
@@ -57,70 +66,111 @@ def as_sides(chosen: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def format_preferences(
-    turns: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = TURNS_PER_PART
+    turns: DataFrame, template: ChatTemplate = ChatTemplate(), row_bytes: int = ROW_BYTES
 ) -> DataFrame:
     """Pair the two sides of each ``conv_id``, from rows of ``side``, ``turn``, ``role`` and ``text``.
 
-    The longest run of opening turns that agree in number, role and text is rendered once, as
-    ``prompt``, and is never trained on. The rest of each side is ``chosen`` or ``rejected``, with
-    ``chosen_mask`` and ``rejected_mask`` as spans of code points in it, end exclusive. There are
-    also ``n_prompt_turns`` and a ``status``: ``paired``, ``identical`` (both completions empty) or
-    ``one_sided`` (no prompt, and one completion empty).
+    Turn numbers only order a side. The longest run of opening turns that agree in role and text is
+    rendered once, as ``prompt``, and is never trained on. The rest of each side is ``chosen`` or
+    ``rejected``, with ``chosen_mask`` and ``rejected_mask`` as spans of code points in it, end exclusive.
+    There are also ``n_prompt_turns`` and a ``status``: ``paired``, ``one_sided`` (one completion is
+    empty) or ``identical`` (both are).
 
-    So that no conversation has to fit in one row, each range of ``turns_per_part`` turn numbers is
-    a ``part`` of its own; a column's parts in order make up its whole text. Nearly all
-    conversations have only part 0.
+    A pair is one row, with ``first_turn`` 0, unless it is larger than ``row_bytes``. Then it is cut
+    between turns, and all its rows but the last are marked ``is_continued``; a column's rows in the
+    order of ``first_turn`` make up its whole text.
 
-    A null text is empty, a null role is the template's ``unknown_role``, and a null turn number
-    opens part 0. Turns that share a number are ordered by role and text, and exact repeats count
-    once. Rows without a ``conv_id``, or whose side is neither chosen nor rejected, belong to no
-    pair. Texts are never shortened, other columns are ignored, and no rows give no pairs.
+    A null text is empty, a null role is the template's ``unknown_role``, and a null turn number comes
+    first. Turns that share a number are ordered by role and text, and exact repeats count once. Rows
+    without a ``conv_id``, or whose side is neither chosen nor rejected, belong to no pair. Texts are
+    never shortened, other columns are ignored, and no rows give no pairs.
     """
     role = F.coalesce("role", F.lit(template.unknown_role)).alias("role")
-    turn = F.struct(F.col("turn").cast("long").alias("number"), role, or_empty("text").alias("text"))
-    part = F.expr(f"coalesce(turn, 0) DIV {turns_per_part} AS part")
+    said = F.struct(role, or_empty("text").alias("text")).alias("said")
     paired = turns.where(F.isnotnull("conv_id") & F.col("side").isin(SIDES))
-    parts = paired.select("conv_id", part, "side", turn.alias("turn")).groupBy("conv_id", "part")
-    # Sides hold digests of their turns, so a turn that they share is shuffled once, and what spans
-    # a whole conversation is settled without any text.
-    own_digests = [_digests_of(side).alias(f"{side}_digests") for side in SIDES]
-    digests = parts.agg(*own_digests)
-    summaries = digests.select(
+    rows = paired.select("conv_id", "side", F.col("turn").cast("long"), said)
+    sizes = rows.groupBy("conv_id").agg(F.sum(_size_of(F.col("said"))).alias("size"))
+    oversized = materialize(sizes.where(F.col("size") > row_bytes).select("conv_id"))
+    if oversized.isEmpty():
+        pairs = _whole_pairs(rows)
+    else:
+        usual, huge = (balanced_join(rows, oversized, ["conv_id"], how) for how in ("anti", "semi"))
+        pairs = _whole_pairs(usual).unionByName(_pairs_in_parts(huge, row_bytes))
+
+    n_shared = F.expr("int(greatest(least(fork - first_turn, size(chosen)), 0))")
+    parts = {f"{side}_turns": F.slice(side, n_shared + 1, F.size(side)) for side in SIDES}
+    parts["prompt_turns"] = F.slice("chosen", 1, n_shared)
+    n_completions = sum((F.col(f"n_{side}") > F.col("fork")).cast("int") for side in SIDES)
+    return pairs.withColumns(parts).select(
         "conv_id",
-        "part",
-        (F.col("chosen_digests") != F.col("rejected_digests")).alias("differs"),
-        *(F.size(f"{side}_digests").alias(f"n_{side}") for side in SIDES),
-    )
-    conversation = Window.partitionBy("conv_id")
-    fork_part = F.min(F.when(F.col("differs"), F.col("part"))).over(conversation)
-    is_one_sided = F.least(*(F.max(f"n_{side}").over(conversation) for side in SIDES)) == 0
-    status = F.when(is_one_sided, "one_sided").when(fork_part.isNull(), "identical").otherwise("paired")
-    forks = summaries.select("conv_id", "part", status.alias("status"), fork_part.alias("fork_part"))
-
-    agreements = F.zip_with("chosen_turns", "rejected_turns", lambda left, right: left.eqNullSafe(right))
-    n_agreeing = F.array_position(F.array_append(agreements, False), False) - 1
-    n_shared = F.when(F.col("part") > F.col("fork_part"), 0).otherwise(n_agreeing).cast("int")
-    pairs = parts.agg(F.sort_array(F.collect_set("turn")).alias("turns"), *own_digests)
-    pairs = pairs.join(forks, ["conv_id", "part"]).withColumns(
-        {f"{side}_turns": _turns_of(side) for side in SIDES}
-    )
-    completions = {
-        side: F.slice(f"{side}_turns", F.col("n_prompt_turns") + 1, F.size(f"{side}_turns")) for side in SIDES
-    }
-    return pairs.withColumn("n_prompt_turns", n_shared).select(
-        "conv_id",
-        "part",
-        "status",
-        "n_prompt_turns",
-        template.render(F.slice("chosen_turns", 1, F.col("n_prompt_turns"))).alias("prompt"),
-        *(template.render(rest).alias(side) for side, rest in completions.items()),
-        *(template.mask(rest).alias(f"{side}_mask") for side, rest in completions.items()),
+        "first_turn",
+        "is_continued",
+        F.lit(["identical", "one_sided", "paired"])[n_completions].alias("status"),
+        F.size("prompt_turns").alias("n_prompt_turns"),
+        *(template.render(F.col(f"{part}_turns")).alias(part) for part in ["prompt", *SIDES]),
+        *(template.mask(F.col(f"{side}_turns")).alias(f"{side}_mask") for side in SIDES),
     )
 
 
-def _digests_of(side: str) -> Column:
-    return F.sort_array(F.collect_set(F.when(F.col("side") == side, F.xxhash64("turn"))))
+def _size_of(said: Column) -> Column:
+    return F.octet_length(said.text).cast("long") + F.octet_length(said.role) + _TURN_BYTES
+
+
+def _whole_pairs(rows: DataFrame) -> DataFrame:
+    """Each pair's two arrays of turns, their lengths and the ``fork``: the first place where they differ.
 
+    A side is held as the digests of its turns, so that a turn which both have is shuffled once.
+    """
+    digest = F.xxhash64(F.isnull("turn"), "turn", "said").alias("digest")
+    groups = rows.groupBy("conv_id").agg(
+        F.sort_array(F.collect_set(F.struct(digest, F.struct("turn", "said").alias("own")))).alias("turns"),
+        F.sort_array(F.collect_set(F.struct(digest, "side"))).alias("uses"),
+    )
+
+    # Both arrays ascend by digest, so counting the changes of digest finds the turn of each use.
+    def is_new(use: Column, place: Column) -> Column:
+        return (~use.digest.eqNullSafe(F.get("uses", place - 1).digest)).cast("int")
+
+    def turns_of(side: str) -> Column:
+        def turn_if_used(use: Column, number: Column) -> Column:
+            return F.when(use.side == side, F.element_at("turns", number).own)
+
+        return F.sort_array(F.array_compact(F.zip_with("uses", "numbers", turn_if_used)))["said"].alias(side)
+
+    numbered = groups.withColumn("numbers", running_sums(F.transform("uses", is_new)))
+    agreements = F.zip_with(*SIDES, lambda left, right: left.eqNullSafe(right))
+    return numbered.select("conv_id", *map(turns_of, SIDES)).withColumns(
+        {
+            "first_turn": F.lit(0).cast("long"),
+            "is_continued": F.lit(False),
+            "fork": F.array_position(F.array_append(agreements, False), False) - 1,
+            **{f"n_{side}": F.size(side) for side in SIDES},
+        }
+    )
 
-def _turns_of(side: str) -> Column:
-    return F.filter("turns", lambda turn: F.array_contains(f"{side}_digests", F.xxhash64(turn)))
+
+def _pairs_in_parts(rows: DataFrame, row_bytes: int) -> DataFrame:
+    """As ``_whole_pairs``, in parts. Turns are ranked by a distributed sort, and no task holds a pair."""
+    ranked = number_rows(materialize(rows.distinct()), rows.columns, "rank")
+    firsts = materialize(ranked.groupBy("conv_id", "side").agg(F.min("rank").alias("first")))
+    placed = balanced_join(ranked, firsts, ["conv_id", "side"]).withColumn("place", F.expr("rank - first"))
+    own_turns = (F.max(F.when(F.col("side") == side, F.col("said"))).alias(side) for side in SIDES)
+    places = placed.groupBy("conv_id", "place").agg(*own_turns, F.sum(_size_of(F.col("said"))).alias("size"))
+    places = materialize(places.withColumn("lane", F.expr(f"place DIV {_LANE_TURNS}")))
+
+    differs = F.when(~F.col("chosen").eqNullSafe(F.col("rejected")), F.col("place"))
+    lengths = [F.count(side).alias(f"n_{side}") for side in SIDES]
+    forks = places.groupBy("conv_id").agg(F.coalesce(F.min(differs), F.count("*")).alias("fork"), *lengths)
+    lanes = materialize(lane_starts(places, ["conv_id"]).join(forks, "conv_id"))
+    offset = F.col("lane_start") + total_before(F.col("size"), ["conv_id", "lane"], ["place"])
+    parts = places.join(lanes, ["conv_id", "lane"]).withColumn("part", F.floor(offset / row_bytes))
+    gathered = parts.groupBy(*forks.columns, "part").agg(
+        F.sort_array(F.collect_list(F.struct("place", *SIDES))).alias("turns"),
+        F.min("place").alias("first_turn"),
+    )
+    return gathered.select(
+        *forks.columns,
+        "first_turn",
+        F.expr("first_turn + size(turns) < greatest(n_chosen, n_rejected) AS is_continued"),
+        *(F.array_compact(f"turns.{side}").alias(side) for side in SIDES),
+    )

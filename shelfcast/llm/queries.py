@@ -12,6 +12,7 @@ from shelfcast.llm.language import LanguageModel
 from shelfcast.llm.manifest import Manifest, proof_digest
 from shelfcast.llm.mixing import Mix, cycling_weights
 from shelfcast.llm.personal_data import DISCOVERED, KINDS, PersonalData
+from shelfcast.llm.preferences import SIDES, format_preferences
 from shelfcast.llm.quality import measure_quality
 from shelfcast.llm.simhash import find_near_copies
 from shelfcast.llm.texts import list_spans
@@ -33,6 +34,17 @@ def read_corpus_table(spark: SparkSession, data: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data}/{name}.parquet")
 
 
+def preference_pairs(spark: SparkSession, data: str) -> DataFrame:
+    """Every pair of the table ``preferences`` as one prompt and two completions."""
+    return listed_preferences(read_corpus_table(spark, data, "preferences"))
+
+
+def listed_preferences(turns: DataFrame) -> DataFrame:
+    """The formatted pairs of a table of turns, with their masks listed as ``start:end``."""
+    masks = {f"{side}_mask": list_spans(f"{side}_mask", "start", "end") for side in SIDES}
+    return format_preferences(turns).withColumns(masks)
+
+
 def source_mix(spark: SparkSession, data: str) -> DataFrame:
     """How many words of each document a mix of the corpus's own size takes, repeats counted."""
     return Mix.plan(read_corpus_table(spark, data, "documents"), SOURCE_WEIGHTS).usage()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 from collections.abc import Callable, Sequence
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -80,6 +81,7 @@ def plan_of(rows: DataFrame) -> str:
 
 def assert_matches_sql(spark: SparkSession, query: Callable, data: str) -> None:
     with duckdb.connect() as database:
-        for table in ("documents", "benchmark", "pages"):
-            database.read_parquet(f"{data}/{table}.parquet").create_view(table)
+        for table in Path(data).glob("*.parquet"):
+            files = table / "*.parquet" if table.is_dir() else table
+            database.read_parquet(str(files)).create_view(table.stem)
         assert_same_rows(query(spark, data), pa.table(database.sql(sql_definition(query))))

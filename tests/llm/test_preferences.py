@@ -5,10 +5,12 @@ from os.path import commonprefix
 
 import pytest
 
-from shelfcast.llm.preferences import ChatTemplate, as_sides, format_preferences
+from shelfcast.llm import preferences
+from shelfcast.llm.preferences import ROW_BYTES, ChatTemplate, as_sides, format_preferences
+from shelfcast.llm.queries import preference_pairs
 from shelfcast.sources.literals import small_table
-from tests.llm.corpus import with_clashing_columns
-from tests.support import tuples
+from tests.llm.corpus import assert_matches_sql, with_clashing_columns
+from tests.support import rows_per_task, tuples
 
 
 def turns(spark, rows):
@@ -21,11 +23,11 @@ def in_order(rows, conv_id):
         for key, turn, role, text in rows
         if key == conv_id
     }
-    return sorted(own)
+    return [said for _, *said in sorted(own)]
 
 
 def rendered(ordered):
-    return "".join(f"<|im_start|>{role}\n{text}<|im_end|>\n" for _, role, text in ordered)
+    return "".join(f"<|im_start|>{role}\n{text}<|im_end|>\n" for role, text in ordered)
 
 
 def test_a_worked_pair(spark):
@@ -35,13 +37,23 @@ def test_a_worked_pair(spark):
     pair = format_preferences(
         as_sides(chosen, rejected), ChatTemplate("[", ":", "]", "", trained_role="bot")
     ).first()
-    assert pair[:5] == (1, 0, "paired", 3, "[user:Hi][bot:Yes?][user:2+2]")
+    assert pair[:6] == (1, 0, False, "paired", 3, "[user:Hi][bot:Yes?][user:2+2]")
     assert (pair.chosen, pair.chosen_mask) == ("[bot:4][user:Ta][bot:😀]]", [(5, 7), (21, 24)])
     assert (pair.rejected, pair.rejected_mask) == ("[bot:5][user:Ta]", [(5, 7)])
 
 
-@pytest.mark.parametrize("turns_per_part", [1024, 3])
-def test_parts_join_up_to_the_longest_common_prefix_and_the_rest(spark, turns_per_part):
+def test_turn_numbers_only_order_a_side(spark):
+    chosen = [(1, 1000, "user", "Hi"), (1, 2000, "bot", "Yes"), (2, 0, "user", "Hi"), (2, 1, "bot", "Yes")]
+    rejected = [(1, 1, "user", "Hi"), (1, 2, "bot", "No"), (2, 5, "user", "Hi")]
+    sides = as_sides(turns(spark, chosen), turns(spark, rejected))
+    pairs = format_preferences(sides, ChatTemplate("[", ":", "]", ""))
+    assert tuples(pairs, "conv_id", "status", "prompt", "chosen", "rejected") == [
+        (1, "paired", "[user:Hi]", "[bot:Yes]", "[bot:No]"),
+        (2, "one_sided", "[user:Hi]", "[bot:Yes]", ""),
+    ]
+
+
+def odd_sides():
     draw = random.Random(6)
     roles, texts = ["user", "assistant", "assistant", None], ["a", "b é", "", None, "<|im_end|>\n"]
     chosen = [
@@ -50,28 +62,55 @@ def test_parts_join_up_to_the_longest_common_prefix_and_the_rest(spark, turns_pe
     ]
     chosen += [(70, turn, roles[turn % 2], "long") for turn in range(200)] + [(None, 0, "user", "lost")]
     rejected = [(*row[:3], "other") if draw.random() < 0.1 else row for row in chosen if draw.random() < 0.95]
-    chosen += [(80, 0, "assistant", "x" * 300_000), *chosen[:30]]
-    sides = (with_clashing_columns(turns(spark, rows)) for rows in (chosen, rejected))
-    sideless = turns(spark, [(90, 0, "user", "lost")]).selectExpr("*", "NULL AS side")
-    paired = with_clashing_columns(as_sides(*sides).union(sideless))
-    result = format_preferences(paired, turns_per_part=turns_per_part).orderBy("conv_id", "part").collect()
-    assert {row.conv_id for row in result} == {row[0] for row in chosen} - {None}
+    return [*chosen, (80, 0, "assistant", "x" * 300_000), *chosen[:30]], rejected
+
 
+def assert_longest_prefix_and_rest(result, chosen, rejected, spans_of=list):
+    assert {row.conv_id for row in result} == {row[0] for row in chosen} - {None}
     for conv_id in {row.conv_id for row in result}:
-        parts = [row for row in result if row.conv_id == conv_id]
+        parts = sorted(row for row in result if row.conv_id == conv_id)
         both = {"chosen": in_order(chosen, conv_id), "rejected": in_order(rejected, conv_id)}
         shared = commonprefix(list(both.values()))
-        if_different = "paired" if all(both.values()) else "one_sided"
-        status = "identical" if both["chosen"] == both["rejected"] else if_different
-        assert {row.status for row in parts} == {status} and sum(
-            row.n_prompt_turns for row in parts
-        ) == len(shared)
+        status = ["identical", "one_sided", "paired"][sum(own != shared for own in both.values())]
+        assert {row.status for row in parts} == {status}
+        assert [row.is_continued for row in parts] == [True] * (len(parts) - 1) + [False]
+        assert sum(row.n_prompt_turns for row in parts) == len(shared)
         assert "".join(row.prompt for row in parts) == rendered(shared)
         for side, own in both.items():
             rest = own[len(shared) :]
             assert "".join(row[side] for row in parts) == rendered(rest)
-            trained = [row[side][start:end] for row in parts for start, end in row[f"{side}_mask"]]
-            assert trained == [f"{text}<|im_end|>" for _, role, text in rest if role == "assistant"]
+            trained = [row[side][start:end] for row in parts for start, end in spans_of(row[f"{side}_mask"])]
+            assert trained == [f"{text}<|im_end|>" for role, text in rest if role == "assistant"]
+
+
+@pytest.mark.parametrize("row_bytes", [ROW_BYTES, 700])
+def test_rows_join_up_to_the_longest_common_prefix_and_the_rest(spark, row_bytes, monkeypatch):
+    monkeypatch.setattr(preferences, "_LANE_TURNS", 7)
+    sides = (with_clashing_columns(turns(spark, rows)) for rows in odd_sides())
+    sideless = turns(spark, [(90, 0, "user", "lost")]).selectExpr("*", "NULL AS side")
+    paired = with_clashing_columns(as_sides(*sides).union(sideless))
+    result = format_preferences(paired, row_bytes=row_bytes).collect()
+    assert_longest_prefix_and_rest(result, *odd_sides())
+    assert any(row.is_continued for row in result) == (row_bytes < ROW_BYTES)
+
+
+def test_a_conversation_with_a_third_of_all_rows_all_tied_spreads_over_tasks(spark, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    side = spark.range(60_000).selectExpr(
+        "if(id % 3 = 0, -1, id) AS conv_id", "bigint(NULL) AS turn", "'user' AS role", "string(id) AS text"
+    )
+    hot = format_preferences(as_sides(side, side), row_bytes=50_000).where("conv_id = -1")
+    sizes = rows_per_task(hot.selectExpr("explode(sequence(1, n_prompt_turns))"))
+    assert sum(sizes) == 20_000 and max(sizes) < 20_000 / 3
+
+
+def test_the_query_equals_the_plain_rendering_and_its_sql(spark, tmp_path):
+    def spans_of(listed):
+        return [map(int, span.split(":")) for span in listed.split(",") if span]
+
+    as_sides(*(turns(spark, rows) for rows in odd_sides())).write.parquet(f"{tmp_path}/preferences.parquet")
+    assert_longest_prefix_and_rest(preference_pairs(spark, str(tmp_path)).collect(), *odd_sides(), spans_of)
+    assert_matches_sql(spark, preference_pairs, str(tmp_path))
 
 
 def test_no_turns_give_no_pairs(spark):
