@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import base64
+import heapq
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 import tiktoken
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +29,8 @@ PIECE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # The bytes with which a white-space character can begin in UTF-8.
 _MAY_OPEN_BLANK = byte_class(bytes(range(0x21)) + b"\xc2\xe1\xe2\xe3")
 
-MAX_RUN_BYTES = 1 << 16
+# The encoding library can run out of stack or time on a longer word, so that is encoded piece by piece.
+_LONG_WORD_BYTES = 1 << 14
 _SLICE_BYTES = 6 << 20
 
 
@@ -60,7 +64,7 @@ class Tokenizer:
         """The ids of a text and then ``end_of_text``, as the bytes of an array of ``dtype``.
 
         A null text is empty, invalid UTF-8 becomes U+FFFD, and special-token strings are ordinary
-        text. A run of over 64 KiB without a word break is encoded in parts, which decode the same.
+        text. The ids are those of the whole text, however long it or any of its words is.
         """
         shared, end_of_text, dtype = spark.sparkContext.broadcast(self.ranks), self.end_of_text, self.dtype
 
@@ -83,7 +87,7 @@ class _Encoder:
         self._bpe = tiktoken.Encoding(
             "corpus", pat_str=PIECE_PATTERN, mergeable_ranks=ranks, special_tokens={}
         )
-        self._end_of_text, self._dtype = end_of_text, dtype
+        self._ranks, self._end_of_text, self._dtype = ranks, end_of_text, dtype
         self._token_sizes = np.zeros(end_of_text, np.int64)
         self._token_sizes[list(ranks.values())] = list(map(len, ranks))
 
@@ -100,13 +104,47 @@ class _Encoder:
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """The ids of each word. Words that open at a word break are encoded with those before them."""
         data, offsets = flat_bytes(words)
-        follows_on = np.isin(offsets[:-1], _word_breaks(data)) & (np.diff(offsets) > 1)
-        runs = binary_array(data, offsets[np.append(~follows_on | (offsets[:-1] == 0), True)])
-        encoded = map(self._bpe.encode_ordinary, runs.cast(pa.large_string()).to_pylist())
-        ids = pc.list_flatten(pa.array(list(encoded), pa.large_list(pa.from_numpy_dtype(self._dtype))))
+        starts, is_long = offsets[:-1], np.diff(offsets) > _LONG_WORD_BYTES
+        follows_on = np.isin(starts, _word_breaks(data)) & (np.diff(offsets) > 1) & (starts > 0)
+        opens_run = ~follows_on | is_long | np.roll(is_long, 1)
+        runs = binary_array(data, offsets[np.append(opens_run, True)]).cast(pa.large_string())
+        encoded = [
+            self._encode_long_word(run) if alone else self._bpe.encode_ordinary(run)
+            for run, alone in zip(runs.to_pylist(), is_long[opens_run])
+        ]
+        ids = pc.list_flatten(pa.array(encoded, pa.large_list(pa.from_numpy_dtype(self._dtype))))
         first_ids = np.searchsorted(offsets_of(self._token_sizes[ids.to_numpy()]), offsets)
         return pa.LargeListArray.from_arrays(first_ids, ids)
 
+    def _encode_long_word(self, word: str) -> list[int]:
+        @cache
+        def encode_piece(piece: str) -> list[int]:
+            is_long = len(piece) > _LONG_WORD_BYTES
+            return _merge_bytes(piece.encode(), self._ranks) if is_long else self._bpe.encode_ordinary(piece)
+
+        return [token for piece in regex.finditer(PIECE_PATTERN, word) for token in encode_piece(piece[0])]
+
+
+def _merge_bytes(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """Byte-pair encoding in n log n steps: the neighbours with the lowest rank merge, leftmost first."""
+    size, waiting = len(piece), []
+    # For the token that starts at a byte: where it ends, or 0 if none starts there, and the one before it.
+    ends, previous = list(range(1, size + 1)), list(range(-1, size))
+
+    def offer(start: int) -> None:
+        if start >= 0 and ends[start] < size and (pair := piece[start : ends[ends[start]]]) in ranks:
+            heapq.heappush(waiting, (ranks[pair], start, start + len(pair)))
+
+    for start in range(size):
+        offer(start)
+    while waiting:
+        _, start, end = heapq.heappop(waiting)
+        if 0 < (middle := ends[start]) < size and ends[middle] == end:
+            ends[start], ends[middle], previous[end] = end, 0, start
+            offer(previous[start])
+            offer(start)
+    return [ranks[piece[start:end]] for start, end in enumerate(ends) if end]
+
 
 def _word_breaks(data: np.ndarray) -> np.ndarray:
     """The spaces that are surely followed by something other than white space."""
@@ -117,9 +155,4 @@ def _word_breaks(data: np.ndarray) -> np.ndarray:
 def _word_cuts(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[text_offsets] = is_cut[_word_breaks(data)] = True
-    cuts = np.flatnonzero(is_cut)
-    for run in np.flatnonzero(np.diff(cuts) > MAX_RUN_BYTES):
-        for place in range(cuts[run] + MAX_RUN_BYTES, cuts[run + 1], MAX_RUN_BYTES):
-            opens_character = (data[place - 3 : place + 1] & 0xC0) != 0x80
-            is_cut[place - 3 + opens_character.argmax()] = True
     return np.flatnonzero(is_cut)

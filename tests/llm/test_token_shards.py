@@ -59,7 +59,9 @@ def test_feistel_depends_on_the_key_alone_and_scatters_neighbours():
     assert feistel(np.array([10**15 - 1]), 10**15, "one")[0] < 10**15
 
 
-def test_ids_equal_those_of_encoding_each_text_whole(spark, tokenizer):
+@pytest.mark.parametrize("long_word_bytes", [1 << 14, 2])
+def test_ids_equal_those_of_encoding_each_text_whole(spark, tokenizer, monkeypatch, long_word_bytes):
+    monkeypatch.setattr("shelfcast.llm.tokenizer._LONG_WORD_BYTES", long_word_bytes)
     draw = random.Random(3)
     pieces = [
         " ",
@@ -81,7 +83,8 @@ def test_ids_equal_those_of_encoding_each_text_whole(spark, tokenizer):
         "\x1c",
         ".",
     ]
-    texts = odd_texts()[:7] + ["".join(draw.choices(pieces, k=size % 30)) for size in range(3000)]
+    texts = odd_texts() + ["".join(draw.choices(pieces, k=size % 30)) for size in range(3000)]
+    texts += ["information\n" * 20_000, prose(5, 15_000).replace(" ", ""), "東京。" * 30_000]
     encoded = documents(spark, texts).coalesce(2).select("doc_id", tokenizer.encode(spark, "text"))
     expected = plain_encoding(tokenizer).encode_ordinary_batch([text or "" for text in texts])
     assert [
@@ -100,6 +103,8 @@ def test_odd_and_repeated_documents_make_an_exact_round_trip(spark, tokenizer, t
     shards = [path.read_bytes() for path in sorted((tmp_path / "out put").glob("*.bin"))]
     assert len(shards) > 3 and {len(shard) for shard in shards[:-1]} == {500 * 128}
     assert all(zlib.crc32(shards[row.shard][row.byte_offset :][:128]) == row.crc32 for row in index)
+    slots = feistel(np.arange(len(index)), len(index), SMALL_SHARDS.key)
+    assert all(row.slot == slots[row.sequence] for row in index)
     assert sum(row.n_tokens < 64 for row in index) <= 1
     assert {doc_id for row in index for doc_id in row.doc_ids} == {None, *range(10)}
     resumed = read_sequences(str(tmp_path / "out put"), first_slot=777)
