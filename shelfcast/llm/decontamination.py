@@ -1,30 +1,31 @@
 """Benchmark decontamination: test phrases searched in an FM-index of each training shard.
 
 A task cuts its documents into shards, indexes each and searches it for every window of the
-benchmark, so the corpus is scanned without a shuffle. The benchmark is broadcast in blocks of
-bounded size; one that needs several blocks costs a scan per block and one join.
+benchmark, so the corpus is scanned once and never shuffled. The benchmark is cut into blocks of bounded
+size. One is broadcast, and any others lie in shared files that are streamed past each index.
 
 Words are runs of ASCII letters, digits and non-ASCII characters, with A to Z lower-cased.
 """
 
 from __future__ import annotations
 
+import pickle
 import string
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyarrow.fs import FileSystem
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import Words, byte_class, map_slices, offsets_of, ranges
 from shelfcast.llm.fm_index import FmIndex
 from shelfcast.llm.offsets import bounded_blocks
-from shelfcast.llm.texts import computed_once, replace_spans, running_maxima
-from shelfcast.sources.scratch import materialize
+from shelfcast.llm.texts import replace_spans
+from shelfcast.sources.scratch import scratch_folder
 
 _IS_WORD_BYTE = byte_class((string.ascii_lowercase + string.digits).encode() + bytes(range(128, 256)))
 
@@ -88,57 +89,28 @@ def cut_contamination(
 
 def _search(docs: DataFrame, benchmark: DataFrame, settings: Decontamination) -> DataFrame:
     """Each document as the struct ``row``, beside its ``n_words``, ``item_ids`` and ``spans``."""
-    items = benchmark.select(F.col("item_id").cast("string"), "text")
-    identity = F.struct("row.doc_id", F.xxhash64("row.text").alias("digest")).alias("identity")
-    earlier = []
+    spark, items = docs.sparkSession, benchmark.select(F.col("item_id").cast("string"), "text")
+    folder, stored = scratch_folder(spark), []
     for block, is_last in bounded_blocks(items, settings.benchmark_block_bytes):
-        findings = _findings(docs.sparkSession, block, settings).alias("findings")
-        found = docs.select(F.struct("*").alias("row"), findings).select("row", "findings.*")
+        fields = _Windows.fields_of(block, settings.window_words)
         if not is_last:
-            hits = found.where(F.size("spans") > 0)
-            earlier.append(materialize(hits.select(identity, "item_ids", "spans")))
-    if not earlier:
-        return found
+            (path := folder / f"block-{len(stored)}").write_bytes(pickle.dumps(fields))
+            stored.append(path.uri)
+    last_block = spark.sparkContext.broadcast(fields)
 
-    gathered = [F.flatten(F.collect_set(name)).alias(f"more_{name}") for name in ("item_ids", "spans")]
-    more = reduce(DataFrame.union, earlier).groupBy("identity").agg(*gathered)
-
-    def of_all_blocks(name: str) -> Column:
-        return F.sort_array(F.coalesce(F.concat(name, f"more_{name}"), name))
-
-    item_ids, spans = F.array_distinct(of_all_blocks("item_ids")), _merge_sorted(of_all_blocks("spans"))
-    joined = found.select("*", identity).join(more, "identity", "left")
-    return joined.select("row", "n_words", item_ids.alias("item_ids"), spans.alias("spans"))
-
-
-def _merge_sorted(spans: Column) -> Column:
-    """Merge the spans that overlap or touch, in an array that is ordered by their first words."""
-
-    def merge(spans: Column, end_words: Column, ends: Column) -> Column:
-        def if_opening(span: Column, place: Column) -> Column:
-            return F.when((place == 0) | (span.first_word > F.get(end_words, place - 1)), place)
-
-        firsts = F.array_compact(F.transform(spans, if_opening))
-        stops = F.slice(F.array_append(firsts, F.size(spans)), 2, F.size(spans))
-
-        def merged(first: Column, stop: Column) -> Column:
-            return spans[first].withField("end_word", end_words[stop - 1]).withField("end", ends[stop - 1])
-
-        return F.zip_with(firsts, stops, merged)
-
-    return computed_once(merge, spans, running_maxima(spans["end_word"]), running_maxima(spans["end"]))
-
-
-def _findings(spark: SparkSession, items: pa.Table, settings: Decontamination) -> Column:
-    shared = spark.sparkContext.broadcast(_Windows.fields_of(items, settings.window_words))
+    def blocks() -> Iterator[_Windows]:
+        for files, name in map(FileSystem.from_uri, stored):
+            with files.open_input_stream(name) as file:
+                yield _Windows(**pickle.loads(file.read()))
+        yield _Windows(**last_block.value)
 
     @F.arrow_udf(f"n_words long, item_ids array<string>, spans {_SPANS}")
     def search_shards(texts: pa.Array) -> pa.Array:
-        windows = _Windows(**shared.value)
-        return map_slices(lambda shard: _search_shard(shard, windows, settings), texts, settings.shard_bytes)
+        return map_slices(lambda shard: _search_shard(shard, blocks(), settings), texts, settings.shard_bytes)
 
     # The result is repeatable; the mark keeps a later filter from running the search a second time.
-    return search_shards.asNondeterministic()("text")
+    findings = search_shards.asNondeterministic()("text").alias("findings")
+    return docs.select(F.struct("*").alias("row"), findings).select("row", "findings.*")
 
 
 @dataclass(frozen=True)
@@ -187,27 +159,31 @@ class _Windows:
                 yield symbols[self.starts[batch, None] + np.arange(length)], self.items[batch]
 
 
-def _search_shard(texts: pa.Array, windows: _Windows, settings: Decontamination) -> pa.Array:
+def _search_shard(texts: pa.Array, blocks: Iterable[_Windows], settings: Decontamination) -> pa.Array:
     words = Words.split(pc.ascii_lower(texts), _IS_WORD_BYTE)
     numbers, vocabulary = words.encode()
     symbols = np.insert(numbers + _DOCUMENT_END + 1, words.first_words[1:], _DOCUMENT_END)
     document_ends = words.first_words[1:] + np.arange(len(texts))
     index = FmIndex(symbols, settings.sample_every)
 
-    depth, sightings = np.zeros(len(numbers) + 1, np.int32), np.empty(0, np.int64)
-    for phrases, items in windows.phrases(vocabulary):
-        occurring, first_suffixes, counts = index.search(phrases)
-        # Equal windows have the same suffixes, which are located once.
-        first_suffixes, firsts, kinds = np.unique(first_suffixes, return_index=True, return_inverse=True)
-        positions = index.locate(first_suffixes, counts[firsts])
-        documents = np.searchsorted(document_ends, positions)
-        depth[positions - documents] += 1
-        depth[positions - documents + phrases.shape[1]] -= 1
-        sightings = np.union1d(sightings, _sightings(documents, counts[firsts], kinds, items[occurring]))
-
-    documents, items = _unpaired(sightings)
-    is_listed = windows.item_ids.take(items).is_valid().to_numpy(zero_copy_only=False)
-    item_ids = _per_document(windows.item_ids.take(items[is_listed]), documents[is_listed], len(texts))
+    depth, seen = np.zeros(len(numbers) + 1, np.int32), []
+    for windows in blocks:
+        sightings = np.empty(0, np.int64)
+        for phrases, items in windows.phrases(vocabulary):
+            occurring, first_suffixes, counts = index.search(phrases)
+            # Equal windows have the same suffixes, which are located once.
+            first_suffixes, firsts, kinds = np.unique(first_suffixes, return_index=True, return_inverse=True)
+            positions = index.locate(first_suffixes, counts[firsts])
+            documents = np.searchsorted(document_ends, positions)
+            depth[positions - documents] += 1
+            depth[positions - documents + phrases.shape[1]] -= 1
+            sightings = np.union1d(sightings, _sightings(documents, counts[firsts], kinds, items[occurring]))
+        documents, items = _unpaired(sightings)
+        seen.append(pa.table({"document": documents, "item_id": windows.item_ids.take(items)}))
+
+    listed = pa.concat_tables(seen).drop_null().group_by(["document", "item_id"], use_threads=False)
+    documents, items = listed.aggregate([]).sort_by([("document", "ascending"), ("item_id", "ascending")])
+    item_ids = _per_document(items.combine_chunks(), documents.to_numpy(), len(texts))
     spans = _spans(words, np.cumsum(depth[:-1]) > 0)
     return pa.StructArray.from_arrays([words.counts, item_ids, spans], ["n_words", "item_ids", "spans"])
 

@@ -1,7 +1,9 @@
 """The FM-index and decontamination against scanning every position."""
 
+import hashlib
 import random
 import re
+from collections import defaultdict
 from itertools import groupby
 
 import numpy as np
@@ -16,7 +18,15 @@ from shelfcast.llm.decontamination import (
 from shelfcast.llm.fm_index import FmIndex, suffix_array
 from shelfcast.llm.queries import contamination_report
 from shelfcast.sources.literals import small_table
-from tests.llm.corpus import assert_matches_sql, documents, odd_texts, plan_of, prose, with_clashing_columns
+from tests.llm.corpus import (
+    assert_matches_sql,
+    documents,
+    odd_texts,
+    plan_of,
+    prose,
+    read_rows,
+    with_clashing_columns,
+)
 from tests.support import tuples
 
 
@@ -30,11 +40,14 @@ def scanned_directly(text, items, window_words):
 
     matches, hit, item_ids = split(text), set(), set()
     words = [match[0] for match in matches]
+    places = defaultdict(list)
+    for place, word in enumerate(words):
+        places[word].append(place)
     for item_id, item_text in items:
         item = [match[0] for match in split(item_text)]
         size = min(window_words, len(item))
         windows = {tuple(item[start : start + size]) for start in range(len(item) - size + 1) if size}
-        for start in range(len(words)):
+        for start in {start for window in windows for start in places[window[0]]}:
             if tuple(words[start : start + size]) in windows:
                 hit.update(range(start, start + size))
                 item_ids.add(item_id)
@@ -86,11 +99,15 @@ def test_a_window_never_runs_from_one_document_into_the_next(spark):
     assert tuples(find_contamination(docs, benchmark(spark, [(1, "half second")])), "n_hit") == [(0,), (0,)]
 
 
-def test_dropping_and_cutting_leave_everything_else_alone(spark):
+@pytest.mark.parametrize("settings", [Decontamination(), Decontamination(benchmark_block_bytes=100)])
+def test_dropping_and_cutting_take_one_scan_and_leave_everything_else_alone(spark, settings):
     texts = ["Café: Secret answer! Kept, secret ANSWER", "clean", "clean", None, "secret answer"]
     docs = with_clashing_columns(documents(spark, texts, ids=[1, 1, 1, 2, None]))
-    items = with_clashing_columns(benchmark(spark, [(1, "secret answer")]))
-    kept, cut = drop_contaminated(docs, items), cut_contamination(docs, items)
+    others = [(seed, prose(seed, 12)) for seed in range(2, 9)]
+    items = with_clashing_columns(benchmark(spark, [(1, "secret answer"), *others]))
+    # A table that cannot be read shows that nothing scans the corpus before the result is asked for.
+    drop_contaminated(spark.range(9).selectExpr("id", "string(raise_error('read')) AS text"), items, settings)
+    kept, cut = drop_contaminated(docs, items, settings), cut_contamination(docs, items, settings)
     assert tuples(kept) == tuples(docs.where("text IS NULL OR text = 'clean'"))
     assert plan_of(kept).count("ArrowEvalPython") == 1 and "Exchange" not in plan_of(kept)
     assert tuples(cut, "text") == [(None,), ("",), ("Café: ! Kept, ",), ("clean",), ("clean",)]
@@ -102,5 +119,12 @@ def test_empty_tables(spark):
     assert tuples(find_contamination(documents(spark, ["a b"]), benchmark(spark, []))) == [(0, 2, 0, [], [])]
 
 
-def test_the_query_matches_its_sql(spark, sample):
+def test_the_query_equals_a_direct_scan_and_its_sql(spark, sample):
+    items = [(row["item_id"], row["text"]) for row in read_rows(sample, "benchmark")]
+    found = {row.doc_id: row for row in contamination_report(spark, sample).collect()}
+    for row in read_rows(sample, "documents"):
+        n_words, n_hit, item_ids, _ = scanned_directly(row["text"], items, 10)
+        digest = hashlib.sha256(",".join(item_ids).encode()).hexdigest()
+        assert found.pop(row["doc_id"])[1:6] == (n_words, n_hit, len(item_ids), digest, n_hit > 0)
+    assert not found
     assert_matches_sql(spark, contamination_report, sample)
