@@ -2,11 +2,11 @@
 
 The seeds are emails, IP addresses, card numbers and phone numbers that pass their format checks,
 access keys in a published format, and values that a text itself labels, as in ``password=...``.
-The words around each mention form lexical patterns, and patterns and values form a graph. A
-pattern is as confident as the distinct values that it stands beside, and a value as confident as
-its best pattern. Repeating both steps spreads confidence from the seeds to identifiers that no
-format describes. Words such as "and" stand beside everything, so a pattern takes part only if it
-meets more values than the frequency of its words explains.
+The words around each mention and the shape of its value are patterns, and patterns and values form a
+graph. A pattern is as confident as the distinct values that it stands beside, and a value as confident
+as its best pattern. Repeating both steps until nothing changes spreads confidence from the seeds to
+identifiers that no format describes. Words such as "and" stand beside everything, so a pattern takes part
+only if it meets more values than the frequency of its words explains.
 
 The corpus is scanned twice, for mentions and for word frequencies. Finding shuffles no text.
 """
@@ -14,8 +14,10 @@ The corpus is scanned twice, for mentions and for word frequencies. Finding shuf
 from __future__ import annotations
 
 import math
+import string
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import count, islice
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -43,8 +45,9 @@ KEY_FORMATS = (
 
 # Confidences are whole thousandths, so their sums do not depend on the order of the rows.
 _CERTAIN = 1000
-_CONTEXT_CHARS = 60
 _WORD, _WORD_OR_STOP = r"\p{L}+", r"\p{L}+|[.!?]"
+_NEAREST_TWO = r"\A(?:[^\p{L}.!?\n]*+(?:\p{L}++|[.!?])){0,2}"
+_SHAPE_MARK = "<"
 _ASSIGNMENT = r"""(?<!\p{L})(\p{L}++)["']?\h*+[=:]\h*+["']?\z"""
 
 
@@ -53,23 +56,28 @@ class Bootstrapping:
     """When a pattern is trusted: with this confidence, from this many distinct known values.
 
     A value is a seed if ``=`` or ``:`` assigns it to one of ``seed_labels``, or if all of it, in
-    lower case, matches one of ``key_formats``.
+    lower case, matches one of ``key_formats``. Without a number of ``iterations``, bootstrapping goes on
+    until no confidence changes.
     """
 
     min_confidence: float = 0.7
     min_support: int = 3
-    iterations: int = 3
+    iterations: int | None = None
     seed_labels: Sequence[str] = SEED_LABELS
     key_formats: Sequence[str] = KEY_FORMATS
 
 
 @dataclass(frozen=True)
 class _Format:
-    """Leftmost matches of ``pattern`` that pass ``check``. Every match contains one of ``marks``."""
+    """Leftmost matches of ``pattern`` that pass ``check``. Every match contains one of ``marks``.
+
+    The value of a match is what follows its ``lead``.
+    """
 
     pattern: str
     marks: Sequence[str]
     check: Callable[[Column], Column]
+    lead: str = ""
 
 
 def _digits(value: Column) -> Column:
@@ -118,6 +126,13 @@ _FORMATS = {
 }
 KINDS = list(_FORMATS)
 
+# Whatever is assigned to a word may be an identifier too, however it looks: the whole token up to a quote,
+# less the punctuation at its end. Whether it is one depends on that word.
+_SIGN, _CLOSERS = r"""[=:](?<![0-9].)(?!//)\h*+["']?+""", r".,;:!?)\]}"
+_ASSIGNED = _Format(
+    rf"""{_SIGN}(?:[{_CLOSERS}]*+[^\s"'{_CLOSERS}]++)++""", "=:", lambda value: F.length(value) >= 6, _SIGN
+)
+
 
 @dataclass(frozen=True)
 class PersonalData:
@@ -145,7 +160,8 @@ class PersonalData:
         ``confidence`` in thousandths.
         """
         text = or_empty("text")
-        found = F.concat(*(_mentions(text, kind) for kind in range(len(KINDS))))
+        forms = [*enumerate(_FORMATS.values()), (KINDS.index(DISCOVERED), _ASSIGNED)]
+        found = F.concat(*(_mentions(text, kind, form) for kind, form in forms))
         documents = materialize(
             docs.select(_identity(), F.monotonically_increasing_id().alias("row"), found.alias("found"))
         )
@@ -161,7 +177,8 @@ class PersonalData:
         """Per input row, ``doc_id`` and ``spans``: ``kind``, ``start`` and ``end`` in code points.
 
         Ends are exclusive. Spans are ordered by kind (email, ip, card, phone, identifier) and then by
-        start. The first four kinds may overlap each other; an identifier overlaps none of them.
+        start. The first four kinds may overlap each other; an identifier overlaps none of them, and lies
+        inside no other identifier.
         """
         spans = self.documents.join(self._spans_by_row(), "row", "left")
         return spans.select("identity.doc_id", F.coalesce("spans", F.array()).alias("spans"))
@@ -182,6 +199,9 @@ class PersonalData:
     def _spans_by_row(self) -> DataFrame:
         mentions = self.mentions.drop("patterns")
         personal = HotKeys.of(mentions, ["value"]).join(mentions, self.values, "left_semi")
+        outermost_first = Window.partitionBy("row", "kind").orderBy("start", F.desc("end"))
+        reached = F.max("end").over(outermost_first.rowsBetween(Window.unboundedPreceding, -1))
+        personal = personal.withColumn("reached", F.zeroifnull(reached)).where("end > reached")
         ordered = F.sort_array(F.collect_list(F.struct("kind", "start", "end")))
         named = F.transform(ordered, lambda span: span.withField("kind", F.get(F.lit(KINDS), span.kind)))
         return personal.groupBy("row").agg(named.alias("spans"))
@@ -191,19 +211,20 @@ def _identity() -> Column:
     return F.struct("doc_id", F.xxhash64("text").alias("digest")).alias("identity")
 
 
-def _mentions(text: Column, kind: int) -> Column:
+def _mentions(text: Column, kind: int, form: _Format) -> Column:
     """The matches of one format: ``kind``, ``start``, ``end``, lower-cased ``value`` and ``patterns``."""
-    form = _FORMATS[KINDS[kind]]
 
     def locate(matches: Column, gaps: Column) -> Column:
         def describe(end: Column, place: Column) -> Column:
-            match = matches[place]
+            lead = F.regexp_extract(matches[place], rf"\A{form.lead}", 0)
+            match = F.substr(matches[place], F.length(lead) + 1)
+            shape = _shape(match) if KINDS[kind] == DISCOVERED else F.lit(None)
             fields = F.struct(
                 F.lit(kind).alias("kind"),
                 (end - F.length(match)).alias("start"),
                 end.alias("end"),
                 F.lower(match).alias("value"),
-                _patterns(gaps[place], gaps[place + 1]).alias("patterns"),
+                _patterns(F.concat(gaps[place], lead), shape, gaps[place + 1]).alias("patterns"),
             )
             return F.when(form.check(match), fields)
 
@@ -218,21 +239,32 @@ def _mentions(text: Column, kind: int) -> Column:
     return computed_once(locate_if_any, F.when(is_marked, F.regexp_extract_all(text, F.lit(form.pattern), 0)))
 
 
-def _patterns(before: Column, after: Column) -> Column:
+def _shape(value: Column) -> Column:
+    """A value's length and kinds of characters, as in ``<40 9a>``; null for words and numbers."""
+    kinds = F.translate(value, string.ascii_letters + string.digits, "a" * 26 + "A" * 26 + "9" * 10)
+    listed = F.array_join(F.sort_array(F.array_distinct(F.regexp_extract_all(kinds, F.lit("."), 0))), "")
+    shape = F.format_string(f"{_SHAPE_MARK}%d %s>", F.length(value), listed)
+    return F.when(value.rlike("[0-9]") & value.rlike("[A-Za-z]"), shape)
+
+
+def _patterns(before: Column, shape: Column, after: Column) -> Column:
     """The one and two words before a mention and after it, on the same line, with ``_`` for the mention.
 
     The end of a sentence counts as a word, so ``tel . _`` is a pattern of its own. A mention that is
     assigned to a word has one more pattern, such as ``password = _``.
     """
-    before = F.substring_index(F.right(before, F.lit(_CONTEXT_CHARS)), "\n", -1)
-    after = F.substring_index(F.left(after, F.lit(_CONTEXT_CHARS)), "\n", 1)
-    left, right = F.reverse(_words(before, _WORD_OR_STOP)), _words(after, _WORD_OR_STOP)
-    label = F.nullif(F.regexp_extract(F.lower(before), _ASSIGNMENT, 1), F.lit(""))
-    near_left, near_right = F.concat(F.get(left, 0), F.lit(" _")), F.concat(F.lit("_ "), F.get(right, 0))
-    far_left = F.concat(F.get(left, 1), F.lit(" "), near_left)
-    far_right = F.concat(near_right, F.lit(" "), F.get(right, 1))
-    assigned = F.concat(label, F.lit(" = _"))
-    return F.array_compact(F.array(near_left, far_left, near_right, far_right, assigned))
+
+    def spell(before: Column, after: Column) -> Column:
+        left, right = F.reverse(_words(before, _WORD_OR_STOP)), _words(after, _WORD_OR_STOP)
+        label = F.nullif(F.regexp_extract(F.lower(before), _ASSIGNMENT, 1), F.lit(""))
+        near_left, near_right = F.concat(F.get(left, 0), F.lit(" _")), F.concat(F.lit("_ "), F.get(right, 0))
+        far_left = F.concat(F.get(left, 1), F.lit(" "), near_left)
+        far_right = F.concat(near_right, F.lit(" "), F.get(right, 1))
+        assigned = F.concat(label, F.lit(" = _"))
+        return F.array_compact(F.array(near_left, far_left, near_right, far_right, assigned, shape))
+
+    backwards, forwards = (F.regexp_extract(side, _NEAREST_TWO, 0) for side in (F.reverse(before), after))
+    return computed_once(spell, F.reverse(backwards), forwards)
 
 
 def _words(text: Column | str, word: str = _WORD) -> Column:
@@ -261,11 +293,13 @@ def _telling_patterns(edges: DataFrame, docs: DataFrame, min_support: int) -> Da
     """Each ``pattern`` that meets more values than if they were strewn over the corpus at random.
 
     A pattern occurs at most as often as its rarest word, which bounds what chance can give it. The
-    Poisson likelihood ratio against that bound must exceed the number of patterns tried.
+    Poisson likelihood ratio against that bound must exceed the number of patterns tried. A shape has no
+    words that could meet values by chance.
     """
     counted = materialize(edges.groupBy("pattern").agg(F.count("*").alias("n_values")))
     supported = counted.where(F.col("n_values") >= min_support)
-    spelled = materialize(supported.withColumn("word", F.explode(_words("pattern"))))
+    is_shape = F.col("pattern").startswith(_SHAPE_MARK)
+    spelled = materialize(supported.where(~is_shape).withColumn("word", F.explode(_words("pattern"))))
     frequencies = materialize(_word_frequencies(docs, spelled))
     n_words = frequencies.agg(F.sum("count")).first()[0] or 1
     by_chance = F.min("count") * (edges.select("value").distinct().count() / n_words)
@@ -273,7 +307,8 @@ def _telling_patterns(edges: DataFrame, docs: DataFrame, min_support: int) -> Da
     observed, expected = F.col("n_values"), F.col("expected")
     surprise = observed * F.log(observed / expected) - (observed - expected)
     is_telling = (observed > expected) & (surprise >= math.log1p(counted.count()))
-    return bounded.agg(by_chance.alias("expected")).where(is_telling).select("pattern")
+    telling = bounded.agg(by_chance.alias("expected")).where(is_telling).select("pattern")
+    return telling.union(supported.where(is_shape).select("pattern"))
 
 
 def _word_frequencies(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -286,11 +321,11 @@ def _word_frequencies(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def _bootstrap(edges: DataFrame, seeds: DataFrame, settings: Bootstrapping) -> tuple[DataFrame, DataFrame]:
-    """The trusted patterns and values, after the iterations or as soon as one adds no value."""
+    """The trusted patterns and values, once an iteration raises no confidence. Those are bounded."""
     hot_values, hot_patterns = HotKeys.of(edges, ["value"]), HotKeys.of(edges, ["pattern"])
     values = materialize(seeds.distinct().withColumn("confidence", F.lit(_CERTAIN)))
-    patterns, n_values = values.toDF("pattern", "confidence").where(F.lit(False)), values.count()
-    for _ in range(settings.iterations):
+    patterns, total = values.toDF("pattern", "confidence").where(F.lit(False)), _CERTAIN * values.count()
+    for _ in islice(count(), settings.iterations):
         # One imagined stranger per pattern keeps a few lucky values from making it certain.
         confidence = F.floor(F.sum("confidence") / (F.count("*") + 1)).cast("int")
         scored = hot_values.join(edges, values, "left").groupBy("pattern")
@@ -303,7 +338,7 @@ def _bootstrap(edges: DataFrame, seeds: DataFrame, settings: Bootstrapping) -> t
         values = materialize(
             values.union(reached).groupBy("value").agg(F.max("confidence").alias("confidence"))
         )
-        n_before, n_values = n_values, values.count()
-        if n_values == n_before:
+        total_before, total = total, values.agg(F.sum("confidence")).first()[0] or 0
+        if total == total_before:
             break
     return patterns, values
