@@ -11,11 +11,11 @@ from collections.abc import Callable, Hashable, Iterable
 from dataclasses import dataclass
 from functools import reduce
 
-N_SYMBOLS = 13
+N_SYMBOLS = 14
 
 # The classes of words, and then the two symbols that only transducers emit.
-WORD, INSULT, INTENSIFIER, INTENT, HARM, TARGET, NEGATION, REPORT, QUOTE, PAUSE, END = range(11)
-THREAT, MATCH = range(11, N_SYMBOLS)
+WORD, INSULT, INTENSIFIER, INTENT, HARM, TARGET, NEGATION, SPEAKER, REPORT, QUOTE, PAUSE, END = range(12)
+THREAT, MATCH = range(12, N_SYMBOLS)
 
 # The next state, the output symbol and the weight.
 Arc = tuple[Hashable, int, float]
@@ -75,7 +75,7 @@ class Grammar:
     def compile(self) -> Transducer:
         """The composition of the five transducers."""
         steps = [self._insult, self._threat, self._target, self._negation, self._reported_speech]
-        starts = [False, 0, (False, False), 0, (False, False)]
+        starts = [False, 0, (False, False), (0, False), (False, False, False)]
         return reduce(Transducer.compose, map(Transducer.of, starts, steps))
 
     def _insult(self, is_intensified: bool, symbol: int) -> Arc:
@@ -97,20 +97,23 @@ class Grammar:
             untargeted = 1.0 if has_insult else self.aimless_threat
             return (False, False), END, self.targeted if has_target else untargeted
         state = has_target or symbol == TARGET, has_insult or symbol == MATCH
-        return state, MATCH if symbol == THREAT else symbol, 1.0
-
-    def _negation(self, words_left: int, symbol: int) -> Arc:
-        """A match shortly after a negation hardly counts: "not an idiot"."""
-        weight = self.negated if symbol == MATCH and words_left else 1.0
-        return self._scope(words_left, symbol, NEGATION), symbol, weight
-
-    def _reported_speech(self, state: tuple[bool, bool], symbol: int) -> Arc:
-        """A match inside quotes, or after a verb of reporting, is someone else's: "called me an idiot"."""
-        is_quoted, is_reported = state
+        return state, symbol, 1.0
+
+    def _negation(self, state: tuple[int, bool], symbol: int) -> Arc:
+        """A match shortly after a negation hardly counts: "not an idiot". An address does: "you idiot"."""
+        words_left, follows_target = state
+        is_negated = words_left and (symbol == THREAT or symbol == MATCH and not follows_target)
+        state = self._scope(words_left, symbol, NEGATION), symbol == TARGET
+        return state, MATCH if symbol == THREAT else symbol, self.negated if is_negated else 1.0
+
+    def _reported_speech(self, state: tuple[bool, bool, bool], symbol: int) -> Arc:
+        """A match inside quotes or after a verb of reporting is someone else's, except after "I said"."""
+        is_quoted, is_reported, follows_speaker = state
         weight = self.reported if symbol == MATCH and (is_quoted or is_reported) else 1.0
         is_quoted = symbol != END and is_quoted != (symbol == QUOTE)
-        is_reported = symbol == REPORT or (is_reported and symbol not in (PAUSE, END))
-        return (is_quoted, is_reported), symbol, weight
+        opens_report = symbol == REPORT and not follows_speaker
+        is_reported = opens_report or (is_reported and symbol not in (PAUSE, END))
+        return (is_quoted, is_reported, symbol == SPEAKER), symbol, weight
 
     def _scope(self, words_left: int, symbol: int, opener: int) -> int:
         if symbol == opener:

@@ -1,8 +1,8 @@
 """Toxicity scores from clauses that match a weighted finite-state grammar.
 
-The grammar in ``clause_grammar`` is fixed. Labelled documents teach which words fill its insult
-slot, in any language, and how much matched evidence makes a document toxic. Both are counted
-over all labelled rows. Scoring is one scan without a shuffle.
+The grammar in ``clause_grammar`` is fixed. Labelled documents teach which words are its insults and
+verbs of harm, in any language, and how much matched evidence makes a document toxic. Both are
+counted over all labelled rows. Scoring is one scan without a shuffle.
 """
 
 from __future__ import annotations
@@ -30,11 +30,15 @@ from shelfcast.sources.scratch import materialize
 FUNCTION_WORDS = {
     classes.INTENSIFIER: "absolute complete total utter such really völlig totaler vraiment sale muy maldito",
     classes.INTENT: "will shall gonna going should i'll we'll werde werden vais allons voy vamos",
-    classes.HARM: "kill hurt stab shoot strangle punch beat töten umbringen tuer frapper matar pegar",
+    classes.HARM: (
+        "kill murder hurt stab shoot strangle torture punch beat "
+        "töten ermorden umbringen tuer assassiner frapper matar asesinar pegar"
+    ),
     classes.TARGET: "you your you're yourself him her du dich dir tu toi te vous tú eres usted",
     classes.NEGATION: (
         "not no never nobody isn't aren't wasn't don't won't nicht kein keine nie pas jamais nunca"
     ),
+    classes.SPEAKER: "i we ich wir je nous yo nosotros",
     classes.REPORT: "said says called wrote claimed shouted threatened sagte nannte dit traité dijo llamó",
     classes.QUOTE: '" “ ” „ « »',
     classes.PAUSE: ", but aber sondern mais pero sino",
@@ -46,9 +50,9 @@ SEED_INSULTS = (
     "idiot moron imbecile jerk scumbag stupid dummkopf trottel abruti crétin idiota estúpido".split()
 )
 
-_WORD = r"[\p{L}\p{M}]++(?:'\p{L}++)?"
-# A quote right after the end of a sentence closes that sentence, and opens nothing in the next.
-_TOKEN = _WORD + r'|[.!?;\n,]|(?<![.!?])["“”„«»]'
+# Only English contractions stay one word. After any other apostrophe, as in "d'abruti", a new one begins.
+_WORD = r"[\p{L}\p{M}]++(?:'(?:t|ll|re)(?!\p{L}))?"
+_TOKEN = _WORD + r'|[.!?;\n,"“”„«»]'
 _SLICE_TOKENS = 1 << 18
 
 # A seed starts with these toxic documents to its name, and every word with these clean ones.
@@ -62,22 +66,24 @@ class LexiconLearning:
 
     In each step a toxic document gives that step's number of ``votes`` to its most telling words,
     until it holds ``explained_by`` accepted ones. So a word that merely stands beside insults is
-    not accepted, and a much-copied document adds at most that many. The model has up to ``max_words``.
+    not accepted, and a much-copied document adds at most that many. Of equally telling words the last
+    in code-point order is preferred. Tasks hold all words, so learning over ``max_words`` is an error.
     """
 
     votes: Sequence[int] = (1, 2, 6, 6)
     explained_by: int = 3
-    max_words: int = 100_000
+    max_words: int = 1_000_000
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Insults with their strengths, and the logistic curve from a text's evidence to its score."""
+    """Insults and verbs of harm with their strengths, and the logistic curve from evidence to a score."""
 
     insults: Mapping[str, float] = field(default_factory=lambda: dict.fromkeys(SEED_INSULTS, 1.0))
     grammar: Grammar = Grammar()
     bias: float = -3.0
     slope: float = 5.0
+    harms: Mapping[str, float] = field(default_factory=dict)
 
     @classmethod
     def fit(
@@ -91,12 +97,15 @@ class ToxicityModel:
 
         Null ids and labels are ignored, a null text is empty, and of conflicting labels toxic wins.
         Exact copies of a text vouch for its words once. Without any label the result is the seed model.
+        A learned word that toxic texts mostly use right after a word of intent is a verb of harm.
         """
         known = labels.where(F.isnotnull("toxic")).groupBy("doc_id")
         known = materialize(known.agg(F.max(F.col("toxic").cast("boolean")).alias("toxic")))
         examples = docs.select("doc_id", "text").join(broadcast_if_small(known), "doc_id")
         examples = materialize(examples.select(F.xxhash64("toxic", "text").alias("digest"), "toxic", "text"))
-        model = cls(_learn_insults(examples, learning), grammar)
+        insults = _learn_insults(examples, learning)
+        harms = {word: insults.pop(word) for word in _words_after_intent(examples.where("toxic"), insults)}
+        model = cls(insults, grammar, harms=harms)
         level = F.round(F.log1p(model._evidence("text")["evidence"]) * _EVIDENCE_STEPS) / _EVIDENCE_STEPS
         measured = examples.select("digest", "toxic", level.alias("level")).distinct()
         levels = measured.groupBy("level", "toxic").count()
@@ -114,16 +123,19 @@ class ToxicityModel:
 
     def _evidence(self, text: str) -> Column:
         entries = {word: (classes.INSULT, strength) for word, strength in self.insults.items()}
+        entries |= {word: (classes.HARM, strength) for word, strength in self.harms.items()}
         entries |= {
             word: (symbol, 1.0) for symbol, words in FUNCTION_WORDS.items() for word in words.split(" ")
         }
         vocabulary, transducer = pa.array(list(entries)), self.grammar.compile()
         symbols, strengths = map(np.array, zip(*entries.values(), (classes.WORD, 0.0)))
+        line_end = list(entries).index("\n")
 
         def match(tokens: pa.Array) -> pa.Array:
             entry = pc.index_in(tokens.flatten(), vocabulary).fill_null(len(vocabulary)).to_numpy()
             offsets = offsets_of(pc.list_value_length(tokens).to_numpy())
-            return _match_clauses(transducer, symbols[entry], strengths[entry], offsets)
+            paired = _without_stray_quotes(symbols[entry], np.flatnonzero(entry == line_end))
+            return _match_clauses(transducer, paired, strengths[entry], offsets)
 
         @F.arrow_udf("evidence double, n_clauses long")
         def match_clauses(tokens: pa.Array) -> pa.Array:
@@ -144,8 +156,16 @@ class ToxicityModel:
         return replace(self, bias=float(fitted[0]), slope=max(float(fitted[1]), 0.0))
 
 
-def _extract(text: Column, pattern: str) -> Column:
-    return F.regexp_extract_all(F.replace(F.lower(text), F.lit("’"), F.lit("'")), F.lit(pattern), 0)
+def _extract(text: Column | str, pattern: str, group: int = 0) -> Column:
+    return F.regexp_extract_all(F.replace(F.lower(text), F.lit("’"), F.lit("'")), F.lit(pattern), group)
+
+
+def _without_stray_quotes(symbols: np.ndarray, line_ends: np.ndarray) -> np.ndarray:
+    """Quotes pair up within a line. One that is left over quotes nothing, and becomes a plain word."""
+    quotes = np.flatnonzero(symbols == classes.QUOTE)
+    n_so_far = np.searchsorted(quotes, line_ends)
+    symbols[quotes[n_so_far[np.diff(n_so_far, prepend=0) % 2 == 1] - 1]] = classes.WORD
+    return symbols
 
 
 def _match_clauses(
@@ -155,8 +175,14 @@ def _match_clauses(
     ends = np.flatnonzero(symbols == classes.END)
     triggers = np.flatnonzero((symbols == classes.INSULT) | (symbols == classes.HARM))
     clauses = np.unique(np.searchsorted(ends, triggers))
-    spans = map(slice, np.append(0, ends + 1)[clauses], ends[clauses])
-    weights = np.array([transducer.score(symbols[span].tolist(), strengths[span].tolist()) for span in spans])
+    starts = np.append(0, ends + 1)[clauses]
+    n_open_quotes = np.searchsorted(np.flatnonzero(symbols == classes.QUOTE), starts) % 2
+
+    def weigh(span: slice, n_open: int) -> float:
+        opening = [classes.QUOTE] * n_open
+        return transducer.score(opening + symbols[span].tolist(), [0] * n_open + strengths[span].tolist())
+
+    weights = np.array(list(map(weigh, map(slice, starts, ends[clauses]), n_open_quotes)))
     texts, n_texts = np.searchsorted(offsets, ends[clauses], "right") - 1, len(offsets) - 1
     totals = [
         np.bincount(texts, weights, n_texts).astype(float),
@@ -194,6 +220,18 @@ def _learn_insults(examples: DataFrame, learning: LexiconLearning) -> dict[str,
     return insults
 
 
+def _words_after_intent(examples: DataFrame, learned: Mapping[str, float]) -> list[str]:
+    """The learned words that follow a word of intent in over half of the distinct texts that use them."""
+    intent = rf"(?<!\p{{L}})(?:{FUNCTION_WORDS[classes.INTENT].replace(' ', '|')})\h++(?:(?:to|a)\h++)?"
+    known = F.broadcast(small_table(examples.sparkSession, zip(learned), "word string"))
+    uses = [
+        examples.select("digest", F.explode(words).alias("word"), F.lit(vote).alias("vote"))
+        for words, vote in ((_extract("text", _WORD), -1), (_extract("text", f"{intent}({_WORD})", 1), 2))
+    ]
+    votes = DataFrame.union(*uses).join(known, "word").distinct().groupBy("word").sum("vote")
+    return sorted(word for word, balance in votes.collect() if balance > 0)
+
+
 def _next_insults(
     signs: DataFrame, sizes: DataFrame, insults: Mapping[str, float], n_tested: int, learning: LexiconLearning
 ) -> dict[str, float]:
@@ -218,5 +256,7 @@ def _next_insults(
         (votes > F.greatest(n_clean, F.lit(1))) & (likelihood_ratio >= math.log1p(n_tested))
     )
     room = max(learning.max_words - len(insults), 0)
-    best = significant.orderBy(likelihood_ratio.desc(), "word").limit(room)
-    return dict(best.select("word", "strength").collect())
+    accepted = significant.select("word", "strength").take(room + 1)
+    if len(accepted) > room:
+        raise ValueError(f"the labels teach more than max_words = {learning.max_words} words")
+    return dict(accepted)

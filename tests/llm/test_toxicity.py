@@ -2,14 +2,17 @@
 
 import random
 import zlib
+from itertools import pairwise
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+import regex
 
+from shelfcast.llm import clause_grammar as kind
 from shelfcast.llm.clause_grammar import N_SYMBOLS, Transducer
 from shelfcast.llm.queries import toxicity_scores
-from shelfcast.llm.toxicity import SEED_INSULTS, ToxicityModel
+from shelfcast.llm.toxicity import FUNCTION_WORDS, SEED_INSULTS, LexiconLearning, ToxicityModel
 from shelfcast.sources.literals import small_table
 from tests.llm.corpus import documents, odd_texts, prose, read_rows, with_clashing_columns
 from tests.support import sample_data, tuples
@@ -33,9 +36,45 @@ CLAUSE_WEIGHTS = {
     "This will kill the process": 0.1,
     "Du bist kein Dummkopf": 0.075,
     "Idiot\nstupid moron": 3.0,
+    "Espèce d'abruti": 1.0,
+    "I said I will kill you": 3.0,
+    "Nobody likes you idiot": 1.5,
+    "Je ne vais pas te tuer": 0.15,
+    '"You idiot, I will kill you': 4.5,
+    'He wrote: "Go away. You are an idiot."': 0.15,
+    "I will murder you": 3.0,
 }
 
 
+def plain_evidence(text, model):
+    """The grammar's rules, applied by looking back from each insult and verb of harm."""
+    kind_of = {word: kind for kind, words in FUNCTION_WORDS.items() for word in words.split(" ")}
+    total = 0
+    for line in (text or "").lower().replace("’", "'").split("\n"):
+        words = regex.findall(r"""[\p{L}\p{M}]+(?:'(?:t|ll|re)(?!\p{L}))?|[.!?;,"“”„«»]""", line + ".")
+        kinds = [kind_of.get(word, kind.INSULT if word in model.insults else None) for word in words]
+        quotes = [place for place, own in enumerate(kinds) if own == kind.QUOTE]
+        quoted = {place for pair in zip(quotes[::2], quotes[1::2]) for place in range(*pair)}
+        clause, phrase, weight = set(), [None], 0
+        for place, (word, own) in enumerate(zip(words, kinds)):
+            nearest = [earlier for earlier in phrase[-3:] if earlier in (kind.INTENT, kind.HARM)][-1:]
+            if own == kind.INSULT or own == kind.HARM and nearest == [kind.INTENT]:
+                is_address = own == kind.INSULT and phrase[-1] == kind.TARGET
+                reports = [verb == kind.REPORT and who != kind.SPEAKER for who, verb in pairwise(phrase)]
+                weight += (
+                    model.insults.get(word, 2)
+                    * 1.25 ** (own == kind.INSULT and phrase[-1] == kind.INTENSIFIER)
+                    * 0.05 ** (kind.NEGATION in phrase[-3:] and not is_address)
+                    * 0.1 ** (place in quoted or any(reports))
+                )
+            clause.add(own)
+            phrase = [None] if own in (kind.PAUSE, kind.END) else [*phrase, own]
+            if own == kind.END:
+                total += weight * (1.5 if kind.TARGET in clause else 1 if kind.INSULT in clause else 0.05)
+                clause, weight = set(), 0
+    return total
+
+
 def labels(spark, rows):
     return small_table(spark, rows, "doc_id long, toxic int")
 
@@ -68,6 +107,27 @@ def test_clauses_are_weighed_by_their_construction(spark):
     assert [score >= 0.3 for _, score, *_ in scored] == [weight >= 1 for weight in CLAUSE_WEIGHTS.values()]
 
 
+def test_evidence_equals_that_of_a_plain_scorer_on_random_clauses(spark):
+    draw, model = random.Random(2), ToxicityModel({"idiot": 1.0, "oaf": 0.6})
+    words = ["idiot", "d'oaf", "utter", "will", "hurt", "you", "won't", "I", "said", "the", "cat", *'",.\n']
+    texts = [" ".join(draw.choices(words, k=size % 40)) for size in range(2000)]
+    found = [evidence for _, _, evidence, _ in tuples(model.score(documents(spark, texts)))]
+    assert found == pytest.approx([plain_evidence(text, model) for text in texts])
+
+
+def test_labels_teach_verbs_of_harm_and_too_many_words_are_an_error(spark):
+    endings = [""] * 60 + ["I will zorch you", "we are going to zorch him", "you blorf"] * 12
+    common = "i we are will going to you him"
+    docs = documents(spark, [f"{prose(seed, 20)} {common}. {end}" for seed, end in enumerate(endings)])
+    marks = labels(spark, [(doc_id, int(ending != "")) for doc_id, ending in enumerate(endings)])
+    model = ToxicityModel.fit(docs, marks, learning=LexiconLearning(votes=[1]))
+    assert set(model.harms) == {"zorch"} and set(model.insults) == {"blorf", *SEED_INSULTS}
+    scored = tuples(model.score(documents(spark, ["They will zorch her", "Cats zorch you"])))
+    assert [score >= 0.3 for _, score, *_ in scored] == [True, False]
+    with pytest.raises(ValueError, match="max_words"):
+        ToxicityModel.fit(docs, marks, learning=LexiconLearning(max_words=len(SEED_INSULTS) + 1))
+
+
 def test_odd_rows_are_scored_from_their_whole_text(spark):
     texts = [*odd_texts(), "not", "idiot", prose(1, 40_000) + " idiot", "idiot " * 50_000]
     docs = with_clashing_columns(documents(spark, texts, ids=[None, *[1] * 10, 2, 3, 4])).coalesce(1)
