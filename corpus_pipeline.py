@@ -4,7 +4,8 @@ Each stage works on all that the stage before it kept. Its result is written as
 back, so a lost executor never repeats an earlier stage.
 
 Every stage reads whole texts and turns an empty table into an empty one. All but the last return the
-columns that they were given, extra ones included, whatever their names.
+columns that they were given, extra ones included, whatever their names. Only mixing changes any values:
+the ``text`` and ``n_chars`` of a document that it takes in part.
 """
 
 from __future__ import annotations
@@ -55,7 +56,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     A document keeps its id each time it is taken, and ``n_chars`` is the length of what is taken.
     A null source is a source of its own, repeated rows count separately, and wordless texts go.
     """
-    return Mix.plan(docs, SOURCE_WEIGHTS).documents().withColumn("n_chars", F.length("text").cast("long"))
+    mixed = Mix.plan(docs, SOURCE_WEIGHTS).documents()
+    return mixed.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else mixed
 
 
 def write_shards(spark: SparkSession, docs: DataFrame, sf_dir: str, output: str | None = None) -> DataFrame:
