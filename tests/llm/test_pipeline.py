@@ -65,6 +65,23 @@ def test_every_stage_takes_effect_on_planted_cases(spark, tmp_path):
     assert Counter(stored) == Counter(row.text for row in mixed)
 
 
+def test_every_later_stage_takes_odd_rows_directly(spark, tmp_path):
+    texts, ids = [*odd_texts(), "one"], [None, *range(1, 10), 3]
+    docs = materialize(with_clashing_columns(documents(spark, texts, ids).drop("n_chars")))
+    data, stages = write_corpus(spark, tmp_path, docs, ["FAR", None]), dict(corpus_pipeline.STAGES)
+    expected_texts = {
+        "near_dedup": ["", *texts[3:10]],
+        "decontamination": [text for text in texts if not (text or "").endswith(" far")],
+        "source_mixing": texts[3:],
+    }
+    for name, expected in expected_texts.items():
+        kept = stages[name](spark, docs, data)
+        assert kept.dtypes == docs.dtypes and Counter(row.text for row in kept.collect()) == Counter(expected)
+    index = stages["token_shards"](spark, docs, data, str(tmp_path)).collect()
+    stored = decoded_texts(tmp_path / "training_shards", index, Tokenizer.load(spark))
+    assert Counter(stored) == Counter(text or "" for text in texts)
+
+
 def test_an_empty_corpus_gives_an_empty_index(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, documents(spark, []), [])).isEmpty()
 
@@ -95,6 +112,8 @@ def test_task_code_loads_where_the_package_is_not_installed(spark, sample, shipp
         queries.url_verdicts,
         queries.contamination_report,
         queries.training_shards,
+        queries.phrase_collocations,
+        queries.exact_copy_groups,
     ):
         query(spark, sample)
     program = [
