@@ -66,6 +66,7 @@ class TreeShape:
             proof = F.concat("proof", "above.proof").alias("proof")
             joined = own.join(above, ["tree", "bucket"]).where(_lies_in("above"))
             paths = joined.select("tree", "lo", "hi", "payload", proof, *inherited)
+            paths = materialize(paths) if base else paths
         return paths
 
     @property

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.keys import quoted
 from shelfcast.llm.interval_trees import TreeShape, digest_of, fold_proof, is_root
-from shelfcast.operators.joins import balanced_join
+from shelfcast.operators.joins import HotKeys, balanced_join
 from shelfcast.operators.numbering import number_rows
 from shelfcast.sources.parquet import read_table, write_table
 from shelfcast.sources.paths import SharedPath
@@ -109,13 +109,19 @@ class Manifest:
         document is verified if that gives the root. Of several such rows an unchanged one is taken, or
         else the one with the lowest digest. Without any, ``folded_root`` is null and the check fails.
         """
-        hashed = copy.select(F.struct("doc_id").alias("id"), leaf_digest(self.fields).alias("digest"))
-        rows = materialize(hashed.distinct())
-        lowest = materialize(rows.groupBy("id").agg(F.min("digest").alias("lowest")))
+        hashed = F.unhex(leaf_digest(self.fields)).alias("found")
+        rows = materialize(copy.select(F.struct("doc_id").alias("id"), hashed))
+        is_ambiguous = (F.min("found") < F.max("found")).alias("is_ambiguous")
+        by_id = materialize(rows.groupBy("id").agg(F.min("found").alias("found"), is_ambiguous))
         leaves = self.documents.where("level = 0").withColumn("id", F.struct("payload.doc_id"))
-        matched = balanced_join(leaves, lowest, ["id"], "left")
-        matched = balanced_join(matched, rows.selectExpr("digest", "digest AS same"), ["digest"], "left")
-        payload = F.col("payload").withField("found", F.coalesce("same", "lowest"))
+        # The two sides are about equally large, so neither is worth a broadcast.
+        matched = HotKeys.of(leaves, ["id"]).join(leaves, by_id.hint("merge"), "left")
+        found = F.lower(F.hex("found"))
+        if not by_id.where("is_ambiguous").isEmpty():
+            digests = rows.select(found.alias("digest"), found.alias("unchanged")).distinct()
+            matched = HotKeys.of(leaves, ["digest"]).join(matched, digests, "left")
+            found = F.coalesce("unchanged", found)
+        payload = F.col("payload").withField("found", found)
         checked = materialize(matched.withColumn("payload", payload).select(self.documents.columns))
         inner_nodes = self.documents.where("level > 0").drop("payload")
         nodes = checked.unionByName(inner_nodes, allowMissingColumns=True)
@@ -129,7 +135,7 @@ class Manifest:
         subroots = TreeShape(self.arity, self.n_sources).proofs(self.sources, top).selectExpr(
             "lo AS tree", "0L AS lo", "payload.n_leaves AS hi", "proof", "payload.subroot", "root"
         )
-        paths = TreeShape(self.arity, self.largest_source).proofs(documents, subroots)
+        paths = TreeShape(self.arity, self.largest_source).proofs(documents, materialize(subroots))
         return paths.select("payload.*", "subroot", "root", "proof")
 
 
