@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from shelfcast.llm.extendible_hash import BUCKETS, ENTRIES, KEY_BITS, Bucket, Owner, Pages, merge_equal_texts
 from shelfcast.llm.offsets import count_out
 from shelfcast.llm.texts import or_empty
-from shelfcast.operators.joins import balanced_join
+from shelfcast.operators.joins import ROWS_PER_SALT, HotKeys, balanced_join
 from shelfcast.sources.literals import small_table
 from shelfcast.sources.parquet import read_table, write_table
 from shelfcast.sources.paths import SharedPath
@@ -98,12 +98,16 @@ class TextIndex:
         """
         entries, keyed = materialize(self._entries(all_texts=False)), self._keyed(docs)
         keyed = keyed.withColumn("text_sha256", F.sha2("text", 256))
+        sizes = entries.where(F.col("n_rows") > ROWS_PER_SALT).groupBy("key").agg(F.sum("n_rows").alias("n"))
+        copied = HotKeys.counted(sizes, ["key"], F.ceil(F.col("n") / ROWS_PER_SALT))
 
         def matched(rows: DataFrame, groups: DataFrame, on: list[str]) -> DataFrame:
-            distinct = materialize(rows.groupBy("doc_id", "text_sha256", *on).count())
-            return balanced_join(distinct, groups, on).drop(*on)
+            distinct = rows.groupBy("doc_id", "text_sha256", *on).count()
+            joined = copied.join(distinct, groups.withColumnRenamed("text", "stored_text").hint("merge"))
+            same = joined.where("text = stored_text") if "text" in on else joined
+            return same.drop(*on, "stored_text")
 
-        found = matched(keyed, entries.where(F.isnull("text")).drop("text"), ["key"])
+        found = matched(keyed, entries.where(F.isnull("text")), ["key"])
         if not (chained := entries.where(F.isnotnull("text"))).isEmpty():
             suspects = balanced_join(keyed, materialize(chained.select("key")), ["key"], "left_semi")
             found = found.unionByName(matched(suspects, chained, ["key", "text"]))
