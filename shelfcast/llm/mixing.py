@@ -73,6 +73,8 @@ class Mix:
 
     Each source gives its target, rounded to whole words. A null source is a source of its own.
     Null and blank texts have size 0 and are never taken. Repeated rows are separate documents.
+    A text of any length is counted whole, and runs on over as many blocks as it needs. Rows that share
+    an id are told apart by a hash of their text.
     No rows, words or positive weights give an empty mix. The plan depends on the rows and the
     settings alone, not on their order, partitioning or other columns.
     """

@@ -1,8 +1,11 @@
 """Hyperdimensional profiles against adding n-gram vectors one by one, and held-out accuracy."""
 
+import zlib
+
 import numpy as np
 import pytest
 import regex
+from numpy.linalg import norm
 
 from shelfcast.llm import language
 from shelfcast.llm.language import Hypervectors, LanguageModel
@@ -56,6 +59,23 @@ def test_unseen_texts_get_their_language_and_letterless_ones_none(spark, trainin
     assert names[-1] == "open" and scores[3:7] == (0, 0, 0, 0) and all(0 <= score <= 1 for score in scores)
 
 
+def test_the_query_equals_plain_prototypes_and_cosines(spark, training, tmp_path):
+    training.write.parquet(f"{tmp_path}/documents.parquet")
+    rows, prototypes = training.collect(), dict.fromkeys(SYLLABLES, 0)
+    profiles = [added_one_by_one(Hypervectors(), row.text or "") for row in rows]
+    held_out = [zlib.crc32(str(row.doc_id).encode()) % 5 == 0 for row in rows]
+    for row, profile, is_held_out in zip(rows, profiles, held_out):
+        if row.lang in prototypes and not is_held_out:
+            prototypes[row.lang] = prototypes[row.lang] + profile
+
+    def nearest(own):
+        return max((own @ other / norm(own) / norm(other), name) for name, other in prototypes.items())
+
+    scores, names = zip(*(nearest(own) if own.any() else (0, "und") for own in profiles))
+    _, *found = zip(*tuples(language_predictions(spark, str(tmp_path))))
+    assert any(held_out) and found == [tuple(held_out), names, pytest.approx(scores)]
+
+
 def test_prototypes_do_not_depend_on_partitioning(training):
     one, many = (LanguageModel.fit(training.repartition(count)).prototypes for count in (1, 7))
     assert np.array_equal(one, many)

@@ -13,6 +13,7 @@ from tests.llm.corpus import (
     odd_texts,
     plan_of,
     prose,
+    read_rows,
     with_clashing_columns,
     words_of,
 )
@@ -85,5 +86,9 @@ def test_no_documents_give_no_rows(spark):
     assert measure_quality(documents(spark, [])).isEmpty()
 
 
-def test_the_query_matches_its_sql(spark, sample):
+def test_the_query_equals_a_direct_count_and_its_sql(spark, sample):
+    found = {row.doc_id: row for row in repetition_quality(spark, sample).collect()}
+    for row in read_rows(sample, "documents"):
+        expected = counted_directly(row["text"])
+        assert {name: found[row["doc_id"]][name] for name in expected} == pytest.approx(expected)
     assert_matches_sql(spark, repetition_quality, sample)

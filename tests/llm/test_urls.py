@@ -5,10 +5,10 @@ import re
 
 import pytest
 
-from shelfcast.llm.queries import url_verdicts
+from shelfcast.llm.queries import URL_RULES, url_verdicts
 from shelfcast.llm.urls import RULE_BLOCK_BYTES, drop_blocked, judge_urls
 from shelfcast.sources.literals import small_table
-from tests.llm.corpus import assert_matches_sql, plan_of, with_clashing_columns
+from tests.llm.corpus import assert_matches_sql, plan_of, read_rows, with_clashing_columns
 from tests.support import tuples
 
 ODD_URLS = [
@@ -84,5 +84,8 @@ def test_empty_tables(spark):
     ) == [(1, "a", "/b", None, "allow")]
 
 
-def test_the_query_matches_its_sql(spark, sample):
+def test_the_query_equals_trying_every_rule_and_its_sql(spark, sample):
+    urls = sorted((row["page_id"], row["url"]) for row in read_rows(sample, "pages"))
+    expected = [(page_id, *tried_one_by_one(url, URL_RULES.items())) for page_id, url in urls]
+    assert tuples(url_verdicts(spark, sample)) == expected
     assert_matches_sql(spark, url_verdicts, sample)
