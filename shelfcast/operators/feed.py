@@ -1,4 +1,8 @@
-"""The sales feed: records that are sent again, corrected and delivered out of order."""
+"""The sales feed: records that are sent again, corrected and delivered out of order.
+
+Stored records carry the ``period`` of their sale. They lie in one folder per period, sorted by id, so a
+delivery reads only the months that it touches and the stretches of ids around its own.
+"""
 
 from __future__ import annotations
 
@@ -7,12 +11,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
+from shelfcast.functions.dates import parse_date, period_of
 from shelfcast.functions.numbers import nan_to_null
-from shelfcast.operators.joins import fetch
+from shelfcast.operators.joins import covering_ranges, fetch
+from shelfcast.sources.schemas import SALES_FEED
 from shelfcast.sources.scratch import materialize
 
 RECORD_KEY = ["record_id"]
+STORED_RECORDS = StructType([*SALES_FEED, StructField("period", IntegerType())])
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -24,6 +32,11 @@ def latest_versions(feed: DataFrame) -> DataFrame:
     return latest.select("latest.*").withColumns(numbers)
 
 
+def in_months_of(rows: DataFrame) -> Column:
+    """A filter for the periods that some rows have, with which a scan skips the folders of all others."""
+    return F.col("period").isin([row.period for row in rows.select("period").dropna().distinct().collect()])
+
+
 @dataclass(frozen=True)
 class Corrections:
     """What a delivery changes: the versions ``accepted``, and the stored ones they supersede."""
@@ -35,9 +48,11 @@ class Corrections:
     @classmethod
     def find(cls, stored: DataFrame, delivery: DataFrame) -> Corrections | None:
         """Compare a delivery with the stored records; ``None`` if it holds nothing newer."""
-        earlier = stored.select(*RECORD_KEY, F.struct("*").alias("earlier"))
+        latest = latest_versions(delivery).withColumn("period", period_of(parse_date(F.col("sale_date"))))
+        nearby = stored.where(covering_ranges(delivery, *RECORD_KEY))
+        earlier = nearby.select(*RECORD_KEY, F.struct("*").alias("earlier"))
         is_newer = F.col("earlier").isNull() | (F.col("sent_at") > F.col("earlier.sent_at"))
-        changes = materialize(fetch(latest_versions(delivery), earlier, RECORD_KEY).where(is_newer))
+        changes = materialize(fetch(latest, earlier, RECORD_KEY).where(is_newer))
         if changes.isEmpty():
             return None
         superseded = changes.where(F.col("earlier").isNotNull()).select("earlier.*")
@@ -46,12 +61,13 @@ class Corrections:
     def restate(self, clean: Step, summarize: Step, keys: Sequence[str]) -> DataFrame:
         """Summarize the corrected feed anew for each key that gains or loses a record.
 
-        The summary's columns come as one struct ``feed``, which is null for a key that is left
-        without records. Nothing is subtracted, so the result equals that of a full rebuild.
+        All records of a key must lie in one month. The summary's columns come as one struct ``feed``,
+        which is null for a key that is left without records. Nothing is subtracted, so the result
+        equals that of a full rebuild.
         """
-        keys = list(keys)
-        touched = clean(self.accepted.unionByName(self.superseded)).select(keys).distinct()
-        records = self.stored.join(self.accepted, RECORD_KEY, "left_anti").unionByName(self.accepted)
+        keys, changed = list(keys), self.accepted.unionByName(self.superseded)
+        touched, stored = clean(changed).select(keys).distinct(), self.stored.where(in_months_of(changed))
+        records = stored.join(self.accepted, RECORD_KEY, "left_anti").unionByName(self.accepted)
         summary = summarize(clean(records).join(touched, keys, "left_semi"))
         values = F.struct(*(name for name in summary.columns if name not in keys))
         return materialize(touched.join(summary.select(*keys, values.alias("feed")), keys, "left"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -95,6 +96,19 @@ def look_up(requests: DataFrame, *tables: DataFrame, how: str = "left") -> DataF
     return joined
 
 
+def covering_ranges(wanted: DataFrame, key: str, max_ranges: int = 32) -> Column:
+    """A filter of a few ranges that holds for every wanted value of an integer key, and perhaps for others.
+
+    Unlike a join it reaches the scan, which skips whatever lies outside in a table sorted by that key.
+    """
+    value = F.col(key)
+    low, high = wanted.agg(F.min(value), F.max(value)).first()
+    span = 0 if low is None else high - low
+    cell = F.shiftright(value, (span // max_ranges).bit_length())
+    extents = wanted.where(value.isNotNull()).groupBy(cell).agg(F.min(value), F.max(value)).collect()
+    return reduce(Column.__or__, (value.between(first, last) for _, first, last in extents), F.lit(False))
+
+
 def narrow(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of a large stored table whose keys are wanted.
 

@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.keys import PAIR
 from shelfcast.operators.cleaning import clean_sales, sales_before_target
-from shelfcast.operators.feed import RECORD_KEY, Corrections
-from shelfcast.operators.joins import fetch, look_up
+from shelfcast.operators.feed import RECORD_KEY, STORED_RECORDS, Corrections, in_months_of
+from shelfcast.operators.joins import fetch, look_up, narrow
 from shelfcast.operators.rollup import (
     MONTHLY_KEYS,
     MONTHLY_SUMS,
     monthly_layout,
     monthly_sums,
+    monthly_units,
     with_monthly_revenue,
 )
 from shelfcast.operators.trends import moment_names, series_moments, trend_units
@@ -30,11 +31,13 @@ from shelfcast.sources.deliveries import write_deliveries
 from shelfcast.sources.keyed_tables import KeyedTables
 from shelfcast.sources.outputs import job_folder
 from shelfcast.sources.paths import SharedPath
-from shelfcast.sources.schemas import SALES_FEED
-from shelfcast.sources.scratch import scratch_folder, short_lived_scratch
+from shelfcast.sources.scratch import materialize, scratch_folder, short_lived_scratch
 from shelfcast.sources.tables import DataPaths, Tables
 
-TABLE_KEYS = {"records": RECORD_KEY, "monthly": MONTHLY_KEYS, "forecasts": ["id"]}
+_PAIR_MONTH = [*PAIR, "period"]
+_FEED_MONTHS = "shop_id bigint, item_id bigint, period int, item_cnt_month double"
+
+TABLE_KEYS = {"records": RECORD_KEY, "monthly": MONTHLY_KEYS, "feed_months": _PAIR_MONTH, "forecasts": ["id"]}
 
 
 def sales_feed_upsert(
@@ -49,12 +52,12 @@ def sales_feed_upsert(
     for delivery in write_deliveries(feed, scratch_folder(spark) / "feed", n_deliveries):
         with short_lived_scratch(spark):
             upsert_records(store, delivery)
-    return store.get("records", SALES_FEED)
+    return store.get("records", STORED_RECORDS).drop("period")
 
 
 def upsert_records(store: KeyedTables, delivery: DataFrame) -> None:
     """Store the versions in a delivery that are newer than the stored ones."""
-    if corrections := Corrections.find(store.get("records", SALES_FEED), delivery):
+    if corrections := Corrections.find(store.get("records", STORED_RECORDS), delivery):
         store.upsert(records=corrections.accepted)
 
 
@@ -91,11 +94,10 @@ def read_merged_monthly(store: KeyedTables) -> DataFrame:
 
 def merge_into_monthly(store: KeyedTables, delivery: DataFrame, threshold: float) -> None:
     """Rewrite the feed's part of the monthly rows that a delivery touches, reading only their months."""
-    if corrections := Corrections.find(store.get("records", SALES_FEED), delivery):
+    if corrections := Corrections.find(store.get("records", STORED_RECORDS), delivery):
         clean = partial(clean_sales, threshold=threshold)
         touched = corrections.restate(clean, monthly_sums, MONTHLY_KEYS)
-        periods = [row.period for row in touched.select("period").distinct().collect()]
-        stored = store["monthly"].where(F.col("period").isin(periods))
+        stored = store["monthly"].where(in_months_of(touched))
         changed = fetch(touched, stored.drop("feed"), MONTHLY_KEYS)
         store.upsert(records=corrections.accepted, monthly=changed)
 
@@ -127,10 +129,15 @@ def trend_forecast_refresh(
 
 
 def refresh_forecasts(store: KeyedTables, delivery: DataFrame, scope: Scope) -> None:
-    """Forecast anew the requests whose pair a delivery touches."""
-    if corrections := Corrections.find(store.get("records", SALES_FEED), delivery):
+    """Forecast anew the requests whose pair a delivery touches, from the feed's stored monthly units."""
+    if corrections := Corrections.find(store.get("records", STORED_RECORDS), delivery):
         clean = partial(sales_before_target, scope=scope)
-        touched = corrections.restate(clean, partial(series_moments, target=scope.target_month), PAIR)
+        restated = corrections.restate(clean, monthly_units, _PAIR_MONTH).select(*_PAIR_MONTH, "feed.*")
+        earlier = narrow(store.get("feed_months", _FEED_MONTHS), restated, PAIR)
+        months = earlier.join(restated, _PAIR_MONTH, "left_anti").unionByName(restated).dropna()
+        series = series_moments(months, scope.target_month, units="item_cnt_month")
+        summaries = series.select(*PAIR, F.struct("n_months", *moment_names()).alias("feed"))
+        touched = materialize(restated.select(PAIR).distinct().join(summaries, PAIR, "left"))
         stored = store["forecasts"]
         changed = (
             look_up(stored, touched, how="inner")
@@ -138,7 +145,8 @@ def refresh_forecasts(store: KeyedTables, delivery: DataFrame, scope: Scope) ->
             .withColumn("n_months", F.greatest("daily.n_months", "feed.n_months"))
             .withColumns({"item_cnt_month": trend_units(), "is_touched": F.col("feed").isNotNull()})
         )
-        store.upsert(records=corrections.accepted, forecasts=changed.select(stored.columns))
+        forecasts = changed.select(stored.columns)
+        store.upsert(records=corrections.accepted, feed_months=restated, forecasts=forecasts)
 
 
 def _both_sources(sums: list[str]) -> dict[str, Column]:

@@ -33,7 +33,8 @@ class KeyedTables:
     """Tables with one row per key that change together.
 
     A writer names each table's key in ``keys``. A reader finds them in the last commit. A table
-    with ``period`` in its key is partitioned by it, so that a filter on months skips the others.
+    with a ``period`` is partitioned by it, so that a filter on months skips the others, and each of
+    its files is sorted by key.
     """
 
     def __init__(self, folder: SharedPath, keys: Mapping[str, Sequence[str]] | None = None) -> None:
@@ -63,8 +64,9 @@ class KeyedTables:
 
     def _write(self, table: str, rows: DataFrame) -> _Layer:
         folder = f"{table}/{uuid.uuid4().hex}"
-        by_month = [key for key in self._keys[table] if key == "period"]
-        write_table(rows.hint("rebalance", *by_month) if by_month else rows, self._folder / folder, by_month)
+        if by_month := [name for name in rows.columns if name == "period"]:
+            rows = rows.hint("rebalance", *by_month).sortWithinPartitions(*by_month, *self._keys[table])
+        write_table(rows, self._folder / folder, by_month)
         return _Layer(folder=folder, bytes=(self._folder / folder).fingerprint()["bytes"])
 
     def _compact(self, table: str, layers: list[_Layer]) -> list[_Layer]:

@@ -10,7 +10,7 @@ from shelfcast.functions.keys import PAIR
 from shelfcast.operators.audit import accepted_sales, route_sales
 from shelfcast.operators.cleaning import clean_sales
 from shelfcast.operators.cold_start import TrendModel
-from shelfcast.operators.feed import RECORD_KEY, Corrections
+from shelfcast.operators.feed import RECORD_KEY, STORED_RECORDS, Corrections
 from shelfcast.operators.rollup import MONTHLY_KEYS, monthly_layout, monthly_rollup
 from shelfcast.operators.trends import series_moments, trend_units
 from shelfcast.plans.run import Run
@@ -18,7 +18,6 @@ from shelfcast.scope import DEFAULT_SCOPE, Scope
 from shelfcast.sources.keyed_tables import KeyedTables
 from shelfcast.sources.parquet import read_table, write_table
 from shelfcast.sources.paths import SharedPath
-from shelfcast.sources.schemas import SALES_FEED
 from shelfcast.sources.tables import DataPaths
 from shelfcast.streaming.runtime import (
     append_to_table,
@@ -146,7 +145,7 @@ def _correct(store: KeyedTables, delivery: DataFrame, threshold: float) -> None:
             F.count("*").alias("n_records"), F.sum("item_cnt_day").alias("units")
         )
 
-    if corrections := Corrections.find(store.get("records", SALES_FEED), delivery):
+    if corrections := Corrections.find(store.get("records", STORED_RECORDS), delivery):
         totals = corrections.restate(clean, summarize, _SHOP_MONTH).select(*_SHOP_MONTH, "feed.*")
         store.upsert(records=corrections.accepted, totals=totals.fillna(0))
 
