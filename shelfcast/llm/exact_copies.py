@@ -26,6 +26,9 @@ from shelfcast.sources.scratch import materialize, scratch_folder
 # A task holds back this much of the texts that repeat, so that it sends even a very common one once.
 _HELD_BYTES = 8 << 20
 
+# However small a delivery is, an owner gets only about this much of the stored directory.
+_OWNER_BUCKETS = 1 << 14
+
 # What an entry needs beside its text.
 _ENTRY_BYTES = 32
 
@@ -52,7 +55,7 @@ class TextIndex:
     bucket_bytes: int = 2 << 20
     owner_bytes: int = 32 << 20
 
-    def add(self, docs: DataFrame, delivery: str = "corpus") -> TextIndex:
+    def add(self, docs: DataFrame, delivery: str) -> TextIndex:
         """Index a delivery of documents. One whose name the index has already is not counted again.
 
         Only the buckets that gain a row are rewritten. The new directory appears in one rename, so a
@@ -64,7 +67,8 @@ class TextIndex:
         rows = self._keyed(docs).selectExpr("key", "text", "bigint(doc_id) AS keep_id", "1L AS n_rows")
         n_bytes = rows.agg(F.sum(F.octet_length("text").cast("long") + _ENTRY_BYTES)).first()[0] or 0
         cores = min(docs.sparkSession.sparkContext.defaultParallelism, n_bytes // self.bucket_bytes)
-        depth = (max(-(-n_bytes // self.owner_bytes), cores, 1) - 1).bit_length()
+        n_owners = max(-(-n_bytes // self.owner_bytes), cores, self.buckets().count() // _OWNER_BUCKETS, 1)
+        depth = (n_owners - 1).bit_length()
 
         def owner_of(key: Column) -> Column:
             return F.shiftright(key, KEY_BITS - depth).cast("int")
@@ -136,8 +140,8 @@ class TextIndex:
         return (self.folder / "pages").uri
 
 
-def find_exact_copies(docs: DataFrame, index: TextIndex | None = None) -> DataFrame:
-    """Group the documents whose texts are identical, through a new index unless one is given.
+def find_exact_copies(docs: DataFrame, index: TextIndex | None = None, delivery: str = "corpus") -> DataFrame:
+    """Group the documents whose texts are identical: alone, or as a named ``delivery`` to an ``index``.
 
     Every row comes back with ``doc_id``, the ``keep_id`` of its group, which is the largest, the
     ``group_size`` in rows, whether it is ``kept``, and ``text_sha256``.
@@ -147,7 +151,7 @@ def find_exact_copies(docs: DataFrame, index: TextIndex | None = None) -> DataFr
     ignored, and no rows give no groups.
     """
     index = index or TextIndex(scratch_folder(docs.sparkSession))
-    return index.add(docs).match(docs)
+    return index.add(docs, delivery).match(docs)
 
 
 def _combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
