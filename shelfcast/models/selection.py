@@ -58,7 +58,9 @@ class Learner:
         return [dict(zip(params, values)) for values in product(*self.grid.values())]
 
     def __repr__(self) -> str:
-        tried = [_by_name(self.estimator.extractParamMap(setting)) for setting in self.settings()]
+        given = filter(self.estimator.isSet, self.estimator.params)
+        fixed = {param: self.estimator.getOrDefault(param) for param in given}
+        tried = [_by_name(fixed | setting) for setting in self.settings()]
         return f"{self.name}: {type(self.estimator).__name__} {tried}"
 
 

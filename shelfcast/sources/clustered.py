@@ -12,6 +12,7 @@ from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from typing import Any
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,7 +50,7 @@ class ClusteredTable:
         One whose name the table has already is not stored again. A key with very many rows is written
         by several tasks, as several files of its bucket.
         """
-        segment, stored = self.folder / delivery, self.folder.children()
+        segment, stored = self.folder / f"delivery-{quote(delivery, safe='')}", self.folder.children()
         if segment.exists():
             return self
         if stored and rows.schema.simpleString() != self._schema().simpleString():
