@@ -30,6 +30,9 @@ _PARTS_PER_NODE, _MIN_PARTS = 4096, 16
 # Sums of squares are not exact. This share of one is taken to be its rounding error.
 _ROUNDING = 1e-11
 
+# Over very many examples plain sums are rounded too, so a gain within this share of the best may be it.
+_NEARLY = 1 - 1e-7
+
 # The rows of a table with one column per range. ``_BEFORE`` are the weight and sum of all lower values.
 _FEATURE, _LOW, _HIGH, _BEFORE, _WEIGHT, _OWN, _SQUARES = 0, 1, 2, slice(3, 5), 5, slice(5, 7), 7
 
@@ -176,7 +179,7 @@ class SplitSearch:
         self._bins = bins
         self.total, before, gains = _bin_gains(bins, histogram)
         is_allowed = bins.can_split & (feature is None or bins.ranges[_FEATURE] == feature)
-        is_best = gains >= gains.max(where=is_allowed, initial=0)
+        is_best = gains >= _NEARLY * gains.max(where=is_allowed, initial=0)
         borders_best = is_best | np.roll(is_best, 1)
         kept = np.flatnonzero((borders_best | bins.is_range) & is_allowed & (histogram[0] > 0))
         self._narrow(np.vstack([bins.ranges[:, kept], before[:, kept], histogram[:, kept]]))
@@ -206,19 +209,19 @@ class SplitSearch:
         """The split of a settled search, and the weights and sums of the two children."""
         if not self._gains.any():
             return NO_SPLIT, np.array([self.total, [0, 0]])
-        place = int(self._gains.argmax())
-        best = self._ranges[:, place]
+        best = self._ranges[:, self._gains.argmax()]
         feature, value, side = int(best[_FEATURE]), float(best[_HIGH]), best[_BEFORE] + best[_OWN]
         if feature >= self._bins.n_numbers:
             return Split(feature, value, True), np.array([self.total - side, side])
-        above = float(self._ranges[_LOW, place + 1])
+        is_next = (self._ranges[_FEATURE] == feature) & (self._ranges[_BEFORE][0] == side[0])
+        above = float(self._ranges[_LOW, is_next].max(initial=value))
         middle = (value + above) / 2
         return Split(feature, middle if middle < above else value), np.array([side, self.total - side])
 
     def _narrow(self, ranges: np.ndarray) -> None:
         """Keep the ranges that border the best split or could hold a better one."""
         gains, bounds = _gains(self.total, ranges[_BEFORE] + ranges[_OWN]), gain_bounds(self.total, ranges)
-        is_kept = (bounds >= gains.max(initial=0)) & (bounds > 0)
+        is_kept = (bounds >= _NEARLY * gains.max(initial=0)) & (bounds > 0)
         self._ranges, self._gains = ranges[:, is_kept], gains[is_kept]
         wide = np.flatnonzero(self._ranges[_LOW] < self._ranges[_HIGH])
         self._opened = np.sort(wide[np.argsort(-bounds[is_kept][wide])[: _PARTS_PER_NODE // _MIN_PARTS]])

@@ -74,6 +74,15 @@ def test_coarse_bins_give_the_tree_of_a_full_search(seed, monkeypatch):
     assert tree == sorted_search(features, labels, weights, 3)
 
 
+@pytest.mark.parametrize("spread", [1, 0])
+def test_rounded_sums_lose_no_split(spread):
+    for seed in range(20):
+        draw, weights = np.random.default_rng(seed), np.ones(600)
+        features, labels = draw.normal(size=(1, 600)), 0.1 + spread * draw.normal(size=600)
+        tree, _ = grown_from_bins(features, labels, weights, 2, n_bins=20)
+        assert tree == sorted_search(features, labels, weights, 2) if spread else len(tree) == 3
+
+
 def test_no_split_inside_a_range_gains_more_than_its_bound():
     draw = np.random.default_rng(0)
     for _ in range(500):
