@@ -6,12 +6,14 @@ import numpy as np
 import pytest
 import xxhash
 
+from shelfcast.llm import simhash
 from shelfcast.llm.bk_tree import BkTree
 from shelfcast.llm.components import connected_components
 from shelfcast.llm.queries import near_copy_groups
 from shelfcast.llm.simhash import SimHash, drop_near_copies, find_near_copies
 from shelfcast.sources.literals import small_table
-from tests.llm.corpus import documents, odd_texts, prose, read_rows, with_clashing_columns, words_of
+from shelfcast.sources.scratch import materialize
+from tests.llm.corpus import documents, odd_texts, plan_of, prose, read_rows, with_clashing_columns, words_of
 from tests.support import tuples
 
 
@@ -110,6 +112,18 @@ def test_exactly_one_row_of_each_group_stays(spark):
     ) == [0, 3, 3, 3, 3, 3, 8, 8]
 
 
+@pytest.mark.parametrize("filter_words", [1 << 21, 2])
+def test_only_texts_that_the_filter_suspects_are_shuffled(spark, monkeypatch, filter_words):
+    docs = materialize(documents(spark, [prose(number % 300, 30) for number in range(330)]))
+    assert "Exchange hash" not in plan_of(drop_near_copies(docs))
+    joined, join = [], simhash.balanced_join
+    monkeypatch.setattr(simhash, "is_small", lambda rows: False)
+    monkeypatch.setattr(simhash, "_FILTER_WORDS", filter_words)
+    monkeypatch.setattr(simhash, "balanced_join", lambda *sides: joined.append(sides[0]) or join(*sides))
+    assert tuples(drop_near_copies(docs)) == tuples(docs.where("doc_id < 300"))
+    assert joined[-1].count() == 30 if filter_words > 2 else 30 < joined[-1].count() < 150
+
+
 def test_no_documents_give_no_rows(spark):
     assert find_near_copies(documents(spark, [])).isEmpty()
 
