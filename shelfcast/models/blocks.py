@@ -6,10 +6,14 @@ passes, and planning each as a query of its own would take longer than running i
 
 from __future__ import annotations
 
+import io
 import math
+import pickle
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, reduce
+from types import FunctionType
 from typing import Any, TypeVar
 
 import numpy as np
@@ -120,9 +124,10 @@ class Blocks:
 
         Results are combined on the executors as a tree, always in block order.
         """
+        steps = _PassPickler.dumps((measure, combine))
 
         def per_task(payloads: Iterable[bytes]) -> Iterator[tuple[int, bytes]]:
-            blocks = map(cloudpickle.loads, payloads)
+            (measure, combine), blocks = pickle.loads(steps), map(pickle.loads, payloads)
             if first := next(blocks, None):
                 yield first.number, _compress(reduce(combine, map(measure, blocks), measure(first)))
 
@@ -148,6 +153,24 @@ class Blocks:
         return self.reduce(lambda block: passes(lambda measure, _: measure(block)), lambda only, _: only)
 
 
+class _PassPickler(cloudpickle.CloudPickler):
+    """Pickles this package's functions and classes only once, since that takes longer than a short pass."""
+
+    @classmethod
+    def dumps(cls, value: object) -> bytes:
+        cls(buffer := io.BytesIO()).dump(value)
+        return buffer.getvalue()
+
+    def reducer_override(self, value: object) -> Any:
+        is_own = isinstance(value, type | FunctionType) and f"{value.__module__}".startswith(__package__)
+        if is_own and vars(sys.modules[value.__module__]).get(value.__name__) is value:
+            return pickle.loads, (_pickled_code(value),)
+        return super().reducer_override(value)
+
+
+_pickled_code = cache(cloudpickle.dumps)
+
+
 def _blocks_per_task(count: int) -> int:
     return min(math.ceil(count / _MANY_TASKS), _MAX_BLOCKS_PER_TASK)
 
