@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.numbers import uniform_draw
-from shelfcast.llm.arrays import Words, binary_array, byte_class, flat_bytes, scramble
+from shelfcast.llm.arrays import Words, binary_array, bounded_slices, byte_class, flat_bytes, scramble
 from shelfcast.llm.hat_trie import Entries, HatTrie, KeyLayout
 from shelfcast.operators.sizing import shuffle_partitions
 
@@ -33,7 +33,7 @@ PHRASE_BREAKS, WORD_BREAKS = b".,;:!?\n\v\f\r", b" \t"
 
 # The share of the texts that is probed for crowded prefixes, and how many of them are sent to tasks.
 _PROBE_SHARE, _MAX_CROWDED = 0.005, 65_536
-_PARTITIONS_PER_TASK = 4
+_PARTITIONS_PER_TASK, _SLICE_BYTES = 4, 4 << 20
 
 _IS_WORD_BYTE, _IS_PHRASE_BREAK = ~byte_class(PHRASE_BREAKS + WORD_BREAKS), byte_class(PHRASE_BREAKS)
 _REST_OF_WORD = re.compile(b"[^" + re.escape(PHRASE_BREAKS + WORD_BREAKS) + b"]*")
@@ -70,22 +70,6 @@ class PrefixPartitions:
     count: int
     crowded: np.ndarray
 
-    @classmethod
-    def plan(cls, texts: DataFrame, max_words: int, memory: Memory) -> PrefixPartitions:
-        """Add up the size of all texts and, in the same scan, count the prefixes of a few."""
-        drawn = texts.withColumn("row", F.monotonically_increasing_id())
-        sampled = F.when(uniform_draw(["row"], "prefixes") < _PROBE_SHARE, F.col("text"))
-        probed = drawn.select(F.octet_length("text").alias("size"), sampled.alias("text")).mapInArrow(
-            partial(_probe, max_words, memory.chunk_bytes), "prefix long, n long"
-        )
-        # About a fifth of the words that one partition is meant to hold.
-        too_many = max(memory.partition_bytes / 32 * _PROBE_SHARE, 2)
-        sums = probed.groupBy("prefix").agg(F.sum("n").alias("n"))
-        large = sums.where(F.isnull("prefix") | (F.col("n") >= too_many))
-        found = dict(large.orderBy(F.desc("n")).limit(_MAX_CROWDED + 1).collect())
-        n_bytes = found.pop(None, None) or 1
-        return cls(math.ceil(n_bytes / memory.partition_bytes), np.array(list(found), np.int64))
-
     def of(self, ids: Iterator[np.ndarray], word_hashes: np.ndarray) -> np.ndarray:
         """The partition of each phrase, given its word ids by place."""
         prefixes = word_hashes[next(ids)]
@@ -95,6 +79,22 @@ class PrefixPartitions:
         return prefixes % self.count
 
 
+def plan_partitions(texts: DataFrame, max_words: int, memory: Memory) -> PrefixPartitions:
+    """Add up the size of all texts and, in the same scan, count the prefixes of a few."""
+    drawn = texts.withColumn("row", F.monotonically_increasing_id())
+    sampled = F.when(uniform_draw(["row"], "prefixes") < _PROBE_SHARE, F.col("text"))
+    probed = drawn.select(F.octet_length("text").alias("size"), sampled.alias("text")).mapInArrow(
+        partial(_probe, max_words, memory.chunk_bytes), "prefix long, n long"
+    )
+    # About a fifth of the words that one partition is meant to hold.
+    too_many = max(memory.partition_bytes / 32 * _PROBE_SHARE, 2)
+    sums = probed.groupBy("prefix").agg(F.sum("n").alias("n"))
+    large = sums.where(F.isnull("prefix") | (F.col("n") >= too_many))
+    found = dict(large.orderBy(F.desc("n")).limit(_MAX_CROWDED + 1).collect())
+    n_bytes = found.pop(None, None) or 1
+    return PrefixPartitions(math.ceil(n_bytes / memory.partition_bytes), np.array(list(found), np.int64))
+
+
 def count_phrases(
     docs: DataFrame, max_words: int = 3, min_count: int = 1, memory: Memory = Memory()
 ) -> DataFrame:
@@ -110,12 +110,13 @@ def count_phrases(
         raise ValueError(f"a phrase has 1 to 7 words, got {max_words}")
     language = F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN_LANGUAGE))
     texts, layout = docs.select(language.alias("lang"), F.col("text").cast("binary")), KeyLayout(max_words)
-    partitions = PrefixPartitions.plan(texts, max_words, memory)
+    partitions = plan_partitions(texts, max_words, memory)
     contents = ", ".join(f"{name} binary" for name in ["words", "counts", *_id_columns(layout)])
     count = partial(_count_texts, layout, partitions, memory)
     runs = texts.mapInArrow(count, f"lang string, partition long, {contents}")
     n_tasks = max(shuffle_partitions(docs), partitions.count // _PARTITIONS_PER_TASK)
-    grouped = runs.repartition(n_tasks, "lang", "partition").groupBy("lang", "partition")
+    dealt = runs.withColumn("task", (F.col("partition") % n_tasks).cast("int"))
+    grouped = dealt.repartitionById(n_tasks, "task").groupBy("task", "lang", "partition")
     merged = grouped.applyInArrow(lambda own: _merge_runs(own, layout, min_count), _MERGED)
     return merged.withColumn("phrase", F.col("phrase").cast("string"))
 
@@ -147,7 +148,7 @@ def _chunks(texts: pa.Array, n_bytes: int, overlap: int) -> Iterator[_Chunk]:
         numbers, distinct = words.encode()
         breaks = np.frombuffer(words.data.tobytes().translate(_IS_PHRASE_BREAK.tobytes()), bool)
         pieces = np.searchsorted(np.flatnonzero(breaks), words.starts)
-        yield _Chunk(distinct.to_pylist(), numbers, pieces, n_seen)
+        yield _Chunk(distinct.to_numpy(zero_copy_only=False).tolist(), numbers, pieces, n_seen)
         n_seen = min(overlap, len(numbers))
         start = start + words.starts[-n_seen] if n_seen else stop
 
@@ -183,14 +184,14 @@ def _count_texts(
 
     def spill(lang: str, keep: int = 0) -> Iterator[pa.RecordBatch]:
         if tries[lang].size:
-            words = pa.array(vocabularies[lang], pa.binary())
-            spilled = _in_run_order(tries[lang].spill(keep), words, layout, partitions)
+            words, hashes = pa.array(vocabularies[lang], pa.binary()), _hash_words(vocabularies[lang])
+            spilled = _in_run_order(tries[lang].spill(keep), _byte_ranks(words), hashes, layout, partitions)
             for first in range(0, len(spilled[0]), _PHRASES_AT_ONCE):
                 yield _encode_runs(lang, words, layout, *(own[first:][:_PHRASES_AT_ONCE] for own in spilled))
         if not tries[lang].size:
             del tries[lang], vocabularies[lang]
 
-    for batch in batches:
+    for batch in (whole[rows] for whole in batches for rows in bounded_slices(whole["text"], _SLICE_BYTES)):
         for lang in pc.unique(batch["lang"]).to_pylist():
             texts = batch["text"].filter(pc.equal(batch["lang"], lang))
             for chunk in _chunks(texts, min(memory.chunk_bytes, layout.n_ids), layout.n_words - 1):
@@ -210,12 +211,11 @@ def _count_texts(
 
 
 def _in_run_order(
-    entries: Entries, words: pa.Array, layout: KeyLayout, partitions: PrefixPartitions
+    entries: Entries, ranks: np.ndarray, hashes: np.ndarray, layout: KeyLayout, partitions: PrefixPartitions
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Partitions, keys and counts: by partition, and within one in the byte order of the words."""
-    (keys, counts), ranks = entries, _byte_ranks(words)
-    targets = partitions.of(layout.unpack(keys), _hash_words(words.to_pylist()))
-    targets = targets.astype(np.min_scalar_type(partitions.count))
+    """Partitions, keys and counts: by partition, and within one by the ``ranks`` of the words."""
+    keys, counts = entries
+    targets = partitions.of(layout.unpack(keys), hashes).astype(np.min_scalar_type(partitions.count))
     order = np.argsort(layout.pack(ranks[column] for column in layout.unpack(keys)))
     order = order[np.argsort(targets[order], kind="stable")]
     return targets[order], keys[order], counts[order]

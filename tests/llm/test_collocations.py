@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfcast.llm import collocations, phrase_counts
 from shelfcast.llm.collocations import Collocations, find_collocations, score_phrases
 from shelfcast.llm.hat_trie import Container, HatTrie, KeyLayout
-from shelfcast.llm.phrase_counts import Memory, PrefixPartitions, count_phrases
+from shelfcast.llm.phrase_counts import Memory, count_phrases, plan_partitions
 from shelfcast.llm.queries import phrase_collocations
 from shelfcast.sources.literals import small_table
 from tests.llm.corpus import assert_matches_sql, documents, odd_texts, prose, read_rows, with_clashing_columns
@@ -122,7 +122,7 @@ def test_the_subtree_of_a_very_common_word_pair_is_dealt_over_all_partitions(spa
     monkeypatch.setattr(phrase_counts, "_PROBE_SHARE", 0.2)
     texts = [". ".join(f"of the {word}" for word in prose(seed, 50).split()) for seed in range(400)]
     binary = documents(spark, texts).select(F.col("text").cast("binary"))
-    partitions = PrefixPartitions.plan(binary, 3, CRAMPED)
+    partitions = plan_partitions(binary, 3, CRAMPED)
     words = [b"", b"of", b"the", *(word.encode() for word in set(prose(0, 9000).split()))]
     thirds = np.arange(3, len(words))
     targets = partitions.of(iter([0 * thirds + 1, 0 * thirds + 2, thirds]), phrase_counts._hash_words(words))
