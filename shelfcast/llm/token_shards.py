@@ -29,7 +29,7 @@ from shelfcast.llm.arrays import binary_array, flat_bytes, offsets_of, ranges
 from shelfcast.llm.offsets import lane_of, lane_starts, total_before, with_repeat_numbers
 from shelfcast.llm.permutations import feistel
 from shelfcast.llm.tokenizer import Tokenizer
-from shelfcast.operators.sizing import broadcast_if_small, spread_if_small
+from shelfcast.operators.sizing import broadcast_if_small, shuffle_partitions, spread_if_small
 from shelfcast.session import configured
 from shelfcast.sources.paths import SharedPath
 from shelfcast.sources.scratch import materialize, short_lived_scratch
@@ -42,6 +42,9 @@ _SPARE_DISK = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
 
+# One task lays out the tokens of about this much text.
+_TEXT_BYTES_PER_TASK = 64 << 20
+
 
 @dataclass(frozen=True)
 class Sharding:
@@ -145,7 +148,9 @@ def _token_lanes(docs: DataFrame, tokenizer: Tokenizer, key: str) -> DataFrame:
     digest = F.xxhash64(F.lit(key), "doc_id", "text", "repeat").alias("digest")
     numbered = with_repeat_numbers(docs.select("doc_id", "text"), "doc_id")
     encoded = spread_if_small(numbered).select("doc_id", tokens, digest)
-    laned = encoded.withColumn("lane", lane_of(F.col("digest"), docs.count())).repartition("lane")
+    n_rows, n_bytes = docs.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+    n_tasks = max(shuffle_partitions(docs), (n_bytes or 0) // _TEXT_BYTES_PER_TASK)
+    laned = encoded.withColumn("lane", lane_of(F.col("digest"), n_rows)).repartition(n_tasks, "lane")
     # A few repeats still share a digest. Numbering them scatters them over the lane's sequences.
     copied = laned.withColumn("copy", total_before(F.lit(1), ["lane", "digest"], ["digest"]))
     size = (F.octet_length("tokens") / tokenizer.dtype.itemsize).cast("long")
