@@ -3,7 +3,8 @@
 Every tree is grown from the current residuals of all training examples, with exact splits, so
 the model is the same however the examples are divided into blocks. Fits on the same examples
 share their passes. The blocks store each fit's residuals, refreshed every few trees, so a pass
-only has to apply the trees added since.
+only has to apply the trees added since. Equal examples always have equal residuals, so they can
+be merged into one weighted row.
 """
 
 from __future__ import annotations
@@ -11,17 +12,19 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Callable, Sequence
-from contextlib import ExitStack
+from contextlib import AbstractContextManager, ExitStack
 from dataclasses import dataclass, field, replace
 from functools import partial
 
 import numpy as np
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.models.blocks import Block, Blocks
 from shelfcast.models.growth import Frontier, Sapling, add_answers, grow
+from shelfcast.models.regressor import Design
 from shelfcast.models.splits import Bins, Features, Split, Tree, leaves_of, promising_splits
-from shelfcast.models.trees import TEST_FOLD, BinnedExamples, Ensemble, in_steps
+from shelfcast.models.trees import TEST_FOLD, BinnedExamples, Binning, Ensemble, binned, in_steps, weights_of
+from shelfcast.operators.scaling import Scaler
 from shelfcast.sources.scratch import scratch_path
 
 # How many trees a lone fit adds before its residuals are stored anew. It never changes the model.
@@ -31,6 +34,9 @@ TREES_PER_REFRESH = 64
 # one of them turns out best, the next level needs no pass. This never changes the model either.
 LOOKAHEAD_SPLITS = 6
 
+# What a block keeps of each example beside its residuals.
+_MARKS = ("fold", "is_validation", "weight")
+
 log = logging.getLogger(__name__)
 
 
@@ -55,6 +61,18 @@ class Boosting:
         if self.patience is not None and self.patience < 1:
             raise ValueError(f"patience must be at least 1, got {self.patience}")
 
+    def prepare(
+        self,
+        training: DataFrame,
+        design: Design,
+        scaler: Scaler,
+        binning: Binning = Binning(),
+        test: DataFrame | None = None,
+    ) -> AbstractContextManager[BinnedExamples]:
+        """Bin examples for this fit alone. It needs no folds, so nothing keeps equal examples apart."""
+        marks = {"seed": self.seed, "n_folds": 1, "validates": self.patience is not None}
+        return binned(training, design, scaler, binning, test=test, merge_equal=True, **marks)
+
     def fit(self, examples: BinnedExamples, held_out_fold: int = TEST_FOLD) -> BoostedTrees:
         """Boost on all training examples outside ``held_out_fold``."""
         return fit_together(examples, [(self, held_out_fold)])[0]
@@ -132,8 +150,11 @@ class _Residuals:
     def used(self, block: Block) -> np.ndarray:
         return self.parts(block)[0]
 
-    def targets(self, block: Block, rows: np.ndarray, codes: Features) -> tuple[None, np.ndarray]:
-        return None, self.of(block, rows, codes)
+    def targets(
+        self, block: Block, rows: np.ndarray, codes: Features
+    ) -> tuple[np.ndarray | None, np.ndarray]:
+        weights = block.extras["weight"][rows] if "weight" in block.extras else None
+        return weights, self.of(block, rows, codes)
 
     def of(self, block: Block, rows: np.ndarray | slice, codes: Features) -> np.ndarray:
         """The current residuals of some rows, whose features are ``codes``."""
@@ -207,8 +228,8 @@ def _start(examples: BinnedExamples, wanted: Sequence[tuple[Boosting, int]]) ->
     ]
 
     def count(block: Block) -> np.ndarray:
-        masks = np.array([view.parts(block) for view in views])
-        return np.column_stack([masks.sum(axis=2), masks[:, 0] @ block.labels])
+        masks, weights = np.array([view.parts(block) for view in views]), weights_of(block)
+        return np.column_stack([masks @ weights, masks[:, 0] @ (weights * block.labels)])
 
     counted, fits = examples.blocks.reduce(count, np.add), []
     for number, ((settings, _), view) in enumerate(zip(wanted, views)):
@@ -255,15 +276,15 @@ def _add_trees(fits: list[_Fit], n_trees: int, run_pass: Callable) -> list[_Fit]
 
 def _measure_roots(questions: list[tuple[_Residuals, list[Frontier]]], block: Block) -> list[list]:
     """For each fit, the squared errors of its three parts and then the histograms of its frontiers."""
-    answers = []
+    answers, weights = [], weights_of(block)
     for residuals, frontiers in questions:
         current, settled = _store_residuals([residuals], block), replace(residuals, pending=())
-        answers.append([np.array(residuals.parts(block)) @ current.extras[residuals.name] ** 2])
+        answers.append([np.array(residuals.parts(block)) @ (weights * current.extras[residuals.name] ** 2)])
         answers += [frontier.answer(current, settled) for frontier in frontiers]
     return answers
 
 
 def _store_residuals(fits: list[_Residuals], block: Block) -> Block:
-    marks = {name: block.extras[name] for name in ("fold", "is_validation")}
+    marks = {name: values for name, values in block.extras.items() if name in _MARKS}
     current = {residuals.name: residuals.of(block, slice(None), block.features) for residuals in fits}
     return replace(block, extras=marks | current)

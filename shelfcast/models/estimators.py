@@ -184,6 +184,7 @@ class _TreeRegressor(GridRegressor, HasSeed):
         "for each of the last features that is a level number, how many indicators it stands for",
         TypeConverters.toListInt,
     )
+    _merges_equal_examples: bool
 
     def fold_errors(self, dataset: DataFrame, grid: Grid, fold: Column, n_folds: int) -> np.ndarray:
         """Settings that read the same examples share their blocks, their passes and their first trees."""
@@ -217,7 +218,8 @@ class _TreeRegressor(GridRegressor, HasSeed):
         n_numbers = len(names) - len(n_levels)
         design = Design(list(keys), names[:n_numbers], "label", dict(zip(names[n_numbers:], n_levels)))
         scaler, binning = Scaler.standard(rows, ["label"]), Binning(self.getOrDefault(self.maxBins))
-        return binned(rows, design, scaler, binning, self.getSeed(), n_folds=n_folds, fold=F.col("fold"))
+        marks = {"seed": self.getSeed(), "n_folds": n_folds, "fold": F.col("fold")}
+        return binned(rows, design, scaler, binning, merge_equal=self._merges_equal_examples, **marks)
 
     def _shape(self) -> tuple[int, int]:
         return self.getOrDefault(self.numTrees), self.getOrDefault(self.maxDepth)
@@ -234,6 +236,7 @@ class ForestRegressor(_TreeRegressor):
     """The mean of ``numTrees`` bootstrapped trees, each split exactly on any feature."""
 
     _grid_errors = staticmethod(forest_errors)
+    _merges_equal_examples = False
 
     def _defaults(self) -> dict[str, Any]:
         return super()._defaults() | {"numTrees": Forest.n_trees, "seed": Forest.seed}
@@ -252,6 +255,7 @@ class BoostingRegressor(_TreeRegressor, HasStepSize, HasTol):
         TypeConverters.toInt,
     )
     _grid_errors = staticmethod(boosting_errors)
+    _merges_equal_examples = True
 
     def _defaults(self) -> dict[str, Any]:
         stopping = {"patience": 0, "tol": Boosting.tolerance, "seed": Boosting.seed}

@@ -50,6 +50,8 @@ class Forest:
 
     def fit(self, examples: BinnedExamples, held_out_fold: int = TEST_FOLD) -> GrownForest:
         """Grow the trees on all training examples outside ``held_out_fold``."""
+        if examples.are_merged:
+            raise ValueError("a forest draws every example by its own key, so it cannot use merged ones")
         quantiles = np.arange(0.5, 2**16) / 2**16
         uses = np.searchsorted(_POISSON_CDF if self.bootstrap else [0, 1], quantiles).astype(np.uint8)
         factors = np.random.default_rng(self.seed).integers(2**64, size=self.n_trees, dtype=np.uint64) | 1

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, replace
 from functools import partial
 from typing import NamedTuple
@@ -20,6 +20,8 @@ from shelfcast.models.regressor import Design, Regressor
 from shelfcast.models.splits import NO_SPLIT, Bins, Features, Tree, leaves_of
 from shelfcast.operators.encoding import MAX_LEVELS
 from shelfcast.operators.scaling import Scaler
+from shelfcast.sources.parquet import write_table
+from shelfcast.sources.scratch import scratch_path
 
 N_FOLDS = 5
 VALIDATION_SHARE = 0.1
@@ -92,6 +94,7 @@ class BinnedExamples:
     Each has a ``fold`` from 1 to ``n_folds``, for cross-validation, may be marked ``is_validation``, for
     early stopping, and has a hash of its key as its ``seed`` in resamples. Labels are whole multiples of
     ``label_step``, so their sums are exact and do not depend on how the examples are divided into blocks.
+    Once they ``are_merged``, a row has no seed, but the number of equal examples behind it as its ``weight``.
     """
 
     design: Design
@@ -100,12 +103,18 @@ class BinnedExamples:
     blocks: Blocks
     label_step: float
     n_folds: int
+    are_merged: bool
 
     def regressor(self, ensemble: Ensemble) -> Regressor:
         """Make trees that were fitted to these examples applicable to tables."""
         return Regressor(self.design, self.scaler, ensemble)
 
 
+def weights_of(block: Block) -> np.ndarray:
+    """How many examples each row of a block stands for."""
+    return block.extras["weight"] if "weight" in block.extras else np.ones(len(block.labels))
+
+
 def random_fold(keys: Sequence[str], n_folds: int = N_FOLDS, seed: int = 0) -> Column:
     """The fold, from 0, that its key draws for an example."""
     return random_group(keys, n_folds, "fold", seed)
@@ -121,14 +130,20 @@ def binned(
     test: DataFrame | None = None,
     n_folds: int = N_FOLDS,
     fold: Column | None = None,
+    validates: bool = True,
+    merge_equal: bool = False,
 ) -> Iterator[BinnedExamples]:
     """Bin all training examples, whose values must be finite, and keep them on the executors.
 
     ``scaler`` scales the label. Scaling a feature would move its thresholds with its values and change
     no split, so thresholds stay in the features' own units, where ids up to 2 ** 53 are told apart.
 
-    ``seed`` draws the validation examples and, unless ``fold`` numbers them from 0, the folds. ``test``
-    examples are kept with them, in ``TEST_FOLD``, and affect nothing but the errors reported for them.
+    ``seed`` draws the validation examples, if any fit ``validates``, and the folds, unless ``fold`` numbers
+    them from 0. ``test`` examples are kept in ``TEST_FOLD``, and affect only the errors reported for them.
+
+    With ``merge_equal``, examples that differ in their keys alone become one weighted row before they are
+    shuffled. Most series sell little and look alike, so a pass then reads far fewer rows. Boosting gives
+    the same model from them; a forest refuses them, since it draws every example by its own key.
     """
     # A last digit can tip the choice between two equal splits, and with it every later tree.
     scaler = scaler.in_single_precision().without(design.features)
@@ -136,31 +151,24 @@ def binned(
     rows = training.withColumn("fold", fold + 1)
     if test is not None:
         rows = rows.unionByName(test.withColumn("fold", F.lit(TEST_FOLD)))
-    with Blocks.pack(
-        rows,
-        design.keys,
-        block_count(rows.count(), *binning.block_rows),
-        features=design.inputs(scaler),
-        labels=scaler.scaled(design.label),
-        fold=F.col("fold").cast("smallint"),
-        is_validation=uniform_draw(design.keys, "validation", seed) < VALIDATION_SHARE,
-        seed=F.xxhash64(*design.keys),
-    ) as raw:
-        n_numbers = len(design.features)
-        found = raw.reduce(
-            partial(_summarize, n_numbers, binning.max_bins), partial(_merge, binning.max_bins)
-        )
-        *numbers, labels = found or [_Summary(np.zeros(1), np.ones(1))] * (n_numbers + 1)
-        coarse = [feature for feature, summary in enumerate(numbers) if summary.is_thinned]
-        bins = Bins([summary.values for summary in numbers], coarse, list(design.indicators.values()))
-        step = math.ldexp(1, math.frexp(np.abs(labels.values).max())[1] - _LABEL_BITS)
-
-        def encode(block: Block) -> Block:
-            return replace(block, features=bins.encode(block.features), labels=in_steps(block.labels, step))
-
-        encoded = raw.map(encode)
-    with encoded:
-        yield BinnedExamples(design, scaler, bins, encoded, step, n_folds)
+    columns = {
+        "features": design.inputs(scaler),
+        "labels": scaler.scaled(design.label),
+        "fold": F.col("fold").cast("smallint"),
+        "is_validation": (uniform_draw(design.keys, "validation", seed) < VALIDATION_SHARE) & validates,
+    }
+    with ExitStack() as in_use:
+        if merge_equal:
+            counted = rows.groupBy([value.alias(name) for name, value in columns.items()]).count()
+            rows = write_table(counted, in_use.enter_context(scratch_path(rows.sparkSession)))
+            keys = list(columns)
+            columns = {name: F.col(name) for name in keys} | {"weight": F.col("count").cast("double")}
+        else:
+            keys, columns = design.keys, columns | {"seed": F.xxhash64(*design.keys)}
+        with Blocks.pack(rows, keys, block_count(rows.count(), *binning.block_rows), **columns) as raw:
+            bins, step = _find_bins(raw, design, binning.max_bins)
+            encoded = in_use.enter_context(raw.map(partial(_encode, bins, step)))
+        yield BinnedExamples(design, scaler, bins, encoded, step, n_folds, merge_equal)
 
 
 def in_steps(values: np.ndarray, step: float) -> np.ndarray:
@@ -176,6 +184,20 @@ class _Summary(NamedTuple):
     is_thinned: bool = False
 
 
+def _find_bins(raw: Blocks, design: Design, max_bins: int) -> tuple[Bins, float]:
+    """The bins of all features, and the step to which labels are rounded."""
+    n_numbers = len(design.features)
+    found = raw.reduce(partial(_summarize, n_numbers, max_bins), partial(_merge, max_bins))
+    *numbers, labels = found or [_Summary(np.zeros(1), np.ones(1))] * (n_numbers + 1)
+    coarse = [feature for feature, summary in enumerate(numbers) if summary.is_thinned]
+    bins = Bins([summary.values for summary in numbers], coarse, list(design.indicators.values()))
+    return bins, math.ldexp(1, math.frexp(np.abs(labels.values).max())[1] - _LABEL_BITS)
+
+
+def _encode(bins: Bins, label_step: float, block: Block) -> Block:
+    return replace(block, features=bins.encode(block.features), labels=in_steps(block.labels, label_step))
+
+
 def _summarize(n_numbers: int, max_bins: int, block: Block) -> list[_Summary]:
     """The distinct values of each numeric feature and of the label.
 
