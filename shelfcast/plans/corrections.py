@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.keys import PAIR
 from shelfcast.operators.cleaning import clean_sales, sales_before_target
 from shelfcast.operators.feed import RECORD_KEY, STORED_RECORDS, Corrections, in_months_of
-from shelfcast.operators.joins import fetch, look_up, narrow
+from shelfcast.operators.joins import covering_ranges, fetch, look_up, narrow
 from shelfcast.operators.rollup import (
     MONTHLY_KEYS,
     MONTHLY_SUMS,
@@ -37,7 +37,13 @@ from shelfcast.sources.tables import DataPaths, Tables
 _PAIR_MONTH = [*PAIR, "period"]
 _FEED_MONTHS = "shop_id bigint, item_id bigint, period int, item_cnt_month double"
 
-TABLE_KEYS = {"records": RECORD_KEY, "monthly": MONTHLY_KEYS, "feed_months": _PAIR_MONTH, "forecasts": ["id"]}
+# A request's id alone identifies its forecast. The pair comes first so that forecasts lie in its order.
+TABLE_KEYS = {
+    "records": RECORD_KEY,
+    "monthly": MONTHLY_KEYS,
+    "feed_months": _PAIR_MONTH,
+    "forecasts": [*PAIR, "id"],
+}
 
 
 def sales_feed_upsert(
@@ -121,7 +127,8 @@ def trend_forecast_refresh(
             F.lit(False).alias("is_touched"),
             F.struct("n_months", *moment_names()).alias("daily"),
         )
-        KeyedTables(folder, TABLE_KEYS).upsert(forecasts=forecasts)
+        by_pair = forecasts.repartitionByRange(*TABLE_KEYS["forecasts"])
+        KeyedTables(folder, TABLE_KEYS).upsert(forecasts=by_pair)
 
     store = KeyedTables(run.publish(output, "trend_forecast_refresh", write), TABLE_KEYS)
     refresh_forecasts(store, run["sales_feed"], scope)
@@ -129,16 +136,21 @@ def trend_forecast_refresh(
 
 
 def refresh_forecasts(store: KeyedTables, delivery: DataFrame, scope: Scope) -> None:
-    """Forecast anew the requests whose pair a delivery touches, from the feed's stored monthly units."""
+    """Forecast anew the requests whose pair a delivery touches, from the feed's stored monthly units.
+
+    Those units and the forecasts lie sorted by pair, so only the stretches around the delivery's own
+    shops and items are read.
+    """
     if corrections := Corrections.find(store.get("records", STORED_RECORDS), delivery):
         clean = partial(sales_before_target, scope=scope)
         restated = corrections.restate(clean, monthly_units, _PAIR_MONTH).select(*_PAIR_MONTH, "feed.*")
-        earlier = narrow(store.get("feed_months", _FEED_MONTHS), restated, PAIR)
+        nearby = covering_ranges(restated, "shop_id") & covering_ranges(restated, "item_id")
+        earlier = narrow(store.get("feed_months", _FEED_MONTHS, nearby), restated, PAIR)
         months = earlier.join(restated, _PAIR_MONTH, "left_anti").unionByName(restated).dropna()
         series = series_moments(months, scope.target_month, units="item_cnt_month")
         summaries = series.select(*PAIR, F.struct("n_months", *moment_names()).alias("feed"))
         touched = materialize(restated.select(PAIR).distinct().join(summaries, PAIR, "left"))
-        stored = store["forecasts"]
+        stored = store.get("forecasts", store["forecasts"].schema, nearby)
         changed = (
             look_up(stored, touched, how="inner")
             .withColumns(_both_sources(moment_names()))

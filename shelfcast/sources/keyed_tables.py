@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 from typing import TypedDict
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -33,8 +33,8 @@ class KeyedTables:
     """Tables with one row per key that change together.
 
     A writer names each table's key in ``keys``. A reader finds them in the last commit. A table
-    with a ``period`` is partitioned by it, so that a filter on months skips the others, and each of
-    its files is sorted by key.
+    with a ``period`` is partitioned by it, so that a filter on months skips the others. Every file
+    is sorted by key.
     """
 
     def __init__(self, folder: SharedPath, keys: Mapping[str, Sequence[str]] | None = None) -> None:
@@ -49,9 +49,14 @@ class KeyedTables:
         """The current rows of a table. Later upserts do not affect the returned DataFrame."""
         return self._resolve(table, self._layers[table])
 
-    def get(self, table: str, schema: StructType | str) -> DataFrame:
-        """The current rows of a table, or none in ``schema`` if it was never written."""
-        return self[table] if table in self._layers else small_table(self._folder.spark, [], schema)
+    def get(self, table: str, schema: StructType | str, where: Column | None = None) -> DataFrame:
+        """The current rows of a table, or none in ``schema`` if it was never written.
+
+        ``where`` may filter on the key. It reaches the scan of every folder, which then skips other keys.
+        """
+        if table not in self._layers:
+            return small_table(self._folder.spark, [], schema)
+        return self._resolve(table, self._layers[table], where)
 
     def upsert(self, **changes: DataFrame) -> None:
         """Insert or replace rows of the named tables, each key once, in a single commit."""
@@ -65,8 +70,8 @@ class KeyedTables:
     def _write(self, table: str, rows: DataFrame) -> _Layer:
         folder = f"{table}/{uuid.uuid4().hex}"
         if by_month := [name for name in rows.columns if name == "period"]:
-            rows = rows.hint("rebalance", *by_month).sortWithinPartitions(*by_month, *self._keys[table])
-        write_table(rows, self._folder / folder, by_month)
+            rows = rows.hint("rebalance", *by_month)
+        write_table(rows.sortWithinPartitions(*by_month, *self._keys[table]), self._folder / folder, by_month)
         return _Layer(folder=folder, bytes=(self._folder / folder).fingerprint()["bytes"])
 
     def _compact(self, table: str, layers: list[_Layer]) -> list[_Layer]:
@@ -78,9 +83,10 @@ class KeyedTables:
             return [base, self._write(table, self._resolve(table, changes))]
         return [self._write(table, self._resolve(table, layers))]
 
-    def _resolve(self, table: str, layers: list[_Layer]) -> DataFrame:
+    def _resolve(self, table: str, layers: list[_Layer], where: Column | None = None) -> DataFrame:
         """Each key's newest row. A base that dwarfs its changes is filtered, and not shuffled."""
         tables = [read_table(self._folder / layer["folder"]) for layer in layers]
+        tables = tables if where is None else [rows.where(where) for rows in tables]
         (base, *changes), keys = tables, self._keys[table]
         if not changes or _size(layers[1:]) > _size(layers[:1]) / 2:
             return _newest(tables, keys)
