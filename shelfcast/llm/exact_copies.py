@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import asdict, dataclass
 from functools import partial
 from itertools import chain
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -61,8 +62,8 @@ class TextIndex:
         Only the buckets that gain a row are rewritten. The new directory appears in one rename, so a
         run that stops leaves the index as it was.
         """
-        versions = (self.folder / "directories").children()
-        if any(version.name.partition("-")[2] == delivery for version in versions):
+        versions, name = (self.folder / "directories").children(), quote(delivery, safe="")
+        if any(version.name.partition("-")[2] == name for version in versions):
             return self
         rows = self._keyed(docs).selectExpr("key", "text", "bigint(doc_id) AS keep_id", "1L AS n_rows")
         n_bytes = rows.agg(F.sum(F.octet_length("text").cast("long") + _ENTRY_BYTES)).first()[0] or 0
@@ -80,7 +81,7 @@ class TextIndex:
         # The stored buckets have no key, so that an owner gets them before its entries.
         ranges = work.repartitionById(1 << depth, "owner").sortWithinPartitions("key")
         update = partial(_update_range, self._pages_uri(), depth, self.bucket_bytes)
-        with (self.folder / "directories" / f"{len(versions):06d}-{delivery}").staged() as draft:
+        with (self.folder / "directories" / f"{len(versions):06d}-{name}").staged() as draft:
             write_table(ranges.mapInArrow(update, _BUCKET_ROWS), draft)
         return self
 
@@ -91,17 +92,19 @@ class TextIndex:
 
     def texts(self) -> DataFrame:
         """The corpus without copies: every distinct ``text`` with its ``keep_id`` and ``group_size``."""
-        entries = self._entries(all_texts=True)
+        entries = self._entries(self.buckets(), all_texts=True)
         return entries.selectExpr("keep_id", "n_rows AS group_size", "string(text) AS text")
 
     def match(self, docs: DataFrame) -> DataFrame:
         """For each row of documents that were added: its group, as ``find_exact_copies`` describes it.
 
-        The owners have compared the bytes behind every key. Where they found one text, the key is enough
-        to join on, and only the texts of keys with a longer chain are compared again.
+        Only the buckets that their keys lead to are read. The owners have compared the bytes behind every
+        key. Where they found one text, the key is enough to join on, and only the texts of keys with a
+        longer chain are compared again.
         """
-        entries, keyed = materialize(self._entries(all_texts=False)), self._keyed(docs)
-        keyed = keyed.withColumn("text_sha256", F.sha2("text", 256))
+        keyed = self._keyed(docs).withColumn("text_sha256", F.sha2("text", 256))
+        hashed = materialize(keyed.drop("text"))
+        entries = materialize(self._entries(self._buckets_of(hashed), all_texts=False))
         sizes = entries.where(F.col("n_rows") > ROWS_PER_SALT).groupBy("key").agg(F.sum("n_rows").alias("n"))
         copied = HotKeys.counted(sizes, ["key"], F.ceil(F.col("n") / ROWS_PER_SALT))
 
@@ -111,7 +114,7 @@ class TextIndex:
             same = joined.where("text = stored_text") if "text" in on else joined
             return same.drop(*on, "stored_text")
 
-        found = matched(keyed, entries.where(F.isnull("text")), ["key"])
+        found = matched(hashed, entries.where(F.isnull("text")), ["key"])
         if not (chained := entries.where(F.isnotnull("text"))).isEmpty():
             suspects = balanced_join(keyed, materialize(chained.select("key")), ["key"], "left_semi")
             found = found.unionByName(matched(suspects, chained, ["key", "text"]))
@@ -128,8 +131,16 @@ class TextIndex:
         texts = docs.select("doc_id", or_empty(self.normalize(F.col("text"))).cast("binary").alias("text"))
         return texts.withColumn("key", self.key(F.col("text")).cast("long"))
 
-    def _entries(self, all_texts: bool) -> DataFrame:
-        buckets = self.buckets()
+    def _buckets_of(self, keyed: DataFrame) -> DataFrame:
+        """The part of the directory that some keys lead to. Tasks send each prefix of their keys once."""
+        buckets, n_free = self.buckets(), f"{KEY_BITS} - depth"
+        # There is at most one depth per bit of a key.
+        depths = F.lit(buckets.agg(F.collect_set("depth")).first()[0]).cast("array<int>")
+        probes = keyed.select("key", F.explode(depths).alias("depth"))
+        prefixes = probes.selectExpr(f"shiftleft(shiftright(key, {n_free}), {n_free}) AS first_key", "depth")
+        return materialize(buckets.join(prefixes.distinct(), prefixes.columns, "left_semi"))
+
+    def _entries(self, buckets: DataFrame, all_texts: bool) -> DataFrame:
         n_tasks = buckets.count() * self.bucket_bytes // self.owner_bytes + 1
         by_file = buckets.repartition(n_tasks, "file").sortWithinPartitions("file", "page")
         return by_file.mapInArrow(partial(_read_entries, self._pages_uri(), all_texts), _ENTRY_ROWS)

@@ -93,6 +93,19 @@ def test_deliveries_add_up_once_and_rewrite_only_their_buckets(spark, folder):
     assert groups_of(index.match(docs)) == plain_groups(range(604), texts)
 
 
+def test_a_small_delivery_reads_only_the_buckets_of_its_own_texts(spark, folder, tmp_path):
+    texts = [*(prose(no, 20) for no in range(400)), prose(7, 20), "new", None]
+    index, docs = TextIndex(folder, bucket_bytes=2000, owner_bytes=10_000), documents(spark, texts)
+    small, name = docs.where("doc_id >= 400"), "crawl/2024-05: late"
+    earlier = {row.file for row in index.add(docs.where("doc_id < 400"), "large").buckets().collect()}
+    assert len(earlier & {row.file for row in index.add(small, name).buckets().collect()}) > 3
+    # Files damaged for the test would stop any task that opened them.
+    for file in earlier:
+        (tmp_path / "index/pages" / file).write_bytes(b"damaged")
+    expected = [row for row in plain_groups(range(403), texts) if row[0] >= 400]
+    assert groups_of(find_exact_copies(small, index, name)) == expected
+
+
 def test_texts_can_be_normalized_first(spark, folder):
     index = TextIndex(folder, normalize=F.lower)
     found = find_exact_copies(documents(spark, ["A b", "a B", None, ""]), index)
