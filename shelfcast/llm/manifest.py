@@ -128,6 +128,32 @@ class Manifest:
         folded = self._proofs(nodes).withColumn("folded_root", fold_proof("found", "proof")).drop("found")
         return folded.withColumn("verified", F.col("folded_root").eqNullSafe(F.col("root")))
 
+    def changes(self, newer: Manifest) -> DataFrame:
+        """Each ``doc_id`` whose rows differ in a newer manifest, with its ``change``.
+
+        It is ``added`` if the id only gained rows, ``removed`` if it only lost some, and else ``changed``.
+        Repeats count, and null is an id like any other. No text is needed, and the leaves of a source
+        are compared only if its subroots differ.
+        """
+        if self.fields != newer.fields:
+            raise ValueError(f"leaves of {self.fields} cannot be compared with leaves of {newer.fields}")
+        lost = self._leaves_outside(newer).withColumn("gain", F.lit(-1))
+        leaves = lost.union(newer._leaves_outside(self).withColumn("gain", F.lit(1)))
+        gains = leaves.groupBy("doc_id", "source", "leaf").agg(F.sum("gain").alias("gain")).where("gain <> 0")
+        change = F.when(F.min("gain") > 0, "added").when(F.max("gain") < 0, "removed").otherwise("changed")
+        return gains.groupBy("doc_id").agg(change.alias("change"))
+
+    def _leaves_outside(self, other: Manifest) -> DataFrame:
+        """The leaves of the sources that another manifest does not have with the same subroot."""
+        trees = materialize(self._subroots().join(other._subroots(), "subroot", "left_anti").select("tree"))
+        leaves = self.documents.where("level = 0").select("tree", "payload")
+        return balanced_join(leaves, trees, ["tree"], "left_semi").select("payload.*")
+
+    def _subroots(self) -> DataFrame:
+        names = self.documents.where("level = 0 AND lo = 0").select("tree", "payload.source")
+        digests = self.sources.where("level = 0").select(F.col("lo").alias("tree"), "digest")
+        return names.join(digests, "tree").select("tree", F.struct("source", "digest").alias("subroot"))
+
     def _proofs(self, documents: DataFrame) -> DataFrame:
         top = self.sources.where(is_root()).select(
             "tree", "lo", "hi", F.array().cast(_PROOF).alias("proof"), F.col("digest").alias("root")

@@ -1,6 +1,7 @@
 """The Merkle manifest, against trees built from lists."""
 
 import hashlib
+from collections import Counter
 from itertools import groupby
 
 import pytest
@@ -90,6 +91,29 @@ def test_a_stored_manifest_finds_changed_and_missing_documents(spark, docs, tmp_
         assert row.verified == bool(row.doc_id % 5 and row.doc_id % 7)
 
 
+def test_changes_between_two_manifests_equal_those_of_their_rows(spark, docs, without_broadcasts):
+    edits = {
+        "text": F.expr("if(source = 'web' AND doc_id % 5 = 0, NULL, text)"),
+        "source": F.expr("if(source = 'a', 'moved', source)"),
+    }
+    repeated, without_id = docs.where("source IS NULL"), documents(spark, ["new"], [None], source=["0"])
+    newer = docs.where("NOT source <=> 's3'").withColumns(edits).union(repeated).union(without_id)
+    before, after = Counter(docs.collect()), Counter(newer.collect())
+    lost, gained = ({row.doc_id for row in rows} for rows in (before - after, after - before))
+    groups = {"added": gained - lost, "removed": lost - gained, "changed": lost & gained}
+    assert all(groups.values())
+
+    old, new = Manifest.build(docs), Manifest.build(newer)
+    expected = {(doc_id, change) for change, ids in groups.items() for doc_id in ids}
+    assert Counter(tuples(old.changes(new))) == Counter(expected)
+    assert {row.source for row in old._leaves_outside(new).collect()} == {None, "a", "s3", "web"}
+    assert old.changes(old).isEmpty()
+    empty = documents(spark, [])
+    assert tuples(Manifest.build(empty).changes(old), "change") == [("added",)] * docs.count()
+    with pytest.raises(ValueError, match="cannot be compared"):
+        old.changes(Manifest.build(empty, fields=["text"]))
+
+
 def test_null_ids_tied_ids_and_repeated_rows_are_all_leaves(spark, without_broadcasts):
     docs = documents(spark, ["b", "a", "a", None, "", *["same"] * 3000], [1, 1, None, None, 2, *[7] * 3000])
     manifest = Manifest.build(docs)
