@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from shelfcast.llm.extendible_hash import BUCKETS, ENTRIES, KEY_BITS, Bucket, Owner, Pages, merge_equal_texts
+from shelfcast.llm.leaders import keep_leaders
 from shelfcast.llm.offsets import count_out
 from shelfcast.llm.texts import or_empty
 from shelfcast.operators.joins import ROWS_PER_SALT, HotKeys, balanced_join
@@ -165,6 +166,18 @@ def find_exact_copies(docs: DataFrame, index: TextIndex | None = None, delivery:
     return index.add(docs, delivery).match(docs)
 
 
+def drop_exact_copies(docs: DataFrame, normalize: Callable[[Column], Column] = or_empty) -> DataFrame:
+    """The rows that ``find_exact_copies`` keeps, with all their columns unchanged.
+
+    Texts are compared after ``normalize``. Of rows that are equal in id and text, one stays.
+    """
+    found = find_exact_copies(docs, TextIndex(scratch_folder(docs.sparkSession), normalize))
+    extra = found.where("NOT kept")
+    copied = extra.selectExpr("struct(doc_id, text_sha256) AS own", "doc_id <=> keep_id AS is_leader")
+    digest = F.sha2(or_empty(normalize(F.col("text"))), 256).alias("text_sha256")
+    return keep_leaders(docs, F.struct("doc_id", digest), materialize(copied.distinct()))
+
+
 def _combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Merge the copies that one task reads, before they are shuffled."""
     held = ENTRIES.empty_table()

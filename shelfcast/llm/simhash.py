@@ -21,16 +21,14 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.bk_tree import BkTree
 from shelfcast.llm.components import EDGES_PER_TASK, connected_components, lowest_reachable
+from shelfcast.llm.leaders import keep_leaders
 from shelfcast.llm.texts import or_empty
 from shelfcast.operators.joins import ROWS_PER_SALT, HotKeys, balanced_join
-from shelfcast.operators.sizing import broadcast_if_small, is_small, shuffle_partitions
+from shelfcast.operators.sizing import broadcast_if_small, shuffle_partitions
 from shelfcast.sources.scratch import materialize
 
 _SHINGLES_AT_ONCE = 2**16 - 1
 
-# The 64-bit words of the filter that tells which documents may have to go.
-_FILTER_WORDS = 1 << 21
-
 
 @dataclass(frozen=True)
 class SimHash:
@@ -88,29 +86,7 @@ def drop_near_copies(docs: DataFrame, settings: SimHash = SimHash()) -> DataFram
     )
     members = _with_leaders(prints, F.col("own"), settings).groupBy("own", "leader").count()
     copied = materialize(members.where("own <> leader OR count > 1"))
-    rows = docs.select(identity.alias("own"), F.struct("*").alias("row"))
-    kept = _without(rows, materialize(copied.select("own")))
-    if not (repeated_leaders := copied.where("own = leader").select("own")).isEmpty():
-        repeats = balanced_join(rows, materialize(repeated_leaders), ["own"], "left_semi")
-        kept = kept.union(repeats.dropDuplicates(["own"]))
-    return kept.select("row.*")
-
-
-def _without(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows whose ``own`` is not unwanted, without shuffling many of them.
-
-    Too many keys for a broadcast are hashed into a bit filter of bounded size. The rows that it clears
-    pass straight through, and only the others are joined.
-    """
-    if is_small(unwanted):
-        return rows.join(F.broadcast(unwanted), "own", "left_anti")
-    word = F.pmod(F.xxhash64("own"), F.lit(_FILTER_WORDS))
-    bits = F.expr(" | ".join(f"shiftleft(1L, int(xxhash64(own) >>> {shift} & 63))" for shift in (40, 46, 52)))
-    marks = F.broadcast(unwanted.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("marks")))
-    is_suspect = F.col("marks").bitwiseAND(bits).eqNullSafe(bits)
-    marked = rows.withColumn("word", word).join(marks, "word", "left")
-    cleared, suspects = (marked.where(side).select(rows.columns) for side in (~is_suspect, is_suspect))
-    return cleared.union(balanced_join(suspects, unwanted, ["own"], "left_anti"))
+    return keep_leaders(docs, identity, copied.selectExpr("own", "own = leader AS is_leader"))
 
 
 def _majority_bits(words: list[bytes], settings: SimHash) -> bytes:

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.llm import exact_copies
-from shelfcast.llm.exact_copies import TextIndex, find_exact_copies, hash_key
+from shelfcast.llm.exact_copies import TextIndex, drop_exact_copies, find_exact_copies, hash_key
 from shelfcast.llm.extendible_hash import ENTRIES, KEY_BITS, Bucket, Owner, Pages
 from shelfcast.llm.queries import exact_copy_groups
 from shelfcast.sources.paths import SharedPath
@@ -112,7 +112,17 @@ def test_texts_can_be_normalized_first(spark, folder):
     assert groups_of(found) == plain_groups(range(4), ["a b", "a b", "", ""])
 
 
+def test_dropping_keeps_one_unchanged_row_of_each_text(spark, without_broadcasts):
+    texts = [*odd_texts(), "ONE", "tie", "other", "twice", "twice", "twice", "no id", "no id"]
+    ids = [*range(len(odd_texts()) + 1), 70, 70, 80, 90, 90, None, None]
+    docs = with_clashing_columns(documents(spark, texts, ids))
+    last_of_text = {(text or "").lower(): (doc_id, text, *rest) for doc_id, text, *rest in tuples(docs)}
+    kept = drop_exact_copies(docs, normalize=F.lower)
+    assert kept.columns == docs.columns and groups_of(kept) == sorted(last_of_text.values(), key=repr)
+
+
 def test_no_documents_give_no_groups(spark):
+    assert drop_exact_copies(documents(spark, [])).isEmpty()
     found = find_exact_copies(documents(spark, []))
     assert found.isEmpty() and found.columns == ["doc_id", "keep_id", "group_size", "kept", "text_sha256"]
 

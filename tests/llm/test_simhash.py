@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from shelfcast.llm import simhash
+from shelfcast.llm import leaders
 from shelfcast.llm.bk_tree import BkTree
 from shelfcast.llm.components import connected_components
 from shelfcast.llm.queries import near_copy_groups
@@ -116,10 +116,10 @@ def test_exactly_one_row_of_each_group_stays(spark):
 def test_only_texts_that_the_filter_suspects_are_shuffled(spark, monkeypatch, filter_words):
     docs = materialize(documents(spark, [prose(number % 300, 30) for number in range(330)]))
     assert "Exchange hash" not in plan_of(drop_near_copies(docs))
-    joined, join = [], simhash.balanced_join
-    monkeypatch.setattr(simhash, "is_small", lambda rows: False)
-    monkeypatch.setattr(simhash, "_FILTER_WORDS", filter_words)
-    monkeypatch.setattr(simhash, "balanced_join", lambda *sides: joined.append(sides[0]) or join(*sides))
+    joined, join = [], leaders.balanced_join
+    monkeypatch.setattr(leaders, "is_small", lambda rows: False)
+    monkeypatch.setattr(leaders, "_FILTER_WORDS", filter_words)
+    monkeypatch.setattr(leaders, "balanced_join", lambda *sides: joined.append(sides[0]) or join(*sides))
     assert tuples(drop_near_copies(docs)) == tuples(docs.where("doc_id < 300"))
     assert joined[-1].count() == 30 if filter_words > 2 else 30 < joined[-1].count() < 150
 
