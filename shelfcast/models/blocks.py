@@ -10,14 +10,16 @@ import io
 import math
 import pickle
 import sys
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass
-from functools import cache, reduce
+from dataclasses import dataclass, replace
+from functools import cache, partial, reduce
 from types import FunctionType
 from typing import Any, TypeVar
 
 import numpy as np
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark import RDD, StorageLevel, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +27,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.numbers import uniform_draw
 
 T = TypeVar("T")
+Extras = dict[str, np.ndarray]
 
 # Blocks come in multiples of this many once there are enough rows to fill them.
 _SPREAD = 8
@@ -41,7 +44,7 @@ class Block:
     number: int
     features: np.ndarray | list[np.ndarray]
     labels: np.ndarray
-    extras: dict[str, np.ndarray]
+    extras: Extras
 
 
 def block_count(n_rows: int, smallest: int, largest: int) -> int:
@@ -105,19 +108,24 @@ class Blocks:
     def __exit__(self, *exception: object) -> None:
         self._pickled.unpersist()
 
-    def map(self, convert: Callable[[Block], Block], save_to: str | None = None) -> Blocks:
-        """Convert every block now, and cache the results as new blocks.
+    def map(self, convert: Callable[[Block], Block]) -> Blocks:
+        """Convert every block now, and cache the results as new blocks."""
+        converted = self._converted(convert)
+        converted._pickled.count()
+        return converted
+
+    def save_extras(self, compute: Callable[[Block], Extras], folder_uri: str) -> None:
+        """Work out further columns of every block, and write only those to a new shared folder."""
+        save = _PassPickler.dumps(partial(_save_extras, compute, folder_uri))
+        self._pickled.foreach(lambda payload: pickle.loads(save)(pickle.loads(payload)))
+
+    def with_extras(self, folder_uri: str) -> Blocks:
+        """New blocks that also have the columns saved in a folder.
 
-        With ``save_to`` they are also written to that new folder, and lost ones are read back from
-        there, so that repeated conversions leave no chain of lineage behind.
+        A lost one is put together again from its file and its block here, so replacing the columns
+        any number of times leaves no chain of lineage behind.
         """
-        pickled = self._pickled.map(lambda payload: cloudpickle.dumps(convert(cloudpickle.loads(payload))))
-        if save_to:
-            pickled.saveAsPickleFile(save_to, batchSize=1)
-            return Blocks(pickled.context.pickleFile(save_to, minPartitions=1), self.count)
-        converted = Blocks(pickled, self.count)
-        pickled.count()
-        return converted
+        return self._converted(partial(_load_extras, folder_uri))
 
     def reduce(self, measure: Callable[[Block], T], combine: Callable[[T, T], T]) -> T | None:
         """Measure all blocks and combine the results; ``None`` without rows.
@@ -152,6 +160,10 @@ class Blocks:
             return passes(self.reduce)
         return self.reduce(lambda block: passes(lambda measure, _: measure(block)), lambda only, _: only)
 
+    def _converted(self, convert: Callable[[Block], Block]) -> Blocks:
+        pickled = self._pickled.map(lambda payload: cloudpickle.dumps(convert(cloudpickle.loads(payload))))
+        return Blocks(pickled, self.count)
+
 
 class _PassPickler(cloudpickle.CloudPickler):
     """Pickles this package's functions and classes only once, since that takes longer than a short pass."""
@@ -184,6 +196,23 @@ def _pack(rows: pa.Table) -> pa.Table:
     return pa.table({"payload": [cloudpickle.dumps(Block(number, features, extras.pop("labels"), extras))]})
 
 
+def _save_extras(compute: Callable[[Block], Extras], folder_uri: str, block: Block) -> None:
+    """Every attempt writes a draft of its own, so a block's file is whole once it has its name."""
+    files, folder = FileSystem.from_uri(folder_uri)
+    files.create_dir(folder)
+    draft, target = f"{folder}/draft-{uuid.uuid4().hex}", f"{folder}/{block.number}"
+    with files.open_output_stream(draft) as stream:
+        pickle.dump(compute(block), stream)
+    if not files.get_file_info(target).is_file:
+        files.move(draft, target)
+
+
+def _load_extras(folder_uri: str, block: Block) -> Block:
+    files, folder = FileSystem.from_uri(folder_uri)
+    with files.open_input_stream(f"{folder}/{block.number}") as stream:
+        return replace(block, extras=block.extras | pickle.loads(stream.read()))
+
+
 def _compress(value: object) -> bytes:
     """Histograms are mostly zeros, so partial results travel compressed."""
     pickled = cloudpickle.dumps(value)

@@ -2,7 +2,7 @@
 
 Every tree is grown from the current residuals of all training examples, with exact splits, so
 the model is the same however the examples are divided into blocks. Fits on the same examples
-share their passes. The blocks store each fit's residuals, refreshed every few trees, so a pass
+share their passes. Each fit's residuals are stored every few trees, apart from the features, so a pass
 only has to apply the trees added since. Equal examples always have equal residuals, so they can
 be merged into one weighted row.
 """
@@ -19,7 +19,7 @@ from functools import partial
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.models.blocks import Block, Blocks
+from shelfcast.models.blocks import Block, Blocks, Extras
 from shelfcast.models.growth import Frontier, Sapling, add_answers, grow
 from shelfcast.models.regressor import Design
 from shelfcast.models.splits import Bins, Features, Split, Tree, leaves_of, promising_splits
@@ -34,9 +34,6 @@ TREES_PER_REFRESH = 64
 # one of them turns out best, the next level needs no pass. This never changes the model either.
 LOOKAHEAD_SPLITS = 6
 
-# What a block keeps of each example beside its residuals.
-_MARKS = ("fold", "is_validation", "weight")
-
 log = logging.getLogger(__name__)
 
 
@@ -111,15 +108,16 @@ def fit_together(examples: BinnedExamples, wanted: Sequence[tuple[Boosting, int]
     return [model for group in groups for model in _finish(examples.blocks, group)]
 
 
-def _finish(stored: Blocks, group: list[_Fit]) -> list[BoostedTrees]:
-    fits, spark = {fit.residuals.name: fit for fit in group}, SparkSession.active()
+def _finish(blocks: Blocks, group: list[_Fit]) -> list[BoostedTrees]:
+    fits, stored, spark = {fit.residuals.name: fit for fit in group}, blocks, SparkSession.active()
     with ExitStack() as in_use:
         while active := [fit for fit in fits.values() if not fit.is_finished]:
             if any(fit.residuals.pending for fit in active):
                 with in_use.pop_all():
-                    folder = in_use.enter_context(scratch_path(spark))
-                    refresh = partial(_store_residuals, [fit.residuals for fit in active])
-                    stored = in_use.enter_context(stored.map(refresh, save_to=str(folder)))
+                    folder_uri = in_use.enter_context(scratch_path(spark)).uri
+                    refresh = partial(_current_residuals, [fit.residuals for fit in active])
+                    stored.save_extras(refresh, folder_uri)
+                    stored = in_use.enter_context(blocks.with_extras(folder_uri))
                 for fit in active:
                     fit.residuals = replace(fit.residuals, pending=())
             n_trees = math.ceil(TREES_PER_REFRESH / math.sqrt(len(active)))
@@ -278,13 +276,12 @@ def _measure_roots(questions: list[tuple[_Residuals, list[Frontier]]], block: Bl
     """For each fit, the squared errors of its three parts and then the histograms of its frontiers."""
     answers, weights = [], weights_of(block)
     for residuals, frontiers in questions:
-        current, settled = _store_residuals([residuals], block), replace(residuals, pending=())
+        current = replace(block, extras=block.extras | _current_residuals([residuals], block))
+        settled = replace(residuals, pending=())
         answers.append([np.array(residuals.parts(block)) @ (weights * current.extras[residuals.name] ** 2)])
         answers += [frontier.answer(current, settled) for frontier in frontiers]
     return answers
 
 
-def _store_residuals(fits: list[_Residuals], block: Block) -> Block:
-    marks = {name: values for name, values in block.extras.items() if name in _MARKS}
-    current = {residuals.name: residuals.of(block, slice(None), block.features) for residuals in fits}
-    return replace(block, extras=marks | current)
+def _current_residuals(fits: list[_Residuals], block: Block) -> Extras:
+    return {residuals.name: residuals.of(block, slice(None), block.features) for residuals in fits}

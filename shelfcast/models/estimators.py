@@ -1,7 +1,7 @@
 """The library's regressors as Spark ML estimators, for pipelines, tuning and persistence.
 
 They read a column of vectors or of arrays, as Spark ML's own regressors do, and can stand wherever those
-can. Their models score in the JVM. Each can also cross-validate a whole grid from one read of the examples.
+can. Linear and tree models score in the JVM. Each also shares work between the fits of a whole grid.
 """
 
 from __future__ import annotations
@@ -10,6 +10,9 @@ from abc import abstractmethod
 from collections import defaultdict
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
+from dataclasses import replace
+from functools import partial
+from itertools import product
 from typing import Any, Self
 
 import numpy as np
@@ -38,7 +41,9 @@ from shelfcast.functions.keys import quoted
 from shelfcast.models.boosting import Boosting
 from shelfcast.models.forest import Forest
 from shelfcast.models.linear import LinearFit, fold_factors
-from shelfcast.models.regressor import Design
+from shelfcast.models.lstm import Lstm, Sequences, sequences
+from shelfcast.models.network import Network
+from shelfcast.models.regressor import Design, fit_concurrently, predicted_by
 from shelfcast.models.search import boosting_errors, forest_errors
 from shelfcast.models.tree_table import TreeTable
 from shelfcast.models.trees import BinnedExamples, Binning, binned
@@ -166,18 +171,29 @@ class _NodeReader(DefaultParamsReader):
         return model
 
 
-class _TreeRegressor(GridRegressor, HasSeed):
-    numTrees = Param(Params._dummy(), "numTrees", "how many trees are grown at most", TypeConverters.toInt)
-    maxDepth = Param(Params._dummy(), "maxDepth", "the levels of splits in a tree", TypeConverters.toInt)
-    maxBins = Param(
-        Params._dummy(), "maxBins", "bins per feature in a pass, which change no split", TypeConverters.toInt
-    )
+class _SeededRegressor(GridRegressor, HasSeed):
     keyCols = Param(
         Params._dummy(),
         "keyCols",
         "columns that identify an example and seed its random draws; without any, its place does",
         TypeConverters.toListString,
     )
+
+    def _keyed_examples(self, dataset: DataFrame, *others: Column) -> tuple[DataFrame, Design]:
+        """The examples with their keys and ``others``, and a design in which all features are numbers."""
+        given = [F.col(quoted(name)) for name in self.getOrDefault(self.keyCols)]
+        keys = {f"key_{no}": key for no, key in enumerate(given or [F.monotonically_increasing_id()])}
+        rows, names = self._examples(dataset, *others, *(keys[name].alias(name) for name in keys))
+        # Places in a table may differ when a task is repeated, unless they are stored.
+        return rows if given else materialize(rows), Design(list(keys), names, "label")
+
+
+class _TreeRegressor(_SeededRegressor):
+    numTrees = Param(Params._dummy(), "numTrees", "how many trees are grown at most", TypeConverters.toInt)
+    maxDepth = Param(Params._dummy(), "maxDepth", "the levels of splits in a tree", TypeConverters.toInt)
+    maxBins = Param(
+        Params._dummy(), "maxBins", "bins per feature in a pass, which change no split", TypeConverters.toInt
+    )
     levelCounts = Param(
         Params._dummy(),
         "levelCounts",
@@ -210,13 +226,10 @@ class _TreeRegressor(GridRegressor, HasSeed):
     def _binned(
         self, dataset: DataFrame, fold: Column, n_folds: int
     ) -> AbstractContextManager[BinnedExamples]:
-        given = [F.col(quoted(name)) for name in self.getOrDefault(self.keyCols)]
-        keys = {f"key_{no}": key for no, key in enumerate(given or [F.monotonically_increasing_id()])}
-        rows, names = self._examples(dataset, fold.alias("fold"), *(keys[name].alias(name) for name in keys))
-        # Places in a table may differ when a task is repeated, unless they are stored.
-        rows, n_levels = rows if given else materialize(rows), self.getOrDefault(self.levelCounts)
+        rows, design = self._keyed_examples(dataset, fold.alias("fold"))
+        names, n_levels = design.features, self.getOrDefault(self.levelCounts)
         n_numbers = len(names) - len(n_levels)
-        design = Design(list(keys), names[:n_numbers], "label", dict(zip(names[n_numbers:], n_levels)))
+        design = Design(design.keys, names[:n_numbers], "label", dict(zip(names[n_numbers:], n_levels)))
         scaler, binning = Scaler.standard(rows, ["label"]), Binning(self.getOrDefault(self.maxBins))
         marks = {"seed": self.getSeed(), "n_folds": n_folds, "fold": F.col("fold")}
         return binned(rows, design, scaler, binning, merge_equal=self._merges_equal_examples, **marks)
@@ -264,3 +277,72 @@ class BoostingRegressor(_TreeRegressor, HasStepSize, HasTol):
     def _settings(self) -> Boosting:
         patience = self.getOrDefault(self.patience) or None
         return Boosting(*self._shape(), self.getStepSize(), self.getSeed(), patience, self.getTol())
+
+
+class LstmModel(_ScoringModel):
+    """A fitted recurrent network. Its ``offsets`` and ``spreads`` scale each step and, last, the label."""
+
+    weights = Param(Params._dummy(), "weights", "all weights of the network", TypeConverters.toListFloat)
+    offsets = Param(Params._dummy(), "offsets", "the smallest training values", TypeConverters.toListFloat)
+    spreads = Param(Params._dummy(), "spreads", "the ranges of training values", TypeConverters.toListFloat)
+
+    def _prediction(self) -> Column:
+        *steps, (offset, spread) = zip(self.getOrDefault(self.offsets), self.getOrDefault(self.spreads))
+        scaled = F.array(*((F.col(_VALUES)[place] - low) / size for place, (low, size) in enumerate(steps)))
+        return predicted_by(Network(np.array(self.getOrDefault(self.weights))), scaled) * spread + offset
+
+
+class LstmRegressor(_SeededRegressor, HasStepSize):
+    """The recurrent network, which reads the features as the steps of one series and scales them itself."""
+
+    epochs = Param(Params._dummy(), "epochs", "how often every example is trained on", TypeConverters.toInt)
+    batchSize = Param(Params._dummy(), "batchSize", "the examples in a step of Adam", TypeConverters.toInt)
+    dropout = Param(Params._dummy(), "dropout", "the share of outputs left out", TypeConverters.toFloat)
+    syncSteps = Param(
+        Params._dummy(), "syncSteps", "the most steps before replicas are averaged", TypeConverters.toInt
+    )
+
+    def fold_errors(self, dataset: DataFrame, grid: Grid, fold: Column, n_folds: int) -> np.ndarray:
+        """Settings that differ only in their epochs are measured along one training run per fold."""
+        learners, sharing = [self.copy(setting) for setting in grid], defaultdict(list)
+        for number, learner in enumerate(learners):
+            reading = map(learner.getOrDefault, ("featuresCol", "labelCol", "keyCols"))
+            sharing[repr([*reading, replace(learner._settings(), epochs=0)])].append(number)
+        runs, errors = list(product(sharing.values(), range(n_folds))), np.zeros((len(grid), n_folds))
+
+        def measure(numbers: list[int], held_out: int) -> list[float]:
+            epochs = [learners[number]._settings().epochs for number in numbers]
+            return learners[numbers[0]]._errors_after(epochs, dataset, fold == held_out)
+
+        measured = fit_concurrently(dataset.sparkSession, [partial(measure, *run) for run in runs])
+        for run, own in zip(runs, measured):
+            errors[run] = own
+        return errors
+
+    def _defaults(self) -> dict[str, Any]:
+        training = {"epochs": 30, "batchSize": Lstm.batch_size, "stepSize": Lstm.rate, "seed": Lstm.seed}
+        return training | {"dropout": Lstm.dropout, "syncSteps": Lstm.sync_steps, "keyCols": []}
+
+    def _fit(self, dataset: DataFrame) -> LstmModel:
+        with self._sequences(dataset, F.lit(False)) as examples:
+            weights, scaler = self._settings().fit(examples).weights, examples.scaler
+        scaling = {name: list(values.values()) for name, values in scaler.to_json().items()}
+        return self._copyValues(LstmModel(weights=weights.tolist(), **scaling))
+
+    def _errors_after(self, epochs: Sequence[int], dataset: DataFrame, is_test: Column) -> list[float]:
+        """The squared error of the test examples after each of some numbers of epochs."""
+        lstm, errors = self._settings(), {}
+        with self._sequences(dataset, is_test) as examples:
+            state, n_test = lstm.start(), examples.n_examples - examples.n_training
+            for wanted in sorted(set(epochs)):
+                while state.epoch < wanted:
+                    state = lstm.run_epoch(examples, state)
+                errors[wanted] = n_test * (examples.rmse(state.network)[1] or 0.0) ** 2
+        return [errors[wanted] for wanted in epochs]
+
+    def _sequences(self, dataset: DataFrame, is_test: Column) -> AbstractContextManager[Sequences]:
+        return sequences(*self._keyed_examples(dataset, is_test.alias("is_test")))
+
+    def _settings(self) -> Lstm:
+        *leading, sync_steps = map(self.getOrDefault, ("epochs", "batchSize", "dropout", "syncSteps"))
+        return Lstm(*leading, self.getStepSize(), self.getSeed(), sync_steps=sync_steps)

@@ -63,13 +63,18 @@ class Regressor:
 
     def prediction(self) -> Column:
         """The predicted label of a row, in the label's own units."""
-        design, model = self.design, self.model
+        scaled = predicted_by(self.model, self.design.inputs(self.scaler))
+        return self.scaler.restored(scaled, self.design.label)
 
-        @F.arrow_udf("double")
-        def predict(vectors: pa.Array) -> pa.Array:
-            return pa.array(model.predict(as_matrix(vectors)), pa.float64())
 
-        return self.scaler.restored(predict(design.inputs(self.scaler)), design.label)
+def predicted_by(model: Model, inputs: Column) -> Column:
+    """A model's output for an array of inputs, computed a batch of rows at a time."""
+
+    @F.arrow_udf("double")
+    def predict(vectors: pa.Array) -> pa.Array:
+        return pa.array(model.predict(as_matrix(vectors)), pa.float64())
+
+    return predict(inputs)
 
 
 def fit_concurrently(spark: SparkSession, fits: Iterable[Callable[[], T]]) -> list[T]:

@@ -20,6 +20,7 @@ from shelfcast.models.estimators import (
     ForestRegressor,
     GridRegressor,
     LeastSquaresRegressor,
+    LstmRegressor,
     ParamMap,
 )
 from shelfcast.models.regressor import fit_concurrently
@@ -27,7 +28,12 @@ from shelfcast.models.search import FoldScores
 from shelfcast.operators.numbering import number_rows
 from shelfcast.sources.scratch import materialize
 
-ESTIMATORS = {"linear": LeastSquaresRegressor, "forest": ForestRegressor, "boosting": BoostingRegressor}
+ESTIMATORS = {
+    "linear": LeastSquaresRegressor,
+    "forest": ForestRegressor,
+    "boosting": BoostingRegressor,
+    "lstm": LstmRegressor,
+}
 
 
 @dataclass(frozen=True)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.functions.keys import PAIR
@@ -13,6 +16,7 @@ from shelfcast.sources.paths import SharedPath
 from shelfcast.sources.tables import DataPaths
 
 _SALE = [*PAIR, "sale_date", "item_price", "item_cnt_day"]
+_ORDER, _ALL_SALES = ["sale_date"], Scope(threshold=float("inf"))
 
 
 def series_store(
@@ -23,20 +27,25 @@ def series_store(
     scope: Scope = DEFAULT_SCOPE,
     shop_id: int | None = None,
     item_id: int | None = None,
+    deliveries: Sequence[str] = (),
 ) -> DataFrame:
     """Store the daily sales clustered by pair, and fetch those of one pair or of all requested ones.
 
     A rerun with the same output finds the store complete and reads only the buckets of its pairs. The
-    store keeps bulk orders too, so it serves any threshold. ``pair_drilldown`` can read it as well.
+    store keeps bulk orders too, so it serves any threshold. ``pair_drilldown`` and ``series_lookup`` can
+    read it as well.
+
+    ``deliveries`` names further files or folders of daily sales. Each path is added once, however often it
+    is named, and stays in the store for later runs. Small deliveries are merged with each other.
     """
     if (shop_id is None) != (item_id is None):
         raise ValueError("name both a shop and an item, or neither")
-    run = Run(spark, data, Scope(threshold=float("inf")))
-
-    def write(folder: SharedPath) -> None:
-        open_series_store(folder).add(run.sales.select(*_SALE, "period"), "daily_sales", order=["sale_date"])
-
-    store = open_series_store(run.publish(output, "series_store", write))
+    run = Run(spark, data, _ALL_SALES)
+    folder = run.publish(output, "series_store", lambda draft: _add_sales(open_series_store(draft), run))
+    store = open_series_store(folder)
+    for path in deliveries:
+        _add_sales(store, Run(spark, {"daily_sales": path}, _ALL_SALES))
+    store.compact(_ORDER)
     found = store.many(run.requests) if shop_id is None else store.one(shop_id, item_id)
     return drop_outliers(found, scope.threshold).select(_SALE)
 
@@ -44,3 +53,9 @@ def series_store(
 def open_series_store(folder: SharedPath) -> ClusteredTable:
     """The dated sales in the folder that ``series_store`` wrote."""
     return ClusteredTable(folder / "sales", PAIR)
+
+
+def _add_sales(store: ClusteredTable, run: Run) -> None:
+    """Add a run's sales under a digest of their whole path, since file names tend to repeat."""
+    delivery = hashlib.sha256(run.path("daily_sales").uri.encode()).hexdigest()[:32]
+    store.add(run.sales.select(*_SALE, "period"), delivery, _ORDER)

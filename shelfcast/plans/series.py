@@ -7,19 +7,31 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import month_start, year_month
 from shelfcast.functions.keys import PAIR, series_key
+from shelfcast.operators.cleaning import drop_outliers
 from shelfcast.operators.gaps import daily_prices, fill_days, fill_months
 from shelfcast.operators.joins import look_up
 from shelfcast.operators.matrices import Season, month_column, pivot_months_of_year, pivot_periods
 from shelfcast.operators.rollup import monthly_sums, monthly_units
+from shelfcast.plans.lookups import open_series_store
 from shelfcast.plans.run import Run
 from shelfcast.scope import DEFAULT_SCOPE, Scope
+from shelfcast.sources.paths import SharedPath
 from shelfcast.sources.tables import DataPaths
 
 
-def series_lookup(spark: SparkSession, data: DataPaths, *, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
-    """The months with sales behind each forecast request. One without history gives no row."""
+def series_lookup(
+    spark: SparkSession, data: DataPaths, *, scope: Scope = DEFAULT_SCOPE, store: str = ""
+) -> DataFrame:
+    """The months with sales behind each forecast request. One without history gives no row.
+
+    Given the folder of a ``series_store`` as ``store``, only the buckets of the requested pairs are read.
+    """
     run = Run(spark, data, scope)
-    return look_up(run.requests, monthly_units(run.sales), how="inner").select(
+    if store:
+        sales = drop_outliers(open_series_store(SharedPath(spark, store)).many(run.requests), scope.threshold)
+    else:
+        sales = run.sales
+    return look_up(run.requests, monthly_units(sales), how="inner").select(
         "id", *PAIR, month_start(F.col("period")).alias("month_start"), "item_cnt_month"
     )
 

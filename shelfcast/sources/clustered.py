@@ -2,15 +2,17 @@
 
 A hash of its key puts a row into a bucket, which is a folder, and the files in there are sorted by key.
 A lookup works out its buckets and opens only those, without listing the table; Parquet's statistics then
-skip the other keys. Each delivery is a segment with a number of buckets that suits its own size.
+skip the other keys. Each delivery is a segment with a number of buckets that suits its own size, and
+compaction merges segments, so that a lookup stays cheap after any number of deliveries.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import accumulate
 from typing import Any
 from urllib.parse import quote
 
@@ -31,10 +33,37 @@ ROWS_PER_BUCKET = 4_000_000
 # Even a small segment gets this many buckets, as long as each has so many rows.
 _MIN_BUCKETS, _MIN_BUCKET_ROWS = 32, 200
 
-# With more keys than this, a lookup reads the whole table instead of naming buckets.
+# With more keys than this, a lookup lists the table and filters its buckets instead of naming each.
 MAX_NAMED_KEYS = 4096
 
-_BUCKET, _LAYOUT_FILE = "key_bucket", "_layout.json"
+_BUCKET, _LAYOUT_FILE, _MERGED = "key_bucket", "_layout.json", "merged-"
+
+
+@dataclass(frozen=True)
+class Segment:
+    """Rows that were written together. A merged segment names all that were ``replaced`` up to then."""
+
+    folder: SharedPath
+    schema: StructType
+    n_rows: int
+    n_buckets: int
+    replaced: Sequence[str]
+
+    @classmethod
+    def read(cls, folder: SharedPath) -> Segment:
+        """The segment in a folder."""
+        layout = (folder / _LAYOUT_FILE).read_json()
+        return cls(folder, StructType.fromJson(layout.pop("schema")), **layout)
+
+    def buckets(self, hashes: Collection[int]) -> list[SharedPath]:
+        """The folders that keys with these hashes may lie in."""
+        numbers = {value % self.n_buckets for value in hashes}
+        return [folder for number in numbers if (folder := self.folder / f"{_BUCKET}={number}").exists()]
+
+    def rows_near(self, hashes: DataFrame) -> DataFrame:
+        """The rows of the buckets that a table of ``hash`` leads to. One number per bucket is collected."""
+        numbers = hashes.agg(F.collect_set(F.pmod("hash", F.lit(self.n_buckets)))).first()[0]
+        return read_table(self.folder).where(f"{_BUCKET} IN ({', '.join(map(str, numbers))})")
 
 
 @dataclass(frozen=True)
@@ -51,26 +80,40 @@ class ClusteredTable:
         by several tasks, as several files of its bucket.
         """
         segment, stored = self.folder / f"delivery-{quote(delivery, safe='')}", self.folder.children()
-        if segment.exists():
+        if segment.exists() or segment.name in _replaced(stored):
             return self
         if stored and rows.schema.simpleString() != self._schema().simpleString():
             raise ValueError(f"{delivery} has other columns than {self.folder}")
-        rows = materialize(rows)
-        n_rows = rows.count()
-        n_full = math.ceil(n_rows / ROWS_PER_BUCKET)
-        n_buckets = max(n_full, min(_MIN_BUCKETS, n_rows // _MIN_BUCKET_ROWS), 1)
-        bucketed = rows.withColumn(_BUCKET, F.pmod(self._hash(rows.schema), F.lit(n_buckets)))
-        places = [_BUCKET, *map(quoted, [*self.keys, *order])]
-        n_tasks = max(n_full, shuffle_partitions(rows))
-        ranges = bucketed.repartitionByRange(n_tasks, *places, F.spark_partition_id())
-        with segment.staged() as draft:
-            write_table(ranges.sortWithinPartitions(places), draft, [_BUCKET])
-            (draft / _LAYOUT_FILE).write_json({"n_buckets": n_buckets, "schema": rows.schema.jsonValue()})
+        self._write(materialize(rows), segment, order)
         return self
 
+    def compact(self, order: Sequence[str] = ()) -> ClusteredTable:
+        """Merge the smaller segments, so that each one left has more rows than all smaller ones together.
+
+        The number of segments thus grows with the logarithm of the rows, and so does the number of times
+        that a row is rewritten. The merged segment takes over in one rename. Those that it replaces are
+        left for running readers; only ``segments`` are in use afterwards, and the others can be expired.
+        """
+        by_size = sorted(self.segments(), key=lambda segment: segment.n_rows)
+        totals = enumerate(accumulate(segment.n_rows for segment in by_size))
+        n_merged = max((no + 1 for no, total in totals if 2 * by_size[no].n_rows <= total), default=0)
+        if n_merged > 1:
+            merged = by_size[:n_merged]
+            replaced = sorted(_replaced(self.folder.children()) | {segment.folder.name for segment in merged})
+            rows = _union(read_table(segment.folder) for segment in merged)
+            self._write(rows, self.folder / f"{_MERGED}{len(replaced):09d}", order, replaced)
+        return self
+
+    def segments(self) -> list[Segment]:
+        """The segments in use."""
+        if not (stored := self.folder.children()):
+            raise FileNotFoundError(f"nothing is stored in {self.folder}")
+        replaced = _replaced(stored)
+        return [Segment.read(folder) for folder in stored if folder.name not in replaced]
+
     def scan(self) -> DataFrame:
         """All rows."""
-        return reduce(DataFrame.union, map(read_table, self._segments())).drop(_BUCKET)
+        return _union(read_table(segment.folder) for segment in self.segments())
 
     def one(self, *key: Any) -> DataFrame:
         """The rows of one key, from one bucket of each segment."""
@@ -85,12 +128,29 @@ class ClusteredTable:
         rows = self._buckets_of(keys)
         return balanced_join(rows, keys, self.keys, "left_semi").select(*map(quoted, rows.columns))
 
+    def _write(
+        self, rows: DataFrame, folder: SharedPath, order: Sequence[str], replaced: Sequence[str] = ()
+    ) -> None:
+        n_rows = rows.count()
+        n_full = math.ceil(n_rows / ROWS_PER_BUCKET)
+        n_buckets = max(n_full, min(_MIN_BUCKETS, n_rows // _MIN_BUCKET_ROWS), 1)
+        bucketed = rows.withColumn(_BUCKET, F.pmod(self._hash(rows.schema), F.lit(n_buckets)))
+        places = [_BUCKET, *map(quoted, [*self.keys, *order])]
+        n_tasks = max(n_full, shuffle_partitions(rows))
+        ranges = bucketed.repartitionByRange(n_tasks, *places, F.spark_partition_id())
+        layout = {"n_rows": n_rows, "n_buckets": n_buckets, "replaced": replaced}
+        with folder.staged() as draft:
+            write_table(ranges.sortWithinPartitions(places), draft, [_BUCKET])
+            (draft / _LAYOUT_FILE).write_json(layout | {"schema": rows.schema.jsonValue()})
+
     def _buckets_of(self, keys: DataFrame) -> DataFrame:
-        schema, spark = self._schema(), self.folder.spark
-        hashes = [value for (value,) in keys.select(self._hash(schema)).take(MAX_NAMED_KEYS + 1)]
+        segments, spark = self.segments(), self.folder.spark
+        schema = segments[0].schema
+        hashed = keys.select(self._hash(schema).alias("hash"))
+        hashes = [value for (value,) in hashed.take(MAX_NAMED_KEYS + 1)]
         if len(hashes) > MAX_NAMED_KEYS:
-            return self.scan()
-        folders = [str(folder) for segment in self._segments() for folder in _buckets(segment, hashes)]
+            return _union(segment.rows_near(hashed) for segment in segments)
+        folders = [str(folder) for segment in segments for folder in segment.buckets(hashes)]
         return spark.read.schema(schema).parquet(*folders) if folders else small_table(spark, [], schema)
 
     def _hash(self, schema: StructType) -> Column:
@@ -98,15 +158,14 @@ class ClusteredTable:
         return F.xxhash64(*(F.col(quoted(name)).try_cast(schema[name].dataType) for name in self.keys))
 
     def _schema(self) -> StructType:
-        return StructType.fromJson((self._segments()[0] / _LAYOUT_FILE).read_json()["schema"])
+        return self.segments()[0].schema
 
-    def _segments(self) -> list[SharedPath]:
-        if not (segments := self.folder.children()):
-            raise FileNotFoundError(f"nothing is stored in {self.folder}")
-        return segments
+
+def _replaced(stored: Sequence[SharedPath]) -> set[str]:
+    """The names of all segments that were ever merged, which the newest merged one knows."""
+    merged = [folder for folder in stored if folder.name.startswith(_MERGED)]
+    return set(Segment.read(merged[-1]).replaced) if merged else set()
 
 
-def _buckets(segment: SharedPath, hashes: Collection[int]) -> list[SharedPath]:
-    n_buckets = (segment / _LAYOUT_FILE).read_json()["n_buckets"]
-    folders = (segment / f"{_BUCKET}={number}" for number in {value % n_buckets for value in hashes})
-    return [folder for folder in folders if folder.exists()]
+def _union(parts: Iterable[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.union, parts).drop(_BUCKET)

@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from shelfcast import Scope
 from shelfcast.plans.lookups import series_store
+from shelfcast.plans.series import series_lookup
 from shelfcast.plans.trends import pair_drilldown
 from shelfcast.sources import clustered
 from shelfcast.sources.clustered import ClusteredTable
 from shelfcast.sources.literals import small_table
 from shelfcast.sources.paths import SharedPath
-from tests.support import Stopped, assert_same_rows, stop_before_writing, tuples
+from tests.inputs import odd_tables
+from tests.support import Stopped, assert_same_rows, stop_before_writing, tuples, write_inputs, write_rows
 
 KEYS = ["shop_id", "item_id"]
 
@@ -56,6 +58,53 @@ def test_many_keys_match_once_whatever_their_type(spark, table, sales, monkeypat
     assert (len(table.many(wanted).inputFiles()) < 12) == (max_named_keys > len(pairs))
 
 
+def test_more_keys_than_can_be_named_still_read_only_their_buckets(spark, table, monkeypatch, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    wanted = small_table(spark, [(7, 11), (8, 12), (9, 13)], "shop_id long, item_id long")
+    named = scan_metrics(table.many(wanted))
+    monkeypatch.setattr(clustered, "MAX_NAMED_KEYS", 2)
+    assert scan_metrics(table.many(wanted)) == named and 0 < named[0] < scan_metrics(table.scan())[0] / 5
+
+
+def test_compaction_keeps_few_segments_and_leaves_a_large_one_alone(spark, sales, tmp_path):
+    table = ClusteredTable(SharedPath(spark, str(tmp_path)), KEYS).add(sales.where("id < 9000"), "large")
+    deliveries, sizes = [sales.where(f"id DIV 100 = {90 + no}") for no in range(6)], []
+    for no, rows in enumerate(deliveries):
+        sizes.append(sorted(segment.n_rows for segment in table.add(rows, str(no)).compact().segments()))
+    assert sizes == [[*small, 9000] for small in ([100], [200], [100, 200], [400], [100, 400], [200, 400])]
+    in_use = {segment.folder.name for segment in table.segments()}
+    # Files damaged for the test would stop any lookup that opened them.
+    for file in tmp_path.rglob("*.parquet"):
+        if file.parents[1].name not in in_use:
+            file.write_bytes(b"damaged")
+    table.add(deliveries[0], "0")
+    assert "delivery-large" in in_use and tuples(table.scan()) == tuples(sales.where("id < 9600"))
+    assert tuples(table.one(0, 0), "id") == [(no,) for no in range(0, 9600, 3)]
+
+
+def test_a_stopped_compaction_changes_nothing(spark, sales, tmp_path):
+    table = ClusteredTable(SharedPath(spark, str(tmp_path)), KEYS)
+    table.add(sales.where("id < 30"), "first").add(sales.where("id < 30"), "second")
+    with stop_before_writing("_layout"), pytest.raises(Stopped):
+        table.compact()
+    before = table.scan()
+    assert len(table.segments()) == 2 and len(table.compact().segments()) == 1
+    assert tuples(table.scan()) == tuples(before) and before.count() == 60
+
+
+def test_a_store_fed_by_deliveries_answers_like_a_scan_of_all_sales(spark, odd, tmp_path):
+    tables, output = odd_tables(), str(tmp_path / "out")
+    first = write_inputs(tmp_path / "in", **tables | {"daily_sales": tables["daily_sales"][::3]})
+    paths = [tmp_path / str(no) / "sales.parquet" for no in (1, 2)]
+    for no, path in enumerate(paths, start=1):
+        write_rows(path, "daily_sales", tables["daily_sales"][no::3])
+        found = series_store(spark, first, output, deliveries=list(map(str, paths[:no])))
+    assert_same_rows(found, series_store(spark, odd))
+    requests = {"forecast_requests": f"{odd}/forecast_requests.parquet"}
+    from_store = series_lookup(spark, requests, store=f"{output}/series_store")
+    assert_same_rows(from_store, series_lookup(spark, odd))
+
+
 def test_deliveries_are_added_whole_and_once(spark, sales, tmp_path):
     table = ClusteredTable(SharedPath(spark, str(tmp_path)), KEYS).add(sales.where("id < 9000"), "first")
     later = sales.where("id BETWEEN 9000 AND 9008")

@@ -9,7 +9,14 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import functions as F
 
-from shelfcast.models.estimators import BoostingRegressor, ForestRegressor, LeastSquaresRegressor
+from shelfcast.models.estimators import (
+    BoostingRegressor,
+    ForestRegressor,
+    LeastSquaresRegressor,
+    LstmModel,
+    LstmRegressor,
+)
+from shelfcast.models.lstm import Lstm, sequences
 from shelfcast.models.regressor import Design
 from shelfcast.models.search import search_boosting, search_forests
 from shelfcast.models.selection import Learner, cross_validate, with_consecutive_folds
@@ -66,6 +73,39 @@ def test_cross_validator_reproduces_the_scores_of_the_shared_passes(spark, examp
         assert shared == pytest.approx(expected)
 
 
+def test_networks_that_share_their_epochs_score_as_separate_fits_do(examples, monkeypatch):
+    learner = Learner.parse('lstm epochs=3,1 dropout=0,0.5 stepSize=0.01 keyCols=["id"]')
+    rows, run_epoch, epochs_run = examples.withColumn("fold", F.col("fold") % 2), Lstm.run_epoch, []
+    monkeypatch.setattr(Lstm, "run_epoch", lambda *given: epochs_run.append(1) or run_epoch(*given))
+    ranked = cross_validate(rows, [learner], F.col("fold"), 2)
+    assert len(epochs_run) == 2 * 2 * 3
+    separate = CrossValidator(
+        estimator=learner.estimator,
+        estimatorParamMaps=[own.setting for own in ranked],
+        evaluator=RegressionEvaluator(metricName="r2"),
+        numFolds=2,
+        foldCol="fold",
+        parallelism=4,
+    ).fit(rows)
+    assert separate.avgMetrics == pytest.approx([own.scores.mean for own in ranked], abs=1e-6)
+    assert ranked[0].scores.mean > ranked[-1].scores.mean + 0.01
+
+
+def test_the_network_estimator_equals_direct_training_and_survives_saving(examples, tmp_path):
+    LstmRegressor(epochs=2, keyCols=["id"], predictionCol="units").fit(examples).save(f"{tmp_path}/model")
+    with sequences(examples.withColumn("is_test", F.lit(False)), DESIGN) as blocks:
+        direct = blocks.regressor(Lstm(epochs=2).fit(blocks))
+    scored = LstmModel.load(f"{tmp_path}/model").transform(examples)
+    assert scored.agg(F.max(F.abs(scored.units - direct.prediction()))).first()[0] < 1e-9
+
+
+def test_the_job_can_choose_the_network(spark, steady, no_sales):
+    learners = ["lstm epochs=6 stepSize=0.01", "boosting numTrees=1 maxDepth=1"]
+    forecast = model_selection_forecast(spark, steady, learners=learners, n_folds=2)
+    assert forecast.first().learner == "lstm" and forecast.first().lstm_r2 > 0.3
+    assert model_selection_forecast(spark, no_sales, learners=learners[:1], n_folds=2).first().lstm_r2 is None
+
+
 def test_any_spark_ml_regressor_can_compete(examples):
     learners = [Learner.parse("LinearRegression regParam=5,0 solver=normal"), Learner.parse("linear")]
     *unpenalized, penalized = cross_validate(examples, learners, F.col("fold"), N_FOLDS)

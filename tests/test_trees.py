@@ -7,6 +7,7 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pytest
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import functions as F
 
 from shelfcast.models import blocks, boosting, splits
@@ -140,6 +141,22 @@ def test_training_logs_each_loss_and_leaves_no_stored_residuals(spark, examples,
     assert set(shared.iterdir()) == before
 
 
+def test_a_refresh_stores_the_residuals_alone_and_may_be_repeated(examples, table, monkeypatch):
+    undisturbed, save_extras, sizes = Boosting(5, 2, 0.5).fit(examples), Blocks.save_extras, []
+
+    def save_twice(own, compute, folder_uri):
+        save_extras(own, compute, folder_uri)
+        files, folder = FileSystem.from_uri(folder_uri)
+        sizes.append(sum(file.size for file in files.get_file_info(FileSelector(folder))))
+        save_extras(own, compute, folder_uri)
+
+    monkeypatch.setattr(boosting, "TREES_PER_REFRESH", 2)
+    monkeypatch.setattr(Blocks, "save_extras", save_twice)
+    refreshed = Boosting(5, 2, 0.5).fit(examples)
+    assert refreshed.trees == undisturbed.trees and refreshed.training_mse == undisturbed.training_mse
+    assert [size // len(table) for size in sizes] == [np.dtype(float).itemsize] * 2
+
+
 def test_level_numbers_act_as_indicator_columns(spark):
     rows = spark.range(400).selectExpr("id", "0 AS x", "id % 4 AS level", "if(id % 4 = 2, 9, 1) AS y")
     design = Design(["id"], ["x"], "y", indicators={"level": 3})

@@ -1,10 +1,13 @@
 """Sparse vectors from tables of levels."""
 
 import pytest
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.linalg import SparseVector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
+from shelfcast.models.selection import Learner, cross_validate
+from shelfcast.models.vectorizer import SparseVectorizer
 from shelfcast.operators.vectors import SparseEncoder, vector_entries
 from shelfcast.plans.vectors import sparse_feature_vectors
 from shelfcast.sources.literals import small_table
@@ -42,6 +45,23 @@ def test_many_levels_are_joined_evenly_and_never_collected(spark, as_if_large, c
     assert entries.where("position <=> nullif(item - 1000001, -1)").count() == 300_000
 
 
+def test_cross_validation_chooses_the_attributes_of_a_pipeline_that_survives_saving(spark, tmp_path):
+    rows = spark.range(600, numPartitions=1).selectExpr(
+        "id % 7 AS x", "id % 11 AS shop", "id % 30 AS item", "2D * x + item * item % 17 AS label", "id"
+    )
+    vectorizer = SparseVectorizer(numberCols=["x"])
+    pipeline = Pipeline(stages=[vectorizer, LinearRegression()])
+    learner = Learner("effects", pipeline, {vectorizer.levelCols: [["shop"], ["item"]]})
+    best, worst = cross_validate(rows, [learner], F.expr("int(id DIV 300)"), 2)
+    assert best.description == "levelCols=['item']" and worst.scores.mean < 0.6 < 0.999 < best.scores.mean
+
+    best.estimator.fit(rows).save(f"{tmp_path}/model")
+    requests = small_table(spark, [(1, 3), (2, 404), (3, None)], "x long, item long")
+    scored = PipelineModel.load(f"{tmp_path}/model").transform(requests)
+    assert dict(tuples(scored, "x", "prediction")) == pytest.approx({1: 11, 2: 4, 3: 6})
+    assert scored.schema["features"].metadata == {"ml_attr": {"num_attrs": 30}}
+
+
 def test_spark_ml_learns_from_the_stored_vectors(spark, steady, tmp_path):
     listed = sparse_feature_vectors(spark, steady, str(tmp_path), attributes=["major_category", "shop_id"])
     assert ("shop_id_31",) in tuples(listed.select("feature").distinct())
