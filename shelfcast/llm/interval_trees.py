@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.operators.sizing import broadcast_if_small
 from shelfcast.sources.scratch import materialize
 
 NODE = ["tree", "n_leaves", "level", "lo", "hi", "digest"]
@@ -69,6 +70,18 @@ class TreeShape:
             paths = materialize(paths) if base else paths
         return paths
 
+    def around(self, nodes: DataFrame, leaves: DataFrame) -> DataFrame:
+        """What the proofs of some leaves need: those, their ancestors and all siblings of either.
+
+        Only the given leaves keep their ``payload``.
+        """
+        family, parent = ["tree", "level", "bucket"], self._bucket("level + 1")
+        levels = F.explode(F.sequence(F.lit(0), F.lit(_height(self.arity, self.max_leaves))))
+        paths = materialize(leaves.withColumn("level", levels).select("tree", "level", parent).distinct())
+        near = nodes.select(*NODE, parent).join(broadcast_if_small(paths), family, "left_semi").select(NODE)
+        others = near.join(leaves, ["tree", "level", "lo"], "left_anti")
+        return leaves.unionByName(others, allowMissingColumns=True)
+
     @property
     def _bands(self) -> list[tuple[int, int]]:
         """The lowest and the highest level of each band, from the leaves up."""

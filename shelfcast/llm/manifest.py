@@ -57,11 +57,13 @@ class Manifest:
     @classmethod
     def build(cls, docs: DataFrame, fields: Sequence[str] = DOCUMENT_FIELDS, arity: int = 3) -> Manifest:
         """Hash every row where it is read. Only ids and digests are shuffled."""
-        source, order = F.struct("source").alias("source"), ["source", "doc_id", "digest", "row"]
+        return cls._of_digests(_digests(docs, leaf_digest(fields)), fields, arity)
+
+    @classmethod
+    def _of_digests(cls, digests: DataFrame, fields: Sequence[str], arity: int) -> Manifest:
         # The row number lets even the repeats of one row be sorted by many tasks.
-        row = F.monotonically_increasing_id().alias("row")
-        hashed = materialize(docs.select(source, "doc_id", leaf_digest(fields).alias("digest"), row))
-        ranked = number_rows(hashed, order, "rank")
+        hashed = materialize(digests.withColumn("row", F.monotonically_increasing_id()))
+        ranked = number_rows(hashed, ["source", "doc_id", "digest", "row"], "rank")
         extents = ranked.groupBy("source").agg(F.min("rank").alias("first"), F.count("*").alias("n_leaves"))
         trees = materialize(number_rows(extents, ["first"], "tree"))
         n_sources, largest = trees.agg(F.count("*"), F.zeroifnull(F.max("n_leaves"))).first()
@@ -95,12 +97,29 @@ class Manifest:
         """The one digest that stands for the whole corpus."""
         return self.sources.where(is_root()).agg(F.max("digest")).first()[0]
 
-    def proofs(self) -> DataFrame:
+    def updated(self, docs: DataFrame, removed: DataFrame | None = None) -> Manifest:
+        """The manifest of the corpus after a delivery, equal to one built anew. No earlier text is read.
+
+        The rows of ``docs`` take the place of all earlier rows with their ``doc_id``, and the earlier rows
+        with an id in ``removed`` go. Null is an id like any other, and empty tables change nothing.
+        """
+        delivered = materialize(_digests(docs, leaf_digest(self.fields)))
+        outdated = delivered if removed is None else delivered.select("doc_id").union(removed[["doc_id"]])
+        kept = self._leaves_by_id(outdated, "left_anti").select("payload.*")
+        return self._of_digests(_digests(kept, F.col("leaf")).union(delivered), self.fields, self.arity)
+
+    def proofs(self, wanted: DataFrame | None = None) -> DataFrame:
         """Per document: ``doc_id``, ``source``, ``leaf``, ``subroot``, ``root`` and ``proof``.
 
         A proof lists, from the leaf up to the root, the joined digests ``before`` and ``after`` the path.
+        Given a table of each ``wanted`` ``doc_id``, only the nodes beside their paths are shuffled. An id
+        that is wanted twice counts once, and one that the manifest lacks gives no row.
         """
-        return self._proofs(self.documents)
+        if wanted is None:
+            return self._proofs(self.documents)
+        leaves = materialize(self._leaves_by_id(wanted, "left_semi"))
+        nodes = TreeShape(self.arity, self.largest_source).around(self.documents, leaves)
+        return self._proofs(materialize(nodes)).where(F.isnotnull("leaf"))
 
     def verify(self, copy: DataFrame) -> DataFrame:
         """Check a copy of the corpus, and add ``folded_root`` and ``verified`` to each row of ``proofs``.
@@ -143,6 +162,11 @@ class Manifest:
         change = F.when(F.min("gain") > 0, "added").when(F.max("gain") < 0, "removed").otherwise("changed")
         return gains.groupBy("doc_id").agg(change.alias("change"))
 
+    def _leaves_by_id(self, named: DataFrame, how: str) -> DataFrame:
+        ids = materialize(named.select(F.struct("doc_id").alias("id")).distinct())
+        leaves = self.documents.where("level = 0").withColumn("id", F.struct("payload.doc_id"))
+        return balanced_join(leaves, ids, ["id"], how).drop("id")
+
     def _leaves_outside(self, other: Manifest) -> DataFrame:
         """The leaves of the sources that another manifest does not have with the same subroot."""
         trees = materialize(self._subroots().join(other._subroots(), "subroot", "left_anti").select("tree"))
@@ -165,6 +189,10 @@ class Manifest:
         return paths.select("payload.*", "subroot", "root", "proof")
 
 
+def _digests(rows: DataFrame, digest: Column) -> DataFrame:
+    return rows.select(F.struct("source").alias("source"), "doc_id", digest.alias("digest"))
+
+
 def _leaves(rows: DataFrame, tree: Column, n_leaves: Column, rank: Column, payload: Column) -> DataFrame:
     labels = {"tree": tree, "n_leaves": n_leaves, "lo": rank, "hi": rank + 1}
     columns = [value.cast("long").alias(name) for name, value in labels.items()]

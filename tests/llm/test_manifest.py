@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shelfcast.llm import interval_trees
 from shelfcast.llm.manifest import DOCUMENT_FIELDS, Manifest
 from shelfcast.llm.queries import dataset_manifest
+from shelfcast.sources.literals import small_table
 from shelfcast.sources.paths import SharedPath
 from tests.llm.corpus import (
     assert_matches_sql,
@@ -114,6 +115,31 @@ def test_changes_between_two_manifests_equal_those_of_their_rows(spark, docs, wi
         old.changes(Manifest.build(empty, fields=["text"]))
 
 
+def test_an_updated_manifest_equals_one_built_from_the_new_corpus(spark, docs, without_broadcasts):
+    moved, gone, *_ = (row.doc_id for row in docs.where("source IN ('s1', 's2')").collect())
+    ids, sources = [moved, None, 900, 900], ["web", "new", None, None]
+    delivery = documents(spark, ["moved", None, "twice", "twice"], ids, source=sources)
+    removed = small_table(spark, [(gone,), (gone,), (900,), (404,)], "doc_id int")
+    older = Manifest.build(docs.union(documents(spark, ["outdated"] * 2, [None] * 2)), arity=2)
+    updated = older.updated(with_clashing_columns(delivery), with_clashing_columns(removed))
+    assert_plain_proofs(updated, docs.where(~F.col("doc_id").isin(moved, gone)).union(delivery))
+    assert updated.updated(documents(spark, [])).root() == updated.root()
+
+
+def test_a_few_proofs_need_only_the_nodes_beside_their_paths(spark, docs, monkeypatch):
+    monkeypatch.setattr(interval_trees, "_BAND_NODES", 9)
+    corpus = docs.union(documents(spark, ["a", "b", "b"], [None, 500, 500], source=["web"] * 3))
+    manifest, expected = Manifest.build(corpus), plain_proofs(corpus.collect())
+    ids = [None, 500, 500, 404, *{source: doc_id for doc_id, source, *_ in expected}.values()]
+    wanted = with_clashing_columns(small_table(spark, zip(ids), "doc_id long"))
+    found = [(*row[:-1], list(map(tuple, row.proof))) for row in manifest.proofs(wanted).collect()]
+    assert sorted(found, key=repr) == sorted((row for row in expected if row[0] in ids), key=repr)
+    assert manifest.proofs(wanted.limit(0)).isEmpty()
+    first_leaf = manifest.documents.where("payload.source = 'web' AND lo = 0")
+    nodes = interval_trees.TreeShape(3, manifest.largest_source).around(manifest.documents, first_leaf)
+    assert Counter(row.level for row in nodes.collect()) == {0: 3, 1: 3, 2: 3, 3: 3, 4: 2, 5: 1}
+
+
 def test_null_ids_tied_ids_and_repeated_rows_are_all_leaves(spark, without_broadcasts):
     docs = documents(spark, ["b", "a", "a", None, "", *["same"] * 3000], [1, 1, None, None, 2, *[7] * 3000])
     manifest = Manifest.build(docs)
