@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -51,7 +53,22 @@ def find_collocations(
     A null language is ``und``, and a null or empty text has no words. Texts of any length are read
     whole, repeated rows count each time, other columns are ignored and no rows give no phrases.
     """
-    counts = materialize(count_phrases(docs, settings.max_words, settings.min_count, memory))
+    return _ranked(count_phrases(docs, settings.max_words, settings.min_count, memory), settings)
+
+
+def collocations_of_parts(parts: Sequence[DataFrame], settings: Collocations = Collocations()) -> DataFrame:
+    """As ``find_collocations``, for a corpus whose parts were counted one by one. No text is read.
+
+    Each of the one or more parts is a result of ``count_phrases`` with a ``min_count`` of 1, since a phrase
+    that is rare in every part may be common in all, and with a ``max_words`` that is not too small.
+    """
+    rows = reduce(DataFrame.unionByName, parts).where(F.col("n_words") <= settings.max_words)
+    sums = rows.groupBy("lang", "phrase", "n_words").agg(F.sum("count").alias("count"))
+    return _ranked(sums.where(F.col("count") >= settings.min_count), settings)
+
+
+def _ranked(counts: DataFrame, settings: Collocations) -> DataFrame:
+    counts = materialize(counts)
     ranked = _best_per_language(score_phrases(counts, settings), settings.top)
     totals = counts.where("n_words = 0").groupBy("lang").agg(F.sum("count").alias("corpus_words"))
     return ranked.join(totals, "lang").select(

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.llm import collocations, phrase_counts
-from shelfcast.llm.collocations import Collocations, find_collocations, score_phrases
+from shelfcast.llm.collocations import Collocations, collocations_of_parts, find_collocations, score_phrases
 from shelfcast.llm.hat_trie import Container, HatTrie, KeyLayout
 from shelfcast.llm.phrase_counts import Memory, count_phrases, plan_partitions
 from shelfcast.llm.queries import phrase_collocations
@@ -139,3 +139,12 @@ def test_query_equals_plain_counting_and_its_sql(spark, sample):
     rows = [(row["lang"], row["text"]) for row in read_rows(sample, "documents")]
     assert tuples(phrase_collocations(spark, sample)) == plain_collocations(rows, Collocations())
     assert_matches_sql(spark, phrase_collocations, sample)
+
+
+def test_parts_that_were_counted_apart_give_the_collocations_of_the_whole(spark, rows):
+    parts = [[*rows[start::3], ("en", "rare in each")] for start in range(3)]
+    counted = [count_phrases(table_of(spark, part), max_words=4) for part in parts]
+    settings = Collocations(min_count=3, top=50)
+    found = tuples(collocations_of_parts([*counted, count_phrases(documents(spark, []))], settings))
+    assert found == plain_collocations([row for part in parts for row in part], settings)
+    assert "rare in each" in {phrase for _, _, phrase, *_ in found}
