@@ -20,6 +20,7 @@ from shelfcast.llm.leaders import keep_leaders
 from shelfcast.llm.offsets import count_out
 from shelfcast.llm.texts import or_empty
 from shelfcast.operators.joins import ROWS_PER_SALT, HotKeys, balanced_join
+from shelfcast.operators.sizing import broadcast_if_small
 from shelfcast.sources.literals import small_table
 from shelfcast.sources.parquet import read_table, write_table
 from shelfcast.sources.paths import SharedPath
@@ -128,6 +129,23 @@ class TextIndex:
         repeats = count_out(found, "n_repeats", "repeat")
         return report(found, "doc_id <=> keep_id").union(report(repeats, "false"))
 
+    def look_up(self, docs: DataFrame) -> DataFrame:
+        """Whether the index has the texts of documents that need not be in it. Nothing is added.
+
+        Every row comes back with ``doc_id`` and the ``keep_id`` and ``group_size`` of the indexed rows
+        with the same bytes; null and 0 if there are none. Only the buckets that their keys lead to are
+        read. Odd rows are taken as ``find_exact_copies`` takes them.
+        """
+        keyed = self._keyed(docs)
+        keys = materialize(keyed.select("key"))
+        entries = self._entries(self._buckets_of(keys), all_texts=True)
+        suspects = entries.join(broadcast_if_small(materialize(keys.distinct())), "key", "left_semi")
+        # A chain is never cut, so it is no larger than what one bucket holds.
+        chains = suspects.groupBy("key").agg(F.collect_list(F.struct(ENTRIES.names[1:])).alias("chain"))
+        same = F.get(F.filter("chain", lambda entry: entry.text == F.col("text")), 0)
+        found = HotKeys.of(keys, ["key"]).join(keyed, chains.hint("merge"), "left").withColumn("same", same)
+        return found.selectExpr("doc_id", "same.keep_id", "zeroifnull(same.n_rows) AS group_size")
+
     def _keyed(self, docs: DataFrame) -> DataFrame:
         texts = docs.select("doc_id", or_empty(self.normalize(F.col("text"))).cast("binary").alias("text"))
         return texts.withColumn("key", self.key(F.col("text")).cast("long"))

@@ -106,6 +106,22 @@ def test_a_small_delivery_reads_only_the_buckets_of_its_own_texts(spark, folder,
     assert groups_of(find_exact_copies(small, index, name)) == expected
 
 
+@pytest.mark.parametrize("key", [hash_key, three_bit_key, F.octet_length])
+def test_a_lookup_compares_bytes_and_adds_nothing(spark, folder, key):
+    stored = [*odd_texts(), *(prose(no % 20, 20) for no in range(50))]
+    texts = [*odd_texts(), "two", "y" * 200_000, *(prose(no % 30, 20) for no in range(60))]
+    ids = [None, *(no % 30 for no in range(len(texts) - 1))]
+    index = TextIndex(folder, key=key, bucket_bytes=1000)
+    docs = with_clashing_columns(documents(spark, texts, ids))
+    assert tuples(index.look_up(docs), "keep_id", "group_size") == [(None, 0)] * len(texts)
+    before, expected = tuples(index.add(documents(spark, stored), "corpus").buckets()), []
+    for doc_id, text in zip(ids, texts):
+        members = [no for no, own in enumerate(stored) if (own or "") == (text or "")]
+        expected.append((doc_id, max(members, default=None), len(members)))
+    assert groups_of(index.look_up(docs)) == sorted(expected, key=repr)
+    assert index.look_up(docs.limit(0)).isEmpty() and tuples(index.buckets()) == before
+
+
 def test_texts_can_be_normalized_first(spark, folder):
     index = TextIndex(folder, normalize=F.lower)
     found = find_exact_copies(documents(spark, ["A b", "a B", None, ""]), index)
