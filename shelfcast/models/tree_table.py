@@ -99,6 +99,29 @@ class TreeTable:
         zero = "aggregate(array(0D), 0D, (total, term) -> total + term)"
         return F.expr(_sum_sql([zero, *terms]))
 
+    @property
+    def baseline(self) -> float:
+        """The prediction before any feature is looked at: the sum of the roots."""
+        return sum((node.node_value for node in self.nodes if node.node_no == 1), 0.0)
+
+    def effect_of(self, feature: str) -> TreeTable:
+        """Trees that predict how far the splits on one feature move a row away from ``baseline``.
+
+        Each step from a node to its child is credited to the node's feature, so the effects of all
+        features add up to the rest of the prediction. Subtrees that never test the feature are cut off.
+        """
+
+        def credited(tree: Mapping[int, Node], node_no: int, effect: float) -> list[Node]:
+            node, below = tree[node_no], []
+            for child_no in (2 * node_no, 2 * node_no + 1) if node.feature else ():
+                step = tree[child_no].node_value - node.node_value if node.feature == feature else 0
+                below += credited(tree, child_no, effect + step)
+            if any(own.feature == feature for own in (node, *below)):
+                return [node._replace(node_value=effect), *below]
+            return [Node(node.tree_no, node_no, node.n_examples, effect)]
+
+        return TreeTable(sorted(node for tree in self._distinct_trees() for node in credited(tree, 1, 0.0)))
+
     def _distinct_trees(self) -> list[dict[int, Node]]:
         """The trees by node number, with the values of those that split alike added up."""
         trees, distinct = defaultdict(list), defaultdict(dict)

@@ -73,16 +73,35 @@ class StoredModel:
 
     def forecast(self, run: Run) -> DataFrame:
         """Every request with ``predicted`` and ``item_cnt_month``. Nothing is fitted, and no Python runs."""
-        scored = {SEASONAL_BOOSTED: self._from_year_so_far, SHOP_FOREST: self._from_shop}[self.kind](run)
-        return scored.select(F.lit(self.kind).alias("model"), "id", *PAIR, "predicted", "item_cnt_month")
+        predicted = F.when(F.col("is_described"), self.trees.prediction())
+        scored = self._features(run).withColumn("predicted", predicted)
+        units = clip_forecast(scored.predicted) if self.kind == SEASONAL_BOOSTED else scored.predicted
+        return scored.select("model", "id", *PAIR, "predicted", units.alias("item_cnt_month"))
+
+    def effects(self, run: Run) -> DataFrame:
+        """Every request with the model's ``baseline``, once per ``feature`` that the trees split on.
+
+        The baseline and each feature's ``effect`` add up to ``predicted``. A request that the model cannot
+        score has no row, and a model without splits gives the others one without a feature.
+        """
+        used = sorted({node.feature for node in self.trees.nodes} - {None})
+        effects = F.array(*(self.trees.effect_of(name).prediction() for name in used)).cast("array<double>")
+        described = self._features(run).where("is_described").withColumn("effects", effects)
+        listed = described.select("model", "id", *PAIR, F.posexplode_outer("effects").alias("no", "effect"))
+        feature = F.get(F.lit(used).cast("array<string>"), "no").alias("feature")
+        baseline = F.lit(self.trees.baseline).alias("baseline")
+        return listed.select("model", "id", *PAIR, baseline, feature, "effect")
+
+    def _features(self, run: Run) -> DataFrame:
+        described = {SEASONAL_BOOSTED: self._from_year_so_far, SHOP_FOREST: self._from_shop}[self.kind](run)
+        return described.withColumn("model", F.lit(self.kind))
 
     def _from_year_so_far(self, run: Run) -> DataFrame:
         season, history = Season(run.scope), run.with_threshold(self.inputs["threshold"]).history
         if season.features != self.inputs["features"]:
             raise ValueError(f"the model was not trained to forecast {run.scope.target_month.name}")
         requests = attach_features(run.requests, season.current_year(season.matrix(history)))
-        scored = requests.withColumn("predicted", self.trees.prediction())
-        return scored.withColumn("item_cnt_month", clip_forecast(F.col("predicted")))
+        return requests.withColumn("is_described", F.lit(True))
 
     def _from_shop(self, run: Run) -> DataFrame:
         counted = Vocabulary(self.inputs["terms"]).add_counts(run["shops"], "shop_name")
@@ -90,8 +109,7 @@ class StoredModel:
         shops = located.withColumn("loc_level", Indicators(**self.inputs["locations"]).level_number())
         requests = run.requests.withColumn("month", F.lit(run.scope.target_month.month))
         described = requests.join(broadcast_if_small(shops), "shop_id", "left")
-        scored = described.withColumn("predicted", F.when(F.isnotnull("loc_level"), self.trees.prediction()))
-        return scored.withColumn("item_cnt_month", F.col("predicted"))
+        return described.withColumn("is_described", F.isnotnull("loc_level"))
 
 
 def boosted_model_export(
@@ -142,13 +160,7 @@ def tree_batch_score(
     kinds are trained and stored first. The seasonal model's forecast is clipped to 0..20. The shop
     forest's is not, and is null for an unknown shop. Stores ``forecast`` and ``forecast.csv`` per model.
     """
-    run, seasonal_scope = Run(spark, data, scope), replace(scope, threshold=BOOSTING_SCOPE.threshold)
-    exports = [
-        partial(store_seasonal_boosting, Run(spark, data, seasonal_scope), output),
-        partial(store_shop_forest, Run(spark, data, scope), output),
-    ]
-    given = [latest_version(SharedPath(spark, path)) for path in models]
-    versions = given or fit_concurrently(spark, exports)
+    run, versions = Run(spark, data, scope), _versions(spark, data, output, scope, models)
 
     def write(folder: SharedPath) -> None:
         for number, model in enumerate(map(StoredModel.load, versions), start=1):
@@ -158,6 +170,31 @@ def tree_batch_score(
     return reduce(DataFrame.unionByName, map(read_forecast, folder.children()))
 
 
+def forecast_explanations(
+    spark: SparkSession,
+    data: DataPaths,
+    output: str | None = None,
+    *,
+    scope: Scope = DEFAULT_SCOPE,
+    models: Sequence[str] = (),
+) -> DataFrame:
+    """Why stored tree models forecast what they do: each feature's effect on each request, in units.
+
+    A model starts from its ``baseline``, about the mean of its training labels, and every split on a
+    request's path moves the forecast up or down. The ``effect`` of a ``feature`` sums its moves over all
+    trees. Baseline and effects add up to ``predicted`` of ``tree_batch_score``, whose ``models`` these are
+    too. The shop forest has no rows for an unknown shop. Stores the table ``effects``.
+    """
+    run, versions = Run(spark, data, scope), _versions(spark, data, output, scope, models)
+
+    def write(folder: SharedPath) -> None:
+        effects = (StoredModel.load(version).effects(run) for version in versions)
+        write_table(reduce(DataFrame.union, effects), folder / "effects")
+
+    fingerprints = [version.fingerprint() for version in versions]
+    return read_table(run.publish(output, "forecast_explanations", write, models=fingerprints) / "effects")
+
+
 def demand_segments(
     spark: SparkSession,
     data: DataPaths,
@@ -211,3 +248,15 @@ def store_shop_forest(
 
     folder = job_folder(run.spark, output, "shop_forest_export")
     return publish_version(folder, write, run, scope=run.scope, forest=forest)
+
+
+def _versions(
+    spark: SparkSession, data: DataPaths, output: str | None, scope: Scope, models: Sequence[str]
+) -> list[SharedPath]:
+    """The stored versions that ``models`` names. Without any, both kinds are trained and stored."""
+    seasonal_scope = replace(scope, threshold=BOOSTING_SCOPE.threshold)
+    exports = [
+        partial(store_seasonal_boosting, Run(spark, data, seasonal_scope), output),
+        partial(store_shop_forest, Run(spark, data, scope), output),
+    ]
+    return [latest_version(SharedPath(spark, path)) for path in models] or fit_concurrently(spark, exports)

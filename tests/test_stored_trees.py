@@ -3,6 +3,7 @@
 import shutil
 import subprocess
 import sys
+from collections import Counter
 from pathlib import Path
 
 import numpy as np
@@ -18,9 +19,15 @@ from shelfcast.models.trees import binned
 from shelfcast.operators.scaling import Scaler
 from shelfcast.plans.baselines import shop_baseline_backtest
 from shelfcast.plans.boosted import seasonal_boosted_forecast
+from shelfcast.plans.features import request_features
 from shelfcast.plans.run import Run
 from shelfcast.plans.series import stack_years
-from shelfcast.plans.stored_trees import StoredModel, boosted_model_export, tree_batch_score
+from shelfcast.plans.stored_trees import (
+    StoredModel,
+    boosted_model_export,
+    forecast_explanations,
+    tree_batch_score,
+)
 from shelfcast.scope import BOOSTING_SCOPE
 from shelfcast.sources.paths import SharedPath
 from tests.inputs import steady_tables
@@ -79,6 +86,25 @@ def test_stored_models_score_like_the_jobs_that_train_them(spark, steady, stored
     assert len({path.parent for path in output.glob("tree_batch_score/*/forecast.csv/*.csv")}) == 2
 
 
+def test_effects_equal_a_walk_of_the_trees_and_add_up_to_the_forecast(spark, steady, stored):
+    output, scored = stored
+    explained = forecast_explanations(spark, steady, str(output))
+    totals = explained.groupBy("model", "id").agg((F.max("baseline") + F.sum("effect")).alias("predicted"))
+    assert_same_rows(totals, scored.select(totals.columns).dropna())
+
+    model = StoredModel.load(SharedPath(spark, str(output / EXPORTS[0])))
+    nodes, walked = {node[:2]: node for node in model.trees.nodes}, Counter()
+    for request in request_features(spark, steady, scope=BOOSTING_SCOPE).collect():
+        for node in (nodes[tree_no, 1] for tree_no in range(401)):
+            while node.feature:
+                child = nodes[node.tree_no, 2 * node.node_no + (request[node.feature] > node.threshold)]
+                walked[request.id, node.feature] += child.node_value - node.node_value
+                node = child
+    found = {(row.id, row.feature): row.effect for row in explained.collect() if row.model == model.kind}
+    assert found == pytest.approx(dict.fromkeys(found, 0) | walked, abs=1e-9) and len(walked) > 100
+    assert "Python" not in plan_of(model.effects(Run(spark, steady)))
+
+
 def test_another_process_scores_other_requests_from_the_files_alone(spark, stored, tmp_path):
     (output, scored), tables = stored, steady_tables()
     # These made-up shops would change the terms and the levels, if any were fitted again.
@@ -135,3 +161,5 @@ def test_a_table_with_a_missing_node_is_refused(spark):
 def test_without_examples_there_are_no_nodes_and_forecasts_are_zero(spark, no_sales, tmp_path):
     assert tuples(tree_batch_score(spark, no_sales, str(tmp_path)), "predicted") == [(0,), (0,)]
     assert boosted_model_export(spark, no_sales, str(tmp_path)).isEmpty()
+    explained = forecast_explanations(spark, no_sales, str(tmp_path))
+    assert tuples(explained, "baseline", "feature", "effect") == [(0, None, None)] * 2
