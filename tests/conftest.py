@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import ExitStack
 
 import pytest
 from pyspark.sql import SparkSession
 
 from shelfcast.operators import joins, sizing
-from shelfcast.session import build_session
+from shelfcast.session import build_session, configured
 from tests.inputs import odd_tables, steady_tables
 from tests.support import sample_data, write_inputs
 
@@ -34,16 +35,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""
-    changed = []
-
-    def apply(settings: dict[str, str]) -> None:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-            changed.append(name)
-
-    yield apply
-    for name in changed:
-        spark.conf.unset(name)
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(configured(spark, settings))
 
 
 @pytest.fixture
