@@ -83,16 +83,21 @@ class Blocks:
     change a block, so the lineage does not grow during training.
     """
 
-    def __init__(self, pickled: RDD[bytes], count: int) -> None:
+    def __init__(self, pickled: RDD[bytes], count: int, per_task: int) -> None:
         self._pickled = pickled.persist(StorageLevel.MEMORY_AND_DISK)
-        self.count = count
+        self.count, self.per_task = count, per_task
 
     @classmethod
     def pack(
-        cls, examples: DataFrame, keys: Sequence[str], count: int, **columns: Column
+        cls, examples: DataFrame, keys: Sequence[str], count: int, any_order: bool = False, **columns: Column
     ) -> Blocks:
-        """Shuffle examples into ``count`` blocks of ``features``, ``labels`` and any extras."""
-        per_task = _blocks_per_task(count)
+        """Shuffle examples into ``count`` blocks of ``features``, ``labels`` and any extras.
+
+        A task adds up its blocks' results before it sends them. Where they may be added in
+        ``any_order``, there is about one task per core.
+        """
+        cores = examples.sparkSession.sparkContext.defaultParallelism
+        per_task = _blocks_per_core(count, cores) if any_order else _blocks_per_task(count)
         placed = examples.select(
             uniform_draw(keys, "block").alias("draw"),
             *(value.alias(name) for name, value in columns.items()),
@@ -100,7 +105,7 @@ class Blocks:
         tasks = placed.withColumn("task", (F.col("number") / per_task).cast("int"))
         spread = tasks.repartitionById(math.ceil(count / per_task), "task")
         packed = spread.groupBy("task", "number").applyInArrow(_pack, "payload binary")
-        return cls(packed.rdd.map(lambda row: bytes(row.payload)), count)
+        return cls(packed.rdd.map(lambda row: bytes(row.payload)), count, per_task)
 
     def __enter__(self) -> Blocks:
         return self
@@ -142,7 +147,7 @@ class Blocks:
         def per_group(partials: Iterable[tuple[int, bytes]]) -> tuple[int, bytes]:
             return min(partials)[0], _compress(_fold(partials, combine))
 
-        partials, span = self._pickled.mapPartitions(per_task), _blocks_per_task(self.count)
+        partials, span = self._pickled.mapPartitions(per_task), self.per_task
         while self.count > span * _FAN_IN:
             span *= _FAN_IN
             groups = partials.groupBy(lambda part, span=span: part[0] // span, math.ceil(self.count / span))
@@ -162,7 +167,7 @@ class Blocks:
 
     def _converted(self, convert: Callable[[Block], Block]) -> Blocks:
         pickled = self._pickled.map(lambda payload: cloudpickle.dumps(convert(cloudpickle.loads(payload))))
-        return Blocks(pickled, self.count)
+        return Blocks(pickled, self.count, self.per_task)
 
 
 class _PassPickler(cloudpickle.CloudPickler):
@@ -187,6 +192,12 @@ def _blocks_per_task(count: int) -> int:
     return min(math.ceil(count / _MANY_TASKS), _MAX_BLOCKS_PER_TASK)
 
 
+def _blocks_per_core(count: int, cores: int) -> int:
+    """So many that the tasks fill as few waves as they can."""
+    n_waves = math.ceil(count / (cores * _MAX_BLOCKS_PER_TASK))
+    return math.ceil(count / (cores * n_waves))
+
+
 def _pack(rows: pa.Table) -> pa.Table:
     ordered = rows.sort_by("draw").drop_columns(["draw", "task"])
     columns = {name: ordered[name].combine_chunks() for name in ordered.column_names}

@@ -31,6 +31,9 @@ TEST_FOLD = 0
 
 _LABEL_BITS = 35
 
+# Coarse bins only tell where to look closer, and every task sends all of them for every node.
+_MAX_COARSE_BINS = 1024
+
 
 @dataclass(frozen=True)
 class Binning:
@@ -165,7 +168,8 @@ def binned(
             columns = {name: F.col(name) for name in keys} | {"weight": F.col("count").cast("double")}
         else:
             keys, columns = design.keys, columns | {"seed": F.xxhash64(*design.keys)}
-        with Blocks.pack(rows, keys, block_count(rows.count(), *binning.block_rows), **columns) as raw:
+        n_blocks = block_count(rows.count(), *binning.block_rows)
+        with Blocks.pack(rows, keys, n_blocks, any_order=True, **columns) as raw:
             bins, step = _find_bins(raw, design, binning.max_bins)
             encoded = in_use.enter_context(raw.map(partial(_encode, bins, step)))
         yield BinnedExamples(design, scaler, bins, encoded, step, n_folds, merge_equal)
@@ -190,10 +194,18 @@ def _find_bins(raw: Blocks, design: Design, max_bins: int) -> tuple[Bins, float]
     found = raw.reduce(partial(_summarize, n_numbers, max_bins), partial(_merge, max_bins))
     *numbers, labels = found or [_Summary(np.zeros(1), np.ones(1))] * (n_numbers + 1)
     coarse = [feature for feature, summary in enumerate(numbers) if summary.is_thinned]
-    bins = Bins([summary.values for summary in numbers], coarse, list(design.indicators.values()))
+    bins = Bins(list(map(_bin_highs, numbers)), coarse, list(design.indicators.values()))
     return bins, math.ldexp(1, math.frexp(np.abs(labels.values).max())[1] - _LABEL_BITS)
 
 
+def _bin_highs(summary: _Summary) -> np.ndarray:
+    """Coarse bins get narrower towards both ends, where a split inside one could gain the most."""
+    if not summary.is_thinned or len(summary.values) <= _MAX_COARSE_BINS:
+        return summary.values
+    reached, shares = np.cumsum(summary.weights), (1 - np.cos(np.linspace(0, np.pi, _MAX_COARSE_BINS))) / 2
+    return np.union1d(summary.values[np.searchsorted(reached, shares[:-1] * reached[-1])], summary.values[-1])
+
+
 def _encode(bins: Bins, label_step: float, block: Block) -> Block:
     return replace(block, features=bins.encode(block.features), labels=in_steps(block.labels, label_step))
 
