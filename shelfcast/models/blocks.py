@@ -39,12 +39,16 @@ _FAN_IN = 16
 
 @dataclass(frozen=True)
 class Block:
-    """Some examples: one row of values per feature, their labels and other named columns."""
+    """Some examples: one row of values per feature, their labels and other named columns.
+
+    Binned features also come in ``bundles``, from which their histograms are counted.
+    """
 
     number: int
     features: np.ndarray | list[np.ndarray]
     labels: np.ndarray
     extras: Extras
+    bundles: Sequence[tuple] = ()
 
 
 def block_count(n_rows: int, smallest: int, largest: int) -> int:

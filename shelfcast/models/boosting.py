@@ -20,6 +20,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.models.blocks import Block, Blocks, Extras
+from shelfcast.models.bundles import Rows
 from shelfcast.models.growth import Frontier, Sapling, add_answers, grow
 from shelfcast.models.regressor import Design
 from shelfcast.models.splits import Bins, Features, Split, Tree, leaves_of, promising_splits
@@ -148,13 +149,11 @@ class _Residuals:
     def used(self, block: Block) -> np.ndarray:
         return self.parts(block)[0]
 
-    def targets(
-        self, block: Block, rows: np.ndarray, codes: Features
-    ) -> tuple[np.ndarray | None, np.ndarray]:
+    def targets(self, block: Block, rows: Rows, codes: Features) -> tuple[np.ndarray | None, np.ndarray]:
         weights = block.extras["weight"][rows] if "weight" in block.extras else None
         return weights, self.of(block, rows, codes)
 
-    def of(self, block: Block, rows: np.ndarray | slice, codes: Features) -> np.ndarray:
+    def of(self, block: Block, rows: Rows, codes: Features) -> np.ndarray:
         """The current residuals of some rows, whose features are ``codes``."""
         residuals = (
             block.extras[self.name][rows] if self.name in block.extras else block.labels[rows] - self.mean

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 import numpy as np
 
 from shelfcast.models.blocks import Block
+from shelfcast.models.bundles import Rows, take
 from shelfcast.models.growth import Sapling, grow
 from shelfcast.models.splits import Bins, Features, Tree
 from shelfcast.models.trees import TEST_FOLD, BinnedExamples, Ensemble
@@ -78,10 +79,10 @@ class _Resample:
 
     def used(self, block: Block) -> np.ndarray:
         folds = block.extras["fold"]
-        return (self._uses(block.extras["seed"]) > 0) & (folds != self.held_out_fold) & (folds != TEST_FOLD)
+        return (folds != self.held_out_fold) & (folds != TEST_FOLD)
 
-    def targets(self, block: Block, rows: np.ndarray, codes: Features) -> tuple[np.ndarray, np.ndarray]:
-        return self._uses(block.extras["seed"][rows]).astype(float), block.labels[rows]
+    def targets(self, block: Block, rows: Rows, codes: Features) -> tuple[np.ndarray, np.ndarray]:
+        return self._uses(take(block.extras["seed"], rows)), take(block.labels, rows)
 
     def _uses(self, seeds: np.ndarray) -> np.ndarray:
         return self.uses_by_draw.take((seeds.view(np.uint64) * self.factor >> 48).view(np.int64))

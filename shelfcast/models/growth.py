@@ -8,12 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from typing import Protocol
 
 import numpy as np
 
 from shelfcast.models.blocks import Block, add_each
+from shelfcast.models.bundles import Rows, add_up, single_features, take
 from shelfcast.models.splits import Bins, Features, Parts, Reopened, Split, SplitSearch, Tree, leaves_of
 
 
@@ -21,11 +22,9 @@ class Sample(Protocol):
     """The examples that one tree learns from."""
 
     def used(self, block: Block) -> np.ndarray:
-        """A mask of the block's examples that take part."""
+        """A mask of the block's examples that take part, unless their weight is 0."""
 
-    def targets(
-        self, block: Block, rows: np.ndarray, codes: Features
-    ) -> tuple[np.ndarray | None, np.ndarray]:
+    def targets(self, block: Block, rows: Rows, codes: Features) -> tuple[np.ndarray | None, np.ndarray]:
         """The weights, if not all 1, and the values to be fitted of some rows with these ``codes``."""
 
 
@@ -34,6 +33,16 @@ def take_rows(codes: Features, rows: np.ndarray) -> list[np.ndarray]:
     return [row.take(rows) for row in codes]
 
 
+class _Taken(dict):
+    """Some of the examples by feature. Trees read few features, so each is taken when it is first read."""
+
+    def __init__(self, codes: Features, rows: Rows) -> None:
+        self._codes, self._rows = codes, rows
+
+    def __missing__(self, feature: int) -> np.ndarray:
+        return self.setdefault(feature, take(self._codes[feature], self._rows))
+
+
 @dataclass(frozen=True)
 class Frontier:
     """Asks for the histogram of one of each two sibling leaves: the one that ``is_asked``."""
@@ -51,20 +60,22 @@ class Frontier:
 
     def answer(self, block: Block | None, sample: Sample) -> list[np.ndarray]:
         """The histogram of each asked leaf."""
-        n_pairs, first = (len(self.is_asked) + 1) // 2, 0
+        n_pairs = (len(self.is_asked) + 1) // 2
         histograms = np.zeros((n_pairs, 2 + bool(self.coarse), sum(self.sizes)))
         if block is None:
             return list(histograms)
         leaves = leaves_of(block.features, self.tree)
-        rows = np.flatnonzero(self.is_asked.take(leaves) & sample.used(block))
-        codes, pairs = take_rows(block.features, rows), leaves[rows].astype(int) >> 1
-        terms = _terms(*sample.targets(block, rows, codes))
-        for feature, (row, size) in enumerate(zip(codes, self.sizes)):
-            cells = pairs * size + row if n_pairs > 1 else row.astype(int)
-            for kind, term in enumerate(terms[: 2 + (feature in self.coarse)]):
-                sums = np.bincount(cells, term, n_pairs * size)
-                histograms[:, kind, first : first + size] = sums.reshape(n_pairs, size)
-            first += size
+        is_asked = reduce(np.logical_or, (leaves == leaf for leaf in np.flatnonzero(self.is_asked).tolist()))
+        is_asked &= sample.used(block)
+        # Picking out most of the examples takes longer than giving the others no weight.
+        are_most = 2 * np.count_nonzero(is_asked) > len(is_asked)
+        rows = slice(None) if are_most else np.flatnonzero(is_asked)
+        weights, values = sample.targets(block, rows, _Taken(block.features, rows))
+        if are_most and not is_asked.all():
+            weights = is_asked if weights is None else weights * is_asked
+        bundles = block.bundles or single_features(block.features, self.sizes, self.coarse)
+        pairs = take(leaves, rows).astype(int) >> 1 if n_pairs > 1 else 0
+        add_up(histograms, bundles, rows, pairs, _terms(weights, values))
         return list(histograms)
 
 
@@ -80,9 +91,12 @@ class CloseUp:
         is_used, answers = sample.used(block), []
         for leaf, ranges in self.reopened.items():
             rows, parts, values = ranges.locate(block.features)
-            is_own = is_used[rows] & (leaves_of(take_rows(block.features, rows), self.tree) == leaf)
-            targets = sample.targets(block, rows[is_own], take_rows(block.features, rows[is_own]))
-            answers.append(ranges.measure(parts[is_own], values[is_own], _terms(*targets)))
+            is_own = is_used[rows] & (leaves_of(_Taken(block.features, rows), self.tree) == leaf)
+            rows, parts, values = rows[is_own], parts[is_own], values[is_own]
+            weights, targets = sample.targets(block, rows, _Taken(block.features, rows))
+            weights = np.ones(len(rows)) if weights is None else weights
+            parts, values, weights, targets = (own[weights > 0] for own in (parts, values, weights, targets))
+            answers.append(ranges.measure(parts, values, _terms(weights, targets)))
         return answers
 
 
@@ -137,5 +151,6 @@ def _answer_all(questions: list[tuple[Frontier | CloseUp, Sample]], block: Block
 
 def _terms(weights: np.ndarray | None, values: np.ndarray) -> list[np.ndarray | None]:
     """What each example adds to a weight, a sum and a sum of squares."""
+    weights = None if weights is None else weights.astype(float, copy=False)
     weighted = values if weights is None else weights * values
     return [weights, weighted, weighted * values]

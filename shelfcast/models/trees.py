@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.numbers import random_group, uniform_draw
 from shelfcast.models.blocks import Block, Blocks, block_count
+from shelfcast.models.bundles import bundle_features
 from shelfcast.models.regressor import Design, Regressor
 from shelfcast.models.splits import NO_SPLIT, Bins, Features, Tree, leaves_of
 from shelfcast.operators.encoding import MAX_LEVELS
@@ -207,7 +208,9 @@ def _bin_highs(summary: _Summary) -> np.ndarray:
 
 
 def _encode(bins: Bins, label_step: float, block: Block) -> Block:
-    return replace(block, features=bins.encode(block.features), labels=in_steps(block.labels, label_step))
+    codes, labels = bins.encode(block.features), in_steps(block.labels, label_step)
+    bundles = list(map(tuple, bundle_features(codes, bins.sizes, bins.coarse)))
+    return replace(block, features=codes, labels=labels, bundles=bundles)
 
 
 def _summarize(n_numbers: int, max_bins: int, block: Block) -> list[_Summary]:

@@ -8,7 +8,9 @@ import pytest
 from pyspark import TaskContext
 
 from shelfcast.models.forest import Forest
+from shelfcast.models.growth import Frontier
 from shelfcast.models.regressor import Design
+from shelfcast.models.splits import Split
 from shelfcast.models.trees import Binning, binned
 from shelfcast.operators.scaling import Scaler
 
@@ -30,9 +32,41 @@ def examples(rows):
         yield prepared
 
 
+@pytest.fixture(scope="module")
+def block(examples):
+    return examples.blocks.reduce(lambda own: own, lambda first, _: first)
+
+
+class Everyone:
+    def used(self, block):
+        return np.ones(len(block.labels), bool)
+
+    def targets(self, block, rows, codes):
+        return None, block.labels[rows]
+
+
 def test_a_pass_sends_one_small_histogram_per_core_and_still_splits_exactly(spark, examples):
     tasks = examples.blocks.reduce(lambda _: [TaskContext.get().partitionId()], add)
     assert len(tasks) == 64 and len(set(tasks)) <= max(spark.sparkContext.defaultParallelism, 2)
     assert examples.bins.coarse == [0] and len(pickle.dumps(examples.bins.highs[0])) < 10_000
     (tree,) = Forest(1, 2, bootstrap=False).fit(examples).trees
     assert [split[:2] for split in tree] == [(0, 41234.5), (1, 16.5), (1, 16.5)]
+
+
+def test_features_that_go_together_are_counted_in_one_sweep(examples, block, monkeypatch):
+    bincount, counted = np.bincount, []
+    monkeypatch.setattr(np, "bincount", lambda own, *rest: counted.append(len(own)) or bincount(own, *rest))
+    Frontier.of(examples.bins).answer(block, Everyone())
+    assert sum(counted) < len(DESIGN.features) * len(block.labels)
+
+
+@pytest.mark.parametrize("last_id", [-1, 900, 50_000])
+def test_bundled_histograms_equal_those_of_each_feature(examples, block, last_id):
+    bins, tree = examples.bins, [Split(0, last_id), Split(1, 9.5), Split(0, 2 * last_id)]
+    found = Frontier.of(bins, tree, [np.array([[1, 0], [2, 0]])] * 2).answer(block, Everyone())
+    for leaf, histogram in zip((0, 2), found, strict=True):
+        is_own = bins.leaves(block.features, tree) == leaf
+        for feature, own in enumerate(np.split(histogram, bins.firsts[1:], axis=1)):
+            for power in range(2 + (feature in bins.coarse)):
+                expected = np.bincount(block.features[feature], is_own * block.labels**power, own.shape[1])
+                assert np.array_equal(own[power], expected)
