@@ -8,7 +8,7 @@ import pytest
 from pyspark import TaskContext
 
 from shelfcast.models.forest import Forest
-from shelfcast.models.growth import Frontier
+from shelfcast.models.growth import CloseUp, Frontier, Sapling
 from shelfcast.models.regressor import Design
 from shelfcast.models.splits import Split
 from shelfcast.models.trees import Binning, binned
@@ -70,3 +70,13 @@ def test_bundled_histograms_equal_those_of_each_feature(examples, block, last_id
             for power in range(2 + (feature in bins.coarse)):
                 expected = np.bincount(block.features[feature], is_own * block.labels**power, own.shape[1])
                 assert np.array_equal(own[power], expected)
+
+
+def test_a_closer_look_sends_only_the_parts_that_hold_examples(examples, block):
+    tree = Sapling(examples.bins, 1)
+    tree.take(tree.question.answer(block, Everyone()))
+    assert isinstance(tree.question, CloseUp)
+    (parts,) = tree.question.answer(block, Everyone())
+    assert parts.sums[0].all() and len(pickle.dumps(parts)) < 5000
+    twice = parts + parts
+    assert np.array_equal(twice.sums, 2 * parts.sums) and np.array_equal(twice.lows, parts.lows)
