@@ -10,7 +10,7 @@ from pyspark import TaskContext
 from shelfcast.models.forest import Forest
 from shelfcast.models.growth import CloseUp, Frontier, Sapling
 from shelfcast.models.regressor import Design
-from shelfcast.models.splits import Split
+from shelfcast.models.splits import Split, leaf_sums, leaves_of
 from shelfcast.models.trees import Binning, binned
 from shelfcast.operators.scaling import Scaler
 
@@ -80,3 +80,14 @@ def test_a_closer_look_sends_only_the_parts_that_hold_examples(examples, block):
     assert parts.sums[0].all() and len(pickle.dumps(parts)) < 5000
     twice = parts + parts
     assert np.array_equal(twice.sums, 2 * parts.sums) and np.array_equal(twice.lows, parts.lows)
+
+
+@pytest.mark.parametrize("depths", [[], [2] * 9, [1, 4, 4, 3, 9, 1, 8, 2]])
+def test_trees_looked_up_together_add_up_as_one_by_one(depths):
+    draw = np.random.default_rng(0)
+    features, expected, trees = draw.random((3, 500)), np.zeros(500), []
+    for depth in depths:
+        tree = [Split(int(draw.integers(3)), draw.random()) for _ in range(2**depth - 1)]
+        trees.append((tree, values := draw.integers(1000, size=2**depth) / 8))
+        expected += values[leaves_of(features, tree)]
+    assert np.array_equal(leaf_sums(features, trees), expected)
