@@ -7,6 +7,9 @@ import numpy as np
 import pytest
 from pyspark import TaskContext
 
+from shelfcast.models import boosting
+from shelfcast.models.blocks import Blocks
+from shelfcast.models.boosting import Boosting
 from shelfcast.models.forest import Forest
 from shelfcast.models.growth import CloseUp, Frontier, Sapling
 from shelfcast.models.regressor import Design
@@ -91,3 +94,18 @@ def test_trees_looked_up_together_add_up_as_one_by_one(depths):
         trees.append((tree, values := draw.integers(1000, size=2**depth) / 8))
         expected += values[leaves_of(features, tree)]
     assert np.array_equal(leaf_sums(features, trees), expected)
+
+
+def test_boosting_counts_the_weights_of_its_first_root_alone(examples, monkeypatch):
+    run_pass, counted = Blocks.reduce, []
+
+    def watch(own, measure, combine):
+        found = run_pass(own, measure, combine)
+        if getattr(measure, "func", None) is boosting._measure_roots:
+            counted.append(found[1][0][0, : examples.bins.sizes[0]].sum())
+        return found
+
+    monkeypatch.setattr(Blocks, "reduce", watch)
+    fit = Boosting(2, 1, 0.5).fit(examples)
+    assert counted == [64_000, 0, 0]
+    assert [sizes.tolist() for sizes in fit.sizes] == [[64_000, 41_235, 22_765]] * 2
