@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import cached_property, partial
 from typing import NamedTuple
 
 import numpy as np
@@ -18,7 +18,7 @@ from shelfcast.functions.numbers import random_group, uniform_draw
 from shelfcast.models.blocks import Block, Blocks, block_count
 from shelfcast.models.bundles import bundle_features
 from shelfcast.models.regressor import Design, Regressor
-from shelfcast.models.splits import NO_SPLIT, Bins, Features, Tree, leaves_of
+from shelfcast.models.splits import NO_SPLIT, Bins, Features, Tree, leaf_sums
 from shelfcast.operators.encoding import MAX_LEVELS
 from shelfcast.operators.scaling import Scaler
 from shelfcast.sources.parquet import write_table
@@ -69,26 +69,25 @@ class Ensemble:
 
     def predict(self, features: Features) -> np.ndarray:
         """One value for each column of a matrix that has one row per feature."""
-        return self._add_up(features, leaves_of)
+        return self.constant + leaf_sums(list(map(np.ascontiguousarray, features)), self._distinct_trees)
 
     def predict_binned(self, codes: Features) -> np.ndarray:
         """As ``predict``, for the encoded examples that the bins were made for."""
-        return self._add_up(codes, self.bins.leaves)
+        encoded = [(self.bins.encode_tree(tree), values) for tree, values in self._distinct_trees]
+        return self.constant + leaf_sums(codes, encoded)
 
     def split_counts(self) -> np.ndarray:
         """How many splits of all the trees are on each feature."""
         features = [split.feature for tree in self.trees for split in tree if split != NO_SPLIT]
         return np.bincount(np.array(features, int), minlength=len(self.bins.sizes))
 
-    def _add_up(self, features: Features, leaves: Callable[[Features, Tree], np.ndarray]) -> np.ndarray:
-        """Trees with equal splits are walked only once."""
+    @cached_property
+    def _distinct_trees(self) -> list[tuple[Tree, np.ndarray]]:
+        """Trees with equal splits as one, with the sums of their leaves' values."""
         leaf_values = defaultdict(float)
         for tree, values in zip(self.trees, self.values):
             leaf_values[tuple(tree)] += values[len(tree) :]
-        total = np.full(len(features[0]), self.constant)
-        for tree, values in leaf_values.items():
-            total += values.take(leaves(features, tree))
-        return total
+        return list(leaf_values.items())
 
 
 @dataclass(frozen=True)

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark import TaskContext
 
-from shelfcast.models import boosting
+from shelfcast.models import boosting, splits
 from shelfcast.models.blocks import Blocks
 from shelfcast.models.boosting import Boosting
 from shelfcast.models.forest import Forest
@@ -109,3 +109,15 @@ def test_boosting_counts_the_weights_of_its_first_root_alone(examples, monkeypat
     fit = Boosting(2, 1, 0.5).fit(examples)
     assert counted == [64_000, 0, 0]
     assert [sizes.tolist() for sizes in fit.sizes] == [[64_000, 41_235, 22_765]] * 2
+
+
+def test_scoring_walks_equal_trees_once_over_contiguous_features(rows, examples, monkeypatch):
+    model, table, walks = Forest(3, 2, bootstrap=False).fit(examples).ensemble(), rows.toPandas(), []
+
+    def walk(features, tree):
+        walks.append(all(row.flags.c_contiguous for row in features))
+        return leaves_of(features, tree)
+
+    monkeypatch.setattr(splits, "leaves_of", walk)
+    predicted = model.predict(np.ascontiguousarray(table[DESIGN.features], float).T)
+    assert np.allclose(predicted, table.y) and walks == [True]
