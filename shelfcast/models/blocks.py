@@ -89,7 +89,7 @@ class Blocks:
     """
 
     def __init__(self, pickled: RDD[bytes], count: int, per_task: int, per_result: int) -> None:
-        self._pickled = pickled.persist(StorageLevel.MEMORY_AND_DISK)
+        self._pickled = pickled.persist(StorageLevel.MEMORY_AND_DISK_DESER)
         self.count, self.per_task, self._per_result = count, per_task, per_result
 
     @classmethod

@@ -31,6 +31,9 @@ from shelfcast.sources.scratch import scratch_path
 # How many trees a lone fit adds before its residuals are stored anew. It never changes the model.
 TREES_PER_REFRESH = 64
 
+# The more blocks a task has, the sooner storing pays for its fixed cost; beyond these, that is negligible.
+_AMPLE_BLOCKS = 8
+
 # The pass for a root also measures the children of this many splits that did well at the last root. If
 # one of them turns out best, the next level needs no pass. This never changes the model either.
 LOOKAHEAD_SPLITS = 6
@@ -121,7 +124,8 @@ def _finish(blocks: Blocks, group: list[_Fit]) -> list[BoostedTrees]:
                     stored = in_use.enter_context(blocks.with_extras(folder_uri))
                 for fit in active:
                     fit.residuals = replace(fit.residuals, pending=())
-            n_trees = math.ceil(TREES_PER_REFRESH / math.sqrt(len(active)))
+            load = len(active) * min(blocks.per_task, max(_AMPLE_BLOCKS / len(active), 1))
+            n_trees = math.ceil(TREES_PER_REFRESH / math.sqrt(load))
             for fit in stored.run(partial(_add_trees, active, n_trees)):
                 fits[fit.residuals.name] = fit
                 losses = list(enumerate(fit.model.training_mse, start=1))

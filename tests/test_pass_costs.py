@@ -121,3 +121,12 @@ def test_scoring_walks_equal_trees_once_over_contiguous_features(rows, examples,
     monkeypatch.setattr(splits, "leaves_of", walk)
     predicted = model.predict(np.ascontiguousarray(table[DESIGN.features], float).T)
     assert np.allclose(predicted, table.y) and walks == [True]
+
+
+def test_tasks_with_many_blocks_store_their_residuals_sooner(examples, monkeypatch):
+    expected, save_extras, saves = Boosting(3, 1, 0.5).fit(examples), Blocks.save_extras, []
+    monkeypatch.setattr(boosting, "TREES_PER_REFRESH", 4)
+    monkeypatch.setattr(examples.blocks, "per_task", 8)
+    monkeypatch.setattr(Blocks, "save_extras", lambda *given: saves.append(save_extras(*given)))
+    fit = Boosting(3, 1, 0.5).fit(examples)
+    assert len(saves) == 1 and fit.trees == expected.trees and np.array_equal(fit.values, expected.values)
