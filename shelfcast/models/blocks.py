@@ -34,8 +34,10 @@ Extras = dict[str, np.ndarray]
 _SPREAD = 8
 # A task takes several blocks rather than let a pass have many more tasks than this.
 _MANY_TASKS, _MAX_BLOCKS_PER_TASK = 8192, 32
-# No task, and no collection, combines more partial results than this.
+# No task combines more partial results than this.
 _FAN_IN = 16
+# The results of more blocks than this are combined into one or two before they are collected.
+_MAX_COLLECTED = 8
 
 
 @dataclass(frozen=True)
@@ -142,7 +144,8 @@ class Blocks:
     def reduce(self, measure: Callable[[Block], T], combine: Callable[[T, T], T]) -> T | None:
         """Measure all blocks and combine the results; ``None`` without rows.
 
-        Results are combined on the executors as a tree, always in block order.
+        Results are combined on the executors as a tree, always in block order. Only a few blocks, whose pass
+        is too short to be worth another stage, send theirs to the driver one by one.
         """
         steps, per_result = _PassPickler.dumps((measure, combine)), self._per_result
 
@@ -155,7 +158,7 @@ class Blocks:
             return min(partials)[0], _compress(_fold(partials, combine))
 
         partials, span = self._pickled.mapPartitions(per_task), per_result
-        while self.count > span * _FAN_IN:
+        while self.count > max(2 * span, _MAX_COLLECTED):
             span *= _FAN_IN
             groups = partials.groupBy(lambda part, span=span: part[0] // span, math.ceil(self.count / span))
             partials = groups.values().map(per_group)

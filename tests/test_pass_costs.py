@@ -5,7 +5,7 @@ from operator import add
 
 import numpy as np
 import pytest
-from pyspark import TaskContext
+from pyspark import RDD, TaskContext
 
 from shelfcast.models import boosting, splits
 from shelfcast.models.blocks import Blocks
@@ -130,3 +130,9 @@ def test_tasks_with_many_blocks_store_their_residuals_sooner(examples, monkeypat
     monkeypatch.setattr(Blocks, "save_extras", lambda *given: saves.append(save_extras(*given)))
     fit = Boosting(3, 1, 0.5).fit(examples)
     assert len(saves) == 1 and fit.trees == expected.trees and np.array_equal(fit.values, expected.values)
+
+
+def test_the_driver_gets_two_results_at_most_for_a_pass_over_many_blocks(examples, monkeypatch):
+    collect, sizes = RDD.collect, []
+    monkeypatch.setattr(RDD, "collect", lambda own: sizes.append(len(got := collect(own))) or got)
+    assert examples.blocks.reduce(lambda own: len(own.labels), add) == 64_000 and sizes in ([1], [2])
