@@ -20,6 +20,7 @@ from shelfcast.operators.sizing import spread_if_small
 from shelfcast.operators.tiers import SHOP_TIERS, Tiers, tier_of_shop
 from shelfcast.plans.run import Run
 from shelfcast.scope import DEFAULT_SCOPE, Scope
+from shelfcast.session import UNSORTED_WRITES, configured
 from shelfcast.sources.parquet import read_table, write_table
 from shelfcast.sources.paths import SharedPath
 from shelfcast.sources.tables import DataPaths
@@ -53,7 +54,8 @@ def enriched_daily_sales(
         raw = spread_if_small(run["daily_sales"])
         columns = [*_DAILY_COLUMNS, *_ATTRIBUTES, *run.shops.term_columns]
         routed = route_sales(raw, run.shops, run.catalog, scope.threshold, columns)
-        write_table(routed, folder / "sales", partition_by=["outcome"])
+        with configured(spark, UNSORTED_WRITES):
+            write_table(routed, folder / "sales", partition_by=["outcome"])
 
     stored = read_table(run.publish(output, "enriched_daily_sales", write) / "sales")
     return _without_term_columns(accepted_sales(stored))

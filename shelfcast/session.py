@@ -7,6 +7,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# A task that writes a few partitions keeps a file open for each, instead of sorting its rows.
+UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -14,8 +17,7 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join partition even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A task that writes a few partitions keeps a file open for each, instead of sorting its rows.
-    "spark.sql.maxConcurrentOutputFileWriters": "4",
+    **UNSORTED_WRITES,
     # Recording the Python line of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
