@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +13,12 @@ MAX_BROADCAST_BYTES = 16 << 20
 # Spark does not cut files into pieces below the first size. The second is still worth a task.
 _SMALLEST_SPLIT_BYTES, _SMALLEST_TASK_BYTES = 4 << 20, 128 << 10
 
+# Files of this size hold about half a million sales, which take some thirty times the space once grouped.
+GROUPED_BYTES_PER_TASK = 2 << 20
+
+# Spark reports at least this size for rows that it knows nothing about.
+_UNKNOWN_BYTES = 1 << 60
+
 
 def is_small(rows: DataFrame, max_bytes: int | None = None) -> bool:
     """Whether a table is known to fit in a broadcast, by default of ``MAX_BROADCAST_BYTES``."""
@@ -28,6 +37,19 @@ def spread_if_small(rows: DataFrame) -> DataFrame:
     return rows.repartition(n_tasks) if n_tasks > 2 * (size // _SMALLEST_SPLIT_BYTES + 1) else rows
 
 
+def partition_by_size(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Before grouping or sorting by keys that few rows share, deal them over tasks of a bounded size.
+
+    Grouping such rows where they are read saves little, and holds a whole file split in memory. Rows from
+    files that are small, or of unknown size, stay as they are.
+    """
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    size = sum(sources.apply(no).stats().sizeInBytes() for no in range(sources.size()))
+    if not 2 * GROUPED_BYTES_PER_TASK < size < _UNKNOWN_BYTES:
+        return rows
+    return rows.repartition(math.ceil(size / GROUPED_BYTES_PER_TASK), *keys)
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """How many partitions the session gives a shuffle before small ones are merged."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

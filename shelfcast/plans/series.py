@@ -12,6 +12,7 @@ from shelfcast.operators.gaps import daily_prices, fill_days, fill_months
 from shelfcast.operators.joins import look_up
 from shelfcast.operators.matrices import Season, month_column, pivot_months_of_year, pivot_periods
 from shelfcast.operators.rollup import monthly_sums, monthly_units
+from shelfcast.operators.sizing import partition_by_size
 from shelfcast.plans.lookups import open_series_store
 from shelfcast.plans.run import Run
 from shelfcast.scope import DEFAULT_SCOPE, Scope
@@ -38,14 +39,16 @@ def series_lookup(
 
 def series_bounds(spark: SparkSession, data: DataPaths, *, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """The first day, last day, number of rows and number of days with sales of every series."""
+    day = [*PAIR, "sale_date"]
+    days = partition_by_size(Run(spark, data, scope).sales.select(day), day).groupBy(day).count()
     return (
-        Run(spark, data, scope)
-        .sales.groupBy(PAIR)
+        partition_by_size(days, PAIR)
+        .groupBy(PAIR)
         .agg(
             F.min("sale_date").alias("first_date"),
             F.max("sale_date").alias("last_date"),
-            F.count("*").alias("n_rows"),
-            F.count_distinct("sale_date").alias("n_days"),
+            F.zeroifnull(F.sum("count")).alias("n_rows"),
+            F.count("*").alias("n_days"),
         )
     )
 

@@ -1,7 +1,27 @@
 """What one task has to hold or sort does not grow with the sales, in a session with any settings."""
 
-from shelfcast.plans import preparation
+import re
+
+import pytest
+
+from shelfcast.operators import sizing
+from shelfcast.plans import preparation, series
+from shelfcast.plans.run import Run
 from shelfcast.session import configured
+from tests.support import assert_matches_definition, plan_of
+
+
+@pytest.fixture
+def task_counts(spark, odd, monkeypatch):
+    """The tasks that a job asks for in each shuffle, if the sales are ``times`` the size for one task."""
+
+    def of(job, times):
+        size = sizing.stored_bytes(Run(spark, odd).as_delivered("daily_sales"))
+        monkeypatch.setattr(sizing, "GROUPED_BYTES_PER_TASK", size // times + 1)
+        assert_matches_definition(spark, job, odd)
+        return list(map(int, re.findall(r"(\d+)\), REPARTITION_BY_NUM", plan_of(job(spark, odd)))))
+
+    return of
 
 
 def test_daily_sales_are_written_without_a_sort_in_a_plain_session(spark, odd, monkeypatch):
@@ -16,3 +36,8 @@ def test_daily_sales_are_written_without_a_sort_in_a_plain_session(spark, odd, m
         preparation.enriched_daily_sales(spark, odd)
         assert spark.conf.get(setting) == "0"
     assert len(n_writers) == 1 and n_writers[0] > len(["accepted", "rejected"])
+
+
+@pytest.mark.parametrize("times", [3, 11])
+def test_series_bounds_take_more_tasks_for_more_sales(task_counts, times):
+    assert task_counts(series.series_bounds, times) == [times, times]
