@@ -10,9 +10,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import period_of
+from shelfcast.functions.keys import PAIR
 from shelfcast.functions.numbers import finite_or_null, is_finite
 from shelfcast.operators.audit import first_fault, inspect_rows, item_faults, row_faults
 from shelfcast.operators.cleaning import has_ids
+from shelfcast.operators.sizing import partition_by_size
 from shelfcast.plans.run import Run
 from shelfcast.scope import DEFAULT_SCOPE, Scope
 from shelfcast.sources.literals import small_table
@@ -40,7 +42,7 @@ def sales_quality_report(
 ) -> DataFrame:
     """How many raw sales rows show each kind of defect. A row can show several."""
     run = Run(spark, data)
-    raw = run["daily_sales"]
+    raw = partition_by_size(run["daily_sales"], [*PAIR, "sale_date"])
     distinct = raw.groupBy(raw.columns).agg(F.count("*").alias("copies"))
     copies = F.col("copies")
     affected = {name: F.when(applies, copies) for name, applies in _defects(scope).items()}

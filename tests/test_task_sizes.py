@@ -5,7 +5,7 @@ import re
 import pytest
 
 from shelfcast.operators import sizing
-from shelfcast.plans import preparation, series
+from shelfcast.plans import preparation, quality, series
 from shelfcast.plans.run import Run
 from shelfcast.session import configured
 from tests.support import assert_matches_definition, plan_of
@@ -41,3 +41,8 @@ def test_daily_sales_are_written_without_a_sort_in_a_plain_session(spark, odd, m
 @pytest.mark.parametrize("times", [3, 11])
 def test_series_bounds_take_more_tasks_for_more_sales(task_counts, times):
     assert task_counts(series.series_bounds, times) == [times, times]
+
+
+@pytest.mark.parametrize("times", [3, 11])
+def test_the_quality_report_takes_more_tasks_for_more_sales(task_counts, times):
+    assert task_counts(quality.sales_quality_report, times) == [times]
