@@ -8,13 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.keys import PAIR
 from shelfcast.months import Month
 from shelfcast.operators.joins import ROWS_PER_SALT, HotKeys
-from shelfcast.operators.sizing import is_small, spread_if_small
+from shelfcast.operators.sizing import is_small, partition_by_size, spread_if_small
 from shelfcast.sources.scratch import materialize
 
 
@@ -31,7 +31,7 @@ def forward_fill(
 
 def daily_prices(sales: DataFrame, keys: Sequence[str] = PAIR) -> DataFrame:
     """The price in force on each day with sales: the day's highest, or else the last known."""
-    days = sales.groupBy(*keys, "sale_date").agg(F.max("item_price").alias("item_price"))
+    days = _per_day(sales, keys, F.max("item_price").alias("item_price"))
     return forward_fill(days, ["item_price"], "sale_date", keys)
 
 
@@ -42,9 +42,8 @@ def fill_days(sales: DataFrame, keys: Sequence[str] = PAIR) -> DataFrame:
     The table of days and their prices is built once, and serves both.
     """
     date, price, day = F.col("sale_date"), F.col("item_price"), [*keys, "sale_date"]
-    days = sales.groupBy(day).agg(
-        F.max(price).alias("in_force"), F.count_if(price.isNull()).alias("n_unpriced")
-    )
+    measures = F.max(price).alias("in_force"), F.count_if(price.isNull()).alias("n_unpriced")
+    days = _per_day(sales, keys, *measures)
     gap = F.datediff(F.lead(date).over(Window.partitionBy(*keys).orderBy(date)), date) - 1
     days = materialize(forward_fill(days.withColumn("gap", gap), ["in_force"], "sale_date", keys))
     added = (
@@ -66,6 +65,12 @@ def fill_days(sales: DataFrame, keys: Sequence[str] = PAIR) -> DataFrame:
     return layout(sold, False).union(layout(added, True))
 
 
+def _per_day(sales: DataFrame, keys: Sequence[str], *measures: Column) -> DataFrame:
+    """One row per series and day with sales, in tasks of a bounded size for a window over each series."""
+    day = [*keys, "sale_date"]
+    return partition_by_size(partition_by_size(sales, day).groupBy(day).agg(*measures), keys)
+
+
 def _reprice(sales: DataFrame, days: DataFrame, day: list[str]) -> DataFrame:
     """Give unpriced sales their day's price ``in_force``. Priced ones are never shuffled."""
     prices, price = days.select(*day, "in_force"), F.coalesce("item_price", "in_force")

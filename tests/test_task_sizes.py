@@ -46,3 +46,8 @@ def test_series_bounds_take_more_tasks_for_more_sales(task_counts, times):
 @pytest.mark.parametrize("times", [3, 11])
 def test_the_quality_report_takes_more_tasks_for_more_sales(task_counts, times):
     assert task_counts(quality.sales_quality_report, times) == [times]
+
+
+@pytest.mark.parametrize("times", [3, 11])
+def test_prices_in_force_take_more_tasks_for_more_sales(task_counts, times):
+    assert task_counts(series.prices_in_force, times) == [times, times]
