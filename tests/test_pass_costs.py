@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark import RDD, TaskContext
 
-from shelfcast.models import boosting, splits
+from shelfcast.models import boosting
 from shelfcast.models.blocks import Blocks
 from shelfcast.models.boosting import Boosting
 from shelfcast.models.forest import Forest
@@ -118,7 +118,8 @@ def test_scoring_walks_equal_trees_once_over_contiguous_features(rows, examples,
         walks.append(all(row.flags.c_contiguous for row in features))
         return leaves_of(features, tree)
 
-    monkeypatch.setattr(splits, "leaves_of", walk)
+    # A class that has come back from a task has its own copies of the functions that it calls.
+    monkeypatch.setitem(model.predict.__globals__["leaf_sums"].__globals__, "leaves_of", walk)
     predicted = model.predict(np.ascontiguousarray(table[DESIGN.features], float).T)
     assert np.allclose(predicted, table.y) and walks == [True]
 
