@@ -1,21 +1,30 @@
-"""Regression forests, grown level by level. One pass over the examples serves many trees."""
+"""Regression forests, grown level by level. One pass over the examples serves many trees.
+
+The more examples there are, the more trees choose the same splits. Those differ only in how often they use
+each example, so they share the work of telling which examples look alike.
+"""
 
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
 from shelfcast.models.blocks import Block
-from shelfcast.models.bundles import Rows, take
-from shelfcast.models.growth import Sapling, grow
+from shelfcast.models.bundles import Bundle, Rows, add_up, take
+from shelfcast.models.growth import CloseUp, Frontier, Sapling, grow, terms_of
 from shelfcast.models.splits import Bins, Features, Tree
 from shelfcast.models.trees import TEST_FOLD, BinnedExamples, Ensemble
 
 # Drawing how often each example is used from Poisson(1) bootstraps without seeing other blocks.
 _POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(12)])
 
+# Sorting examples into cells takes about as long as counting them for this many trees.
+_MIN_ALIKE = 8
+
 
 @dataclass(frozen=True)
 class GrownForest:
@@ -60,7 +69,7 @@ class Forest:
         for first in range(0, self.n_trees, per_group):
             samples = [_Resample(held_out_fold, factor, uses) for factor in factors[first:][:per_group]]
             group = [Sapling(examples.bins, self.max_depth) for _ in samples]
-            grow(list(zip(group, samples)), examples.blocks.reduce)
+            grow(list(zip(group, samples)), examples.blocks.reduce, _answer_together)
             trees += [tree.splits for tree in group]
             totals += [np.concatenate(tree.totals) for tree in group]
         sizes, sums = np.moveaxis(totals, 2, 0)
@@ -82,7 +91,70 @@ class _Resample:
         return (folds != self.held_out_fold) & (folds != TEST_FOLD)
 
     def targets(self, block: Block, rows: Rows, codes: Features) -> tuple[np.ndarray, np.ndarray]:
-        return self._uses(take(block.extras["seed"], rows)), take(block.labels, rows)
+        return self.uses(take(block.extras["seed"], rows)), take(block.labels, rows)
 
-    def _uses(self, seeds: np.ndarray) -> np.ndarray:
+    def uses(self, seeds: np.ndarray) -> np.ndarray:
         return self.uses_by_draw.take((seeds.view(np.uint64) * self.factor >> 48).view(np.int64))
+
+
+class _Cells(NamedTuple):
+    """Groups of examples with the same pair of leaves, the same label and the same bins in one bundle."""
+
+    of_examples: np.ndarray
+    bundle: Bundle
+    pairs: np.ndarray
+    labels: np.ndarray
+
+
+def _answer_together(questions: list[tuple[Frontier | CloseUp, _Resample]], block: Block | None) -> list:
+    """A block's answers to the trees of one forest."""
+    alike, shared = defaultdict(list), {}
+    for place, (question, _) in enumerate(questions):
+        if block is not None and isinstance(question, Frontier):
+            alike[question.tree, question.is_asked.tobytes()].append(place)
+    for places in alike.values():
+        if len(places) >= _MIN_ALIKE:
+            frontiers, samples = zip(*(questions[place] for place in places))
+            shared.update(zip(places, _answer_alike(frontiers[0], samples, block)))
+    return [shared.get(place) or own.answer(block, sample) for place, (own, sample) in enumerate(questions)]
+
+
+def _answer_alike(frontier: Frontier, samples: tuple[_Resample, ...], block: Block) -> list[list]:
+    """The answer for each sample; none if too few examples share a cell for that to save time.
+
+    Uses are small whole numbers, so those of several trees are added up side by side in one integer.
+    """
+    leaves, is_asked = frontier.locate(block, samples[0])
+    rows = np.flatnonzero(is_asked)
+    by_bundle = _cells(frontier.bundles_of(block), rows, leaves.take(rows) >> 1, block.labels.take(rows))
+    if 2 * sum(len(cells.labels) for cells in by_bundle) >= len(rows) * len(by_bundle):
+        return []
+    largest = max(int(np.bincount(cells.of_examples).max()) for cells in by_bundle)
+    n_bits = (largest * len(_POISSON_CDF)).bit_length()
+    seeds, n_packed = block.extras["seed"].take(rows), 63 // n_bits
+    histograms = np.array([frontier.answer(None, sample) for sample in samples])
+    for first in range(0, len(samples), n_packed):
+        packed = np.zeros(len(rows), np.int64)
+        for sample in samples[first : first + n_packed]:
+            packed <<= n_bits
+            packed += sample.uses(seeds)
+        for of_examples, bundle, pairs, labels in by_bundle:
+            counts = np.zeros(len(labels), np.int64)
+            np.add.at(counts, of_examples, packed)
+            for own in histograms[first : first + n_packed][::-1]:
+                add_up(own, [bundle], slice(None), pairs, terms_of(counts & (2**n_bits - 1), labels))
+                counts >>= n_bits
+    return list(map(list, histograms))
+
+
+def _cells(bundles: list[Bundle], rows: np.ndarray, pairs: np.ndarray, labels: np.ndarray) -> list[_Cells]:
+    """The cells, in each bundle, of some rows with these pairs of leaves and labels."""
+    values, by_bundle = np.unique(labels), []
+    kinds = pairs.astype(int) * len(values) + np.searchsorted(values, labels)
+    for bundle in bundles:
+        size = bundle.columns.shape[1]
+        found, index = np.unique(kinds * size + bundle.combinations.take(rows), return_inverse=True)
+        own_kinds, combinations = np.divmod(found, size)
+        own_pairs, places = np.divmod(own_kinds, len(values))
+        by_bundle.append(_Cells(index, bundle._replace(combinations=combinations), own_pairs, values[places]))
+    return by_bundle

@@ -14,7 +14,7 @@ from typing import Protocol
 import numpy as np
 
 from shelfcast.models.blocks import Block, add_each
-from shelfcast.models.bundles import Rows, add_up, single_features, take
+from shelfcast.models.bundles import Bundle, Rows, add_up, single_features, take
 from shelfcast.models.splits import Bins, Features, Parts, Reopened, Split, SplitSearch, Tree, leaves_of
 
 
@@ -62,25 +62,33 @@ class Frontier:
         lighter = np.ravel([(left < right, left >= right) for (left, _), (right, _) in children] or True)
         return cls(bins.sizes, bins.coarse, bins.encode_tree(tree), lighter)
 
+    def locate(self, block: Block, sample: Sample) -> tuple[np.ndarray, np.ndarray]:
+        """The leaf of each example, and a mask of the sample's examples in the asked leaves."""
+        leaves = leaves_of(block.features, self.tree)
+        is_asked = reduce(np.logical_or, (leaves == leaf for leaf in np.flatnonzero(self.is_asked).tolist()))
+        return leaves, is_asked & sample.used(block)
+
+    def bundles_of(self, block: Block) -> list[Bundle]:
+        """The bundles that a block's histograms are counted from."""
+        bundles = block.bundles or single_features(block.features, self.sizes, self.coarse)
+        return list(map(Bundle._make, bundles))
+
     def answer(self, block: Block | None, sample: Sample) -> list[np.ndarray]:
         """The histogram of each asked leaf."""
         n_pairs = (len(self.is_asked) + 1) // 2
         histograms = np.zeros((n_pairs, 2 + bool(self.coarse), sum(self.sizes)))
         if block is None:
             return list(histograms)
-        leaves = leaves_of(block.features, self.tree)
-        is_asked = reduce(np.logical_or, (leaves == leaf for leaf in np.flatnonzero(self.is_asked).tolist()))
-        is_asked &= sample.used(block)
+        leaves, is_asked = self.locate(block, sample)
         # Picking out most of the examples takes longer than giving the others no weight.
         are_most = 2 * np.count_nonzero(is_asked) > len(is_asked)
         rows = slice(None) if are_most else np.flatnonzero(is_asked)
         weights, values = sample.targets(block, rows, _Taken(block.features, rows))
         if are_most and not is_asked.all():
             weights = is_asked if weights is None else weights * is_asked
-        bundles = block.bundles or single_features(block.features, self.sizes, self.coarse)
         pairs = take(leaves, rows).astype(int) >> 1 if n_pairs > 1 else 0
         wanted = slice(int(self.has_weights), None)
-        add_up(histograms[:, wanted], bundles, rows, pairs, _terms(weights, values)[wanted])
+        add_up(histograms[:, wanted], self.bundles_of(block), rows, pairs, terms_of(weights, values)[wanted])
         return list(histograms)
 
 
@@ -99,7 +107,7 @@ class CloseUp:
             weights, targets = sample.targets(block, rows, _Taken(block.features, rows))
             weights = np.ones(len(rows)) if weights is None else weights
             parts, values, weights, targets = (own[weights > 0] for own in (parts, values, weights, targets))
-            answers.append(Parts.of(parts, _terms(weights, targets), values, values))
+            answers.append(Parts.of(parts, terms_of(weights, targets), values, values))
         return answers
 
 
@@ -135,10 +143,15 @@ class Sapling:
         return Frontier.of(self._bins, self.splits, children) if len(self.totals) <= self._max_depth else None
 
 
-def grow(trees: Sequence[tuple[Sapling, Sample]], run_pass: Callable) -> None:
+def answer_each(questions: list[tuple[Frontier | CloseUp, Sample]], block: Block | None) -> list[list]:
+    """A block's answers to the questions of some trees, worked out one after another."""
+    return [question.answer(block, sample) for question, sample in questions]
+
+
+def grow(trees: Sequence[tuple[Sapling, Sample]], run_pass: Callable, reply: Callable = answer_each) -> None:
     """Finish the trees, each on its sample. They share their passes, whatever level each has reached."""
     while waiting := [(tree, sample) for tree, sample in trees if tree.question]:
-        ask = partial(_answer_all, [(tree.question, sample) for tree, sample in waiting])
+        ask = partial(reply, [(tree.question, sample) for tree, sample in waiting])
         for (tree, _), answer in zip(waiting, run_pass(ask, add_answers) or ask(None)):
             tree.take(answer)
 
@@ -148,11 +161,7 @@ def add_answers(first: list[list], second: list[list]) -> list[list]:
     return list(map(add_each, first, second))
 
 
-def _answer_all(questions: list[tuple[Frontier | CloseUp, Sample]], block: Block | None) -> list[list]:
-    return [question.answer(block, sample) for question, sample in questions]
-
-
-def _terms(weights: np.ndarray | None, values: np.ndarray) -> list[np.ndarray | None]:
+def terms_of(weights: np.ndarray | None, values: np.ndarray) -> list[np.ndarray | None]:
     """What each example adds to a weight, a sum and a sum of squares."""
     weights = None if weights is None else weights.astype(float, copy=False)
     weighted = values if weights is None else weights * values
