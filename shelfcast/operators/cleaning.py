@@ -54,6 +54,14 @@ def sales_history(raw: DataFrame, scope: Scope) -> DataFrame:
     return sales_before_target(raw, scope).where(F.col("period") >= scope.first_month.period)
 
 
+def sales_of_year_so_far(raw: DataFrame, scope: Scope) -> DataFrame:
+    """The part of the history that lies in the target's year.
+
+    Every real date ends with its year, so the sales of other years go before their dates are parsed.
+    """
+    return sales_history(raw.where(F.col("sale_date").endswith(f".{scope.target_month.year:04d}")), scope)
+
+
 def one_series(sales: DataFrame, shop_id: int, item_id: int) -> DataFrame:
     """The daily or monthly rows of one pair. The filter reaches the scan, also through a rollup."""
     return sales.where((F.col("shop_id") == shop_id) & (F.col("item_id") == item_id))

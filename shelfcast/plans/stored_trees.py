@@ -19,6 +19,7 @@ from shelfcast.models.forest import Forest
 from shelfcast.models.regressor import Design, Regressor, fit_concurrently
 from shelfcast.models.tree_table import TreeTable
 from shelfcast.models.trees import Binning, binned
+from shelfcast.operators.cleaning import sales_of_year_so_far
 from shelfcast.operators.encoding import Indicators
 from shelfcast.operators.matrices import Season
 from shelfcast.operators.requests import attach_features
@@ -97,10 +98,11 @@ class StoredModel:
         return described.withColumn("model", F.lit(self.kind))
 
     def _from_year_so_far(self, run: Run) -> DataFrame:
-        season, history = Season(run.scope), run.with_threshold(self.inputs["threshold"]).history
+        season = Season(replace(run.scope, threshold=self.inputs["threshold"]))
+        sales = sales_of_year_so_far(run["daily_sales"], season.scope)
         if season.features != self.inputs["features"]:
             raise ValueError(f"the model was not trained to forecast {run.scope.target_month.name}")
-        requests = attach_features(run.requests, season.current_year(season.matrix(history)))
+        requests = attach_features(run.requests, season.current_year(season.matrix(sales)))
         return requests.withColumn("is_described", F.lit(True))
 
     def _from_shop(self, run: Run) -> DataFrame:
