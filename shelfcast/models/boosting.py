@@ -20,10 +20,10 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.models.blocks import Block, Blocks, Extras
-from shelfcast.models.bundles import Rows
+from shelfcast.models.bundles import Rows, take
 from shelfcast.models.growth import Frontier, Sapling, add_answers, grow
 from shelfcast.models.regressor import Design
-from shelfcast.models.splits import Bins, Features, Split, Tree, leaf_sums, promising_splits
+from shelfcast.models.splits import Bins, Features, Split, Tree, leaf_sums, leaves_of, promising_splits
 from shelfcast.models.trees import TEST_FOLD, BinnedExamples, Binning, Ensemble, binned, in_steps, weights_of
 from shelfcast.operators.scaling import Scaler
 from shelfcast.sources.scratch import scratch_path
@@ -165,6 +165,49 @@ class _Residuals:
         return residuals - leaf_sums(codes, self.pending) if self.pending else residuals
 
 
+@dataclass(frozen=True)
+class _Settled:
+    """A sample of one block, worked out once for all the questions of a pass."""
+
+    is_used: np.ndarray
+    values_of: Callable[[Rows], np.ndarray]
+
+    def used(self, block: Block) -> np.ndarray:
+        return self.is_used
+
+    def targets(self, block: Block, rows: Rows, codes: Features) -> tuple[np.ndarray | None, np.ndarray]:
+        return block.extras["weight"][rows] if "weight" in block.extras else None, self.values_of(rows)
+
+
+@dataclass(frozen=True)
+class _RootChange:
+    """Asks how the latest tree, whose leaves have ``values``, changed the histogram of the root.
+
+    Most examples reach its ``largest`` leaf. The change from moving all residuals by that leaf's value
+    follows from the weights, so only the other examples are added up. Sums of squares would gather rounding
+    errors that way, so coarse features are measured anew.
+    """
+
+    root: Frontier
+    tree: Tree
+    values: np.ndarray
+    largest: int
+
+    def answer(self, block: Block, residuals: _Settled) -> list[np.ndarray]:
+        leaves, rises = leaves_of(block.features, self.tree), self.values[self.largest] - self.values
+        moved = _Settled(residuals.is_used & (leaves != self.largest), lambda rows: rises[take(leaves, rows)])
+        (histogram,), bundles = self.root.answer(None, residuals), self.root.bundles_of(block)
+        for is_coarse, sample in ((False, moved), (True, residuals)):
+            if own := [bundle for bundle in bundles if bundle.is_coarse == is_coarse]:
+                histogram += self.root.answer(replace(block, bundles=own), sample)[0]
+        return [histogram]
+
+    def applied_to(self, before: np.ndarray, answer: np.ndarray) -> np.ndarray:
+        is_coarse = np.isin(range(len(self.root.sizes)), self.root.coarse).repeat(self.root.sizes)
+        known = np.where(is_coarse, 0, before[1] - self.values[self.largest] * before[0])
+        return np.vstack([before[0], known + answer[1], answer[2:]])
+
+
 @dataclass
 class _Fit:
     """A fit under way. ``root`` is the histogram of its current residuals, once measured.
@@ -192,9 +235,14 @@ class _Fit:
                 return True
         return len(model.trees) >= self.n_trees or not model.n_training
 
-    def root_frontier(self) -> Frontier:
+    def root_question(self) -> Frontier | _RootChange:
         """Every root has the same examples, so their weights are counted for the first alone."""
-        return replace(Frontier.of(self.model.bins), has_weights=self.root is not None)
+        root = Frontier.of(self.model.bins)
+        if self.root is None:
+            return root
+        tree, values = self.residuals.pending[-1]
+        largest = int(self.model.sizes[-1][len(tree) :].argmax())
+        return _RootChange(replace(root, has_weights=True), tree, values, largest)
 
     def likely_frontiers(self, count: int) -> dict[Split, Frontier]:
         if self.root is None or self.max_depth == 1 or not count:
@@ -250,13 +298,13 @@ def _add_trees(fits: list[_Fit], n_trees: int, run_pass: Callable) -> list[_Fit]
     def measure_roots(chosen: list[_Fit]) -> None:
         likely = [fit.likely_frontiers(LOOKAHEAD_SPLITS // len(chosen)) for fit in chosen]
         questions = [
-            (fit.residuals, [fit.root_frontier(), *frontiers.values()])
+            (fit.residuals, [fit.root_question(), *frontiers.values()])
             for fit, frontiers in zip(chosen, likely)
         ]
         answers = iter(run_pass(partial(_measure_roots, questions), add_answers))
-        for fit, frontiers in zip(chosen, likely):
+        for fit, frontiers, (_, (asked, *_)) in zip(chosen, likely, questions):
             (squared_errors,), (root,) = next(answers), next(answers)
-            fit.root = root if fit.root is None else np.vstack([fit.root[0], root[1:]])
+            fit.root = root if fit.root is None else asked.applied_to(fit.root, root)
             fit.ahead = dict(zip(frontiers, answers))
             if fit.model.trees:
                 fit.record(squared_errors)
@@ -278,14 +326,14 @@ def _add_trees(fits: list[_Fit], n_trees: int, run_pass: Callable) -> list[_Fit]
     return fits
 
 
-def _measure_roots(questions: list[tuple[_Residuals, list[Frontier]]], block: Block) -> list[list]:
+def _measure_roots(questions: list[tuple[_Residuals, list]], block: Block) -> list[list]:
     """For each fit, the squared errors of its three parts and then the histograms of its frontiers."""
     answers, weights = [], weights_of(block)
     for residuals, frontiers in questions:
-        current = replace(block, extras=block.extras | _current_residuals([residuals], block))
-        settled = replace(residuals, pending=())
-        answers.append([np.array(residuals.parts(block)) @ (weights * current.extras[residuals.name] ** 2)])
-        answers += [frontier.answer(current, settled) for frontier in frontiers]
+        parts, current = residuals.parts(block), residuals.of(block, slice(None), block.features)
+        answers.append([np.array(parts) @ (weights * current**2)])
+        settled = _Settled(parts[0], partial(take, current))
+        answers += [frontier.answer(block, settled) for frontier in frontiers]
     return answers
 
 
