@@ -245,10 +245,20 @@ class _Fit:
         return _RootChange(replace(root, has_weights=True), tree, values, largest)
 
     def likely_frontiers(self, count: int) -> dict[Split, Frontier]:
+        """The weights below a split never change, so those that the last pass had are not asked for again."""
         if self.root is None or self.max_depth == 1 or not count:
             return {}
         likely = promising_splits(self.model.bins, self.root, count)
-        return {split: Frontier.of(self.model.bins, [split], [leaves]) for split, leaves in likely.items()}
+        return {
+            split: replace(Frontier.of(self.model.bins, [split], [leaves]), has_weights=split in self.ahead)
+            for split, leaves in likely.items()
+        }
+
+    def look_ahead(self, answers: dict[Split, list[np.ndarray]]) -> None:
+        self.ahead = {
+            split: [np.vstack([self.ahead[split][0][0], own[1:]]) if split in self.ahead else own]
+            for split, (own,) in answers.items()
+        }
 
     def add(self, tree: Sapling) -> None:
         sizes, sums = np.concatenate(tree.totals).T
@@ -305,7 +315,7 @@ def _add_trees(fits: list[_Fit], n_trees: int, run_pass: Callable) -> list[_Fit]
         for fit, frontiers, (_, (asked, *_)) in zip(chosen, likely, questions):
             (squared_errors,), (root,) = next(answers), next(answers)
             fit.root = root if fit.root is None else asked.applied_to(fit.root, root)
-            fit.ahead = dict(zip(frontiers, answers))
+            fit.look_ahead(dict(zip(frontiers, answers)))
             if fit.model.trees:
                 fit.record(squared_errors)
 

@@ -43,3 +43,16 @@ def test_later_roots_add_up_only_the_examples_outside_the_largest_leaf(monkeypat
     monkeypatch.setattr(np, "bincount", lambda own, *rest: counted.append(len(own)) or bincount(own, *rest))
     boosting._add_trees([fit], 5, lambda measure, _: measure(block))
     assert max(counted) < len(block.labels) / 10
+
+
+def test_the_weights_below_a_split_that_stays_likely_are_sent_once():
+    (fit, block), sent, n_repeats = started_fit(), [], 0
+    while not fit.is_finished:
+        known = set(fit.ahead)
+        boosting._add_trees([fit], 1, lambda measure, _: sent.append(measure(block)) or sent[-1])
+        for (split, kept), (answer,) in zip(fit.ahead.items(), sent[-1][2:], strict=True):
+            sides = (Frontier.of(fit.model.bins, [split], [[(left, 0), (1, 0)]]) for left in (0, 2))
+            assert any(np.array_equal(kept, side.answer(block, fit.residuals)) for side in sides)
+            assert answer[0].any() == (split not in known)
+            n_repeats += split in known
+    assert n_repeats > 5
