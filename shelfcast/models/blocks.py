@@ -235,13 +235,13 @@ def _load_extras(folder_uri: str, block: Block) -> Block:
 
 
 def _compress(value: object) -> bytes:
-    """Histograms are mostly zeros, so partial results travel compressed."""
+    """Histograms are mostly zeros and small whole numbers, so partial results travel compressed."""
     pickled = cloudpickle.dumps(value)
-    return len(pickled).to_bytes(8) + pa.compress(pickled, "lz4_raw", asbytes=True)
+    return len(pickled).to_bytes(8) + pa.compress(pickled, "zstd", asbytes=True)
 
 
 def _decompress(payload: bytes) -> Any:
-    return cloudpickle.loads(pa.decompress(payload[8:], int.from_bytes(payload[:8]), "lz4_raw"))
+    return cloudpickle.loads(pa.decompress(payload[8:], int.from_bytes(payload[:8]), "zstd"))
 
 
 def _fold(partials: Iterable[tuple[int, bytes]], combine: Callable[[T, T], T]) -> T:
