@@ -208,13 +208,28 @@ def _blocks_per_core(count: int, cores: int) -> int:
     return math.ceil(count / (cores * n_waves))
 
 
+@dataclass(frozen=True)
+class _Compressed:
+    """Is pickled compressed, and unpickled as the block itself.
+
+    Most features are small whole numbers held as floats. At full size, handing a new block from Spark to
+    Python takes as long as making it, and the cached blocks overflow to disk.
+    """
+
+    block: Block
+
+    def __reduce__(self) -> tuple:
+        return _decompress, (_compress(self.block),)
+
+
 def _pack(rows: pa.Table) -> pa.Table:
     ordered = rows.sort_by("draw").drop_columns(["draw", "task"])
     columns = {name: ordered[name].combine_chunks() for name in ordered.column_names}
     number = columns.pop("number")[0].as_py()
     features = np.ascontiguousarray(as_matrix(columns.pop("features")))
     extras = {name: values.to_numpy(zero_copy_only=False) for name, values in columns.items()}
-    return pa.table({"payload": [cloudpickle.dumps(Block(number, features, extras.pop("labels"), extras))]})
+    block = Block(number, features, extras.pop("labels"), extras)
+    return pa.table({"payload": [cloudpickle.dumps(_Compressed(block))]})
 
 
 def _save_extras(compute: Callable[[Block], Extras], folder_uri: str, block: Block) -> None:
