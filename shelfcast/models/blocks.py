@@ -113,7 +113,8 @@ class Blocks:
         ).withColumn("number", (F.col("draw") * count).cast("int"))
         tasks = placed.withColumn("task", (F.col("number") / per_task).cast("int"))
         spread = tasks.repartitionById(math.ceil(count / per_task), "task")
-        packed = spread.groupBy("task", "number").applyInArrow(_pack, "payload binary")
+        # A task sorts its rows by these keys, which is quicker if the first one tells them apart.
+        packed = spread.groupBy("number", "task").applyInArrow(_pack, "payload binary")
         return cls(packed.rdd.map(lambda row: bytes(row.payload)), count, per_task, per_result)
 
     def __enter__(self) -> Blocks:

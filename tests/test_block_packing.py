@@ -3,9 +3,11 @@
 from operator import add
 
 import numpy as np
+from pyspark.sql import GroupedData
 from pyspark.sql import functions as F
 
 from shelfcast.models.blocks import Blocks
+from tests.support import plan_of
 
 
 def pack(spark):
@@ -19,3 +21,11 @@ def test_new_blocks_are_cached_compressed_and_read_back_whole(spark):
     features, labels = (np.hstack([block[name] for block in blocks]) for name in ("features", "labels"))
     assert sorted(labels) == list(range(40_000)) and n_bytes < features.nbytes / 3
     assert np.array_equal(features, labels % np.arange(2, 12)[:, None])
+
+
+def test_rows_are_shuffled_once_and_sorted_by_their_block_first(spark, monkeypatch):
+    apply, applied = GroupedData.applyInArrow, []
+    monkeypatch.setattr(GroupedData, "applyInArrow", lambda *own: applied.append(apply(*own)) or applied[0])
+    with pack(spark):
+        plan = plan_of(applied[0])
+    assert "Sort [number" in plan and plan.count("Exchange") == 1
