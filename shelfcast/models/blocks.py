@@ -38,6 +38,8 @@ _MANY_TASKS, _MAX_BLOCKS_PER_TASK = 8192, 32
 _FAN_IN = 16
 # The results of more blocks than this are combined into one or two before they are collected.
 _MAX_COLLECTED = 8
+# So are those of fewer blocks, once their passes have sent the driver this much in all.
+_MAX_UNCOMBINED_BYTES = 32 << 20
 
 
 @dataclass(frozen=True)
@@ -82,6 +84,13 @@ def add_each(first: list, second: list) -> list:
     return [own + other for own, other in zip(first, second, strict=True)]
 
 
+@dataclass
+class _Collected:
+    """What the driver has received from some blocks, and from all that were converted from them."""
+
+    n_bytes: int = 0
+
+
 class Blocks:
     """Blocks cached on the executors; leaving the ``with`` statement frees them.
 
@@ -90,9 +99,11 @@ class Blocks:
     change a block, so the lineage does not grow during training.
     """
 
-    def __init__(self, pickled: RDD[bytes], count: int, per_task: int, per_result: int) -> None:
+    def __init__(
+        self, pickled: RDD[bytes], count: int, per_task: int, per_result: int, collected: _Collected
+    ) -> None:
         self._pickled = pickled.persist(StorageLevel.MEMORY_AND_DISK_DESER)
-        self.count, self.per_task, self._per_result = count, per_task, per_result
+        self.count, self.per_task, self._per_result, self._collected = count, per_task, per_result, collected
 
     @classmethod
     def pack(
@@ -115,7 +126,7 @@ class Blocks:
         spread = tasks.repartitionById(math.ceil(count / per_task), "task")
         # A task sorts its rows by these keys, which is quicker if the first one tells them apart.
         packed = spread.groupBy("number", "task").applyInArrow(_pack, "payload binary")
-        return cls(packed.rdd.map(lambda row: bytes(row.payload)), count, per_task, per_result)
+        return cls(packed.rdd.map(lambda row: bytes(row.payload)), count, per_task, per_result, _Collected())
 
     def __enter__(self) -> Blocks:
         return self
@@ -146,7 +157,8 @@ class Blocks:
         """Measure all blocks and combine the results; ``None`` without rows.
 
         Results are combined on the executors as a tree, always in block order. Only a few blocks, whose pass
-        is too short to be worth another stage, send theirs to the driver one by one.
+        is too short to be worth another stage, send theirs to the driver one by one, and only until these add
+        up to ``_MAX_UNCOMBINED_BYTES``. Either way they are combined in the same order.
         """
         steps, per_result = _PassPickler.dumps((measure, combine)), self._per_result
 
@@ -159,11 +171,13 @@ class Blocks:
             return min(partials)[0], _compress(_fold(partials, combine))
 
         partials, span = self._pickled.mapPartitions(per_task), per_result
-        while self.count > max(2 * span, _MAX_COLLECTED):
+        n_uncombined = _MAX_COLLECTED if self._collected.n_bytes < _MAX_UNCOMBINED_BYTES else 0
+        while self.count > max(2 * span, n_uncombined):
             span *= _FAN_IN
             groups = partials.groupBy(lambda part, span=span: part[0] // span, math.ceil(self.count / span))
             partials = groups.values().map(per_group)
         results = partials.collect()
+        self._collected.n_bytes += sum(len(payload) for _, payload in results)
         return _fold(results, combine) if results else None
 
     def run(self, passes: Callable[[Callable], T]) -> T | None:
@@ -178,7 +192,7 @@ class Blocks:
 
     def _converted(self, convert: Callable[[Block], Block]) -> Blocks:
         pickled = self._pickled.map(lambda payload: cloudpickle.dumps(convert(cloudpickle.loads(payload))))
-        return Blocks(pickled, self.count, self.per_task, self._per_result)
+        return Blocks(pickled, self.count, self.per_task, self._per_result, self._collected)
 
 
 class _PassPickler(cloudpickle.CloudPickler):

@@ -38,6 +38,9 @@ _AMPLE_BLOCKS = 8
 # one of them turns out best, the next level needs no pass. This never changes the model either.
 LOOKAHEAD_SPLITS = 6
 
+# All but one of those histograms go unused, so only as many are measured as have this many bins in all.
+_MAX_LOOKAHEAD_BINS = 32_768
+
 log = logging.getLogger(__name__)
 
 
@@ -246,6 +249,7 @@ class _Fit:
 
     def likely_frontiers(self, count: int) -> dict[Split, Frontier]:
         """The weights below a split never change, so those that the last pass had are not asked for again."""
+        count = min(count, _MAX_LOOKAHEAD_BINS // sum(self.model.bins.sizes))
         if self.root is None or self.max_depth == 1 or not count:
             return {}
         likely = promising_splits(self.model.bins, self.root, count)
