@@ -18,11 +18,10 @@ def test_a_few_blocks_that_have_sent_much_combine_their_results_to_the_same_sums
         return np.random.default_rng(block.number).normal(size=300_000)
 
     collect, sizes = RDD.collect, []
-    monkeypatch.setattr(RDD, "collect", lambda own: sizes.append(len(got := collect(own))) or got)
-    with Blocks.pack(spark.range(800), ["id"], 8, features=F.array("id"), labels=F.col("id")) as packed:
-        sums = [packed.reduce(measure, np.add) for _ in range(3)]
-        with packed.map(lambda block: block) as converted:
-            sums.append(converted.reduce(measure, np.add))
+    packed = Blocks.pack(spark.range(800), ["id"], 8, features=F.array("id"), labels=F.col("id"))
+    with packed, packed.map(lambda block: block) as converted:
+        monkeypatch.setattr(RDD, "collect", lambda own: sizes.append(len(got := collect(own))) or got)
+        sums = [own.reduce(measure, np.add) for own in (packed, packed, packed, converted)]
     assert sizes == [8, 8, 1, 1] and all(np.array_equal(own, sums[0]) for own in sums)
 
 
